@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from aftergale.functions.columns import ColumnOrName
 from aftergale.functions.missing import nan_to_null
 
+# A sketch keeps the 2^14 smallest hashes: it is exact up to that count and has a standard error
+# of 0.8% beyond.
+SKETCH_PRECISION = 14
+
 
 def total(number: ColumnOrName, where: Column | None = None) -> Column:
     """Sum that skips missing values, and rows failing ``where``; 0 if nothing is left."""
@@ -32,3 +36,13 @@ def strict(aggregate: Callable[[Column], Column], number: ColumnOrName) -> Colum
 def distinct_count(*values: ColumnOrName) -> Column:
     """Exact number of distinct values or combinations, null being a value."""
     return F.count_distinct(F.struct(*values))
+
+
+def distinct_sketch(value: ColumnOrName, where: Column | None = None) -> Column:
+    """A mergeable sketch of the distinct values, null being one, among rows that pass ``where``.
+
+    Unlike Spark's HyperLogLog sketch it does not depend on the order of the rows. Values are hashed
+    first, because the sketch itself ignores null and empty text.
+    """
+    hashed = F.xxhash64(value)
+    return F.theta_sketch_agg(hashed if where is None else F.when(where, hashed), SKETCH_PRECISION)

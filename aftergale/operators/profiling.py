@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from aftergale.functions.aggregates import distinct_count
+from aftergale.functions.aggregates import distinct_count, distinct_sketch
 from aftergale.functions.columns import exact_column
 from aftergale.functions.missing import is_missing
 
-# Sketches of 2^14 registers estimate a distinct count with a standard error of 0.8%.
-SKETCH_PRECISION = 14
-
 
 def missing_profile(df: DataFrame) -> DataFrame:
     """One row per column, with the table's ``row_count`` and the column's ``missing_count``."""
@@ -36,14 +33,9 @@ def string_cardinality(df: DataFrame) -> DataFrame:
 
 
 def approx_string_cardinality(df: DataFrame) -> DataFrame:
-    """One row per text column with its ``distinct_estimate``; only sketches are shuffled.
-
-    Values are hashed first, because a sketch would ignore null and empty text.
-    """
+    """One row per text column with its ``distinct_estimate``; only sketches are shuffled."""
     estimates = {
-        name: F.hll_sketch_estimate(
-            F.hll_sketch_agg(F.xxhash64(exact_column(name)), SKETCH_PRECISION)
-        )
+        name: F.theta_sketch_estimate(distinct_sketch(exact_column(name)))
         for name in _text_columns(df)
     }
     return _row_per_column(df, estimates, "distinct_estimate")

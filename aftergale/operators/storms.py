@@ -1,11 +1,11 @@
 """Counts and summaries of classified wind records, and of the storms behind them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftergale.functions.aggregates import distinct_sketch
 from aftergale.functions.wind import classify_bands
 from aftergale.operators.exposure import CATEGORY, KNOTS, TIME
-from aftergale.operators.profiling import SKETCH_PRECISION
 from aftergale.study import STORM_KNOTS, TYPHOON_KNOTS
 
 
@@ -64,15 +64,11 @@ def storm_footprints(classified: DataFrame) -> DataFrame:
 
 def monthly_storm_sketches(classified: DataFrame) -> DataFrame:
     """Per month: its record count, and sketches of its storms and of the units they exposed."""
-
-    def sketch(identifier: Column) -> Column:
-        hashed = F.when(F.isnotnull(identifier), F.xxhash64(identifier))
-        return F.hll_sketch_agg(hashed, SKETCH_PRECISION)
-
+    exposing = F.isnotnull("adm2_id") & (F.col(KNOTS) >= STORM_KNOTS)
     return classified.groupBy("year", "month").agg(
         F.count("*").alias("record_count"),
-        sketch(F.col("storm_id")).alias("storms"),
-        sketch(F.when(F.col(KNOTS) >= STORM_KNOTS, F.col("adm2_id"))).alias("exposed_units"),
+        distinct_sketch("storm_id", where=F.isnotnull("storm_id")).alias("storms"),
+        distinct_sketch("adm2_id", where=exposing).alias("exposed_units"),
     )
 
 
@@ -82,8 +78,8 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     rolled = sketches.rollup("year", "month").agg(
         grain.alias("grain"),
         F.sum("record_count").alias("record_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("storms")).alias("storm_estimate"),
-        F.hll_sketch_estimate(F.hll_union_agg("exposed_units")).alias("exposed_unit_estimate"),
+        F.theta_sketch_estimate(F.theta_union_agg("storms")).alias("storm_estimate"),
+        F.theta_sketch_estimate(F.theta_union_agg("exposed_units")).alias("exposed_unit_estimate"),
     )
     return rolled.select(
         "grain", "year", "month", "record_count", "storm_estimate", "exposed_unit_estimate"

@@ -46,8 +46,8 @@ def _features(properties: Mapping[str, str]) -> Column:
     members = ", ".join(f"`{name}`: string" for name in properties.values())
     feature = f"struct<properties: struct<{members}>, geometry: string>"
     content = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
-    wrapped = F.concat(F.lit('{"document":'), content, F.lit(',"complete":true}'))
-    parsed = F.from_json(
-        wrapped, f"document struct<features: array<{feature}>>, complete boolean", _STRICT_JSON
-    )
-    return F.when(parsed["complete"], parsed["document"]["features"])
+    wrapped = F.concat(F.lit('{"documents":['), content, F.lit('],"complete":true}'))
+    layout = f"documents array<struct<features: array<{feature}>>>, complete boolean"
+    parsed = F.from_json(wrapped, layout, _STRICT_JSON)
+    documents = parsed["documents"]
+    return F.when(parsed["complete"] & (F.size(documents) == 1), documents[0]["features"])

@@ -1,5 +1,6 @@
 """Comparing results: with expected rows, and with a query's SQL form run by DuckDB."""
 
+import csv
 import inspect
 import math
 from pathlib import Path
@@ -20,6 +21,15 @@ def rows_of(result) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def stored_csv_rows(folder: Path | str) -> list[dict[str, str]]:
+    """The records of a CSV result as a standard reader sees them."""
+    rows = []
+    for part in Path(folder).glob("*.csv"):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows.extend(csv.DictReader(lines))
+    return rows
+
+
 def assert_rows(actual, expected, ordered: bool = False, tolerance: float = 1e-9) -> None:
     """Both hold the same rows, floating values being equal up to ``tolerance``."""
     actual, expected = rows_of(actual), rows_of(expected)
