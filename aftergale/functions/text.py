@@ -1,6 +1,5 @@
 """Codes, names and numbers written as text."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -14,7 +13,8 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 def strip_prefix(code: ColumnOrName, prefix: str = CODE_PREFIX) -> Column:
     """Remove one leading ``prefix``, matched exactly."""
-    return F.regexp_replace(code, "^" + re.escape(prefix), "")
+    code = as_column(code)
+    return F.when(code.startswith(prefix), F.substr(code, F.lit(len(prefix) + 1))).otherwise(code)
 
 
 def recode_values(value: ColumnOrName, mapping: Mapping[str, str]) -> Column:

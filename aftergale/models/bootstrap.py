@@ -18,6 +18,8 @@ RESAMPLES = 500
 _ORIGINAL = 0
 # The chance of drawing a unit more often than this is below one in ten billion.
 _MOST_DRAWS = 12
+# Rounding hides the order in which tasks added their terms, so reruns agree exactly.
+_DECIMALS = 12
 
 
 def rate_ratio_bootstrap(panel: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
@@ -45,7 +47,7 @@ def rate_ratio_bootstrap(panel: DataFrame, resamples: int = RESAMPLES, seed: int
     summary = ratios.groupBy("exposure_window").agg(
         F.max(F.when(original, F.col("units"))).alias("unit_count"),
         F.max(F.when(original, F.col("ratio"))).alias("rate_ratio"),
-        F.stddev_samp(F.log(resampled)).alias("log_se"),
+        F.round(F.stddev_samp(F.log(resampled)), _DECIMALS).alias("log_se"),
         F.when(enough, F.percentile(resampled, 0.025)).alias("ci_low"),
         F.when(enough, F.percentile(resampled, 0.975)).alias("ci_high"),
     )

@@ -13,6 +13,9 @@ HELD_OUT_YEARS = 3
 # How far a unit's yearly trend is believed to lie from the shared one before its data is seen.
 TREND_SPREAD = 0.01
 
+# Rounding hides the order in which tasks added their terms, so reruns agree exactly.
+_DECIMALS = 4
+
 
 def expected_deaths_forecast(
     panel: DataFrame, years: range = STUDY_YEARS, held_out: int = HELD_OUT_YEARS
@@ -61,7 +64,7 @@ def expected_deaths_forecast(
     )
     # The hyperbolic tangent leaves a plausible drift alone and keeps a wild one bounded.
     drift = F.tanh(F.coalesce(own_trend * elapsed, F.lit(0.0)))
-    predicted = levelled.withColumn("predicted_deaths", fitted * F.exp(drift))
+    predicted = levelled.withColumn("predicted_deaths", F.round(fitted * F.exp(drift), _DECIMALS))
     return predicted.where(~training).select(
         *UNIT_MONTH, "deaths", "naive_deaths", "predicted_deaths"
     )

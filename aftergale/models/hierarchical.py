@@ -51,7 +51,7 @@ class _Variances(NamedTuple):
 def stratum_months(deaths: DataFrame, gazetteer: Gazetteer, years: range = STUDY_YEARS) -> DataFrame:
     """Usable deaths and population of named units by month, sex and age group."""
     complete = usable_deaths(deaths, years).dropna(subset=list(STRATUM))
-    return named_totals(complete, gazetteer, ("year", "month", *STRATUM)).where(F.isnotnull(UNIT))
+    return named_totals(complete, gazetteer, (*UNIT_MONTH, *STRATUM)).where(F.isnotnull(UNIT))
 
 
 def hierarchical_excess_model(
@@ -116,10 +116,10 @@ def _cells(strata: DataFrame, baseline: DataFrame) -> DataFrame:
     noise in the quiet rate is counted too.
     """
     sums = (
-        join_on_keys(strata, baseline, UNIT_MONTH, "inner")
+        strata.join(baseline, list(UNIT_MONTH), "left")
         .groupBy(UNIT, *STRATUM, LAG)
         .agg(
-            F.count_distinct("year", "month").alias("exposed_months"),
+            F.count("*").alias("exposed_months"),
             F.sum("deaths").alias("deaths"),
             F.sum(F.col("population") * F.col("relative_rate")).alias("weight"),
         )

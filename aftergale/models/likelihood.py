@@ -85,12 +85,17 @@ def unit_statistics(rows: UnitRows, covariate_count: int, coefficients: np.ndarr
     expected = unit_deaths[rows.unit] * np.exp(log_share)
 
     weighted = entries * expected[:, None]
-    pairs = places[:, :, None] * size + places[:, None, :]
-    products = weighted[:, :, None] * entries[:, None, :]
-    moments = np.bincount(pairs.ravel(), products.ravel(), size * size).reshape(size, size)
-    by_unit = np.bincount(
-        (rows.unit[:, None] * size + places).ravel(), weighted.ravel(), len(unit_deaths) * size
-    ).reshape(-1, size)
+
+    def weights_by(group: np.ndarray, groups: int) -> np.ndarray:
+        slots = group[:, None] * size + places
+        return np.bincount(slots.ravel(), weighted.ravel(), groups * size).reshape(groups, size)
+
+    moments, numeric = np.zeros((size, size)), slice(covariate_count)
+    for level in places[:, covariate_count:].T:
+        moments += weights_by(level, size)
+    moments[numeric, :] = moments[:, numeric].T
+    moments[numeric, numeric] = entries[:, numeric].T @ weighted[:, numeric]
+    by_unit = weights_by(rows.unit, len(unit_deaths))
     return Statistics(
         row_count=len(deaths),
         log_likelihood=(deaths * log_share).sum(),

@@ -60,7 +60,7 @@ def exposure_rate_ratios(
     deaths: DataFrame, gazetteer: Gazetteer, exposure: DataFrame, years: range = STUDY_YEARS
 ) -> DataFrame:
     """The crude ratio of exposed to unexposed death rates in the main panel, by sex and window."""
-    totals = named_totals(usable_deaths(deaths, years), gazetteer, ("year", "month", "sex"))
+    totals = named_totals(usable_deaths(deaths, years), gazetteer, (*UNIT_MONTH, "sex"))
     flagged = with_windows(totals.where(F.isnotnull(UNIT)), monthly_exposure(exposure))
     contrasts = [window_contrast(span, F.col(window_flag(span)) == 1) for span in WINDOW_SPANS]
     return (

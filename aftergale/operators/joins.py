@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from aftergale.functions.columns import exact_column
+from aftergale.functions.columns import exact_column, scatter
+from aftergale.operators.tables import stack_labelled
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -30,7 +31,8 @@ def join_on_keys(
 ) -> DataFrame:
     """Join on equally named keys, which appear once, in their place among the left columns.
 
-    Spark chooses the strategy. Use this for summaries, and ``lookup_join`` for raw records.
+    Spark chooses the strategy and splits oversized partitions. That is enough for tables of units
+    or summaries; raw records go through ``lookup_join``.
     """
     twins = {key: f"_right_{key}" for key in keys}
     same_keys = reduce(operator.and_, (F.equal_null(key, twin) for key, twin in twins.items()))
@@ -46,41 +48,49 @@ def lookup_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     The lookup is measured first. If it fits the session's broadcast limit the records are not
     shuffled at all; otherwise they are shuffled once, with their hot keys split.
     """
-    limit = broadcast_limit(lookup.sparkSession)
-    if limit > 0 and measured_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return join_on_keys(records, F.broadcast(lookup), keys)
     return salted_join(records, lookup, keys)
 
 
 def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join that spreads each hot key over several tasks, copying its lookup rows to each.
-
-    The salt is a hash of the record, so a retried task sends every row to the same place. Exact
-    copies share a salt; adaptive execution splits what they pile up.
-    """
-    content = F.xxhash64(*map(exact_column, records.columns))
+    """Left join that spreads each hot key over several tasks, copying its lookup rows to each."""
+    position = scatter(records.columns)
     if records.isStreaming:
         records, lookup = (df.withColumn(_PIECES, F.lit(STREAM_PIECES)) for df in (records, lookup))
     else:
-        hot = F.broadcast(hot_keys(records, keys))
+        hot = F.broadcast(hot_keys(records, lookup, keys))
         records, lookup = (join_on_keys(df, hot, keys) for df in (records, lookup))
     pieces = F.coalesce(_PIECES, F.lit(1)).cast("bigint")
-    salted = records.withColumn(_SALT, F.pmod(content, pieces)).drop(_PIECES)
+    salted = records.withColumn(_SALT, F.pmod(position, pieces)).drop(_PIECES)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(_PIECES)
     return join_on_keys(salted, copies, [*keys, _SALT]).drop(_SALT)
 
 
-def hot_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one piece's worth of records, and their number of pieces.
+def hot_keys(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that make more than one piece's worth of the joined rows, and their pieces.
 
     There are fewer such keys than pieces in all, a number that the session's shuffle partitions
     fix, so the result can be broadcast at any data size.
     """
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = records.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / records.agg(F.count("*")).scalar()
-    pieces = F.ceil(share * (partitions * PIECES_PER_PARTITION))
-    return counts.select(*keys, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
+    sides = stack_labelled("_side", {"left": records.select(*keys), "right": lookup.select(*keys)})
+    left, right = (F.count_if(F.col("_side") == side) for side in ("left", "right"))
+    loads = sides.groupBy(*keys).agg(
+        left.alias("_records"), (left * F.greatest(right, F.lit(1.0))).alias("_rows")
+    )
+    share = F.try_divide("_rows", loads.agg(F.sum("_rows")).scalar())
+    pieces = F.least(F.ceil(share * (partitions * PIECES_PER_PARTITION)), "_records")
+    return loads.select(*keys, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table's measured size is within the session's broadcast limit.
+
+    Spark's own estimate won't do: it takes compressed files for small and any join for huge.
+    """
+    limit = broadcast_limit(df.sparkSession)
+    return limit > 0 and measured_bytes(df) <= limit
 
 
 def broadcast_limit(spark: SparkSession) -> int:

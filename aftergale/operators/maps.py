@@ -8,7 +8,7 @@ from aftergale.operators.exposure import KNOTS
 from aftergale.operators.joins import join_on_keys
 from aftergale.operators.lookups import boundary_join
 from aftergale.operators.mortality import crude_rate, unit_totals
-from aftergale.operators.tables import fill_missing
+from aftergale.operators.tables import fill_missing, union_by_name
 from aftergale.study import NAME, STORM_KNOTS, TYPHOON_KNOTS, UNIT
 
 # The range of rates that the colour scale of the yearly maps covers.
@@ -30,18 +30,18 @@ def totals_map_table(boundaries: DataFrame, outcome: DataFrame, key: str = NAME)
 
 
 def reconciled_totals_map(boundaries: DataFrame, outcome: DataFrame) -> DataFrame:
-    """Totals by merge key, with a ``status`` that also accounts for deaths that have no boundary."""
-    status = (
-        F.when(F.isnull("shape_id"), "no_boundary")
-        .when(F.isnull("total_deaths"), "no_data")
-        .otherwise("mapped")
+    """Totals by merge key, with a ``status`` that also accounts for deaths without a boundary.
+
+    This is a full outer join in two halves, because Spark can't split a skewed full one.
+    """
+    totals = unit_totals(outcome, UNIT)
+    shapes = boundaries.withColumnRenamed("shape_name", UNIT)
+    drawn = join_on_keys(shapes, totals, [UNIT]).withColumn(
+        "status", F.when(F.isnull("total_deaths"), "no_data").otherwise("mapped")
     )
-    return boundary_join(boundaries, unit_totals(outcome, UNIT), UNIT, "full").select(
-        "shape_id",
-        F.col("shape_name").alias(UNIT),
-        status.alias("status"),
-        "total_deaths",
-        "geometry",
+    undrawn = join_on_keys(totals, shapes.select(UNIT).distinct(), [UNIT], "left_anti")
+    return union_by_name(drawn, undrawn.withColumn("status", F.lit("no_boundary"))).select(
+        "shape_id", UNIT, "status", "total_deaths", "geometry"
     )
 
 

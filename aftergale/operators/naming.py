@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import distinct_count, total
-from aftergale.functions.columns import ColumnOrName
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.text import strip_prefix
-from aftergale.operators.joins import join_on_keys, lookup_join
+from aftergale.operators.joins import fits_broadcast, join_on_keys, lookup_join
 from aftergale.operators.lookups import patch_missing, recode_from_table
 from aftergale.operators.tables import union_by_name
 from aftergale.study import CODE, NAME, UNIT
@@ -39,37 +38,40 @@ def naming_table(gazetteer: Gazetteer) -> DataFrame:
     return recode_from_table(named, gazetteer.aliases, NAME, UNIT)
 
 
-def clean_outcome(deaths: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Add ``adm2_name`` and ``adm2_merge_key`` to every death row; NaN population becomes null.
+def with_names(rows: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """Add ``adm2_name`` and ``adm2_merge_key`` to every row of a table or stream with ``adm2``.
 
     A code that the register lists twice doubles its rows; ``lookup_fanout`` finds such codes.
     """
-    coded = deaths.withColumns(
-        {"population": nan_to_null("population"), CODE: strip_prefix("adm2")}
-    )
+    coded = rows.withColumn(CODE, strip_prefix("adm2"))
     return lookup_join(coded, naming_table(gazetteer), [CODE]).drop(CODE)
 
 
-def name_summary(summary: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Name a table already aggregated by ``adm2``, as ``clean_outcome`` names single rows."""
-    coded = summary.withColumn(CODE, strip_prefix("adm2"))
-    return join_on_keys(coded, naming_table(gazetteer), [CODE]).drop(CODE)
+def clean_outcome(deaths: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """Every death row with its names, and with null in place of a NaN population."""
+    return with_names(deaths.withColumn("population", nan_to_null("population")), gazetteer)
 
 
-def named_totals(
-    deaths: DataFrame, gazetteer: Gazetteer, by: Sequence[ColumnOrName] = ()
+def aggregate_by_name(
+    rows: DataFrame, gazetteer: Gazetteer, keys: Sequence[str], sums: Sequence[Column]
 ) -> DataFrame:
-    """Total ``deaths``, ``population`` and ``row_count`` per code and ``by``, then name the codes.
+    """Aggregate coded rows by ``keys``, among which may be the names that ``with_names`` adds.
 
-    Any sum over the result equals the same sum over ``clean_outcome``, but the rows of a busy
-    code have been added up before anything is shuffled or joined.
+    No single row is ever shuffled. If the names are too many to broadcast, the rows are added up
+    per code before the join, so ``sums`` must be applicable to their own results.
     """
-    totals = deaths.groupBy("adm2", *by).agg(
-        total("deaths").alias("deaths"),
-        total("population").alias("population"),
-        F.count("*").alias("row_count"),
-    )
-    return name_summary(totals, gazetteer)
+    names, coded = naming_table(gazetteer), rows.withColumn(CODE, strip_prefix("adm2"))
+    if fits_broadcast(names):
+        names = F.broadcast(names)
+    else:
+        coded = coded.groupBy(CODE, *(key for key in keys if key not in names.columns)).agg(*sums)
+    return join_on_keys(coded, names, [CODE]).groupBy(*keys).agg(*sums)
+
+
+def named_totals(deaths: DataFrame, gazetteer: Gazetteer, keys: Sequence[str]) -> DataFrame:
+    """The total ``deaths``, ``population`` and ``row_count`` of ``clean_outcome`` by ``keys``."""
+    sums = [total(name).alias(name) for name in ("deaths", "population", "row_count")]
+    return aggregate_by_name(deaths.withColumn("row_count", F.lit(1)), gazetteer, keys, sums)
 
 
 def unmatched_codes(deaths: DataFrame, register: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -15,12 +15,8 @@ def population_exposed(
 ) -> DataFrame:
     """Per year and category: the units, and their mid-year people, whose worst wind fell in it."""
     mid_year = deaths.where(in_years("year", years) & (F.col("month") == MID_YEAR_MONTH))
-    residents = (
-        named_totals(mid_year, gazetteer, ["year"])
-        .where(F.isnotnull(UNIT))
-        .groupBy(UNIT, "year")
-        .agg(F.sum("population").alias("population"))
-        .where(F.col("population") > 0)
+    residents = named_totals(mid_year, gazetteer, (UNIT, "year")).where(
+        F.isnotnull(UNIT) & (F.col("population") > 0)
     )
     worst_winds = exposure.groupBy(UNIT, "year").agg(F.max(KNOTS).alias(KNOTS))
     categories = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aftergale.functions.columns import exact_column
+from aftergale.functions.columns import scatter
 from aftergale.functions.dates import utc_time, year_start
 from aftergale.functions.missing import is_missing
 from aftergale.study import STUDY_YEARS
@@ -60,4 +60,4 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, *map(exact_column, keys or scan.columns))
+    return scan.repartition(cores, scatter(keys or scan.columns))

@@ -18,7 +18,7 @@ from aftergale.sources.csv_tables import csv_sink, read_stored_csv
 from aftergale.sources.tables import Tables
 from aftergale.storage.parquet import store_parquet
 from aftergale.storage.scratch import output_folder
-from aftergale.study import STUDY_YEARS
+from aftergale.study import NAME, STUDY_YEARS, UNIT
 
 logger = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ class Study(Tables):
         return clean_outcome(spread(self.deaths), self.gazetteer)
 
     def code_totals(self) -> DataFrame:
-        """Deaths per code with the unit's name, for jobs that need only totals or names."""
-        return named_totals(self.deaths, self.gazetteer)
+        """Deaths per code and unit name, for jobs that need only totals or names."""
+        return named_totals(self.deaths, self.gazetteer, ("adm2", NAME, UNIT))
 
     def unit_months(self) -> DataFrame:
         """The panel that estimates and models start from."""

@@ -9,7 +9,7 @@ from aftergale.operators.naming import named_totals
 from aftergale.plans import figures
 from aftergale.plans.context import Results, Study
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL, YEARLY_SUMS_SQL
-from aftergale.study import MID_YEAR_MONTH, STUDY_YEARS, UNIT
+from aftergale.study import MID_YEAR_MONTH, NAME, STUDY_YEARS, UNIT, UNIT_MONTH
 
 
 def total_deaths_map(
@@ -62,8 +62,9 @@ FROM boundaries FULL JOIN totals ON name IS NOT DISTINCT FROM shape_name
 
 def _yearly_totals(study: Study) -> DataFrame:
     """Named totals per year, with only the mid-year month kept apart from the others."""
-    mid_year = F.when(F.col("month") == MID_YEAR_MONTH, F.col("month")).alias("month")
-    return named_totals(study.deaths, study.gazetteer, ("year", mid_year))
+    mid_year = F.when(F.col("month") == MID_YEAR_MONTH, F.col("month"))
+    deaths = study.deaths.withColumn("month", mid_year)
+    return named_totals(deaths, study.gazetteer, (NAME, *UNIT_MONTH))
 
 
 def crude_rate_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

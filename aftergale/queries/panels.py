@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftergale.operators import panels
 from aftergale.operators.exposure import monthly_exposure
 from aftergale.operators.lookups import panel_join
-from aftergale.operators.naming import clean_outcome, named_totals
+from aftergale.operators.naming import named_totals, with_names
 from aftergale.plans import cleaning, merging
 from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL
@@ -106,7 +106,7 @@ FROM (
 def lost_exposure(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
     """List the exposed unit-months that never reach the panel because no death row matches."""
     study = Study(spark, data_dir, years)
-    reported = named_totals(study.deaths, study.gazetteer, ("year", "month"))
+    reported = named_totals(study.deaths, study.gazetteer, UNIT_MONTH)
     return panels.lost_exposure(study.exposure(), reported)
 
 
@@ -126,7 +126,8 @@ def same_month_exposure(
 ) -> DataFrame:
     """Give each death count the exposure, peak wind and storms of its own month, or zeros."""
     study = Study(spark, data_dir, years)
-    counts = clean_outcome(study.deaths, study.gazetteer).select(*UNIT_MONTH, "deaths")
+    named = with_names(study.deaths.select("adm2", "year", "month", "deaths"), study.gazetteer)
+    counts = named.select(*UNIT_MONTH, "deaths")
     return panel_join(counts, monthly_exposure(study.exposure()), fill=0)
 
 

@@ -33,7 +33,8 @@ class Tables:
         reader = self.spark.readStream.schema(TABLES[name])
         # A stream accepts a single file only if it is named by a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        # By default Spark would skip a file that is copied in with an old modification time.
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
 
     def require(self, *names: str) -> None:
         """Raise one error that lists every absent table and column among ``names``.

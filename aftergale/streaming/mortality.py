@@ -7,7 +7,7 @@ from aftergale.functions.aggregates import total
 from aftergale.functions.dates import in_years, is_month, month_index, month_parts
 from aftergale.operators.exposure import KNOTS, clean_exposure
 from aftergale.operators.mortality import regional_crude_rates
-from aftergale.operators.naming import Gazetteer, clean_outcome
+from aftergale.operators.naming import Gazetteer, with_names
 from aftergale.operators.tables import union_by_name
 from aftergale.streaming.sinks import StreamJob, upsert_to_table
 from aftergale.study import STORM_KNOTS, STUDY_YEARS, UNIT, UNIT_MONTH
@@ -33,7 +33,8 @@ def deaths_after_exposure_job(
     is published once each side has reached it, in whichever order.
     """
     reachable_years = range(years[0], years[-1] + 2)
-    reports = clean_outcome(deaths, gazetteer).where(in_years("year", reachable_years) & is_month())
+    dated = deaths.where(in_years("year", reachable_years) & is_month())
+    reports = with_names(dated.select("adm2", "year", "month", "deaths"), gazetteer)
     hits = (
         clean_exposure(winds, boundaries, years)
         .where(F.col(KNOTS) >= STORM_KNOTS)

@@ -33,9 +33,10 @@ def test_a_full_join_takes_its_key_from_either_side(table):
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_hot_key_is_spread_over_tasks(spark, hot_key):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
+def test_a_hot_key_is_spread_over_tasks(spark, hot_key, columns):
     key = F.when(F.col("id") < 30_000, F.lit(hot_key)).otherwise(F.col("id"))
-    records = spark.range(60_000).withColumn("key", key)
+    records = spark.range(60_000, numPartitions=60).withColumn("key", key).select(*columns)
     lookup = spark.range(60_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
     with settings(spark, LARGE_DATA):
         joined = lookup_join(records, lookup, ["key"])
@@ -48,7 +49,14 @@ def test_hot_keys_are_few_however_many_keys_there_are(spark):
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     for key_count, expected in [(pieces - 1, pieces - 1), (pieces, 0), (10 * pieces, 0)]:
         records = spark.range(100 * key_count).select(F.floor(F.col("id") / 100).alias("key"))
-        assert hot_keys(records, ["key"]).count() == expected
+        assert hot_keys(records, records.distinct(), ["key"]).count() == expected
+
+
+def test_a_key_is_hot_by_the_rows_that_it_makes(spark):
+    def keys(rows, rows_per_key):
+        return spark.range(rows).select(F.floor(F.col("id") / rows_per_key).alias("key"))
+
+    assert_rows(hot_keys(keys(5000, 10), keys(500, 500), ["key"]), [(0, 10)])
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark):
