@@ -1,4 +1,4 @@
-"""The command line: ``python -m aftergale``, or ``spark-submit`` of a script that calls ``main``."""
+"""The command line: ``python -m aftergale``, or ``spark-submit aftergale/__main__.py``."""
 
 import argparse
 import inspect

@@ -51,9 +51,8 @@ def rate_ratio_bootstrap(panel: DataFrame, resamples: int = RESAMPLES, seed: int
         F.when(enough, F.percentile(resampled, 0.025)).alias("ci_low"),
         F.when(enough, F.percentile(resampled, 0.975)).alias("ci_high"),
     )
-    windows = literal_table(
-        panel.sparkSession, [(window_label(span),) for span in WINDOW_SPANS], "exposure_window string"
-    )
+    labels = [(window_label(span),) for span in WINDOW_SPANS]
+    windows = literal_table(panel.sparkSession, labels, "exposure_window string")
     return windows.join(summary, "exposure_window", "left").fillna(0, ["unit_count"])
 
 

@@ -1,5 +1,8 @@
 """How much death rates rise with cyclone exposure, adjusted for unit, season and time."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,23 @@ from aftergale.operators.temperature import TEMPERATURE
 from aftergale.operators.validation import usable_deaths
 from aftergale.study import STUDY_YEARS, UNIT, UNIT_MONTH
 
+# The lower limits, in knots, of tropical storm, severe tropical storm, typhoon and super typhoon.
+WIND_GRADES = (34, 48, 64, 100)
+
+_ESTIMATE = "rate_ratio double, ci_low double, ci_high double"
+
 
 def _ratios(fit: Fit, *covariates: str) -> list[float | None]:
     """The rate ratios of some covariates, or none of them unless the data determines all."""
     return [fit.ratio(name) if fit.determines(*covariates) else None for name in covariates]
 
 
+def _with_limits(fit: Fit, covariate: str, *others: str) -> list[float | None]:
+    """A rate ratio and its 95% limits, or nulls unless the data determines it and ``others``."""
+    known = fit.determines(covariate, *others)
+    return [fit.ratio(covariate, z) if known else None for z in (0, -Z_95, Z_95)]
+
+
 def sex_exposure_model(sex_panel: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """Per sex: the rate ratio of recent exposure and the yearly trend, given unit and season."""
     rows = usable_deaths(sex_panel, years).dropna(subset=[UNIT, "sex"])
@@ -48,15 +62,46 @@ def distributed_lag_model(panel: DataFrame, years: range = STUDY_YEARS) -> DataF
     """
     flags = {lag_flag(lag): F.col(lag_flag(lag)) for lag in PANEL_LAGS}
     fit = fit_poisson(panel, Design(flags, [season_factor(), year_factor(years)]))
+    rows = [
+        (lag, fit.flagged_rows(name), *_with_limits(fit, name, *flags))
+        for lag, name in zip(PANEL_LAGS, flags, strict=True)
+    ]
+    schema = f"lag_months int, exposed_months bigint, {_ESTIMATE}"
+    return literal_table(panel.sparkSession, rows, schema)
 
-    def with_limits(name: str) -> list[float | None]:
-        return [fit.ratio(name, z) if fit.determines(*flags) else None for z in (0, -Z_95, Z_95)]
 
-    return literal_table(
-        panel.sparkSession,
-        [(lag, fit.flagged_rows(name), *with_limits(name)) for lag, name in zip(PANEL_LAGS, flags)],
-        "lag_months int, exposed_months bigint, rate_ratio double, ci_low double, ci_high double",
-    )
+def wind_dose_response(
+    panel: DataFrame, years: range = STUDY_YEARS, grades: Sequence[int] = WIND_GRADES
+) -> DataFrame:
+    """The rate ratio for each grade of the worst wind in a month and the one before it.
+
+    Months below the lowest grade are the comparison. A ratio that rises with the wind speaks for a
+    real effect, and shows how much a single threshold averages away.
+    """
+    flags = {
+        str(low): flag(exposed_within(1, low) & ~exposed_within(1, high))
+        for low, high in pairwise(grades)
+    } | {str(grades[-1]): flag(exposed_within(1, grades[-1]))}
+    fit = fit_poisson(panel, Design(flags, [season_factor(), year_factor(years)]))
+    rows = [(int(name), fit.flagged_rows(name), *_with_limits(fit, name)) for name in flags]
+    schema = f"from_knots int, exposed_months bigint, {_ESTIMATE}"
+    return literal_table(panel.sparkSession, rows, schema)
+
+
+def stratum_exposure_model(
+    strata: DataFrame, panel: DataFrame, stratum: str, years: range = STUDY_YEARS
+) -> DataFrame:
+    """For each value of ``stratum``: the rate ratio of recent exposure, with 95% limits.
+
+    ``strata`` is a ``stratum_months`` by that column. Each value has its own factors for unit,
+    season and year.
+    """
+    exposed = panel.select(*UNIT_MONTH, flag(exposed_within(1)).alias("exposed"))
+    design = Design({"exposed": F.col("exposed")}, [season_factor(), year_factor(years)])
+    fits = fit_poisson_by(strata.join(exposed, list(UNIT_MONTH), "left"), design, F.col(stratum))
+    rows = [(value, fit.row_count, *_with_limits(fit, "exposed")) for value, fit in fits.items()]
+    schema = f"{stratum} string, row_count bigint, {_ESTIMATE}"
+    return literal_table(panel.sparkSession, rows, schema)
 
 
 def temperature_adjusted_model(

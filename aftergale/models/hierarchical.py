@@ -24,10 +24,8 @@ from pyspark.sql import functions as F
 from aftergale.functions.geometry import box_centre
 from aftergale.models.poisson import Z_95, Design, fit_poisson, period_factor
 from aftergale.operators.joins import join_on_keys, lookup_join
-from aftergale.operators.naming import Gazetteer, named_totals
 from aftergale.operators.panels import PANEL_LAGS, lag_flag
 from aftergale.operators.temperature import with_anomaly
-from aftergale.operators.validation import usable_deaths
 from aftergale.storage.scratch import stage
 from aftergale.study import STUDY_YEARS, UNIT, UNIT_MONTH
 
@@ -48,12 +46,6 @@ class _Variances(NamedTuple):
     cell: float
 
 
-def stratum_months(deaths: DataFrame, gazetteer: Gazetteer, years: range = STUDY_YEARS) -> DataFrame:
-    """Usable deaths and population of named units by month, sex and age group."""
-    complete = usable_deaths(deaths, years).dropna(subset=list(STRATUM))
-    return named_totals(complete, gazetteer, (*UNIT_MONTH, *STRATUM)).where(F.isnotnull(UNIT))
-
-
 def hierarchical_excess_model(
     strata: DataFrame,
     panel: DataFrame,
@@ -64,8 +56,8 @@ def hierarchical_excess_model(
 ) -> DataFrame:
     """Rate ratio and excess deaths, with 95% limits, for every unit, stratum and lag that occurs.
 
-    ``strata`` is a ``stratum_months`` and ``panel`` a ``unit_month_panel``. A month counts once,
-    at the lag of its latest exposure, so excess deaths can be added up over any cells.
+    ``strata`` is a ``stratum_months`` by sex and age group, and ``panel`` a ``unit_month_panel``.
+    A month counts once, at the lag of its latest exposure, so excess deaths add up over any cells.
     """
     cells = _pooled(stage(_cells(strata, _baseline(panel, temperatures, years))))
     evidence = stage(_with_surroundings(cells, _grid_squares(boundaries, grid_degrees)))
@@ -151,7 +143,7 @@ def _pooled(cells: DataFrame) -> DataFrame:
 
 
 def _grid_squares(boundaries: DataFrame, degrees: float) -> DataFrame:
-    """The square of each named boundary; of the one with the smallest id if several share a name."""
+    """Each unit's square. Where boundaries share a name, the one with the smallest id counts."""
     centre = box_centre("geometry")
     square = F.struct(
         F.floor(centre["longitude"] / degrees).alias("east"),

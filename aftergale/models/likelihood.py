@@ -107,7 +107,9 @@ def unit_statistics(rows: UnitRows, covariate_count: int, coefficients: np.ndarr
     )
 
 
-def maximise(start: Statistics, covariate_count: int) -> Generator[np.ndarray, Statistics, Estimate]:
+def maximise(
+    start: Statistics, covariate_count: int
+) -> Generator[np.ndarray, Statistics, Estimate]:
     """Newton's method with step halving, from the statistics at coefficients of 0.
 
     Yields each set of coefficients that it wants evaluated and is sent the statistics there, so

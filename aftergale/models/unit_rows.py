@@ -25,7 +25,7 @@ def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class UnitRows:
-    """The matrices of several units stacked: ``values``, each row's ``unit`` and their ``starts``."""
+    """Several units' rows stacked: their ``values``, each row's ``unit``, each unit's start."""
 
     values: np.ndarray
     unit: np.ndarray

@@ -116,6 +116,14 @@ def is_quiet() -> Column:
     return ~exposed_within(max(LAGS))
 
 
+def stratum_months(
+    deaths: DataFrame, gazetteer: Gazetteer, strata: Sequence[str], years: range = STUDY_YEARS
+) -> DataFrame:
+    """Usable deaths and population of named units by month and by known values of ``strata``."""
+    totals = named_totals(usable_deaths(deaths, years), gazetteer, (*UNIT_MONTH, *strata))
+    return totals.dropna(subset=[UNIT, *strata]).drop("row_count")
+
+
 def unit_month_panel(
     deaths: DataFrame, gazetteer: Gazetteer, exposure: DataFrame, years: range = STUDY_YEARS
 ) -> DataFrame:
@@ -125,9 +133,8 @@ def unit_month_panel(
     feeds the calendar lags of later months. The result is partitioned by unit, and what is built
     on it per unit needs no further shuffle.
     """
-    totals = named_totals(usable_deaths(deaths, years), gazetteer, UNIT_MONTH)
     stacked = union_by_name(
-        totals.select(*UNIT_MONTH, "deaths", "population"), exposure.select(*UNIT_MONTH, KNOTS)
+        stratum_months(deaths, gazetteer, (), years), exposure.select(*UNIT_MONTH, KNOTS)
     )
     months = (
         stacked.where(F.isnotnull(UNIT))

@@ -10,7 +10,7 @@ from aftergale.study import STORM_KNOTS, TYPHOON_KNOTS
 
 
 def frequency(df: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
-    """The number of rows ``n`` per combination that occurs; with ``weight``, their summed weight."""
+    """Per combination that occurs, ``n``: its number of rows, or their summed ``weight``."""
     return df.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
 
 

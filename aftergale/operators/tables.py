@@ -15,7 +15,9 @@ from aftergale.functions.missing import is_missing
 from aftergale.study import STUDY_YEARS
 
 
-def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[tuple], schema: StructType | str
+) -> DataFrame:
     """A table of a few rows given in code. It lives in the plan, so reading it starts no Python."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,17 +1,21 @@
-"""Faults, repeats and gaps in raw death reports."""
+"""Faults, repeats, gaps and delays in raw death reports."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftergale.functions.aggregates import distinct_count
+from aftergale.functions.aggregates import distinct_count, total
 from aftergale.functions.dates import in_years, is_month, month_index, month_indexes, month_start
 from aftergale.functions.missing import is_finite_positive, nan_to_null
 from aftergale.functions.slots import coverage, gaps
 from aftergale.study import CODE_PREFIX, REPORT_CELL, STUDY_YEARS
 
+# Months after the month of death by whose end the share of reported deaths is measured.
+REPORTING_HORIZONS = (1, 2, 3, 6, 12, 24)
+
 _WELL_FORMED_CODE = rf"\A{CODE_PREFIX}[0-9]{{9}}\z"
 
 
@@ -50,16 +54,53 @@ def repeated_cells(deaths: DataFrame) -> DataFrame:
     return cells.where(F.col("row_count") > 1)
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """Each cell's winning report: the latest, then the one with more deaths, then more people.
+def _winning_report() -> Column:
+    """Aggregate a cell to its latest report, then the one with more deaths, then more people.
 
     Null ranks lowest. The order is total, so winners can be merged in any order and more than once.
     """
-    report = F.struct("received_at", "deaths", nan_to_null("population").alias("population"))
-    winners = reports.groupBy(*REPORT_CELL).agg(F.max(report).alias("winner"))
+    return F.max(F.struct("received_at", "deaths", nan_to_null("population").alias("population")))
+
+
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """One row per cell, with the figures of the report that supersedes its others."""
+    winners = reports.groupBy(*REPORT_CELL).agg(_winning_report().alias("winner"))
     return winners.select(*REPORT_CELL, "winner.deaths", "winner.population", "winner.received_at")
 
 
+def repeat_inflation(deaths: DataFrame) -> DataFrame:
+    """Per region and year: the deaths of all reports against those of each cell's latest one."""
+    cells = deaths.groupBy("region", *REPORT_CELL).agg(
+        total("deaths").alias("reported"), _winning_report()["deaths"].alias("current")
+    )
+    return cells.groupBy("region", "year").agg(
+        total("reported").alias("reported_deaths"),
+        total("current").alias("current_deaths"),
+        F.try_divide(total("reported"), total("current")).alias("inflation"),
+    )
+
+
+def reporting_completeness(
+    deaths: DataFrame, years: range = STUDY_YEARS, horizons: Sequence[int] = REPORTING_HORIZONS
+) -> DataFrame:
+    """Per year and horizon: the share of its deaths that had arrived that many months after them.
+
+    Reports without a count or an arrival time are left out.
+    """
+    dated = in_years("year", years) & is_month() & F.isnotnull("received_at")
+    delay = month_index(F.year("received_at"), F.month("received_at")) - month_index()
+    delays = (
+        deaths.where(dated & (F.col("deaths") >= 0))
+        .groupBy("year", delay.alias("delay"))
+        .agg(F.sum("deaths").alias("deaths"))
+        .withColumn("within_months", F.explode(F.lit(list(horizons))))
+    )
+    arrived = total("deaths", where=F.col("delay") <= F.col("within_months"))
+    return delays.groupBy("year", "within_months").agg(
+        arrived.alias("arrived_deaths"), F.try_divide(arrived, F.sum("deaths")).alias("share")
+    )
+
+
 def month_gaps(deaths: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """Per code, each run of study months for which it has no death count."""
     months = month_indexes(years)

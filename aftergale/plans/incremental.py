@@ -18,8 +18,8 @@ from aftergale.operators.panels import add_sex_sums, sex_panel_from_sums, sex_su
 from aftergale.operators.tables import union_by_name
 from aftergale.operators.temperature import SERIES, monthly_mean, of_files
 from aftergale.operators.validation import latest_reports
-from aftergale.plans.context import Results
-from aftergale.storage.scratch import staged
+from aftergale.plans.context import Results, side_by_side
+from aftergale.storage.scratch import stage
 from aftergale.storage.versioned import Change, VersionedTable
 from aftergale.study import UNIT, UNIT_MONTH
 
@@ -84,17 +84,20 @@ class RefreshedSexPanel:
         """
         if self._cells.has_applied(Change(name)):
             return
-        with (
-            staged(monthly_exposure(exposure).select(*UNIT_MONTH, EXPOSED)) as months,
-            staged(sex_sums(deaths, gazetteer)) as sums,
-        ):
-            self._record_months(months)
-            self._merge_cells(months, sums, Change(name))
-
-    def _record_months(self, months: DataFrame) -> None:
+        months, sums = side_by_side(
+            deaths.sparkSession,
+            lambda: self._record_months(exposure),
+            lambda: stage(sex_sums(deaths, gazetteer)),
+        )
+        self._merge_cells(months, sums, Change(name))
+
+    def _record_months(self, exposure: DataFrame) -> DataFrame:
+        """Add the unit-months of new wind records to the history, and return them."""
+        months = stage(monthly_exposure(exposure).select(*UNIT_MONTH, EXPOSED))
         touched = self._months.partitions_touched_by(months)
         merged = union_by_name(self._months.read(touched), months).groupBy(*UNIT_MONTH)
         self._months.replace(merged.agg(F.max(EXPOSED).alias(EXPOSED)), touched)
+        return months
 
     def _merge_cells(self, months: DataFrame, sums: DataFrame, change: Change) -> None:
         # A late wind record changes the flag of its unit's next recorded month, in any later year.

@@ -22,12 +22,13 @@ from aftergale.sources.geojson import geojson_scan, unreadable_geojson
 from aftergale.sources.rds import rds_ingest, rds_statuses
 from aftergale.sources.workbook import workbook_ingest
 from aftergale.sources.yearly import audit_years, refused_years, without_folders, yearly_files
+from aftergale.storage.scratch import stage
 from aftergale.study import DEFAULT_ALIASES, DEFAULT_OVERRIDES, STUDY_YEARS
 
 
 def ingest_winds(files: DataFrame, results: Results) -> DataFrame:
-    """Store the records of wind CSV files, and report those with a flaw."""
-    records = results.store("wind_records", csv_ingest(files, schemas.WIND_FILE))
+    """Parse wind CSV files, and report the records with a flaw."""
+    records = stage(csv_ingest(files, schemas.WIND_FILE))
     flawed = records.where(F.isnotnull("problem"))
     results.report("flawed_wind_records", flawed.select("file_name", "record_position", "problem"))
     return records.drop("record_position", "problem")
@@ -113,6 +114,6 @@ def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STU
 def _store_table(results: Results, name: str, df: DataFrame) -> None:
     """Store an input table with its declared columns; those that the files lack are null."""
     schema = schemas.TABLES[name]
-    padded = df.withColumns({name: F.lit(None) for name in schema.names if name not in df.columns})
+    padded = df.withColumns(dict.fromkeys(set(schema.names) - set(df.columns), F.lit(None)))
     declared = [F.col(field.name).cast(field.dataType) for field in schema]
     results.store(f"{name}.parquet", padded.select(*declared))

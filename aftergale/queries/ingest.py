@@ -16,8 +16,8 @@ from aftergale.study import STUDY_YEARS
 
 def wind_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the delivered wind CSV files into one typed table, and report flawed records."""
-    files = Tables(spark, data_dir).read("wind_files")
-    return ingest.ingest_winds(files, Results(spark, output_dir))
+    files, results = Tables(spark, data_dir).read("wind_files"), Results(spark, output_dir)
+    return results.store("delivered_winds", ingest.ingest_winds(files, results))
 
 
 def csv_type_guess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +29,16 @@ def death_rds_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Decode the delivered R data frames of death counts, and report the rejected files."""
-    files = Tables(spark, data_dir).read("death_files")
-    return ingest.ingest_deaths(files, Results(spark, output_dir))
+    files, results = Tables(spark, data_dir).read("death_files"), Results(spark, output_dir)
+    return results.store("delivered_deaths", ingest.ingest_deaths(files, results))
 
 
 def boundary_geojson_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the delivered GeoJSON files into a row per feature, and report the unreadable files."""
-    files = Tables(spark, data_dir).read("boundary_files")
-    return ingest.ingest_boundaries(files, Results(spark, output_dir))
+    files, results = Tables(spark, data_dir).read("boundary_files"), Results(spark, output_dir)
+    return results.store("delivered_boundaries", ingest.ingest_boundaries(files, results))
 
 
 def yearly_temperature_ingest(
@@ -48,8 +48,8 @@ def yearly_temperature_ingest(
     years: Sequence[int] = STUDY_YEARS,
 ) -> DataFrame:
     """Stack each supplier's yearly temperature files, refusing and reporting incomplete sets."""
-    files = Tables(spark, data_dir).read("temperature_files")
-    return ingest.ingest_temperatures(files, Results(spark, output_dir), years)
+    files, results = Tables(spark, data_dir).read("temperature_files"), Results(spark, output_dir)
+    return results.store("delivered_readings", ingest.ingest_temperatures(files, results, years))
 
 
 def yearly_file_audit(

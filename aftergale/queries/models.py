@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aftergale.models import baseline, bootstrap, effects, forecast, hierarchical, per_unit
-from aftergale.operators.panels import sex_stratified_panel
+from aftergale.operators.panels import sex_stratified_panel, stratum_months
 from aftergale.plans.context import Study
 from aftergale.study import STUDY_YEARS
 
@@ -34,6 +34,18 @@ def distributed_lag_model(
     return effects.distributed_lag_model(Study(spark, data_dir, years).unit_months(), years)
 
 
+def wind_dose_response(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
+    """Estimate the change in death rate separately for four grades of wind strength."""
+    return effects.wind_dose_response(Study(spark, data_dir, years).unit_months(), years)
+
+
+def age_exposure_model(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
+    """Fit per age group the change in death rate with recent exposure, to see who is at risk."""
+    study = Study(spark, data_dir, years)
+    ages = stratum_months(study.deaths, study.gazetteer, ["age_group"], years)
+    return effects.stratum_exposure_model(ages, study.unit_months(), "age_group", years)
+
+
 def temperature_adjusted_model(
     spark: SparkSession, data_dir: str, years: range = STUDY_YEARS
 ) -> DataFrame:
@@ -61,7 +73,7 @@ def hierarchical_excess_model(
 ) -> DataFrame:
     """Estimate excess deaths by unit, sex, age and lag, sharing strength among neighbours."""
     study = Study(spark, data_dir, years)
-    strata = hierarchical.stratum_months(study.deaths, study.gazetteer, years)
+    strata = stratum_months(study.deaths, study.gazetteer, hierarchical.STRATUM, years)
     return hierarchical.hierarchical_excess_model(
         strata, study.unit_months(), study.unit_temperatures(), study.boundaries, years
     )

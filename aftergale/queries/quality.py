@@ -94,3 +94,41 @@ WITH due AS (
 SELECT adm2, min(day) AS first_month, max(day) AS last_month, count(*)::INT AS month_count
 FROM uncovered GROUP BY adm2, run
 """
+
+
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by region and year how much repeated and corrected reports inflate the deaths."""
+    return validation.repeat_inflation(Tables(spark, data_dir).deaths)
+
+
+REPEAT_INFLATION_SQL = """
+SELECT region, year, coalesce(sum(deaths), 0)::BIGINT AS reported_deaths,
+    coalesce(sum(deaths) FILTER (age = 1), 0)::BIGINT AS current_deaths,
+    reported_deaths / nullif(current_deaths, 0) AS inflation
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY region, adm2, office_id, year, month, sex, age_group
+        ORDER BY received_at DESC NULLS LAST, deaths DESC NULLS LAST) AS age
+    FROM death_counts
+) GROUP BY region, year
+"""
+
+
+def reporting_completeness(
+    spark: SparkSession, data_dir: str, years: range = STUDY_YEARS
+) -> DataFrame:
+    """Show how soon deaths are reported, and so how long to wait before judging a storm."""
+    return validation.reporting_completeness(Tables(spark, data_dir).deaths, years)
+
+
+REPORTING_COMPLETENESS_SQL = """
+SELECT year, within_months,
+    sum(if(received_at < make_date(year, month, 1) + to_months(within_months + 1), deaths, 0))
+        ::BIGINT AS arrived_deaths,
+    arrived_deaths / nullif(sum(deaths), 0) AS share
+FROM (
+    SELECT *, unnest([1, 2, 3, 6, 12, 24]) AS within_months FROM death_counts
+    WHERE year BETWEEN 2006 AND 2022 AND month BETWEEN 1 AND 12
+        AND deaths >= 0 AND received_at IS NOT NULL
+) GROUP BY year, within_months
+"""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from aftergale.functions.dates import parse_timestamp
 from aftergale.functions.text import parse_number
+from aftergale.operators.tables import spread
 from aftergale.sources.cells import from_text
 
 MISSING = "NA"
@@ -40,66 +41,69 @@ def csv_ingest(files: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per record, with the columns of ``schema`` found by each file's own header.
 
     No record is dropped. ``problem`` says if it had a wrong number of fields or a value that could
-    not be read, and ``record_position`` where in its file it stands.
+    not be read, and ``record_position`` how far below the header it stands, blank lines included.
     """
-    located = _split_files(files).select(
-        "file_name",
-        "records",
-        F.size("header").alias("width"),
-        F.array(*(F.array_position("header", name) - 1 for name in schema.names))
-        .cast("array<int>")
-        .alias("places"),
+    places = F.array(*(F.array_position("header", name) - 1 for name in schema.names))
+    layouts = _split_files(files).withColumns(
+        {"width": F.size("header"), "places": places.cast("array<int>")}
     )
-    records = located.select("*", F.posexplode("records").alias("index", "record"))
-    split = records.withColumn("fields", _fields(F.col("record")))
-
-    values = []
+    texts, values = {}, {}
     problems = [F.when(F.size("fields") != F.col("width"), "wrong field count")]
     for index, field in enumerate(schema):
-        text = unless_missing(F.get("fields", F.col("places")[index]))
-        value = from_text(text, field.dataType)
-        values.append(value.alias(field.name.lower()))
-        problems.append(F.when((text != "NaN") & F.isnull(value), f"unreadable {field.name}"))
-    return split.select(
-        "file_name",
-        (F.col("index") + 1).alias("record_position"),
-        *values,
-        F.nullif(F.concat_ws("; ", *problems), F.lit("")).alias("problem"),
-    )
+        text, value = f"_text_{index}", field.name.lower()
+        texts[text] = _unquoted(F.get("fields", F.col("places")[index]))
+        filled = unless_missing(F.col(text))
+        values[value] = from_text(filled, field.dataType)
+        problems.append(F.when(F.isnull(value) & (filled != "NaN"), f"unreadable {field.name}"))
+
+    records = _records(layouts.drop("header")).where(F.isnotnull("fields"))
+    problem = F.nullif(F.concat_ws("; ", *problems), F.lit("")).alias("problem")
+    typed = records.withColumns(texts).withColumns(values)
+    return typed.select("file_name", "record_position", *values, problem)
 
 
 def guess_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field: how many values it has, and the type that they all fit."""
-    records = _split_files(files).select("*", F.explode_outer("records").alias("record"))
-    fields = records.withColumn("fields", _fields(F.col("record"))).select(
-        "file_name", "fields", F.posexplode("header").alias("index", "column_name")
+    cells = (
+        _records(_split_files(files))
+        .select("file_name", "fields", F.posexplode("header").alias("index", "column_name"))
+        .withColumn("text", _unquoted(F.get("fields", F.col("index"))))
     )
-    value = unless_missing(F.get("fields", F.col("index")))
+    value = unless_missing(F.col("text"))
     position = (F.col("index") + 1).alias("column_position")
-    return fields.groupBy("file_name", position, "column_name").agg(
+    return cells.groupBy("file_name", position, "column_name").agg(
         F.count(value).alias("filled_count"), guessed_type(value).alias("guessed_type")
     )
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` fields and its other ``records``, without blank lines."""
-    text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-    lines = F.filter(
-        F.regexp_extract_all(text, F.lit(_RECORD), 0),
-        lambda line: F.btrim(line, F.lit(" \r")) != "",
-    )
-    return files.select("file_name", lines.alias("lines")).select(
-        "file_name",
-        _fields(F.get("lines", 0)).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
+    """Each file's ``lines`` from its header on, and the column names in that ``header``."""
+    text = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff \r\n"))
+    lines = files.select("file_name", text.alias("text")).select(
+        "file_name", _split(F.col("text"), "\n", _RECORD).alias("lines")
     )
+    return lines.withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
+
+
+def _records(split_files: DataFrame) -> DataFrame:
+    """One row per line with its raw ``fields``, which are null for the header and blank lines."""
+    lines = split_files.select("*", F.posexplode_outer("lines").alias("record_position", "line"))
+    fields = F.when(F.col("record_position") > 0, _fields(F.col("line")))
+    return spread(lines.drop("lines"), "record_position").withColumn("fields", fields)
+
+
+def _fields(line: Column) -> Column:
+    record = F.rtrim(line, F.lit(" \r"))
+    return F.when(record != "", _split(record, ",", _FIELD))
+
 
+def _split(text: Column, delimiter: str, part: str) -> Column:
+    """Cut text at a delimiter. Only text with quotes needs the slower pattern of its parts."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(delimiter), text), F.lit(f"{delimiter}({part})"))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, delimiter))
 
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        bare = F.trim(field)
-        inner = F.replace(F.substring(bare, 2, F.length(bare) - 2), F.lit('""'), F.lit('"'))
-        return F.when(bare.like('"%"'), F.trim(inner)).otherwise(bare)
 
-    delimited = F.concat(F.lit(","), F.rtrim(record, F.lit("\r")))
-    return F.transform(F.regexp_extract_all(delimited, F.lit(f",({_FIELD})"), 1), unquote)
+def _unquoted(field: Column) -> Column:
+    bare = F.trim(field)
+    inner = F.replace(F.substring(bare, 2, F.length(bare) - 2), F.lit('""'), F.lit('"'))
+    return F.when(bare.like('"%"'), F.trim(inner)).otherwise(bare)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.geometry import geometry_type, point_count
@@ -18,8 +18,9 @@ def geojson_scan(
 
     ``properties`` maps each text column to make to the feature property that fills it.
     """
-    features = files.select(
-        "file_name", F.posexplode(_features(properties)).alias("index", "feature")
+    wanted = ", ".join(f"`{name}`: string" for name in properties.values())
+    features = _parse(files, f"properties: struct<{wanted}>, geometry: string").select(
+        "file_name", F.posexplode("features").alias("index", "feature")
     )
     geometry = F.col("feature.geometry")
     return features.select(
@@ -34,20 +35,21 @@ def geojson_scan(
 
 def unreadable_geojson(files: DataFrame) -> DataFrame:
     """The names of the files that are not one complete JSON document with a list of features."""
-    return files.where(F.isnull(_features(BOUNDARY_PROPERTIES))).select("file_name")
+    return _parse(files, "type: string").where(F.isnull("features")).select("file_name")
 
 
-def _features(properties: Mapping[str, str]) -> Column:
-    """A file's features, or null.
+def _parse(files: DataFrame, feature_members: str) -> DataFrame:
+    """Each file's ``features`` with the given members, or null.
 
     The parser accepts the beginning of a damaged document, so the content is wrapped in an object
     whose last member is only reached if all that comes before it is well formed.
     """
-    members = ", ".join(f"`{name}`: string" for name in properties.values())
-    feature = f"struct<properties: struct<{members}>, geometry: string>"
     content = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
     wrapped = F.concat(F.lit('{"documents":['), content, F.lit('],"complete":true}'))
-    layout = f"documents array<struct<features: array<{feature}>>>, complete boolean"
-    parsed = F.from_json(wrapped, layout, _STRICT_JSON)
-    documents = parsed["documents"]
-    return F.when(parsed["complete"] & (F.size(documents) == 1), documents[0]["features"])
+    collection = f"struct<features: array<struct<{feature_members}>>>"
+    wrapper = F.from_json(wrapped, f"documents array<{collection}>, complete boolean", _STRICT_JSON)
+    # Unpacking through a generator keeps the optimiser from parsing once for each use below.
+    parsed = files.select("file_name", F.inline(F.array(wrapper)))
+    single = F.col("complete") & (F.size("documents") == 1)
+    features = F.when(single, F.col("documents")[0]["features"])
+    return parsed.select("file_name", features.alias("features"))

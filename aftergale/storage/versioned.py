@@ -57,6 +57,7 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = year_partition() if partition is None else partition
         self._own_folders: list[OwnFolder] = []
+        self._newest = _Manifest()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The last published version, or some of its partitions."""
@@ -128,12 +129,18 @@ class VersionedTable:
             self._own_folders.remove(folder)
 
     def _manifest(self) -> _Manifest:
-        names = filesystem.list_names(self.spark, f"{self.path}/_versions")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not versions:
-            return _Manifest()
-        text = filesystem.read_text(self.spark, self._manifest_path(max(versions)))
-        return _Manifest(**json.loads(text))
+        """The newest manifest. Versions are consecutive, so they need to be listed only once."""
+        version = self._newest.version
+        if not version:
+            names = filesystem.list_names(self.spark, f"{self.path}/_versions")
+            published = [name.removesuffix(".json") for name in names if name.endswith(".json")]
+            version = max(map(int, published), default=0)
+        while filesystem.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        if version != self._newest.version:
+            text = filesystem.read_text(self.spark, self._manifest_path(version))
+            self._newest = _Manifest(**json.loads(text))
+        return self._newest
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"

@@ -16,7 +16,7 @@ NAN, INF = float("nan"), float("inf")
 AWKWARD_TEXTS = [
     *["NA", "NA ", " NA", "", " ", "\tTab\t", "007", "#hash", "NaN", "null"],
     *['Say "when"', '"', "a,b", "back\\slash", 'end\\"', "two\nlines", "cr\r\nlf", "lone\rcr"],
-    *["Peña", "Peña", "\U0001f300", "kind:value"],
+    *["Peña", "Pen\u0303a", "\U0001f300", "kind:value"],
 ]
 
 

@@ -26,7 +26,7 @@ SIX_AM = datetime(2010, 7, 1, 6)
 
 def plain_columns(content):
     """A file's columns by header name, read with Python's own CSV reader."""
-    header, *records = filter(None, csv.reader(io.StringIO(content.lstrip("﻿"), newline="")))
+    header, *records = filter(None, csv.reader(io.StringIO(content.lstrip("\ufeff"), newline="")))
     padded = [[field.strip(" ") for field in record] + [""] * len(header) for record in records]
     return {
         name: [None if record[i] in ("", "NA") else record[i] for record in padded]
@@ -88,7 +88,7 @@ def test_a_folder_of_untidy_files(spark, tmp_path, results):
     folder = tmp_path / "winds"
     folder.mkdir()
     lines = [
-        "﻿note,vmax_sust,ADM2_id,date_time_max_wind,storm_id",
+        "\ufeffnote,vmax_sust,ADM2_id,date_time_max_wind,storm_id",
         '"two\r\nlines, ""quoted""", 1e1 , "007" ,2010-07-01T06:00:00Z," A ""1"" "',
         "",
         '5" of rain,NaN,"NA",2010-07-01 06:00:00,B',
@@ -110,8 +110,8 @@ def test_a_folder_of_untidy_files(spark, tmp_path, results):
     )
     flaws = stored_csv_rows(results.path("checks/flawed_wind_records"))
     assert sorted((flaw["record_position"], flaw["problem"]) for flaw in flaws) == [
-        ("3", "wrong field count; unreadable vmax_sust"),
-        ("4", "wrong field count; unreadable date_time_max_wind"),
+        ("4", "wrong field count; unreadable vmax_sust"),
+        ("5", "wrong field count; unreadable date_time_max_wind"),
     ]
 
 
@@ -157,7 +157,7 @@ def test_exports_are_standard_csv_and_replace_earlier_ones(table, tmp_path):
 
 
 def test_a_scan_guesses_types_but_keeps_codes(spark, tmp_path):
-    lines = ["﻿code,size,time,name", '012,1,2010-07-01T06:00:00Z," a,b "', "340, NA,,NA"]
+    lines = ["\ufeffcode,size,time,name", '012,1,2010-07-01T06:00:00Z," a,b "', "340, NA,,NA"]
     path = Path(tmp_path, "other.csv")
     path.write_bytes("\r\n".join(lines).encode())
     scanned = csv_scan(spark, str(path))

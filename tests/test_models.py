@@ -32,10 +32,14 @@ def unit_months(folder):
     return run_sql(sql, folder).to_pandas()
 
 
+def ratios_with_limits(rows, covariates):
+    logs, errors = poisson_fit(rows, covariates, ADJUSTMENTS)
+    return np.exp([logs, logs - 1.96 * errors, logs + 1.96 * errors]).T.tolist()
+
+
 def lag_estimates(rows, fitted_rows=None):
-    logs, errors = poisson_fit(rows if fitted_rows is None else fitted_rows, FLAGS, ADJUSTMENTS)
-    limits = np.exp([logs, logs - 1.96 * errors, logs + 1.96 * errors]).T.tolist()
-    return [(lag, int(rows[FLAGS[lag]].sum()), *limits[lag]) for lag in range(4)]
+    estimates = ratios_with_limits(rows if fitted_rows is None else fitted_rows, FLAGS)
+    return [(lag, int(rows[flag].sum()), *estimates[lag]) for lag, flag in enumerate(FLAGS)]
 
 
 def test_lag_model(spark, folder):
@@ -100,6 +104,36 @@ def test_an_undetermined_sex_leaves_the_other_alone(spark):
     )
 
 
+def test_dose_response(spark, medium_dir):
+    sql = f"""{DERIVED_TABLES_SQL}
+        SELECT u.*, coalesce(max(e.peak_knots), 0) AS worst
+        FROM unit_months u LEFT JOIN wind_echoes e ON e.adm2_merge_key = u.adm2_merge_key
+            AND e.period = u.year * 12 + u.month AND e.delay <= 1
+        GROUP BY ALL"""
+    rows = run_sql(sql, medium_dir).to_pandas()
+    grades = pd.get_dummies(np.digitize(rows["worst"], effects.WIND_GRADES), drop_first=True)
+    estimates = ratios_with_limits(rows.join(grades), list(grades))
+    expected = zip(effects.WIND_GRADES, grades.sum().tolist(), *zip(*estimates))
+    assert_rows(models.wind_dose_response(spark, medium_dir), expected, tolerance=1e-7)
+
+
+def test_a_wind_grade_that_never_occurs_has_no_ratio(spark):
+    fitted = effects.wind_dose_response(as_panel(spark, history(3, range(2010, 2013))))
+    assert_rows(fitted.where("rate_ratio IS NOT NULL").select("from_knots"), [(48,)])
+
+
+def test_age_model(spark, folder):
+    sql = f"""{DERIVED_TABLES_SQL}
+        SELECT age_group, adm2_merge_key, year, month, exposed_lag0 | exposed_lag1 AS exposed,
+            sum(p.deaths)::BIGINT AS deaths, sum(p.population) AS population
+        FROM usable_panel p JOIN unit_months USING (adm2_merge_key, year, month) GROUP BY ALL"""
+    expected = [
+        (age, len(rows), *ratios_with_limits(rows, ["exposed"])[0])
+        for age, rows in run_sql(sql, folder).to_pandas().groupby("age_group")
+    ]
+    assert_rows(models.age_exposure_model(spark, folder), expected, tolerance=1e-7)
+
+
 def test_temperature_model(spark, small_dir):
     rows = unit_months(small_dir).dropna()
     plain, _ = poisson_fit(rows, ["exposed"], ADJUSTMENTS)
@@ -117,8 +151,9 @@ def test_temperature_model(spark, small_dir):
 def test_a_purely_seasonal_temperature_is_undetermined(spark):
     rows = history(3, range(2010, 2013))
     degrees = rows[[UNIT, "year", "month"]].assign(mean_temp_c=rows["month"] / 3 + rows["n"] + 20.1)
-    fitted = effects.temperature_adjusted_model(as_panel(spark, rows), spark.createDataFrame(degrees))
-    plain, adjusted = rows_of(fitted)
+    plain, adjusted = rows_of(
+        effects.temperature_adjusted_model(as_panel(spark, rows), spark.createDataFrame(degrees))
+    )
     assert plain[2] > 1
     assert adjusted == ("adjusted", 108, None, None)
 

@@ -95,7 +95,7 @@ def test_both_bases_agree_without_gaps(table, flags):
     months=st.lists(st.none() | st.integers(0, 13), min_size=8),
     basis=st.sampled_from(["rows", "calendar"]),
 )
-def test_the_panel_keeps_every_row_and_nests_its_windows(table, exposure_of, records, months, basis):
+def test_the_panel_keeps_its_rows_and_nests_its_windows(table, exposure_of, records, months, basis):
     rows = [("Alder", 2010, month) for month in months]
     panel = exposure_outcome_panel(exposure_of(records), table(MONTHS, *rows), basis).collect()
     assert_rows([row[:3] for row in panel], rows)

@@ -57,4 +57,5 @@ def test_geometry_is_never_a_shuffle_key(spark, small_dir):
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, small_dir):
-    assert re.search(r"rank\(.*, 10, Partial", plan_of(mortality.top_units_by_year(spark, small_dir)))
+    plan = plan_of(mortality.top_units_by_year(spark, small_dir))
+    assert re.search(r"rank\(.*, 10, Partial", plan)

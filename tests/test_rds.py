@@ -167,7 +167,10 @@ def test_the_audit_tells_every_year_apart(yearly_sets):
 def test_only_complete_sets_are_stacked(yearly_sets, results):
     assert_rows(
         ingest_temperatures(yearly_sets, results, YEARS).drop("folder"),
-        [(2010, 1, "G", "Alder", date(2010, 7, 1), 25.0), (2011, 1, "G", None, date(2011, 7, 1), None)],
+        [
+            (2010, 1, "G", "Alder", date(2010, 7, 1), 25.0),
+            (2011, 1, "G", None, date(2011, 7, 1), None),
+        ],
     )
     refused = stored_csv_rows(results.path("checks/refused_temperature_folders"))
     assert_rows(
