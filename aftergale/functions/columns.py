@@ -18,6 +18,16 @@ def exact_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def each_from(first: Column | int, last: Column | int) -> Column:
+    """Repeat a row for each whole number from ``first`` to ``last``."""
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def each_of(values: Iterable) -> Column:
+    """Repeat a row for each of a few constants."""
+    return F.explode(F.lit(list(values)))
+
+
 def scatter(names: Iterable[str]) -> Column:
     """A number that spreads rows over tasks, and is the same when a lost task is run again.
 

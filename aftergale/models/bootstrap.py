@@ -6,11 +6,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftergale.functions.columns import each_from
 from aftergale.functions.rates import rate_ratio
 from aftergale.operators.excess import CONTRAST, window_contrast
 from aftergale.operators.exposure import window_label
 from aftergale.operators.panels import exposed_within
-from aftergale.operators.tables import literal_table
+from aftergale.operators.tables import before_fan_out, literal_table
 from aftergale.study import UNIT, WINDOW_SPANS
 
 RESAMPLES = 500
@@ -33,7 +34,8 @@ def rate_ratio_bootstrap(panel: DataFrame, resamples: int = RESAMPLES, seed: int
     original = F.col("resample") == _ORIGINAL
     draws = F.when(original, 1).otherwise(_poisson(F.xxhash64(F.lit(seed), UNIT, "resample")))
     ratios = (
-        units.withColumn("resample", F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(resamples))))
+        before_fan_out(units, UNIT)
+        .withColumn("resample", each_from(_ORIGINAL, resamples))
         .withColumn("draws", draws)
         .select("resample", "draws", F.inline("contrasts"))
         .groupBy("exposure_window", "resample")

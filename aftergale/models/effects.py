@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftergale.functions.columns import flag
+from aftergale.functions.columns import each_of, flag
 from aftergale.models.poisson import (
     Z_95,
     Design,
@@ -111,16 +111,15 @@ def temperature_adjusted_model(
 
     The unadjusted model is the same design with the temperature held at 0.
     """
-    rows = panel.join(temperatures, list(UNIT_MONTH)).withColumn(
-        "variant", F.explode(F.lit(["unadjusted", "adjusted"]))
-    )
+    variants = ("unadjusted", "adjusted")
+    rows = panel.join(temperatures, list(UNIT_MONTH)).withColumn("variant", each_of(variants))
     degrees = F.when(F.col("variant") == "adjusted", F.col(TEMPERATURE)).otherwise(0)
     design = Design(
         {"exposed": flag(exposed_within(1)), "degrees": degrees},
         [season_factor(), year_factor(years)],
     )
     fits = fit_poisson_by(rows, design, F.col("variant"))
-    plain, adjusted = (fits.get(name) or empty_fit(design) for name in ("unadjusted", "adjusted"))
+    plain, adjusted = (fits.get(name) or empty_fit(design) for name in variants)
     return literal_table(
         panel.sparkSession,
         [

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import total
-from aftergale.functions.columns import flag
+from aftergale.functions.columns import each_from, flag
 from aftergale.functions.dates import month_index
 from aftergale.functions.rates import rate_per, rate_ratio
 from aftergale.functions.wind import classify_bands
@@ -100,9 +100,7 @@ def storm_excess_deaths(panel: DataFrame, exposure: DataFrame) -> DataFrame:
     A storm of the same month beats one of the month before; then the stronger, the earlier and
     the one with the smaller id.
     """
-    claims = exposure.where(F.col(KNOTS) >= STORM_KNOTS).withColumn(
-        "delay", F.explode(F.lit([0, 1]))
-    )
+    claims = exposure.where(F.col(KNOTS) >= STORM_KNOTS).withColumn("delay", each_from(0, 1))
     precedence = F.struct("delay", -F.col(KNOTS), TIME, F.isnull("storm_id"), "storm_id")
     culprits = claims.groupBy(UNIT, (month_index() + F.col("delay")).alias("index")).agg(
         F.min(precedence)["storm_id"].alias("storm_id")

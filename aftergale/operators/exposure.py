@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import distinct_count, strict
-from aftergale.functions.columns import ColumnOrName, flag, membership_flag
+from aftergale.functions.columns import ColumnOrName, each_from, flag, membership_flag
 from aftergale.functions.dates import (
     date_parts,
     month_index,
@@ -26,7 +26,7 @@ from aftergale.functions.dates import (
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.wind import classify_bands, convert_units
 from aftergale.operators.lookups import attach_attributes
-from aftergale.operators.tables import filter_years, union_by_name
+from aftergale.operators.tables import before_fan_out, filter_years, union_by_name
 from aftergale.study import (
     EXPOSED_CATEGORIES,
     LAGS,
@@ -170,7 +170,7 @@ def _with_aftermath(monthly: DataFrame, span: int) -> DataFrame:
     index = month_index()
     following = (
         monthly.repartition(UNIT)
-        .withColumn("_index", F.explode(F.sequence(index, index + F.col(EXPOSED) * span)))
+        .withColumn("_index", each_from(index, index + F.col(EXPOSED) * span))
         .withColumn("_recorded", F.col("_index") == index)
         .withColumns(month_parts("_index"))
     )
@@ -194,7 +194,7 @@ def exposure_grid(
         .agg(F.collect_set("index").alias("hits"))
     )
     months = month_indexes(years)
-    grid = units.withColumn("index", F.explode(F.sequence(F.lit(months[0]), F.lit(months[-1]))))
+    grid = before_fan_out(units, UNIT).withColumn("index", each_from(months[0], months[-1]))
     exposed = flag(F.array_contains("hits", F.col("index")))
     return grid.withColumns({**month_parts("index"), EXPOSED: exposed}).drop("hits", "index")
 

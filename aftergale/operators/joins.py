@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from aftergale.functions.columns import exact_column, scatter
-from aftergale.operators.tables import stack_labelled
+from aftergale.functions.columns import each_from, exact_column, scatter
+from aftergale.operators.tables import shuffle_partitions, stack_labelled
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -63,7 +63,7 @@ def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
         records, lookup = (join_on_keys(df, hot, keys) for df in (records, lookup))
     pieces = F.coalesce(_PIECES, F.lit(1)).cast("bigint")
     salted = records.withColumn(_SALT, F.pmod(position, pieces)).drop(_PIECES)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(_PIECES)
+    copies = lookup.withColumn(_SALT, each_from(0, pieces - 1)).drop(_PIECES)
     return join_on_keys(salted, copies, [*keys, _SALT]).drop(_SALT)
 
 
@@ -73,7 +73,7 @@ def hot_keys(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     There are fewer such keys than pieces in all, a number that the session's shuffle partitions
     fix, so the result can be broadcast at any data size.
     """
-    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(records.sparkSession)
     sides = stack_labelled("_side", {"left": records.select(*keys), "right": lookup.select(*keys)})
     left, right = (F.count_if(F.col("_side") == side) for side in ("left", "right"))
     loads = sides.groupBy(*keys).agg(

@@ -57,14 +57,14 @@ def aggregate_by_name(
 ) -> DataFrame:
     """Aggregate coded rows by ``keys``, among which may be the names that ``with_names`` adds.
 
-    No single row is ever shuffled. If the names are too many to broadcast, the rows are added up
-    per code before the join, so ``sums`` must be applicable to their own results.
+    The rows are added up per code before they are named and again afterwards, so ``sums`` must be
+    applicable to their own results. Even the busiest code then brings few rows to the join.
     """
-    names, coded = naming_table(gazetteer), rows.withColumn(CODE, strip_prefix("adm2"))
+    by_code = rows.groupBy("adm2", *(key for key in keys if key not in ("adm2", NAME, UNIT)))
+    coded = by_code.agg(*sums).withColumn(CODE, strip_prefix("adm2"))
+    names = naming_table(gazetteer)
     if fits_broadcast(names):
         names = F.broadcast(names)
-    else:
-        coded = coded.groupBy(CODE, *(key for key in keys if key not in names.columns)).agg(*sums)
     return join_on_keys(coded, names, [CODE]).groupBy(*keys).agg(*sums)
 
 

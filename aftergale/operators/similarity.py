@@ -6,9 +6,12 @@ number grows with a power of the length, so longer texts use another exact rule:
 of one text, at least one stands unchanged, and nearly in place, in the other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftergale.functions.columns import each_from
+from aftergale.operators.tables import before_fan_out
+
 LONGEST_FOR_DELETIONS = 100
 
 
@@ -17,7 +20,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
 
     Both tables have the single column ``text``.
     """
-    left, right = left.distinct(), right.distinct()
+    left, right = (before_fan_out(texts.distinct(), "text") for texts in (left, right))
     length = F.length("text")
     left_signatures = _deletions(
         left.where(length <= LONGEST_FOR_DELETIONS), max_distance
@@ -26,6 +29,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
         right.where(length <= LONGEST_FOR_DELETIONS + max_distance), max_distance
     ).unionByName(_pieces(right, max_distance + 1, slack=max_distance))
 
+    # Spark would estimate the signatures to be as small as the texts, and broadcast them.
     candidates = left_signatures.toDF("left_text", "signature").join(
         right_signatures.toDF("right_text", "signature").hint("merge"), "signature"
     )
@@ -34,15 +38,11 @@ def similar_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
     return pairs.where(F.col("distance") >= 0).distinct()
 
 
-def _each(first: Column | int, last: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
-
-
 def _deletions(texts: DataFrame, count: int) -> DataFrame:
     """Signatures of all remainders; cuts run left to right, and one past the end cuts nothing."""
     remainders = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
     for _ in range(count):
-        cuts = remainders.withColumn("cut", _each(F.col("cut"), F.length("rest") + 1))
+        cuts = remainders.withColumn("cut", each_from(F.col("cut"), F.length("rest") + 1))
         remainders = cuts.withColumn("rest", F.overlay("rest", F.lit(""), "cut", 1))
     return remainders.select("text", F.xxhash64("rest").alias("signature"))
 
@@ -51,10 +51,10 @@ def _pieces(texts: DataFrame, count: int, slack: int) -> DataFrame:
     """Signatures of the pieces that a long text of about this size would have, at about here."""
     length, size, piece = F.length("text"), F.col("size"), F.col("piece")
     placed = (
-        texts.withColumn("size", _each(length - slack, length + slack))
+        texts.withColumn("size", each_from(length - slack, length + slack))
         .where(size > LONGEST_FOR_DELETIONS)
-        .withColumn("piece", _each(0, count - 1))
-        .withColumn("shift", _each(-slack, slack))
+        .withColumn("piece", each_from(0, count - 1))
+        .withColumn("shift", each_from(-slack, slack))
     )
     width = F.floor(size / count).cast("int")
     content = F.substring("text", piece * width + F.col("shift") + 1, width)

@@ -63,3 +63,16 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, scatter(keys or scan.columns))
+
+
+def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a small table all shuffle partitions because the next step multiplies its rows.
+
+    Adaptive execution sizes partitions by what goes into them, and would merge these into a few.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

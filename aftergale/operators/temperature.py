@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import mean
+from aftergale.functions.columns import each_from
 from aftergale.functions.dates import in_years, parse_date
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.slots import coverage, longest_gap
@@ -84,7 +85,7 @@ def temperature_coverage(daily: DataFrame, years: range = STUDY_YEARS) -> DataFr
     )
     entry = F.when(F.isnotnull("year"), F.struct("year", F.struct("days", "months")))
     series = observed.groupBy(SERIES).agg(F.map_from_entries(F.collect_list(entry)).alias("seen"))
-    grid = series.withColumn("year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
+    grid = series.withColumn("year", each_from(years[0], years[-1]))
 
     seen = F.try_element_at("seen", "year")
     year_length = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))

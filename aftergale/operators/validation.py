@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import distinct_count, total
+from aftergale.functions.columns import each_of
 from aftergale.functions.dates import in_years, is_month, month_index, month_indexes, month_start
 from aftergale.functions.missing import is_finite_positive, nan_to_null
 from aftergale.functions.slots import coverage, gaps
@@ -93,7 +94,7 @@ def reporting_completeness(
         deaths.where(dated & (F.col("deaths") >= 0))
         .groupBy("year", delay.alias("delay"))
         .agg(F.sum("deaths").alias("deaths"))
-        .withColumn("within_months", F.explode(F.lit(list(horizons))))
+        .withColumn("within_months", each_of(horizons))
     )
     arrived = total("deaths", where=F.col("delay") <= F.col("within_months"))
     return delays.groupBy("year", "within_months").agg(

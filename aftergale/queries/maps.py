@@ -9,6 +9,7 @@ from aftergale.operators.naming import named_totals
 from aftergale.plans import figures
 from aftergale.plans.context import Results, Study
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL, YEARLY_SUMS_SQL
+from aftergale.storage.scratch import staged
 from aftergale.study import MID_YEAR_MONTH, NAME, STUDY_YEARS, UNIT, UNIT_MONTH
 
 
@@ -70,7 +71,8 @@ def _yearly_totals(study: Study) -> DataFrame:
 def crude_rate_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each boundary's crude death rate for every year."""
     study, results = Study(spark, data_dir), Results(spark, output_dir)
-    return figures.crude_rate_map(study.boundaries, _yearly_totals(study), results)
+    with staged(_yearly_totals(study)) as totals:
+        return figures.crude_rate_map(study.boundaries, totals, results)
 
 
 CRUDE_RATE_MAP_SQL = f"""{DERIVED_TABLES_SQL}

@@ -62,14 +62,17 @@ def from_number(number: Column, kind: DataType) -> Column:
 
 
 def unpack_chunks(chunks: DataFrame, schema: StructType) -> DataFrame:
-    """One typed row per row of each chunk, after the columns that are not part of the chunk."""
+    """One typed row per row of each chunk, after the columns that are not part of the chunk.
+
+    A row without a chunk stays, with a null ``row_position``.
+    """
     kept = [name for name in chunks.columns if name not in CHUNK.names]
     lists = [
         F.col(part)[index].alias(f"{part}_{index}")
         for part in ("texts", "numbers")
         for index in range(len(schema))
     ]
-    cells = chunks.select(*kept, F.inline(F.arrays_zip("row_position", *lists)))
+    cells = chunks.select(*kept, F.inline_outer(F.arrays_zip("row_position", *lists)))
     values = [
         F.coalesce(
             from_text(F.col(f"texts_{index}"), field.dataType),

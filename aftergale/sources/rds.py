@@ -34,17 +34,17 @@ def rds_ingest(files: DataFrame, schema: StructType) -> DecodedFiles:
     The columns of ``schema`` are found by name; absent ones are null and others are ignored. A file
     that is not a complete data frame gives no records, and a status with the ``problem``.
     """
-    chunks = stage(_decode(files, schema.names))
-    return DecodedFiles(unpack_chunks(chunks.drop(*_STATUS.names), schema), _statuses(chunks))
+    decoded = stage(unpack_chunks(_decode(files, schema.names), schema))
+    is_record = F.isnotnull("row_position")
+    return DecodedFiles(
+        records=decoded.where(is_record).drop(*_STATUS.names),
+        statuses=decoded.where(~is_record).select(*files.drop("content").columns, *_STATUS.names),
+    )
 
 
 def rds_statuses(files: DataFrame) -> DataFrame:
     """Per file: its ``row_count`` and ``column_names``, or the ``problem`` with it."""
-    return _statuses(_decode(files, []))
-
-
-def _statuses(chunks: DataFrame) -> DataFrame:
-    return chunks.where(F.isnotnull("problem") | F.isnotnull("row_count")).drop(*CHUNK.names)
+    return _decode(files, []).drop(*CHUNK.names)
 
 
 def _decode(files: DataFrame, wanted: list[str]) -> DataFrame:

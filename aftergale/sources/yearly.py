@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftergale.errors import InputError
+from aftergale.functions.columns import each_of
 from aftergale.operators.joins import join_on_keys
 from aftergale.operators.tables import union_by_name
 from aftergale.sources.files import read_files
@@ -67,7 +68,7 @@ def audit_years(
     ``statuses`` come from decoding the files of those years.
     """
     folders = files.select("folder").distinct()
-    due = folders.withColumn("file_year", F.explode(F.lit(list(years))))
+    due = folders.withColumn("file_year", each_of(years))
     lacking = F.array_except(F.lit(list(expected)), "column_names")
     status = (
         F.when(F.isnotnull("problem"), "unreadable")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import strict
-from aftergale.functions.columns import flag
+from aftergale.functions.columns import each_of, flag
 from aftergale.functions.wind import convert_units
 from aftergale.operators.exposure import EXPOSED, KNOTS, clean_exposure, trailing_exposure
 from aftergale.operators.joins import join_on_keys
@@ -34,7 +34,7 @@ def alerts_job(winds: DataFrame, path: str) -> StreamJob:
     table = VersionedTable(winds.sparkSession, path, _ALERTS)
     reached = (
         winds.dropna(subset=["storm_id", "adm2_id"])
-        .withColumn("threshold_knots", F.explode(F.lit(list(CATEGORY_LIMITS))))
+        .withColumn("threshold_knots", each_of(CATEGORY_LIMITS))
         .where(convert_units("vmax_sust") >= F.col("threshold_knots"))
     )
     alerts = track_groups(reached, table.schema.names).where("is_new")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import total
+from aftergale.functions.columns import each_from
 from aftergale.functions.dates import in_years, is_month, month_index, month_parts
 from aftergale.operators.exposure import KNOTS, clean_exposure
 from aftergale.operators.mortality import regional_crude_rates
@@ -38,7 +39,7 @@ def deaths_after_exposure_job(
     hits = (
         clean_exposure(winds, boundaries, years)
         .where(F.col(KNOTS) >= STORM_KNOTS)
-        .withColumn("index", F.explode(F.array(month_index(), month_index() + 1)))
+        .withColumn("index", each_from(month_index(), month_index() + 1))
         .withColumns(month_parts("index"))
     )
     months = (
