@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftergale.models.poisson import Design, fit_poisson, period_factor
+from aftergale.models.poisson import Design, fit_poisson, level, period_factor
 from aftergale.operators.panels import is_quiet
 from aftergale.storage.scratch import stage
 from aftergale.study import STUDY_YEARS, UNIT, UNIT_MONTH
@@ -27,6 +27,5 @@ def two_way_baseline(panel: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
         F.sum(F.when(quiet, F.col(name))).over(Window.partitionBy(UNIT))
         for name in ("deaths", "weight")
     )
-    unit_factor = F.when(deaths == 0, 0.0).otherwise(deaths / weight)
-    expected = (unit_factor * F.col("weight")).alias("expected_deaths")
+    expected = (level(deaths, weight) * F.col("weight")).alias("expected_deaths")
     return weighted.select(*UNIT_MONTH, "deaths", "quiet", expected)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftergale.functions.columns import flag
-from aftergale.models.poisson import Design, fit_poisson, season_factor, years_from_middle
+from aftergale.models.poisson import Design, fit_poisson, level, season_factor, years_from_middle
 from aftergale.operators.panels import PANEL_LAGS, lag_peak
 from aftergale.storage.scratch import stage
 from aftergale.study import CATEGORY_LIMITS, STUDY_YEARS, UNIT, UNIT_MONTH
@@ -38,17 +38,14 @@ def expected_deaths_forecast(
     weighted = months.withColumn("weight", F.col("population") * fit.relative_rate())
 
     deaths, population, weight = F.col("deaths"), F.col("population"), F.col("weight")
-    overall_rate, overall_level = (
-        weighted.where(training)
-        .agg(*(F.try_divide(F.sum(deaths), F.sum(base)) for base in (population, weight)))
-        .first()
-    )
+    overall = [level(F.sum(deaths), F.sum(base)) for base in (population, weight)]
+    overall_rate, overall_level = weighted.where(training).agg(*overall).first()
 
     def trained(value: Column) -> Column:
         return F.sum(F.when(training, value)).over(Window.partitionBy(UNIT))
 
     def unit_rate(base: Column, otherwise: float | None) -> Column:
-        return F.coalesce(F.try_divide(trained(deaths), trained(base)), F.lit(otherwise))
+        return F.coalesce(level(trained(deaths), trained(base)), F.lit(otherwise))
 
     year = F.col("year")
     levelled = weighted.withColumns(

@@ -56,6 +56,11 @@ def years_from_middle(years: range) -> Column:
     return F.col("year") - years[len(years) // 2]
 
 
+def level(deaths: Column, weight: Column) -> Column:
+    """The factor that scales summed weights to summed deaths. It is 0 if there are no deaths."""
+    return F.when(deaths == 0, 0.0).otherwise(F.try_divide(deaths, weight))
+
+
 @dataclass(frozen=True)
 class Design:
     """The terms that all units share. Coefficients are ordered as the terms are."""
@@ -105,12 +110,15 @@ class Fit:
         return float(np.exp(self.estimate.coefficients[place] + standard_errors * error))
 
     def relative_rate(self) -> Column:
-        """A row's death rate relative to its unit's level. Open covariates have no effect."""
+        """A row's death rate relative to its unit's level.
+
+        A covariate that the data leaves open may be on its way to infinity, and is reined in.
+        """
         coefficients = self.estimate.coefficients
+        tamed = np.where(self.estimate.determined, coefficients, np.clip(coefficients, -1, 1))
         predictor = F.lit(0.0)
-        for name, value in self.design.covariates.items():
-            if self.determines(name):
-                predictor += value * float(coefficients[self.design.place(name)])
+        for place, value in enumerate(self.design.covariates.values()):
+            predictor += value * float(tamed[place])
         for place in self.design.level_places():
             predictor += F.get(F.lit(coefficients), place)
         return F.exp(predictor)

@@ -42,7 +42,7 @@ class Study(Tables):
 
     def outcome(self) -> DataFrame:
         """Every death row with its unit's name, for jobs that need the rows one by one."""
-        return clean_outcome(spread(self.deaths), self.gazetteer)
+        return clean_outcome(spread(self.deaths, "adm2", "year"), self.gazetteer)
 
     def code_totals(self) -> DataFrame:
         """Deaths per code and unit name, for jobs that need only totals or names."""

@@ -262,6 +262,20 @@ def test_forecast_without_training_rows_is_null(spark):
     assert_rows(predicted.select("naive_deaths", "predicted_deaths"), [(None, None)] * 12)
 
 
+def test_forecast_without_any_deaths_is_zero(spark):
+    rows = history(2, range(2019, 2021)).assign(deaths=0).query("n > 0 or year > 2019")
+    predicted = forecast.expected_deaths_forecast(as_panel(spark, rows))
+    assert_rows(predicted.select("naive_deaths", "predicted_deaths"), [(0.0, 0.0)] * 24)
+
+
+def test_forecast_keeps_the_storm_effect_when_every_storm_is_a_typhoon(spark):
+    rows = history(20, range(2016, 2021))
+    rows[rows.filter(like="peak_knots").columns] *= 2
+    predicted = forecast.expected_deaths_forecast(as_panel(spark, rows)).toPandas()
+    struck = predicted.merge(rows.query("exposed_lag0 == 1"))
+    assert struck["predicted_deaths"].sum() == pytest.approx(struck["deaths"].sum(), rel=0.07)
+
+
 def test_hierarchical_model_recovers_regional_effects_from_sparse_cells(spark, table):
     random = np.random.default_rng(5)
     months = history(96, range(2010, 2016))

@@ -1,47 +1,49 @@
 """Every query that has an SQL form gives the same columns and rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from aftergale.queries.catalogue import all_queries
 from tests.support.compare import assert_matches_sql, sql_form
-from tests.support.sessions import LARGE_DATA, settings
+from tests.support.sessions import LARGE_DATA
 
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_form(query)}
 ORDERED = {"july_rate_by_sex", "seasonal_profile", "yearly_region_standings"}
 
-
-def check(spark, name, folder):
-    query = WITH_SQL[name]
-    assert_matches_sql(query(spark, folder), sql_form(query), folder, name in ORDERED)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_typical_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_tables_without_broadcasts_in_another_time_zone(spark, odd_dir, name):
-    with settings(spark, {**LARGE_DATA, "spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "alias_chain_resolution",
-        "cleaning_run",
-        "code_list_csv_export",
-        "exposure_definition_sensitivity",
-        "exposure_outcome_panel",
-        "missing_profile",
-        "mortality_report",
-        "panel_late_refresh",
-        "stream_clean_exposure",
-        "stream_monthly_exposure",
-        "string_cardinality",
-        "unit_link_groups",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+# The fixture that makes each folder of tables, and the session settings to query it under.
+SETTINGS = {
+    "small_dir": {},
+    "odd_dir": {**LARGE_DATA, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
+# A year without temperature readings is an error, which the tests of the jobs cover.
+REFUSED = {("empty_dir", "monthly_temperature")}
+CASES = [case for case in product(SETTINGS, WITH_SQL) if case not in REFUSED]
+
+
+def compare(spark, name, folder, settings):
+    session, query = spark.newSession(), WITH_SQL[name]
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    assert_matches_sql(query(session, folder), sql_form(query), folder, name in ORDERED)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected cases side by side, since each is too small to keep Spark busy."""
+    items = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, name): pool.submit(
+                compare, spark, name, request.getfixturevalue(tables), SETTINGS[tables]
+            )
+            for tables, name in (item.callspec.params["case"] for item in items)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
