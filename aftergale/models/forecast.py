@@ -1,17 +1,28 @@
-"""Predicting the last study years from the earlier ones."""
+"""Predicting the last study years from the earlier ones.
+
+A Poisson model learns season, trend and the effect of each wind strength and lag from all units.
+Each unit then adds its own level and, as far as its data supports them, two slopes of its own: one
+over the years, and one over the reported population, which moves when offices or strata drop in
+and out and take their different death rates with them.
+
+A unit whose deaths scatter more than chance explains counts for that much less, both in the shared
+model and in its own slopes.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftergale.functions.columns import flag
+from aftergale.functions.columns import ColumnOrName, as_column, flag
 from aftergale.models.poisson import Design, fit_poisson, level, season_factor, years_from_middle
 from aftergale.operators.panels import PANEL_LAGS, lag_peak
 from aftergale.storage.scratch import stage
 from aftergale.study import CATEGORY_LIMITS, STUDY_YEARS, UNIT, UNIT_MONTH
 
 HELD_OUT_YEARS = 3
-# How far a unit's yearly trend is believed to lie from the shared one before its data is seen.
+# How steep a unit's own slopes are believed to be before its data is seen: the change in its log
+# rate per year, and per unit of log population.
 TREND_SPREAD = 0.01
+COVERAGE_SPREAD = 0.3
 
 # Rounding hides the order in which tasks added their terms, so reruns agree exactly.
 _DECIMALS = 4
@@ -22,46 +33,67 @@ def expected_deaths_forecast(
 ) -> DataFrame:
     """Observed, naively expected and predicted deaths for the last ``held_out`` years.
 
-    A Poisson model learns season, trend and the effect of each wind strength and lag from all
-    units. Each unit adds its own level, and its own trend as far as its data supports one; a unit
-    never seen in training gets the overall level. The naive figure uses the unit's past rate alone.
+    The naive figure uses the unit's past rate alone. For a unit never seen in training, both
+    figures use the level of all units.
     """
-    months = stage(panel.select(*UNIT_MONTH, "deaths", "population", *map(lag_peak, PANEL_LAGS)))
-    training = F.col("year") <= years[-1] - held_out
+    training = (F.col("year") <= years[-1] - held_out).alias("training")
+    inputs = panel.select(*UNIT_MONTH, "deaths", "population", *map(lag_peak, PANEL_LAGS), training)
+    months = stage(_with_dispersion(inputs))
+    months = months.withColumn("weight", F.col("population") * _shared_rate(months, years))
+
+    bases = {"naive_deaths": "population", "fitted": "weight"}
+    levels = [level(F.sum("deaths"), F.sum(base)).alias(base) for base in bases.values()]
+    overall = months.where("training").agg(*levels).first()
+    months = months.withColumns(
+        {name: _at_unit_level(base, overall[base]) for name, base in bases.items()}
+    )
+    months = _with_own_slope(months, F.log("population"), COVERAGE_SPREAD)
+    months = _with_own_slope(months, F.col("year"), TREND_SPREAD)
+    predicted = F.round("fitted", _DECIMALS).alias("predicted_deaths")
+    return months.where("NOT training").select(*UNIT_MONTH, "deaths", "naive_deaths", predicted)
+
+
+def _trained(value: ColumnOrName) -> Column:
+    """The sum over the unit's training rows; null if it has none."""
+    return F.sum(F.when(F.col("training"), as_column(value))).over(Window.partitionBy(UNIT))
+
+
+def _at_unit_level(weight: str, unseen_level: float | None = 1.0) -> Column:
+    """Scale a weight so that it adds up to the unit's deaths over the training rows."""
+    unit_level = level(_trained("deaths"), _trained(weight))
+    return F.col(weight) * F.coalesce(unit_level, F.lit(unseen_level))
+
+
+def _with_dispersion(months: DataFrame) -> DataFrame:
+    """Add how many times the Poisson variance the unit's deaths show around a constant rate."""
+    flat = F.col("flat")
+    scatter = F.try_divide(F.pow(F.col("deaths") - flat, 2), flat)
+    dispersion = F.greatest(_trained(scatter) / _trained(F.lit(1)), F.lit(1.0))
+    levelled = months.withColumn("flat", _at_unit_level("population"))
+    return levelled.withColumn("dispersion", dispersion).drop("flat")
+
+
+def _shared_rate(months: DataFrame, years: range) -> Column:
     winds = {
         f"{knots} knots at lag {lag}": flag(F.col(lag_peak(lag)) >= knots)
         for knots in CATEGORY_LIMITS
         for lag in PANEL_LAGS
     }
     design = Design({"trend": years_from_middle(years), **winds}, [season_factor()])
-    fit = fit_poisson(months.where(training), design)
-    weighted = months.withColumn("weight", F.col("population") * fit.relative_rate())
-
-    deaths, population, weight = F.col("deaths"), F.col("population"), F.col("weight")
-    overall = [level(F.sum(deaths), F.sum(base)) for base in (population, weight)]
-    overall_rate, overall_level = weighted.where(training).agg(*overall).first()
-
-    def trained(value: Column) -> Column:
-        return F.sum(F.when(training, value)).over(Window.partitionBy(UNIT))
-
-    def unit_rate(base: Column, otherwise: float | None) -> Column:
-        return F.coalesce(level(trained(deaths), trained(base)), F.lit(otherwise))
-
-    year = F.col("year")
-    levelled = weighted.withColumns(
-        {
-            "naive_deaths": population * unit_rate(population, overall_rate),
-            "fitted": weight * unit_rate(weight, overall_level),
-            "elapsed": year - F.try_divide(trained(weight * year), trained(weight)),
-        }
-    )
-    fitted, elapsed = F.col("fitted"), F.col("elapsed")
-    own_trend = trained((deaths - fitted) * elapsed) / (
-        trained(fitted * elapsed * elapsed) + TREND_SPREAD**-2
-    )
-    # The hyperbolic tangent leaves a plausible drift alone and keeps a wild one bounded.
-    drift = F.tanh(F.coalesce(own_trend * elapsed, F.lit(0.0)))
-    predicted = levelled.withColumn("predicted_deaths", F.round(fitted * F.exp(drift), _DECIMALS))
-    return predicted.where(~training).select(
-        *UNIT_MONTH, "deaths", "naive_deaths", "predicted_deaths"
+    discounted = months.withColumn("deaths", F.col("deaths") / F.col("dispersion"))
+    return fit_poisson(discounted.where("training"), design).relative_rate()
+
+
+def _with_own_slope(months: DataFrame, value: Column, spread: float) -> DataFrame:
+    """Tilt each unit's ``fitted`` along ``value`` by one Newton step, shrunk towards no tilt."""
+    fitted, distance = F.col("fitted"), F.col("distance")
+    centre = F.try_divide(_trained(fitted * value), _trained(fitted))
+    information = _trained(fitted * distance * distance) + F.col("dispersion") / spread**2
+    slope = _trained((F.col("deaths") - fitted) * distance) / information
+    # The hyperbolic tangent leaves a plausible tilt alone and keeps a wild one bounded.
+    tilt = F.exp(F.tanh(F.coalesce(slope * distance, F.lit(0.0))))
+    return (
+        months.withColumn("distance", value - centre)
+        .withColumn("fitted", fitted * tilt)
+        .withColumn("fitted", _at_unit_level("fitted"))
     )

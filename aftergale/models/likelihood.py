@@ -103,7 +103,7 @@ def unit_statistics(rows: UnitRows, covariate_count: int, coefficients: np.ndarr
         column_deaths=per_column(entries * deaths[:, None]),
         column_weights=np.diag(moments),
         score=per_column(entries * (deaths - expected)[:, None]),
-        information=moments - (by_unit.T / np.maximum(unit_deaths, 1)) @ by_unit,
+        information=moments - (by_unit.T / np.where(unit_deaths > 0, unit_deaths, 1)) @ by_unit,
     )
 
 

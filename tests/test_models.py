@@ -233,11 +233,23 @@ def test_bootstrap_without_exposure_has_no_interval(spark):
     assert_rows(bootstrap.rate_ratio_bootstrap(panel), expected)
 
 
+def error_against_naive(predicted):
+    errors = predicted[["predicted_deaths", "naive_deaths"]].sub(predicted["deaths"], axis=0).abs()
+    return errors["predicted_deaths"].sum() / errors["naive_deaths"].sum()
+
+
 def test_forecast_beats_the_naive_rate_on_held_out_years(spark, medium_dir):
     predicted = models.expected_deaths_forecast(spark, medium_dir).toPandas()
-    errors = predicted[["predicted_deaths", "naive_deaths"]].sub(predicted["deaths"], axis=0)
     assert len(predicted) == (unit_months(medium_dir)["year"] >= 2020).sum()
-    assert errors["predicted_deaths"].abs().sum() < 0.9 * errors["naive_deaths"].abs().sum()
+    assert error_against_naive(predicted) < 0.9
+
+
+def test_forecast_copes_with_a_young_stratum_that_is_only_sometimes_reported(spark):
+    rows = history(20, range(2014, 2023))
+    young_reported = (rows["n"] < 5) & (np.random.default_rng(2).random(len(rows)) < 0.5)
+    rows.loc[young_reported, "population"] *= 2
+    predicted = forecast.expected_deaths_forecast(as_panel(spark, rows)).toPandas()
+    assert error_against_naive(predicted) < 0.7
 
 
 def test_forecast_covers_new_units_and_never_sees_held_out_deaths(spark):
