@@ -47,7 +47,7 @@ class _Variances(NamedTuple):
 
 
 def hierarchical_excess_model(
-    strata: DataFrame,
+    outcome: DataFrame,
     panel: DataFrame,
     temperatures: DataFrame,
     boundaries: DataFrame,
@@ -56,10 +56,11 @@ def hierarchical_excess_model(
 ) -> DataFrame:
     """Rate ratio and excess deaths, with 95% limits, for every unit, stratum and lag that occurs.
 
-    ``strata`` is a ``stratum_months`` by sex and age group, and ``panel`` a ``unit_month_panel``.
-    A month counts once, at the lag of its latest exposure, so excess deaths add up over any cells.
+    ``outcome`` holds the usable, named deaths behind the ``unit_month_panel``, as rows or as totals
+    by month, sex and age group. A month counts once, at the lag of its latest exposure, so excess
+    deaths add up over any cells. A stratum without a single quiet month has no estimate.
     """
-    cells = _pooled(stage(_cells(strata, _baseline(panel, temperatures, years))))
+    cells = _pooled(stage(_cells(outcome, _baseline(panel, temperatures, years))))
     evidence = stage(_with_surroundings(cells, _grid_squares(boundaries, grid_degrees)))
     estimated = _shrink(evidence, _estimate_variances(evidence))
 
@@ -73,7 +74,7 @@ def hierarchical_excess_model(
         UNIT,
         *STRATUM,
         LAG,
-        "exposed_months",
+        "person_months",
         "deaths",
         expected,
         ratio.alias("rate_ratio"),
@@ -101,17 +102,18 @@ def _baseline(panel: DataFrame, temperatures: DataFrame, years: range) -> DataFr
     return months.select(*UNIT_MONTH, LAG, rate.alias("relative_rate"))
 
 
-def _cells(strata: DataFrame, baseline: DataFrame) -> DataFrame:
+def _cells(outcome: DataFrame, baseline: DataFrame) -> DataFrame:
     """Observed and expected deaths per cell, and how far the quiet months behind it can be trusted.
 
     Scaling both counts by ``trust`` gives their ratio the variance that it really has, once the
     noise in the quiet rate is counted too.
     """
     sums = (
-        strata.join(baseline, list(UNIT_MONTH), "left")
+        outcome.dropna(subset=[UNIT, *STRATUM])
+        .join(baseline, list(UNIT_MONTH), "left")
         .groupBy(UNIT, *STRATUM, LAG)
         .agg(
-            F.count("*").alias("exposed_months"),
+            F.sum("population").alias("person_months"),
             F.sum("deaths").alias("deaths"),
             F.sum(F.col("population") * F.col("relative_rate")).alias("weight"),
         )

@@ -1,15 +1,16 @@
 """The tables behind choropleth maps. Values are aggregated first; geometry is attached last."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftergale.functions.aggregates import total
 from aftergale.functions.text import thousands_label
 from aftergale.operators.exposure import KNOTS
 from aftergale.operators.joins import join_on_keys
 from aftergale.operators.lookups import boundary_join
 from aftergale.operators.mortality import crude_rate, unit_totals
 from aftergale.operators.tables import fill_missing, union_by_name
-from aftergale.study import NAME, STORM_KNOTS, TYPHOON_KNOTS, UNIT
+from aftergale.study import MID_YEAR_MONTH, NAME, STORM_KNOTS, TYPHOON_KNOTS, UNIT
 
 # The range of rates that the colour scale of the yearly maps covers.
 RATE_SCALE = (0, 9)
@@ -45,6 +46,18 @@ def reconciled_totals_map(boundaries: DataFrame, outcome: DataFrame) -> DataFram
     )
 
 
+def rate_periods() -> tuple[str, Column]:
+    """The coarsest grouping that a yearly rate allows: the year, with its mid-year month apart."""
+    return "year", F.when(F.col("month") == MID_YEAR_MONTH, F.col("month")).alias("month")
+
+
+def rate_inputs(outcome: DataFrame) -> DataFrame:
+    """Reduce named deaths to the few sums and names that a rate map and its checks read."""
+    return outcome.groupBy(NAME, UNIT, *rate_periods()).agg(
+        total("deaths").alias("deaths"), total("population").alias("population")
+    )
+
+
 def distinct_shapes(boundaries: DataFrame) -> DataFrame:
     """Merge boundaries that are equal in name and geometry, under their smallest id."""
     shapes = boundaries.groupBy("shape_name", F.sha2("geometry", 256)).agg(

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import distinct_count, total
+from aftergale.functions.columns import ColumnOrName
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.text import strip_prefix
 from aftergale.operators.joins import fits_broadcast, join_on_keys, lookup_join
@@ -52,26 +53,36 @@ def clean_outcome(deaths: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return with_names(deaths.withColumn("population", nan_to_null("population")), gazetteer)
 
 
-def aggregate_by_name(
-    rows: DataFrame, gazetteer: Gazetteer, keys: Sequence[str], sums: Sequence[Column]
-) -> DataFrame:
-    """Aggregate coded rows by ``keys``, among which may be the names that ``with_names`` adds.
-
-    The rows are added up per code before they are named and again afterwards, so ``sums`` must be
-    applicable to their own results. Even the busiest code then brings few rows to the join.
-    """
-    by_code = rows.groupBy("adm2", *(key for key in keys if key not in ("adm2", NAME, UNIT)))
-    coded = by_code.agg(*sums).withColumn(CODE, strip_prefix("adm2"))
+def name_summary(summary: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """``with_names`` for a table already aggregated by ``adm2``, in which no code can be hot."""
     names = naming_table(gazetteer)
     if fits_broadcast(names):
         names = F.broadcast(names)
-    return join_on_keys(coded, names, [CODE]).groupBy(*keys).agg(*sums)
+    return join_on_keys(summary.withColumn(CODE, strip_prefix("adm2")), names, [CODE]).drop(CODE)
+
+
+def named_totals(
+    deaths: DataFrame, gazetteer: Gazetteer, by: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """Total ``deaths``, ``population`` and ``row_count`` per code and ``by``, then name the codes.
 
+    Any sum over the result equals the same sum over ``clean_outcome``, but the rows of a busy
+    code have been added up before anything is shuffled or joined.
+    """
+    totals = deaths.groupBy("adm2", *by).agg(
+        total("deaths").alias("deaths"),
+        total("population").alias("population"),
+        F.count("*").alias("row_count"),
+    )
+    return name_summary(totals, gazetteer)
 
-def named_totals(deaths: DataFrame, gazetteer: Gazetteer, keys: Sequence[str]) -> DataFrame:
-    """The total ``deaths``, ``population`` and ``row_count`` of ``clean_outcome`` by ``keys``."""
-    sums = [total(name).alias(name) for name in ("deaths", "population", "row_count")]
-    return aggregate_by_name(deaths.withColumn("row_count", F.lit(1)), gazetteer, keys, sums)
+
+def totals_by_unit(deaths: DataFrame, gazetteer: Gazetteer, by: Sequence[str]) -> DataFrame:
+    """Total ``deaths`` and ``population`` per merge key and ``by``, leaving out unnamed codes."""
+    named = named_totals(deaths, gazetteer, by).where(F.isnotnull(UNIT))
+    return named.groupBy(UNIT, *by).agg(
+        F.sum("deaths").alias("deaths"), F.sum("population").alias("population")
+    )
 
 
 def unmatched_codes(deaths: DataFrame, register: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from aftergale.operators.exposure import (
 )
 from aftergale.operators.joins import join_on_keys
 from aftergale.operators.lookups import panel_join
-from aftergale.operators.naming import Gazetteer, aggregate_by_name, named_totals
+from aftergale.operators.naming import Gazetteer, name_summary, named_totals, totals_by_unit
 from aftergale.operators.tables import fill_missing, union_by_name
 from aftergale.operators.validation import usable_deaths
 from aftergale.study import LAGS, STORM_KNOTS, STUDY_YEARS, UNIT, UNIT_MONTH, WINDOW_SPANS
@@ -64,17 +64,17 @@ def stratified_collapse(
 def sex_sums(deaths: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The sums behind the sex-stratified panel, in a form that later deliveries can be added to."""
     rows = deaths.withColumns({"population_sum": F.col("population"), "row_count": F.lit(1)})
-    return aggregate_by_name(rows, gazetteer, SEX_CELL, _strict_sums())
+    by_code = add_sex_sums(rows, ("adm2", "year", "month", "sex"))
+    return add_sex_sums(name_summary(by_code, gazetteer))
 
 
-def add_sex_sums(sums: DataFrame) -> DataFrame:
-    """Add up the ``sex_sums`` rows of each cell. An unknown sum stays unknown."""
-    return sums.groupBy(*SEX_CELL).agg(*_strict_sums())
-
-
-def _strict_sums() -> list[Column]:
-    measures = [strict(F.sum, name).alias(name) for name in ("deaths", "population_sum")]
-    return [*measures, F.sum("row_count").alias("row_count")]
+def add_sex_sums(sums: DataFrame, keys: Sequence[str] = SEX_CELL) -> DataFrame:
+    """Add up ``sex_sums`` rows that share their keys. An unknown sum stays unknown."""
+    return sums.groupBy(*keys).agg(
+        strict(F.sum, "deaths").alias("deaths"),
+        strict(F.sum, "population_sum").alias("population_sum"),
+        F.sum("row_count").alias("row_count"),
+    )
 
 
 def with_windows(summary: DataFrame, monthly: DataFrame, basis: Basis = "rows") -> DataFrame:
@@ -120,8 +120,8 @@ def stratum_months(
     deaths: DataFrame, gazetteer: Gazetteer, strata: Sequence[str], years: range = STUDY_YEARS
 ) -> DataFrame:
     """Usable deaths and population of named units by month and by known values of ``strata``."""
-    totals = named_totals(usable_deaths(deaths, years), gazetteer, (*UNIT_MONTH, *strata))
-    return totals.dropna(subset=[UNIT, *strata]).drop("row_count")
+    complete = usable_deaths(deaths, years).dropna(subset=list(strata))
+    return totals_by_unit(complete, gazetteer, ("year", "month", *strata))
 
 
 def unit_month_panel(
@@ -133,8 +133,9 @@ def unit_month_panel(
     feeds the calendar lags of later months. The result is partitioned by unit, and what is built
     on it per unit needs no further shuffle.
     """
+    totals = named_totals(usable_deaths(deaths, years), gazetteer, ("year", "month"))
     stacked = union_by_name(
-        stratum_months(deaths, gazetteer, (), years), exposure.select(*UNIT_MONTH, KNOTS)
+        totals.select(*UNIT_MONTH, "deaths", "population"), exposure.select(*UNIT_MONTH, KNOTS)
     )
     months = (
         stacked.where(F.isnotnull(UNIT))
@@ -171,7 +172,7 @@ def lost_exposure(exposure: DataFrame, outcome: DataFrame) -> DataFrame:
 def lag_basis_comparison(deaths: DataFrame, gazetteer: Gazetteer, exposure: DataFrame) -> DataFrame:
     """Count panel rows and deaths per window and year by their flag on either lag basis."""
     monthly = monthly_exposure(exposure)
-    by_rows = with_windows(named_totals(deaths, gazetteer, UNIT_MONTH), monthly, "rows")
+    by_rows = with_windows(named_totals(deaths, gazetteer, ("year", "month")), monthly, "rows")
     row_flags = {window_flag(span): f"row_flag_{span}" for span in WINDOW_SPANS}
     by_both = with_windows(by_rows.withColumnsRenamed(row_flags), monthly, "calendar")
     windows = [

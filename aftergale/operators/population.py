@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aftergale.functions.dates import in_years
 from aftergale.functions.wind import classify_bands
 from aftergale.operators.exposure import CATEGORY, KNOTS
-from aftergale.operators.naming import Gazetteer, named_totals
+from aftergale.operators.naming import Gazetteer, totals_by_unit
 from aftergale.study import MID_YEAR_MONTH, STUDY_YEARS, UNIT
 
 
@@ -15,9 +15,7 @@ def population_exposed(
 ) -> DataFrame:
     """Per year and category: the units, and their mid-year people, whose worst wind fell in it."""
     mid_year = deaths.where(in_years("year", years) & (F.col("month") == MID_YEAR_MONTH))
-    residents = named_totals(mid_year, gazetteer, (UNIT, "year")).where(
-        F.isnotnull(UNIT) & (F.col("population") > 0)
-    )
+    residents = totals_by_unit(mid_year, gazetteer, ["year"]).where(F.col("population") > 0)
     worst_winds = exposure.groupBy(UNIT, "year").agg(F.max(KNOTS).alias(KNOTS))
     categories = (
         residents.join(worst_winds, [UNIT, "year"], "left")

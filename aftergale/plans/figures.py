@@ -11,7 +11,7 @@ from aftergale.functions.columns import as_column
 from aftergale.functions.rates import rate_per
 from aftergale.operators.exposure import CATEGORY, TIME
 from aftergale.operators.linkage import unmapped_names
-from aftergale.operators.maps import rate_map_table, totals_map_table
+from aftergale.operators.maps import rate_inputs, rate_map_table, totals_map_table
 from aftergale.operators.mortality import annual_summary, reference_month_rate
 from aftergale.operators.ordering import top_k_with_ties
 from aftergale.operators.profiling import missing_profile, string_cardinality
@@ -34,11 +34,12 @@ def total_deaths_map(boundaries: DataFrame, outcome: DataFrame, results: Results
 
 def crude_rate_map(boundaries: DataFrame, outcome: DataFrame, results: Results) -> DataFrame:
     """Store each boundary's yearly crude rates, and report the names unmatched before aliases."""
-    table, _ = side_by_side(
-        results.spark,
-        lambda: results.store(RATE_MAP, rate_map_table(boundaries, outcome)),
-        lambda: results.report("unmapped_names", unmapped_names(outcome, boundaries)),
-    )
+    with staged(rate_inputs(outcome)) as totals:
+        table, _ = side_by_side(
+            results.spark,
+            lambda: results.store(RATE_MAP, rate_map_table(boundaries, totals)),
+            lambda: results.report("unmapped_names", unmapped_names(totals, boundaries)),
+        )
     return table
 
 

@@ -1,7 +1,6 @@
 """Map tables: one value or more per boundary, with its geometry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aftergale.operators import maps
 from aftergale.operators.lookups import boundary_join
@@ -9,8 +8,7 @@ from aftergale.operators.naming import named_totals
 from aftergale.plans import figures
 from aftergale.plans.context import Results, Study
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL, YEARLY_SUMS_SQL
-from aftergale.storage.scratch import staged
-from aftergale.study import MID_YEAR_MONTH, NAME, STUDY_YEARS, UNIT, UNIT_MONTH
+from aftergale.study import STUDY_YEARS, UNIT
 
 
 def total_deaths_map(
@@ -61,18 +59,11 @@ FROM boundaries FULL JOIN totals ON name IS NOT DISTINCT FROM shape_name
 """
 
 
-def _yearly_totals(study: Study) -> DataFrame:
-    """Named totals per year, with only the mid-year month kept apart from the others."""
-    mid_year = F.when(F.col("month") == MID_YEAR_MONTH, F.col("month"))
-    deaths = study.deaths.withColumn("month", mid_year)
-    return named_totals(deaths, study.gazetteer, (NAME, *UNIT_MONTH))
-
-
 def crude_rate_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each boundary's crude death rate for every year."""
     study, results = Study(spark, data_dir), Results(spark, output_dir)
-    with staged(_yearly_totals(study)) as totals:
-        return figures.crude_rate_map(study.boundaries, totals, results)
+    totals = named_totals(study.deaths, study.gazetteer, maps.rate_periods())
+    return figures.crude_rate_map(study.boundaries, totals, results)
 
 
 CRUDE_RATE_MAP_SQL = f"""{DERIVED_TABLES_SQL}
@@ -88,7 +79,8 @@ WHERE mid_year_population > 0
 def wide_scale_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly rate map on a colour scale up to 20, which also shades the highest rates."""
     study = Study(spark, data_dir)
-    return maps.rate_map_table(study.boundaries, _yearly_totals(study), limits=(0, 20))
+    totals = named_totals(study.deaths, study.gazetteer, maps.rate_periods())
+    return maps.rate_map_table(study.boundaries, totals, limits=(0, 20))
 
 
 WIDE_SCALE_RATE_MAP_SQL = f"""

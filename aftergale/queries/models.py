@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aftergale.models import baseline, bootstrap, effects, forecast, hierarchical, per_unit
+from aftergale.operators.naming import named_totals
 from aftergale.operators.panels import sex_stratified_panel, stratum_months
+from aftergale.operators.validation import usable_deaths
 from aftergale.plans.context import Study
 from aftergale.study import STUDY_YEARS
 
@@ -73,7 +75,8 @@ def hierarchical_excess_model(
 ) -> DataFrame:
     """Estimate excess deaths by unit, sex, age and lag, sharing strength among neighbours."""
     study = Study(spark, data_dir, years)
-    strata = stratum_months(study.deaths, study.gazetteer, hierarchical.STRATUM, years)
+    cell = ("year", "month", *hierarchical.STRATUM)
+    totals = named_totals(usable_deaths(study.deaths, years), study.gazetteer, cell)
     return hierarchical.hierarchical_excess_model(
-        strata, study.unit_months(), study.unit_temperatures(), study.boundaries, years
+        totals, study.unit_months(), study.unit_temperatures(), study.boundaries, years
     )
