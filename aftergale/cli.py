@@ -10,8 +10,12 @@ from dataclasses import MISSING, fields
 from pyspark.sql import SparkSession
 
 from aftergale.errors import InputError
-from aftergale.plans.context import Results
-from aftergale.plans.incremental import load_temperature_years
+from aftergale.plans.context import Results, Study
+from aftergale.plans.incremental import (
+    RefreshedSexPanel,
+    load_temperature_years,
+    upsert_death_reports,
+)
 from aftergale.plans.ingest import RawSources, import_sources
 from aftergale.queries.catalogue import all_queries
 from aftergale.session import build_session
@@ -60,6 +64,14 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     import_sources(raw, Results(spark, arguments.output), arguments.years)
 
 
+def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    delivery, results = Tables(spark, arguments.records), Results(spark, arguments.output)
+    delivery.require("death_counts", "storm_winds")
+    upsert_death_reports(results, {arguments.name: delivery.deaths})
+    panel = RefreshedSexPanel(Study(spark, arguments.input, arguments.years), results)
+    panel.merge(arguments.name, delivery.deaths, delivery.winds)
+
+
 def _load_temperature(spark: SparkSession, arguments: argparse.Namespace) -> None:
     daily = Tables(spark, arguments.input).daily_temperature
     load_temperature_years(Results(spark, arguments.output), daily, arguments.file_years)
@@ -79,15 +91,20 @@ def _parser() -> argparse.ArgumentParser:
         raw.add_argument(f"--{source.name}", required=source.default is MISSING, metavar="PATH")
     raw.set_defaults(action=_import)
 
+    deliver = commands.add_parser("deliver", help="merge late records into the stored tables")
+    deliver.add_argument("name", help="what to call the delivery; each name is applied once")
+    deliver.add_argument("--records", required=True, help="folder of its death and wind tables")
+    deliver.set_defaults(action=_deliver)
+
     load = commands.add_parser("load-temperature", help="add or reload yearly temperature files")
     load.add_argument("file_years", type=int, nargs="+", metavar="year")
     load.set_defaults(action=_load_temperature)
 
-    for command in (run, load):
+    for command in (run, deliver, load):
         command.add_argument("--input", required=True, help="folder of input tables")
-    for command in (run, raw):
+    for command in (run, raw, deliver):
         command.add_argument("--years", type=year_span, default=STUDY_YEARS, help="as 2006-2022")
-    for command in (run, raw, load):
+    for command in (run, raw, deliver, load):
         command.add_argument("--output", required=True, help="folder for the results")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser

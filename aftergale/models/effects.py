@@ -1,12 +1,12 @@
 """How much death rates rise with cyclone exposure, adjusted for unit, season and time."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.columns import each_of, flag
+from aftergale.functions.wind import classify_bands
 from aftergale.models.poisson import (
     Z_95,
     Design,
@@ -18,7 +18,7 @@ from aftergale.models.poisson import (
     year_factor,
     years_from_middle,
 )
-from aftergale.operators.panels import PANEL_LAGS, RECENT, exposed_within, lag_flag
+from aftergale.operators.panels import PANEL_LAGS, RECENT, exposed_within, lag_flag, peak_within
 from aftergale.operators.tables import literal_table
 from aftergale.operators.temperature import TEMPERATURE
 from aftergale.operators.validation import usable_deaths
@@ -78,10 +78,9 @@ def wind_dose_response(
     Months below the lowest grade are the comparison. A ratio that rises with the wind speaks for a
     real effect, and shows how much a single threshold averages away.
     """
-    flags = {
-        str(low): flag(exposed_within(1, low) & ~exposed_within(1, high))
-        for low, high in pairwise(grades)
-    } | {str(grades[-1]): flag(exposed_within(1, grades[-1]))}
+    labels = [str(knots) for knots in grades]
+    grade = classify_bands(peak_within(1), grades, ["below", *labels])
+    flags = {label: flag(grade == label) for label in labels}
     fit = fit_poisson(panel, Design(flags, [season_factor(), year_factor(years)]))
     rows = [(int(name), fit.flagged_rows(name), *_with_limits(fit, name)) for name in flags]
     schema = f"from_knots int, exposed_months bigint, {_ESTIMATE}"

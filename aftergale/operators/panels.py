@@ -106,9 +106,14 @@ def lag_peak(lag: int) -> str:
     return f"peak_knots_lag{lag}" if lag else "peak_knots"
 
 
+def peak_within(span: int) -> Column:
+    """The worst wind of a ``unit_month_panel`` row's month and the ``span`` months before it."""
+    return F.greatest(F.lit(0), *(lag_peak(lag) for lag in range(span + 1)))
+
+
 def exposed_within(span: int, knots: float = STORM_KNOTS) -> Column:
-    """Whether a ``unit_month_panel`` row saw ``knots`` in its month or the ``span`` before it."""
-    return F.greatest(F.lit(0), *(lag_peak(lag) for lag in range(span + 1))) >= knots
+    """Whether that wind reached ``knots``."""
+    return peak_within(span) >= knots
 
 
 def is_quiet() -> Column:

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.dates import year_start
-from aftergale.operators.exposure import EXPOSED, monthly_exposure
+from aftergale.operators.exposure import EXPOSED, clean_exposure, monthly_exposure
 from aftergale.operators.joins import join_on_keys
-from aftergale.operators.naming import Gazetteer
 from aftergale.operators.panels import add_sex_sums, sex_panel_from_sums, sex_sums, with_windows
 from aftergale.operators.tables import union_by_name
 from aftergale.operators.temperature import SERIES, monthly_mean, of_files
 from aftergale.operators.validation import latest_reports
-from aftergale.plans.context import Results, side_by_side
+from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.storage.scratch import stage
 from aftergale.storage.versioned import Change, VersionedTable
 from aftergale.study import UNIT, UNIT_MONTH
@@ -63,9 +62,13 @@ def load_temperature_years(results: Results, daily: DataFrame, years: Sequence[i
 
 
 class RefreshedSexPanel:
-    """The sex-stratified panel, stored with the sums and exposure history that a merge needs."""
+    """The sex-stratified panel, stored with the sums and exposure history that a merge needs.
 
-    def __init__(self, results: Results):
+    ``study`` supplies the lookups and the years; the records come with each delivery.
+    """
+
+    def __init__(self, study: Study, results: Results):
+        self._study = study
         folder = results.path("refreshed_sex_panel")
         self._months = VersionedTable(results.spark, f"{folder}/recorded_months", _RECORDED_MONTHS)
         self._cells = VersionedTable(results.spark, f"{folder}/cells", _SEX_SUMS)
@@ -74,10 +77,8 @@ class RefreshedSexPanel:
         """The panel over all deliveries that are fully merged."""
         return sex_panel_from_sums(self._cells.read())
 
-    def merge(
-        self, name: str, deaths: DataFrame, gazetteer: Gazetteer, exposure: DataFrame
-    ) -> None:
-        """Add a delivery of raw deaths and cleaned winds, unless it has been added before.
+    def merge(self, name: str, deaths: DataFrame, winds: DataFrame) -> None:
+        """Add a delivery of raw death reports and wind records, unless it has been added before.
 
         The exposure history is updated first. That step can safely be repeated, and readers of the
         panel see nothing of it until the cells are published too.
@@ -86,13 +87,14 @@ class RefreshedSexPanel:
             return
         months, sums = side_by_side(
             deaths.sparkSession,
-            lambda: self._record_months(exposure),
-            lambda: stage(sex_sums(deaths, gazetteer)),
+            lambda: self._record_months(winds),
+            lambda: stage(sex_sums(deaths, self._study.gazetteer)),
         )
         self._merge_cells(months, sums, Change(name))
 
-    def _record_months(self, exposure: DataFrame) -> DataFrame:
+    def _record_months(self, winds: DataFrame) -> DataFrame:
         """Add the unit-months of new wind records to the history, and return them."""
+        exposure = clean_exposure(winds, self._study.boundaries, self._study.years)
         months = stage(monthly_exposure(exposure).select(*UNIT_MONTH, EXPOSED))
         touched = self._months.partitions_touched_by(months)
         merged = union_by_name(self._months.read(touched), months).groupBy(*UNIT_MONTH)

@@ -1,6 +1,8 @@
 """Tables kept current by streams and by deliveries.
 
-Given the ``output_dir`` of an earlier call, each picks up where that one ended.
+Given the ``output_dir`` of an earlier call, a stream takes in the files that have arrived since.
+The last three queries replay the input tables as the deliveries they came in; the commands
+``deliver`` and ``load-temperature`` apply further ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,10 +122,10 @@ def panel_late_refresh(
 ) -> DataFrame:
     """Store the sex panel as known before the last study year, then merge in later arrivals."""
     study = Study(spark, data_dir, years)
-    panel = incremental.RefreshedSexPanel(Results(spark, output_dir))
-    winds = incremental.deliveries_around(study.exposure(), years[-1])
+    panel = incremental.RefreshedSexPanel(study, Results(spark, output_dir))
+    winds = incremental.deliveries_around(study.winds, years[-1])
     for name, deaths in incremental.deliveries_around(study.deaths, years[-1]).items():
-        panel.merge(name, deaths, study.gazetteer, winds[name])
+        panel.merge(name, deaths, winds[name])
     return panel.read()
 
 

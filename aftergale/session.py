@@ -4,19 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression costs more than planning does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where neither the cluster nor the caller has chosen a value.
+PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams keep their state for good, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression costs more than planning does.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,4 +32,7 @@ def build_session(
     builder = SparkSession.builder.appName("aftergale")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in PREFERRED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, PREFERRED_SETTINGS[key])
+    return spark

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftergale.errors import InputError
 from aftergale.operators.naming import Gazetteer
 from aftergale.sources.schemas import TABLES
+from aftergale.storage import filesystem
 
 GAZETTEER_TABLES = ("area_codes", "name_overrides", "name_aliases")
 
@@ -26,10 +27,15 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        try:
+            return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        except AnalysisException as error:
+            raise InputError(self._absence(name)) from error
 
     def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that are in it or arrive later."""
+        if not filesystem.exists(self.spark, self.path(name)):
+            raise InputError(self._absence(name))
         reader = self.spark.readStream.schema(TABLES[name])
         # A stream accepts a single file only if it is named by a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
@@ -45,11 +51,14 @@ class Tables:
         if problems:
             raise InputError("; ".join(problems))
 
+    def _absence(self, name: str) -> str:
+        return f"table {name} is absent from {self.folder}"
+
     def _problem(self, name: str) -> str | None:
         try:
             found = {column.lower() for column in self.spark.read.parquet(self.path(name)).columns}
         except AnalysisException:
-            return f"table {name} is absent from {self.folder}"
+            return self._absence(name)
         absent = [column for column in TABLES[name].names if column not in found]
         return f"table {name} lacks the columns {', '.join(absent)}" if absent else None
 

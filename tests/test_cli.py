@@ -6,9 +6,12 @@ from datetime import date
 import pytest
 
 from aftergale.cli import main, year_span
+from aftergale.plans.context import Study
+from aftergale.plans.incremental import RefreshedSexPanel, upsert_death_reports
+from aftergale.queries import updates
 from aftergale.queries.catalogue import all_queries
 from tests.support import rds_files as r
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.workbook_files import sheet_row, workbook
 
 DISTRICT = "NCR, Fourth District"
@@ -63,8 +66,18 @@ def test_from_raw_files_to_the_finished_panel(spark, tmp_path, raw_options):
     assert list(output.glob("temperature_by_file/**/*.parquet"))
 
 
-def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
-    assert main(["run", "cleaning_run", f"--input={tmp_path}", f"--output={tmp_path}"], spark) == 1
+def test_a_delivery_is_applied_once(spark, odd_dir, results):
+    options = [f"--records={odd_dir}", f"--input={odd_dir}", f"--output={results.folder}"]
+    for _ in range(2):
+        assert main(["deliver", "everything", *options], spark) == 0
+    panel = RefreshedSexPanel(Study(spark, odd_dir), results).read()
+    assert_matches_sql(panel, updates.PANEL_LATE_REFRESH_SQL, odd_dir)
+    assert_matches_sql(upsert_death_reports(results, {}), updates.DEATH_REPORTS_UPSERT_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("query", ["cleaning_run", "storm_footprints", "stream_exposure_alerts"])
+def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys, query):
+    assert main(["run", query, f"--input={tmp_path}", f"--output={tmp_path}"], spark) == 1
     assert "table storm_winds is absent" in capsys.readouterr().err
 
 

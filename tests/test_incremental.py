@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from aftergale.operators.exposure import clean_exposure
+from aftergale.plans.context import Study
 from aftergale.plans.incremental import (
     RefreshedSexPanel,
     deliveries_around,
@@ -12,7 +12,7 @@ from aftergale.plans.incremental import (
     upsert_death_reports,
 )
 from aftergale.queries import updates
-from aftergale.sources.schemas import TABLES
+from aftergale.sources.schemas import DEATH_COUNTS, STORM_WINDS, TABLES
 from aftergale.sources.tables import Tables
 from aftergale.storage import filesystem
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -29,7 +29,7 @@ def test_death_deliveries_in_reverse_and_twice(spark, odd_dir, results):
 
 def test_death_deliveries_resume_with_the_first_unfinished_one(table, results):
     def delivery(deaths, received):
-        return table(TABLES["death_counts"], report("PH1", 2010, 1, deaths, received=received))
+        return table(DEATH_COUNTS, report("PH1", 2010, 1, deaths, received=received))
 
     def current(deliveries):
         return upsert_death_reports(results, deliveries).select("deaths", "received_at")
@@ -50,12 +50,10 @@ def merge(spark, table, tmp_path, results):
         boundaries=[("A", "Alder", None), ("B", "Birch", None)],
         area_codes=[listing("1", "Alder"), listing("2", "Birch")],
     )
-    tables = Tables(spark, lookups)
 
     def apply(name, deaths=(), winds=()):
-        panel = RefreshedSexPanel(results)
-        exposure = clean_exposure(table(TABLES["storm_winds"], *winds), tables.boundaries)
-        panel.merge(name, table(TABLES["death_counts"], *deaths), tables.gazetteer, exposure)
+        panel = RefreshedSexPanel(Study(spark, lookups), results)
+        panel.merge(name, table(DEATH_COUNTS, *deaths), table(STORM_WINDS, *winds))
         return panel.read().drop("sex")
 
     return apply

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aftergale.functions.columns import scatter
 from aftergale.operators.joins import (
     PIECES_PER_PARTITION,
     broadcast_limit,
@@ -45,6 +46,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot_key, columns):
     assert max(loads) < 60_000 / 4
 
 
+def test_a_retry_in_another_row_order_salts_every_row_alike(spark):
+    rows = spark.range(100, numPartitions=4)
+    orders = (rows.sortWithinPartitions(order) for order in (F.asc("id"), F.desc("id")))
+    assert_rows(*(df.withColumn("salt", scatter(["id"])) for df in orders))
+
+
 def test_hot_keys_are_few_however_many_keys_there_are(spark):
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     for key_count, expected in [(pieces - 1, pieces - 1), (pieces, 0), (10 * pieces, 0)]:
