@@ -66,11 +66,12 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a small table all shuffle partitions because the next step multiplies its rows.
+    """Give a small table many partitions because the next step multiplies its rows.
 
     Adaptive execution sizes partitions by what goes into them, and would merge these into a few.
+    The count differs by one from the session's, or Spark would drop the request as already met.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession) + 1, *keys)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

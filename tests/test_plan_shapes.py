@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from aftergale.operators.naming import clean_outcome
 from aftergale.plans.context import Study
@@ -59,3 +60,8 @@ def test_geometry_is_never_a_shuffle_key(spark, small_dir):
 def test_leaders_are_picked_before_the_shuffle(spark, small_dir):
     plan = plan_of(mortality.top_units_by_year(spark, small_dir))
     assert re.search(r"rank\(.*, 10, Partial", plan)
+
+
+def test_a_few_units_fan_out_over_many_tasks(spark, medium_dir):
+    grid = exposure.calendar_exposure_lags(spark, medium_dir)
+    assert grid.select(F.spark_partition_id()).distinct().count() > 4
