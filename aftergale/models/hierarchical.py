@@ -10,8 +10,8 @@ Most of these cells hold too few deaths to speak for themselves, so the model wo
    is then updated in turn by the neighbouring units, the unit's other cells and the cell itself,
    each weighted by its precision (hierarchical credibility, an empirical Bayes method).
 
-Neighbours are the units whose centres lie in the same or an adjoining square of a grid. They are
-summed per square, so no pairs of units are ever formed.
+Neighbours are the units whose centres lie in the same or an adjoining tile of a grid. They are
+summed per tile, so no pairs of units are ever formed.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aftergale.functions.columns import each_of
 from aftergale.functions.geometry import box_centre
 from aftergale.models.poisson import Z_95, Design, fit_poisson, period_factor
 from aftergale.operators.joins import join_on_keys, lookup_join
@@ -35,7 +36,7 @@ GRID_DEGREES = 1.0
 
 # Half a death is added to counts that rates rest on, so that none of them is 0 (Jeffreys' prior).
 _PRIOR_DEATHS = 0.5
-_SQUARE = ("east", "north")
+_TILE = ("east", "north")
 
 
 class _Variances(NamedTuple):
@@ -61,7 +62,7 @@ def hierarchical_excess_model(
     deaths add up over any cells. A stratum without a single quiet month has no estimate.
     """
     cells = _pooled(stage(_cells(outcome, _baseline(panel, temperatures, years))))
-    evidence = stage(_with_surroundings(cells, _grid_squares(boundaries, grid_degrees)))
+    evidence = stage(_with_surroundings(cells, _grid_tiles(boundaries, grid_degrees)))
     estimated = _shrink(evidence, _estimate_variances(evidence))
 
     ratio = F.col("pooled_ratio") * F.col("multiplier")
@@ -98,7 +99,7 @@ def _baseline(panel: DataFrame, temperatures: DataFrame, years: range) -> DataFr
     design = Design({"anomaly": F.col("anomaly")}, [period_factor(years)])
     fit = fit_poisson(months.where(F.isnull(LAG)), design)
     # A period without a single quiet death tells nothing about its level.
-    rate = F.when(fit.relative_rate() > 0, fit.relative_rate()).otherwise(1)
+    rate = F.coalesce(F.nullifzero(fit.relative_rate()), F.lit(1))
     return months.select(*UNIT_MONTH, LAG, rate.alias("relative_rate"))
 
 
@@ -144,23 +145,23 @@ def _pooled(cells: DataFrame) -> DataFrame:
     )
 
 
-def _grid_squares(boundaries: DataFrame, degrees: float) -> DataFrame:
-    """Each unit's square. Where boundaries share a name, the one with the smallest id counts."""
+def _grid_tiles(boundaries: DataFrame, degrees: float) -> DataFrame:
+    """Each unit's tile. Where boundaries share a name, the one with the smallest id counts."""
     centre = box_centre("geometry")
-    square = F.struct(
+    tile = F.struct(
         F.floor(centre["longitude"] / degrees).alias("east"),
         F.floor(centre["latitude"] / degrees).alias("north"),
     )
     return (
         boundaries.dropna(subset=["shape_name", "geometry"])
-        .select("shape_id", F.col("shape_name").alias(UNIT), square.alias("square"))
+        .select("shape_id", F.col("shape_name").alias(UNIT), tile.alias("tile"))
         .groupBy(UNIT)
-        .agg(F.min_by("square", "shape_id").alias("square"))
-        .select(UNIT, "square.*")
+        .agg(F.min_by("tile", "shape_id").alias("tile"))
+        .select(UNIT, "tile.*")
     )
 
 
-def _with_surroundings(cells: DataFrame, squares: DataFrame) -> DataFrame:
+def _with_surroundings(cells: DataFrame, tiles: DataFrame) -> DataFrame:
     """Add the sums of ``seen``, ``due`` and its square over a cell's unit and over its area."""
 
     def sums(level: str, seen: str, due: str) -> Sequence[Column]:
@@ -170,16 +171,15 @@ def _with_surroundings(cells: DataFrame, squares: DataFrame) -> DataFrame:
             F.sum(F.pow(due, 2)).alias(f"{level}_squares"),
         )
 
-    units = cells.groupBy(UNIT).agg(*sums("unit", "seen", "due")).join(squares, UNIT, "left")
-    moves = F.lit([list(move) for move in product((-1, 0, 1), repeat=2)])
-    reached = [(F.col(axis) + F.col("move")[i]).alias(axis) for i, axis in enumerate(_SQUARE)]
+    units = cells.groupBy(UNIT).agg(*sums("unit", "seen", "due")).join(tiles, UNIT, "left")
+    reached = [(F.col(axis) + F.col("move")[i]).alias(axis) for i, axis in enumerate(_TILE)]
     areas = (
-        units.dropna(subset=list(_SQUARE))
-        .withColumn("move", F.explode(moves))
+        units.dropna(subset=list(_TILE))
+        .withColumn("move", each_of(map(list, product((-1, 0, 1), repeat=2))))
         .groupBy(*reached)
         .agg(*sums("area", "unit_seen", "unit_due"))
     )
-    return join_on_keys(cells, join_on_keys(units, areas, _SQUARE), [UNIT])
+    return join_on_keys(cells, join_on_keys(units, areas, _TILE), [UNIT])
 
 
 def _others(level: str) -> tuple[Column, Column, Column]:

@@ -62,6 +62,7 @@ def unit_temperatures(monthly: DataFrame) -> DataFrame:
 def temperature_anomalies(daily: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """Each id's monthly means within ``years``, set against its normal for the season."""
     means = monthly_mean(daily.where(F.isnotnull(SERIES)))
+    # As a condition of its own, the year would be tested on every reading, parsing its date again.
     observed = means.where(F.when(in_years("year", years), F.col("reading_count")) > 0)
     return with_anomaly(observed.drop("reading_count"), SERIES)
 

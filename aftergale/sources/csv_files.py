@@ -56,7 +56,7 @@ def csv_ingest(files: DataFrame, schema: StructType) -> DataFrame:
         values[value] = from_text(filled, field.dataType)
         problems.append(F.when(F.isnull(value) & (filled != "NaN"), f"unreadable {field.name}"))
 
-    records = _records(layouts.drop("header")).where(F.isnotnull("fields"))
+    records = _records(layouts.drop("header")).where(F.isnotnull("record"))
     problem = F.nullif(F.concat_ws("; ", *problems), F.lit("")).alias("problem")
     typed = records.withColumns(texts).withColumns(values)
     return typed.select("file_name", "record_position", *values, problem)
@@ -82,19 +82,22 @@ def _split_files(files: DataFrame) -> DataFrame:
     lines = files.select("file_name", text.alias("text")).select(
         "file_name", _split(F.col("text"), "\n", _RECORD).alias("lines")
     )
-    return lines.withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
+    header = _split(_content(F.get("lines", 0)), ",", _FIELD)
+    return lines.withColumn("header", F.transform(header, _unquoted))
 
 
 def _records(split_files: DataFrame) -> DataFrame:
-    """One row per line with its raw ``fields``, which are null for the header and blank lines."""
+    """One row per line with its ``record`` and raw ``fields``; null for a header or blank line."""
     lines = split_files.select("*", F.posexplode_outer("lines").alias("record_position", "line"))
-    fields = F.when(F.col("record_position") > 0, _fields(F.col("line")))
-    return spread(lines.drop("lines"), "record_position").withColumn("fields", fields)
+    return (
+        spread(lines.drop("lines"), "record_position")
+        .withColumn("record", F.when(F.col("record_position") > 0, _content(F.col("line"))))
+        .withColumn("fields", _split(F.col("record"), ",", _FIELD))
+    )
 
 
-def _fields(line: Column) -> Column:
-    record = F.rtrim(line, F.lit(" \r"))
-    return F.when(record != "", _split(record, ",", _FIELD))
+def _content(line: Column) -> Column:
+    return F.nullif(F.rtrim(line, F.lit(" \r")), F.lit(""))
 
 
 def _split(text: Column, delimiter: str, part: str) -> Column:

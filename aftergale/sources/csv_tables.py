@@ -47,13 +47,17 @@ def read_stored_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return reader.csv(path, schema).select(*(_as_read(field).alias(field.name) for field in schema))
 
 
-def csv_scan(spark: SparkSession, paths: Paths, schema: StructType | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, paths: Paths, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read CSV files from any tool: fields are trimmed, and empty or ``NA`` ones are null.
 
     The columns of ``schema`` are found by name, and values that don't fit their type are null.
-    Without a schema, types are guessed from all values; codes with leading zeros stay text.
+    Without a schema, types are guessed from all values; codes with leading zeros stay text. If no
+    field holds ``line_breaks``, saying so lets Spark split a large file over many tasks.
     """
-    raw = spark.read.options(**_READING).csv(paths if isinstance(paths, str) else list(paths))
+    reader = spark.read.options(**_READING).option("multiLine", line_breaks)
+    raw = reader.csv(paths if isinstance(paths, str) else list(paths))
     texts = {
         name.strip("\ufeff \t"): unless_missing(F.btrim(exact_column(name), F.lit(" \t")))
         for name in raw.columns

@@ -1,4 +1,4 @@
-"""GeoJSON feature collections. Geometry is carried as JSON text; no result depends on shapes."""
+"""GeoJSON feature collections. Geometry is carried as JSON text."""
 
 from collections.abc import Mapping
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aftergale.errors import InputError
@@ -20,6 +21,7 @@ from aftergale.sources.files import read_files
 from aftergale.sources.schemas import TABLES, text_columns
 from tests.support.compare import assert_rows, stored_csv_rows
 from tests.support.inputs import AWKWARD_TEXTS, INF, NAN
+from tests.support.sessions import settings
 
 SIX_AM = datetime(2010, 7, 1, 6)
 
@@ -122,6 +124,14 @@ def test_very_long_fields_and_records_are_read_whole(table):
     assert_rows(records.select("text"), [(text,)])
 
 
+def test_one_large_file_is_parsed_by_many_tasks(table):
+    content = "n,note\n" + "".join(f'{n},"a,b"\n' for n in range(1, 100_001))
+    records = csv_ingest(table(TABLES["wind_files"], ("f", content)), text_columns("n"))
+    loads = records.where("n = record_position").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in loads) == 100_000
+    assert len(loads) == records.sparkSession.sparkContext.defaultParallelism
+
+
 def test_type_guesses_consider_every_value(table):
     content = "code,speed,time,blank,mixed\n01,0.5,2010-07-01 06:00:00,NA,1\n10,NaN,,,x\n"
     files = table(TABLES["wind_files"], ("full", content), ("bare", "only\n"), ("void", ""))
@@ -167,3 +177,12 @@ def test_a_scan_guesses_types_but_keeps_codes(spark, tmp_path):
     assert_rows(declared, [(1, "012"), (None, "340")])
     with pytest.raises(InputError, match="lack the columns wind"):
         csv_scan(spark, str(path), text_columns("wind"))
+
+
+def test_a_scan_splits_a_file_that_has_no_quoted_line_breaks(spark, tmp_path):
+    path = Path(tmp_path, "large.csv")
+    path.write_text("code\n" + "".join(f"{n:05d}\n" for n in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        scanned = csv_scan(spark, str(path), line_breaks=False)
+        assert scanned.select(F.spark_partition_id()).distinct().count() > 2
+        assert_rows(scanned, [(f"{n:05d}",) for n in range(5000)])

@@ -18,6 +18,7 @@ FEATURES = [
     {"properties": {"shapeID": "B"}, "geometry": {"type": "MultiPolygon", "coordinates": [[RING]]}},
     {"properties": None, "geometry": None},
     {"properties": None, "geometry": None},
+    {"properties": [], "geometry": {"type": "Polygon", "coordinates": []}},
 ]
 
 

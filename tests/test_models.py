@@ -300,17 +300,18 @@ def test_hierarchical_model_recovers_regional_effects_from_sparse_cells(spark, t
     )
     point = '{"type":"Polygon","coordinates":[[[%s,0.5]]]}'
     shapes = [(f"S{n}", f"unit {n}", point % (n // 8 * 10 + n % 8 / 5)) for n in range(1, 96)]
-    fitted = hierarchical.hierarchical_excess_model(
-        spark.createDataFrame(strata),
-        as_panel(spark, months),
-        table(TEMPERATURES),
-        table(TABLES["boundaries"], *shapes),
-    ).toPandas()
-
-    truth = fitted[UNIT].map(months.groupby(UNIT)["truth"].first())
-    raw_error = (fitted["deaths"] / fitted["expected_deaths"] - truth).abs().mean()
-    assert (fitted["rate_ratio"] - truth).abs().mean() < raw_error / 3
-    assert 0.88 < truth.between(fitted["ratio_low"], fitted["ratio_high"]).mean() < 0.995
+    inputs = spark.createDataFrame(strata), as_panel(spark, months), table(TEMPERATURES)
+    fitted, without_neighbours = (
+        hierarchical.hierarchical_excess_model(*inputs, table(TABLES["boundaries"], *known))
+        .toPandas()
+        .join(months.groupby(UNIT)["truth"].first(), on=UNIT)
+        for known in (shapes, [])
+    )
+
+    error = fitted.eval("abs(rate_ratio - truth)").mean()
+    assert error < fitted.eval("abs(deaths / expected_deaths - truth)").mean() / 3
+    assert error < without_neighbours.eval("abs(rate_ratio - truth)").mean() * 0.8
+    assert 0.88 < fitted["truth"].between(fitted["ratio_low"], fitted["ratio_high"]).mean() < 0.995
     assert fitted["deaths"].sum() == strata["deaths"][strata[FLAGS].any(axis=1)].sum()
     assert fitted["excess_deaths"].sum() == pytest.approx(
         (fitted["deaths"] - fitted["expected_deaths"]).sum(), rel=0.05
