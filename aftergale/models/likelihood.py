@@ -13,10 +13,15 @@ import numpy as np
 
 from aftergale.models.unit_rows import UnitRows
 
-MAX_STEPS = 200
+MAX_STEPS = 500
+# A longer step could land where the likelihood is too flat to find the way back.
+LONGEST_STEP = 3.0
 # The search ends with a step this short, or one that promises this little gain.
 STEP_TOLERANCE = 1e-7
 GAIN_TOLERANCE = 1e-13
+# It also ends after many steps of slight promise: a fading direction can flicker open and shut.
+SLIGHT_GAIN = 1e-5
+MAX_SLIGHT_STEPS = 40
 # A step must deliver this share of the gain that its slope promises, up to rounding error.
 SUFFICIENT_GAIN = 0.25
 ROUNDING_ERROR = 1e-12
@@ -125,11 +130,17 @@ def maximise(
     if coefficients.any():
         here = yield coefficients
 
+    slight_steps = 0
     for _ in range(MAX_STEPS):
         covariance, determined = _invert(here)
         step = covariance @ here.score
-        if np.abs(step).max() < STEP_TOLERANCE or here.score @ step < GAIN_TOLERANCE:
+        length, promise = np.abs(step).max(), here.score @ step
+        if length < STEP_TOLERANCE or promise < GAIN_TOLERANCE:
             return Estimate(coefficients + step, covariance, determined, here)
+        slight_steps += promise < SLIGHT_GAIN
+        if slight_steps > MAX_SLIGHT_STEPS:
+            return Estimate(coefficients, covariance, determined, here)
+        step = step * min(1.0, LONGEST_STEP / length)
         there = yield coefficients + step
         while not _gains_enough(here, there, step):
             step = step / 2
