@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import MISSING, fields
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     raw = commands.add_parser("import", help="turn raw files into a folder of input tables")
     for source in fields(RawSources):
-        raw.add_argument(f"--{source.name}", required=source.default is MISSING, metavar="PATH")
+        raw.add_argument(f"--{source.name}", metavar="PATH")
     raw.set_defaults(action=_import)
 
     deliver = commands.add_parser("deliver", help="merge late records into the stored tables")

@@ -3,7 +3,7 @@
 ``files`` is a table with one row per file: a stored one, or ``read_files`` of a folder.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aftergale.errors import InputError
 from aftergale.operators.tables import literal_table
 from aftergale.operators.temperature import of_files
-from aftergale.plans.context import Results, side_by_side
+from aftergale.plans.context import Results
 from aftergale.sources import schemas
 from aftergale.sources.csv_files import csv_ingest
 from aftergale.sources.csv_tables import csv_scan
@@ -22,6 +22,7 @@ from aftergale.sources.geojson import geojson_scan, unreadable_geojson
 from aftergale.sources.rds import rds_ingest, rds_statuses
 from aftergale.sources.workbook import workbook_ingest
 from aftergale.sources.yearly import audit_years, refused_years, without_folders, yearly_files
+from aftergale.storage import filesystem
 from aftergale.storage.scratch import stage
 from aftergale.study import DEFAULT_ALIASES, DEFAULT_OVERRIDES, STUDY_YEARS
 
@@ -71,44 +72,50 @@ def ingest_temperatures(
 
 @dataclass(frozen=True)
 class RawSources:
-    """Where the raw files lie. Each entry is a file, a folder or a pattern.
+    """Where the raw files lie. Each entry is a file, a folder or a pattern, and may be left out.
 
     ``temperature`` must contain ``{year}``. ``overrides`` and ``aliases`` are CSV files with the
-    columns of their tables; without them the study's own short lists are used.
+    columns of their tables.
     """
 
-    deaths: str
-    winds: str
-    register: str
-    boundaries: str
-    temperature: str
+    deaths: str | None = None
+    winds: str | None = None
+    register: str | None = None
+    boundaries: str | None = None
+    temperature: str | None = None
     overrides: str | None = None
     aliases: str | None = None
 
 
 def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STUDY_YEARS) -> None:
-    """Turn raw files into the folder of input tables that all other jobs read."""
-    spark = results.spark
+    """Replace the input tables whose raw files are given, in the folder that other jobs read.
 
-    def lookup(name: str, path: str | None, default: Mapping[str, str]) -> DataFrame:
+    A folder that has no overrides or aliases yet gets the study's own short lists.
+    """
+    spark = results.spark
+    files, store = partial(read_files, spark), partial(_store_table, results)
+    if raw.deaths:
+        store("death_counts", ingest_deaths(files(raw.deaths), results))
+    if raw.winds:
+        store("storm_winds", ingest_winds(files(raw.winds), results))
+    if raw.register:
+        # An unfit workbook has to stop the job before the stored register is overwritten.
+        store("area_codes", stage(ingest_register(files(raw.register))))
+    if raw.boundaries:
+        store("boundaries", ingest_boundaries(files(raw.boundaries), results))
+    if raw.temperature:
+        readings = ingest_temperatures(yearly_files(spark, raw.temperature, years), results, years)
+        if readings.isEmpty():
+            raise InputError(f"no folder of {raw.temperature} has a readable file for every year")
+        store("daily_temperature", readings)
+    for name, path, default in (
+        ("name_overrides", raw.overrides, DEFAULT_OVERRIDES),
+        ("name_aliases", raw.aliases, DEFAULT_ALIASES),
+    ):
         if path:
-            return csv_scan(spark, path, schemas.TABLES[name])
-        return literal_table(spark, default.items(), schemas.TABLES[name])
-
-    tables = {
-        "death_counts": ingest_deaths(read_files(spark, raw.deaths), results),
-        "storm_winds": ingest_winds(read_files(spark, raw.winds), results),
-        "area_codes": ingest_register(read_files(spark, raw.register)),
-        "boundaries": ingest_boundaries(read_files(spark, raw.boundaries), results),
-        "daily_temperature": ingest_temperatures(
-            yearly_files(spark, raw.temperature, years), results, years
-        ),
-        "name_overrides": lookup("name_overrides", raw.overrides, DEFAULT_OVERRIDES),
-        "name_aliases": lookup("name_aliases", raw.aliases, DEFAULT_ALIASES),
-    }
-    if tables["daily_temperature"].isEmpty():
-        raise InputError(f"no folder of {raw.temperature} has a readable file for every year")
-    side_by_side(spark, *(partial(_store_table, results, *table) for table in tables.items()))
+            store(name, csv_scan(spark, path, schemas.TABLES[name]))
+        elif not filesystem.exists(spark, results.path(f"{name}.parquet")):
+            store(name, literal_table(spark, default.items(), schemas.TABLES[name]))
 
 
 def _store_table(results: Results, name: str, df: DataFrame) -> None:

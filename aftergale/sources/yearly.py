@@ -38,7 +38,7 @@ def yearly_files(spark: SparkSession, pattern: str, years: Sequence[int]) -> Dat
     Each gets its ``file_year``, and as ``folder`` the path above the part that holds the year.
     """
     if YEAR not in pattern:
-        raise ValueError(f"the pattern {pattern} must contain {YEAR}")
+        raise InputError(f"the pattern {pattern} must contain {YEAR}")
     tail = pattern[pattern.rfind("/", 0, pattern.index(YEAR)) + 1 :]
     wildcards = {YEAR: r"(\d{4})", "*": "[^/]*", "?": "[^/]"}
     tokens = re.split(r"(\{year\}|\*|\?)", tail)

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 
 from aftergale.cli import main, year_span
 from aftergale.plans.context import Study
@@ -66,6 +67,21 @@ def test_from_raw_files_to_the_finished_panel(spark, tmp_path, raw_options):
     assert list(output.glob("temperature_by_file/**/*.parquet"))
 
 
+def test_an_import_replaces_only_what_it_is_given_and_can_read(spark, tmp_path, raw_options):
+    tables = Study(spark, str(tmp_path / "tables"))
+    command = ["import", f"--output={tables.folder}"]
+    register = next(option for option in raw_options if option.startswith("--register"))
+    (tmp_path / "aliases.csv").write_text("to_name,from_name\nBirch,Old Birch\n")
+    assert main([*command, f"--aliases={tmp_path}/aliases.csv"], spark) == 0
+    assert main([*command, register], spark) == 0
+
+    (tmp_path / "register.xlsx").write_bytes(workbook(sheet_row("too", "narrow")))
+    with pytest.raises(PythonException, match="has 2 columns instead of 10"):
+        main([*command, register], spark)
+    assert_rows(tables.gazetteer.aliases, [("Old Birch", "Birch")])
+    assert_rows(tables.gazetteer.register.select("name"), [("Elsewhere",)])
+
+
 def test_a_delivery_is_applied_once(spark, odd_dir, results):
     options = [f"--records={odd_dir}", f"--input={odd_dir}", f"--output={results.folder}"]
     for _ in range(2):

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batching, arrival order and stops."""
 
+import os
 import random
 
 import pytest
@@ -75,6 +76,15 @@ def test_a_running_stream_announces_each_alert_as_it_is_warranted(spark, tmp_pat
         running.stop()
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path, results):
+    folder = write_tables(tmp_path / "input", storm_winds=[wind("new", "S", "2020-07-01", 20.0)])
+    updates.stream_exposure_alerts(spark, folder, results.folder)
+    deliver(folder, "storm_winds", [wind("archived", "S", "2010-07-01", 20.0)])
+    os.utime(f"{folder}/storm_winds.parquet/part-2.parquet", (1e9, 1e9))
+    alerts = updates.stream_exposure_alerts(spark, folder, results.folder)
+    assert_rows(alerts, [("new", "S", 34), ("archived", "S", 34)])
+
+
 def test_a_late_record_switches_the_flags_of_a_later_year(spark, tmp_path, results):
     folder = write_tables(tmp_path / "input", **ALDER)
     for record, flags in [
