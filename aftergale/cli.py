@@ -20,6 +20,7 @@ from aftergale.plans.ingest import RawSources, import_sources
 from aftergale.queries.catalogue import all_queries
 from aftergale.session import build_session
 from aftergale.sources.tables import Tables
+from aftergale.sources.yearly import require_years
 from aftergale.study import STUDY_YEARS
 
 
@@ -74,6 +75,8 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load_temperature(spark: SparkSession, arguments: argparse.Namespace) -> None:
     daily = Tables(spark, arguments.input).daily_temperature
+    # A year without readings would empty what is stored for it, which is rarely what was meant.
+    require_years(daily, arguments.file_years)
     load_temperature_years(Results(spark, arguments.output), daily, arguments.file_years)
 
 

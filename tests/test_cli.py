@@ -57,6 +57,7 @@ def test_from_raw_files_to_the_finished_panel(spark, tmp_path, raw_options):
     assert main(["run", "panel_with_temperature", *folders, "--years=2010"], spark) == 0
     assert main(["run", "unit_crude_rates", *folders], spark) == 0
     assert main(["load-temperature", "2010", *folders], spark) == 0
+    assert main(["load-temperature", "2011", *folders], spark) == 1
 
     panel = spark.read.parquet(f"{output}/panel_with_temperature")
     assert_rows(
