@@ -3,6 +3,7 @@
 Every pass is written to the shared folder, which keeps plans short and survives lost executors.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -16,6 +17,8 @@ from aftergale.storage.scratch import stage
 
 # A task contracts this many Arrow batches of edges at a time, by default a million edges.
 BATCHES_PER_CHUNK = 100
+# Each edge is listed both ways, so this many fill a chunk. Smaller tasks would need more passes.
+EDGES_PER_TASK = 500_000
 
 
 def resolve_chains(aliases: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def _double(paths: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the undirected text edges ``(src, dst)`` its component's ``leader``.
+    """Give each ``node`` of the undirected edges ``(src, dst)`` its component's ``leader``.
 
     List a node without links as an edge to itself. In each pass every task merges the nodes that
     its own edges connect. A node that several tasks put under different leaders links those
@@ -63,8 +66,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Bögeholz, Brand and Todor, 2020).
     """
     passes = []
-    while not passes or not edges.isEmpty():
-        contracted = stage(_contract(edges, seed=len(passes)))
+    edges = stage(edges.select("src", "dst").distinct())
+    while (size := edges.count()) or not passes:
+        tasks = max(1, math.ceil(size / EDGES_PER_TASK))
+        contracted = stage(_contract(edges, tasks, seed=len(passes)))
         passes.append(contracted.select("node", "leader"))
         edges = contracted.select(F.col("leader").alias("src"), F.explode("rivals").alias("dst"))
 
@@ -75,7 +80,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One row per node with its ``leader`` and the ``rivals`` that other chunks chose instead.
 
     Sorting keeps an ordinary node's edges together, cuts a hub's edges across tasks, and makes a
@@ -85,7 +90,8 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     ranked = both_ways.orderBy("src", "dst").withColumns(
         {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
     )
-    choices = ranked.mapInArrow(_local_leaders, "node string, leader string")
+    kind = edges.schema["src"].dataType.simpleString()
+    choices = ranked.coalesce(tasks).mapInArrow(_local_leaders, f"node {kind}, leader {kind}")
     leaders = choices.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
     leader = F.array_min("leaders")
     return leaders.select(

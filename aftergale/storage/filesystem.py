@@ -1,17 +1,38 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, so that it means the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
+    """The file system and path through which a Python task reaches a ``qualified`` path."""
+    scheme, colon, rest = qualified_path.partition(":")
+    if not colon or "/" in scheme:
+        raise ValueError(f"{qualified_path} has no scheme, so each machine would read it its own way")
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
