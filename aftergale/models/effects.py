@@ -50,18 +50,24 @@ def sex_exposure_model(sex_panel: DataFrame, years: range = STUDY_YEARS) -> Data
     fits = fit_poisson_by(rows, design, F.col("sex"))
     return literal_table(
         sex_panel.sparkSession,
-        [(sex, fit.row_count, *_ratios(fit, "exposed", "trend")) for sex, fit in fits.items()],
+        [(sex, fit.row_count, *_ratios(fit, "exposed", "trend")) for sex, fit in fits],
         "sex string, row_count bigint, rate_ratio double, yearly_trend double",
     )
 
 
+def lag_design(years: range = STUDY_YEARS) -> Design:
+    """A flag for each lag after exposure, with factors for season and year."""
+    flags = {lag_flag(lag): F.col(lag_flag(lag)) for lag in PANEL_LAGS}
+    return Design(flags, [season_factor(), year_factor(years)])
+
+
 def distributed_lag_model(panel: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """The rate ratio at each lag after exposure, with 95% limits, given unit, season and year.
 
     The limits assume Poisson variation and make no allowance for overdispersion.
     """
-    flags = {lag_flag(lag): F.col(lag_flag(lag)) for lag in PANEL_LAGS}
-    fit = fit_poisson(panel, Design(flags, [season_factor(), year_factor(years)]))
+    fit = fit_poisson(panel, lag_design(years))
+    flags = fit.design.covariates
     rows = [
         (lag, fit.flagged_rows(name), *_with_limits(fit, name, *flags))
         for lag, name in zip(PANEL_LAGS, flags, strict=True)
@@ -98,7 +104,7 @@ def stratum_exposure_model(
     exposed = panel.select(*UNIT_MONTH, flag(exposed_within(1)).alias("exposed"))
     design = Design({"exposed": F.col("exposed")}, [season_factor(), year_factor(years)])
     fits = fit_poisson_by(strata.join(exposed, list(UNIT_MONTH), "left"), design, F.col(stratum))
-    rows = [(value, fit.row_count, *_with_limits(fit, "exposed")) for value, fit in fits.items()]
+    rows = [(value, fit.row_count, *_with_limits(fit, "exposed")) for value, fit in fits]
     schema = f"{stratum} string, row_count bigint, {_ESTIMATE}"
     return literal_table(panel.sparkSession, rows, schema)
 
@@ -117,7 +123,7 @@ def temperature_adjusted_model(
         {"exposed": flag(exposed_within(1)), "degrees": degrees},
         [season_factor(), year_factor(years)],
     )
-    fits = fit_poisson_by(rows, design, F.col("variant"))
+    fits = dict(fit_poisson_by(rows, design, F.col("variant")))
     plain, adjusted = (fits.get(name) or empty_fit(design) for name in variants)
     return literal_table(
         panel.sparkSession,

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftergale.functions.columns import ColumnOrName, as_column, flag
-from aftergale.models.poisson import Design, fit_poisson, level, season_factor, years_from_middle
+from aftergale.models.poisson import (
+    Design,
+    fit_for_prediction,
+    level,
+    season_factor,
+    years_from_middle,
+)
 from aftergale.operators.panels import PANEL_LAGS, lag_peak
 from aftergale.storage.scratch import stage
 from aftergale.study import CATEGORY_LIMITS, STUDY_YEARS, UNIT, UNIT_MONTH
@@ -81,7 +87,7 @@ def _shared_rate(months: DataFrame, years: range) -> Column:
     }
     design = Design({"trend": years_from_middle(years), **winds}, [season_factor()])
     discounted = months.withColumn("deaths", F.col("deaths") / F.col("dispersion"))
-    return fit_poisson(discounted.where("training"), design).relative_rate()
+    return fit_for_prediction(discounted.where("training"), design).relative_rate()
 
 
 def _with_own_slope(months: DataFrame, value: Column, spread: float) -> DataFrame:

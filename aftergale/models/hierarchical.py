@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from aftergale.functions.columns import each_of
 from aftergale.functions.geometry import box_centre
-from aftergale.models.poisson import Z_95, Design, fit_poisson, period_factor
+from aftergale.models.poisson import Z_95, Design, fit_for_prediction, period_factor
 from aftergale.operators.joins import join_on_keys, lookup_join
 from aftergale.operators.panels import PANEL_LAGS, lag_flag
+from aftergale.operators.tables import union_by_name
 from aftergale.operators.temperature import with_anomaly
 from aftergale.storage.scratch import stage
 from aftergale.study import STUDY_YEARS, UNIT, UNIT_MONTH
@@ -59,9 +60,11 @@ def hierarchical_excess_model(
 
     ``outcome`` holds the usable, named deaths behind the ``unit_month_panel``, as rows or as totals
     by month, sex and age group. A month counts once, at the lag of its latest exposure, so excess
-    deaths add up over any cells. A stratum without a single quiet month has no estimate.
+    deaths add up over any cells. A cell of unknown sex or age, or of a stratum without a single
+    quiet month, is returned with its deaths but null estimates.
     """
-    cells = _pooled(stage(_cells(outcome, _baseline(panel, temperatures, years))))
+    observed = stage(_cells(outcome, _baseline(panel, temperatures, years)))
+    cells = _pooled(observed.where(F.isnotnull("expected_deaths")))
     evidence = stage(_with_surroundings(cells, _grid_tiles(boundaries, grid_degrees)))
     estimated = _shrink(evidence, _estimate_variances(evidence))
 
@@ -71,7 +74,7 @@ def hierarchical_excess_model(
     )
     low, high = (ratio * F.exp(z * log_error) for z in (-Z_95, Z_95))
     expected = F.col("expected_deaths")
-    return estimated.select(
+    return union_by_name(estimated, observed.where(F.isnull(expected))).select(
         UNIT,
         *STRATUM,
         LAG,
@@ -97,7 +100,7 @@ def _baseline(panel: DataFrame, temperatures: DataFrame, years: range) -> DataFr
         )
     )
     design = Design({"anomaly": F.col("anomaly")}, [period_factor(years)])
-    fit = fit_poisson(months.where(F.isnull(LAG)), design)
+    fit = fit_for_prediction(months.where(F.isnull(LAG)), design)
     # A period without a single quiet death tells nothing about its level.
     rate = F.coalesce(F.nullifzero(fit.relative_rate()), F.lit(1))
     return months.select(*UNIT_MONTH, LAG, rate.alias("relative_rate"))
@@ -110,7 +113,7 @@ def _cells(outcome: DataFrame, baseline: DataFrame) -> DataFrame:
     noise in the quiet rate is counted too.
     """
     sums = (
-        outcome.dropna(subset=[UNIT, *STRATUM])
+        outcome.where(F.isnotnull(UNIT))
         .join(baseline, list(UNIT_MONTH), "left")
         .groupBy(UNIT, *STRATUM, LAG)
         .agg(
@@ -119,8 +122,9 @@ def _cells(outcome: DataFrame, baseline: DataFrame) -> DataFrame:
             F.sum(F.col("population") * F.col("relative_rate")).alias("weight"),
         )
     )
+    is_control = F.isnull(LAG) & F.isnotnull("sex") & F.isnotnull("age_group")
     quiet_deaths, quiet_weight = (
-        F.max(F.when(F.isnull(LAG), F.col(name))).over(Window.partitionBy(UNIT, *STRATUM))
+        F.max(F.when(is_control, F.col(name))).over(Window.partitionBy(UNIT, *STRATUM))
         for name in ("deaths", "weight")
     )
     compared = sums.withColumns(
@@ -129,7 +133,7 @@ def _cells(outcome: DataFrame, baseline: DataFrame) -> DataFrame:
             "trust": quiet_weight / (quiet_weight + F.col("weight")),
         }
     )
-    return compared.dropna(subset=[LAG, "expected_deaths"]).drop("weight")
+    return compared.where(F.isnotnull(LAG)).drop("weight")
 
 
 def _pooled(cells: DataFrame) -> DataFrame:

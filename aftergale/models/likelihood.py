@@ -16,12 +16,11 @@ from aftergale.models.unit_rows import UnitRows
 MAX_STEPS = 500
 # A longer step could land where the likelihood is too flat to find the way back.
 LONGEST_STEP = 3.0
-# The search ends with a step this short, or one that promises this little gain.
+# An estimate is returned only if, in every column, expected deaths are this close to observed ones.
+SCORE_TOLERANCE = 5e-8
+# Newton's method has settled when its step is this short, or promises this little gain.
 STEP_TOLERANCE = 1e-7
 GAIN_TOLERANCE = 1e-13
-# It also ends after many steps of slight promise: a fading direction can flicker open and shut.
-SLIGHT_GAIN = 1e-5
-MAX_SLIGHT_STEPS = 40
 # A step must deliver this share of the gain that its slope promises, up to rounding error.
 SUFFICIENT_GAIN = 0.25
 ROUNDING_ERROR = 1e-12
@@ -121,6 +120,9 @@ def maximise(
     that one pass over the data can serve several searches. Where the likelihood keeps rising
     towards an infinite coefficient, the information in that direction fades until it counts as
     open; the search then settles the other coefficients.
+
+    The score equations are checked at the very coefficients that are returned. If they can't be
+    met, the search raises ``ArithmeticError``.
     """
     here, size = start, len(start.score)
     if not np.isfinite(start.flatten()).all():
@@ -130,17 +132,21 @@ def maximise(
     if coefficients.any():
         here = yield coefficients
 
-    slight_steps = 0
+    last_promise, still_determined = np.inf, True
     for _ in range(MAX_STEPS):
         covariance, determined = _invert(here)
         step = covariance @ here.score
-        length, promise = np.abs(step).max(), here.score @ step
-        if length < STEP_TOLERANCE or promise < GAIN_TOLERANCE:
-            return Estimate(coefficients + step, covariance, determined, here)
-        slight_steps += promise < SLIGHT_GAIN
-        if slight_steps > MAX_SLIGHT_STEPS:
-            return Estimate(coefficients, covariance, determined, here)
-        step = step * min(1.0, LONGEST_STEP / length)
+        promise = here.score @ step
+        stalled = np.abs(step).max() < STEP_TOLERANCE or promise < GAIN_TOLERANCE
+        if _meets_score_equations(here, covariate_count):
+            # At the edge of counting as open, a direction flickers, and the promise rises again.
+            determined &= still_determined
+            if stalled or promise > last_promise:
+                return Estimate(coefficients, covariance, determined, here)
+            last_promise, still_determined = promise, determined
+        if stalled:
+            step = _step_along_all_directions(here)
+        step = step * LONGEST_STEP / max(np.abs(step).max(), LONGEST_STEP)
         there = yield coefficients + step
         while not _gains_enough(here, there, step):
             step = step / 2
@@ -155,11 +161,36 @@ def _gains_enough(here: Statistics, there: Statistics, step: np.ndarray) -> bool
     return gain >= SUFFICIENT_GAIN * (here.score @ step) - noise
 
 
+def _meets_score_equations(statistics: Statistics, covariate_count: int) -> bool:
+    # A covariate's deaths may cancel or be 0, so they can't serve as its scale alone.
+    is_covariate = np.arange(len(statistics.score)) < covariate_count
+    scale = np.abs(statistics.column_deaths) + is_covariate * (statistics.column_weights + 1)
+    return bool((np.abs(statistics.score) <= SCORE_TOLERANCE * scale).all())
+
+
+def _spectrum(statistics: Statistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The relative information in each of some directions, these as columns, and their scale."""
+    scale = np.sqrt(statistics.column_weights + 1)
+    return *np.linalg.eigh(statistics.information / np.outer(scale, scale)), scale[:, None]
+
+
 def _invert(statistics: Statistics) -> tuple[np.ndarray, np.ndarray]:
     """A generalised inverse of the information, and the coefficients that it pins down."""
-    scale = np.sqrt(statistics.column_weights + 1)
-    amounts, directions = np.linalg.eigh(statistics.information / np.outer(scale, scale))
+    amounts, directions, scale = _spectrum(statistics)
     informed = amounts > NO_INFORMATION
-    basis = directions[:, informed] / scale[:, None]
+    basis = directions[:, informed] / scale
     open_share = np.square(directions[:, ~informed]).sum(axis=1)
     return (basis / amounts[informed]) @ basis.T, open_share < OPEN_SHARE
+
+
+def _step_along_all_directions(statistics: Statistics) -> np.ndarray:
+    """A step that also climbs where the likelihood has a slope but no measurable curvature."""
+    amounts, directions, scale = _spectrum(statistics)
+    basis = directions / scale
+    return basis @ (statistics.score @ basis / np.maximum(amounts, NO_INFORMATION))
+
+
+def open_directions(statistics: Statistics) -> np.ndarray:
+    """Orthonormal columns that span the changes of coefficients on which the data has no view."""
+    amounts, directions, scale = _spectrum(statistics)
+    return np.linalg.qr(directions[:, amounts <= NO_INFORMATION] / scale).Q

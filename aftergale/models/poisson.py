@@ -7,9 +7,9 @@ shared coefficients leave the executors.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,8 @@ from aftergale.study import UNIT
 
 # Standard errors on either side of a 95% interval.
 Z_95 = 1.96
+# The statistics of this many models are held, and share their passes, at a time.
+MODELS_PER_BATCH = 32
 
 
 class Factor(NamedTuple):
@@ -82,6 +84,12 @@ class Design:
         starts = accumulate((factor.size for factor in self.factors), initial=len(self.covariates))
         return [(factor.level + start).cast("int") for factor, start in zip(self.factors, starts)]
 
+    def predictor(self, coefficients: np.ndarray) -> Column:
+        """The sum of a row's terms under some coefficients."""
+        terms = [value * float(slope) for value, slope in zip(self.covariates.values(), coefficients)]
+        terms += [F.get(F.lit(coefficients), place) for place in self.level_places()]
+        return sum(terms, F.lit(0.0))
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -110,18 +118,8 @@ class Fit:
         return float(np.exp(self.estimate.coefficients[place] + standard_errors * error))
 
     def relative_rate(self) -> Column:
-        """A row's death rate relative to its unit's level.
-
-        A covariate that the data leaves open may be on its way to infinity, and is reined in.
-        """
-        coefficients = self.estimate.coefficients
-        tamed = np.where(self.estimate.determined, coefficients, np.clip(coefficients, -1, 1))
-        predictor = F.lit(0.0)
-        for place, value in enumerate(self.design.covariates.values()):
-            predictor += value * float(tamed[place])
-        for place in self.design.level_places():
-            predictor += F.get(F.lit(coefficients), place)
-        return F.exp(predictor)
+        """A row's death rate relative to its unit's level."""
+        return F.exp(self.design.predictor(self.estimate.coefficients))
 
     def has_seen_levels(self) -> Column:
         """Whether each of a row's factor levels occurred among the fitted rows."""
@@ -133,8 +131,27 @@ class Fit:
 
 def fit_poisson(panel: DataFrame, design: Design) -> Fit:
     """Fit one model to unit-months with ``deaths`` and a positive ``population``."""
-    fits = fit_poisson_by(panel, design, F.lit("all"))
-    return fits.get("all") or empty_fit(design)
+    with staged(_packed(panel, design, F.lit("all"))) as units:
+        return _fit_together(units, design).get("all") or empty_fit(design)
+
+
+def fit_for_prediction(panel: DataFrame, design: Design) -> Fit:
+    """Like ``fit_poisson``, but without the covariates that the data leaves open.
+
+    Their coefficients may be on the way to infinity, which would wreck predictions for new rows.
+    They are dropped from the last one on, with a new fit each time, since of two covariates that
+    always go together one can stay.
+    """
+    while True:
+        fit = fit_poisson(panel, design)
+        undetermined = [name for name in design.covariates if not fit.determines(name)]
+        if not undetermined:
+            return fit
+        weights = fit.estimate.statistics.column_weights
+        constant = [name for name in undetermined if not weights[design.place(name)]]
+        dropped = constant or undetermined[-1:]
+        kept = {name: value for name, value in design.covariates.items() if name not in dropped}
+        design = replace(design, covariates=kept)
 
 
 def empty_fit(design: Design) -> Fit:
@@ -144,27 +161,36 @@ def empty_fit(design: Design) -> Fit:
     return Fit(design, Estimate(zeros, np.diag(zeros), zeros.astype(bool), nothing))
 
 
-def fit_poisson_by(panel: DataFrame, design: Design, model: Column) -> dict[str, Fit]:
-    """Fit a separate model for each of the few values of ``model``, in shared passes."""
+def fit_poisson_by(panel: DataFrame, design: Design, model: Column) -> Iterator[tuple[str, Fit]]:
+    """Fit a separate model for each value of ``model``, a batch of them at a time."""
+    with staged(_packed(panel, design, model)) as units:
+        names = (row.model for row in units.select("model").distinct().toLocalIterator())
+        for batch in batched(names, MODELS_PER_BATCH):
+            yield from _fit_together(units.where(F.col("model").isin(*batch)), design).items()
+
+
+def _packed(panel: DataFrame, design: Design, model: Column) -> DataFrame:
     row = [F.col("deaths"), F.log("population"), *design.covariates.values()]
-    packed = panel.groupBy(model.alias("model"), UNIT).agg(
-        pack([*row, *design.level_places()]).alias("rows")
-    )
-    with staged(packed.drop(UNIT)) as units:
-        searches = {
-            name: maximise(start, len(design.covariates))
-            for name, start in _evaluate(units, design, {}).items()
-        }
-        fits, statistics = {}, dict.fromkeys(searches)
-        while statistics:
-            trials = {}
-            for name, found in statistics.items():
-                try:
-                    trials[name] = searches[name].send(found)
-                except StopIteration as finished:
-                    fits[name] = Fit(design, finished.value)
-            unfinished = units.where(F.col("model").isin(list(trials)))
-            statistics = _evaluate(unfinished, design, trials) if trials else {}
+    units = panel.groupBy(model.alias("model"), UNIT)
+    return units.agg(pack([*row, *design.level_places()]).alias("rows")).drop(UNIT)
+
+
+def _fit_together(units: DataFrame, design: Design) -> dict[str, Fit]:
+    """Run the searches of several models in step, so that they share each pass over the units."""
+    searches = {
+        name: maximise(start, len(design.covariates))
+        for name, start in _evaluate(units, design, {}).items()
+    }
+    fits, statistics = {}, dict.fromkeys(searches)
+    while statistics:
+        trials = {}
+        for name, found in statistics.items():
+            try:
+                trials[name] = searches[name].send(found)
+            except StopIteration as finished:
+                fits[name] = Fit(design, finished.value)
+        unfinished = units.where(F.col("model").isin(list(trials)))
+        statistics = _evaluate(unfinished, design, trials) if trials else {}
     return fits
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftergale.functions.aggregates import mean, total
+from aftergale.functions.aggregates import mean, steady_mean, steady_total, total
 from aftergale.functions.dates import in_years, is_month
 from aftergale.functions.missing import is_finite_positive, nan_to_null
 from aftergale.functions.rates import OnZero, rate_per
@@ -55,6 +55,18 @@ def crude_rate(
     return inhabited.withColumn(f"cdr_{per}", _positive_base_rate(per))
 
 
+def top_units_by_year(deaths: DataFrame, years: range = STUDY_YEARS, k: int = 10) -> DataFrame:
+    """For each of ``years``, the codes with the ``k`` highest crude rates, ties kept and ranked."""
+    dated = deaths.where(F.isnotnull("adm2") & in_years("year", years))
+    mid_year = F.when(F.col("month") == MID_YEAR_MONTH, F.col("population"))
+    sums = dated.groupBy("year", "adm2").agg(
+        total("deaths").alias("total_deaths"), steady_total(mid_year).alias("mid_year_population")
+    )
+    rate = f"cdr_{RATE_BASE}"
+    rates = sums.where(F.col("mid_year_population") > 0).withColumn(rate, _positive_base_rate())
+    return top_k_with_ties(stage(rates), rate, k, within=["year"], rank="rate_rank")
+
+
 def regional_crude_rates(deaths: DataFrame) -> DataFrame:
     """Yearly deaths, crude rate and latest report per region, of a table or a stream."""
     sums = deaths.groupBy("region", "year").agg(
@@ -113,12 +125,12 @@ def mean_of_rates(
 ) -> DataFrame:
     """``avg_death_rate``: the mean of a group's row-level rates, not weighted by population."""
     rate = rate_per(count, population, per, on_zero)
-    return df.groupBy(*keys).agg(mean(rate).alias("avg_death_rate"))
+    return df.groupBy(*keys).agg(steady_mean(rate).alias("avg_death_rate"))
 
 
 def top_regions(region_rates: DataFrame, k: int = 10) -> DataFrame:
     """The regions with the ``k`` highest ``avg_death_rate``, ties kept, ranked and in bar order."""
-    leaders = top_k_with_ties(region_rates, "avg_death_rate", k, rank="rate_rank")
+    leaders = top_k_with_ties(stage(region_rates), "avg_death_rate", k, rank="rate_rank")
     return number_for_chart(leaders, "region", "avg_death_rate")
 
 

@@ -4,14 +4,14 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import StructField
 
-from aftergale.functions.aggregates import mean
+from aftergale.functions.aggregates import steady_mean
 from aftergale.functions.columns import exact_column
 from aftergale.functions.missing import is_missing
-
-# Floating sums depend on the order of addition, so ranks look at this many significant digits.
-RANKED_DIGITS = 12
+from aftergale.operators.joins import lookup_join
+from aftergale.operators.numbering import number_rows, unfold_row
+from aftergale.storage.scratch import stage
 
 
 def sort_rows(df: DataFrame, *keys: str, descending: Collection[str] = ()) -> DataFrame:
@@ -25,34 +25,32 @@ def top_k_with_ties(
 ) -> DataFrame:
     """Keep and rank the rows that fewer than ``k`` others of their group exceed.
 
-    Spark applies the limit in every task before it shuffles, so only leaders meet in the window.
+    The distinct values of the measure are ranked, and each row looks its rank up, so no number of
+    ties meets in one task. ``df`` is read twice: stage it if it is computed.
     """
-    ranked_by = df.withColumn("_measure", _comparable(df.schema[measure]))
-    ranking = Window.partitionBy(*within).orderBy(F.desc_nulls_last("_measure"))
-    ranked = ranked_by.withColumn(rank, F.rank().over(ranking))
-    return ranked.where(F.col(rank) <= k).drop("_measure")
+    measured, keys = df.withColumn("_measure", _known(df.schema[measure])), [*within, "_measure"]
+    highest_first = Window.partitionBy(*within).orderBy(F.desc_nulls_last("_measure"))
+    frequencies = measured.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    # Spark applies this limit in every task, so each sends at most k values of a group.
+    leading = frequencies.withColumn("_place", F.rank().over(highest_first)).where(F.col("_place") <= k)
+    higher = F.sum("_rows").over(highest_first) - F.col("_rows")
+    ranks = leading.select(*keys, (higher + 1).alias(rank)).where(F.col(rank) <= k)
+    ranked = lookup_join(measured, stage(ranks.withColumn(rank, F.col(rank).cast("int"))), keys)
+    return ranked.where(F.isnotnull(rank)).drop("_measure")
 
 
 def number_for_chart(bars: DataFrame, category: str, measure: str) -> DataFrame:
-    """Add ``chart_position`` to the few rows of a chart: by rising measure, then by category."""
-    order = Window.orderBy(
-        F.asc_nulls_last(_comparable(bars.schema[measure])), F.asc_nulls_last(category)
-    )
-    return bars.withColumn("chart_position", F.row_number().over(order))
+    """Add ``chart_position`` to the rows of a chart: by rising measure, then by category."""
+    value = _known(bars.schema[measure])
+    numbered = number_rows(bars, F.isnull(value), value, F.isnull(category), F.col(category))
+    return unfold_row(numbered, {"chart_position": (F.col("number") + 1).cast("int")})
 
 
 def order_categories(df: DataFrame, category: str, measure: str) -> DataFrame:
     """One row per category of a chart axis, with its mean measure and ``chart_position``."""
-    means = df.groupBy(category).agg(mean(measure).alias(measure))
+    means = df.groupBy(category).agg(steady_mean(measure).alias(measure))
     return number_for_chart(means, category, measure)
 
 
 def _known(field: StructField) -> Column:
     return F.when(~is_missing(field), exact_column(field.name))
-
-
-def _comparable(field: StructField) -> Column:
-    if not isinstance(field.dataType, DoubleType):
-        return _known(field)
-    rounded = F.format_string(f"%.{RANKED_DIGITS - 1}e", exact_column(field.name))
-    return F.when(~is_missing(field), rounded.try_cast("double"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftergale.functions.aggregates import distinct_sketch
+from aftergale.functions.aggregates import distinct_sketch, merged_estimate
 from aftergale.functions.wind import classify_bands
 from aftergale.operators.exposure import CATEGORY, KNOTS, TIME
 from aftergale.study import STORM_KNOTS, TYPHOON_KNOTS
@@ -78,8 +78,8 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     rolled = sketches.rollup("year", "month").agg(
         grain.alias("grain"),
         F.sum("record_count").alias("record_count"),
-        F.theta_sketch_estimate(F.theta_union_agg("storms")).alias("storm_estimate"),
-        F.theta_sketch_estimate(F.theta_union_agg("exposed_units")).alias("exposed_unit_estimate"),
+        merged_estimate("storms").alias("storm_estimate"),
+        merged_estimate("exposed_units").alias("exposed_unit_estimate"),
     )
     return rolled.select(
         "grain", "year", "month", "record_count", "storm_estimate", "exposed_unit_estimate"

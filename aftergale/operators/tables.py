@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aftergale.functions.columns import scatter
 from aftergale.functions.dates import utc_time, year_start
 from aftergale.functions.missing import is_missing
 from aftergale.study import STUDY_YEARS
@@ -53,20 +52,8 @@ def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(*(df.select(F.lit(name).alias(label), "*") for name, df in tables.items()))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give idle cores a share of a scan whose rows are costly to process.
-
-    Well-compressed input can make far fewer splits than there are cores. Larger input is left
-    alone. Rows are placed by ``keys``, or by their whole content.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, scatter(keys or scan.columns))
-
-
 def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a small table many partitions because the next step multiplies its rows.
+    """Give a small table many partitions because the next step multiplies its rows or work.
 
     Adaptive execution sizes partitions by what goes into them, and would merge these into a few.
     The count differs by one from the session's, or Spark would drop the request as already met.

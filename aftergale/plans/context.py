@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from aftergale.operators.exposure import classify_winds, clean_exposure
 from aftergale.operators.naming import clean_outcome, named_totals
 from aftergale.operators.panels import unit_month_panel
-from aftergale.operators.tables import spread
 from aftergale.operators.temperature import monthly_covariate, unit_temperatures
 from aftergale.sources.csv_tables import csv_sink, read_stored_csv
 from aftergale.sources.tables import Tables
@@ -42,7 +41,7 @@ class Study(Tables):
 
     def outcome(self) -> DataFrame:
         """Every death row with its unit's name, for jobs that need the rows one by one."""
-        return clean_outcome(spread(self.deaths, "adm2", "year"), self.gazetteer)
+        return clean_outcome(self.deaths, self.gazetteer)
 
     def code_totals(self) -> DataFrame:
         """Deaths per code with the unit's name, for jobs that need only totals or names."""

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftergale.functions.aggregates import total
+from aftergale.functions.aggregates import decimal_total, total
 from aftergale.functions.columns import as_column
 from aftergale.functions.rates import rate_per
 from aftergale.operators.exposure import CATEGORY, TIME
@@ -51,13 +51,13 @@ def mortality_report(study: Study, results: Results) -> DataFrame:
         total("population").alias("population"),
         F.count("deaths").alias("counted_rows"),
         total(row_rate).alias("rate_sum"),
+        decimal_total(row_rate).alias("exact_rate_sum"),
         F.count(row_rate).alias("rated_rows"),
     )
-    with staged(tallies) as cells:
+    with staged(tallies) as cells, staged(_regional_mean_rates(cells)) as regions:
         annual = annual_summary(cells)
         by_sex = reference_month_rate(cells, ("year", "sex"))
         seasons = cells.groupBy("month").agg(_mean_per_row("deaths", "counted_rows"))
-        regions = cells.groupBy("region").agg(_mean_per_row("rate_sum", "rated_rows"))
         figures = {
             "deaths_by_year": _points(annual, "total_deaths", period="year"),
             "crude_rate_by_year": _points(annual, "crude_death_rate", period="year"),
@@ -94,6 +94,14 @@ def _storm_figures(study: Study, results: Results) -> DataFrame:
         return _store_figures(results, STORM_REPORT, renamed)
 
 
+def _regional_mean_rates(cells: DataFrame) -> DataFrame:
+    """What ``steady_mean`` gives over each region's rows, from the sums of its cells."""
+    exact = F.when(F.bool_and(F.isnotnull("exact_rate_sum")), F.try_sum("exact_rate_sum"))
+    steady = F.try_divide(exact, F.sum("rated_rows")).cast("double")
+    mean = F.coalesce(steady, _mean_per_row("rate_sum", "rated_rows"))
+    return cells.groupBy("region").agg(mean.alias("mean"))
+
+
 def _mean_per_row(sums: str, rows: str) -> Column:
     return F.try_divide(F.sum(sums), F.sum(rows)).alias("mean")
 

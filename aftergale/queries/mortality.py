@@ -1,9 +1,8 @@
 """Death totals, rates and seasonal patterns, straight from the coded counts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aftergale.functions.dates import in_years, month_label
+from aftergale.functions.dates import month_label
 from aftergale.functions.rates import rate_per
 from aftergale.operators import mortality
 from aftergale.operators.ordering import order_categories, sort_rows, top_k_with_ties
@@ -181,11 +180,7 @@ CRUDE_RATES_BY_SEX_SQL = f"{DERIVED_TABLES_SQL} SELECT sex, year, {_CRUDE_RATE_S
 
 def top_units_by_year(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
     """For every study year, the ten codes with the highest crude death rate, ties kept."""
-    rates = unit_crude_rates(spark, data_dir).where(F.isnotnull("adm2") & in_years("year", years))
-    ranked = top_k_with_ties(rates, "cdr_1000", within=["year"], rank="rate_rank")
-    return ranked.select(
-        "year", "adm2", "total_deaths", "mid_year_population", "cdr_1000", "rate_rank"
-    )
+    return mortality.top_units_by_year(Tables(spark, data_dir).deaths, years)
 
 
 TOP_UNITS_BY_YEAR_SQL = f"""

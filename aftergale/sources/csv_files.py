@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from aftergale.functions.dates import parse_timestamp
 from aftergale.functions.text import parse_number
-from aftergale.operators.tables import spread
+from aftergale.operators.tables import before_fan_out
 from aftergale.sources.cells import from_text
 
 MISSING = "NA"
@@ -87,10 +87,13 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 
 def _records(split_files: DataFrame) -> DataFrame:
-    """One row per line with its ``record`` and raw ``fields``; null for a header or blank line."""
+    """One row per line with its ``record`` and raw ``fields``; null for a header or blank line.
+
+    The lines are dealt out first, so that one large file among small ones is parsed by all tasks.
+    """
     lines = split_files.select("*", F.posexplode_outer("lines").alias("record_position", "line"))
     return (
-        spread(lines.drop("lines"), "record_position")
+        before_fan_out(lines.drop("lines"), "file_name", "record_position")
         .withColumn("record", F.when(F.col("record_position") > 0, _content(F.col("line"))))
         .withColumn("fields", _split(F.col("record"), ",", _FIELD))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aftergale.operators.tables import spread
 from aftergale.sources.cells import CHUNK, CHUNK_ROWS, unpack_chunks
 from aftergale.sources.rds_format import RdsError, read_frame
 from aftergale.storage.scratch import stage
@@ -49,7 +48,7 @@ def rds_statuses(files: DataFrame) -> DataFrame:
 
 def _decode(files: DataFrame, wanted: list[str]) -> DataFrame:
     layout = pa.schema([*to_arrow_schema(files.drop("content").schema), *_STATUS, *CHUNK])
-    return spread(files, "file_name").mapInArrow(
+    return files.mapInArrow(
         partial(_decode_batches, wanted=wanted, layout=layout), from_arrow_schema(layout)
     )
 

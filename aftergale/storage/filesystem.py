@@ -27,7 +27,7 @@ def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
     """The file system and path through which a Python task reaches a ``qualified`` path."""
     scheme, colon, rest = qualified_path.partition(":")
     if not colon or "/" in scheme:
-        raise ValueError(f"{qualified_path} has no scheme, so each machine would read it its own way")
+        raise ValueError(f"{qualified_path} has no scheme, and may differ between machines")
     if scheme == "file":
         return LocalFileSystem(), "/" + rest.lstrip("/")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

@@ -126,10 +126,11 @@ def test_very_long_fields_and_records_are_read_whole(table):
 
 def test_one_large_file_is_parsed_by_many_tasks(table):
     content = "n,note\n" + "".join(f'{n},"a,b"\n' for n in range(1, 100_001))
-    records = csv_ingest(table(TABLES["wind_files"], ("f", content)), text_columns("n"))
+    files = table(TABLES["wind_files"], ("f", content), *((str(n), "n\n") for n in range(50)))
+    records = csv_ingest(files, text_columns("n"))
     loads = records.where("n = record_position").groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in loads) == 100_000
-    assert len(loads) == records.sparkSession.sparkContext.defaultParallelism
+    assert max(count for _, count in loads) < 100_000 / 8
 
 
 def test_type_guesses_consider_every_value(table):

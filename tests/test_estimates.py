@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftergale.operators.profiling import approx_string_cardinality
-from aftergale.operators.storms import roll_up_sketches
+from aftergale.operators.storms import monthly_storm_sketches, roll_up_sketches
 from aftergale.queries import exposure, mortality, quality
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -47,6 +47,18 @@ def test_storm_rollup(spark, folder, results):
     assert_rows(roll_up_sketches(spark.read.parquet(results.path("storm_sketches"))), rollup)
 
 
+def test_a_rollup_of_full_sketches_keeps_their_precision(spark):
+    ids = spark.range(48 * 30_000).selectExpr(
+        "id % 4 AS year",
+        "id div 4 % 12 AS month",
+        "50.0 AS vmax_sust_knots",
+        "concat('T', id) AS storm_id",
+        "concat('S', id) AS adm2_id",
+    )
+    for *_, count, storms, units in roll_up_sketches(monthly_storm_sketches(ids)).collect():
+        assert (storms, units) == pytest.approx((count, count), rel=0.025)
+
+
 def test_rate_quantiles(spark, folder):
     sql = """SELECT month, list_sort(list(deaths / population * 1000)) FROM death_counts
         WHERE month BETWEEN 1 AND 12 AND deaths >= 0 AND population > 0 AND isfinite(population)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from aftergale.models import likelihood
 from aftergale.models.likelihood import maximise, unit_statistics
 from aftergale.models.unit_rows import UnitRows
 
@@ -16,7 +17,7 @@ def fit_periods(rows, periods):
         return finished.value.coefficients
 
 
-@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("seed", range(8))
 def test_sparse_tables_of_wildly_different_rates_are_balanced(seed):
     random = np.random.default_rng(seed)
     for _ in range(300):
@@ -32,3 +33,10 @@ def test_sparse_tables_of_wildly_different_rates_are_balanced(seed):
         predictor = log_population + fit_periods(rows, periods)[period]
         expected = rows.sums(deaths)[unit] * np.exp(predictor - rows.log_sums(predictor)[unit])
         np.testing.assert_allclose(np.bincount(period, expected), np.bincount(period, deaths), 1e-7)
+
+
+def test_an_estimate_that_misses_its_equations_is_never_returned(monkeypatch):
+    monkeypatch.setattr(likelihood, "SCORE_TOLERANCE", -1.0)
+    values = np.array([[3, 0, 0], [5, 0, 1], [2, 1, 0], [9, 1, 1]], dtype=float)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_periods(UnitRows(values, np.array([0, 0, 1, 1]), np.array([0, 2])), 2)

@@ -6,6 +6,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from aftergale.operators import graph
 from aftergale.operators.graph import connected_components, resolve_chains
 from aftergale.operators.similarity import LONGEST_FOR_DELETIONS, similar_pairs
 from aftergale.queries.linkage import BOUNDARY_NAME_GAPS_SQL, alias_suggestions
@@ -30,7 +31,8 @@ def test_long_chains_loops_and_tails(table):
 
 
 @pytest.mark.parametrize("session", [{}, LARGE_DATA], ids=["few tasks", "many tasks"])
-def test_components_of_paths_hubs_and_loners(spark, table, session):
+def test_components_of_paths_hubs_and_loners(spark, table, monkeypatch, session):
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 10)
     shuffle = random.Random(3)
     path = pairwise(shuffle.sample([f"path {n}" for n in range(400)], 400))
     hub = [("hub", f"spoke {n}") for n in range(300)]

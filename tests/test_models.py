@@ -5,8 +5,9 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from aftergale.models import baseline, bootstrap, effects, forecast, hierarchical, per_unit
+from aftergale.models import baseline, bootstrap, effects, forecast, hierarchical, per_unit, poisson
 from aftergale.queries import models, panels
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL
 from aftergale.sources.schemas import TABLES
@@ -322,8 +323,33 @@ def test_hierarchical_model_gives_every_cell_ordered_limits(spark, folder):
     fitted = models.hierarchical_excess_model(spark, folder).toPandas()
     assert len(fitted) > 0
     assert not fitted.duplicated([UNIT, "sex", "age_group", "lag_months"]).any()
-    assert np.isfinite(fitted.select_dtypes("number")).all(axis=None)
-    assert fitted["excess_deaths"].between(fitted["excess_low"], fitted["excess_high"]).all()
+    months = unit_months(folder)
+    assert fitted["deaths"].sum() == months["deaths"][months[FLAGS].any(axis=1)].sum()
+    has_estimate = fitted["expected_deaths"].notna()
+    assert fitted.loc[~has_estimate, "expected_deaths":].isna().all(axis=None)
+    known = fitted[has_estimate]
+    assert len(known) > 0
+    assert np.isfinite(known.select_dtypes("number")).all(axis=None)
+    assert known["excess_deaths"].between(known["excess_low"], known["excess_high"]).all()
+
+
+def test_a_covariate_on_its_way_to_infinity_is_dropped_and_the_rest_refitted(spark):
+    rows = history(6, range(2010, 2014))
+    rows.loc[rows[FLAGS[3]] == 1, "deaths"] = 0
+    fit = poisson.fit_for_prediction(as_panel(spark, rows), effects.lag_design())
+    assert list(fit.design.covariates) == FLAGS[:3]
+    expected, _ = poisson_fit(rows, FLAGS[:3], ADJUSTMENTS)
+    assert fit.estimate.coefficients[:3] == pytest.approx(expected, abs=1e-6)
+
+
+def test_more_models_than_one_batch_holds_are_all_fitted(spark, monkeypatch):
+    monkeypatch.setattr(poisson, "MODELS_PER_BATCH", 2)
+    rows = history(3, range(2010, 2014))
+    design = poisson.Design({"struck": F.col(FLAGS[0])}, [poisson.season_factor()])
+    fits = dict(poisson.fit_poisson_by(as_panel(spark, rows), design, F.col(UNIT)))
+    for unit, own in rows.groupby(UNIT):
+        [expected], _ = poisson_fit(own, FLAGS[:1], ["month"])
+        assert np.log(fits[unit].ratio("struck")) == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize(

@@ -3,13 +3,21 @@
 from datetime import datetime
 
 import pytest
-
-from aftergale.operators.ordering import order_categories, sort_rows, top_k_with_ties
+from pyspark.sql import functions as F
+
+from aftergale.functions.aggregates import steady_mean, steady_total
+from aftergale.operators.ordering import (
+    number_for_chart,
+    order_categories,
+    sort_rows,
+    top_k_with_ties,
+)
 from aftergale.operators.profiling import missing_profile, string_cardinality
 from aftergale.operators.sets import common_keys, exclusive_keys
 from aftergale.operators.tables import fill_missing, filter_missing, filter_years, union_by_name
 from tests.support.compare import assert_rows
-from tests.support.inputs import NAN
+from tests.support.inputs import INF, NAN
+from tests.support.sessions import LARGE_DATA, settings
 
 INSIDE = ["2006-01-01 00:00:00", "2022-12-31 23:59:59"]
 OUTSIDE = ["2005-12-31 23:59:59", "2023-01-01 00:00:00"]
@@ -49,9 +57,41 @@ def test_top_k_keeps_ties_and_ranks_missing_last(table, k, ranks):
     assert sorted(row["rank"] for row in top_k_with_ties(values, "x", k).collect()) == ranks
 
 
-def test_rounding_error_does_not_break_a_tie(table):
-    values = table("x double", (0.1 + 0.2,), (0.3,), (0.2999999,))
-    assert top_k_with_ties(values, "x", 1).count() == 2
+def test_the_last_digits_decide_a_rank(table):
+    values = table("x double", (1.000000000001,), (1.0,))
+    assert_rows(top_k_with_ties(values, "x", 1), [(1.000000000001, 1)], tolerance=0)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_rounding_error_does_not_break_a_tie(table, partitions):
+    numbers = [1 / n for n in range(1, 60)]
+    groups = {"up": numbers, "down": numbers[::-1], "thrice": numbers * 3, "lower": numbers[1:]}
+    values = table("name string, x double", *((name, x) for name in groups for x in groups[name]))
+    means = values.repartition(partitions).groupBy("name").agg(steady_mean("x").alias("x"))
+    assert_rows(top_k_with_ties(means, "x", 1).select("name"), [("up",), ("down",), ("thrice",)])
+
+
+def test_steady_sums_take_values_of_any_size(table):
+    groups = [[0.1, 0.2, None, NAN], [9e13, 9e13], [1e300, 1.0], [3e-30, 1e-30], [INF, 1.0], [None]]
+    values = table("id int, x double", *((n, x) for n, group in enumerate(groups) for x in group))
+    sums = values.groupBy("id").agg(steady_total("x"), steady_mean("x")).orderBy("id").drop("id")
+    expected = [(0.3, 0.15), (1.8e14, 9e13), (1e300, 5e299), (4e-30, 2e-30), (INF, INF), (0.0, None)]
+    assert_rows(sums, expected, ordered=True, tolerance=0)
+
+
+def test_a_million_ties_stay_in_their_tasks(spark):
+    tied = spark.range(1_000_000, numPartitions=8).selectExpr("if(id = 5, 9, 3) AS x")
+    ranked = top_k_with_ties(tied, "x", 2).groupBy("rank", F.spark_partition_id()).count()
+    assert_rows(ranked.select("rank", "count"), [(1, 1), (2, 124_999), *[(2, 125_000)] * 7])
+
+
+def test_many_bars_are_numbered_by_many_tasks(spark):
+    bars = spark.range(10_000).selectExpr("id AS name", "1.5D AS x")
+    with settings(spark, LARGE_DATA):
+        numbered = number_for_chart(bars, "name", "x").where("chart_position = name + 1")
+        loads = [load for _, load in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 10_000
+    assert max(loads) < 10_000 / 2
 
 
 def test_categories_are_ordered_by_mean_then_name(table):
