@@ -28,15 +28,6 @@ def each_of(values: Iterable) -> Column:
     return F.explode(F.lit(list(values)))
 
 
-def scatter(names: Iterable[str]) -> Column:
-    """A number that spreads rows over tasks, and is the same when a lost task is run again.
-
-    It hashes the named columns and the row's input partition, so that even a mass of exact copies
-    is split up. A random number would depend on row order, which a retry need not repeat.
-    """
-    return F.xxhash64(F.spark_partition_id(), *map(exact_column, names))
-
-
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)

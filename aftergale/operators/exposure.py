@@ -25,6 +25,7 @@ from aftergale.functions.dates import (
 )
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.wind import classify_bands, convert_units
+from aftergale.operators.joins import Loads
 from aftergale.operators.lookups import attach_attributes
 from aftergale.operators.tables import before_fan_out, filter_years, union_by_name
 from aftergale.study import (
@@ -72,12 +73,11 @@ def classify_winds(winds: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
 
 
 def clean_exposure(
-    winds: DataFrame, boundaries: DataFrame, years: range = STUDY_YEARS
+    winds: DataFrame, boundaries: DataFrame, years: range = STUDY_YEARS, loads: Loads | None = None
 ) -> DataFrame:
     """Classify wind records, in a table or a stream, and key them by their boundary's name."""
-    named = attach_attributes(
-        classify_winds(winds, years), boundaries, {"adm2_id": "shape_id"}, {NAME: "shape_name"}
-    )
+    on, columns = {"adm2_id": "shape_id"}, {NAME: "shape_name"}
+    named = attach_attributes(classify_winds(winds, years), boundaries, on, columns, loads)
     return named.withColumn(UNIT, F.col(NAME))
 
 

@@ -6,20 +6,23 @@ hold a large share of all records, so a shuffled join has to split its hot keys.
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from aftergale.functions.columns import each_from, exact_column, scatter
-from aftergale.operators.tables import shuffle_partitions, stack_labelled
+from aftergale.functions.columns import each_from, exact_column
+from aftergale.operators.tables import shuffle_partitions, union_by_name
+from aftergale.storage.scratch import stage
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
-# A stream can't be counted in advance, so each of its keys is cut into this many pieces.
-STREAM_PIECES = 16
+
+# Gives a table of join keys with the ``row_count`` of records that each has. It is called only if
+# the records must be shuffled, and it steers where rows are joined, never what the join returns.
+Loads = Callable[[], DataFrame]
 
 _WORD_BYTES = 8
 _PIECES = "_pieces"
@@ -42,43 +45,51 @@ def join_on_keys(
     return joined.drop(*twins.values())
 
 
-def lookup_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    records: DataFrame, lookup: DataFrame, keys: Sequence[str], loads: Loads | None = None
+) -> DataFrame:
     """Left-join a lookup to a far larger, possibly skewed table or stream.
 
-    The lookup is measured first. If it fits the session's broadcast limit the records are not
-    shuffled at all; otherwise they are shuffled once, with their hot keys split.
+    The lookup is measured first, so stage it if it is costly. If it fits the session's broadcast
+    limit the records are not shuffled at all; otherwise they are shuffled once, with their hot
+    keys split.
     """
     if fits_broadcast(lookup):
         return join_on_keys(records, F.broadcast(lookup), keys)
-    return salted_join(records, lookup, keys)
-
-
-def salted_join(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join that spreads each hot key over several tasks, copying its lookup rows to each."""
-    position = scatter(records.columns)
-    if records.isStreaming:
-        records, lookup = (df.withColumn(_PIECES, F.lit(STREAM_PIECES)) for df in (records, lookup))
-    else:
-        hot = F.broadcast(hot_keys(records, lookup, keys))
-        records, lookup = (join_on_keys(df, hot, keys) for df in (records, lookup))
-    pieces = F.coalesce(_PIECES, F.lit(1)).cast("bigint")
-    salted = records.withColumn(_SALT, F.pmod(position, pieces)).drop(_PIECES)
+    return salted_join(records, lookup, keys, loads)
+
+
+def salted_join(
+    records: DataFrame, lookup: DataFrame, keys: Sequence[str], loads: Loads | None = None
+) -> DataFrame:
+    """Left join that spreads each hot key over several tasks, copying its lookup rows to each.
+
+    Without ``loads``, a table's keys are counted in one more pass, and no key of a stream counts as
+    hot. A record's piece follows from its input partition. That needs none of its columns, splits
+    even a mass of equal rows, and is the same when a lost task is run again.
+    """
+    if loads is None and records.isStreaming:
+        return join_on_keys(records, lookup, keys)
+    counts = loads() if loads else records.select(*keys, F.lit(1).alias("row_count"))
+    hot = F.broadcast(stage(hot_keys(counts, lookup, keys)))
+    records, lookup = (join_on_keys(df, hot, keys) for df in (records, lookup))
+    pieces = F.coalesce(_PIECES, F.lit(1)).cast("int")
+    salted = records.withColumn(_SALT, F.spark_partition_id() % pieces).drop(_PIECES)
     copies = lookup.withColumn(_SALT, each_from(0, pieces - 1)).drop(_PIECES)
     return join_on_keys(salted, copies, [*keys, _SALT]).drop(_SALT)
 
 
-def hot_keys(records: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(counts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that make more than one piece's worth of the joined rows, and their pieces.
 
     There are fewer such keys than pieces in all, a number that the session's shuffle partitions
     fix, so the result can be broadcast at any data size.
     """
-    partitions = shuffle_partitions(records.sparkSession)
-    sides = stack_labelled("_side", {"left": records.select(*keys), "right": lookup.select(*keys)})
-    left, right = (F.count_if(F.col("_side") == side) for side in ("left", "right"))
-    loads = sides.groupBy(*keys).agg(
-        left.alias("_records"), (left * F.greatest(right, F.lit(1.0))).alias("_rows")
-    )
+    partitions = shuffle_partitions(counts.sparkSession)
+    sides = union_by_name(counts.select(*keys, "row_count"), lookup.select(*keys))
+    records, matches = F.sum("row_count"), F.count_if(F.isnull("row_count"))
+    joined_rows = records * F.greatest(matches, F.lit(1.0))
+    loads = stage(sides.groupBy(*keys).agg(records.alias("_records"), joined_rows.alias("_rows")))
     share = F.try_divide("_rows", loads.agg(F.sum("_rows")).scalar())
     pieces = F.least(F.ceil(share * (partitions * PIECES_PER_PARTITION)), "_records")
     return loads.select(*keys, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.text import strip_prefix
-from aftergale.operators.joins import join_on_keys, lookup_join
+from aftergale.operators.joins import Loads, join_on_keys, lookup_join
 from aftergale.operators.tables import fill_missing
+from aftergale.storage.scratch import stage
 from aftergale.study import CODE, CODE_PREFIX, NAME, UNIT_MONTH
 
 
 def attach_attributes(
-    records: DataFrame, dimension: DataFrame, on: Mapping[str, str], columns: Mapping[str, str]
+    records: DataFrame,
+    dimension: DataFrame,
+    on: Mapping[str, str],
+    columns: Mapping[str, str],
+    loads: Loads | None = None,
 ) -> DataFrame:
     """Add attributes of a dimension table to every record; unmatched records get nulls.
 
@@ -20,7 +25,7 @@ def attach_attributes(
     to the dimension column that fills it.
     """
     wanted = [F.col(source).alias(name) for name, source in {**on, **columns}.items()]
-    return lookup_join(records, dimension.select(*wanted), list(on))
+    return lookup_join(records, dimension.select(*wanted), list(on), loads)
 
 
 def code_lookup(
@@ -60,9 +65,10 @@ def panel_join(
     measurements: DataFrame,
     keys: Sequence[str] = UNIT_MONTH,
     fill: float | None = None,
+    loads: Loads | None = None,
 ) -> DataFrame:
     """Give every record its unit-month's measurements, with ``fill`` for the missing ones."""
-    joined = lookup_join(records, measurements, keys)
+    joined = lookup_join(records, stage(measurements), keys, loads)
     if fill is None:
         return joined
     return fill_missing(joined, [name for name in measurements.columns if name not in keys], fill)

@@ -1,7 +1,8 @@
 """Turning the area codes of death counts into unit names."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from aftergale.functions.aggregates import distinct_count, total
 from aftergale.functions.columns import ColumnOrName
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.text import strip_prefix
-from aftergale.operators.joins import fits_broadcast, join_on_keys, lookup_join
+from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, lookup_join
 from aftergale.operators.lookups import patch_missing, recode_from_table
 from aftergale.operators.tables import union_by_name
 from aftergale.study import CODE, NAME, UNIT
 
 
-class Gazetteer(NamedTuple):
+@dataclass(frozen=True)
+class Gazetteer:
     """The three tables that name a code.
 
     ``register`` has ``correspondence_code`` and ``name``; ``overrides`` gives a ``manual_name`` to
@@ -27,54 +29,59 @@ class Gazetteer(NamedTuple):
     overrides: DataFrame
     aliases: DataFrame
 
+    @cached_property
+    def names(self) -> DataFrame:
+        """Every known code with its ``adm2_name`` and ``adm2_merge_key``, once per listing.
 
-def naming_table(gazetteer: Gazetteer) -> DataFrame:
-    """Every known code with its ``adm2_name`` and ``adm2_merge_key``, once per listing.
-
-    Resolving the three tables against each other first leaves a single join for the records.
-    """
-    listed = gazetteer.register.select(CODE, F.col("name").alias(NAME))
-    unlisted = join_on_keys(gazetteer.overrides.select(CODE), listed, [CODE], "left_anti")
-    named = patch_missing(union_by_name(listed, unlisted), gazetteer.overrides)
-    return recode_from_table(named, gazetteer.aliases, NAME, UNIT)
+        Resolving the three tables against each other, once, leaves a single join for the records.
+        """
+        listed = self.register.select(CODE, F.col("name").alias(NAME))
+        unlisted = join_on_keys(self.overrides.select(CODE), listed, [CODE], "left_anti")
+        named = patch_missing(union_by_name(listed, unlisted), self.overrides)
+        return stage(recode_from_table(named, self.aliases, NAME, UNIT))
 
 
-def with_names(rows: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def with_names(rows: DataFrame, gazetteer: Gazetteer, loads: Loads | None = None) -> DataFrame:
     """Add ``adm2_name`` and ``adm2_merge_key`` to every row of a table or stream with ``adm2``.
 
     A code that the register lists twice doubles its rows; ``lookup_fanout`` finds such codes.
+    ``loads`` are by ``adm2``.
     """
-    coded = rows.withColumn(CODE, strip_prefix("adm2"))
-    return lookup_join(coded, naming_table(gazetteer), [CODE]).drop(CODE)
+    bare_loads = loads and (lambda: _with_bare_code(loads()))
+    return lookup_join(_with_bare_code(rows), gazetteer.names, [CODE], bare_loads).drop(CODE)
 
 
-def clean_outcome(deaths: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def clean_outcome(deaths: DataFrame, gazetteer: Gazetteer, loads: Loads | None = None) -> DataFrame:
     """Every death row with its names, and with null in place of a NaN population."""
-    return with_names(deaths.withColumn("population", nan_to_null("population")), gazetteer)
+    return with_names(deaths.withColumn("population", nan_to_null("population")), gazetteer, loads)
 
 
 def name_summary(summary: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """``with_names`` for a table already aggregated by ``adm2``, in which no code can be hot."""
-    names = naming_table(gazetteer)
+    names = gazetteer.names
     if fits_broadcast(names):
         names = F.broadcast(names)
-    return join_on_keys(summary.withColumn(CODE, strip_prefix("adm2")), names, [CODE]).drop(CODE)
+    return join_on_keys(_with_bare_code(summary), names, [CODE]).drop(CODE)
+
+
+def code_totals(deaths: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Total ``deaths``, ``population`` and ``row_count`` per code and ``by``."""
+    return deaths.groupBy("adm2", *by).agg(
+        total("deaths").alias("deaths"),
+        total("population").alias("population"),
+        F.count("*").alias("row_count"),
+    )
 
 
 def named_totals(
     deaths: DataFrame, gazetteer: Gazetteer, by: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
-    """Total ``deaths``, ``population`` and ``row_count`` per code and ``by``, then name the codes.
+    """The ``code_totals`` with the names of their codes.
 
     Any sum over the result equals the same sum over ``clean_outcome``, but the rows of a busy
     code have been added up before anything is shuffled or joined.
     """
-    totals = deaths.groupBy("adm2", *by).agg(
-        total("deaths").alias("deaths"),
-        total("population").alias("population"),
-        F.count("*").alias("row_count"),
-    )
-    return name_summary(totals, gazetteer)
+    return name_summary(code_totals(deaths, by), gazetteer)
 
 
 def totals_by_unit(deaths: DataFrame, gazetteer: Gazetteer, by: Sequence[str]) -> DataFrame:
@@ -85,20 +92,20 @@ def totals_by_unit(deaths: DataFrame, gazetteer: Gazetteer, by: Sequence[str]) -
     )
 
 
-def unmatched_codes(deaths: DataFrame, register: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Bare codes that are unlisted or have a nameless listing, with their rows and override."""
+def unmatched_codes(totals: DataFrame, register: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The bare codes of ``code_totals`` that are unlisted or nameless, and their override."""
     listings = register.groupBy(CODE).agg(F.bool_and(F.isnotnull("name")).alias("named"))
-    unnamed = join_on_keys(_code_totals(deaths), listings.where("named"), [CODE], "left_anti")
+    unnamed = join_on_keys(_by_bare_code(totals), listings.where("named"), [CODE], "left_anti")
     return join_on_keys(unnamed, overrides, [CODE]).select(CODE, "death_rows", "manual_name")
 
 
-def lookup_fanout(deaths: DataFrame, register: DataFrame) -> DataFrame:
-    """Codes in use that are listed more than once, and the rows and deaths that naming adds."""
+def lookup_fanout(totals: DataFrame, register: DataFrame) -> DataFrame:
+    """The codes of ``code_totals`` with several listings, and the rows and deaths that these add."""
     listings = register.groupBy(CODE).agg(
         F.count("*").alias("listing_count"), distinct_count("name").alias("name_count")
     )
     copies = F.col("listing_count") - 1
-    return join_on_keys(listings.where(copies > 0), _code_totals(deaths), [CODE], "inner").select(
+    return join_on_keys(listings.where(copies > 0), _by_bare_code(totals), [CODE], "inner").select(
         CODE,
         "listing_count",
         "name_count",
@@ -108,7 +115,10 @@ def lookup_fanout(deaths: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def _code_totals(deaths: DataFrame) -> DataFrame:
-    return deaths.groupBy(strip_prefix("adm2").alias(CODE)).agg(
-        F.count("*").alias("death_rows"), total("deaths").alias("deaths")
-    )
+def _with_bare_code(df: DataFrame) -> DataFrame:
+    return df.withColumn(CODE, strip_prefix("adm2"))
+
+
+def _by_bare_code(totals: DataFrame) -> DataFrame:
+    sums = F.sum("row_count").alias("death_rows"), F.sum("deaths").alias("deaths")
+    return _with_bare_code(totals).groupBy(CODE).agg(*sums)

@@ -18,7 +18,7 @@ from aftergale.operators.exposure import (
     window_flag,
     window_label,
 )
-from aftergale.operators.joins import join_on_keys
+from aftergale.operators.joins import Loads, join_on_keys
 from aftergale.operators.lookups import panel_join
 from aftergale.operators.naming import Gazetteer, name_summary, named_totals, totals_by_unit
 from aftergale.operators.tables import fill_missing, union_by_name
@@ -31,13 +31,15 @@ PANEL_LAGS = (0, *LAGS)
 
 
 def exposure_outcome_panel(
-    exposure: DataFrame, outcome: DataFrame, basis: Basis = "rows"
+    exposure: DataFrame, outcome: DataFrame, basis: Basis = "rows", loads: Loads | None = None
 ) -> DataFrame:
     """Give each cleaned death row its unit-month's two flags, peak wind and storm count.
 
-    A month without wind records gets zeros. Rows are neither added nor lost.
+    A month without wind records gets zeros. Rows are neither added nor lost. ``loads`` by
+    unit-month spare a second pass over ``outcome``.
     """
-    return panel_join(outcome, exposure_windows(monthly_exposure(exposure), basis), fill=0)
+    windows = exposure_windows(monthly_exposure(exposure), basis)
+    return panel_join(outcome, windows, fill=0, loads=loads)
 
 
 def stratified_collapse(

@@ -21,9 +21,10 @@ def missing_profile(df: DataFrame) -> DataFrame:
     return _row_per_column(df, figures, "figures").select("column_name", "figures.*")
 
 
-def missing_count(df: DataFrame, column: str) -> DataFrame:
-    """One row with the number of rows in which ``column`` is null or NaN."""
-    return df.agg(F.count_if(is_missing(df.schema[column])).alias("missing_count"))
+def missing_count(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """One row with the number, or summed ``weight``, of rows in which ``column`` is null or NaN."""
+    missing = total(weight or F.lit(1), where=is_missing(df.schema[column]))
+    return df.agg(missing.alias("missing_count"))
 
 
 def string_cardinality(df: DataFrame) -> DataFrame:

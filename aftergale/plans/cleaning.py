@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import total
+from aftergale.operators import naming
 from aftergale.operators.linkage import EXPOSURE_ONLY, OUTCOME_ONLY, name_overlap
-from aftergale.operators.naming import unmatched_codes
-from aftergale.operators.profiling import missing_profile
+from aftergale.operators.profiling import missing_count, missing_profile
 from aftergale.operators.sets import BOTH
 from aftergale.operators.storms import frequency
 from aftergale.operators.tables import union_by_name
@@ -54,12 +54,14 @@ def clean_exposure(study: Study, results: Results) -> DataFrame:
 
 def clean_outcome(study: Study, results: Results) -> DataFrame:
     """Store the cleaned death rows and report the codes and rows that lack a name."""
-    unnamed_rows = total("row_count", where=F.isnull(NAME)).alias("unnamed_rows")
+    totals = stage(naming.code_totals(study.deaths))
+    named = naming.clean_outcome(study.deaths, study.gazetteer, lambda: totals)
+    unnamed_rows = missing_count(naming.name_summary(totals, study.gazetteer), NAME, "row_count")
     outcome, *_ = side_by_side(
         study.spark,
-        lambda: write_outcome(study, results),
-        lambda: _report_unnamed_codes(study, results),
-        lambda: results.report("unnamed_rows", study.code_totals().agg(unnamed_rows)),
+        lambda: results.store_csv(OUTCOME, named),
+        lambda: _report_unnamed_codes(totals, study, results),
+        lambda: results.report("unnamed_rows", unnamed_rows.toDF("unnamed_rows")),
     )
     return outcome
 
@@ -71,7 +73,7 @@ def cleaning_run(study: Study, results: Results) -> DataFrame:
         study.spark,
         lambda: stage(frequency(clean_exposure(study, results), NAME)),
         lambda: stage(frequency(write_outcome(study, results), NAME)),
-        lambda: _report_unnamed_codes(study, results),
+        lambda: _report_unnamed_codes(naming.code_totals(study.deaths), study, results),
     )
     overlap = name_overlap(outcome_names, exposure_names)
     side = F.col("side")
@@ -116,9 +118,9 @@ def validate_deaths(study: Study, results: Results) -> DataFrame:
     return quarantine
 
 
-def _report_unnamed_codes(study: Study, results: Results) -> DataFrame:
-    register, overrides, _ = study.gazetteer
-    return results.report("unnamed_codes", unmatched_codes(study.deaths, register, overrides))
+def _report_unnamed_codes(totals: DataFrame, study: Study, results: Results) -> DataFrame:
+    register, overrides = study.gazetteer.register, study.gazetteer.overrides
+    return results.report("unnamed_codes", naming.unmatched_codes(totals, register, overrides))
 
 
 def _measures(df: DataFrame, **aggregates: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aftergale.operators.exposure import classify_winds, clean_exposure
-from aftergale.operators.naming import clean_outcome, named_totals
+from aftergale.operators.naming import clean_outcome, code_totals, name_summary, named_totals
 from aftergale.operators.panels import unit_month_panel
 from aftergale.operators.temperature import monthly_covariate, unit_temperatures
 from aftergale.sources.csv_tables import csv_sink, read_stored_csv
 from aftergale.sources.tables import Tables
 from aftergale.storage.parquet import store_parquet
-from aftergale.storage.scratch import output_folder
+from aftergale.storage.scratch import output_folder, stage
 from aftergale.study import STUDY_YEARS
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,16 @@ class Study(Tables):
 
     def outcome(self) -> DataFrame:
         """Every death row with its unit's name, for jobs that need the rows one by one."""
-        return clean_outcome(self.deaths, self.gazetteer)
+        return clean_outcome(self.deaths, self.gazetteer, lambda: self.monthly_code_totals)
+
+    @cached_property
+    def monthly_code_totals(self) -> DataFrame:
+        """Deaths and rows per code and month: one pass that finds the hot keys of every join."""
+        return stage(code_totals(self.deaths, ("year", "month")))
+
+    def outcome_loads(self) -> DataFrame:
+        """How many rows of ``outcome`` each unit-month has."""
+        return name_summary(self.monthly_code_totals, self.gazetteer)
 
     def code_totals(self) -> DataFrame:
         """Deaths per code with the unit's name, for jobs that need only totals or names."""

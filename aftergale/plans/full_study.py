@@ -54,7 +54,7 @@ def _stages(study: Study, results: Results) -> list[dict[str, Job]]:
             ),
         },
         {
-            merging.PANEL: partial(merging.merge_cleaned, results),
+            merging.PANEL: partial(merging.merge_cleaned, results, study.outcome_loads),
             figures.TOTALS_MAP: map_job(figures.total_deaths_map),
             figures.RATE_MAP: map_job(figures.crude_rate_map),
         },

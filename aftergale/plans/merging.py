@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aftergale.operators.exposure import Basis
+from aftergale.operators.joins import Loads
 from aftergale.operators.lookups import panel_join
 from aftergale.operators.panels import (
     exposure_outcome_panel,
@@ -23,15 +24,15 @@ SEX_PANEL = "sex_stratified_panel"
 TEMPERATURE = "monthly_temperature"
 
 
-def merge_cleaned(results: Results) -> DataFrame:
+def merge_cleaned(results: Results, loads: Loads | None = None) -> DataFrame:
     """Store the main panel, made from the two stored results of the cleaning stage."""
-    panel = exposure_outcome_panel(stored_exposure(results), stored_outcome(results))
-    return results.store_csv(PANEL, panel)
+    cleaned = stored_exposure(results), stored_outcome(results)
+    return results.store_csv(PANEL, exposure_outcome_panel(*cleaned, loads=loads))
 
 
 def merge_raw(study: Study, results: Results, basis: Basis = "rows") -> DataFrame:
     """Store the main panel on either lag basis, cleaning the input tables on the way."""
-    panel = exposure_outcome_panel(study.exposure(), study.outcome(), basis)
+    panel = exposure_outcome_panel(study.exposure(), study.outcome(), basis, study.outcome_loads)
     return results.store_csv(PANEL if basis == "rows" else CALENDAR_PANEL, panel)
 
 
@@ -57,6 +58,9 @@ def monthly_temperature(daily: DataFrame, results: Results, years: Sequence[int]
     return results.store(TEMPERATURE, monthly_covariate(daily, years))
 
 
-def add_temperature(results: Results, temperatures: DataFrame) -> DataFrame:
+def add_temperature(
+    results: Results, temperatures: DataFrame, loads: Loads | None = None
+) -> DataFrame:
     """Extend the stored main panel by one temperature per unit-month, null if there is none."""
-    return results.store("panel_with_temperature", panel_join(stored_panel(results), temperatures))
+    extended = panel_join(stored_panel(results), temperatures, loads=loads)
+    return results.store("panel_with_temperature", extended)

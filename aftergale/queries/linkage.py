@@ -22,8 +22,8 @@ FROM death_counts GROUP BY code
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the death codes that the register leaves unnamed, and the override for each, if any."""
     study = Study(spark, data_dir)
-    register, overrides, _ = study.gazetteer
-    return naming.unmatched_codes(study.deaths, register, overrides)
+    register, overrides = study.read("area_codes"), study.read("name_overrides")
+    return naming.unmatched_codes(naming.code_totals(study.deaths), register, overrides)
 
 
 UNMATCHED_CODES_SQL = f"""
@@ -38,7 +38,7 @@ WHERE c.name IS NULL
 def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find codes listed more than once, and the rows and deaths that naming them multiplies."""
     study = Study(spark, data_dir)
-    return naming.lookup_fanout(study.deaths, study.gazetteer.register)
+    return naming.lookup_fanout(naming.code_totals(study.deaths), study.read("area_codes"))
 
 
 LOOKUP_FANOUT_AUDIT_SQL = f"""
@@ -174,7 +174,7 @@ FROM death_counts LEFT JOIN area_codes
 def patched_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code in use with its listed names, overrides filling in where there is none."""
     study = Study(spark, data_dir)
-    register, overrides, _ = study.gazetteer
+    register, overrides = study.read("area_codes"), study.read("name_overrides")
     codes = study.deaths.select("adm2").distinct().withColumn(CODE, strip_prefix("adm2"))
     return lookups.patch_missing(lookups.code_lookup(codes, register), overrides)
 

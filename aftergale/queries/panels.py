@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from aftergale.operators import panels
 from aftergale.operators.exposure import monthly_exposure
 from aftergale.operators.lookups import panel_join
-from aftergale.operators.naming import named_totals, with_names
+from aftergale.operators.naming import named_totals
 from aftergale.plans import cleaning, merging
 from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL
-from aftergale.storage.scratch import stage
 from aftergale.study import LAGS, STUDY_YEARS, UNIT_MONTH
 
 
@@ -23,7 +22,7 @@ def exposure_outcome_panel(
         lambda: cleaning.write_outcome(study, results),
         lambda: cleaning.write_exposure(study, results),
     )
-    return merging.merge_cleaned(results)
+    return merging.merge_cleaned(results, study.outcome_loads)
 
 
 EXPOSURE_OUTCOME_PANEL_SQL = f"{DERIVED_TABLES_SQL} SELECT * FROM panel"
@@ -63,10 +62,8 @@ def panel_with_temperature(
 ) -> DataFrame:
     """Store the main panel, then extend it by each unit-month's mean temperature."""
     study, results = Study(spark, data_dir, years), Results(spark, output_dir)
-    _, temperatures = side_by_side(
-        spark, lambda: merging.merge_raw(study, results), lambda: stage(study.unit_temperatures())
-    )
-    return merging.add_temperature(results, temperatures)
+    merging.merge_raw(study, results)
+    return merging.add_temperature(results, study.unit_temperatures(), study.outcome_loads)
 
 
 PANEL_WITH_TEMPERATURE_SQL = f"""{DERIVED_TABLES_SQL}
@@ -126,9 +123,8 @@ def same_month_exposure(
 ) -> DataFrame:
     """Give each death count the exposure, peak wind and storms of its own month, or zeros."""
     study = Study(spark, data_dir, years)
-    named = with_names(study.deaths.select("adm2", "year", "month", "deaths"), study.gazetteer)
-    counts = named.select(*UNIT_MONTH, "deaths")
-    return panel_join(counts, monthly_exposure(study.exposure()), fill=0)
+    counts = study.outcome().select(*UNIT_MONTH, "deaths")
+    return panel_join(counts, monthly_exposure(study.exposure()), fill=0, loads=study.outcome_loads)
 
 
 SAME_MONTH_EXPOSURE_SQL = f"""{DERIVED_TABLES_SQL}

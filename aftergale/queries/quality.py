@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftergale.operators import profiling, validation
 from aftergale.operators.exposure import TIME
-from aftergale.operators.naming import with_names
+from aftergale.operators.naming import named_totals
 from aftergale.operators.tables import filter_years, stack_labelled
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL
 from aftergale.sources.tables import Tables
@@ -35,7 +35,7 @@ MISSING_PROFILE_SQL = " UNION ALL ".join(
 def unnamed_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the death rows that neither the register nor an override can name."""
     tables = Tables(spark, data_dir)
-    return profiling.missing_count(with_names(tables.deaths.select("adm2"), tables.gazetteer), NAME)
+    return profiling.missing_count(named_totals(tables.deaths, tables.gazetteer), NAME, "row_count")
 
 
 UNNAMED_ROW_COUNT_SQL = f"""{DERIVED_TABLES_SQL}

@@ -112,7 +112,7 @@ TEMPERATURE_SERIES_SQL = "SELECT DISTINCT id_2, name_2 FROM daily_temperature"
 
 def all_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's names and the hand-given ones in a single list."""
-    register, overrides, _ = Tables(spark, data_dir).gazetteer
+    register, overrides = map(Tables(spark, data_dir).read, ("area_codes", "name_overrides"))
     return union_by_name(
         register.select("name", CODE, "geographic_level"),
         overrides.withColumnRenamed("manual_name", "name"),

@@ -23,8 +23,8 @@ def stream_clean_exposure(
 ) -> DataFrame:
     """Clean and key newly arrived wind records, appending them to the cleaned table."""
     tables, path = Tables(spark, data_dir), Results(spark, output_dir).path("live_exposure")
-    job = clean_exposure_job(tables.stream("storm_winds"), tables.boundaries, path, years)
-    return job.catch_up()
+    winds, loads = tables.stream("storm_winds"), tables.recent_loads("storm_winds", "adm2_id")
+    return clean_exposure_job(winds, tables.boundaries, path, years, loads).catch_up()
 
 
 STREAM_CLEAN_EXPOSURE_SQL = cleaning.CLEAN_EXPOSURE_SQL
@@ -35,8 +35,8 @@ def stream_monthly_exposure(
 ) -> DataFrame:
     """Bring monthly exposure and its trailing flags up to date with newly arrived wind records."""
     tables, path = Tables(spark, data_dir), Results(spark, output_dir).path("live_monthly_exposure")
-    job = monthly_exposure_job(tables.stream("storm_winds"), tables.boundaries, path, years)
-    return job.catch_up()
+    winds, loads = tables.stream("storm_winds"), tables.recent_loads("storm_winds", "adm2_id")
+    return monthly_exposure_job(winds, tables.boundaries, path, years, loads).catch_up()
 
 
 STREAM_MONTHLY_EXPOSURE_SQL = exposure.TRAILING_EXPOSURE_SQL
@@ -102,6 +102,8 @@ def stream_deaths_after_exposure(
         tables.boundaries,
         Results(spark, output_dir).path("live_deaths_after_exposure"),
         years,
+        tables.recent_loads("death_counts", "adm2"),
+        tables.recent_loads("storm_winds", "adm2_id"),
     )
     return job.catch_up()
 

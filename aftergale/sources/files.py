@@ -27,6 +27,12 @@ def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
     return _listing(spark, paths).select(F.col("path").alias("file_name"), "content")
 
 
+def newest_files(spark: SparkSession, paths: Paths, count: int) -> list[str]:
+    """The paths of the ``count`` files that were changed last."""
+    newest = _listing(spark, paths).orderBy(F.desc("modificationTime"), "path").limit(count)
+    return [row.path for row in newest.select("path").collect()]
+
+
 def fingerprint(spark: SparkSession, paths: Paths) -> str:
     """A text that changes when a file is added, removed or rewritten. No content is read."""
     state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -1,10 +1,15 @@
 """The folder of Parquet tables that the jobs start from."""
 
+from functools import cached_property
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aftergale.errors import InputError
+from aftergale.operators.joins import Loads
 from aftergale.operators.naming import Gazetteer
+from aftergale.sources.files import newest_files
 from aftergale.sources.schemas import TABLES
 from aftergale.storage import filesystem
 
@@ -12,6 +17,8 @@ GAZETTEER_TABLES = ("area_codes", "name_overrides", "name_aliases")
 
 # A backlog is worked off in batches of about this much input, each committed on its own.
 STREAM_BATCH_BYTES = 64 * 1024**3
+# A stream's hot keys are measured on this many of its newest files.
+LOAD_FILES = 256
 
 
 class Tables:
@@ -20,45 +27,53 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A whole table."""
-        try:
-            return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
-        except AnalysisException as error:
-            raise InputError(self._absence(name)) from error
+        """A whole table. If it or one of its declared columns is absent, that is an error."""
+        self.require(name)
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that are in it or arrive later."""
-        if not filesystem.exists(self.spark, self.path(name)):
-            raise InputError(self._absence(name))
+        awaits_first_file = filesystem.total_bytes(self.spark, self.path(name)) == 0
+        if not awaits_first_file:
+            self.require(name)
         reader = self.spark.readStream.schema(TABLES[name])
         # A stream accepts a single file only if it is named by a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         # By default Spark would skip a file that is copied in with an old modification time.
         return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
 
+    def recent_loads(self, name: str, key: str) -> Loads:
+        """Counts a table's newest records by ``key``, as a forecast of its stream's hot keys."""
+
+        def count() -> DataFrame:
+            paths = newest_files(self.spark, self.path(name), LOAD_FILES)
+            recent = self.spark.read.schema(TABLES[name]).parquet(*paths)
+            return recent.groupBy(key).agg(F.count("*").alias("row_count"))
+
+        return count
+
     def require(self, *names: str) -> None:
         """Raise one error that lists every absent table and column among ``names``.
 
         A declared schema alone would turn an absent column into nulls without a word.
         """
-        problems = [problem for name in names if (problem := self._problem(name))]
-        if problems:
+        unchecked = [name for name in names if name not in self._checked]
+        if problems := list(filter(None, map(self._problem, unchecked))):
             raise InputError("; ".join(problems))
-
-    def _absence(self, name: str) -> str:
-        return f"table {name} is absent from {self.folder}"
+        self._checked.update(names)
 
     def _problem(self, name: str) -> str | None:
         try:
             found = {column.lower() for column in self.spark.read.parquet(self.path(name)).columns}
         except AnalysisException:
-            return self._absence(name)
+            return f"table {name} is absent from {self.folder}"
         absent = [column for column in TABLES[name].names if column not in found]
         return f"table {name} lacks the columns {', '.join(absent)}" if absent else None
 
@@ -82,7 +97,7 @@ class Tables:
         """Unit outlines with their id and name."""
         return self.read("boundaries")
 
-    @property
+    @cached_property
     def gazetteer(self) -> Gazetteer:
         """The register, overrides and aliases that name an area code."""
         return Gazetteer(*map(self.read, GAZETTEER_TABLES))

@@ -9,7 +9,7 @@ from aftergale.functions.aggregates import strict
 from aftergale.functions.columns import each_of, flag
 from aftergale.functions.wind import convert_units
 from aftergale.operators.exposure import EXPOSED, KNOTS, clean_exposure, trailing_exposure
-from aftergale.operators.joins import join_on_keys
+from aftergale.operators.joins import Loads, join_on_keys
 from aftergale.operators.tables import union_by_name
 from aftergale.storage.scratch import staged
 from aftergale.storage.versioned import Change, VersionedTable
@@ -23,10 +23,14 @@ _MONTHLY_EXPOSURE = """adm2_merge_key string, year int, month int, cyclone_expos
 
 
 def clean_exposure_job(
-    winds: DataFrame, boundaries: DataFrame, path: str, years: range = STUDY_YEARS
+    winds: DataFrame,
+    boundaries: DataFrame,
+    path: str,
+    years: range = STUDY_YEARS,
+    wind_loads: Loads | None = None,
 ) -> StreamJob:
     """Clean and key each arriving record and append it to the table at ``path``."""
-    return append_to_files(clean_exposure(winds, boundaries, years), path)
+    return append_to_files(clean_exposure(winds, boundaries, years, wind_loads), path)
 
 
 def alerts_job(winds: DataFrame, path: str) -> StreamJob:
@@ -42,7 +46,11 @@ def alerts_job(winds: DataFrame, path: str) -> StreamJob:
 
 
 def monthly_exposure_job(
-    winds: DataFrame, boundaries: DataFrame, path: str, years: range = STUDY_YEARS
+    winds: DataFrame,
+    boundaries: DataFrame,
+    path: str,
+    years: range = STUDY_YEARS,
+    wind_loads: Loads | None = None,
 ) -> StreamJob:
     """Keep each recorded unit-month's exposure, peak, storm count and trailing flags current.
 
@@ -51,7 +59,7 @@ def monthly_exposure_job(
     """
     table = VersionedTable(winds.sparkSession, path, _MONTHLY_EXPOSURE)
     visits = track_groups(
-        clean_exposure(winds, boundaries, years),
+        clean_exposure(winds, boundaries, years, wind_loads),
         (*UNIT_MONTH, "storm_id"),
         flag(F.max(KNOTS) >= STORM_KNOTS).alias(EXPOSED),
         strict(F.max, KNOTS).alias("max_wind_knots"),

@@ -7,6 +7,7 @@ from aftergale.functions.aggregates import total
 from aftergale.functions.columns import each_from
 from aftergale.functions.dates import in_years, is_month, month_index, month_parts
 from aftergale.operators.exposure import KNOTS, clean_exposure
+from aftergale.operators.joins import Loads
 from aftergale.operators.mortality import regional_crude_rates
 from aftergale.operators.naming import Gazetteer, with_names
 from aftergale.operators.tables import union_by_name
@@ -26,6 +27,8 @@ def deaths_after_exposure_job(
     boundaries: DataFrame,
     path: str,
     years: range = STUDY_YEARS,
+    death_loads: Loads | None = None,
+    wind_loads: Loads | None = None,
 ) -> StreamJob:
     """Track the deaths of each unit in the month of an exposure and the month after.
 
@@ -35,9 +38,9 @@ def deaths_after_exposure_job(
     """
     reachable_years = range(years[0], years[-1] + 2)
     dated = deaths.where(in_years("year", reachable_years) & is_month())
-    reports = with_names(dated.select("adm2", "year", "month", "deaths"), gazetteer)
+    reports = with_names(dated.select("adm2", "year", "month", "deaths"), gazetteer, death_loads)
     hits = (
-        clean_exposure(winds, boundaries, years)
+        clean_exposure(winds, boundaries, years, wind_loads)
         .where(F.col(KNOTS) >= STORM_KNOTS)
         .withColumn("index", each_from(month_index(), month_index() + 1))
         .withColumns(month_parts("index"))

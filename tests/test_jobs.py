@@ -7,7 +7,7 @@ import pytest
 
 from aftergale.errors import InputError
 from aftergale.plans import merging
-from aftergale.queries import cleaning, exposure, maps, temperature
+from aftergale.queries import cleaning, exposure, maps, temperature, updates
 from aftergale.queries.catalogue import all_queries
 from aftergale.queries.linkage import BOUNDARY_NAME_GAPS_SQL, UNMATCHED_CODES_SQL
 from tests.support.compare import assert_matches_sql, rows_of, run_sql, sql_form, stored_csv_rows
@@ -67,6 +67,14 @@ def test_absent_inputs_are_named_before_anything_is_written(spark, tmp_path, res
     assert not Path(results.folder).exists()
 
 
+@pytest.mark.parametrize("query", [exposure.monthly_exposure, updates.stream_exposure_alerts])
+def test_an_absent_column_is_not_taken_for_missing_values(spark, tmp_path, query):
+    winds = arrow_table("storm_winds", []).drop_columns("vmax_sust")
+    pq.write_table(winds, tmp_path / "storm_winds.parquet")
+    with pytest.raises(InputError, match="lacks the columns vmax_sust"):
+        query(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("job", [temperature.monthly_temperature, cleaning.study_run])
 def test_years_without_temperatures_are_named(spark, odd_dir, results, job):
     with pytest.raises(InputError, match=r"\[2003, 2004\]"):

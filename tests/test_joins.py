@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aftergale.functions.columns import scatter
 from aftergale.operators.joins import (
     PIECES_PER_PARTITION,
     broadcast_limit,
@@ -19,6 +18,10 @@ from tests.support.sessions import LARGE_DATA, plan_of, settings
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
+def counted(records):
+    return records.withColumn("row_count", F.lit(1))
+
+
 @pytest.mark.parametrize("join", [join_on_keys, lookup_join, salted_join])
 def test_nulls_match_and_repeated_keys_multiply(table, join):
     records = table("id int, key string", (1, "a"), (2, None), (3, "z"), (4, ""), (1, "a"))
@@ -47,23 +50,25 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot_key, columns):
 
 
 def test_a_retry_in_another_row_order_salts_every_row_alike(spark):
-    rows = spark.range(100, numPartitions=4)
+    rows = spark.range(100, numPartitions=4).withColumn("key", F.lit(0))
     orders = (rows.sortWithinPartitions(order) for order in (F.asc("id"), F.desc("id")))
-    assert_rows(*(df.withColumn("salt", scatter(["id"])) for df in orders))
+    with settings(spark, LARGE_DATA):
+        joins = [salted_join(df, spark.range(1).toDF("key"), ["key"]) for df in orders]
+        assert_rows(*(df.select("id", F.spark_partition_id()) for df in joins))
 
 
 def test_hot_keys_are_few_however_many_keys_there_are(spark):
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     for key_count, expected in [(pieces - 1, pieces - 1), (pieces, 0), (10 * pieces, 0)]:
         records = spark.range(100 * key_count).select(F.floor(F.col("id") / 100).alias("key"))
-        assert hot_keys(records, records.distinct(), ["key"]).count() == expected
+        assert hot_keys(counted(records), records.distinct(), ["key"]).count() == expected
 
 
 def test_a_key_is_hot_by_the_rows_that_it_makes(spark):
     def keys(rows, rows_per_key):
         return spark.range(rows).select(F.floor(F.col("id") / rows_per_key).alias("key"))
 
-    assert_rows(hot_keys(keys(5000, 10), keys(500, 500), ["key"]), [(0, 10)])
+    assert_rows(hot_keys(counted(keys(5000, 10)), keys(500, 500), ["key"]), [(0, 10)])
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark):
