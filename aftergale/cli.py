@@ -11,11 +11,7 @@ from pyspark.sql import SparkSession
 
 from aftergale.errors import InputError
 from aftergale.plans.context import Results, Study
-from aftergale.plans.incremental import (
-    RefreshedSexPanel,
-    load_temperature_years,
-    upsert_death_reports,
-)
+from aftergale.plans.incremental import apply_delivery, load_temperature_years
 from aftergale.plans.ingest import RawSources, import_sources
 from aftergale.queries.catalogue import all_queries
 from aftergale.session import build_session
@@ -66,11 +62,8 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    delivery, results = Tables(spark, arguments.records), Results(spark, arguments.output)
-    delivery.require("death_counts", "storm_winds")
-    upsert_death_reports(results, {arguments.name: delivery.deaths})
-    panel = RefreshedSexPanel(Study(spark, arguments.input, arguments.years), results)
-    panel.merge(arguments.name, delivery.deaths, delivery.winds)
+    study, results = Study(spark, arguments.input, arguments.years), Results(spark, arguments.output)
+    apply_delivery(study, results, arguments.name, Tables(spark, arguments.records)).show()
 
 
 def _load_temperature(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,8 +1,8 @@
 """Stored tables that take in further deliveries without being rebuilt.
 
-Each delivery rewrites only the years that it can affect and becomes visible in one step, together
-with the note that it has been applied. Offering all deliveries again therefore resumes with the
-first unfinished one.
+Each delivery rewrites only the years and unit buckets that it can affect. It becomes visible in one
+step, together with the note that it has been applied. Offering all deliveries again therefore
+resumes with the first unfinished one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,10 +18,14 @@ from aftergale.operators.tables import union_by_name
 from aftergale.operators.temperature import SERIES, monthly_mean, of_files
 from aftergale.operators.validation import latest_reports
 from aftergale.plans.context import Results, Study, side_by_side
+from aftergale.sources.tables import Tables
 from aftergale.storage.scratch import stage
 from aftergale.storage.versioned import Change, VersionedTable
 from aftergale.study import UNIT, UNIT_MONTH
 
+# The input tables are replayed as what had arrived before this year, in it, and later.
+CUT_OFF_YEAR = 2022
+
 _CURRENT_DEATHS = """adm2 string, office_id bigint, year int, month int, sex string,
     age_group string, deaths bigint, population double, received_at timestamp_ntz"""
 _FILE_TEMPERATURES = """file_year int, id_2 string, year int, month int,
@@ -31,7 +35,7 @@ _SEX_SUMS = """adm2_merge_key string, year int, month int, sex string, cyclone_e
     deaths bigint, population_sum double, row_count bigint"""
 
 
-def deliveries_around(records: DataFrame, year: int) -> dict[str, DataFrame]:
+def deliveries_around(records: DataFrame, year: int = CUT_OFF_YEAR) -> dict[str, DataFrame]:
     """Split records into those received before ``year`` or at an unknown time, in it, and later."""
     received, start, end = F.col("received_at"), year_start(year), year_start(year + 1)
     return {
@@ -43,7 +47,8 @@ def deliveries_around(records: DataFrame, year: int) -> dict[str, DataFrame]:
 
 def upsert_death_reports(results: Results, deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """Apply named deliveries to the table of each cell's latest report, and return that table."""
-    table = VersionedTable(results.spark, results.path("current_death_counts"), _CURRENT_DEATHS)
+    path = results.path("current_death_counts")
+    table = VersionedTable(results.spark, path, _CURRENT_DEATHS, unit="adm2")
     for name, reports in deliveries.items():
         if not table.has_applied(Change(name)):
             touched = table.partitions_touched_by(reports)
@@ -54,9 +59,8 @@ def upsert_death_reports(results: Results, deliveries: Mapping[str, DataFrame])
 
 def load_temperature_years(results: Results, daily: DataFrame, years: Sequence[int]) -> DataFrame:
     """Replace what the files of ``years`` gave the stored monthly means, and return all means."""
-    table = VersionedTable(
-        results.spark, results.path("temperature_by_file"), _FILE_TEMPERATURES, F.col("file_year")
-    )
+    path = results.path("temperature_by_file")
+    table = VersionedTable(results.spark, path, _FILE_TEMPERATURES, year=F.col("file_year"))
     table.replace(monthly_mean(of_files(daily, years), ("file_year", SERIES)), years)
     return table.read()
 
@@ -64,14 +68,29 @@ def load_temperature_years(results: Results, daily: DataFrame, years: Sequence[i
 class RefreshedSexPanel:
     """The sex-stratified panel, stored with the sums and exposure history that a merge needs.
 
-    ``study`` supplies the lookups and the years; the records come with each delivery.
+    ``study`` supplies the lookups, the years and the records that the panel starts from. A panel
+    that was stored with other lookups, years or ``cut_off`` raises ``InputError``.
     """
 
-    def __init__(self, study: Study, results: Results):
-        self._study = study
+    def __init__(self, study: Study, results: Results, cut_off: int = CUT_OFF_YEAR):
+        self._study, self._cut_off = study, cut_off
+        lookups = study.gazetteer.names, study.boundaries.select("shape_id", "shape_name")
+        definition = {
+            "study years": f"{study.years[0]}-{study.years[-1]}",
+            "cut-off dates": str(cut_off),
+            "lookups": " ".join(map(_content_hash, lookups)),
+        }
         folder = results.path("refreshed_sex_panel")
-        self._months = VersionedTable(results.spark, f"{folder}/recorded_months", _RECORDED_MONTHS)
-        self._cells = VersionedTable(results.spark, f"{folder}/cells", _SEX_SUMS)
+        self._months, self._cells = (
+            VersionedTable(results.spark, f"{folder}/{name}", schema, UNIT, definition=definition)
+            for name, schema in (("recorded_months", _RECORDED_MONTHS), ("cells", _SEX_SUMS))
+        )
+
+    def merge_input(self) -> None:
+        """Merge the study's own records, in the order of their arrival, unless that is done."""
+        winds = deliveries_around(self._study.winds, self._cut_off)
+        for name, deaths in deliveries_around(self._study.deaths, self._cut_off).items():
+            self.merge(name, deaths, winds[name])
 
     def read(self) -> DataFrame:
         """The panel over all deliveries that are fully merged."""
@@ -103,15 +122,35 @@ class RefreshedSexPanel:
 
     def _merge_cells(self, months: DataFrame, sums: DataFrame, change: Change) -> None:
         # A late wind record changes the flag of its unit's next recorded month, in any later year.
-        first_windy_year = months.agg(F.min("year")).first()[0] or float("inf")
-        touched = self._cells.partitions_touched_by(sums) | {
-            year for year in self._cells.partitions() if year >= first_windy_year
-        }
-        units = union_by_name(months, sums).select(UNIT).distinct()
+        touched = self._cells.partitions_touched_by(sums)
+        touched |= self._cells.histories_of(months, onwards=True)
+        delivered = union_by_name(months, sums)
+        units = delivered.select(UNIT).distinct()
         stored = self._cells.read(touched)
+        recorded = self._months.read(self._months.histories_of(delivered))
         affected, history = (
-            join_on_keys(df, units, [UNIT], "left_semi") for df in (stored, self._months.read())
+            join_on_keys(df, units, [UNIT], "left_semi") for df in (stored, recorded)
         )
         recomputed = with_windows(add_sex_sums(union_by_name(affected, sums)), history)
         unaffected = join_on_keys(stored, units, [UNIT], "left_anti")
         self._cells.replace(union_by_name(unaffected, recomputed), touched, change)
+
+
+def apply_delivery(study: Study, results: Results, name: str, delivery: Tables) -> DataFrame:
+    """Merge a folder of late records into the current deaths and the panel; return the panel.
+
+    Both tables are first given the study's own records if they lack them, so neither can end up
+    holding the delivery alone.
+    """
+    delivery.require("death_counts", "storm_winds")
+    panel, label = RefreshedSexPanel(study, results), f"delivery {name}"
+    panel.merge_input()
+    upsert_death_reports(results, deliveries_around(study.deaths) | {label: delivery.deaths})
+    panel.merge(label, delivery.deaths, delivery.winds)
+    return panel.read()
+
+
+def _content_hash(df: DataFrame) -> str:
+    """A text that changes with a table's rows, but not with their order or files."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*df.columns)))
+    return str(df.agg(F.sum(row_hash.cast("decimal(38, 0)"))).first()[0])

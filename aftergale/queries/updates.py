@@ -120,14 +120,16 @@ WHERE month BETWEEN 1 AND 12 AND peak_knots >= 34 GROUP BY ALL
 
 
 def panel_late_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: range = STUDY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: range = STUDY_YEARS,
+    cut_off: int = incremental.CUT_OFF_YEAR,
 ) -> DataFrame:
-    """Store the sex panel as known before the last study year, then merge in later arrivals."""
-    study = Study(spark, data_dir, years)
-    panel = incremental.RefreshedSexPanel(study, Results(spark, output_dir))
-    winds = incremental.deliveries_around(study.winds, years[-1])
-    for name, deaths in incremental.deliveries_around(study.deaths, years[-1]).items():
-        panel.merge(name, deaths, winds[name])
+    """Store the sex panel as known before the year ``cut_off``, then merge in later arrivals."""
+    study, results = Study(spark, data_dir, years), Results(spark, output_dir)
+    panel = incremental.RefreshedSexPanel(study, results, cut_off)
+    panel.merge_input()
     return panel.read()
 
 
@@ -135,10 +137,13 @@ PANEL_LATE_REFRESH_SQL = panels.SEX_STRATIFIED_PANEL_SQL
 
 
 def death_reports_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: range = STUDY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_off: int = incremental.CUT_OFF_YEAR,
 ) -> DataFrame:
     """Maintain the current count of every cell, a later report replacing an earlier one."""
-    deliveries = incremental.deliveries_around(Tables(spark, data_dir).deaths, years[-1])
+    deliveries = incremental.deliveries_around(Tables(spark, data_dir).deaths, cut_off)
     return incremental.upsert_death_reports(Results(spark, output_dir), deliveries)
 
 

@@ -4,22 +4,31 @@ Overwriting partitions in place would show readers a half-merged table, and lose
 died midway. A change here writes its partitions to a new folder and then publishes one small
 manifest that names the current folder of every partition and the changes applied so far. A table
 has one writer at a time.
+
+A partition is one year of one hash bucket of the units, so a change to the latest month of all
+units and a change to the whole history of one unit both leave most of the table alone.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aftergale.errors import InputError
 from aftergale.operators.joins import join_on_keys
-from aftergale.operators.tables import literal_table
+from aftergale.operators.tables import literal_table, shuffle_partitions
 from aftergale.storage import filesystem
 from aftergale.storage.filesystem import OwnFolder
 
+# A new table gets one bucket for this many of the session's shuffle partitions, and keeps them.
+PARTITIONS_PER_BUCKET = 32
+FEWEST_BUCKETS = 2
+
 _PARTITION = "partition"
 
 
@@ -40,24 +49,41 @@ class _Manifest:
     version: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
+    buckets: int = 1
+    definition: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A table at ``path``, split by the integer expression ``partition`` (by default the year)."""
+    """A table at ``path``, split by ``year`` and by the hash of the column ``unit``, if any.
+
+    ``definition`` names what the rows were derived with. It is stored with them, and a table that
+    was built with another one is refused, since merging into it would mix the two.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        partition: Column | None = None,
+        unit: str | None = None,
+        year: Column | None = None,
+        definition: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = year_partition() if partition is None else partition
         self._own_folders: list[OwnFolder] = []
         self._newest = _Manifest()
+        self._definition = dict(definition or {})
+
+        stored = self._manifest()
+        changed = [key for key, value in self._definition.items() if stored.definition.get(key) != value]
+        if stored.version and changed:
+            raise InputError(f"{path} was built with other {' and '.join(changed)}; use a new folder")
+        fitting = max(FEWEST_BUCKETS, shuffle_partitions(spark) // PARTITIONS_PER_BUCKET)
+        self._buckets = fitting if unit and not stored.version else stored.buckets
+        bucket = F.pmod(F.xxhash64(unit), self._buckets) if unit else 0
+        self._partition = (year_partition() if year is None else year) * self._buckets + bucket
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The last published version, or some of its partitions."""
@@ -76,10 +102,18 @@ class VersionedTable:
 
     def partitions_touched_by(self, rows: DataFrame) -> set[int]:
         """The stored partitions into which any of ``rows`` would fall."""
-        stored = self.partitions()
-        if not stored:
-            return set()
-        return stored & set(rows.agg(F.collect_set(self._partition)).first()[0])
+        return self.partitions() & self._partitions_of(rows)
+
+    def histories_of(self, rows: DataFrame, onwards: bool = False) -> set[int]:
+        """The stored partitions of the rows' buckets: of all years, or from theirs ``onwards``."""
+        latest_first = sorted(self._partitions_of(rows), reverse=True)
+        earliest = {partition % self._buckets: partition for partition in latest_first}
+        return {
+            partition
+            for partition in self.partitions()
+            if (first := earliest.get(partition % self._buckets)) is not None
+            and (partition >= first or not onwards)
+        }
 
     def has_applied(self, change: Change) -> bool:
         """Whether the published version already contains a change."""
@@ -99,8 +133,20 @@ class VersionedTable:
         self.replace(kept.unionByName(rows), touched, change)
 
     def append(self, rows: DataFrame, change: Change) -> None:
-        """Add ``rows`` to a table that only ever grows; each change is a partition of its own."""
-        self._commit(rows.withColumn(_PARTITION, F.lit(change.number)), (), change)
+        """Add ``rows`` to a table that only ever grows, whose partitions are merged batches.
+
+        Partition n holds 2**n changes, and they combine like the digits of a counter. The number of
+        folders, and of times that a row is rewritten, is thus the logarithm of the changes.
+        """
+        stored = self.partitions()
+        free = next(partition for partition in count() if partition not in stored)
+        merged = rows.select(*self.schema.names).union(self.read(range(free)))
+        self._commit(merged.hint("rebalance").withColumn(_PARTITION, F.lit(free)), range(free), change)
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        if not self.partitions():
+            return set()
+        return set(rows.agg(F.collect_set(self._partition)).first()[0])
 
     def _commit(self, placed: DataFrame, cleared: Collection[int], change: Change | None) -> None:
         previous = self._manifest()
@@ -116,7 +162,9 @@ class VersionedTable:
             if name.startswith(f"{_PARTITION}=")
         }
         applied = previous.applied | ({change.source: change.number} if change else {})
-        current = _Manifest(previous.version + 1, kept | written, applied)
+        current = _Manifest(
+            previous.version + 1, kept | written, applied, self._buckets, self._definition
+        )
         filesystem.publish_text(
             self.spark, self._manifest_path(current.version), json.dumps(asdict(current))
         )

@@ -57,7 +57,7 @@ def monthly_exposure_job(
     Spark's state tracks each storm's visit to a unit-month, so a storm is counted once without any
     month having to hold the set of its storms.
     """
-    table = VersionedTable(winds.sparkSession, path, _MONTHLY_EXPOSURE)
+    table = VersionedTable(winds.sparkSession, path, _MONTHLY_EXPOSURE, UNIT)
     visits = track_groups(
         clean_exposure(winds, boundaries, years, wind_loads),
         (*UNIT_MONTH, "storm_id"),
@@ -69,7 +69,8 @@ def monthly_exposure_job(
 
 def _revise_months(table: VersionedTable, visits: DataFrame, change: Change) -> None:
     """Fold changed visits into their months, and redo the flags along those units' histories."""
-    history = join_on_keys(table.read(), visits.select(UNIT).distinct(), [UNIT], "left_semi")
+    buckets = table.read(table.histories_of(visits))
+    history = join_on_keys(buckets, visits.select(UNIT).distinct(), [UNIT], "left_semi")
     additions = visits.withColumn("storm_count", flag(F.col("is_new")))
     months = (
         union_by_name(history, additions)

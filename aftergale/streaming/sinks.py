@@ -63,8 +63,8 @@ def apply_updates(
 
 
 def upsert_to_table(updates: DataFrame, path: str, keys: Sequence[str]) -> StreamJob:
-    """Keep a streaming aggregate in a table, rewriting only the years that a batch changes."""
-    table = VersionedTable(updates.sparkSession, path, updates.schema)
+    """Keep a streaming aggregate in a table, split by its first key and by year."""
+    table = VersionedTable(updates.sparkSession, path, updates.schema, unit=keys[0])
     return apply_updates(updates, table, lambda rows, change: table.upsert(rows, keys, change))
 
 

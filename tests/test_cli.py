@@ -83,11 +83,16 @@ def test_an_import_replaces_only_what_it_is_given_and_can_read(spark, tmp_path,
     assert_rows(tables.gazetteer.register.select("name"), [("Elsewhere",)])
 
 
-def test_a_delivery_is_applied_once(spark, odd_dir, results):
-    options = [f"--records={odd_dir}", f"--input={odd_dir}", f"--output={results.folder}"]
+def test_a_delivery_is_added_once_to_the_whole_input(spark, tmp_path, odd_dir, results):
+    rows = odd_rows()
+    late = {name: rows[name][:30] for name in ("death_counts", "storm_winds")}
+    earlier = write_tables(tmp_path / "input", **rows | {name: rows[name][30:] for name in late})
+    records = write_tables(tmp_path / "late", **late)
+    options = [f"--input={earlier}", f"--output={results.folder}"]
     for _ in range(2):
-        assert main(["deliver", "everything", *options], spark) == 0
-    panel = RefreshedSexPanel(Study(spark, odd_dir), results).read()
+        assert main(["deliver", "before 2022", f"--records={records}", *options], spark) == 0
+    assert main(["run", "panel_late_refresh", *options], spark) == 0
+    panel = RefreshedSexPanel(Study(spark, earlier), results).read()
     assert_matches_sql(panel, updates.PANEL_LATE_REFRESH_SQL, odd_dir)
     assert_matches_sql(upsert_death_reports(results, {}), updates.DEATH_REPORTS_UPSERT_SQL, odd_dir)
 

@@ -1,9 +1,11 @@
 """Deliveries can be repeated, reordered and interrupted."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from aftergale.errors import InputError
 from aftergale.plans.context import Study
 from aftergale.plans.incremental import (
     RefreshedSexPanel,
@@ -14,10 +16,10 @@ from aftergale.plans.incremental import (
 from aftergale.queries import updates
 from aftergale.sources.schemas import DEATH_COUNTS, STORM_WINDS, TABLES
 from aftergale.sources.tables import Tables
-from aftergale.storage import filesystem
+from aftergale.storage import filesystem, versioned
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import crashing
-from tests.support.inputs import listing, report, wind, write_tables
+from tests.support.inputs import deliver, listing, report, wind, write_tables
 
 
 def test_death_deliveries_in_reverse_and_twice(spark, odd_dir, results):
@@ -83,6 +85,36 @@ def test_a_half_merged_delivery_is_hidden_and_then_finished(merge):
     assert_rows(merge("late", *late), [("Alder", 2012, 7, 1, 5, 1000.0)])
 
 
+def test_a_panel_is_not_continued_under_other_definitions(spark, tmp_path, results):
+    folder = write_tables(tmp_path / "input", death_counts=[report("PH1", 2012, 7, 4)])
+
+    def refresh(**options):
+        return updates.panel_late_refresh(spark, folder, results.folder, **options).select("deaths")
+
+    refresh()
+    with pytest.raises(InputError, match="other study years"):
+        refresh(years=range(2006, 2022))
+    with pytest.raises(InputError, match="other cut-off"):
+        refresh(cut_off=2021)
+    assert_rows(refresh(), [(4,)])
+    deliver(folder, "area_codes", [listing("1", "Alder")])
+    with pytest.raises(InputError, match="other lookups"):
+        refresh()
+
+
+def test_a_delivery_for_one_unit_opens_only_its_bucket(merge, results, monkeypatch):
+    monkeypatch.setattr(versioned, "FEWEST_BUCKETS", 101)
+    merge("birch", [report("PH2", 2012, 7, 3)], [wind("T", "B", "2012-07-01", 5.0)])
+    of_birch = {file: file.read_bytes() for file in Path(results.folder).rglob("part-*.parquet")}
+    for file in of_birch:
+        file.write_bytes(b"spoilt for this test, so that reading it would fail")
+    merge("alder", [report("PH1", 2012, 7, 4)])
+    merge("storm", winds=[wind("T", "A", "2012-07-01", 40.0)])
+    for file, content in of_birch.items():
+        file.write_bytes(content)
+    assert_rows(merge("storm"), [("Alder", 2012, 7, 1, 4, 1000.0), ("Birch", 2012, 7, 0, 3, 1000.0)])
+
+
 def test_loading_a_year_replaces_that_year_alone_or_nothing(table, results):
     def load(years, *readings):
         rows = [("G", "Alder", day, t2m, int(day[:4])) for day, t2m in readings]

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -70,6 +71,25 @@ def test_a_writer_removes_only_superseded_data_of_its_own(spark, table, stored):
     assert len(remaining - earlier_run) == 2
 
 
+def test_appended_batches_are_merged_into_few_folders(spark, table, tmp_path):
+    log = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for number in range(12):
+        log.append(table(SCHEMA, ("a", 2010, number)), Change("feed", number))
+        assert len(log.partitions()) == (number + 1).bit_count()
+    assert_rows(log.read(), [("a", 2010, number) for number in range(12)])
+    assert len(list(tmp_path.glob("data-*"))) == 4
+
+
+def test_tasks_reach_only_qualified_paths(spark, tmp_path):
+    _, path = filesystem.arrow_location(filesystem.qualified(spark, f"{tmp_path}/a b%20"))
+    assert path == f"{tmp_path}/a b%20"
+    with pytest.raises(ValueError, match="no scheme"):
+        filesystem.arrow_location("/scratch")
+    with patch.object(filesystem, "FileSystem") as stores:
+        filesystem.arrow_location("s3a://made-up/a b")
+    stores.from_uri.assert_called_once_with("s3://made-up/a%20b")
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "version.json")
     filesystem.publish_text(spark, path, "first")
