@@ -1,18 +1,20 @@
 """An exact edit-distance join that compares only texts with a signature in common.
 
 Two texts within distance d can be made equal by deleting up to d characters from each, so those
-remainders serve as signatures. A prefix that many names share does not make them collide. Their
-number grows with a power of the length, so longer texts use another exact rule: of d + 1 pieces
-of one text, at least one stands unchanged, and nearly in place, in the other.
+remainders serve as signatures. The next deletion can always be made where the two first differ. A
+text is therefore cut only at the few places where it forks from a text of the other side. That
+holds at any length, and no shared prefix or suffix makes unrelated texts collide.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.columns import each_from
-from aftergale.operators.tables import before_fan_out
+from aftergale.operators.joins import lookup_join
+from aftergale.operators.tables import before_fan_out, stack_labelled
+from aftergale.storage.scratch import stage
 
-LONGEST_FOR_DELETIONS = 100
+_SIDES = ("left", "right")
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
@@ -20,42 +22,37 @@ def similar_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
 
     Both tables have the single column ``text``.
     """
-    left, right = (before_fan_out(texts.distinct(), "text") for texts in (left, right))
-    length = F.length("text")
-    left_signatures = _deletions(
-        left.where(length <= LONGEST_FOR_DELETIONS), max_distance
-    ).unionByName(_pieces(left, max_distance + 1, slack=0))
-    right_signatures = _deletions(
-        right.where(length <= LONGEST_FOR_DELETIONS + max_distance), max_distance
-    ).unionByName(_pieces(right, max_distance + 1, slack=max_distance))
-
-    # Spark would estimate the signatures to be as small as the texts, and broadcast them.
-    candidates = left_signatures.toDF("left_text", "signature").join(
-        right_signatures.toDF("right_text", "signature").hint("merge"), "signature"
-    )
-    distance = F.levenshtein("left_text", "right_text", max_distance).alias("distance")
-    pairs = candidates.select("left_text", "right_text", distance)
+    distance = F.levenshtein("left_text", "right_text", max_distance)
+    pairs = candidate_pairs(left, right, max_distance).withColumn("distance", distance)
     return pairs.where(F.col("distance") >= 0).distinct()
 
 
-def _deletions(texts: DataFrame, count: int) -> DataFrame:
-    """Signatures of all remainders; cuts run left to right, and one past the end cuts nothing."""
-    remainders = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
-    for _ in range(count):
-        cuts = remainders.withColumn("cut", each_from(F.col("cut"), F.length("rest") + 1))
-        remainders = cuts.withColumn("rest", F.overlay("rest", F.lit(""), "cut", 1))
-    return remainders.select("text", F.xxhash64("rest").alias("signature"))
-
-
-def _pieces(texts: DataFrame, count: int, slack: int) -> DataFrame:
-    """Signatures of the pieces that a long text of about this size would have, at about here."""
-    length, size, piece = F.length("text"), F.col("size"), F.col("piece")
-    placed = (
-        texts.withColumn("size", each_from(length - slack, length + slack))
-        .where(size > LONGEST_FOR_DELETIONS)
-        .withColumn("piece", each_from(0, count - 1))
-        .withColumn("shift", each_from(-slack, slack))
+def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """A ``left_text`` and a ``right_text`` for each signature that the two share."""
+    remainders = stack_labelled("side", dict(zip(_SIDES, (left, right)))).withColumn("rest", F.col("text"))
+    for _ in range(max_distance):
+        remainders = stage(remainders.union(_cut_at_forks(remainders)).distinct())
+    left_signatures, right_signatures = (
+        remainders.where(F.col("side") == side).select(F.col("text").alias(f"{side}_text"), "rest")
+        for side in _SIDES
+    )
+    return lookup_join(left_signatures, right_signatures, ["rest"]).drop("rest").dropna()
+
+
+def _cut_at_forks(remainders: DataFrame) -> DataFrame:
+    """Each remainder less one character, after each prefix that both sides have and that forks."""
+    texts = before_fan_out(remainders.select("side", "rest").distinct(), "rest")
+    prefixes = texts.withColumn("cut", each_from(1, F.length("rest") + 1)).select(
+        "side",
+        "cut",
+        F.xxhash64("rest").alias("rest_hash"),
+        F.xxhash64(F.left("rest", F.col("cut") - 1)).alias("prefix"),
+        F.substring("rest", F.col("cut"), 1).alias("next"),
+    )
+    varied = [F.min(name) != F.max(name) for name in (F.col("side") == "left", F.xxhash64("next"))]
+    forks = prefixes.groupBy("prefix").agg((varied[0] & varied[1]).alias("forks")).where("forks")
+    cuts = lookup_join(prefixes, stage(forks), ["prefix"]).where("forks")
+    shortened = remainders.withColumn("rest_hash", F.xxhash64("rest")).join(
+        cuts.select("side", "rest_hash", "cut").hint("merge"), ["side", "rest_hash"]
     )
-    width = F.floor(size / count).cast("int")
-    content = F.substring("text", piece * width + F.col("shift") + 1, width)
-    return placed.select("text", F.xxhash64(size, piece, content).alias("signature"))
+    return shortened.select("side", "text", F.overlay("rest", F.lit(""), "cut", 1).alias("rest"))

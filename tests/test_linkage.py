@@ -2,13 +2,14 @@
 
 import random
 from itertools import pairwise, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from aftergale.operators import graph
 from aftergale.operators.graph import connected_components, resolve_chains
-from aftergale.operators.similarity import LONGEST_FOR_DELETIONS, similar_pairs
+from aftergale.operators.similarity import candidate_pairs, similar_pairs
 from aftergale.queries.linkage import BOUNDARY_NAME_GAPS_SQL, alias_suggestions
 from tests.support.brute_force import components, edit_distance
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -55,7 +56,7 @@ def test_similar_pairs_are_complete_at_every_length(table, max_distance):
             text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randrange(2) :]
         return text
 
-    lengths = [0, 1, 2, 5, 12, *range(LONGEST_FOR_DELETIONS - 1, LONGEST_FOR_DELETIONS + 4), 150]
+    lengths = [0, 1, 2, 5, 12, *range(99, 104), 150]
     seeds = ["".join(draw.choices(letters, k=length)) for length in lengths]
     left, right = ({edited(seed) for seed in seeds * 6} for _ in range(2))
     expected = [
@@ -68,6 +69,17 @@ def test_similar_pairs_are_complete_at_every_length(table, max_distance):
     assert_rows(similar_pairs(*sides, max_distance), expected)
 
 
+def test_shared_and_repetitive_parts_do_not_multiply_the_candidates(table):
+    draw = random.Random(0)
+    prefix, suffix = "Autonomous Municipality of the Greater Province " * 2, " (Not a Province)"
+    left, right = (
+        [(prefix + "".join(draw.choices(ascii_lowercase, k=9)) + suffix,) for _ in range(500)]
+        for _ in range(2)
+    )
+    sides = table("text string", *left, ("a" * 100,)), table("text string", *right, ("a" * 99,))
+    assert 1 <= candidate_pairs(*sides, max_distance=2).count() < 10
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_alias_suggestions(spark, request, tables):
     folder = request.getfixturevalue(tables)
