@@ -8,6 +8,12 @@ from aftergale.functions.columns import ColumnOrName, as_column, exact_column
 
 _DAY = r"\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}"
+# The groups are the day, the time of day, and the sign, hours and minutes of the zone's offset.
+_TIME = (
+    r"\A(\d{4}[-/]\d\d?[-/]\d\d?)"
+    r"(?:[ T](\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)"
+    r"(?: ?(?:Z|UTC|([+-])([01]\d)(?::?([0-5]\d))?))?)?\z"
+)
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -17,6 +23,18 @@ def parse_date(text: ColumnOrName) -> Column:
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
+    """Read a date, with or without a time of day and a zone, as UTC; anything else is null.
+
+    Accepted are ``2010-07-01``, ``2010/7/1 06:15``, ``2010-07-01T06:15:30.5+08:00`` and the like.
+    Absent parts are 0, no zone means UTC, and microseconds are kept.
+    """
+    day, clock, sign, hours, minutes = (F.regexp_extract(text, _TIME, part) for part in range(1, 6))
+    local = F.concat_ws(" ", F.translate(day, "/", "-"), clock).try_cast("timestamp_ntz")
+    hours, minutes = (F.concat(sign, F.lit("0"), part).cast("int") for part in (hours, minutes))
+    return F.timestamp_add("MINUTE", -(60 * hours + minutes), local)
+
+
+def parse_strict_timestamp(text: ColumnOrName) -> Column:
     """Read ``2010-07-01 06:00:00`` or ``2010-07-01T06:00:00Z``; anything else is null."""
     text = as_column(text)
     well_formed = text.rlike(rf"\A{_DAY}(?: {_CLOCK}|T{_CLOCK}Z)\z")

@@ -4,6 +4,8 @@ The decoders of binary formats do as little as possible in Python: they hand ove
 in which every cell is either text or a number, and Spark does the rest.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +35,17 @@ CHUNK = pa.schema(
     }
 )
 
+TimeReader = Callable[[Column], Column]
+
 _SECONDS_TO_YEAR_10000 = 253_402_300_800
 
 
-def from_text(text: Column, kind: DataType) -> Column:
+def from_text(text: Column, kind: DataType, read_time: TimeReader = parse_timestamp) -> Column:
     """Read text as ``kind``; null if it is not a value of that type."""
     if isinstance(kind, DateType):
         return parse_date(text)
     if isinstance(kind, TimestampNTZType):
-        return parse_timestamp(text)
+        return read_time(text)
     if isinstance(kind, IntegralType):
         return F.coalesce(text.try_cast(kind), from_number(parse_number(text), kind))
     if isinstance(kind, NumericType):

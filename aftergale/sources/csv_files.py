@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aftergale.functions.dates import parse_timestamp
+from aftergale.functions.dates import parse_strict_timestamp
 from aftergale.functions.text import parse_number
 from aftergale.operators.tables import before_fan_out
-from aftergale.sources.cells import from_text
+from aftergale.sources.cells import TimeReader, from_text
 
 MISSING = "NA"
 
@@ -25,19 +25,21 @@ def unless_missing(text: Column) -> Column:
     return F.when(~text.isin("", MISSING), text)
 
 
-def guessed_type(text: Column) -> Column:
+def guessed_type(text: Column, read_time: TimeReader = parse_strict_timestamp) -> Column:
     """Aggregate a column's values into 'empty', 'double', 'timestamp' or 'string'."""
     is_number = (F.isnotnull(parse_number(text)) | (text == "NaN")) & ~text.rlike(r"\A0\d")
     filled = F.count(text)
     return (
         F.when(filled == 0, "empty")
         .when(F.count_if(is_number) == filled, "double")
-        .when(F.count(parse_timestamp(text)) == filled, "timestamp")
+        .when(F.count(read_time(text)) == filled, "timestamp")
         .otherwise("string")
     )
 
 
-def csv_ingest(files: DataFrame, schema: StructType) -> DataFrame:
+def csv_ingest(
+    files: DataFrame, schema: StructType, read_time: TimeReader = parse_strict_timestamp
+) -> DataFrame:
     """One typed row per record, with the columns of ``schema`` found by each file's own header.
 
     No record is dropped. ``problem`` says if it had a wrong number of fields or a value that could
@@ -53,7 +55,7 @@ def csv_ingest(files: DataFrame, schema: StructType) -> DataFrame:
         text, value = f"_text_{index}", field.name.lower()
         texts[text] = _unquoted(F.get("fields", F.col("places")[index]))
         filled = unless_missing(F.col(text))
-        values[value] = from_text(filled, field.dataType)
+        values[value] = from_text(filled, field.dataType, read_time)
         problems.append(F.when(F.isnull(value) & (filled != "NaN"), f"unreadable {field.name}"))
 
     records = _records(layouts.drop("header")).where(F.isnotnull("record"))
@@ -62,6 +64,13 @@ def csv_ingest(files: DataFrame, schema: StructType) -> DataFrame:
     return typed.select("file_name", "record_position", *values, problem)
 
 
+def csv_statuses(files: DataFrame, schema: StructType) -> DataFrame:
+    """Each ``file_name``, with a ``problem`` if its header names no column of ``schema``."""
+    known = F.arrays_overlap(_header(F.regexp_extract(_text(), _RECORD, 0)), F.lit(schema.names))
+    problem = F.when(~F.coalesce(known, F.lit(False)), "the header names none of the expected columns")
+    return files.select("file_name", problem.alias("problem"))
+
+
 def guess_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field: how many values it has, and the type that they all fit."""
     cells = (
@@ -78,12 +87,18 @@ def guess_column_types(files: DataFrame) -> DataFrame:
 
 def _split_files(files: DataFrame) -> DataFrame:
     """Each file's ``lines`` from its header on, and the column names in that ``header``."""
-    text = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff \r\n"))
-    lines = files.select("file_name", text.alias("text")).select(
+    lines = files.select("file_name", _text().alias("text")).select(
         "file_name", _split(F.col("text"), "\n", _RECORD).alias("lines")
     )
-    header = _split(_content(F.get("lines", 0)), ",", _FIELD)
-    return lines.withColumn("header", F.transform(header, _unquoted))
+    return lines.withColumn("header", _header(F.get("lines", 0)))
+
+
+def _text() -> Column:
+    return F.ltrim(F.col("content").cast("string"), F.lit("\ufeff \r\n"))
+
+
+def _header(first_line: Column) -> Column:
+    return F.transform(_split(_content(first_line), ",", _FIELD), _unquoted)
 
 
 def _records(split_files: DataFrame) -> DataFrame:

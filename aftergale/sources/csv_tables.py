@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 
 from aftergale.errors import InputError
 from aftergale.functions.columns import exact_column
+from aftergale.functions.dates import parse_timestamp
 from aftergale.functions.missing import nan_to_null
 from aftergale.sources.cells import from_text
 from aftergale.sources.csv_files import MISSING, guessed_type, unless_missing
@@ -23,6 +24,7 @@ ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"'}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_INFINITE = r"\A[+-]?Inf(?:inity)?\z"
 _GUESSED_TYPES = {"double": DoubleType(), "timestamp": TimestampNTZType()}
 
 
@@ -63,7 +65,7 @@ def csv_scan(
         for name in raw.columns
     }
     if schema is None:
-        guesses = raw.agg(*map(guessed_type, texts.values())).first()
+        guesses = raw.agg(*(guessed_type(text, parse_timestamp) for text in texts.values())).first()
         kinds = [_GUESSED_TYPES.get(guess, StringType()) for guess in guesses]
         schema = StructType(list(map(StructField, texts, kinds)))
     if absent := [name for name in schema.names if name not in texts]:
@@ -72,9 +74,10 @@ def csv_scan(
 
 
 def _typed(text: Column, field: StructField) -> Column:
+    value = from_text(text, field.dataType)
     if isinstance(field.dataType, DoubleType | FloatType):
-        return nan_to_null(text.try_cast(field.dataType))
-    return from_text(text, field.dataType)
+        return F.coalesce(value, F.when(text.rlike(_INFINITE), text.try_cast(field.dataType)))
+    return value
 
 
 def _as_written(field: StructField) -> Column:

@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -45,6 +45,14 @@ def plain_time(text):
     return None
 
 
+def iso_time(text):
+    try:
+        time = datetime.fromisoformat((text or "").replace("/", "-"))
+    except ValueError:
+        return None
+    return time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
+
+
 def plain_number(text):
     try:
         return None if text == "NaN" else float(text or "")
@@ -68,7 +76,7 @@ def test_deliveries_match_a_plain_reader(spark, medium_dir, delivered):
     assert_rows(wind_csv_ingest(spark, medium_dir), expected)
     times = delivered_times(spark, medium_dir).collect()
     assert sum(count for _, count, _ in times) == len(expected)
-    assert all(time == plain_time(text) for text, _, time in times)
+    assert all(time == (plain_time(text) or iso_time(text)) for text, _, time in times)
 
 
 def test_type_guesses_match_a_plain_reader(spark, medium_dir, delivered):
@@ -180,6 +188,16 @@ def test_a_scan_guesses_types_but_keeps_codes(spark, tmp_path):
         csv_scan(spark, str(path), text_columns("wind"))
 
 
+def test_a_scan_reads_what_the_sink_wrote_and_no_number_with_a_suffix(spark, table, tmp_path):
+    time = datetime(2010, 7, 1, 6, 0, 0, 123_456)
+    rows = [(time, -INF, "1d"), (SIX_AM, 1e-7, "2f"), (None, 2.5, "3")]
+    csv_sink(table("time timestamp_ntz, number double, text string", *rows), str(tmp_path))
+    declared = StructType.fromDDL("time timestamp_ntz, number double, text double")
+    expected = [(time, -INF, None), (SIX_AM, 1e-7, None), (None, 2.5, 3.0)]
+    assert_rows(csv_scan(spark, str(tmp_path), declared), expected, tolerance=0)
+    assert_rows(csv_scan(spark, str(tmp_path)).select("time"), [row[:1] for row in rows])
+
+
 def test_a_scan_splits_a_file_that_has_no_quoted_line_breaks(spark, tmp_path):
     path = Path(tmp_path, "large.csv")
     path.write_text("code\n" + "".join(f"{n:05d}\n" for n in range(5000)))

@@ -12,6 +12,7 @@ from aftergale.functions.dates import (
     month_label,
     month_start,
     parse_date,
+    parse_strict_timestamp,
     parse_timestamp,
     utc_time,
 )
@@ -65,10 +66,24 @@ def test_dates_must_be_real_and_exact(check):
     check("string", parse_date("x"), {"2012-02-29": date(2012, 2, 29), **dict.fromkeys(wrong)})
 
 
-def test_times_have_two_forms(check):
+def test_times_in_ordinary_spellings(check):
+    right = {
+        "2010-07-01": datetime(2010, 7, 1),
+        "2010/7/1 6:15": datetime(2010, 7, 1, 6, 15),
+        "2010-07-01T06:15:30": datetime(2010, 7, 1, 6, 15, 30),
+        "2010-07-01 06:15:30 UTC": datetime(2010, 7, 1, 6, 15, 30),
+        "2010-07-01T06:15:30.999999Z": datetime(2010, 7, 1, 6, 15, 30, 999_999),
+        "2010-07-01T06:15:30+08:00": datetime(2010, 6, 30, 22, 15, 30),
+        "2010-12-31 23:45-0030": datetime(2011, 1, 1, 0, 15),
+    }
+    wrong = ["2010-07-01 24:00", "2010-06-31", "2010-07", "06:15", "2010-07-01T06:15+25", "", None]
+    check("string", parse_timestamp("x"), {**right, **dict.fromkeys(wrong)})
+
+
+def test_strict_times_have_two_forms(check):
     right = dict.fromkeys(["2010-07-01 06:00:00", "2010-07-01T06:00:00Z"], datetime(2010, 7, 1, 6))
     wrong = ["2010-07-01T06:00:00", "2010-07-01 24:00:00", "2010-06-31 06:00:00", "2010-07-01"]
-    check("string", parse_timestamp("x"), {**right, **dict.fromkeys(wrong)})
+    check("string", parse_strict_timestamp("x"), {**right, **dict.fromkeys(wrong)})
 
 
 def test_zoned_times_become_utc_in_any_session(spark, table):
