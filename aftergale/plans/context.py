@@ -77,10 +77,10 @@ class Results:
         """Where a result lies."""
         return f"{self.folder}/{name}"
 
-    def store(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a Parquet result and return it as stored."""
+    def store(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace a Parquet result, with a folder per value of ``by``, and return it as stored."""
         logger.info("writing %s", self.path(name))
-        return store_parquet(df, self.path(name))
+        return store_parquet(df, self.path(name), by)
 
     def store_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a CSV result and return it as stored."""

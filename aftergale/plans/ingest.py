@@ -1,24 +1,27 @@
 """From suppliers' raw files to typed tables. What can't be read is reported.
 
-``files`` is a table with one row per file: a stored one, or ``read_files`` of a folder.
+``files`` is a table with one row per file: a stored one, or ``read_files`` of a folder. What is
+decoded is written once, through ``keep``, and both the records and the reports are read from there.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aftergale.errors import InputError
+from aftergale.functions.dates import parse_strict_timestamp, parse_timestamp
 from aftergale.operators.tables import literal_table
 from aftergale.operators.temperature import of_files
 from aftergale.plans.context import Results
 from aftergale.sources import schemas
-from aftergale.sources.csv_files import csv_ingest
+from aftergale.sources.cells import TimeReader
+from aftergale.sources.csv_files import csv_ingest, csv_statuses
 from aftergale.sources.csv_tables import csv_scan
-from aftergale.sources.files import read_files
-from aftergale.sources.geojson import geojson_scan, unreadable_geojson
+from aftergale.sources.files import Keep, read_files, rejected_files, require_readable
+from aftergale.sources.geojson import geojson_ingest
 from aftergale.sources.rds import rds_ingest, rds_statuses
 from aftergale.sources.workbook import workbook_ingest
 from aftergale.sources.yearly import audit_years, refused_years, without_folders, yearly_files
@@ -27,36 +30,48 @@ from aftergale.storage.scratch import stage
 from aftergale.study import DEFAULT_ALIASES, DEFAULT_OVERRIDES, STUDY_YEARS
 
 
-def ingest_winds(files: DataFrame, results: Results) -> DataFrame:
+def ingest_winds(
+    files: DataFrame,
+    results: Results,
+    keep: Keep = stage,
+    schema: StructType = schemas.WIND_FILE,
+    read_time: TimeReader = parse_strict_timestamp,
+) -> DataFrame:
     """Parse wind CSV files, and report the records with a flaw."""
-    records = stage(csv_ingest(files, schemas.WIND_FILE))
+    records = keep(csv_ingest(files, schema, read_time))
     flawed = records.where(F.isnotnull("problem"))
     results.report("flawed_wind_records", flawed.select("file_name", "record_position", "problem"))
     return records.drop("record_position", "problem")
 
 
-def ingest_deaths(files: DataFrame, results: Results) -> DataFrame:
+def ingest_deaths(files: DataFrame, results: Results, keep: Keep = stage) -> DataFrame:
     """Decode R data frames of death counts, and report each rejected file with the reason."""
-    records, statuses = rds_ingest(files, schemas.DEATH_FILE)
-    rejected = statuses.where(F.isnotnull("problem")).select("file_name", "problem")
-    results.report("rejected_death_files", rejected)
+    records, statuses = rds_ingest(files, schemas.DEATH_FILE, keep)
+    results.report("rejected_death_files", rejected_files(statuses))
     return records
 
 
+def vet_files(statuses: DataFrame, source: str, results: Results) -> None:
+    """Report a source's rejected files, and stop the job if they are all the files there are."""
+    results.report(f"rejected_{source}_files", rejected_files(statuses))
+    require_readable(statuses, source)
+
+
 def ingest_register(files: DataFrame) -> DataFrame:
     """The area register from workbooks of ten columns."""
     return workbook_ingest(files, schemas.AREA_CODES).select(*schemas.AREA_CODES.names)
 
 
-def ingest_boundaries(files: DataFrame, results: Results) -> DataFrame:
+def ingest_boundaries(files: DataFrame, results: Results, keep: Keep = stage) -> DataFrame:
     """The features of GeoJSON files; the files that can't be read are reported."""
-    results.report("unreadable_boundary_files", unreadable_geojson(files))
-    return geojson_scan(files)
+    features, statuses = geojson_ingest(files, keep=keep)
+    results.report("unreadable_boundary_files", rejected_files(statuses))
+    return features
 
 
 def audit_temperature_files(files: DataFrame, years: Sequence[int] = STUDY_YEARS) -> DataFrame:
     """The state of each folder's temperature file for each of ``years``."""
-    statuses = rds_statuses(of_files(files, years))
+    statuses = rds_statuses(of_files(files, years), schemas.TEMPERATURE_FILE)
     return audit_years(files, statuses, years, schemas.TEMPERATURE_FILE.names)
 
 
@@ -90,32 +105,44 @@ class RawSources:
 def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STUDY_YEARS) -> None:
     """Replace the input tables whose raw files are given, in the folder that other jobs read.
 
-    A folder that has no overrides or aliases yet gets the study's own short lists.
+    All sources are decoded before any table is replaced, and one without a readable file stops the
+    import. A folder that has no overrides or aliases yet gets the study's own short lists.
     """
-    spark = results.spark
-    files, store = partial(read_files, spark), partial(_store_table, results)
+    spark, tables = results.spark, {}
     if raw.deaths:
-        store("death_counts", ingest_deaths(files(raw.deaths), results))
+        tables["death_counts"], statuses = rds_ingest(_files(spark, raw.deaths), schemas.FULL_DEATH_FILE)
+        vet_files(statuses, "death", results)
     if raw.winds:
-        store("storm_winds", ingest_winds(files(raw.winds), results))
+        files, schema = _files(spark, raw.winds), schemas.FULL_WIND_FILE
+        vet_files(csv_statuses(files, schema), "wind", results)
+        tables["storm_winds"] = ingest_winds(files, results, stage, schema, parse_timestamp)
     if raw.register:
-        # An unfit workbook has to stop the job before the stored register is overwritten.
-        store("area_codes", stage(ingest_register(files(raw.register))))
+        tables["area_codes"] = stage(ingest_register(_files(spark, raw.register)))
     if raw.boundaries:
-        store("boundaries", ingest_boundaries(files(raw.boundaries), results))
+        tables["boundaries"], statuses = geojson_ingest(_files(spark, raw.boundaries))
+        vet_files(statuses, "boundary", results)
     if raw.temperature:
         readings = ingest_temperatures(yearly_files(spark, raw.temperature, years), results, years)
         if readings.isEmpty():
             raise InputError(f"no folder of {raw.temperature} has a readable file for every year")
-        store("daily_temperature", readings)
+        tables["daily_temperature"] = readings
     for name, path, default in (
         ("name_overrides", raw.overrides, DEFAULT_OVERRIDES),
         ("name_aliases", raw.aliases, DEFAULT_ALIASES),
     ):
         if path:
-            store(name, csv_scan(spark, path, schemas.TABLES[name]))
+            tables[name] = stage(csv_scan(spark, path, schemas.TABLES[name]))
         elif not filesystem.exists(spark, results.path(f"{name}.parquet")):
-            store(name, literal_table(spark, default.items(), schemas.TABLES[name]))
+            tables[name] = literal_table(spark, default.items(), schemas.TABLES[name])
+    for name, table in tables.items():
+        _store_table(results, name, table)
+
+
+def _files(spark: SparkSession, paths: str) -> DataFrame:
+    files = read_files(spark, paths)
+    if files.select("file_name").isEmpty():
+        raise InputError(f"no files at {paths}, or only empty ones")
+    return files
 
 
 def _store_table(results: Results, name: str, df: DataFrame) -> None:

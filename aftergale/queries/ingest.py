@@ -1,6 +1,7 @@
 """Decoding the tables of raw deliveries, and exchanging tables as CSV."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from aftergale.plans.context import Results
 from aftergale.sources import schemas
 from aftergale.sources.csv_files import guess_column_types
 from aftergale.sources.csv_tables import csv_scan, csv_sink
+from aftergale.sources.files import KIND
 from aftergale.sources.rds import rds_ingest
 from aftergale.sources.tables import Tables
 from aftergale.study import STUDY_YEARS
@@ -17,7 +19,7 @@ from aftergale.study import STUDY_YEARS
 def wind_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the delivered wind CSV files into one typed table, and report flawed records."""
     files, results = Tables(spark, data_dir).read("wind_files"), Results(spark, output_dir)
-    return results.store("delivered_winds", ingest.ingest_winds(files, results))
+    return ingest.ingest_winds(files, results, partial(results.store, "delivered_winds"))
 
 
 def csv_type_guess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def death_rds_ingest(
 ) -> DataFrame:
     """Decode the delivered R data frames of death counts, and report the rejected files."""
     files, results = Tables(spark, data_dir).read("death_files"), Results(spark, output_dir)
-    return results.store("delivered_deaths", ingest.ingest_deaths(files, results))
+    return ingest.ingest_deaths(files, results, partial(results.store, "delivered_deaths", by=KIND))
 
 
 def boundary_geojson_ingest(
@@ -38,7 +40,8 @@ def boundary_geojson_ingest(
 ) -> DataFrame:
     """Read the delivered GeoJSON files into a row per feature, and report the unreadable files."""
     files, results = Tables(spark, data_dir).read("boundary_files"), Results(spark, output_dir)
-    return results.store("delivered_boundaries", ingest.ingest_boundaries(files, results))
+    keep = partial(results.store, "delivered_boundaries", by=KIND)
+    return ingest.ingest_boundaries(files, results, keep)
 
 
 def yearly_temperature_ingest(

@@ -1,14 +1,46 @@
 """Raw files as rows, the form in which every decoder takes them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftergale.errors import InputError
 
 Paths = str | Sequence[str]
+# Writes a table somewhere and returns it as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
+# The column that tells the "records" of a decoded table from the "statuses" of its files.
+KIND = "kind"
+
+
+class DecodedFiles(NamedTuple):
+    """The ``records`` of the readable files, and the ``statuses`` of all, with any ``problem``."""
+
+    records: DataFrame
+    statuses: DataFrame
+
+    @classmethod
+    def split(cls, decoded: DataFrame, is_record: Column, keep: Keep) -> "DecodedFiles":
+        """Write both kinds of rows once, through ``keep``, and read each from there."""
+        kept = keep(decoded.withColumn(KIND, F.when(is_record, "records").otherwise("statuses")))
+        return cls(*(kept.where(F.col(KIND) == kind).drop(KIND) for kind in cls._fields))
+
+
+def rejected_files(statuses: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``problem`` of each file that could not be read."""
+    return statuses.where(F.isnotnull("problem")).select("file_name", "problem")
+
+
+def require_readable(statuses: DataFrame, source: str) -> None:
+    """Raise ``InputError`` if a source has files, but not one that can be read."""
+    example = F.min(F.concat("file_name", F.lit(": "), "problem"))
+    all_rejected, reason = statuses.agg(F.bool_and(F.isnotnull("problem")), example).first()
+    if all_rejected:
+        raise InputError(f"none of the {source} files can be read ({reason})")
 
 
 def _listing(spark: SparkSession, paths: Paths) -> DataFrame:

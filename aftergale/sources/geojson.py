@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.geometry import geometry_type, point_count
+from aftergale.sources.files import DecodedFiles, Keep
 from aftergale.sources.schemas import BOUNDARY_PROPERTIES
+from aftergale.storage.scratch import stage
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,35 +20,48 @@ def geojson_scan(
 
     ``properties`` maps each text column to make to the feature property that fills it.
     """
-    wanted = ", ".join(f"`{name}`: string" for name in properties.values())
-    features = _parse(files, f"properties: struct<{wanted}>, geometry: string").select(
-        "file_name", F.posexplode("features").alias("index", "feature")
+    features = _parse(files, properties).select("file_name", F.posexplode("features"))
+    return _described(features, properties)
+
+
+def geojson_ingest(
+    files: DataFrame, properties: Mapping[str, str] = BOUNDARY_PROPERTIES, keep: Keep = stage
+) -> DecodedFiles:
+    """``geojson_scan`` and a status for each file, from parsing each file once."""
+    # A file's status takes the place of a feature before its first.
+    parts = _parse(files, properties).select(
+        "file_name", F.posexplode_outer(F.array_insert("features", 1, F.lit(None)))
     )
-    geometry = F.col("feature.geometry")
+    position = F.col("feature_position")
+    problem = F.when(F.isnull(position), "it is not one JSON document with a list of features")
+    decoded = _described(parts.withColumn("pos", F.col("pos") - 1), properties)
+    records, statuses = DecodedFiles.split(decoded.withColumn("problem", problem), position > 0, keep)
+    return DecodedFiles(records.drop("problem"), statuses.select("file_name", "problem"))
+
+
+def _described(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+    """The columns of each feature ``col`` at the place ``pos`` of its file."""
+    geometry = F.col("col.geometry")
     return features.select(
         "file_name",
-        (F.col("index") + 1).cast("bigint").alias("feature_position"),
-        *(F.col("feature.properties")[name].alias(column) for column, name in properties.items()),
+        (F.col("pos") + 1).cast("bigint").alias("feature_position"),
+        *(F.col("col.properties")[name].alias(column) for column, name in properties.items()),
         geometry_type(geometry).alias("geometry_type"),
         point_count(geometry).alias("point_count"),
         geometry,
     )
 
 
-def unreadable_geojson(files: DataFrame) -> DataFrame:
-    """The names of the files that are not one complete JSON document with a list of features."""
-    return _parse(files, "type: string").where(F.isnull("features")).select("file_name")
-
-
-def _parse(files: DataFrame, feature_members: str) -> DataFrame:
-    """Each file's ``features`` with the given members, or null.
+def _parse(files: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+    """Each file's ``features`` with their geometry and the given properties, or null.
 
     The parser accepts the beginning of a damaged document, so the content is wrapped in an object
     whose last member is only reached if all that comes before it is well formed.
     """
     content = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
     wrapped = F.concat(F.lit('{"documents":['), content, F.lit('],"complete":true}'))
-    collection = f"struct<features: array<struct<{feature_members}>>>"
+    wanted = ", ".join(f"`{name}`: string" for name in properties.values())
+    collection = f"struct<features: array<struct<properties: struct<{wanted}>, geometry: string>>>"
     wrapper = F.from_json(wrapped, f"documents array<{collection}>, complete boolean", _STRICT_JSON)
     # Unpacking through a generator keeps the optimiser from parsing once for each use below.
     parsed = files.select("file_name", F.inline(F.array(wrapper)))

@@ -1,77 +1,122 @@
 """Serialised R data frames, decoded on the executors, many files at a time."""
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from aftergale.sources.cells import CHUNK, CHUNK_ROWS, unpack_chunks
+from aftergale.sources.files import DecodedFiles, Keep
 from aftergale.sources.rds_format import RdsError, read_frame
 from aftergale.storage.scratch import stage
 
 _STATUS = pa.schema(
-    {"problem": pa.string(), "row_count": pa.int64(), "column_names": pa.list_(pa.string())}
+    {
+        "problem": pa.string(),
+        "row_count": pa.int64(),
+        "column_names": pa.list_(pa.string()),
+        "column_types": pa.list_(pa.string()),
+    }
 )
 
+_TypedColumns = Sequence[tuple[str, str]]
 
-class DecodedFiles(NamedTuple):
-    """The ``records`` of the readable files, and the ``statuses`` of all files."""
 
-    records: DataFrame
-    statuses: DataFrame
-
-
-def rds_ingest(files: DataFrame, schema: StructType) -> DecodedFiles:
+def rds_ingest(files: DataFrame, schema: StructType, keep: Keep = stage) -> DecodedFiles:
     """Decode each ``content`` once. The other columns of ``files`` pass through to both results.
 
     The columns of ``schema`` are found by name; absent ones are null and others are ignored. A file
     that is not a complete data frame gives no records, and a status with the ``problem``.
     """
-    decoded = stage(unpack_chunks(_decode(files, schema.names), schema))
-    is_record = F.isnotnull("row_position")
-    return DecodedFiles(
-        records=decoded.where(is_record).drop(*_STATUS.names),
-        statuses=decoded.where(~is_record).select(*files.drop("content").columns, *_STATUS.names),
-    )
+    return _ingest(files, schema, (), keep)
 
 
-def rds_statuses(files: DataFrame) -> DataFrame:
-    """Per file: its ``row_count`` and ``column_names``, or the ``problem`` with it."""
-    return _decode(files, []).drop(*CHUNK.names)
+def rds_statuses(files: DataFrame, schema: StructType) -> DataFrame:
+    """The statuses that ``rds_ingest`` would give: each file's size and columns, or its problem."""
+    return _decode(files, schema.names, (), parts_per_file=1).drop(*CHUNK.names)
 
 
-def _decode(files: DataFrame, wanted: list[str]) -> DataFrame:
+def rds_ingest_whole(
+    files: DataFrame, schema: StructType, reserved: Collection[str] = ()
+) -> tuple[DecodedFiles, dict[str, str]]:
+    """Like ``rds_ingest``, but every further column of plain values is kept too, with its type.
+
+    A first pass finds these columns. Where files disagree on a type, whole numbers give way to
+    doubles and all else to text. Also returned is each one's name in the records by its name in
+    the files; they differ where Spark would confuse it with another or a ``reserved`` column.
+    """
+    pairs = rds_statuses(files, schema).select(F.inline(F.arrays_zip("column_names", "column_types")))
+    unknown = pairs.dropna().where(~F.col("column_names").isin(schema.names)).distinct()
+    typed = sorted(map(tuple, unknown.collect()))
+    records, statuses = _ingest(files, schema, typed, stage)
+
+    known = records.columns[: len(records.columns) - len(typed)]
+    variants = defaultdict(dict)
+    for (name, kind), decoded in zip(typed, records.columns[len(known) :], strict=True):
+        variants[name][kind] = F.col(decoded)
+    names = _distinct_names(variants, [*known, *reserved])
+    further = [
+        F.coalesce(*(column.cast(_common_type(kinds)) for column in kinds.values())).alias(names[name])
+        for name, kinds in variants.items()
+    ]
+    return DecodedFiles(records.select(*known, *further), statuses), names
+
+
+def _common_type(kinds: Collection[str]) -> str:
+    if len(kinds) == 1:
+        return next(iter(kinds))
+    return "double" if set(kinds) == {"int", "double"} else "string"
+
+
+def _distinct_names(names: Collection[str], reserved: Collection[str]) -> dict[str, str]:
+    """Spark ignores case, and the library's working columns start with an underscore."""
+    taken, chosen = {"", *map(str.lower, reserved)}, {}
+    for name in names:
+        chosen[name] = name
+        while chosen[name].lower() in taken or chosen[name].startswith("_"):
+            chosen[name] = f"further_{chosen[name]}"
+        taken.add(chosen[name].lower())
+    return chosen
+
+
+def _ingest(files: DataFrame, schema: StructType, typed: _TypedColumns, keep: Keep) -> DecodedFiles:
+    extra = [StructField(f"_typed_{n}", DataType.fromDDL(kind)) for n, (_, kind) in enumerate(typed)]
+    decoded = unpack_chunks(_decode(files, schema.names, typed), StructType([*schema, *extra]))
+    records, statuses = DecodedFiles.split(decoded, F.isnotnull("row_position"), keep)
+    labels = files.drop("content").columns
+    return DecodedFiles(records.drop(*_STATUS.names), statuses.select(*labels, *_STATUS.names))
+
+
+def _decode(
+    files: DataFrame, wanted: list[str], typed: _TypedColumns, parts_per_file: int | None = None
+) -> DataFrame:
     layout = pa.schema([*to_arrow_schema(files.drop("content").schema), *_STATUS, *CHUNK])
-    return files.mapInArrow(
-        partial(_decode_batches, wanted=wanted, layout=layout), from_arrow_schema(layout)
-    )
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.drop_columns("content").to_pylist()
+            for label, content in zip(labels, batch["content"], strict=True):
+                for part in islice(_file_parts(content.as_py(), wanted, typed), parts_per_file):
+                    yield pa.RecordBatch.from_pylist([label | part], layout)
 
-def _decode_batches(
-    batches: Iterator[pa.RecordBatch], wanted: list[str], layout: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch.drop_columns("content").to_pylist()
-        for label, content in zip(labels, batch["content"], strict=True):
-            for part in _file_parts(content.as_py(), wanted):
-                yield pa.RecordBatch.from_pylist([label | part], layout)
+    return files.mapInArrow(decode, from_arrow_schema(layout))
 
 
-def _file_parts(content: bytes, wanted: list[str]) -> Iterator[dict]:
-    """A file's status, followed by its rows in chunks if any columns are wanted."""
+def _file_parts(content: bytes, wanted: list[str], typed: _TypedColumns) -> Iterator[dict]:
+    """A file's status, followed by its rows in chunks."""
     try:
-        frame = read_frame(content, wanted)
+        frame = read_frame(content, wanted, typed)
     except RdsError as error:
         yield {"problem": str(error)}
         return
-    yield {"row_count": frame.row_count, "column_names": frame.column_names}
-    for start in range(0, frame.row_count if wanted else 0, CHUNK_ROWS):
+    yield {name: getattr(frame, name) for name in ("row_count", "column_names", "column_types")}
+    for start in range(0, frame.row_count, CHUNK_ROWS):
         end = min(start + CHUNK_ROWS, frame.row_count)
         yield {
             "row_position": np.arange(start, end) + 1,

@@ -77,6 +77,9 @@ WIND_FILE = _schema(storm_id=TEXT, ADM2_id=TEXT, date_time_max_wind=TIME, vmax_s
 DEATH_FILE = _schema(
     ADM2=TEXT, region=TEXT, year=INT, month=INT, sex=TEXT, deaths=LONG, population=DOUBLE
 )
+# An import also takes the other columns of the input tables from files that have them.
+FULL_WIND_FILE = _schema(*WIND_FILE, received_at=TIME)
+FULL_DEATH_FILE = _schema(*DEATH_FILE, age_group=TEXT, office_id=LONG, received_at=TIME)
 TEMPERATURE_FILE = _schema(ID_2=TEXT, NAME_2=TEXT, date=DateType(), t2m=DOUBLE)
 BOUNDARY_PROPERTIES = {"shape_id": "shapeID", "shape_name": "shapeName"}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 
-def store_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored."""
-    df.write.parquet(path, mode="overwrite")
+def store_parquet(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Replace the table at ``path``, with a folder per value of ``by``, and return it as stored."""
+    df.write.parquet(path, mode="overwrite", partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

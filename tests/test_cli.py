@@ -1,7 +1,7 @@
 """The command line, from raw files to stored results."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PythonException
@@ -13,6 +13,7 @@ from aftergale.queries import updates
 from aftergale.queries.catalogue import all_queries
 from tests.support import rds_files as r
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.inputs import odd_rows, write_tables
 from tests.support.workbook_files import sheet_row, workbook
 
 DISTRICT = "NCR, Fourth District"
@@ -83,6 +84,34 @@ def test_an_import_replaces_only_what_it_is_given_and_can_read(spark, tmp_path,
     assert_rows(tables.gazetteer.register.select("name"), [("Elsewhere",)])
 
 
+@pytest.mark.parametrize(
+    ("file", "table_name"),
+    [("deaths.rds", "death_counts"), ("winds.csv", "storm_winds"), ("boundaries.geojson", "boundaries")],
+)
+def test_unreadable_files_leave_the_stored_table_alone(spark, tmp_path, raw_options, file, table_name):
+    tables = Study(spark, str(tmp_path / "tables"))
+    source = next(option for option in raw_options if option.endswith(file))
+    command = ["import", source, f"--output={tables.folder}"]
+    assert main(command, spark) == 0
+    # The file is cut off for this test.
+    for length in (5, 0):
+        (tmp_path / file).write_bytes((tmp_path / file).read_bytes()[:length])
+        assert main(command, spark) == 1
+    assert tables.read(table_name).count() == 1
+
+
+def test_an_import_keeps_strata_and_reads_ordinary_times(spark, tmp_path):
+    ages = r.frame(3, age_group=r.factor("0-14", "15-64", "65+"), deaths=r.integers(2, 10, 30))
+    (tmp_path / "deaths.rds").write_bytes(r.rds(ages))
+    (tmp_path / "winds.csv").write_text("date_time_max_wind\n2010-07-13T18:00\n")
+    tables = Study(spark, str(tmp_path / "tables"))
+    sources = [f"--deaths={tmp_path}/deaths.rds", f"--winds={tmp_path}/winds.csv"]
+    assert main(["import", *sources, f"--output={tables.folder}"], spark) == 0
+    current = updates.death_reports_upsert(spark, tables.folder)
+    assert_rows(current.select("age_group", "deaths"), [("0-14", 2), ("15-64", 10), ("65+", 30)])
+    assert_rows(tables.winds.select("date_time_max_wind"), [(datetime(2010, 7, 13, 18),)])
+
+
 def test_a_delivery_is_added_once_to_the_whole_input(spark, tmp_path, odd_dir, results):
     rows = odd_rows()
     late = {name: rows[name][:30] for name in ("death_counts", "storm_winds")}

@@ -7,9 +7,11 @@ import pytest
 
 from aftergale.errors import InputError
 from aftergale.plans import merging
-from aftergale.queries import cleaning, exposure, maps, temperature, updates
+from aftergale.queries import cleaning, exposure, ingest, maps, temperature, updates
 from aftergale.queries.catalogue import all_queries
 from aftergale.queries.linkage import BOUNDARY_NAME_GAPS_SQL, UNMATCHED_CODES_SQL
+from aftergale.storage import filesystem
+from aftergale.storage.scratch import shared_folder
 from tests.support.compare import assert_matches_sql, rows_of, run_sql, sql_form, stored_csv_rows
 from tests.support.faults import crashing
 from tests.support.inputs import arrow_table
@@ -33,6 +35,17 @@ def test_cleaning_reports_what_it_finds(spark, odd_dir, results):
     }
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.wind_csv_ingest, ingest.death_rds_ingest, ingest.boundary_geojson_ingest]
+)
+def test_decoded_records_are_written_only_as_the_result(spark, small_dir, results, job):
+    scratch = filesystem.list_names(spark, shared_folder(spark))
+    records = job(spark, small_dir, results.folder)
+    assert not records.isEmpty()
+    assert all(results.folder in file for file in records.inputFiles())
+    assert filesystem.list_names(spark, shared_folder(spark)) == scratch
+
+
 def test_accepted_and_quarantined_rows_make_up_the_input(spark, odd_dir, results):
     quarantine = cleaning.death_counts_validation(spark, odd_dir, results.folder)
     accepted = spark.read.parquet(results.path("accepted_deaths"))

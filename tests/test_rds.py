@@ -179,6 +179,13 @@ def test_only_complete_sets_are_stacked(yearly_sets, results):
     )
 
 
+def test_audit_and_ingest_both_refuse_a_ragged_frame(table, results):
+    ragged = r.rds(r.frame(2, ID_2=r.strings("G", "G"), t2m=r.doubles(25.0)))
+    files = table(TABLES["temperature_files"], ("a/2010.rds", "a", 2010, ragged))
+    assert_rows(audit_temperature_files(files, [2010]), [("a", 2010, "unreadable", None, None)])
+    assert ingest_temperatures(files, results, [2010]).isEmpty()
+
+
 def test_a_yearly_scan_stacks_by_name_and_needs_every_year(spark, tmp_path):
     (tmp_path / "2010.csv").write_text("id,t2m\nG,25\n")
     (tmp_path / "2011.csv").write_text("t2m,id\n26,H\n")
