@@ -13,8 +13,10 @@ from aftergale.errors import InputError
 from aftergale.plans.context import Results, Study
 from aftergale.plans.incremental import apply_delivery, load_temperature_years
 from aftergale.plans.ingest import RawSources, import_sources
+from aftergale.plans.raw_panel import panel_from_files
 from aftergale.queries.catalogue import all_queries
 from aftergale.session import build_session
+from aftergale.sources.files import read_files
 from aftergale.sources.tables import Tables
 from aftergale.sources.yearly import require_years
 from aftergale.study import STUDY_YEARS
@@ -61,9 +63,16 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     import_sources(raw, Results(spark, arguments.output), arguments.years)
 
 
+def _panel_from_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    files = (read_files(spark, paths) for paths in (arguments.deaths, arguments.winds))
+    study = Study(spark, arguments.input, arguments.years)
+    panel_from_files(*files, study, Results(spark, arguments.output)).show(truncate=60)
+
+
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    study, results = Study(spark, arguments.input, arguments.years), Results(spark, arguments.output)
-    apply_delivery(study, results, arguments.name, Tables(spark, arguments.records)).show()
+    study = Study(spark, arguments.input, arguments.years)
+    delivery, results = Tables(spark, arguments.records), Results(spark, arguments.output)
+    apply_delivery(study, results, arguments.name, delivery).show(truncate=60)
 
 
 def _load_temperature(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,6 +96,11 @@ def _parser() -> argparse.ArgumentParser:
         raw.add_argument(f"--{source.name}", metavar="PATH")
     raw.set_defaults(action=_import)
 
+    panel = commands.add_parser("panel-from-files", help="build the main panel from raw files")
+    for source in ("--deaths", "--winds"):
+        panel.add_argument(source, required=True, metavar="PATH")
+    panel.set_defaults(action=_panel_from_files)
+
     deliver = commands.add_parser("deliver", help="merge late records into the stored tables")
     deliver.add_argument("name", help="what to call the delivery; each name is applied once")
     deliver.add_argument("--records", required=True, help="folder of its death and wind tables")
@@ -96,11 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file_years", type=int, nargs="+", metavar="year")
     load.set_defaults(action=_load_temperature)
 
-    for command in (run, deliver, load):
+    for command in (run, panel, deliver, load):
         command.add_argument("--input", required=True, help="folder of input tables")
-    for command in (run, raw, deliver):
+    for command in (run, raw, panel, deliver):
         command.add_argument("--years", type=year_span, default=STUDY_YEARS, help="as 2006-2022")
-    for command in (run, raw, deliver, load):
+    for command in (run, raw, panel, deliver, load):
         command.add_argument("--output", required=True, help="folder for the results")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser

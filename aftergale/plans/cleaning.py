@@ -4,18 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import total
+from aftergale.functions.dates import date_parts, parse_timestamp
+from aftergale.functions.missing import nan_to_null
 from aftergale.operators import naming
+from aftergale.operators.exposure import TIME
 from aftergale.operators.linkage import EXPOSURE_ONLY, OUTCOME_ONLY, name_overlap
 from aftergale.operators.profiling import missing_count, missing_profile
 from aftergale.operators.sets import BOTH
 from aftergale.operators.storms import frequency
-from aftergale.operators.tables import union_by_name
+from aftergale.operators.tables import filter_years, union_by_name
 from aftergale.operators.validation import mark_faults
 from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.sources import schemas
 from aftergale.sources.tables import GAZETTEER_TABLES
 from aftergale.storage.scratch import stage
-from aftergale.study import NAME
+from aftergale.study import NAME, STUDY_YEARS
 
 EXPOSURE = "clean_exposure"
 OUTCOME = "clean_outcome"
@@ -102,6 +105,27 @@ def cleaning_run(study: Study, results: Results) -> DataFrame:
     return summary
 
 
+def date_winds(
+    winds: DataFrame, time_text: str, results: Results, years: range = STUDY_YEARS
+) -> DataFrame:
+    """Date wind records by a text in any ordinary spelling, and keep those of ``years``.
+
+    The parsed time follows the text, and its parts come last. How many times are missing or
+    unreadable is reported first, since the year filter would drop them without a word.
+    """
+    time = parse_timestamp(time_text)
+    tally = winds.agg(
+        F.count("*").alias("records"),
+        F.count_if(F.isnull(time_text)).alias("missing_times"),
+        F.count_if(F.isnotnull(time_text) & F.isnull(time)).alias("unreadable_times"),
+    )
+    results.report("undated_wind_records", tally)
+    columns = winds.columns
+    columns.insert(columns.index(time_text) + 1, time.alias(TIME))
+    dated = filter_years(winds.select(*columns), TIME, years)
+    return dated.withColumns({"vmax_sust": nan_to_null("vmax_sust"), **date_parts(TIME)})
+
+
 def validate_deaths(study: Study, results: Results) -> DataFrame:
     """Store sound and faulty death rows apart, count the faults, and return the quarantine."""
     marked = mark_faults(study.deaths, study.years)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftergale.operators import maps
+from aftergale.operators import adjacency, maps
 from aftergale.operators.lookups import boundary_join
 from aftergale.operators.naming import named_totals
 from aftergale.plans import figures
@@ -123,3 +123,8 @@ SELECT boundaries.*, adm2
 FROM boundaries LEFT JOIN (SELECT DISTINCT adm2_merge_key, adm2 FROM outcome)
     ON adm2_merge_key IS NOT DISTINCT FROM shape_name
 """
+
+
+def boundary_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link every boundary to those that it touches, and every island to the nearest."""
+    return adjacency.boundary_neighbours(Study(spark, data_dir).boundaries)

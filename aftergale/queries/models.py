@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftergale.models import baseline, bootstrap, effects, forecast, hierarchical, per_unit
+from aftergale.models import (
+    baseline,
+    bootstrap,
+    diagnostics,
+    effects,
+    forecast,
+    hierarchical,
+    per_unit,
+)
 from aftergale.operators.naming import named_totals
 from aftergale.operators.panels import sex_stratified_panel, stratum_months
 from aftergale.operators.validation import usable_deaths
@@ -36,6 +44,14 @@ def distributed_lag_model(
     return effects.distributed_lag_model(Study(spark, data_dir, years).unit_months(), years)
 
 
+def lag_model_diagnostics(
+    spark: SparkSession, data_dir: str, years: range = STUDY_YEARS
+) -> DataFrame:
+    """Check the lag model per unit for overdispersion, serial correlation and spikes in deaths."""
+    panel = Study(spark, data_dir, years).unit_months()
+    return diagnostics.residual_diagnostics(panel, effects.lag_design(years))
+
+
 def wind_dose_response(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
     """Estimate the change in death rate separately for four grades of wind strength."""
     return effects.wind_dose_response(Study(spark, data_dir, years).unit_months(), years)

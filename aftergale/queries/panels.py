@@ -8,6 +8,7 @@ from aftergale.operators.lookups import panel_join
 from aftergale.operators.naming import named_totals
 from aftergale.plans import cleaning, merging
 from aftergale.plans.context import Results, Study, side_by_side
+from aftergale.plans.raw_panel import panel_from_files
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL
 from aftergale.study import LAGS, STUDY_YEARS, UNIT_MONTH
 
@@ -28,6 +29,15 @@ def exposure_outcome_panel(
 EXPOSURE_OUTCOME_PANEL_SQL = f"{DERIVED_TABLES_SQL} SELECT * FROM panel"
 
 
+def raw_files_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: range = STUDY_YEARS
+) -> DataFrame:
+    """Build the main panel from the delivered files, keeping all columns of the death files."""
+    study = Study(spark, data_dir, years)
+    files = study.read("death_files"), study.read("wind_files")
+    return panel_from_files(*files, study, Results(spark, output_dir))
+
+
 def calendar_exposure_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, years: range = STUDY_YEARS
 ) -> DataFrame:

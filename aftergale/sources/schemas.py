@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -77,6 +78,7 @@ WIND_FILE = _schema(storm_id=TEXT, ADM2_id=TEXT, date_time_max_wind=TIME, vmax_s
 DEATH_FILE = _schema(
     ADM2=TEXT, region=TEXT, year=INT, month=INT, sex=TEXT, deaths=LONG, population=DOUBLE
 )
+DEATH_FILE_REMARKS = _schema(provisional=BooleanType(), compiled=TIME)
 # An import also takes the other columns of the input tables from files that have them.
 FULL_WIND_FILE = _schema(*WIND_FILE, received_at=TIME)
 FULL_DEATH_FILE = _schema(*DEATH_FILE, age_group=TEXT, office_id=LONG, received_at=TIME)

@@ -27,6 +27,17 @@ def poisson_fit(
     """The covariates' coefficients and standard errors, with a column for every factor level."""
     for factor in factors:
         rows = rows[rows.groupby(factor)["deaths"].transform("sum") > 0]
+    coefficients, information, _ = _reweighted_least_squares(rows, covariates, factors)
+    errors = np.sqrt(np.diag(np.linalg.inv(information)))
+    return coefficients[: len(covariates)], errors[: len(covariates)]
+
+
+def poisson_fitted(rows: pd.DataFrame, covariates: list[str], factors: list[str]) -> np.ndarray:
+    """Each row's fitted deaths, where every factor level has some."""
+    return _reweighted_least_squares(rows, covariates, factors)[2]
+
+
+def _reweighted_least_squares(rows: pd.DataFrame, covariates: list[str], factors: list[str]) -> tuple:
     indicators = [pd.get_dummies(rows[name], drop_first=i > 0) for i, name in enumerate(factors)]
     design = np.hstack([rows[covariates], *indicators]).astype(float)
     deaths, offset = rows["deaths"].to_numpy(float), np.log(rows["population"].to_numpy(float))
@@ -37,5 +48,4 @@ def poisson_fit(
         working = expected * (predictor - offset) + deaths - expected
         coefficients = np.linalg.solve(information, design.T @ working)
         predictor = design @ coefficients + offset
-    errors = np.sqrt(np.diag(np.linalg.inv(information)))
-    return coefficients[: len(covariates)], errors[: len(covariates)]
+    return coefficients, information, np.exp(predictor)

@@ -1,5 +1,6 @@
 """What the batch jobs store, report and refuse, and how the whole study resumes."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from aftergale.errors import InputError
 from aftergale.plans import merging
+from aftergale.plans.cleaning import date_winds
 from aftergale.queries import cleaning, exposure, ingest, maps, temperature, updates
 from aftergale.queries.catalogue import all_queries
 from aftergale.queries.linkage import BOUNDARY_NAME_GAPS_SQL, UNMATCHED_CODES_SQL
@@ -46,6 +48,15 @@ def test_decoded_records_are_written_only_as_the_result(spark, small_dir, result
     assert filesystem.list_names(spark, shared_folder(spark)) == scratch
 
 
+def test_undated_winds_are_counted_before_the_year_filter(table, results):
+    times = ["2023-01-01T03:00+08:00", "2006-01-01T03:00+08:00", "2010-02-30", "noon", None]
+    winds = table("said string, vmax_sust double", *((time, float("nan")) for time in times))
+    expected = (times[0], datetime(2022, 12, 31, 19), None, 2022, 12, 31)
+    assert rows_of(date_winds(winds, "said", results)) == [expected]
+    tally = {"records": "5", "missing_times": "1", "unreadable_times": "2"}
+    assert stored_csv_rows(results.path("checks/undated_wind_records")) == [tally]
+
+
 def test_accepted_and_quarantined_rows_make_up_the_input(spark, odd_dir, results):
     quarantine = cleaning.death_counts_validation(spark, odd_dir, results.folder)
     accepted = spark.read.parquet(results.path("accepted_deaths"))

@@ -7,11 +7,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from aftergale.models import baseline, bootstrap, effects, forecast, hierarchical, per_unit, poisson
+from aftergale.models import (
+    baseline,
+    bootstrap,
+    diagnostics,
+    effects,
+    forecast,
+    hierarchical,
+    per_unit,
+    poisson,
+)
 from aftergale.queries import models, panels
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL
 from aftergale.sources.schemas import TABLES
-from tests.support.brute_force import poisson_fit
+from tests.support.brute_force import poisson_fit, poisson_fitted
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.histories import UNIT, as_panel, history, with_storms
 from tests.support.sessions import LARGE_DATA, settings
@@ -342,6 +351,21 @@ def test_a_covariate_on_its_way_to_infinity_is_dropped_and_the_rest_refitted(spa
     assert fit.estimate.coefficients[:3] == pytest.approx(expected, abs=1e-6)
 
 
+def test_diagnostics_skip_gaps_and_the_months_whose_fit_tends_to_zero(spark):
+    rows = history(5, range(2010, 2014)).sample(frac=0.9, random_state=0).sort_index()
+    fading = (rows[FLAGS[3]] == 1) | (rows["n"] == 0) | (rows["month"] == 5)
+    rows.loc[fading | (rows.index % 17 == 0), "deaths"] = 0
+    found = diagnostics.residual_diagnostics(as_panel(spark, rows), effects.lag_design())
+
+    rest = rows[~fading].set_index(rows[~fading].eval("year * 12 + month"))
+    fitted = poisson_fitted(rest, FLAGS[:3], ADJUSTMENTS)
+    expected = []
+    for unit, own in ((rest["deaths"] - fitted) / np.sqrt(fitted)).groupby(rest[UNIT].to_numpy()):
+        products = own * own.set_axis(own.index + 1)
+        expected.append((unit, len(own), (own**2).mean(), own.max(), products.sum() / (own**2).sum()))
+    assert_rows(found, expected, tolerance=1e-5)
+
+
 def test_more_models_than_one_batch_holds_are_all_fitted(spark, monkeypatch):
     monkeypatch.setattr(poisson, "MODELS_PER_BATCH", 2)
     rows = history(3, range(2010, 2014))
@@ -360,6 +384,7 @@ def test_more_models_than_one_batch_holds_are_all_fitted(spark, monkeypatch):
         (models.rate_ratio_bootstrap, 2),
         (models.sex_exposure_model, 0),
         (models.two_way_baseline, 0),
+        (models.lag_model_diagnostics, 0),
         (models.hierarchical_excess_model, 0),
     ],
 )
