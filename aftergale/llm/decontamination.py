@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.llm import templates
-from aftergale.llm.rows import document_key, unfold_row, whole_row
+from aftergale.llm.rows import document_key
+from aftergale.operators.numbering import unfold_row, whole_row
 from aftergale.operators.tables import union_by_name
 from aftergale.storage.scratch import stage
 

@@ -43,8 +43,9 @@ class LabelModel:
 
         ``known`` is a row's class or NaN, and ``stances`` the class that each voter votes for.
         """
-        leaning = votes @ np.where(stances, 1.0, -0.5)
-        beliefs = np.where(np.isnan(known), leaning > 0, known)
+        # A firm start would let a clique of voters pass for the class itself.
+        leaning = np.tanh(votes @ np.where(stances, 0.25, -0.125))
+        beliefs = np.where(np.isnan(known), leaning.clip(0.01, 0.9), known)
         model, step = None, 0
         while True:
             parents = model.parents if step >= STRUCTURE_STEPS else None

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from aftergale.llm import arrays
 from aftergale.llm.group_links import LinkTest, linked_components
 from aftergale.llm.odd_sketch import MinHasher
-from aftergale.llm.rows import document_key, unfold_row, whole_row
+from aftergale.llm.rows import document_key
 from aftergale.llm.words import WORD_PATTERN, Words, per_text
+from aftergale.operators.numbering import unfold_row, whole_row
 from aftergale.storage.scratch import stage, staged
 
 

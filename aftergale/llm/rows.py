@@ -1,61 +1,10 @@
-"""Identifying, carrying and numbering the rows of tables whose other columns are unknown."""
+"""Telling the rows of a corpus apart."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aftergale.functions.columns import exact_column
-from aftergale.storage.scratch import stage
-
 
 def document_key() -> Column:
     """A join key for documents that also tells apart texts with a repeated or null ``doc_id``."""
     text_hash = F.xxhash64(F.col("text").cast("string"))
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
-
-
-def whole_row(df: DataFrame) -> Column:
-    """All columns as one struct ``row``, so that no working column can clash with them."""
-    return F.struct(*map(exact_column, df.columns)).alias("row")
-
-
-def unfold_row(df: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """The columns inside ``row``, followed by ``added``, which replace any of the same name."""
-    kept = [name for name in df.schema["row"].dataType.names if name.lower() not in added]
-    return df.select(
-        *(F.col("row").getField(name).alias(name) for name in kept),
-        *(column.alias(name) for name, column in added.items()),
-    )
-
-
-def sorted_parts(df: DataFrame, *order: Column) -> DataFrame:
-    """Each ``row`` in ascending order, nulls first, with the number of the ``part`` that holds it.
-
-    Rows that tie are told apart by their input partition, so a mass of them spreads over tasks.
-    """
-    keys = [key.alias(f"key_{n}") for n, key in enumerate([*order, F.spark_partition_id()])]
-    keyed = df.select(whole_row(df), *keys)
-    return keyed.orderBy(keyed.columns[1:]).select("row", F.spark_partition_id().alias("part"))
-
-
-def with_total_before(parts: DataFrame, amount: Column) -> DataFrame:
-    """Add ``before``, the sum of ``amount`` over all earlier parts of a staged table.
-
-    The running sum and the broadcast hold one row per shuffle partition.
-    """
-    totals = parts.groupBy("part").agg(F.sum(amount).alias("total"))
-    before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
-    return parts.join(F.broadcast(totals.select("part", before.alias("before"))), "part")
-
-
-def number_rows(df: DataFrame, *order: Column) -> DataFrame:
-    """Each ``row`` with its ``number``, gapless from 0 in the given order, without a single task.
-
-    The sorted parts are stored before they are counted, so the numbers survive lost executors.
-    """
-    # The low 33 bits of the increasing id count the rows of a partition.
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    parts = stage(sorted_parts(df, *order).withColumn("place", place))
-    number = F.col("before") + F.col("place")
-    return with_total_before(parts, F.lit(1)).select("row", number.alias("number"))

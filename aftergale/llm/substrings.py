@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from aftergale.llm import arrays
 from aftergale.llm.block_index import block_links, block_texts
 from aftergale.llm.lempel_ziv import Factor, factorise
-from aftergale.llm.rows import unfold_row, whole_row
 from aftergale.llm.words import CHUNK_BYTES, Words, text_sizes
+from aftergale.operators.numbering import unfold_row, whole_row
 from aftergale.storage.scratch import stage
 
 MIN_WORDS = 13

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
 from aftergale.llm.direct_codes import Segment, encode_segment
-from aftergale.llm.rows import sorted_parts, with_total_before
 from aftergale.llm.tokens import Encoder
 from aftergale.llm.words import text_chunks
+from aftergale.operators.numbering import sorted_parts, with_total_before
 from aftergale.operators.tables import before_fan_out
 from aftergale.storage import filesystem
 from aftergale.storage.scratch import staged
