@@ -44,7 +44,7 @@ def find_alignments(
 
     Returns the ``document`` key, ``item_id``, the span from ``first_token`` to ``end_token``, the
     item's ``matched_tokens``, its ``changed_slots``, whether these are ``consistent``, and
-    ``leaked``: enough tokens match, either with consistent slots or verbatim.
+    ``leaked``: enough tokens match, either with consistent slots or verbatim and in a row.
     """
     items = stage(_item_windows(benchmark, rules))
     widths, size = items.agg(F.collect_set(F.size("tokens")), F.count("*")).first()
@@ -166,7 +166,7 @@ def _aligned_tokens(matches: DataFrame) -> DataFrame:
         )
 
     def covered_by(windows: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(windows, _positions)))
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(windows, _positions))))
 
     slots = F.filter(
         F.flatten(F.transform("windows", pairs)),
@@ -196,7 +196,9 @@ def _judge(alignments: DataFrame, rules: MatchRules) -> DataFrame:
     replacements = distinct("original", "found")
     consistent = (replacements == distinct("original")) & (replacements == distinct("found"))
     needed = F.least("item.n_tokens", F.lit(rules.min_tokens))
-    leaked = consistent & (F.size("covered") >= needed) | (F.size("unchanged") >= needed)
+    reaches = F.transform("unchanged", lambda first, n: F.get("unchanged", n + needed - 1) - first)
+    quoted = F.coalesce(F.array_contains(reaches, needed - 1), F.lit(False))
+    leaked = consistent & (F.size("covered") >= needed) | quoted
     changed = F.filter("slots", lambda slot: slot["original"] != slot["found"])
     return alignments.select(
         "document",

@@ -14,6 +14,8 @@ import numpy as np
 TOLERANCE = 1e-7
 # The tree is chosen anew in this many updates. After that, each update can only improve the fit.
 STRUCTURE_STEPS = 20
+# Voters that are more correlated than this start out as one.
+CLIQUE_CORRELATION = 0.8
 # Every rate is drawn towards what is believed of a voter with the weight of this many rows.
 PRIOR_ROWS = 2.0
 # The believed chance that a voter fires on a row of the class it votes for, and of the other.
@@ -43,9 +45,7 @@ class LabelModel:
 
         ``known`` is a row's class or NaN, and ``stances`` the class that each voter votes for.
         """
-        # A firm start would let a clique of voters pass for the class itself.
-        leaning = np.tanh(votes @ np.where(stances, 0.25, -0.125))
-        beliefs = np.where(np.isnan(known), leaning.clip(0.01, 0.9), known)
+        beliefs = np.where(np.isnan(known), _first_guess(votes, counts, stances), known)
         model, step = None, 0
         while True:
             parents = model.parents if step >= STRUCTURE_STEPS else None
@@ -91,6 +91,14 @@ class LabelModel:
         )
 
 
+def _first_guess(votes: np.ndarray, counts: np.ndarray, stances: np.ndarray) -> np.ndarray:
+    """A soft majority vote. Voters that copy each other share one vote, or they would rule it."""
+    both_fire = votes.T @ (votes * counts[:, None])
+    copies = (_correlations(both_fire[None], counts.sum(keepdims=True)) > CLIQUE_CORRELATION).sum(axis=0)
+    leaning = votes @ (np.where(stances, 1, -0.5) / np.maximum(copies, 1))
+    return (leaning / 2).clip(0, 1)
+
+
 def _dependence(joint: np.ndarray) -> np.ndarray:
     """The mutual information of each two voters given the class, times the number of rows."""
     tiny = np.finfo(float).eps

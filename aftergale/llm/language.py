@@ -68,9 +68,10 @@ class LanguageModel:
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add each whole text's ``proportions`` of words by language, ``lang_pred`` and ``score``.
 
-        ``lang_pred`` is the language with the largest proportion, on a tie the first by name.
-        ``score`` is that proportion, lessened by the chance that a language outside the mixture
-        fits as well, as it may in a text of a few words or in an unknown script.
+        Words that random n-grams explain best, as in an unknown script, count towards ``und``.
+        ``lang_pred`` is the learned language with the largest proportion, on a tie the first by
+        name. ``score`` is that proportion, lessened by the chance that a language outside the
+        mixture fits as well, as it may in a text of a few words.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text for a
         model without languages. Only ``text`` is read, so equal texts get equal results. Other
@@ -95,16 +96,17 @@ class LanguageModel:
         return per_text(self._identify_chunk, f"struct<{fields}>")
 
     def _identify_chunk(self, texts: pa.Array) -> pa.Array:
-        # The first column stands for no language, and wins where all proportions are 0.
         names = pa.array([UNDETERMINED, *self.languages])
-        proportions, scores = np.zeros((len(texts), len(names))), np.zeros(len(texts))
+        proportions = np.zeros((len(texts), len(names)))
+        best, scores = np.zeros(len(texts), dtype=int), np.zeros(len(texts))
         if self.languages:
             for rows, shares, alone in self._mixtures(Words.letter_runs(texts)):
-                proportions[rows, 1:], scores[rows] = shares, _scores(shares, alone)
+                proportions[rows] = shares
+                best[rows], scores[rows] = _leading_languages(shares, alone)
         rows, present = np.nonzero(proportions)
         bounds = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
         by_name = pa.MapArray.from_arrays(bounds, names.take(present), proportions[rows, present])
-        columns = [names.take(proportions.argmax(axis=1)), pa.array(scores), by_name]
+        columns = [names.take(best), pa.array(scores), by_name]
         return pa.StructArray.from_arrays(columns, list(_FIELDS))
 
     def _mixtures(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -112,27 +114,31 @@ class LanguageModel:
         owners, codes, counts = words.frequencies()
         bounds = arrays.run_bounds(owners)
         sizes = np.diff(bounds)
-        for texts in arrays.portions(sizes * len(self.languages), _CELLS_PER_PASS):
+        for texts in arrays.portions(sizes * len(likelihoods), _CELLS_PER_PASS):
             own = slice(bounds[texts.start], bounds[texts.stop])
             table = likelihoods.take(codes[own], axis=1).astype(np.float64)
             found = infer_proportions(table, counts[own], sizes[texts], self.penalty)
             yield owners[bounds[texts]], *found
 
     def _word_likelihoods(self, vocabulary: pa.Array) -> np.ndarray:
-        """Each word's likelihood in each language, relative to its likeliest."""
-        logs = np.zeros((len(self.languages), len(vocabulary)), np.float32)
+        """Each word's likelihood in no known language and then in each, relative to the largest."""
+        logs = np.zeros((1 + len(self.languages), len(vocabulary)), np.float32)
         for ngrams, counts in _ngrams(vocabulary):
+            logs[0] -= counts * np.log(1 << HASH_BITS)
             words = np.flatnonzero(counts)
             starts = arrays.bounds_of(counts)[words]
-            for sums, table in zip(logs, self.log_probabilities):
+            for sums, table in zip(logs[1:], self.log_probabilities):
                 sums[words] += np.add.reduceat(table[ngrams], starts)
         # The orders overlap, so their evidence is averaged rather than added up.
         return np.maximum(np.exp((logs - logs.max(axis=0)) / LONGEST_NGRAM), LEAST_LIKELIHOOD)
 
 
-def _scores(shares: np.ndarray, alone: np.ndarray) -> np.ndarray:
+def _leading_languages(shares: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The learned language with the largest share, or else the likeliest one, and its score."""
     rivals = np.exp(alone - alone.max(axis=1, keepdims=True)).sum(axis=1, where=shares == 0)
-    return shares.max(axis=1) / (1 + rivals)
+    largest = shares[:, 1:].max(axis=1)
+    best = np.where(largest[:, None] > 0, shares, alone)[:, 1:].argmax(axis=1)
+    return best + 1, largest / (1 + rivals)
 
 
 def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

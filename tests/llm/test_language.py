@@ -76,15 +76,16 @@ def test_odd_rows_get_a_verdict_and_keep_their_columns(table, model):
     verdicts = rows_of(identified.select("text", "lang_pred", "score"))
     assert len(verdicts) == len(odd_documents())
     for text, language, score in verdicts:
-        assert (language != "und") == (score > 0) == any(map(str.isalpha, text or ""))
-        assert 0 <= score <= 1
+        has_letter = any(map(str.isalpha, text or ""))
+        assert language in (ALPHABETS if has_letter else ["und"])
+        assert 0 <= score <= has_letter
     assert_clashing_columns_intact(identified)
     assert model.identify(table(DOCUMENTS)).isEmpty()
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(table, model):
     rows = [(1, unseen("aa", 3)), (2, None), (3, "42!"), (4, "字形 漢語"), (None, unseen("bb", 50))]
-    kept = model.keep_identified(table(DOCUMENTS, *rows), min_score=0.5)
+    kept = model.keep_identified(table(DOCUMENTS, *rows))
     assert_rows(kept, [rows[0], rows[-1]])
 
 
