@@ -31,7 +31,8 @@ def decimal_total(number: ColumnOrName) -> Column:
     """``total`` as a decimal; null if a value or the sum is too large or too fine for one."""
     known = nan_to_null(number)
     digits = known.try_cast(_DECIMAL)
-    fits = F.isnull(known) | (known == 0) | (F.abs(known) >= _SMALLEST_DECIMAL) & F.isnotnull(digits)
+    in_range = (F.abs(known) >= _SMALLEST_DECIMAL) & F.isnotnull(digits)
+    fits = F.isnull(known) | (known == 0) | in_range
     return F.when(F.bool_and(fits), F.try_sum(F.coalesce(digits, F.lit(0))))
 
 

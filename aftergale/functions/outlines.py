@@ -23,7 +23,8 @@ def outline_of(geometry: str | None) -> np.ndarray | None:
                 points = np.array([(x, y) for x, y, *_ in ring]) + 0.0
                 if len(ring) < 4 or ring[0] != ring[-1] or not np.isfinite(points).all():
                     return None
-                edges.append(np.column_stack([points[:-1], points[1:], np.full(len(ring) - 1, number)]))
+                polygon = np.full(len(ring) - 1, number)
+                edges.append(np.column_stack([points[:-1], points[1:], polygon]))
         return np.concatenate(edges)
     except (ValueError, TypeError, KeyError):
         return None

@@ -55,6 +55,7 @@ def _tends_to_zero(fit: Fit) -> Column:
     unit's factor makes up for it. One arbitrary blend of these directions shows the exceptions.
     """
     directions = open_directions(fit.estimate.statistics)
-    drift = fit.design.predictor(directions @ np.random.default_rng(0).normal(size=len(directions.T)))
+    blend = np.random.default_rng(0).normal(size=directions.shape[1])
+    drift = fit.design.predictor(directions @ blend)
     usual = F.max(F.when(F.col("deaths") > 0, drift)).over(Window.partitionBy(UNIT))
     return (F.col("deaths") == 0) & (F.abs(drift - usual) > _NO_DRIFT)

@@ -86,7 +86,8 @@ class Design:
 
     def predictor(self, coefficients: np.ndarray) -> Column:
         """The sum of a row's terms under some coefficients."""
-        terms = [value * float(slope) for value, slope in zip(self.covariates.values(), coefficients)]
+        slopes = zip(self.covariates.values(), coefficients.tolist())
+        terms = [value * slope for value, slope in slopes]
         terms += [F.get(F.lit(coefficients), place) for place in self.level_places()]
         return sum(terms, F.lit(0.0))
 

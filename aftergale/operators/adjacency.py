@@ -75,7 +75,10 @@ def _within_reach(searching: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each searching shape with the other shapes that could be its nearest within its reach."""
     own, other = F.col("own"), F.col("other")
     apart = F.hypot(
-        *(F.greatest(own[low] - other[high], other[low] - own[high], F.lit(0)) for low, high in _AXES)
+        *(
+            F.greatest(own[low] - other[high], other[low] - own[high], F.lit(0))
+            for low, high in _AXES
+        )
     )
     # No shape can be nearest if its box lies further off than a point of some other shape.
     some_point = F.min(F.hypot(own["x"] - other["x"], own["y"] - other["y"]))
@@ -104,10 +107,12 @@ def _sharing_a_cell(searching: DataFrame, boxes: DataFrame) -> DataFrame:
     def in_cells(placed: DataFrame, own_visits: Column, name: str) -> DataFrame:
         cell = F.pow(2, F.col("level"))
         for low, high in _AXES:
-            first, last = F.floor((F.col(low) - margin) / cell), F.floor((F.col(high) + margin) / cell)
+            first = F.floor((F.col(low) - margin) / cell)
+            last = F.floor((F.col(high) + margin) / cell)
             placed = placed.withColumn(f"cell_{high}", each_from(first, last))
         box = F.struct(*boxes.columns).alias(name)
-        return placed.select(own_visits.alias("own_visits"), "level", "cell_east", "cell_north", box)
+        keys = own_visits.alias("own_visits"), "level", "cell_east", "cell_north"
+        return placed.select(*keys, box)
 
     is_own, own_visits = F.col("side") == "own", F.col("own_visits")
     visits = sized.withColumn("level", each_of(levels)).where(F.col("level") >= F.col("home"))

@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Bögeholz, Brand and Todor, 2020).
     """
     passes = []
-    edges = stage(edges.select("src", "dst").distinct())
+    edges = stage(edges.select("src", "dst"))
     while (size := edges.count()) or not passes:
         tasks = max(1, math.ceil(size / EDGES_PER_TASK))
         contracted = stage(_contract(edges, tasks, seed=len(passes)))

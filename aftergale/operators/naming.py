@@ -14,6 +14,7 @@ from aftergale.functions.text import strip_prefix
 from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, lookup_join
 from aftergale.operators.lookups import patch_missing, recode_from_table
 from aftergale.operators.tables import union_by_name
+from aftergale.storage.scratch import stage
 from aftergale.study import CODE, NAME, UNIT
 
 
@@ -100,7 +101,7 @@ def unmatched_codes(totals: DataFrame, register: DataFrame, overrides: DataFrame
 
 
 def lookup_fanout(totals: DataFrame, register: DataFrame) -> DataFrame:
-    """The codes of ``code_totals`` with several listings, and the rows and deaths that these add."""
+    """The codes of ``code_totals`` with several listings, and the rows and deaths these add."""
     listings = register.groupBy(CODE).agg(
         F.count("*").alias("listing_count"), distinct_count("name").alias("name_count")
     )

@@ -32,7 +32,8 @@ def top_k_with_ties(
     highest_first = Window.partitionBy(*within).orderBy(F.desc_nulls_last("_measure"))
     frequencies = measured.groupBy(*keys).agg(F.count("*").alias("_rows"))
     # Spark applies this limit in every task, so each sends at most k values of a group.
-    leading = frequencies.withColumn("_place", F.rank().over(highest_first)).where(F.col("_place") <= k)
+    places = frequencies.withColumn("_place", F.rank().over(highest_first))
+    leading = places.where(F.col("_place") <= k)
     higher = F.sum("_rows").over(highest_first) - F.col("_rows")
     ranks = leading.select(*keys, (higher + 1).alias(rank)).where(F.col(rank) <= k)
     ranked = lookup_join(measured, stage(ranks.withColumn(rank, F.col(rank).cast("int"))), keys)

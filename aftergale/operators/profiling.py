@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from aftergale.functions.aggregates import distinct_count, distinct_sketch
+from aftergale.functions.aggregates import distinct_count, distinct_sketch, total
 from aftergale.functions.columns import exact_column
 from aftergale.functions.missing import is_missing
 

@@ -29,7 +29,8 @@ def similar_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
 
 def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """A ``left_text`` and a ``right_text`` for each signature that the two share."""
-    remainders = stack_labelled("side", dict(zip(_SIDES, (left, right)))).withColumn("rest", F.col("text"))
+    texts = stack_labelled("side", dict(zip(_SIDES, (left, right), strict=True)))
+    remainders = texts.withColumn("rest", F.col("text"))
     for _ in range(max_distance):
         remainders = stage(remainders.union(_cut_at_forks(remainders)).distinct())
     left_signatures, right_signatures = (

@@ -110,7 +110,8 @@ def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STU
     """
     spark, tables = results.spark, {}
     if raw.deaths:
-        tables["death_counts"], statuses = rds_ingest(_files(spark, raw.deaths), schemas.FULL_DEATH_FILE)
+        files = _files(spark, raw.deaths)
+        tables["death_counts"], statuses = rds_ingest(files, schemas.FULL_DEATH_FILE)
         vet_files(statuses, "death", results)
     if raw.winds:
         files, schema = _files(spark, raw.winds), schemas.FULL_WIND_FILE

@@ -47,12 +47,13 @@ def panel_from_files(
 
 
 def _with_fixed_columns(panel: DataFrame, further: Mapping[str, str]) -> DataFrame:
-    columns = {name: exact_column(further[name]) for name in sorted(further)}
+    texts = {name: exact_column(further[name]).cast("string") for name in sorted(further)}
+    no_text = F.lit(None).cast("string")
     remarks = [
-        from_text(columns.get(field.name, F.lit(None)).cast("string"), field.dataType).alias(field.name)
+        from_text(texts.get(field.name, no_text), field.dataType).alias(field.name)
         for field in schemas.DEATH_FILE_REMARKS
     ]
-    filled = F.concat_ws(",", *(F.when(F.isnotnull(value), name) for name, value in columns.items()))
+    filled = F.concat_ws(",", *(F.when(F.isnotnull(text), name) for name, text in texts.items()))
     listing = F.nullif(filled, F.lit("")).alias("further_columns")
     fixed = [name for name in panel.columns if name not in further.values()]
     names_at = fixed.index(NAME)

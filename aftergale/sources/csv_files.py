@@ -67,7 +67,7 @@ def csv_ingest(
 def csv_statuses(files: DataFrame, schema: StructType) -> DataFrame:
     """Each ``file_name``, with a ``problem`` if its header names no column of ``schema``."""
     known = F.arrays_overlap(_header(F.regexp_extract(_text(), _RECORD, 0)), F.lit(schema.names))
-    problem = F.when(~F.coalesce(known, F.lit(False)), "the header names none of the expected columns")
+    problem = F.when(~F.coalesce(known, F.lit(False)), "the header names no expected column")
     return files.select("file_name", problem.alias("problem"))
 
 

@@ -35,7 +35,9 @@ def geojson_ingest(
     position = F.col("feature_position")
     problem = F.when(F.isnull(position), "it is not one JSON document with a list of features")
     decoded = _described(parts.withColumn("pos", F.col("pos") - 1), properties)
-    records, statuses = DecodedFiles.split(decoded.withColumn("problem", problem), position > 0, keep)
+    records, statuses = DecodedFiles.split(
+        decoded.withColumn("problem", problem), position > 0, keep
+    )
     return DecodedFiles(records.drop("problem"), statuses.select("file_name", "problem"))
 
 

@@ -51,7 +51,8 @@ def rds_ingest_whole(
     doubles and all else to text. Also returned is each one's name in the records by its name in
     the files; they differ where Spark would confuse it with another or a ``reserved`` column.
     """
-    pairs = rds_statuses(files, schema).select(F.inline(F.arrays_zip("column_names", "column_types")))
+    columns = F.inline(F.arrays_zip("column_names", "column_types"))
+    pairs = rds_statuses(files, schema).select(columns)
     unknown = pairs.dropna().where(~F.col("column_names").isin(schema.names)).distinct()
     typed = sorted(map(tuple, unknown.collect()))
     records, statuses = _ingest(files, schema, typed, stage)
@@ -62,7 +63,7 @@ def rds_ingest_whole(
         variants[name][kind] = F.col(decoded)
     names = _distinct_names(variants, [*known, *reserved])
     further = [
-        F.coalesce(*(column.cast(_common_type(kinds)) for column in kinds.values())).alias(names[name])
+        F.coalesce(*(kinds[kind].cast(_common_type(kinds)) for kind in kinds)).alias(names[name])
         for name, kinds in variants.items()
     ]
     return DecodedFiles(records.select(*known, *further), statuses), names
@@ -86,7 +87,8 @@ def _distinct_names(names: Collection[str], reserved: Collection[str]) -> dict[s
 
 
 def _ingest(files: DataFrame, schema: StructType, typed: _TypedColumns, keep: Keep) -> DecodedFiles:
-    extra = [StructField(f"_typed_{n}", DataType.fromDDL(kind)) for n, (_, kind) in enumerate(typed)]
+    kinds = (DataType.fromDDL(kind) for _, kind in typed)
+    extra = [StructField(f"_typed_{number}", kind) for number, kind in enumerate(kinds)]
     decoded = unpack_chunks(_decode(files, schema.names, typed), StructType([*schema, *extra]))
     records, statuses = DecodedFiles.split(decoded, F.isnotnull("row_position"), keep)
     labels = files.drop("content").columns

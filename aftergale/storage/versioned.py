@@ -77,9 +77,9 @@ class VersionedTable:
         self._definition = dict(definition or {})
 
         stored = self._manifest()
-        changed = [key for key, value in self._definition.items() if stored.definition.get(key) != value]
+        changed = sorted(key for key, _ in self._definition.items() - stored.definition.items())
         if stored.version and changed:
-            raise InputError(f"{path} was built with other {' and '.join(changed)}; use a new folder")
+            raise InputError(f"{path} was built with other {', '.join(changed)}; use a new folder")
         fitting = max(FEWEST_BUCKETS, shuffle_partitions(spark) // PARTITIONS_PER_BUCKET)
         self._buckets = fitting if unit and not stored.version else stored.buckets
         bucket = F.pmod(F.xxhash64(unit), self._buckets) if unit else 0
@@ -141,7 +141,8 @@ class VersionedTable:
         stored = self.partitions()
         free = next(partition for partition in count() if partition not in stored)
         merged = rows.select(*self.schema.names).union(self.read(range(free)))
-        self._commit(merged.hint("rebalance").withColumn(_PARTITION, F.lit(free)), range(free), change)
+        placed = merged.hint("rebalance").withColumn(_PARTITION, F.lit(free))
+        self._commit(placed, range(free), change)
 
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         if not self.partitions():

@@ -37,7 +37,9 @@ def poisson_fitted(rows: pd.DataFrame, covariates: list[str], factors: list[str]
     return _reweighted_least_squares(rows, covariates, factors)[2]
 
 
-def _reweighted_least_squares(rows: pd.DataFrame, covariates: list[str], factors: list[str]) -> tuple:
+def _reweighted_least_squares(
+    rows: pd.DataFrame, covariates: list[str], factors: list[str]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     indicators = [pd.get_dummies(rows[name], drop_first=i > 0) for i, name in enumerate(factors)]
     design = np.hstack([rows[covariates], *indicators]).astype(float)
     deaths, offset = rows["deaths"].to_numpy(float), np.log(rows["population"].to_numpy(float))

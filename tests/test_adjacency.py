@@ -45,7 +45,7 @@ def circle(x: float, points: int = 2000) -> str:
         (polygon([[0, 0], [2, 0], [0, 2], [0, 0]]), polygon([[2, 2]] * 4), 2**0.5),
         (circle(0), circle(2.5), 0.5),
     ],
-    ids=["corners", "touching", "crossing", "inside", "in a hole", "in two parts", "a point", "long"],
+    ids=["corners", "touching", "crossing", "inside", "in a hole", "two parts", "a point", "long"],
 )
 def test_gaps(first, second, gap):
     for pair in permutations(map(outline_of, (first, second))):
@@ -72,7 +72,7 @@ def test_islands_ties_twins_and_invalid_shapes(spark, table):
 
 
 def test_the_grid_loses_no_neighbour(spark, medium_dir):
-    shapes = rows_of(pq.read_table(f"{medium_dir}/boundaries.parquet", columns=["shape_id", "geometry"]))
+    shapes = rows_of(pq.read_table(f"{medium_dir}/boundaries.parquet").drop_columns("shape_name"))
     outlines = {name: outline for name, text in shapes if (outline := outline_of(text)) is not None}
     expected = []
     for name, own in outlines.items():

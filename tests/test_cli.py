@@ -86,9 +86,13 @@ def test_an_import_replaces_only_what_it_is_given_and_can_read(spark, tmp_path,
 
 @pytest.mark.parametrize(
     ("file", "table_name"),
-    [("deaths.rds", "death_counts"), ("winds.csv", "storm_winds"), ("boundaries.geojson", "boundaries")],
+    [
+        ("deaths.rds", "death_counts"),
+        ("winds.csv", "storm_winds"),
+        ("boundaries.geojson", "boundaries"),
+    ],
 )
-def test_unreadable_files_leave_the_stored_table_alone(spark, tmp_path, raw_options, file, table_name):
+def test_unreadable_files_leave_the_table_alone(spark, tmp_path, raw_options, file, table_name):
     tables = Study(spark, str(tmp_path / "tables"))
     source = next(option for option in raw_options if option.endswith(file))
     command = ["import", source, f"--output={tables.folder}"]

@@ -112,7 +112,8 @@ def test_a_delivery_for_one_unit_opens_only_its_bucket(merge, results, monkeypat
     merge("storm", winds=[wind("T", "A", "2012-07-01", 40.0)])
     for file, content in of_birch.items():
         file.write_bytes(content)
-    assert_rows(merge("storm"), [("Alder", 2012, 7, 1, 4, 1000.0), ("Birch", 2012, 7, 0, 3, 1000.0)])
+    expected = [("Alder", 2012, 7, 1, 4, 1000.0), ("Birch", 2012, 7, 0, 3, 1000.0)]
+    assert_rows(merge("storm"), expected)
 
 
 def test_loading_a_year_replaces_that_year_alone_or_nothing(table, results):

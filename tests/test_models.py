@@ -362,7 +362,8 @@ def test_diagnostics_skip_gaps_and_the_months_whose_fit_tends_to_zero(spark):
     expected = []
     for unit, own in ((rest["deaths"] - fitted) / np.sqrt(fitted)).groupby(rest[UNIT].to_numpy()):
         products = own * own.set_axis(own.index + 1)
-        expected.append((unit, len(own), (own**2).mean(), own.max(), products.sum() / (own**2).sum()))
+        squares = own**2
+        expected.append((unit, len(own), squares.mean(), own.max(), products.sum() / squares.sum()))
     assert_rows(found, expected, tolerance=1e-5)
 
 

@@ -54,7 +54,10 @@ def count_passes(spark, monkeypatch):
     [
         (cleaning.clean_outcome, {"death_counts": 2}),
         (panels.calendar_exposure_panel, {"death_counts": 2, "storm_winds": 2}),
-        (panels.exposure_outcome_panel, {"death_counts": 2, "clean_outcome": 1, "clean_exposure": 1}),
+        (
+            panels.exposure_outcome_panel,
+            {"death_counts": 2, "clean_outcome": 1, "clean_exposure": 1},
+        ),
     ],
 )
 def test_records_are_read_once_for_hot_keys_and_once_to_join(count_passes, odd_dir, job, expected):
@@ -77,7 +80,7 @@ def test_a_salted_join_reads_only_the_columns_in_use(spark, odd_dir):
 def test_a_stream_splits_the_keys_that_its_newest_files_show_to_be_hot(spark, tmp_path, results):
     folder = write_tables(tmp_path / "input", boundaries=[("hot", "Alder", None)])
     for _ in range(8):
-        records = [wind("T", "hot", "2010-07-01", 5.0)] * 200 + [wind("T", "cool", "2010-07-01", 5.0)]
+        records = [wind("T", unit, "2010-07-01", 5.0) for unit in ["cool", *["hot"] * 200]]
         deliver(folder, "storm_winds", records)
     cleaned = updates.stream_clean_exposure(spark, folder, results.folder)
     files = dict(cleaned.groupBy("adm2_id").agg(F.count_distinct("_metadata.file_name")).collect())

@@ -24,7 +24,7 @@ def lookups(tmp_path):
     return write_tables(tmp_path / "input", **tables)
 
 
-def test_further_columns_of_any_name_and_type_reach_the_stored_panel(spark, table, lookups, results):
+def test_further_columns_of_any_name_and_type_are_stored(spark, table, lookups, results):
     first = {
         "provisional": r.logicals(False),
         "compiled": r.doubles(1_277_964_000.5, classes=("POSIXct", "POSIXt")),
@@ -33,9 +33,14 @@ def test_further_columns_of_any_name_and_type_reach_the_stored_panel(spark, tabl
         "storm_count": r.integers(9),
         "mixed": r.logicals(True),
     }
-    second = {"storm_count": r.doubles(0.5), "mixed": r.strings("maybe"), "provisional": r.logicals(None)}
-    frames = [(name, r.rds(r.frame(1, **CELL, **more))) for name, more in (("a", first), ("b", second))]
-    deaths = table(TABLES["death_files"], *frames, ("c", r.rds(r.frame(1, **CELL))), ("cut", b"X\n"))
+    second = {
+        "storm_count": r.doubles(0.5),
+        "mixed": r.strings("maybe"),
+        "provisional": r.logicals(None),
+    }
+    further = {"a": first, "b": second, "c": {}}
+    frames = [(name, r.rds(r.frame(1, **CELL, **more))) for name, more in further.items()]
+    deaths = table(TABLES["death_files"], *frames, ("cut", b"X\n"))
     winds = table(TABLES["wind_files"], ("w", WINDS), ("letter", "Dear colleague,\n"))
     panel = panel_from_files(deaths, winds, Study(spark, lookups), results)
 
@@ -59,7 +64,7 @@ def test_further_columns_of_any_name_and_type_reach_the_stored_panel(spark, tabl
         assert [row["file_name"] for row in rejected] == [name]
 
 
-def test_a_source_without_a_readable_file_leaves_the_results_alone(spark, tmp_path, lookups, results):
+def test_a_source_without_a_readable_file_changes_no_result(spark, tmp_path, lookups, results):
     contents = {"deaths": r.rds(r.frame(1, **CELL)), "winds": WINDS.encode()}
     folders = [f"--input={lookups}", f"--output={results.folder}"]
     command = ["panel-from-files", *(f"--{name}={tmp_path / name}" for name in contents), *folders]

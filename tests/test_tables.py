@@ -75,7 +75,8 @@ def test_steady_sums_take_values_of_any_size(table):
     groups = [[0.1, 0.2, None, NAN], [9e13, 9e13], [1e300, 1.0], [3e-30, 1e-30], [INF, 1.0], [None]]
     values = table("id int, x double", *((n, x) for n, group in enumerate(groups) for x in group))
     sums = values.groupBy("id").agg(steady_total("x"), steady_mean("x")).orderBy("id").drop("id")
-    expected = [(0.3, 0.15), (1.8e14, 9e13), (1e300, 5e299), (4e-30, 2e-30), (INF, INF), (0.0, None)]
+    totals = [0.3, 1.8e14, 1e300, 3e-30 + 1e-30, INF]
+    expected = [*((total, total / 2) for total in totals), (0.0, None)]
     assert_rows(sums, expected, ordered=True, tolerance=0)
 
 
