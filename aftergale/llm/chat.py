@@ -87,7 +87,8 @@ def _examples(blocks: DataFrame) -> DataFrame:
     loss_length = F.when(F.col("target").startswith(header), reply_length).otherwise(0)
     loss_end = F.length("text") - len(TURN_END)
     span = {"loss_start": loss_end - loss_length, "loss_end": loss_end}
-    return prefixes.withColumns(span).select("conv_id", "example", "n_turns", "text", *span, "is_last")
+    examples = prefixes.withColumns(span)
+    return examples.select("conv_id", "example", "n_turns", "text", *span, "is_last")
 
 
 def _render(turn: Column) -> Column:

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from aftergale.llm import arrays
 
-MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # Matrix products round differently from place to place, so they only screen, with this allowance.
 _ROUNDING = 1e-9
@@ -56,7 +56,7 @@ def best_matches(
             if unranked > _SCORES_PER_PASS:
                 found, unranked = [_rank(queries, vectors, np.hstack(found), k)[0]], 0
     (asking, members), scores = _rank(queries, vectors, np.hstack(found), k)
-    return pa.table({"query_id": queries.ids[asking], "vec_id": vectors.ids[members], "score": scores})
+    return pa.table([queries.ids[asking], vectors.ids[members], scores], schema=MATCHES)
 
 
 def _rank(

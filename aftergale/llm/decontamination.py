@@ -133,7 +133,8 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     width = F.least(F.size("template"), F.lit(rules.window))
     long_enough = F.when(F.size("template") >= rules.shortest_item, width)
     starts = items.withColumn("position", _window_starts(long_enough))
-    tokens, shapes = (F.slice(name, F.col("position") + 1, width) for name in ("tokens", "template"))
+    first = F.col("position") + 1
+    tokens, shapes = F.slice("tokens", first, width), F.slice("template", first, width)
     words = F.size(F.filter(shapes, lambda shape: ~shape.isin(*templates.PLACEHOLDERS)))
     return starts.select(
         F.struct("item_id", "wording", F.size("template").alias("n_tokens")).alias("item"),
@@ -152,7 +153,8 @@ def _aligned_tokens(matches: DataFrame) -> DataFrame:
     """
     window = F.struct("position", "shapes", "tokens", "found", "verbatim")
     shift = (F.col("found_at") - F.col("position")).alias("shift")
-    alignments = matches.groupBy("document", "item", shift).agg(F.collect_set(window).alias("windows"))
+    windows = F.collect_set(window).alias("windows")
+    alignments = matches.groupBy("document", "item", shift).agg(windows)
 
     def pairs(window: Column) -> Column:
         return F.transform(

@@ -55,7 +55,8 @@ def smallest_widths(numbers: np.ndarray) -> list[int]:
 
     def space(edges: tuple[int, ...]) -> float:
         return sum(
-            reaching[low] * (high - low + mark_bits * (high < bits)) for low, high in pairwise(edges)
+            reaching[low] * (high - low + mark_bits * (high < bits))
+            for low, high in pairwise(edges)
         )
 
     choices = (
@@ -108,7 +109,8 @@ class Segment:
         if depth + 1 < len(self._levels):
             rank, continuing = self._continuation(level, position, count)
             if len(continuing):
-                numbers[continuing] |= self._read_from(depth + 1, rank, len(continuing)) << level.width
+                higher_bits = self._read_from(depth + 1, rank, len(continuing))
+                numbers[continuing] |= higher_bits << level.width
         return numbers
 
     def _chunks(self, level: _Level, position: int, count: int) -> np.ndarray:

@@ -49,7 +49,8 @@ class LabelModel:
         model, step = None, 0
         while True:
             parents = model.parents if step >= STRUCTURE_STEPS else None
-            model = cls._maximise(votes, np.stack([1 - beliefs, beliefs]) * counts, stances, parents)
+            weights = np.stack([1 - beliefs, beliefs]) * counts
+            model = cls._maximise(votes, weights, stances, parents)
             before, beliefs = beliefs, np.where(np.isnan(known), model.posterior(votes), known)
             if counts @ np.abs(beliefs - before) <= TOLERANCE * counts.sum():
                 return model
@@ -94,7 +95,8 @@ class LabelModel:
 def _first_guess(votes: np.ndarray, counts: np.ndarray, stances: np.ndarray) -> np.ndarray:
     """A soft majority vote. Voters that copy each other share one vote, or they would rule it."""
     both_fire = votes.T @ (votes * counts[:, None])
-    copies = (_correlations(both_fire[None], counts.sum(keepdims=True)) > CLIQUE_CORRELATION).sum(axis=0)
+    correlations = _correlations(both_fire[None], counts.sum(keepdims=True))
+    copies = (correlations > CLIQUE_CORRELATION).sum(axis=0)
     leaning = votes @ (np.where(stances, 1, -0.5) / np.maximum(copies, 1))
     return (leaning / 2).clip(0, 1)
 

@@ -53,7 +53,9 @@ class LanguageModel:
         texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         if texts.agg(F.count_distinct("lang")).first()[0] > MOST_LANGUAGES:
             raise InputError(f"lang has over {MOST_LANGUAGES} values; is it the right column?")
-        partial_counts = texts.dropna().mapInArrow(_count_ngrams, "lang string, ngram int, n double")
+        partial_counts = texts.dropna().mapInArrow(
+            _count_ngrams, "lang string, ngram int, n double"
+        )
         counts = partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")).toArrow()
 
         languages = pc.unique(counts["lang"]).sort()
@@ -142,7 +144,7 @@ def _leading_languages(shares: np.ndarray, alone: np.ndarray) -> tuple[np.ndarra
 
 
 def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the hashed n-grams of words with a space at each end, and their number per word."""
+    """Per order, the hashed n-grams of words with a space at each end, and how many each has."""
     space = pa.scalar(" ", vocabulary.type)
     content, bounds = arrays.bytes_of(pc.binary_join_element_wise(space, space, vocabulary))
     packed = np.zeros(len(content), np.uint32)
@@ -165,4 +167,5 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 totals[language] += np.bincount(ngrams, np.repeat(uses, counts), 1 << HASH_BITS)
     for language, counts in totals.items():
         seen = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "ngram": seen, "n": counts[seen]})
+        columns = [pa.repeat(language, len(seen)), seen, counts[seen]]
+        yield pa.record_batch(columns, names=["lang", "ngram", "n"])

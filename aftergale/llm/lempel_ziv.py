@@ -15,7 +15,7 @@ from aftergale.llm.words import Words
 
 
 class Factor(NamedTuple):
-    """``length`` words from ``start`` in a ``document`` are those from ``offset`` in a ``block``."""
+    """``length`` words from ``start`` of a ``document`` stand at ``offset`` of a ``block``."""
 
     document: int
     start: int

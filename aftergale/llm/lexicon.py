@@ -54,7 +54,7 @@ class Cues:
 def candidate_terms(labelled: DataFrame, limit: int) -> list[str]:
     """The ``limit`` terms that go with ``label`` 1 most clearly, among those that mostly do."""
     counts = labelled.mapInArrow(_count_terms, "term string, positive bigint, total bigint")
-    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("positive", "total")))
+    totals = counts.groupBy("term").sum("positive", "total").toDF(*counts.columns)
     positive, total = F.col("positive"), F.col("total")
     likely = totals.where((positive >= 2) & (positive >= LEAST_PRECISION * total))
     evidence = positive / (total - positive + 1)
@@ -71,7 +71,9 @@ def marker_cues(
     precision and to the credit that they earn elsewhere. Bystanders end up with almost none.
     """
     owners = arrays.owners_of(sizes)
-    positive, negative = (np.bincount(cues, (counts * (labels == y))[owners], n_cues) for y in (1, 0))
+    positive, negative = (
+        np.bincount(cues, (counts * (labels == label))[owners], n_cues) for label in (1, 0)
+    )
     precision = positive / (positive + negative + 1)
     credit = np.ones(n_cues)
     for _ in range(_CREDIT_STEPS):
@@ -98,9 +100,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for forms in _term_forms(words.vocabulary):
             terms = forms.dictionary_encode(null_encoding="encode")
             holders, held, _ = arrays.count_pairs(owners, terms.indices.to_numpy()[codes])
+            in_positive = held[is_positive[holders]]
             counts = {
                 "term": terms.dictionary,
-                "positive": np.bincount(held[is_positive[holders]], minlength=len(terms.dictionary)),
+                "positive": np.bincount(in_positive, minlength=len(terms.dictionary)),
                 "total": np.bincount(held, minlength=len(terms.dictionary)),
             }
             yield pa.record_batch(counts).drop_null()

@@ -6,7 +6,7 @@ bounded size, in which a task ranks the candidates exactly; the best of all cell
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aftergale.functions.columns import each_from
 from aftergale.llm import arrays
-from aftergale.llm.cosine import MATCH_SCHEMA, Vectors, best_matches
+from aftergale.llm.cosine import MATCHES, Vectors, best_matches
 from aftergale.llm.stable_hashing import StableHashes
 from aftergale.operators.joins import lookup_join
 from aftergale.operators.tables import before_fan_out, literal_table, stack_labelled
@@ -26,7 +27,9 @@ from aftergale.storage.scratch import stage
 # Between these bucket widths lies everything from exact copies only to one bucket for all.
 _NARROWEST, _WIDEST = 1e-3, 1e3
 _WIDTH_PRECISION = 1.03
+_WIDENING = 8
 _QUERIES_PER_PASS = 256
+_MATCH_SCHEMA = from_arrow_schema(MATCHES)
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ def nearest_neighbours(
     usable = stage(_usable(vectors))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    answers = _ranked(literal_table(vectors.sparkSession, [], MATCH_SCHEMA), k)
+    answers = _ranked(literal_table(vectors.sparkSession, [], _MATCH_SCHEMA), k)
     if not size:
         return answers
     indexed = usable.where(F.size("vector") == dimensions)
@@ -77,7 +80,7 @@ def nearest_neighbours(
         served = found.where(F.col("rank") == k).select("query_id")
         answers = answers.union(found.join(served, "query_id", "left_semi"))
         asking = stage(asking.join(served.toDF("id"), "id", "left_anti"))
-        hashes = replace(hashes, width=_WIDEST if size <= k else 2 * hashes.width)
+        hashes = replace(hashes, width=_WIDEST if size <= k else _WIDENING * hashes.width)
     return answers
 
 
@@ -85,13 +88,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     sound = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0))
-    return sound.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(F.min(vector).alias("vector"))
+    by_id = sound.groupBy(F.col("vec_id").cast("bigint").alias("id"))
+    return by_id.agg(F.min(vector).alias("vector"))
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    """Merge the matches of all tables and tasks. Spark cuts each task's to ``k`` before shuffling."""
+    """Merge the matches of all tables and tasks. Each task sends only its best ``k``."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = matches.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(nearest_first).alias("rank")
+    ranked = matches.select("query_id", rank, "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
 
 
@@ -100,7 +105,7 @@ def _tune_width(
 ) -> StableHashes:
     """The narrowest buckets with which a sample finds the target share of its true neighbours."""
     sample = Vectors.of(indexed.orderBy(F.xxhash64("id")).limit(settings.tuning_sample).toArrow())
-    exact = _ranked(indexed.mapInArrow(partial(_scan, sample, k), MATCH_SCHEMA), k)
+    exact = _ranked(indexed.mapInArrow(partial(_scan, sample, k), _MATCH_SCHEMA), k)
     wanted = F.broadcast(exact.select("query_id", F.col("vec_id").alias("id")))
     pairs = indexed.join(wanted, "id").toArrow()
     if not len(pairs):
@@ -114,7 +119,10 @@ def _tune_width(
         trial = replace(hashes, width=math.sqrt(narrow * wide))
         probed = trial.probes(sample.units, settings.probes)[askers]
         recall = (probed == trial.buckets(neighbours.units)[..., None]).any(axis=(1, 2)).mean()
-        narrow, wide = (narrow, trial.width) if recall >= settings.target_recall else (trial.width, wide)
+        if recall >= settings.target_recall:
+            wide = trial.width
+        else:
+            narrow = trial.width
     return replace(hashes, width=wide)
 
 
@@ -134,12 +142,13 @@ def _search(
 ) -> DataFrame:
     """The best matches in each cell. A cell with too many rows is cut into a grid of tasks."""
     cells = math.ceil(size * settings.tables / settings.cell_rows)
-    schema = f"{indexed.schema.toDDL()}, cell bigint, keys array<bigint>"
-    entries = indexed.mapInArrow(partial(_route, hashes.buckets, cells), schema)
-    probe = partial(hashes.probes, count=settings.probes)
-    visits = asking.mapInArrow(
-        partial(_route, probe, cells), f"{asking.schema.toDDL()}, cell bigint, keys array<bigint>"
-    )
+
+    def routed(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        schema = f"{rows.schema.toDDL()}, cell bigint, keys array<bigint>"
+        return rows.mapInArrow(partial(_route, keys_of, cells), schema)
+
+    entries = routed(indexed, hashes.buckets)
+    visits = routed(asking, partial(hashes.probes, count=settings.probes))
 
     def parts(side: str) -> Column:
         return F.ceil(F.count_if(F.col("side") == side) / (2 * settings.cell_rows)).alias(side)
@@ -158,10 +167,12 @@ def _search(
         .groupBy("cell", *sides)
         .cogroup(seat(visits, "turns", "slices").groupBy("cell", *sides))
     )
-    return tasks.applyInArrow(lambda left, right: _search_cell(left, right, k), MATCH_SCHEMA)
+    return tasks.applyInArrow(lambda left, right: _search_cell(left, right, k), _MATCH_SCHEMA)
 
 
-def _route(keys_of, cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(
+    keys_of: Callable[[np.ndarray], np.ndarray], cells: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each row once for every cell that some of its keys fall into, with those keys."""
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_PER_PASS):
@@ -171,13 +182,14 @@ def _route(keys_of, cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             cell = (arrays.scramble(keys.ravel()) % cells).astype(np.int64)
             order = np.lexsort((cell, owners))
             bounds = arrays.run_bounds(owners, cell[order])
-            routed = rows.take(owners[bounds[:-1]]).append_column("cell", pa.array(cell[order[bounds[:-1]]]))
+            firsts = order[bounds[:-1]]
+            routed = rows.take(owners[firsts]).append_column("cell", pa.array(cell[firsts]))
             yield routed.append_column("keys", arrays.list_column(keys.ravel()[order], bounds))
 
 
 def _search_cell(entries: pa.Table, visits: pa.Table, k: int) -> pa.Table:
     if not len(entries) or not len(visits):
-        return pa.table({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})
+        return MATCHES.empty_table()
     members, visitors = _by_bucket(entries), _by_bucket(visits)
     blocks = ((visitors[key], members[key]) for key in members.keys() & visitors.keys())
     return best_matches(Vectors.of(visits), Vectors.of(entries), blocks, k)

@@ -69,7 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words repeat an earlier document, and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    texts = read_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_passages(texts)
     kept = F.sha2(F.concat_ws(" ", words_of("text")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
@@ -104,7 +105,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of each document, with a checksum of its ids and its place in a sequence."""
     documents = read_table(spark, folder, "documents")
     pieces = cut_pieces(documents, read_tokenizer(PACKING_TOKENIZER), PACKING_END_ID)
-    return pack_pieces(stage(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")))
+    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(stage(digests))
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     parsed = examples.select(
         "conv_id", "example", turns, chat.loss_text().alias("loss"), F.length("text").alias("chars")
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     replies = F.sort_array(F.collect_list(F.struct("example", "loss")))
     conversations = parsed.groupBy("conv_id").agg(
         F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),

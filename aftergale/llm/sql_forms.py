@@ -27,7 +27,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i : i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))
+        array_to_string(words[i : i + 4], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 4, 1))
     ]) AS shingle
     FROM split WHERE len(words) > 0
 ), sized AS (

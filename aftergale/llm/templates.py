@@ -23,7 +23,8 @@ NUMBER_WORDS = """
 
 # Units of length, mass, volume, time, speed, money and proportion, each with its spellings.
 UNIT_SPELLINGS = """
-    mm/millimeter/millimeters/millimetre/millimetres cm/centimeter/centimeters/centimetre/centimetres
+    mm/millimeter/millimeters/millimetre/millimetres
+    cm/centimeter/centimeters/centimetre/centimetres
     m/meter/meters/metre/metres km/kilometer/kilometers/kilometre/kilometres
     inch/inches ft/foot/feet yd/yard/yards mile/miles
     mg/milligram/milligrams g/gram/grams kg/kilogram/kilograms ton/tons/tonne/tonnes

@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from aftergale.llm import arrays
-from aftergale.llm.words import text_sizes
 
 # How ids are stored in a binary column.
 ID_TYPE = np.dtype("<u4")
@@ -74,7 +73,8 @@ class Encoder:
 
     def _can_cut_words(self) -> bool:
         for token in self._tokenizer.get_added_tokens_decoder().values():
-            if token.lstrip or token.rstrip or re.search(rf"^\w|[{_WORD_END_MARKS}]", token.content):
+            could_be_cut = re.search(rf"^\w|[{_WORD_END_MARKS}]", token.content)
+            if could_be_cut or token.lstrip or token.rstrip:
                 return False
         probe = pa.array([_PROBE])
         return self._encode_by_pieces(probe)[0].tolist() == self._encode_whole(probe)[0]

@@ -23,7 +23,7 @@ from aftergale.llm.voters import ENGLISH_VOTERS, Voter
 from aftergale.llm.words import per_text
 from aftergale.storage.scratch import stage, staged
 
-# The label model is fitted in memory, on at most 3 * 2**MOST_VOTERS combinations of label and votes.
+# The label model is fitted in memory, on at most 3 * 2**MOST_VOTERS patterns of label and votes.
 MOST_VOTERS = 22
 
 
@@ -135,7 +135,7 @@ def _deal_out(terms: Sequence[str], n_voters: int) -> tuple[Voter, ...]:
 def _triggers(cues: Cues, voters: Sequence[Voter]) -> np.ndarray:
     """For each cue and voter, whether the one makes the other fire."""
     by_voter = [
-        [*np.isin(cues.terms, voter.terms), *(pattern == voter.pattern for pattern in cues.patterns)]
+        [*np.isin(cues.terms, voter.terms), *(cue == voter.pattern for cue in cues.patterns)]
         for voter in voters
     ]
     return np.array(by_voter, dtype=bool).T

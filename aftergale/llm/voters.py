@@ -34,7 +34,7 @@ ENGLISH_VOTERS = (
     ),
     Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|drop dead|screw you)\b"),
     Voter("threat", pattern=r"(?i)\b(?:kill|hurt|beat|stab|shoot|destroy) (?:you|yourself)\b"),
-    Voter("masked_profanity", pattern=r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole)"),
+    Voter("masked_profanity", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole)"),
     Voter("shouting", pattern=r"\b[A-Z]{2,}(?: [A-Z]{2,}){2,}!"),
     _lexicon("courtesy", "please thanks thank grateful kindly sincerely", says_toxic=False),
     Voter(

@@ -18,7 +18,8 @@ def windows(own: list[bytes], width: int) -> list[tuple]:
 def without_repeats(rows: list[tuple], width: int) -> list[tuple]:
     """Each row's id, word count, number of removed words and kept words."""
     earliest = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0]):
+    named = [(doc_id, text or "") for doc_id, text in rows if doc_id is not None]
+    for doc_id, text in sorted(named, reverse=True):
         earliest.update(dict.fromkeys(windows(words(text), width), doc_id))
     results = []
     for doc_id, text in rows:

@@ -71,7 +71,8 @@ def test_verdicts(table, broadcast_windows):
     rows = [*enumerate(CASES), *odd_documents(), (None, SHORT), (0, "the same id, another text")]
     documents = with_clashing_columns(table(DOCUMENTS, *rows), "item_id", "tokens")
     benchmark = with_clashing_columns(table(ITEMS, *BENCHMARK), "doc_id")
-    flagged = flag_contamination(documents, benchmark, MatchRules(broadcast_windows=broadcast_windows))
+    rules = MatchRules(broadcast_windows=broadcast_windows)
+    flagged = flag_contamination(documents, benchmark, rules)
     verdicts = [(doc_id, *CASES.get(text, CLEAN)) for doc_id, text in rows if text != SHORT]
     assert_rows(flagged.drop("matched_tokens"), [*verdicts, (None, True, 2, False)])
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(flagged))

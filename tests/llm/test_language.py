@@ -65,7 +65,8 @@ def test_mixtures_get_their_languages_and_no_others(table, model):
         mixture = mixtures[doc_id % len(mixtures)]
         shares = {name: size / sum(mixture.values()) for name, size in mixture.items()}
         assert dict(proportions) == pytest.approx(shares, abs=0.04)
-        assert (language, score) == (max(shares, key=shares.get), pytest.approx(shares[language], abs=0.04))
+        assert language == max(shares, key=shares.get)
+        assert score == pytest.approx(shares[language], abs=0.04)
     assert plan_of(identified).count("in_chunks(") == 1
 
 
@@ -94,4 +95,4 @@ def test_nothing_to_learn_from(spark, table):
     assert_rows(model.identify(documents).select("lang_pred", "score"), [("und", 0.0)] * 2)
     assert_rows(model.keep_identified(documents), [(1, "words")])
     with pytest.raises(InputError, match="right column"):
-        LanguageModel.fit(spark.range(300).select(F.col("id").alias("lang"), F.lit("a").alias("text")))
+        LanguageModel.fit(spark.range(300).toDF("lang").withColumn("text", F.lit("a")))

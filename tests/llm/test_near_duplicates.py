@@ -46,7 +46,8 @@ def test_odd_sketches_estimate_high_similarities_closely(similarity):
     own = round(union * (1 - similarity) / 2)
     shingles = np.random.default_rng(0).integers(1 << 64, size=(trials, union), dtype=np.uint64)
     sizes = np.full(trials, union - own)
-    samples = [hasher.samples(side.ravel(), sizes) for side in (shingles[:, own:], shingles[:, :-own])]
+    sides = shingles[:, own:], shingles[:, :-own]
+    samples = [hasher.samples(side.ravel(), sizes) for side in sides]
     estimates = hasher.estimate(*map(hasher.sketches, samples))
     assert abs(estimates.mean() - similarity) < 0.01
     stated_error = (similarity - hasher.lowest_estimate(similarity)) / hasher.margin
@@ -77,7 +78,7 @@ def test_a_group_of_many_tiles_loses_no_link(spark):
     def same_tens(members):
         tens = members["node"].to_numpy() // 10
         nodes = members["node"].to_numpy()
-        return lambda one, others: (tens[others] == tens[one]) & (abs(nodes[others] - nodes[one]) == 1)
+        return lambda one, others: abs((nodes + tens)[others] - (nodes + tens)[one]) == 1
 
     nodes = spark.range(200).toDF("node")
     members = nodes.selectExpr("node", "7L AS group", "1 / 20 AS share")

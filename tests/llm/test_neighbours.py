@@ -32,7 +32,8 @@ def test_recall_scores_and_ties_with_a_third_of_all_vectors_equal(table, cell_ro
     matrix[::3] = matrix[0]
     vectors = table(VECTORS, *enumerate(matrix.tolist()))
     settings = IndexSettings(probes=32, cell_rows=cell_rows)
-    found = sorted(rows_of(nearest_neighbours(vectors, vectors.where("vec_id % 2 = 0"), 5, settings)))
+    queries = vectors.where("vec_id % 2 = 0")
+    found = sorted(rows_of(nearest_neighbours(vectors, queries, 5, settings)))
 
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T - 9 * np.eye(len(units))
@@ -44,7 +45,8 @@ def test_recall_scores_and_ties_with_a_third_of_all_vectors_equal(table, cell_ro
 
 
 def test_unusable_rows_take_no_part_and_few_vectors_are_all_returned(table):
-    usable = [(1, [1e200, 0.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [5.0, 0.0]), (3, [-1e-200, 0.0])]
+    repeated = [(2, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [5.0, 0.0])]
+    usable = [(1, [1e200, 0.0]), *repeated, (3, [-1e-200, 0.0])]
     spoilt = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 2.0, 3.0]]
     rows = [*usable, *enumerate(spoilt, start=10), (None, [1.0, 0.0])]
     vectors = with_clashing_columns(table(VECTORS, *rows), "id", "vector", "score")
@@ -54,7 +56,8 @@ def test_unusable_rows_take_no_part_and_few_vectors_are_all_returned(table):
 
 def test_a_query_far_from_all_buckets_looks_again(table):
     cluster = [1.0, 0.0, 0.0] + 0.02 * np.random.default_rng(0).normal(size=(300, 3))
-    vectors, query = table(VECTORS, *enumerate(cluster.tolist())), table(VECTORS, (-1, [-1.0, 0.1, 0.0]))
+    vectors = table(VECTORS, *enumerate(cluster.tolist()))
+    query = table(VECTORS, (-1, [-1.0, 0.1, 0.0]))
     assert nearest_neighbours(vectors, query, 3).count() == 3
 
 

@@ -28,7 +28,8 @@ def run_sql(small_dir):
 )
 def test_deduplication_matches_its_sql(spark, small_dir, run_sql, query, sql):
     found, expected = query(spark, small_dir).toArrow(), run_sql(sql)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
 
 
@@ -41,7 +42,8 @@ def test_conversations_read_back_as_they_were_given(spark, small_dir, run_sql):
 def test_the_leaks_are_the_documents_that_quote_an_item(spark, small_dir, run_sql):
     quoting = run_sql(sql_forms.VERBATIM_LEAKS_SQL)
     assert len(quoting)
-    assert_rows(queries.benchmark_leaks(spark, small_dir).where("contaminated").select("doc_id"), quoting)
+    leaks = queries.benchmark_leaks(spark, small_dir).where("contaminated")
+    assert_rows(leaks.select("doc_id"), quoting)
 
 
 def test_neighbours_reach_the_recall(spark, small_dir, run_sql):

@@ -49,7 +49,9 @@ def test_a_match_across_a_factor_boundary_is_found():
 
 
 @pytest.mark.parametrize(("width", "chunk_bytes"), [(13, 1 << 20), (13, 2000), (2, 2000)])
-def test_spans_equal_brute_force_and_restore_the_input(spark, table, monkeypatch, width, chunk_bytes):
+def test_spans_equal_brute_force_and_restore_the_input(
+    spark, table, monkeypatch, width, chunk_bytes
+):
     for module in (words, substrings):
         monkeypatch.setattr(module, "CHUNK_BYTES", chunk_bytes)
     rows = patchwork(120)

@@ -26,7 +26,8 @@ def test_the_label_model_finds_accuracies_and_copied_voters_without_labels():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
     stances = np.array([1, 1, 1, 1, 0, 1, 1, 1])
-    rates = np.array([[0.01, 0.02, 0.01, 0.03, 0.3, 0.1, 0, 0], [0.6, 0.5, 0.4, 0.5, 0.02, 0.3, 0, 0]])
+    rates = np.zeros((2, 8))
+    rates[:, :6] = [0.01, 0.02, 0.01, 0.03, 0.3, 0.1], [0.6, 0.5, 0.4, 0.5, 0.02, 0.3]
     votes = (draw.random((len(truth), 8)) < rates[truth.astype(int)]).astype(int)
     votes[:, 6] = votes[:, 7] = votes[:, 5]
 
@@ -63,7 +64,8 @@ def test_held_out_documents_of_a_language_without_given_voters(table):
         with_clashing_columns(table(LABELS, *labels), "text"),
     )
 
-    probes = [(2000, f"{prose(1, 30_000)} {SLURS[4].upper()}! ({SLURS[5]})"), (2001, "quince medlar")]
+    long_and_toxic = f"{prose(1, 30_000)} {SLURS[4].upper()}! ({SLURS[5]})"
+    probes = [(2000, long_and_toxic), (2001, "quince medlar")]
     scored = model.score(table(DOCUMENTS, *rows[500:1200], *probes))
     expected = [*((doc_id, truth[doc_id]) for doc_id in range(500, 1200)), (2000, 1), (2001, 0)]
     assert_rows(scored.select("doc_id", "predicted"), expected)
@@ -71,7 +73,8 @@ def test_held_out_documents_of_a_language_without_given_voters(table):
 
 def test_given_voters_alone_supervise(table):
     abuse = ["You idiot, shut up", "what stupid scum", "vile worthless loser", "get lost, moron"]
-    rows = [(n, f"{prose(n, 20)} {abuse[n // 10 % 4] if n % 10 == 0 else 'thanks'}") for n in range(400)]
+    endings = [abuse[n // 10 % 4] if n % 10 == 0 else "thanks" for n in range(400)]
+    rows = [(n, f"{prose(n, 20)} {ending}") for n, ending in enumerate(endings)]
     documents = table(DOCUMENTS, *rows)
     model = ToxicityModel.fit(documents, table(LABELS), Supervision(max_training_rows=300))
     predicted = model.score(documents).select("doc_id", "predicted")
