@@ -23,14 +23,17 @@ def unfold_row(df: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def sorted_parts(df: DataFrame, *order: Column) -> DataFrame:
+def sorted_parts(df: DataFrame, *order: Column, count: int | None = None) -> DataFrame:
     """Each ``row`` in ascending order, nulls first, with the number of the ``part`` that holds it.
 
     Rows that tie are told apart by their input partition, so a mass of them spreads over tasks.
+    Without a ``count`` of parts, Spark chooses one.
     """
     keys = [key.alias(f"key_{n}") for n, key in enumerate([*order, F.spark_partition_id()])]
     keyed = df.select(whole_row(df), *keys)
-    return keyed.orderBy(keyed.columns[1:]).select("row", F.spark_partition_id().alias("part"))
+    names = keyed.columns[1:]
+    ranged = keyed.repartitionByRange(count, *names) if count else keyed.repartitionByRange(*names)
+    return ranged.sortWithinPartitions(names).select("row", F.spark_partition_id().alias("part"))
 
 
 def with_total_before(parts: DataFrame, amount: Column) -> DataFrame:
