@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from aftergale.errors import InputError
 from aftergale.llm import arrays
 from aftergale.llm.best_fit import Placement, best_fit_decreasing
-from aftergale.llm.tokens import Encoder
-from aftergale.llm.words import text_chunks
+from aftergale.llm.tokens import encode_batches
 from aftergale.operators.numbering import number_rows, unfold_row
 from aftergale.operators.tables import literal_table
 
@@ -83,10 +82,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _cut(
     tokenizer_json: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for chunk in text_chunks(batches):
-        encoder = encoder or Encoder(tokenizer_json, end_id)
-        ids, counts = encoder.encode(chunk["text"])
+    for chunk, ids, counts in encode_batches(tokenizer_json, end_id, batches):
         n_pieces = -(-counts // capacity)
         owners = arrays.owners_of(n_pieces)
         piece = arrays.ranges(np.zeros_like(n_pieces), n_pieces)

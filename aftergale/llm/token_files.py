@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
 from aftergale.llm.direct_codes import Segment, encode_segment
-from aftergale.llm.tokens import Encoder
-from aftergale.llm.words import text_chunks
+from aftergale.llm.tokens import encode_batches
+from aftergale.llm.words import text_bytes
 from aftergale.operators.numbering import sorted_parts, with_total_before
 from aftergale.operators.tables import before_fan_out
 from aftergale.storage import filesystem
 from aftergale.storage.scratch import staged
 
+TEXT_BYTES_PER_FILE = 128 << 20
+
 _PLACE = "n_tokens bigint, file string, segment bigint, position bigint"
 _INDEX = f"doc_id bigint, start bigint, {_PLACE}"
 
@@ -50,7 +52,10 @@ class TokenFiles:
         if filesystem.list_names(self.spark, self.path):
             raise FileExistsError(f"{self.path} is not empty")
         texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-        ordered = sorted_parts(texts, F.col("doc_id"), F.xxhash64("text")).select("row.*", "part")
+        cores = self.spark.sparkContext.defaultParallelism
+        n_files = max(text_bytes(texts) // TEXT_BYTES_PER_FILE, cores)
+        by_id = sorted_parts(texts, F.col("doc_id"), F.xxhash64("text"), count=n_files)
+        ordered = by_id.select("row.*", "part")
         write_part = partial(_write_part, f"{self.path}/ids", tokenizer_json, end_id)
         with staged(ordered.mapInArrow(write_part, f"part int, {_INDEX}")) as parts:
             placed = with_total_before(parts, F.col("n_tokens"))
@@ -93,13 +98,11 @@ def _write_part(
     system, location = filesystem.arrow_location(folder)
     file, written = None, 0
     with ExitStack() as open_files:
-        for chunk in text_chunks(batches):
+        for chunk, ids, counts in encode_batches(tokenizer_json, end_id, batches):
             if file is None:
-                encoder = Encoder(tokenizer_json, end_id)
                 name = f"part-{chunk['part'][0].as_py():07d}-{uuid.uuid4().hex}.dac"
                 system.create_dir(location)
                 file = open_files.enter_context(system.open_output_stream(f"{location}/{name}"))
-            ids, counts = encoder.encode(chunk["text"])
             positions = arrays.bounds_of(counts)[:-1]
             places = {
                 "part": chunk["part"],

@@ -1,43 +1,52 @@
 """Token ids for batches of texts, by a tokenizer file of the ``tokenizers`` library.
 
-Most words of a corpus are repeats. Texts are therefore cut at word edges, each distinct piece is
-encoded once per task, and the ids are put together again. A tokenizer for which that would change
+Most words of a corpus are repeats. Texts are therefore cut at word edges, each distinct piece of a
+batch is encoded once, and the ids are put together again. A tokenizer for which that would change
 the ids gets whole texts instead.
 """
 
 import os
 import re
 import string
-from itertools import batched, chain
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from aftergale.llm import arrays
+from aftergale.llm.words import CHUNK_BYTES
 
 # How ids are stored in a binary column.
 ID_TYPE = np.dtype("<u4")
-# A task starts afresh once the pieces it remembers and their ids take this much memory.
-MEMORY_BYTES = 32 << 20
 
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _ASCII_LETTER = arrays.byte_set(string.ascii_letters.encode())
 # No white space is encoded with a first byte from C3 to E0.
 _WORD_START = _ASCII_LETTER | arrays.byte_set(bytes(range(0xC3, 0xE1)))
-_WORD_END_MARKS = " \n.,;:!?"
+_WORD_END_MARKS = ' \n!"#$%&()*+,-.:;=?@'
 _WORD_END = arrays.byte_set(_WORD_END_MARKS.encode())
 _VISIBLE = arrays.byte_set(bytes(range(0x21, 0x7F)))
-_PIECES_PER_CALL = 1000
+_PIECES_AT_A_TIME = 4096
 # Holds every kind of cut, next to the things that tokenizers treat specially.
 _PROBE = (
     "It's of the  New York, e.g. in U.S. at 10 a.m.; isn't it?!\nYes: ÉTÉ größer.\n\nSo\nnaïve"
-    " \n x1 слово café, 中文 end. "
+    ' \n x1 слово café, well-known "f(x)=a+b*c" & me@home#1 $5 中文 end. '
 )
 
 
+class Encoded(NamedTuple):
+    """Some ``rows``, the ``ids`` of their texts in a row, and the ``counts`` of these per text."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    counts: np.ndarray
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file, by default in the folder ``$TOKENIZER_DIR``.
 
@@ -46,6 +55,16 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def encode_batches(
+    tokenizer_json: str, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Encoded]:
+    """Encode a task's batches, which have a ``text`` column. An idle task loads no tokenizer."""
+    encoder = None
+    for batch in batches:
+        encoder = encoder or Encoder(tokenizer_json, end_id)
+        yield from encoder.encode(batch)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then ``end_id``.
 
@@ -59,28 +78,29 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self._spelling = self._letter_spelling()
-        self._forget()
-        self.cuts_words = self._can_cut_words()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and their number per text. Null counts as empty."""
-        texts = texts.fill_null("")
-        if self.cuts_words:
-            ids, counts = self._encode_by_pieces(texts)
-        else:
-            ids, counts = _flatten(self._encode_whole(texts))
-        return np.insert(ids, np.cumsum(counts), self._end_id), counts + 1
-
-    def _can_cut_words(self) -> bool:
-        for token in self._tokenizer.get_added_tokens_decoder().values():
-            could_be_cut = re.search(rf"^\w|[{_WORD_END_MARKS}]", token.content)
-            if could_be_cut or token.lstrip or token.rstrip:
-                return False
-        probe = pa.array([_PROBE])
-        return self._encode_by_pieces(probe)[0].tolist() == self._encode_whole(probe)[0]
-
-    def _letter_spelling(self) -> dict[int, str]:
-        """How the model gets to see each Latin letter, and a space before a word."""
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        self.cuts_words = not any(map(_could_be_cut, added_tokens))
+        (probe,) = self.encode(pa.record_batch({"text": [_PROBE]}))
+        self.cuts_words &= probe.ids[:-1].tolist() == self._encode_whole(_PROBE)
+
+    def encode(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
+        """Encode the ``text`` column, null as empty, and hand the ids out a chunk at a time."""
+        content, bounds = arrays.bytes_of(batch["text"].fill_null(""))
+        cuts = _word_edges(content, bounds) if self.cuts_words else bounds
+        first_pieces = np.searchsorted(cuts, bounds)
+        pieces = arrays.binary_column(content, cuts).view(pa.string())
+        del cuts
+        pieces = pieces.dictionary_encode()
+        known = self._encode_pieces(pieces.dictionary)
+        for rows in arrays.portions(np.diff(bounds), CHUNK_BYTES):
+            firsts = first_pieces[rows.start : rows.stop + 1]
+            packed, places = arrays.bytes_of(known.take(pieces.indices[firsts[0] : firsts[-1]]))
+            starts = places[firsts - firsts[0]] // ID_TYPE.itemsize
+            ids = np.insert(packed.view(ID_TYPE), starts[1:], self._end_id)
+            yield Encoded(batch[rows], ids, np.diff(starts) + 1)
+
+    def _letter_spelling(self) -> list[str]:
+        """By code point, how the model gets to see each Latin letter and a space before a word."""
 
         def prepared(text: str) -> str:
             normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -89,66 +109,46 @@ class Encoder:
                 return text
             return "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
-        spelling = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
-        return spelling | {ord(" "): prepared(" a").removesuffix(prepared("a"))}
+        spelling = [prepared(chr(code)) for code in range(0x100)]
+        spelling[ord(" ")] = prepared(" a").removesuffix(prepared("a"))
+        return spelling
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.string())
-        self._ids = np.zeros(0, ID_TYPE)
-        self._counts = np.zeros(0, np.int64)
-
-    def _encode_by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._pieces.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
-        content, text_bounds = arrays.bytes_of(texts)
-        cuts = _word_edges(content, text_bounds)
-        pieces = arrays.binary_column(content, cuts).view(pa.string())
-        known = len(self._pieces)
-        encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = encoded.dictionary
-        self._learn(self._pieces[known:])
-
-        codes = encoded.indices.to_numpy()[known:]
-        counts = self._counts[codes]
-        ids = self._ids[arrays.ranges(arrays.bounds_of(self._counts)[codes], counts)]
-        return ids, np.diff(arrays.bounds_of(counts)[np.searchsorted(cuts, text_bounds)])
-
-    def _learn(self, pieces: pa.Array) -> None:
-        is_word = pc.match_substring_regex(pieces, f"^ ?[{_LATIN_LETTERS}]+$")
-        words, others = pieces.filter(is_word), pieces.filter(pc.invert(is_word))
-        ids, counts = _flatten(self._encode_words(words) + self._encode_whole(others))
-        places = np.argsort(np.argsort(~is_word.to_numpy(zero_copy_only=False), kind="stable"))
-        in_order = ids[arrays.ranges(arrays.bounds_of(counts)[places], counts[places])]
-        self._ids = np.concatenate([self._ids, in_order])
-        self._counts = np.concatenate([self._counts, counts[places]])
-
-    def _encode_words(self, words: pa.Array) -> list[list[int]]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.BinaryArray:
         """Plain words need no splitting, so they go straight to the model, which is far faster."""
-        tokenize = self._tokenizer.model.tokenize
-        return [
-            [token.id for token in tokenize(word.translate(self._spelling))]
-            for word in words.to_numpy(zero_copy_only=False)
-        ]
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        plain = np.array(pc.match_substring_regex(pieces, f"^ ?[{_LATIN_LETTERS}]+$"))
+        plain &= self.cuts_words
+        ids, bounds = array("I"), array("q", [0])
+        for start in range(0, len(pieces), _PIECES_AT_A_TIME):
+            some = slice(start, start + _PIECES_AT_A_TIME)
+            for piece, is_plain in zip(np.array(pieces[some]), plain[some].tolist()):
+                if is_plain:
+                    ids.fromlist([token.id for token in tokenize(piece.translate(spelling))])
+                else:
+                    ids.fromlist(self._encode_whole(piece))
+                bounds.append(len(ids))
+        return arrays.binary_column(np.array(ids, ID_TYPE), np.array(bounds))
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_whole(self, texts: pa.Array) -> list[list[int]]:
-        return [
-            encoding.ids
-            for some in batched(texts.to_numpy(zero_copy_only=False), _PIECES_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+
+def _could_be_cut(token: AddedToken) -> bool:
+    has_edge = re.search(rf"^\w|[{re.escape(_WORD_END_MARKS)}]", token.content)
+    return bool(has_edge or token.lstrip or token.rstrip)
 
 
 def _word_edges(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The places at which texts can be cut without changing how a word-based tokenizer splits."""
-    marks = np.flatnonzero(_WORD_END[content[1:-1]]) + 1
-    before, mark, after = content[marks - 1], content[marks], content[marks + 1]
     is_edge = np.zeros(len(content) + 1, dtype=bool)
-    is_edge[marks] = _ASCII_LETTER[before] | (mark == ord(" ")) & _WORD_START[after]
-    is_edge[marks[(mark == ord("\n")) & _VISIBLE[before] & _WORD_START[after]] + 1] = True
     is_edge[text_bounds] = True
+    for start in range(2, len(content), CHUNK_BYTES):
+        signs = start + np.flatnonzero(content[:-1][start : start + CHUNK_BYTES] < ord("A"))
+        marks = signs[_WORD_END[content[signs]]]
+        before, mark, after = content[marks - 1], content[marks], content[marks + 1]
+        # Accented Latin letters take two bytes, and share the first with two arithmetic signs.
+        accented = (content[marks - 2] == 0xC3) & ~np.isin(before, list("×÷".encode()))
+        word_ends, word_starts = _ASCII_LETTER[before] | accented, _WORD_START[after]
+        is_edge[marks[word_ends | (mark == ord(" ")) & word_starts]] = True
+        is_edge[marks[(mark == ord("\n")) & _VISIBLE[before] & word_starts] + 1] = True
     return np.flatnonzero(is_edge)
-
-
-def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter(chain.from_iterable(lists), ID_TYPE, counts.sum()), counts

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.columns import ColumnOrName
@@ -29,6 +29,11 @@ def words_of(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 
+def text_bytes(texts: DataFrame) -> int:
+    """The size of a table's ``text`` column, counted by a Spark job."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def text_sizes(texts: pa.Array) -> np.ndarray:
     """The bytes of each text; 0 for null."""
     return pc.binary_length(texts).fill_null(0).to_numpy()

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from aftergale.llm import words
+from aftergale.llm import tokens
 from aftergale.llm.direct_codes import Segment, encode_segment
 from aftergale.llm.queries import FILE_TOKENIZER
 from aftergale.llm.token_files import TokenFiles
@@ -63,7 +63,7 @@ def test_damage_and_positions_outside_are_errors():
 
 
 def test_documents_and_slices_come_back_in_id_order(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(words, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 500)
     rows = [*((n, prose(n, 30)) for n in reversed(range(60))), *odd_documents()]
     files = TokenFiles(spark, str(tmp_path / "a folder"))
     with sessions.settings(spark, sessions.LARGE_DATA):

@@ -2,6 +2,7 @@
 
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from tests.llm.corpora import prose
 FRAGMENTS = [
     *[" ", " ", "  ", "\n", "\n", "\r\n", "\t", " ", "\x85", " ", "\x00"],
     *["the", "The", "a", "s", "ll", "É", "ñ", "ß", "×", "́", "İ", "ΟΣ", "слово", "字", "\U0001f300"],
-    *[".", ",", "!", "?", ":", "'", "'s", "-", "7", "<|endoftext|>", "<|startoftext|>", "<|", "|>"],
+    *[*".,!?:'-\"$&(@", "'s", "'re", "7", "<|endoftext|>", "<|startoftext|>", "<|", "|>"],
 ]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6)
 
@@ -28,9 +29,9 @@ def loaded(name: str) -> tuple[Encoder, Tokenizer]:
 
 def assert_encodes_like(encoder: Encoder, tokenizer: Tokenizer, texts: list) -> None:
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
-    ids, counts = encoder.encode(pa.array(texts, pa.string()))
-    assert counts.tolist() == list(map(len, expected))
-    assert ids.tolist() == [number for own in expected for number in own]
+    chunks = encoder.encode(pa.record_batch({"text": pa.array(texts, pa.string())}))
+    found = [own for _, ids, counts in chunks for own in np.split(ids, np.cumsum(counts)[:-1])]
+    assert [own.tolist() for own in found] == expected
 
 
 @pytest.mark.parametrize("name", [FILE_TOKENIZER, PACKING_TOKENIZER])
@@ -42,10 +43,9 @@ def test_cutting_at_word_edges_changes_no_id(name, texts):
     assert_encodes_like(encoder, tokenizer, texts)
 
 
-def test_a_full_memory_is_started_afresh(monkeypatch):
-    monkeypatch.setattr(tokens, "MEMORY_BYTES", 100)
-    for seed in range(3):
-        assert_encodes_like(*loaded(FILE_TOKENIZER), [prose(seed, 50)])
+def test_chunks_may_end_anywhere(monkeypatch):
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 7)
+    assert_encodes_like(*loaded(FILE_TOKENIZER), [prose(1, 50), "", None, "été, ici", prose(2, 50)])
 
 
 def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts():
