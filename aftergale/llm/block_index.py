@@ -7,16 +7,17 @@ it against the whole corpus before it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aftergale.llm import arrays
-from aftergale.llm.words import Words, text_chunks, words_of
+from aftergale.llm.words import Words, text_bytes, text_chunks
 from aftergale.operators.tables import shuffle_partitions
 
 BLOCK_WINDOWS = 128
@@ -28,6 +29,12 @@ TEXT_BYTES_PER_BUCKET = 8 << 20
 _BLOCK_BITS = np.uint64(16)
 _BLOCK_CYCLE = 1 << 16
 
+_ENTRY = ["entries", "doc_ids"]
+_LINK = ["doc_id", "source_id", "block"]
+_BLOCK = pa.schema(
+    {"source_id": pa.int64(), "block": pa.int64(), "first_word": pa.int64(), "words": pa.string()}
+)
+
 
 def block_links(texts: DataFrame, width: int) -> DataFrame:
     """Each ``doc_id`` with every ``block`` of a smaller ``source_id`` that it needs.
@@ -35,55 +42,71 @@ def block_links(texts: DataFrame, width: int) -> DataFrame:
     A link may be spurious, which the parse finds out. One is missing only if an earlier, different
     window has the same fingerprint and no neighbouring window leads to the block either.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = text_bytes(texts)
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(size / TEXT_BYTES_PER_BUCKET))
-    entries = texts.mapInArrow(
-        partial(_index, width, buckets),
-        "bucket bigint, entries array<bigint>, doc_ids array<bigint>",
-    )
-    links = entries.groupBy("bucket").applyInArrow(
-        _link_bucket, "doc_id bigint, source_id bigint, block int"
+    entries = texts.mapInArrow(partial(_index, width, buckets), _parcel_schema(*_ENTRY))
+    found = entries.groupBy("bucket").applyInArrow(
+        lambda bucket: _link_bucket(bucket, buckets), _parcel_schema(*_LINK)
     )
-    return links.distinct()
+    # The windows of a block lie in many buckets, and each of these finds the same link.
+    schema = ", ".join(f"{name} bigint" for name in _LINK)
+    return found.groupBy("bucket").applyInArrow(_distinct_links, schema)
+
 
+def block_texts(documents: DataFrame, links: DataFrame, width: int) -> DataFrame:
+    """The ``words`` and ``first_word`` of each ``block`` of a ``source_id`` that a link names.
 
-def block_texts(texts: DataFrame, links: DataFrame, width: int) -> DataFrame:
-    """The ``words`` and ``first_word`` of each ``block`` of a ``source_id`` that a link names."""
+    All columns of ``documents`` go through the join, so that a caller who also joins them by
+    ``doc_id`` shares one shuffle with it.
+    """
     wanted = links.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("block").alias("blocks")
     )
-    sources = texts.join(wanted, "doc_id").withColumn("words", words_of("text"))
-    earliest = F.col("block") * BLOCK_WINDOWS
-    latest = F.size("words") - width
-    firsts = F.when(earliest <= latest, F.sequence(earliest, latest, F.lit(BLOCK_WINDOWS * _BLOCK_CYCLE)))
-    blocks = sources.withColumn("block", F.explode("blocks")).withColumn("first", F.explode(firsts))
-    words = F.slice("words", F.col("first") + 1, BLOCK_WINDOWS + width - 1)
-    return blocks.select(
-        F.col("doc_id").alias("source_id"),
-        "block",
-        F.col("first").alias("first_word"),
-        F.array_join(words, " ").alias("words"),
+    return documents.join(wanted, "doc_id").mapInArrow(
+        partial(_cut_blocks, width), from_arrow_schema(_BLOCK)
     )
 
 
+def _cut_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        blocks = []
+        for source in chunk.select(["doc_id", "text", "blocks"]).to_pylist():
+            words, wanted = (source["text"] or "").encode().split(), set(source["blocks"])
+            for number, first in enumerate(range(0, len(words) - width + 1, BLOCK_WINDOWS)):
+                if (block := number % _BLOCK_CYCLE) in wanted:
+                    text = b" ".join(words[first : first + BLOCK_WINDOWS + width - 1])
+                    blocks.append(dict(zip(_BLOCK.names, (source["doc_id"], block, first, text))))
+        yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
+
+
+def _parcel_schema(*names: str) -> str:
+    return ", ".join(["bucket bigint", *(f"{name} array<bigint>" for name in names)])
+
+
+def _parcels(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket, with lists of the values whose keys fall into it.
+
+    A row per value would take several times the bytes and the time to shuffle.
+    """
+    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bounds = arrays.run_bounds(bucket[order])
+    lists = {name: arrays.list_column(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int64), **lists})
+
+
+def _contents(parcels: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+    return [parcels[name].combine_chunks().flatten().to_numpy() for name in names]
+
+
 def _index(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         prints, counts = Words.split(chunk["text"]).windows(width)
         doc_ids = np.repeat(chunk["doc_id"].to_numpy(), counts)
         blocks = arrays.ranges(np.zeros_like(counts), counts) // BLOCK_WINDOWS % _BLOCK_CYCLE
         prints, doc_ids, blocks = _without_local_repeats(prints, doc_ids, blocks)
-
-        bucket = (prints % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bounds = arrays.run_bounds(bucket[order])
-        entries = prints >> _BLOCK_BITS << _BLOCK_BITS | blocks.astype(np.uint64)
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
-                "entries": arrays.list_column(entries[order].view(np.int64), bounds),
-                "doc_ids": arrays.list_column(doc_ids[order], bounds),
-            }
-        )
+        entries = (prints >> _BLOCK_BITS << _BLOCK_BITS).view(np.int64) | blocks
+        yield _parcels(prints, buckets, dict(zip(_ENTRY, (entries, doc_ids))))
 
 
 def _without_local_repeats(
@@ -99,9 +122,7 @@ def _without_local_repeats(
     targets, sources, source_blocks = _distinct_rows(
         doc_ids[repeats], doc_ids[earliest[repeats]], blocks[earliest[repeats]]
     )
-    own = np.zeros(len(targets), np.uint64)
-    for part in (targets, sources, source_blocks):
-        own = arrays.scramble(own + part.astype(np.uint64))
+    own = _fingerprints([targets, sources, source_blocks])
     return (
         np.concatenate([prints[~repeats], own, own]),
         np.concatenate([doc_ids[~repeats], sources, targets]),
@@ -109,16 +130,25 @@ def _without_local_repeats(
     )
 
 
-def _link_bucket(bucket: pa.Table) -> pa.Table:
-    entries, doc_ids = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("entries", "doc_ids")
-    )
+def _link_bucket(bucket: pa.Table, buckets: int) -> pa.Table:
+    entries, doc_ids = _contents(bucket, _ENTRY)
     earliest = _earliest_holders(entries.view(np.uint64) >> _BLOCK_BITS, doc_ids)
     repeats = doc_ids > doc_ids[earliest]
     holders = earliest[repeats]
-    blocks = (entries[holders] % _BLOCK_CYCLE).astype(np.int32)
-    links = _distinct_rows(doc_ids[repeats], doc_ids[holders], blocks)
-    return pa.table(links, names=["doc_id", "source_id", "block"])
+    links = _distinct_rows(doc_ids[repeats], doc_ids[holders], entries[holders] % _BLOCK_CYCLE)
+    return pa.table(_parcels(_fingerprints(links), buckets, dict(zip(_LINK, links))))
+
+
+def _distinct_links(bucket: pa.Table) -> pa.Table:
+    links = pa.table(_contents(bucket, _LINK), names=_LINK)
+    return links.group_by(_LINK, use_threads=False).aggregate([])
+
+
+def _fingerprints(columns: Sequence[np.ndarray]) -> np.ndarray:
+    prints = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        prints = arrays.scramble(prints + column.astype(np.uint64))
+    return prints
 
 
 def _earliest_holders(prints: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

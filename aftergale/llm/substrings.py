@@ -17,7 +17,7 @@ from aftergale.llm.block_index import block_links, block_texts
 from aftergale.llm.lempel_ziv import Factor, factorise
 from aftergale.llm.words import CHUNK_BYTES, Words, text_sizes
 from aftergale.operators.numbering import unfold_row, whole_row
-from aftergale.storage.scratch import stage
+from aftergale.storage.scratch import releasing_shuffles, stage
 
 MIN_WORDS = 13
 
@@ -49,9 +49,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         whole_row(documents).withField("text", F.lit("")).alias("row"),
     )
     named = rows.where(F.isnotnull("doc_id"))
-    texts = named.select("doc_id", "text")
-    links = stage(block_links(texts, min_words))
-    blocks = links.join(block_texts(texts, links, min_words).distinct(), ["source_id", "block"])
+    # The index is larger than the texts, and no longer needed once they are shuffled.
+    with releasing_shuffles(documents.sparkSession):
+        links = stage(block_links(named.select("doc_id", "text"), min_words))
+    blocks = links.join(block_texts(named, links, min_words).distinct(), ["source_id", "block"])
     block = F.struct("source_id", "first_word", "words")
     references = blocks.groupBy("doc_id").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
     supplied = named.join(references, "doc_id", "left").unionByName(
