@@ -19,8 +19,8 @@ LONGEST_STEP = 3.0
 # An estimate is returned only if, in every column, expected deaths are this close to observed ones.
 SCORE_TOLERANCE = 5e-8
 # Newton's method has settled when its step is this short, or promises this little gain.
-STEP_TOLERANCE = 1e-7
-GAIN_TOLERANCE = 1e-13
+STEP_TOLERANCE = 1e-9
+GAIN_TOLERANCE = 1e-17
 # A step must deliver this share of the gain that its slope promises, up to rounding error.
 SUFFICIENT_GAIN = 0.25
 ROUNDING_ERROR = 1e-12
