@@ -19,20 +19,20 @@ from pyspark.sql import functions as F
 
 from aftergale.functions.columns import each_from
 from aftergale.llm import arrays
+from aftergale.llm.rows import narrow
 from aftergale.operators.graph import connected_components
 from aftergale.operators.tables import before_fan_out
-from aftergale.storage.scratch import stage, staged
+from aftergale.storage.scratch import stage
 
 # Given one member's place in a meeting and those of some others, tells which it is linked to.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
+MeetingTest = Callable[[pa.RecordBatch], LinkTest]
 
 _MEETING = ("group", "host", "guest")
 _LINKS_PER_BATCH = 10_000
 
 
-def linked_components(
-    members: DataFrame, nodes: DataFrame, test_among: Callable[[pa.RecordBatch], LinkTest]
-) -> DataFrame:
+def linked_components(members: DataFrame, nodes: DataFrame, test_among: MeetingTest) -> DataFrame:
     """The ``leader`` of the component of each ``node`` that has a link.
 
     ``members`` lists each ``group`` of a ``node`` and the ``share`` of a tile that the node takes
@@ -40,18 +40,18 @@ def linked_components(
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _tiles().alias("tiles"))
     # Staged, so that the join has a shuffle on each side and Spark can split a hot group.
-    groups = stage(sizes.where(F.col("size") > 1).drop("size"))
+    groups = stage(narrow(sizes.where(F.col("size") > 1).drop("size")))
     tiled = members.join(groups, "group").withColumn("tile", _draw_tile(F.col("tiles"), seed=0))
-    with staged(tiled.join(nodes, "node")) as seated:
-        first_hosts = seated.withColumns({"hosts": F.lit(1), "leader": F.col("node")})
-        leaders = connected_components(_meet(first_hosts, test_among))
-        unmet = seated.where((F.col("tiles") > 2) & (F.col("tile") > 0)).drop("tile", "tiles")
-        if unmet.isEmpty():
-            return leaders
-        led = unmet.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-        with staged(led) as rest:
-            further = _meet(_strays_as_hosts(rest), test_among)
-            return connected_components(further.union(leaders.select("node", "leader")))
+    first_hosts = tiled.withColumns({"hosts": F.lit(1), "leader": F.col("node")})
+    leaders = connected_components(_meet(first_hosts, nodes, test_among))
+
+    is_large = F.col("tiles") > 2
+    if groups.where(is_large).isEmpty():
+        return leaders
+    unmet = tiled.where(is_large & (F.col("tile") > 0)).drop("tile", "tiles")
+    led = unmet.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    further = _meet(_strays_as_hosts(stage(narrow(led))), nodes, test_among)
+    return connected_components(further.union(leaders.select("node", "leader")))
 
 
 def _tiles() -> Column:
@@ -72,25 +72,27 @@ def _strays_as_hosts(members: DataFrame) -> DataFrame:
         F.ceil(largest["share"]).alias("guests"),
         F.ceil(F.sum("share") - largest["share"]).alias("hosts"),
     )
-    divided = stage(groups.where(F.col("components") > 1).drop("components"))
+    divided = stage(narrow(groups.where(F.col("components") > 1).drop("components")))
     hosts, guests = F.col("hosts"), F.col("guests")
     in_core = F.col("leader") == F.col("core")
     tile = F.when(in_core, hosts + _draw_tile(guests, seed=1)).otherwise(_draw_tile(hosts, seed=1))
     return members.join(divided, "group").withColumns({"tile": tile, "tiles": hosts + guests})
 
 
-def _meet(members: DataFrame, test_among: Callable[[pa.RecordBatch], LinkTest]) -> DataFrame:
+def _meet(members: DataFrame, nodes: DataFrame, test_among: MeetingTest) -> DataFrame:
     """Links between leaders, from letting each of a group's first ``hosts`` tiles meet them all."""
     partners = F.when(F.col("tile") < F.col("hosts"), F.col("tiles")).otherwise(F.col("hosts"))
-    seats = members.withColumn("partner", each_from(0, partners - 1)).withColumns(
+    described = members.join(nodes, "node")
+    seats = described.withColumn("partner", each_from(0, partners - 1)).withColumns(
         {"host": F.least("tile", "partner"), "guest": F.greatest("tile", "partner")}
     )
     meetings = before_fan_out(seats, *_MEETING).sortWithinPartitions(*_MEETING, "node")
-    return meetings.mapInArrow(partial(_link_meetings, test_among), "src bigint, dst bigint")
+    links = meetings.mapInArrow(partial(_link_meetings, test_among), "src bigint, dst bigint")
+    return narrow(links.distinct())
 
 
 def _link_meetings(
-    test_among: Callable[[pa.RecordBatch], LinkTest], batches: Iterator[pa.RecordBatch]
+    test_among: MeetingTest, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     links = []
     for _, parts in groupby(_meeting_parts(batches), key=itemgetter(0)):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aftergale.llm import arrays
 from aftergale.llm.group_links import LinkTest, linked_components
 from aftergale.llm.odd_sketch import MinHasher
-from aftergale.llm.rows import document_key
+from aftergale.llm.rows import document_key, narrow
 from aftergale.llm.words import WORD_PATTERN, Words, per_text
 from aftergale.operators.numbering import unfold_row, whole_row
 from aftergale.storage.scratch import stage, staged
@@ -129,21 +129,20 @@ def _grouped(documents: DataFrame, likeness: Likeness) -> DataFrame:
         "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>, sketch: binary>",
     )
     signatures = texts.select("document", signature.alias("signed")).select("document", "signed.*")
-    with staged(signatures) as signed, staged(_distinct_sets(signed)) as sets:
-        linked = sets.join(_link_sets(sets, texts, likeness), "node", "left")
-        led = stage(linked.select("set_id", "first_id", F.coalesce("leader", "node").alias("leader")))
-        smallest = stage(led.groupBy("leader").agg(F.min("first_id").alias("smallest_id")))
-        placed = signed.join(led.join(smallest, "leader"), "set_id", "left")
+    with staged(signatures) as signed, staged(narrow(_distinct_sets(signed))) as sets:
+        nodes = sets.select("node", "set_id", "first_id")
+        linked = nodes.join(_link_sets(sets, texts, likeness), "node", "left")
+        led = stage(narrow(linked.withColumn("leader", F.coalesce("leader", "node"))))
+        smallest = stage(narrow(led.groupBy("leader").agg(F.min("first_id").alias("smallest_id"))))
         component = F.coalesce("smallest_id", "document.doc_id")
-        return stage(
-            placed.select(
-                "document",
-                "n_shingles",
-                "leader",
-                component.alias("component_id"),
-                F.equal_null(component, F.col("document.doc_id")).alias("kept"),
-            )
+        placed = signed.join(led.join(smallest, "leader"), "set_id", "left").select(
+            "document",
+            "n_shingles",
+            "leader",
+            component.alias("component_id"),
+            F.equal_null(component, F.col("document.doc_id")).alias("kept"),
         )
+        return stage(narrow(placed))
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:

@@ -1,10 +1,25 @@
-"""Telling the rows of a corpus apart."""
+"""Telling the rows of a corpus apart, and handling the small tables that describe them."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftergale.operators.tables import shuffle_partitions
+
+# Keys, links and sketches take a small part of the bytes of the texts that they stand for.
+TEXT_PARTITIONS_PER_NARROW = 8
+
 
 def document_key() -> Column:
     """A join key for documents that also tells apart texts with a repeated or null ``doc_id``."""
     text_hash = F.xxhash64(F.col("text").cast("string"))
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
+
+
+def narrow(df: DataFrame) -> DataFrame:
+    """Merge the partitions of a table without texts, which would else be stored as tiny files.
+
+    A session's partition count suits its texts. No core is left idle by the merge.
+    """
+    spark = df.sparkSession
+    fewer = shuffle_partitions(spark) // TEXT_PARTITIONS_PER_NARROW
+    return df.coalesce(max(fewer, spark.sparkContext.defaultParallelism))
