@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aftergale.llm import arrays
-from aftergale.llm.words import Words, text_bytes, text_chunks
+from aftergale.llm.words import Words, map_texts, text_bytes, text_chunks
 from aftergale.operators.tables import shuffle_partitions
 
 BLOCK_WINDOWS = 128
@@ -44,7 +44,7 @@ def block_links(texts: DataFrame, width: int) -> DataFrame:
     """
     size = text_bytes(texts)
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(size / TEXT_BYTES_PER_BUCKET))
-    entries = texts.mapInArrow(partial(_index, width, buckets), _parcel_schema(*_ENTRY))
+    entries = map_texts(texts, partial(_index, width, buckets), _parcel_schema(*_ENTRY))
     found = entries.groupBy("bucket").applyInArrow(
         lambda bucket: _link_bucket(bucket, buckets), _parcel_schema(*_LINK)
     )
@@ -62,9 +62,8 @@ def block_texts(documents: DataFrame, links: DataFrame, width: int) -> DataFrame
     wanted = links.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("block").alias("blocks")
     )
-    return documents.join(wanted, "doc_id").mapInArrow(
-        partial(_cut_blocks, width), from_arrow_schema(_BLOCK)
-    )
+    sources = documents.join(wanted, "doc_id")
+    return map_texts(sources, partial(_cut_blocks, width), from_arrow_schema(_BLOCK))
 
 
 def _cut_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aftergale.errors import InputError
 from aftergale.llm import arrays
 from aftergale.llm.mixture import infer_proportions
-from aftergale.llm.words import Words, per_text, text_chunks
+from aftergale.llm.words import Words, map_texts, per_text, text_chunks
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -53,10 +53,8 @@ class LanguageModel:
         texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         if texts.agg(F.count_distinct("lang")).first()[0] > MOST_LANGUAGES:
             raise InputError(f"lang has over {MOST_LANGUAGES} values; is it the right column?")
-        partial_counts = texts.dropna().mapInArrow(
-            _count_ngrams, "lang string, ngram int, n double"
-        )
-        counts = partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")).toArrow()
+        by_task = map_texts(texts.dropna(), _count_ngrams, "lang string, ngram int, n double")
+        counts = by_task.groupBy("lang", "ngram").agg(F.sum("n").alias("n")).toArrow()
 
         languages = pc.unique(counts["lang"]).sort()
         table = np.zeros((len(languages), 1 << HASH_BITS), np.float32)
@@ -80,7 +78,7 @@ class LanguageModel:
         columns pass through, except that the new ones replace their namesakes. An empty table
         stays empty.
         """
-        verdict = self._verdict()
+        verdict = self._verdict(documents)
         return documents.withColumns({name: verdict[name] for name in _FIELDS})
 
     def keep_identified(self, documents: DataFrame, min_score: float = 0.3) -> DataFrame:
@@ -90,12 +88,12 @@ class LanguageModel:
         """
         if not self.languages:
             return documents.where(F.col("text").rlike(r"\p{L}"))
-        score = self._verdict()["score"]
+        score = self._verdict(documents)["score"]
         return documents.where((score > 0) & (score >= min_score))
 
-    def _verdict(self) -> Column:
+    def _verdict(self, documents: DataFrame) -> Column:
         fields = ", ".join(f"{name}: {kind}" for name, kind in _FIELDS.items())
-        return per_text(self._identify_chunk, f"struct<{fields}>")
+        return per_text(documents, self._identify_chunk, f"struct<{fields}>")
 
     def _identify_chunk(self, texts: pa.Array) -> pa.Array:
         names = pa.array([UNDETERMINED, *self.languages])

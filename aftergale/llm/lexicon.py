@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
-from aftergale.llm.words import Words, text_chunks
+from aftergale.llm.words import Words, map_texts, text_chunks
 
 STEM_LETTERS = (4, 6)
 # A candidate stands in at least two positive texts, and these make up this share of all with it.
@@ -53,7 +53,7 @@ class Cues:
 
 def candidate_terms(labelled: DataFrame, limit: int) -> list[str]:
     """The ``limit`` terms that go with ``label`` 1 most clearly, among those that mostly do."""
-    counts = labelled.mapInArrow(_count_terms, "term string, positive bigint, total bigint")
+    counts = map_texts(labelled, _count_terms, "term string, positive bigint, total bigint")
     totals = counts.groupBy("term").sum("positive", "total").toDF(*counts.columns)
     positive, total = F.col("positive"), F.col("total")
     likely = totals.where((positive >= 2) & (positive >= LEAST_PRECISION * total))

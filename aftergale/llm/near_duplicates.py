@@ -125,6 +125,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 def _grouped(documents: DataFrame, likeness: Likeness) -> DataFrame:
     texts = documents.select(document_key().alias("document"), F.col("text").cast("string"))
     signature = per_text(
+        texts,
         likeness.sign,
         "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>, sketch: binary>",
     )

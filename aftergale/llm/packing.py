@@ -17,6 +17,7 @@ from aftergale.errors import InputError
 from aftergale.llm import arrays
 from aftergale.llm.best_fit import Placement, best_fit_decreasing
 from aftergale.llm.tokens import encode_batches
+from aftergale.llm.words import map_texts
 from aftergale.operators.numbering import number_rows, unfold_row
 from aftergale.operators.tables import literal_table
 
@@ -34,7 +35,8 @@ def cut_pieces(
     empty table gives no pieces.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(
+    return map_texts(
+        texts,
         partial(_cut, tokenizer_json, end_id, capacity),
         "doc_id bigint, piece int, start bigint, length bigint, token_ids binary",
     )

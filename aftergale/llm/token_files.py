@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from aftergale.llm import arrays
 from aftergale.llm.direct_codes import Segment, encode_segment
 from aftergale.llm.tokens import encode_batches
-from aftergale.llm.words import text_bytes
+from aftergale.llm.words import map_texts, text_bytes
 from aftergale.operators.numbering import sorted_parts, with_total_before
 from aftergale.operators.tables import before_fan_out
 from aftergale.storage import filesystem
@@ -57,7 +57,7 @@ class TokenFiles:
         by_id = sorted_parts(texts, F.col("doc_id"), F.xxhash64("text"), count=n_files)
         ordered = by_id.select("row.*", "part")
         write_part = partial(_write_part, f"{self.path}/ids", tokenizer_json, end_id)
-        with staged(ordered.mapInArrow(write_part, f"part int, {_INDEX}")) as parts:
+        with staged(map_texts(ordered, write_part, f"part int, {_INDEX}")) as parts:
             placed = with_total_before(parts, F.col("n_tokens"))
             index = placed.withColumn("start", F.col("before") + F.col("start"))
             index.drop("part", "before").write.parquet(f"{self.path}/index")

@@ -23,6 +23,8 @@ from aftergale.llm.words import CHUNK_BYTES
 
 # How ids are stored in a binary column.
 ID_TYPE = np.dtype("<u4")
+# Repeats are looked for in this much text at a time. More would save time and cost memory.
+GATHERED_BYTES = 26 << 20
 
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _ASCII_LETTER = arrays.byte_set(string.ascii_letters.encode())
@@ -60,7 +62,7 @@ def encode_batches(
 ) -> Iterator[Encoded]:
     """Encode a task's batches, which have a ``text`` column. An idle task loads no tokenizer."""
     encoder = None
-    for batch in batches:
+    for batch in _gathered(batches):
         encoder = encoder or Encoder(tokenizer_json, end_id)
         yield from encoder.encode(batch)
 
@@ -87,7 +89,7 @@ class Encoder:
         """Encode the ``text`` column, null as empty, and hand the ids out a chunk at a time."""
         content, bounds = arrays.bytes_of(batch["text"].fill_null(""))
         cuts = _word_edges(content, bounds) if self.cuts_words else bounds
-        first_pieces = np.searchsorted(cuts, bounds)
+        first_pieces = np.searchsorted(cuts, bounds.astype(cuts.dtype))
         pieces = arrays.binary_column(content, cuts).view(pa.string())
         del cuts
         pieces = pieces.dictionary_encode()
@@ -133,6 +135,22 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+
+    def drained() -> pa.RecordBatch:
+        joined = pa.concat_batches(waiting)
+        waiting.clear()
+        return joined
+
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= GATHERED_BYTES:
+            yield drained()
+    if waiting:
+        yield drained()
+
+
 def _could_be_cut(token: AddedToken) -> bool:
     has_edge = re.search(rf"^\w|[{re.escape(_WORD_END_MARKS)}]", token.content)
     return bool(has_edge or token.lstrip or token.rstrip)
@@ -151,4 +169,7 @@ def _word_edges(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         word_ends, word_starts = _ASCII_LETTER[before] | accented, _WORD_START[after]
         is_edge[marks[word_ends | (mark == ord(" ")) & word_starts]] = True
         is_edge[marks[(mark == ord("\n")) & _VISIBLE[before] & word_starts] + 1] = True
-    return np.flatnonzero(is_edge)
+    # In slices, since there are too many edges to hold them all as 64-bit numbers.
+    starts = range(0, len(is_edge), CHUNK_BYTES)
+    edges = (start + np.flatnonzero(is_edge[start : start + CHUNK_BYTES]) for start in starts)
+    return np.concatenate([some.astype(np.int32) for some in edges])

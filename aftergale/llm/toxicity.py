@@ -81,7 +81,7 @@ class ToxicityModel:
             terms=sorted(given_terms.union(candidates)),
             patterns=sorted({voter.pattern for voter in given if voter.pattern}),
         )
-        searched = texts.select("doc_id", per_text(cues.find, "array<int>").alias("cues"))
+        searched = texts.select("doc_id", per_text(texts, cues.find, "array<int>").alias("cues"))
         with staged(searched.join(known, "doc_id", "left")) as found:
             examples = _examples(found, supervision.max_training_rows)
             ranked = (cue for cue in marker_cues(*examples, len(cues)) if cue < len(cues.terms))
@@ -98,7 +98,7 @@ class ToxicityModel:
         nothing. Only ``text`` is read, so equal texts score alike. Other columns pass through,
         except that the new ones replace their namesakes. An empty table stays empty.
         """
-        scored = documents.withColumn("score", per_text(self._score_chunk, "double"))
+        scored = documents.withColumn("score", per_text(documents, self._score_chunk, "double"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def _score_chunk(self, texts: pa.Array) -> pa.Array:

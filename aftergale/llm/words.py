@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aftergale.functions.columns import ColumnOrName
 from aftergale.llm import arrays
@@ -18,6 +19,8 @@ from aftergale.llm import arrays
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A task works on this much text at a time, or on one longer text.
 CHUNK_BYTES = 3 << 20
+# Spark hands this much to Python at a time, unless the session has a limit of its own.
+BATCH_BYTES, BATCH_SETTING = 2 * CHUNK_BYTES, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ASCII_NON_LETTERS = arrays.byte_set(bytes(set(range(128)) - set(string.ascii_letters.encode())))
 _BLANK_NON_LETTERS = np.where(_ASCII_NON_LETTERS, ord(" "), np.arange(256)).astype(np.uint8)
@@ -46,14 +49,44 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a function of many texts to the ``text`` column, a chunk at a time."""
+def per_text(texts: DataFrame, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """Apply a function of many texts to a table's ``text`` column, a chunk at a time."""
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        chunks = arrays.portions(text_sizes(texts), CHUNK_BYTES)
-        return pa.concat_arrays([function(texts[rows]) for rows in chunks])
+    def in_chunks(batch: pa.Array) -> pa.Array:
+        _release_memory()
+        chunks = arrays.portions(text_sizes(batch), CHUNK_BYTES)
+        return pa.concat_arrays([function(batch[rows]) for rows in chunks])
 
-    return F.arrow_udf(in_chunks, result_type)(F.col("text").cast("string"))
+    _limit_batches(texts.sparkSession)
+    return F.arrow_udf(in_chunks, kind)(F.col("text").cast("string"))
+
+
+def map_texts(
+    texts: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for a table of texts."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from function(batches)
+        _release_memory()
+
+    _limit_batches(texts.sparkSession)
+    return texts.mapInArrow(task, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """A batch is copied several times outside the heap, and one of texts would reach 64 MB."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Python workers are reused, and would otherwise keep the peak of every earlier job."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 @dataclass(frozen=True)
