@@ -11,8 +11,9 @@ TEXT_PARTITIONS_PER_NARROW = 8
 
 def document_key() -> Column:
     """A join key for documents that also tells apart texts with a repeated or null ``doc_id``."""
-    text_hash = F.xxhash64(F.col("text").cast("string"))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
+    key = F.struct("doc_id", F.xxhash64(F.col("text").cast("string")))
+    # This is the type that a stored key has, so that joining with one needs no second shuffle.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def narrow(df: DataFrame) -> DataFrame:
