@@ -20,6 +20,7 @@ from aftergale.llm.tokens import encode_batches
 from aftergale.llm.words import map_texts
 from aftergale.operators.numbering import number_rows, unfold_row
 from aftergale.operators.tables import literal_table
+from aftergale.storage.scratch import stage
 
 SEQUENCE_TOKENS = 2048
 
@@ -68,6 +69,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     return unfold_row(ranked.join(F.broadcast(plan), covers), place)
 
 
+def pack_documents(
+    documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """``cut_pieces`` and then ``pack_pieces``, with the ids kept out of the ranking."""
+    cut = cut_pieces(documents, tokenizer_json, end_id, capacity)
+    pieces = stage(cut.withColumn("key", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.drop("token_ids"), capacity)
+    return pieces.join(places.select("key", "sequence_id", "offset"), "key").drop("key")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
