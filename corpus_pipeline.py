@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from aftergale.llm.decontamination import drop_contaminated
 from aftergale.llm.language import LanguageModel
 from aftergale.llm.near_duplicates import drop_near_duplicates
-from aftergale.llm.packing import cut_pieces, pack_pieces
+from aftergale.llm.packing import pack_documents
 from aftergale.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, held_out, read_table
 from aftergale.llm.substrings import remove_repeated_passages
 from aftergale.llm.tokens import read_tokenizer
 from aftergale.operators.numbering import unfold_row, whole_row
-from aftergale.storage.scratch import stage, staged
+from aftergale.storage.scratch import stage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token ids and its place in a training sequence."""
-    with staged(cut_pieces(docs, read_tokenizer(PACKING_TOKENIZER), PACKING_END_ID)) as pieces:
-        return pack_pieces(pieces)
+    return pack_documents(docs, read_tokenizer(PACKING_TOKENIZER), PACKING_END_ID)
 
 
 STAGES = [
