@@ -53,23 +53,19 @@ def block_links(texts: DataFrame, width: int) -> DataFrame:
     return found.groupBy("bucket").applyInArrow(_distinct_links, schema)
 
 
-def block_texts(documents: DataFrame, links: DataFrame, width: int) -> DataFrame:
-    """The ``words`` and ``first_word`` of each ``block`` of a ``source_id`` that a link names.
-
-    All columns of ``documents`` go through the join, so that a caller who also joins them by
-    ``doc_id`` shares one shuffle with it.
-    """
+def block_texts(texts: DataFrame, links: DataFrame, width: int) -> DataFrame:
+    """The ``words`` and ``first_word`` of each ``block`` of a ``source_id`` that a link names."""
     wanted = links.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("block").alias("blocks")
     )
-    sources = documents.join(wanted, "doc_id")
+    sources = texts.join(wanted, "doc_id")
     return map_texts(sources, partial(_cut_blocks, width), from_arrow_schema(_BLOCK))
 
 
 def _cut_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         blocks = []
-        for source in chunk.select(["doc_id", "text", "blocks"]).to_pylist():
+        for source in chunk.to_pylist():
             words, wanted = (source["text"] or "").encode().split(), set(source["blocks"])
             for number, first in enumerate(range(0, len(words) - width + 1, BLOCK_WINDOWS)):
                 if (block := number % _BLOCK_CYCLE) in wanted:
