@@ -12,8 +12,8 @@ from aftergale.functions.missing import nan_to_null
 # of 0.8% beyond.
 SKETCH_PRECISION = 14
 
-# This type holds every digit of a double from the size below up to 1e14.
-_DECIMAL, _SMALLEST_DECIMAL = "decimal(38, 24)", 1e-7
+# This type holds every digit of a double between these two sizes.
+_DECIMAL, _SMALLEST_DECIMAL, _DECIMAL_LIMIT = "decimal(38, 24)", 1e-7, 1e14
 
 
 def total(number: ColumnOrName, where: Column | None = None) -> Column:
@@ -30,10 +30,9 @@ def mean(number: ColumnOrName) -> Column:
 def decimal_total(number: ColumnOrName) -> Column:
     """``total`` as a decimal; null if a value or the sum is too large or too fine for one."""
     known = nan_to_null(number)
-    digits = known.try_cast(_DECIMAL)
-    in_range = (F.abs(known) >= _SMALLEST_DECIMAL) & F.isnotnull(digits)
+    in_range = (F.abs(known) >= _SMALLEST_DECIMAL) & (F.abs(known) < _DECIMAL_LIMIT)
     fits = F.isnull(known) | (known == 0) | in_range
-    return F.when(F.bool_and(fits), F.try_sum(F.coalesce(digits, F.lit(0))))
+    return F.when(F.bool_and(fits), F.try_sum(F.coalesce(known, F.lit(0)).try_cast(_DECIMAL)))
 
 
 def steady_total(number: ColumnOrName) -> Column:

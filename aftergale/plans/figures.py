@@ -16,7 +16,7 @@ from aftergale.operators.mortality import annual_summary, reference_month_rate
 from aftergale.operators.ordering import top_k_with_ties
 from aftergale.operators.profiling import missing_profile, string_cardinality
 from aftergale.operators.storms import frequency, yearly_category_counts
-from aftergale.operators.tables import filter_years, stack_labelled
+from aftergale.operators.tables import filter_years, stack_labelled, union_by_name
 from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.storage.scratch import staged
 from aftergale.study import CATEGORIES
@@ -54,7 +54,7 @@ def mortality_report(study: Study, results: Results) -> DataFrame:
         decimal_total(row_rate).alias("exact_rate_sum"),
         F.count(row_rate).alias("rated_rows"),
     )
-    with staged(tallies) as cells, staged(_regional_mean_rates(cells)) as regions:
+    with staged(tallies) as cells:
         annual = annual_summary(cells)
         by_sex = reference_month_rate(cells, ("year", "sex"))
         seasons = cells.groupBy("month").agg(_mean_per_row("deaths", "counted_rows"))
@@ -63,9 +63,13 @@ def mortality_report(study: Study, results: Results) -> DataFrame:
             "crude_rate_by_year": _points(annual, "crude_death_rate", period="year"),
             "mean_deaths_by_month": _points(seasons, "mean", period="month"),
             "july_rate_by_sex": _points(by_sex, "death_rate", period="year", label="sex"),
-            "top_regions": _points(top_k_with_ties(regions, "mean"), "mean", label="region"),
         }
-        return _store_figures(results, MORTALITY_REPORT, figures)
+        stored = side_by_side(
+            study.spark,
+            lambda: _store_figures(results, MORTALITY_REPORT, figures),
+            lambda: _store_top_regions(results, cells),
+        )
+        return union_by_name(*stored)
 
 
 def storm_report(study: Study, results: Results) -> DataFrame:
@@ -94,6 +98,13 @@ def _storm_figures(study: Study, results: Results) -> DataFrame:
         return _store_figures(results, STORM_REPORT, renamed)
 
 
+def _store_top_regions(results: Results, cells: DataFrame) -> DataFrame:
+    """The ranking takes several small steps in a row, for which no other chart has to wait."""
+    with staged(_regional_mean_rates(cells)) as regions:
+        points = _points(top_k_with_ties(regions, "mean"), "mean", label="region")
+        return _store_figures(results, MORTALITY_REPORT, {"top_regions": points})
+
+
 def _regional_mean_rates(cells: DataFrame) -> DataFrame:
     """What ``steady_mean`` gives over each region's rows, from the sums of its cells."""
     exact = F.when(F.bool_and(F.isnotnull("exact_rate_sum")), F.try_sum("exact_rate_sum"))
