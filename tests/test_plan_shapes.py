@@ -1,10 +1,12 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from aftergale.operators import ordering
 from aftergale.operators.naming import clean_outcome
 from aftergale.plans.context import Study
 from aftergale.queries import excess, exposure, maps, mortality, panels, records, temperature
@@ -58,7 +60,9 @@ def test_geometry_is_never_a_shuffle_key(spark, small_dir):
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, small_dir):
-    plan = plan_of(mortality.top_units_by_year(spark, small_dir))
+    with patch.object(ordering, "stage", wraps=ordering.stage) as stage_ranks:
+        mortality.top_units_by_year(spark, small_dir)
+    plan = plan_of(*stage_ranks.call_args.args)
     assert re.search(r"rank\(.*, 10, Partial", plan)
 
 
