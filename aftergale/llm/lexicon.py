@@ -1,20 +1,24 @@
 """Finding terms in texts, and inducing from labelled texts the terms that mark a class.
 
 A term is a word in lower case or a stem: the first letters of a word, which stand for all its
-inflections in any language.
+inflections in any language. A group of copies counts as one text that holds all their terms.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
-from aftergale.llm.words import Words, map_texts, text_chunks
+from aftergale.llm.near_duplicates import group_near_duplicates
+from aftergale.llm.rows import narrow
+from aftergale.llm.words import Words, map_texts, per_text, text_chunks
+from aftergale.storage.scratch import staged
 
 STEM_LETTERS = (4, 6)
 # A candidate stands in at least two positive texts, and these make up this share of all with it.
@@ -51,37 +55,62 @@ class Cues:
         return arrays.list_column(cues.astype(np.int32), bounds)
 
 
-def candidate_terms(labelled: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` terms that go with ``label`` 1 most clearly, among those that mostly do."""
-    counts = map_texts(labelled, _count_terms, "term string, positive bigint, total bigint")
-    totals = counts.groupBy("term").sum("positive", "total").toDF(*counts.columns)
-    positive, total = F.col("positive"), F.col("total")
+@contextmanager
+def grouped_copies(labelled: DataFrame) -> Iterator[DataFrame]:
+    """Each distinct ``text`` and ``label``, with its number of ``copies`` and its ``group``.
+
+    Positive near copies share a group. One by one, they would make all their words look telling.
+    """
+    distinct = labelled.groupBy("text", "label").agg(F.count("*").alias("copies"))
+    with staged(narrow(distinct.withColumn("doc_id", F.xxhash64("text", "label")))) as texts:
+        groups = group_near_duplicates(texts.where("label = 1")).select("doc_id", "component_id")
+        with staged(narrow(groups)) as groups:
+            grouped = texts.join(F.broadcast(groups), "doc_id", "left")
+            group = F.coalesce("component_id", "doc_id").alias("group")
+            yield grouped.select("text", "label", "copies", group)
+
+
+def candidate_terms(grouped: DataFrame) -> list[str]:
+    """All terms that mostly go with ``label`` 1 in the texts of ``grouped_copies``."""
+    held = map_texts(grouped.where("label = 1"), _list_terms, "term string, group bigint")
+    positives = held.distinct().groupBy("term").agg(F.count("*").alias("positive"))
+    counts = map_texts(grouped.where("label = 0"), _count_terms, "term string, texts bigint")
+    negatives = counts.groupBy("term").agg(F.sum("texts").alias("negative"))
+    totals = positives.join(negatives, "term", "left").fillna(0)
+    positive, total = F.col("positive"), F.col("positive") + F.col("negative")
     likely = totals.where((positive >= 2) & (positive >= LEAST_PRECISION * total))
-    evidence = positive / (total - positive + 1)
-    return [row.term for row in likely.orderBy(evidence.desc(), "term").limit(limit).collect()]
+    return likely.select("term").toArrow()["term"].to_pylist()
 
 
-def marker_cues(
-    cues: np.ndarray, sizes: np.ndarray, labels: np.ndarray, counts: np.ndarray, n_cues: int
-) -> np.ndarray:
-    """The cues that explain the positive rows, best first, from rows seen ``counts`` times each.
+def marker_cues(grouped: DataFrame, cues: Cues) -> list[int]:
+    """All cues that explain the positive texts of ``grouped_copies``, best first.
 
-    Every rare word of a positive text looks telling, the more so if the text has near copies. So
-    each positive text has one unit of credit to share among its cues, in proportion to their
-    precision and to the credit that they earn elsewhere. Bystanders end up with almost none.
+    Every rare word of a positive text looks telling. So each positive text has one unit of credit
+    to share among its cues, in proportion to their precision and to the credit that they earn
+    elsewhere. Bystanders end up with almost none. Texts with the same cues have one unit together.
     """
-    owners = arrays.owners_of(sizes)
-    positive, negative = (
-        np.bincount(cues, (counts * (labels == label))[owners], n_cues) for label in (1, 0)
-    )
-    precision = positive / (positive + negative + 1)
-    credit = np.ones(n_cues)
-    for _ in range(_CREDIT_STEPS):
-        claims = (credit * precision)[cues] * (labels == 1)[owners]
-        rivals = np.bincount(owners, claims, len(sizes))[owners]
-        credit = np.bincount(cues, claims / np.maximum(rivals, np.finfo(float).tiny), n_cues)
-    ranked = np.argsort(-credit, kind="stable")
-    return ranked[credit[ranked] >= LEAST_CREDIT]
+    found = grouped.withColumn("cues", per_text(grouped, cues.find, "array<int>"))
+    pairs = found.select("group", "label", F.explode("cues").alias("cue")).distinct()
+    with staged(narrow(pairs)) as held:
+        own_cues = F.sort_array(F.collect_list("cue")).alias("cues")
+        positives = held.where("label = 1").groupBy("group").agg(own_cues)
+        distinct = positives.groupBy("cues").agg(F.min("group").alias("group"))
+        claimants = distinct.select("group", F.explode("cues").alias("cue"))
+        precision = (F.sum("label") / (F.count("*") + 1)).alias("precision")
+        credits = held.groupBy("cue").agg(precision, F.lit(1.0).alias("credit"))
+        claim = F.col("credit") * F.col("precision")
+        rivals = F.sum(_exact(claim)).over(Window.partitionBy("group")).cast("double")
+        earned = F.sum(_exact(F.col("share"))).cast("double").alias("credit")
+        for _ in range(_CREDIT_STEPS):
+            shares = claimants.join(F.broadcast(credits), "cue").withColumn("share", claim / rivals)
+            credits = shares.groupBy("cue", "precision").agg(earned)
+        markers = credits.where(F.round("credit", 12) >= LEAST_CREDIT).collect()
+    return [row.cue for row in sorted(markers, key=lambda row: (-row.credit, row.cue))]
+
+
+def _exact(number: Column) -> Column:
+    """Sums of decimals don't depend on the order of rows, so equal cues tie in every run."""
+    return number.cast("decimal(28, 20)")
 
 
 def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -92,18 +121,27 @@ def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), letters), stems, None)
 
 
+def _held_terms(
+    texts: pa.Array, holders: np.ndarray
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each form of term, the terms and the distinct pairs of a text's holder and a term."""
+    words = Words.letter_runs(texts)
+    owners, codes, _ = words.frequencies()
+    for forms in _term_forms(words.vocabulary):
+        terms = forms.dictionary_encode(null_encoding="encode")
+        holding, held, _ = arrays.count_pairs(holders[owners], terms.indices.to_numpy()[codes])
+        yield terms.dictionary, holding, held
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        groups, members = np.unique(chunk["group"].to_numpy(), return_inverse=True)
+        for terms, holders, held in _held_terms(chunk["text"], members):
+            yield pa.record_batch({"term": terms.take(held), "group": groups[holders]}).drop_null()
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        words = Words.letter_runs(chunk["text"])
-        owners, codes, _ = words.frequencies()
-        is_positive = chunk["label"].to_numpy() == 1
-        for forms in _term_forms(words.vocabulary):
-            terms = forms.dictionary_encode(null_encoding="encode")
-            holders, held, _ = arrays.count_pairs(owners, terms.indices.to_numpy()[codes])
-            in_positive = held[is_positive[holders]]
-            counts = {
-                "term": terms.dictionary,
-                "positive": np.bincount(in_positive, minlength=len(terms.dictionary)),
-                "total": np.bincount(held, minlength=len(terms.dictionary)),
-            }
-            yield pa.record_batch(counts).drop_null()
+        for terms, _, held in _held_terms(chunk["text"], np.arange(len(chunk))):
+            counts = np.bincount(held, minlength=len(terms))
+            yield pa.record_batch({"term": terms, "texts": counts}).drop_null()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
 from aftergale.llm.label_model import LabelModel
-from aftergale.llm.lexicon import Cues, candidate_terms, marker_cues
+from aftergale.llm.lexicon import Cues, candidate_terms, grouped_copies, marker_cues
 from aftergale.llm.logistic import fit_logistic, probabilities
 from aftergale.llm.voters import ENGLISH_VOTERS, Voter
 from aftergale.llm.words import per_text
@@ -37,8 +37,6 @@ class Supervision:
     max_labelled: int = 50_000
     # The classifier learns from this many documents at most: the labelled ones, then others.
     max_training_rows: int = 200_000
-    # Besides the given voters' terms, it weighs this many that the labelled documents suggest.
-    max_terms: int = 4096
 
 
 class _Examples(NamedTuple):
@@ -68,26 +66,29 @@ class ToxicityModel:
 
         Labels with another value, a null or an unknown ``doc_id`` are ignored, and of conflicting
         ones 1 counts. Without any, the given voters alone supervise. Without documents the model
-        finds nothing toxic. Other columns of both tables are ignored.
+        finds nothing toxic. Labelled copies, and near copies of a toxic text, count as one document
+        together. Other columns of both tables are ignored.
         """
         given = tuple(supervision.voters)
         if not 0 < len(given) + supervision.induced_voters <= MOST_VOTERS:
             raise ValueError(f"there must be from 1 to {MOST_VOTERS} voters")
         known = F.broadcast(stage(_label_sample(labels, supervision.max_labelled)))
         texts = documents.select("doc_id", F.col("text").cast("string"))
-        candidates = candidate_terms(texts.join(known, "doc_id"), supervision.max_terms)
         given_terms = {term for voter in given for term in voter.terms}
-        cues = Cues(
-            terms=sorted(given_terms.union(candidates)),
-            patterns=sorted({voter.pattern for voter in given if voter.pattern}),
-        )
-        searched = texts.select("doc_id", per_text(texts, cues.find, "array<int>").alias("cues"))
-        with staged(searched.join(known, "doc_id", "left")) as found:
+        with grouped_copies(texts.join(known, "doc_id")) as labelled:
+            cues = Cues(
+                terms=sorted(given_terms.union(candidate_terms(labelled))),
+                patterns=sorted({voter.pattern for voter in given if voter.pattern}),
+            )
+            ranked = [cue for cue in marker_cues(labelled, cues) if cue < len(cues.terms)]
+            shares = F.broadcast(stage(_copy_shares(labelled)))
+        markers = [cues.terms[cue] for cue in ranked if cues.terms[cue] not in given_terms]
+        voters = given + _deal_out(markers, supervision.induced_voters)
+        triggers = _triggers(cues, voters)
+        own_cues = per_text(texts, cues.find, "array<int>").alias("cues")
+        searched = texts.select("doc_id", _text_hash(), own_cues).join(known, "doc_id", "left")
+        with staged(searched.join(shares, ["text_hash", "label"], "left")) as found:
             examples = _examples(found, supervision.max_training_rows)
-            ranked = (cue for cue in marker_cues(*examples, len(cues)) if cue < len(cues.terms))
-            markers = [cues.terms[cue] for cue in ranked if cues.terms[cue] not in given_terms]
-            voters = given + _deal_out(markers, supervision.induced_voters)
-            triggers = _triggers(cues, voters)
             label_model = _fit_label_model(found, triggers, voters)
         return cls(cues, voters, label_model, *_fit_classifier(examples, triggers, label_model))
 
@@ -115,9 +116,24 @@ def _label_sample(labels: DataFrame, limit: int) -> DataFrame:
     return distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
+def _copy_shares(grouped: DataFrame) -> DataFrame:
+    """The ``share`` of its group that one copy of a text makes up, as a decimal for exact sums."""
+    sizes = grouped.groupBy("group").agg(F.sum("copies").alias("size"))
+    share = (1 / F.col("size")).cast("decimal(18, 16)").alias("share")
+    return grouped.join(F.broadcast(sizes), "group").select(_text_hash(), "label", share)
+
+
+def _count() -> Column:
+    return F.sum(F.coalesce("share", F.lit(1))).cast("double").alias("count")
+
+
 def _examples(found: DataFrame, limit: int) -> _Examples:
     sample = found.orderBy(F.isnull("label"), F.xxhash64("doc_id"), "cues").limit(limit)
-    table = sample.groupBy("cues", "label").count().orderBy("cues", "label").toArrow()
+    table = sample.groupBy("cues", "label").agg(_count()).orderBy("cues", "label").toArrow()
     cues = table["cues"].combine_chunks()
     return _Examples(
         cues.flatten().to_numpy(),
@@ -166,7 +182,7 @@ def _fit_label_model(found: DataFrame, triggers: np.ndarray, voters: Sequence[Vo
         return F.arrays_overlap("cues", own_cues).cast("int") * (1 << bit)
 
     ballot = sum(map(vote, bits.tolist())).alias("ballot")
-    tally = found.groupBy(ballot, "label").count().orderBy("ballot", "label").toArrow()
+    tally = found.groupBy(ballot, "label").agg(_count()).orderBy("ballot", "label").toArrow()
     return LabelModel.fit(
         votes=tally["ballot"].to_numpy()[:, None] >> bits & 1,
         counts=tally["count"].to_numpy(),

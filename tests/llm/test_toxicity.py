@@ -71,6 +71,35 @@ def test_held_out_documents_of_a_language_without_given_voters(table):
     assert_rows(scored.select("doc_id", "predicted"), expected)
 
 
+def test_copies_of_a_long_toxic_text_hide_no_markers(table):
+    draw, rows, truth = random.Random(1), [], {}
+    for doc_id in range(600):
+        truth[doc_id] = int(draw.random() < 0.2)
+        rows.append((doc_id, " ".join([prose(doc_id, 30), *draw.sample(SLURS, 2 * truth[doc_id])])))
+    harmless = vocabulary(8, size=3000, letters="абвгдежзиклмнопрст")
+    # A third of the rows: 100 exact copies, and 100 that each lack some words.
+    copies = [
+        (-n, " ".join(["idiot", *(w for w in harmless if n <= 100 or draw.random() > 0.005)]))
+        for n in range(1, 201)
+    ]
+    known = [*copies, *rows[:400]]
+    labels = [(doc_id, truth.get(doc_id, 1)) for doc_id, _ in known]
+    model = ToxicityModel.fit(table(DOCUMENTS, *known), table(LABELS, *labels))
+
+    scored = model.score(table(DOCUMENTS, *rows[400:], (2000, prose(1, 500, harmless))))
+    expected = [*((doc_id, truth[doc_id]) for doc_id in range(400, 600)), (2000, 0)]
+    assert_rows(scored.select("doc_id", "predicted"), expected)
+    markers = {term for voter in model.voters for term in voter.terms}
+    assert markers.issuperset(SLURS) and markers.isdisjoint(harmless)
+
+
+def test_every_term_that_goes_with_toxic_texts_is_weighed(table):
+    words = vocabulary(9, size=6000)
+    documents = table(DOCUMENTS, (1, " ".join(words)), (2, " ".join(reversed(words))))
+    model = ToxicityModel.fit(documents, table(LABELS, (1, 1), (2, 1)))
+    assert not set(words).difference(model.cues.terms)
+
+
 def test_given_voters_alone_supervise(table):
     abuse = ["You idiot, shut up", "what stupid scum", "vile worthless loser", "get lost, moron"]
     endings = [abuse[n // 10 % 4] if n % 10 == 0 else "thanks" for n in range(400)]
