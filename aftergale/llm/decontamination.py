@@ -29,7 +29,8 @@ class MatchRules:
     window: int = 8
     # An alignment must cover this many tokens of its item, or all of a shorter one.
     min_tokens: int = 13
-    # A window with fewer ordinary words says too little as a template and has to match verbatim.
+    # A window with this many ordinary words is telling. An alignment without one says too little
+    # as a template, so only its verbatim windows count.
     min_words: int = 3
     # An item with fewer tokens could stand in any text and is not looked for.
     shortest_item: int = 5
@@ -61,9 +62,8 @@ def find_alignments(
         F.slice("tokens", F.col("position") + 1, F.col("width")).alias("found"),
     )
     found = known.withColumn("found", F.transform("found", templates.slot_value))
-    verbatim = F.col("found") == F.col("tokens")
-    matches = found.join(items, "hash").where(F.col("telling") | verbatim)
-    return _judge(_aligned_tokens(matches.withColumn("verbatim", verbatim)), rules)
+    matches = found.join(items, "hash").withColumn("verbatim", F.col("found") == F.col("tokens"))
+    return _judge(_aligned_tokens(matches), rules)
 
 
 def flag_contamination(
@@ -149,12 +149,17 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 def _aligned_tokens(matches: DataFrame) -> DataFrame:
     """Per alignment, the item's tokens that some window covers, with what stands in their place.
 
+    One telling window makes all windows of its alignment count; otherwise only verbatim ones do.
     An alignment has at most two entries per window of its item, one for each spelling.
     """
     window = F.struct("position", "shapes", "tokens", "found", "verbatim")
     shift = (F.col("found_at") - F.col("position")).alias("shift")
-    windows = F.collect_set(window).alias("windows")
-    alignments = matches.groupBy("document", "item", shift).agg(windows)
+    gathered = matches.groupBy("document", "item", shift).agg(
+        F.collect_set(window).alias("windows"), F.bool_or("telling").alias("telling")
+    )
+    verbatim = F.filter("windows", lambda window: window["verbatim"])
+    counted = F.when(F.col("telling"), F.col("windows")).otherwise(verbatim)
+    alignments = gathered.withColumn("windows", counted).where(F.size("windows") > 0)
 
     def pairs(window: Column) -> Column:
         return F.transform(
@@ -179,7 +184,7 @@ def _aligned_tokens(matches: DataFrame) -> DataFrame:
         "item",
         "shift",
         covered_by(F.col("windows")).alias("covered"),
-        covered_by(F.filter("windows", lambda window: window["verbatim"])).alias("unchanged"),
+        covered_by(verbatim).alias("unchanged"),
         F.array_distinct(slots).alias("slots"),
     )
 

@@ -84,6 +84,21 @@ def test_an_alignment_tells_where_and_what_changed(table):
     assert rows_of(alignments) == [(1, 10, 33, 23, 3, True, True)]
 
 
+def test_one_telling_window_makes_those_dense_in_slots_count(table):
+    item = "Tom has 5 kg, Ann has 3 kg, Bob has 2 kg. How much in total?"
+    longer = "Tom got 5 kg, Ann got 3 kg, Bob got 2 kg, Eve got 1 kg. Who got the most?"
+    documents = table(
+        DOCUMENTS,
+        (1, "Tom has 7 kg, Ann has 9 kg, Bob has 4 kg. How much in total?"),
+        (2, "Ida has 7 lb, Max has 9 lb, Joe has 4 lb. How much in total?"),
+        (3, "Joe has 7 kg, Ann has 9 kg, Joe has 4 kg. How much in total?"),
+        (4, "Ida got 7 kg, Max got 9 kg, Joe got 4 kg, Liv got 6 kg."),
+    )
+    flagged = flag_contamination(documents, table(ITEMS, (1, item), (2, longer)))
+    leak, clean = (True, 1, 16, True), (False, None, 0, False)
+    assert_rows(flagged, [(1, *leak), (2, *leak), (3, *clean), (4, *clean)])
+
+
 def test_only_leaking_rows_are_dropped(table):
     rows = [*odd_documents(), (908, question()), (None, question())]
     documents = with_clashing_columns(table(DOCUMENTS, *rows))
