@@ -11,8 +11,22 @@ from aftergale.functions.columns import ColumnOrName
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 PLACEHOLDERS = (NUMBER, UNIT, NAME)
 
-# Words, numbers with their separators, and the signs of currencies, per cent and degrees.
-TOKEN_PATTERN = r"[\p{L}\p{M}]+|[0-9](?:[0-9.,]*[0-9])?|[\p{Sc}%°]"
+# The Unicode blocks of scripts that put no spaces between words.
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{A9E0}-\x{A9FF}\x{AA60}-\x{AA7F}"  # Thai, Lao, Tibetan, Myanmar
+    r"\x{1780}-\x{17FF}\x{1950}-\x{1AAF}\x{AA80}-\x{AADF}"  # Khmer, Buginese, Tai scripts
+    r"\x{1B00}-\x{1B7F}\x{A980}-\x{A9DF}"  # Balinese, Javanese
+    r"\x{3000}-\x{312F}\x{31A0}-\x{A4CF}"  # Kana, Bopomofo, Han, Yi
+    r"\x{FF66}-\x{FF9F}\x{1AFF0}-\x{1B16F}"  # Rarer Kana
+    r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"  # Rarer Han
+)
+
+# Words, numbers with their separators, the signs of currencies, per cent and degrees, and single
+# letters of unspaced scripts with their marks. Naming a to z first spares them the other tests.
+TOKEN_PATTERN = (
+    rf"[a-z[[\p{{L}}\p{{M}}]&&[^{_UNSPACED}]]]+"
+    r"|[0-9](?:[0-9.,]*[0-9])?|[\p{Sc}%°]|\p{L}\p{M}*"
+)
 
 # English numbers that are written as one word.
 NUMBER_WORDS = """
@@ -51,7 +65,10 @@ GENDERED_PRONOUNS = "he she him her his hers himself herself".split()
 
 
 def tokens_of(text: ColumnOrName) -> Column:
-    """A text's words, numbers and unit signs as written. Spacing and punctuation don't count."""
+    """A text's words, numbers and unit signs as written. Spacing and punctuation don't count.
+
+    In a script without spaces, such as Chinese, Japanese or Thai, each letter is a token.
+    """
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 

@@ -99,6 +99,22 @@ def test_one_telling_window_makes_those_dense_in_slots_count(table):
     assert_rows(flagged, [(1, *leak), (2, *leak), (3, *clean), (4, *clean)])
 
 
+def test_items_in_scripts_without_spaces_are_found(table):
+    items = [
+        "世界上最深的湖泊位于哪个国家，它叫什么名字？",
+        "コーヒーをいちばんたくさん作っている国はどこですか。",
+        "ทะเลสาบที่ลึกที่สุดในโลกอยู่ที่ประเทศใด",
+        "篮子里有12个苹果，吃掉一半以后还剩下多少个？",
+    ]
+    too_short = ["你好吗", "Größte Städte Österreichs", "Самое глубокое озеро", "가장 깊은 호수는"]
+    benchmark = [*enumerate(items + too_short)]
+    rows = [(n, f"请看下面的问题{text}答案在后面") for n, text in benchmark]
+    rows += [(8, f"Quiz{items[3].replace('12', '30')}"), (9, "世界上最深的湖泊非常寒冷")]
+    flagged = flag_contamination(table(DOCUMENTS, *rows), table(ITEMS, *benchmark))
+    leaks = [*((n, True, n, False) for n in range(4)), (8, True, 3, True)]
+    assert_rows(flagged.drop("matched_tokens"), [*leaks, *((n, *CLEAN) for n in (4, 5, 6, 7, 9))])
+
+
 def test_only_leaking_rows_are_dropped(table):
     rows = [*odd_documents(), (908, question()), (None, question())]
     documents = with_clashing_columns(table(DOCUMENTS, *rows))
