@@ -49,16 +49,18 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def per_text(texts: DataFrame, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
-    """Apply a function of many texts to a table's ``text`` column, a chunk at a time."""
+def per_text(
+    texts: DataFrame, function: Callable[..., pa.Array], kind: str, *more: Column
+) -> Column:
+    """Apply a function of many texts, and of ``more`` columns, to ``text``, a chunk at a time."""
 
-    def in_chunks(batch: pa.Array) -> pa.Array:
+    def in_chunks(*columns: pa.Array) -> pa.Array:
         _release_memory()
-        chunks = arrays.portions(text_sizes(batch), CHUNK_BYTES)
-        return pa.concat_arrays([function(batch[rows]) for rows in chunks])
+        chunks = arrays.portions(text_sizes(columns[0]), CHUNK_BYTES)
+        return pa.concat_arrays([function(*(part[rows] for part in columns)) for rows in chunks])
 
     _limit_batches(texts.sparkSession)
-    return F.arrow_udf(in_chunks, kind)(F.col("text").cast("string"))
+    return F.arrow_udf(in_chunks, kind)(F.col("text").cast("string"), *more)
 
 
 def map_texts(
