@@ -11,6 +11,9 @@
 ``packing``               best-fit packing of documents into sequences
 ``sharding``              a reproducible shuffle into shards
 ``token_files``           token ids in files with random access
+``infilling``             fill-in-the-middle examples, cut through a Fenwick tree
+``hard_negatives``        contrastive triples, filtered by segment summaries
+``perplexity``            log-probabilities under a log-bilinear word model
 ``queries``               each of these, applied to a folder of tables
 ========================  ===========================================================
 

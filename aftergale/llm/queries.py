@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from aftergale.llm import chat
 from aftergale.llm.decontamination import flag_contamination
+from aftergale.llm.hard_negatives import mine_hard_negatives
+from aftergale.llm.infilling import fill_in_middle, restored_text
 from aftergale.llm.language import LanguageModel
 from aftergale.llm.near_duplicates import group_near_duplicates
 from aftergale.llm.neighbours import nearest_neighbours
 from aftergale.llm.packing import cut_pieces, pack_pieces
+from aftergale.llm.perplexity import WordModel
 from aftergale.llm.sharding import assign_shards
 from aftergale.llm.substrings import remove_repeated_passages
 from aftergale.llm.token_files import TokenFiles
@@ -18,9 +21,10 @@ from aftergale.llm.words import words_of
 from aftergale.storage.scratch import output_folder, stage
 
 SHARDS = 24
-FOLDS = 5
+# One in this many documents is held out from the classifiers, and from the word model.
+FOLDS, WORD_MODEL_FOLDS = 5, 10
 NEIGHBOURS = 5
-QUERY_SPACING = 50
+QUERY_SPACING, ANCHOR_SPACING = 50, 100
 # The tokenizer file and the id that ends a document, for stored ids and for packed sequences.
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
@@ -31,9 +35,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def held_out() -> Column:
-    """Whether ``doc_id`` is in the fifth that no label is learned from. A null id is."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+def held_out(folds: int = FOLDS) -> Column:
+    """Whether ``doc_id`` is in the one of ``folds`` that nothing is learned from. A null id is."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return F.coalesce(fold == 0, F.lit(True)).alias("held_out")
 
 
@@ -109,6 +113,35 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(stage(digests))
 
 
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the result and of its reversal."""
+    examples = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a neural and a unigram model of nine tenths."""
+    documents, unseen = read_table(spark, folder, "documents"), held_out(WORD_MODEL_FOLDS)
+    model = WordModel.fit(documents.where(~unseen))
+    train_tokens = F.lit(model.vocabulary.token_count).cast("bigint").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", unseen, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Every hundredth embedding with its positives and the hard negatives of each."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Read each conversation and all that is trained on back from its examples, tail included."""
     turns = F.when(F.col("is_last"), chat.parse_turns("text")).alias("turns")

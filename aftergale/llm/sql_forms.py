@@ -68,3 +68,62 @@ SELECT q.vec_id AS query_id, v.vec_id,
 FROM embeddings q JOIN embeddings v ON v.vec_id <> q.vec_id WHERE q.vec_id % 50 = 0
 QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v.vec_id) <= 5
 """
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n, [
+        ('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)
+    ] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || whole[1 : a] AS p, '<M>' || whole[a + 1 : b] AS m, '<S>' || whole[b + 1 : n] AS s
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+    if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END)
+        AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+TRAINING_TRIPLES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, v.vec_id, v.label = a.label AS same_label,
+        list_dot_product(a.vector, v.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON v.vec_id <> a.vec_id WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scored WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same_label AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score QUALIFY rank <= 5
+"""
+
+# The counts and the unigram score of ``document_log_probabilities``, given its ``training`` rows.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), 'the end')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens JOIN training USING (doc_id) GROUP BY token
+)
+SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known,
+    (SELECT sum(c)::BIGINT FROM counts) AS train_tokens,
+    fsum(log10((coalesce(c, 0) + 0.1e0) / (SELECT sum(c) + 0.1e0 * (count(*) + 1) FROM counts)))
+        AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id
+"""

@@ -1,5 +1,7 @@
 """The corpus queries on the sample tables, against their SQL or against held-out labels."""
 
+from zlib import crc32
+
 import duckdb
 import numpy as np
 import pytest
@@ -23,16 +25,38 @@ def run_sql(small_dir):
     [
         (queries.repeated_passages, sql_forms.REPEATED_PASSAGES_SQL),
         (queries.near_duplicate_groups, sql_forms.NEAR_DUPLICATE_GROUPS_SQL),
+        (queries.infilling_examples, sql_forms.INFILLING_EXAMPLES_SQL),
     ],
-    ids=["passages", "near copies"],
+    ids=["passages", "near copies", "infilling"],
 )
-def test_deduplication_matches_its_sql(spark, small_dir, run_sql, query, sql):
+def test_a_query_matches_its_sql(spark, small_dir, run_sql, query, sql):
     found, expected = query(spark, small_dir).toArrow(), run_sql(sql)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
 
 
+def test_training_triples_match_their_sql(spark, small_dir, run_sql):
+    found = queries.training_triples(queries.read_table(spark, small_dir, "embeddings")).toArrow()
+    expected = run_sql(sql_forms.TRAINING_TRIPLES_SQL)
+    assert len(expected)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
+    assert_rows(found, expected)
+
+
+def test_the_word_model_counts_exactly_and_beats_unigrams_on_unseen_text(spark, small_dir, run_sql):
+    scored = queries.document_log_probabilities(spark, small_dir).toArrow()
+    ids = scored["doc_id"].to_pylist()
+    assert scored["held_out"].to_pylist() == [crc32(b"%d" % doc_id) % 10 == 0 for doc_id in ids]
+    training = [doc_id for doc_id in ids if crc32(b"%d" % doc_id) % 10]
+    sql = f"WITH training AS (SELECT unnest({training}) AS doc_id) FROM ({{}})"
+    expected = run_sql(sql.format(sql_forms.UNIGRAM_SCORES_SQL))
+    assert_rows(scored.select(expected.schema.names), expected)
+    unseen = scored.filter(scored["held_out"]).to_pandas()
+    assert (unseen.score - unseen.base_score).sum() / unseen.n_tokens.sum() > 0.2
+
+
 def test_conversations_read_back_as_they_were_given(spark, small_dir, run_sql):
     examples = expand_prefix_targets(queries.read_table(spark, small_dir, "conversations"), True)
     digests = queries.conversation_digests(examples).drop("formatted_chars")
