@@ -12,9 +12,6 @@ from aftergale.functions.missing import nan_to_null
 # of 0.8% beyond.
 SKETCH_PRECISION = 14
 
-# This type holds every digit of a double between these two sizes.
-_DECIMAL, _SMALLEST_DECIMAL, _DECIMAL_LIMIT = "decimal(38, 24)", 1e-7, 1e14
-
 
 def total(number: ColumnOrName, where: Column | None = None) -> Column:
     """Sum that skips missing values, and rows failing ``where``; 0 if nothing is left."""
@@ -27,28 +24,6 @@ def mean(number: ColumnOrName) -> Column:
     return F.avg(nan_to_null(number))
 
 
-def decimal_total(number: ColumnOrName) -> Column:
-    """``total`` as a decimal; null if a value or the sum is too large or too fine for one."""
-    known = nan_to_null(number)
-    in_range = (F.abs(known) >= _SMALLEST_DECIMAL) & (F.abs(known) < _DECIMAL_LIMIT)
-    fits = F.isnull(known) | (known == 0) | in_range
-    return F.when(F.bool_and(fits), F.try_sum(F.coalesce(known, F.lit(0)).try_cast(_DECIMAL)))
-
-
-def steady_total(number: ColumnOrName) -> Column:
-    """A ``total`` of doubles that the order of rows can't change, so that equal groups tie.
-
-    Only sums that no decimal can hold are left to floating point. It is slower than ``total``.
-    """
-    return F.coalesce(decimal_total(number).cast("double"), total(number))
-
-
-def steady_mean(number: ColumnOrName) -> Column:
-    """A ``mean`` that is free of rounding error in the way of ``steady_total``."""
-    exact = F.try_divide(decimal_total(number), F.count(nan_to_null(number)))
-    return F.coalesce(exact.cast("double"), mean(number))
-
-
 def strict(aggregate: Callable[[Column], Column], number: ColumnOrName) -> Column:
     """Apply ``aggregate`` so that a single missing value makes the result null.
 

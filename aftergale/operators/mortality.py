@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftergale.functions.aggregates import mean, steady_mean, steady_total, total
+from aftergale.functions.aggregates import mean, total
 from aftergale.functions.dates import in_years, is_month
 from aftergale.functions.missing import is_finite_positive, nan_to_null
 from aftergale.functions.rates import OnZero, rate_per
+from aftergale.operators.exact_sums import exact_mean, exact_total
 from aftergale.operators.joins import lookup_join
-from aftergale.operators.ordering import number_for_chart, top_k_with_ties
+from aftergale.operators.ordering import chart_order, rank_summary
 from aftergale.storage.scratch import stage
 from aftergale.study import MID_YEAR_MONTH, RATE_BASE, STUDY_YEARS
 
@@ -59,12 +60,11 @@ def top_units_by_year(deaths: DataFrame, years: range = STUDY_YEARS, k: int = 10
     """For each of ``years``, the codes with the ``k`` highest crude rates, ties kept and ranked."""
     dated = deaths.where(F.isnotnull("adm2") & in_years("year", years))
     mid_year = F.when(F.col("month") == MID_YEAR_MONTH, F.col("population"))
-    sums = dated.groupBy("year", "adm2").agg(
-        total("deaths").alias("total_deaths"), steady_total(mid_year).alias("mid_year_population")
-    )
+    counts = {"total_deaths": total("deaths")}
+    sums = exact_total(dated, ("year", "adm2"), mid_year, "mid_year_population", counts)
     rate = f"cdr_{RATE_BASE}"
     rates = sums.where(F.col("mid_year_population") > 0).withColumn(rate, _positive_base_rate())
-    return top_k_with_ties(stage(rates), rate, k, within=["year"], rank="rate_rank")
+    return rank_summary(rates, rate, k, within=["year"], rank="rate_rank")
 
 
 def regional_crude_rates(deaths: DataFrame) -> DataFrame:
@@ -123,15 +123,18 @@ def mean_of_rates(
     per: int = RATE_BASE,
     on_zero: OnZero = "null",
 ) -> DataFrame:
-    """``avg_death_rate``: the mean of a group's row-level rates, not weighted by population."""
-    rate = rate_per(count, population, per, on_zero)
-    return df.groupBy(*keys).agg(steady_mean(rate).alias("avg_death_rate"))
+    """``avg_death_rate``: the mean of a group's row-level rates, not weighted by population.
+
+    The rates are added without rounding, so groups with the same rates get the same mean.
+    """
+    return exact_mean(df, keys, rate_per(count, population, per, on_zero), "avg_death_rate")
 
 
 def top_regions(region_rates: DataFrame, k: int = 10) -> DataFrame:
     """The regions with the ``k`` highest ``avg_death_rate``, ties kept, ranked and in bar order."""
-    leaders = top_k_with_ties(stage(region_rates), "avg_death_rate", k, rank="rate_rank")
-    return number_for_chart(leaders, "region", "avg_death_rate")
+    leaders = rank_summary(region_rates, "avg_death_rate", k, rank="rate_rank")
+    bars = Window.orderBy(*chart_order("region", leaders.schema["avg_death_rate"]))
+    return leaders.withColumn("chart_position", F.row_number().over(bars))
 
 
 def seasonal_profile(

@@ -2,16 +2,15 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, StructField
 
-from aftergale.functions.aggregates import steady_mean
 from aftergale.functions.columns import exact_column
 from aftergale.functions.missing import is_missing
-from aftergale.operators.joins import lookup_join
+from aftergale.operators.exact_sums import exact_mean
+from aftergale.operators.joins import join_on_keys
 from aftergale.operators.numbering import number_rows, unfold_row
-from aftergale.storage.scratch import stage
 
 
 def sort_rows(df: DataFrame, *keys: str, descending: Collection[str] = ()) -> DataFrame:
@@ -25,32 +24,81 @@ def top_k_with_ties(
 ) -> DataFrame:
     """Keep and rank the rows that fewer than ``k`` others of their group exceed.
 
-    The distinct values of the measure are ranked, and each row looks its rank up, so no number of
-    ties meets in one task. ``df`` is read twice: stage it if it is computed.
+    A first scan finds the ``k`` highest values, of which each task sends no more than ``k``. The
+    last of them becomes a filter of the second scan, which can thus skip most of a stored table.
+    Without groups no row is shuffled, so any number of ties stay in their tasks.
     """
-    measured, keys = df.withColumn("_measure", _known(df.schema[measure])), [*within, "_measure"]
-    highest_first = Window.partitionBy(*within).orderBy(F.desc_nulls_last("_measure"))
-    frequencies = measured.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    # Spark applies this limit in every task, so each sends at most k values of a group.
-    places = frequencies.withColumn("_place", F.rank().over(highest_first))
-    leading = places.where(F.col("_place") <= k)
-    higher = F.sum("_rows").over(highest_first) - F.col("_rows")
-    ranks = leading.select(*keys, (higher + 1).alias(rank)).where(F.col(rank) <= k)
-    ranked = lookup_join(measured, stage(ranks.withColumn(rank, F.col(rank).cast("int"))), keys)
-    return ranked.where(F.isnotnull(rank)).drop("_measure")
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    field = df.schema[measure]
+    if within:
+        return _top_k_of_groups(df, field, k, within, rank)
+    highest = df.select(_known(field).alias("value")).orderBy(F.desc_nulls_last("value")).limit(k)
+    # As text, a value of any type comes back from Python exactly as it was.
+    texts = [text for (text,) in highest.select(F.col("value").cast("string")).collect()]
+    leading = [text for text in texts if text is not None]
+    place = F.array_position(F.lit(leading).cast(ArrayType(field.dataType)), _known(field))
+    contenders = _at_least(df, field, leading[-1] if len(leading) == k else None)
+    return contenders.withColumn(rank, F.coalesce(place, F.lit(len(leading) + 1)).cast("int"))
+
+
+def rank_summary(
+    summary: DataFrame, measure: str, k: int = 10, within: Sequence[str] = (), rank: str = "rank"
+) -> DataFrame:
+    """``top_k_with_ties`` for aggregated rows, which would be costly to compute twice.
+
+    One window ranks them. Each task passes on only its own leaders, and these meet in one task.
+    """
+    place = F.rank().over(_highest_first(summary.schema[measure], within))
+    return summary.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+def chart_order(category: str, measure: StructField) -> list[Column]:
+    """The sort keys of a chart's bars: by rising measure, then by category."""
+    return [F.isnull(_known(measure)), _known(measure), F.isnull(category), F.col(category)]
 
 
 def number_for_chart(bars: DataFrame, category: str, measure: str) -> DataFrame:
-    """Add ``chart_position`` to the rows of a chart: by rising measure, then by category."""
-    value = _known(bars.schema[measure])
-    numbered = number_rows(bars, F.isnull(value), value, F.isnull(category), F.col(category))
+    """Add ``chart_position`` to any number of bars, in ``chart_order``."""
+    numbered = number_rows(bars, *chart_order(category, bars.schema[measure]))
     return unfold_row(numbered, {"chart_position": (F.col("number") + 1).cast("int")})
 
 
 def order_categories(df: DataFrame, category: str, measure: str) -> DataFrame:
-    """One row per category of a chart axis, with its mean measure and ``chart_position``."""
-    means = df.groupBy(category).agg(steady_mean(measure).alias(measure))
-    return number_for_chart(means, category, measure)
+    """One row per category of a chart axis, with its mean measure and ``chart_position``.
+
+    The means are exact, so categories with the same values always tie and go by name.
+    """
+    return number_for_chart(exact_mean(df, [category], measure, measure), category, measure)
+
+
+def _top_k_of_groups(
+    df: DataFrame, field: StructField, k: int, within: Sequence[str], rank: str
+) -> DataFrame:
+    """The lowest of all groups' k-th values filters the rows, and these look their ranks up."""
+    keys, value = [*within, "_measure"], F.col("_measure")
+
+    def leading_values(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(_highest_first(field, within)).alias(rank)
+        return rows.select(*within, _known(field).alias("_measure"), place).where(F.col(rank) <= k)
+
+    lowest = F.when(F.bool_and(F.isnotnull(value)), F.min(value).cast("string"))
+    contenders = _at_least(df, field, leading_values(df).agg(lowest).first()[0])
+    ranks = leading_values(contenders).groupBy(*keys).agg(F.min(rank).alias("_rank"))
+    ranked = join_on_keys(contenders.withColumn("_measure", _known(field)), ranks, keys, "inner")
+    return ranked.withColumn(rank, F.col("_rank")).drop("_measure", "_rank")
+
+
+def _at_least(df: DataFrame, field: StructField, lowest: str | None) -> DataFrame:
+    """The rows that reach a value, by a plain comparison with a constant; all without one."""
+    if lowest is None:
+        return df
+    reaches = exact_column(field.name) >= F.lit(lowest).cast(field.dataType)
+    return df.where(reaches & ~is_missing(field))
+
+
+def _highest_first(field: StructField, within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(F.desc_nulls_last(_known(field)))
 
 
 def _known(field: StructField) -> Column:

@@ -6,14 +6,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftergale.functions.aggregates import decimal_total, total
+from aftergale.functions.aggregates import total
 from aftergale.functions.columns import as_column
 from aftergale.functions.rates import rate_per
+from aftergale.operators.exact_sums import mean_of_tallies, tally
 from aftergale.operators.exposure import CATEGORY, TIME
 from aftergale.operators.linkage import unmapped_names
 from aftergale.operators.maps import rate_inputs, rate_map_table, totals_map_table
 from aftergale.operators.mortality import annual_summary, reference_month_rate
-from aftergale.operators.ordering import top_k_with_ties
+from aftergale.operators.ordering import rank_summary
 from aftergale.operators.profiling import missing_profile, string_cardinality
 from aftergale.operators.storms import frequency, yearly_category_counts
 from aftergale.operators.tables import filter_years, stack_labelled, union_by_name
@@ -45,16 +46,10 @@ def crude_rate_map(boundaries: DataFrame, outcome: DataFrame, results: Results)
 
 def mortality_report(study: Study, results: Results) -> DataFrame:
     """Store the points of the five mortality charts, from a single pass over the deaths."""
-    row_rate = rate_per("deaths", "population")
-    tallies = study.deaths.groupBy("region", "year", "month", "sex").agg(
-        total("deaths").alias("deaths"),
-        total("population").alias("population"),
-        F.count("deaths").alias("counted_rows"),
-        total(row_rate).alias("rate_sum"),
-        decimal_total(row_rate).alias("exact_rate_sum"),
-        F.count(row_rate).alias("rated_rows"),
-    )
-    with staged(tallies) as cells:
+    sums = {name: total(name) for name in ("deaths", "population")}
+    sums["counted_rows"] = F.count("deaths")
+    cell, row_rate = ("region", "year", "month", "sex"), rate_per("deaths", "population")
+    with staged(tally(study.deaths, cell, row_rate, sums)) as cells:
         annual = annual_summary(cells)
         by_sex = reference_month_rate(cells, ("year", "sex"))
         seasons = cells.groupBy("month").agg(_mean_per_row("deaths", "counted_rows"))
@@ -99,18 +94,10 @@ def _storm_figures(study: Study, results: Results) -> DataFrame:
 
 
 def _store_top_regions(results: Results, cells: DataFrame) -> DataFrame:
-    """The ranking takes several small steps in a row, for which no other chart has to wait."""
-    with staged(_regional_mean_rates(cells)) as regions:
-        points = _points(top_k_with_ties(regions, "mean"), "mean", label="region")
-        return _store_figures(results, MORTALITY_REPORT, {"top_regions": points})
-
-
-def _regional_mean_rates(cells: DataFrame) -> DataFrame:
-    """What ``steady_mean`` gives over each region's rows, from the sums of its cells."""
-    exact = F.when(F.bool_and(F.isnotnull("exact_rate_sum")), F.try_sum("exact_rate_sum"))
-    steady = F.try_divide(exact, F.sum("rated_rows")).cast("double")
-    mean = F.coalesce(steady, _mean_per_row("rate_sum", "rated_rows"))
-    return cells.groupBy("region").agg(mean.alias("mean"))
+    """The exact means take longest to plan, for which no other chart has to wait."""
+    leaders = rank_summary(mean_of_tallies(cells, ["region"], "mean"), "mean")
+    points = _points(leaders, "mean", label="region")
+    return _store_figures(results, MORTALITY_REPORT, {"top_regions": points})
 
 
 def _mean_per_row(sums: str, rows: str) -> Column:

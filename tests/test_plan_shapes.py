@@ -1,12 +1,10 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from aftergale.operators import ordering
 from aftergale.operators.naming import clean_outcome
 from aftergale.plans.context import Study
 from aftergale.queries import excess, exposure, maps, mortality, panels, records, temperature
@@ -60,12 +58,22 @@ def test_geometry_is_never_a_shuffle_key(spark, small_dir):
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, small_dir):
-    with patch.object(ordering, "stage", wraps=ordering.stage) as stage_ranks:
-        mortality.top_units_by_year(spark, small_dir)
-    plan = plan_of(*stage_ranks.call_args.args)
+    plan = plan_of(mortality.top_units_by_year(spark, small_dir))
     assert re.search(r"rank\(.*, 10, Partial", plan)
 
 
+def test_the_last_leading_value_filters_the_scan(spark, small_dir):
+    plan = plan_of(mortality.largest_death_reports(spark, small_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(deaths,\d+\)", plan)
+    assert not re.search("Exchange|Join|Window|stage-", plan)
+
+
+def test_exact_means_are_added_up_in_the_scanning_tasks(spark, small_dir):
+    plan = plan_of(mortality.top_regions(spark, small_dir))
+    assert re.search(r"partial_sum\(cast\(_scaled", plan)
+    assert not re.search("Python|InArrow|decimal|stage-", plan)
+
+
 def test_a_few_units_fan_out_over_many_tasks(spark, medium_dir):
     grid = exposure.calendar_exposure_lags(spark, medium_dir)
     assert grid.select(F.spark_partition_id()).distinct().count() > 4

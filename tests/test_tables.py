@@ -1,14 +1,17 @@
 """Filtering, stacking, ordering, comparing and profiling whole tables."""
 
+import random
 from datetime import datetime
+from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from aftergale.functions.aggregates import steady_mean, steady_total
 from aftergale.operators.ordering import (
     number_for_chart,
     order_categories,
+    rank_summary,
     sort_rows,
     top_k_with_ties,
 )
@@ -62,22 +65,43 @@ def test_the_last_digits_decide_a_rank(table):
     assert_rows(top_k_with_ties(values, "x", 1), [(1.000000000001, 1)], tolerance=0)
 
 
+@pytest.mark.parametrize("within", [[], ["team"]])
+@pytest.mark.parametrize("k", [1, 4, 500])
+def test_both_ways_of_ranking_agree_with_counting(table, within, k):
+    draw = random.Random(k)
+    values = [*map(float, range(12)), None, NAN, -0.0, INF]
+    rows = [(draw.choice(["a", "b", None]), draw.choice(values)) for _ in range(90)]
+    known = [(team if within else "", -INF if x is None or x != x else x) for team, x in rows]
+    ranks = [1 + sum(team == own and x > value for team, x in known) for own, value in known]
+    expected = [(*row, rank) for row, rank in zip(rows, ranks) if rank <= k]
+    for ranking in (top_k_with_ties, rank_summary):
+        assert_rows(ranking(table("team string, x double", *rows), "x", k, within), expected)
+
+
+@pytest.mark.parametrize(
+    ("kind", "low", "high"),
+    [
+        ("float", 0.1, 0.3),
+        ("bigint", 2**62, 2**62 + 1),
+        ("decimal(38, 20)", Decimal("1e-20"), Decimal("2e-20")),
+        ("timestamp_ntz", datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 8, 2, 30, 0, 1)),
+        ("string", "10", "9"),
+    ],
+)
+def test_the_threshold_keeps_its_type(table, kind, low, high):
+    values = table(f"id int, x {kind}", (1, low), (2, high), (3, high))
+    assert_rows(top_k_with_ties(values, "x", 1).drop("x"), [(2, 1), (3, 1)])
+    assert top_k_with_ties(values.limit(0), "x").isEmpty()
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_rounding_error_does_not_break_a_tie(table, partitions):
-    numbers = [1 / n for n in range(1, 60)]
-    groups = {"up": numbers, "down": numbers[::-1], "thrice": numbers * 3, "lower": numbers[1:]}
-    values = table("name string, x double", *((name, x) for name in groups for x in groups[name]))
-    means = values.repartition(partitions).groupBy("name").agg(steady_mean("x").alias("x"))
-    assert_rows(top_k_with_ties(means, "x", 1).select("name"), [("up",), ("down",), ("thrice",)])
-
-
-def test_steady_sums_take_values_of_any_size(table):
-    groups = [[0.1, 0.2, None, NAN], [9e13, 9e13], [1e300, 1.0], [3e-30, 1e-30], [INF, 1.0], [None]]
-    values = table("id int, x double", *((n, x) for n, group in enumerate(groups) for x in group))
-    sums = values.groupBy("id").agg(steady_total("x"), steady_mean("x")).orderBy("id").drop("id")
-    totals = [0.3, 1.8e14, 1e300, 3e-30 + 1e-30, INF]
-    expected = [*((total, total / 2) for total in totals), (0.0, None)]
-    assert_rows(sums, expected, ordered=True, tolerance=0)
+def test_categories_with_the_same_values_tie_in_any_order(table, partitions):
+    orders = [*permutations([0.1, 0.2, 0.3, 0.7, 1e-8]), [0.1, 0.2, 0.3, 0.7, 1e-8] * 3]
+    rows = [(name, x) for name, order in enumerate(orders) for x in order]
+    values = table("name int, x double", *rows).repartition(partitions)
+    ordered = order_categories(values, "name", "x").collect()
+    assert len({row.x for row in ordered}) == 1
+    assert {row.chart_position - row.name for row in ordered} == {1}
 
 
 def test_a_million_ties_stay_in_their_tasks(spark):
