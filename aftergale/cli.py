@@ -19,6 +19,7 @@ from aftergale.session import build_session
 from aftergale.sources.files import read_files
 from aftergale.sources.tables import Tables
 from aftergale.sources.yearly import require_years
+from aftergale.storage.publishing import roll_back
 from aftergale.study import STUDY_YEARS
 
 
@@ -82,6 +83,10 @@ def _load_temperature(spark: SparkSession, arguments: argparse.Namespace) -> Non
     load_temperature_years(Results(spark, arguments.output), daily, arguments.file_years)
 
 
+def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    roll_back(spark, Results(spark, arguments.output).path(arguments.result))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aftergale")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -110,11 +115,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file_years", type=int, nargs="+", metavar="year")
     load.set_defaults(action=_load_temperature)
 
+    undo = commands.add_parser("roll-back", help="put back the result that the last run replaced")
+    undo.add_argument("result", help="its folder inside the output folder")
+    undo.set_defaults(action=_roll_back)
+
     for command in (run, panel, deliver, load):
         command.add_argument("--input", required=True, help="folder of input tables")
     for command in (run, raw, panel, deliver):
         command.add_argument("--years", type=year_span, default=STUDY_YEARS, help="as 2006-2022")
-    for command in (run, raw, panel, deliver, load):
+    for command in (run, raw, panel, deliver, load, undo):
         command.add_argument("--output", required=True, help="folder for the results")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser

@@ -26,6 +26,7 @@ from aftergale.sources.rds import rds_ingest, rds_statuses
 from aftergale.sources.workbook import workbook_ingest
 from aftergale.sources.yearly import audit_years, refused_years, without_folders, yearly_files
 from aftergale.storage import filesystem
+from aftergale.storage.parquet import store_together
 from aftergale.storage.scratch import stage
 from aftergale.study import DEFAULT_ALIASES, DEFAULT_OVERRIDES, STUDY_YEARS
 
@@ -105,7 +106,7 @@ class RawSources:
 def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STUDY_YEARS) -> None:
     """Replace the input tables whose raw files are given, in the folder that other jobs read.
 
-    All sources are decoded before any table is replaced, and one without a readable file stops the
+    All tables are written before any is replaced, and a source without a readable file stops the
     import. A folder that has no overrides or aliases yet gets the study's own short lists.
     """
     spark, tables = results.spark, {}
@@ -135,8 +136,9 @@ def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STU
             tables[name] = stage(csv_scan(spark, path, schemas.TABLES[name]))
         elif not filesystem.exists(spark, results.path(f"{name}.parquet")):
             tables[name] = literal_table(spark, default.items(), schemas.TABLES[name])
-    for name, table in tables.items():
-        _store_table(results, name, table)
+    store_together(
+        {results.path(f"{name}.parquet"): _as_declared(name, df) for name, df in tables.items()}
+    )
 
 
 def _files(spark: SparkSession, paths: str) -> DataFrame:
@@ -146,9 +148,8 @@ def _files(spark: SparkSession, paths: str) -> DataFrame:
     return files
 
 
-def _store_table(results: Results, name: str, df: DataFrame) -> None:
-    """Store an input table with its declared columns; those that the files lack are null."""
+def _as_declared(name: str, df: DataFrame) -> DataFrame:
+    """An input table with its declared columns; those that the files lack are null."""
     schema = schemas.TABLES[name]
     padded = df.withColumns(dict.fromkeys(set(schema.names) - set(df.columns), F.lit(None)))
-    declared = [F.col(field.name).cast(field.dataType) for field in schema]
-    results.store(f"{name}.parquet", padded.select(*declared))
+    return padded.select(*(F.col(field.name).cast(field.dataType) for field in schema))

@@ -18,6 +18,7 @@ from aftergale.functions.missing import nan_to_null
 from aftergale.sources.cells import from_text
 from aftergale.sources.csv_files import MISSING, guessed_type, unless_missing
 from aftergale.sources.files import Paths
+from aftergale.storage.publishing import publishing
 
 # Quoted fields may hold line breaks, so a file can't be split; this keeps each one task-sized.
 ROWS_PER_FILE = 1_000_000
@@ -32,15 +33,19 @@ def csv_sink(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by standard CSV files, each with a header.
 
     Null and NaN are written as ``NA``. So that the text ``NA`` can be told from them, it is
-    written with one more trailing space, which ``read_stored_csv`` takes off again.
+    written with one more trailing space, which ``read_stored_csv`` takes off again. The files are
+    written aside and then published, so a write that fails leaves the earlier ones readable.
     """
-    df.select(*(_as_written(field).alias(field.name) for field in df.schema)).write.options(
+    written = df.select(*(_as_written(field).alias(field.name) for field in df.schema))
+    writer = written.write.options(
         **_DIALECT,
         nullValue=MISSING,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path, mode="overwrite", lineSep="\n")
+    )
+    with publishing(df.sparkSession, path) as draft:
+        writer.csv(draft, lineSep="\n")
 
 
 def read_stored_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

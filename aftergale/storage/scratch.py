@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from aftergale.storage.filesystem import OwnFolder
-from aftergale.storage.parquet import store_parquet
+from aftergale.storage.parquet import create_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,7 +42,7 @@ def stage(df: DataFrame) -> DataFrame:
     read only the columns they need.
     """
     folder = OwnFolder(df.sparkSession, shared_folder(df.sparkSession), "stage")
-    stored = store_parquet(df, folder.path)
+    stored = create_parquet(df, folder.path)
     folder.remove_at_exit()
     return stored
 
@@ -52,7 +52,7 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, for a table that nothing reads after the ``with`` block."""
     folder = OwnFolder(df.sparkSession, shared_folder(df.sparkSession), "stage")
     try:
-        yield store_parquet(df, folder.path)
+        yield create_parquet(df, folder.path)
     finally:
         folder.remove()
 
