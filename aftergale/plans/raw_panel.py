@@ -1,7 +1,5 @@
 """From delivered death and wind files to the stored main panel, in one job."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from aftergale.plans.ingest import ingest_winds, vet_files
 from aftergale.sources import schemas
 from aftergale.sources.cells import from_text
 from aftergale.sources.csv_files import csv_statuses
-from aftergale.sources.rds import rds_ingest_whole
+from aftergale.sources.rds import rds_ingest_whole, spread_further, unreadable_columns
 from aftergale.study import CODE, NAME
 
 
@@ -24,14 +22,15 @@ def panel_from_files(
 ) -> DataFrame:
     """Store the cleaned deaths, the cleaned winds and their panel; ``study`` gives the lookups.
 
-    Every further column of the death files stays with its row in what is stored. The result has
-    fixed columns instead: ``provisional``, ``compiled``, and in ``further_columns`` the names of
-    all that a row fills. A source without one readable file raises ``InputError`` before any of
-    the three results is touched.
+    Every further column of the death files stays with its row in what is stored, a list as JSON;
+    one that has no value per row is reported. The result has fixed columns instead:
+    ``provisional``, ``compiled``, and in ``further_columns`` the names of all that a row fills. A
+    source without one readable file raises ``InputError`` before any result is touched.
     """
-    reserved = (*schemas.MERGED_PANEL.names, CODE)
-    (deaths, statuses), further = rds_ingest_whole(death_files, schemas.DEATH_FILE, reserved)
-    vet_files(statuses, "death", results)
+    decoded = rds_ingest_whole(death_files, schemas.DEATH_FILE)
+    vet_files(decoded.statuses, "death", results)
+    results.report("unreadable_death_columns", unreadable_columns(decoded.statuses))
+    deaths, further = spread_further(decoded, reserved=(*schemas.MERGED_PANEL.names, CODE))
     vet_files(csv_statuses(wind_files, schemas.WIND_FILE), "wind", results)
     winds = clean_exposure(ingest_winds(wind_files, results), study.boundaries, study.years)
 
@@ -46,15 +45,15 @@ def panel_from_files(
     return _with_fixed_columns(results.store_csv(merging.PANEL, panel), further)
 
 
-def _with_fixed_columns(panel: DataFrame, further: Mapping[str, str]) -> DataFrame:
-    texts = {name: exact_column(further[name]).cast("string") for name in sorted(further)}
-    no_text = F.lit(None).cast("string")
+def _with_fixed_columns(panel: DataFrame, further: dict[str, str]) -> DataFrame:
+    first_of_name = {name: exact_column(column) for column, name in reversed(further.items())}
     remarks = [
-        from_text(texts.get(field.name, no_text), field.dataType).alias(field.name)
-        for field in schemas.DEATH_FILE_REMARKS
+        from_text(first_of_name.get(name, F.lit(None)).cast("string"), kind).alias(name)
+        for name, kind in ((field.name, field.dataType) for field in schemas.DEATH_FILE_REMARKS)
     ]
-    filled = F.concat_ws(",", *(F.when(F.isnotnull(text), name) for name, text in texts.items()))
+    names = (F.when(F.isnotnull(exact_column(column)), name) for column, name in further.items())
+    filled = F.concat_ws(",", *names)
     listing = F.nullif(filled, F.lit("")).alias("further_columns")
-    fixed = [name for name in panel.columns if name not in further.values()]
+    fixed = [name for name in panel.columns if name not in further]
     names_at = fixed.index(NAME)
     return panel.select(*fixed[:names_at], *remarks, listing, *fixed[names_at:])

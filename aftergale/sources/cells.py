@@ -4,7 +4,7 @@ The decoders of binary formats do as little as possible in Python: they hand ove
 in which every cell is either text or a number, and Spark does the rest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -65,18 +65,19 @@ def from_number(number: Column, kind: DataType) -> Column:
     return (whole if isinstance(kind, IntegralType) else number).try_cast(kind)
 
 
-def unpack_chunks(chunks: DataFrame, schema: StructType) -> DataFrame:
+def unpack_chunks(chunks: DataFrame, schema: StructType, carried: Sequence[str] = ()) -> DataFrame:
     """One typed row per row of each chunk, after the columns that are not part of the chunk.
 
-    A row without a chunk stays, with a null ``row_position``.
+    A row without a chunk stays, with a null ``row_position``. Each ``carried`` column lists one
+    more value for every row of the chunk.
     """
-    kept = [name for name in chunks.columns if name not in CHUNK.names]
+    kept = [name for name in chunks.columns if name not in (*CHUNK.names, *carried)]
     lists = [
         F.col(part)[index].alias(f"{part}_{index}")
         for part in ("texts", "numbers")
         for index in range(len(schema))
     ]
-    cells = chunks.select(*kept, F.inline_outer(F.arrays_zip("row_position", *lists)))
+    cells = chunks.select(*kept, F.inline_outer(F.arrays_zip("row_position", *lists, *carried)))
     values = [
         F.coalesce(
             from_text(F.col(f"texts_{index}"), field.dataType),
@@ -84,4 +85,4 @@ def unpack_chunks(chunks: DataFrame, schema: StructType) -> DataFrame:
         ).alias(field.name.lower())
         for index, field in enumerate(schema)
     ]
-    return cells.select(*kept, "row_position", *values)
+    return cells.select(*kept, "row_position", *values, *carried)

@@ -1,7 +1,6 @@
 """Serialised R data frames, decoded on the executors, many files at a time."""
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -9,24 +8,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from aftergale.sources.cells import CHUNK, CHUNK_ROWS, unpack_chunks
 from aftergale.sources.files import DecodedFiles, Keep
+from aftergale.sources.rds_columns import FURTHER_CELLS, cells_by_row, further_columns
 from aftergale.sources.rds_format import RdsError, read_frame
 from aftergale.storage.scratch import stage
 
+# The column in which a record carries the cells that no schema names.
+FURTHER = "further"
+
+_FURTHER_COLUMN = pa.struct({"name": pa.string(), "occurrence": pa.int32(), "type": pa.string()})
 _STATUS = pa.schema(
     {
         "problem": pa.string(),
         "row_count": pa.int64(),
         "column_names": pa.list_(pa.string()),
-        "column_types": pa.list_(pa.string()),
+        "further_columns": pa.list_(_FURTHER_COLUMN),
     }
 )
 
-_TypedColumns = Sequence[tuple[str, str]]
-
 
 def rds_ingest(files: DataFrame, schema: StructType, keep: Keep = stage) -> DecodedFiles:
     """Decode each ``content`` once. The other columns of ``files`` pass through to both results.
@@ -34,39 +36,48 @@ def rds_ingest(files: DataFrame, schema: StructType, keep: Keep = stage) -> Deco
     The columns of ``schema`` are found by name; absent ones are null and others are ignored. A file
     that is not a complete data frame gives no records, and a status with the ``problem``.
     """
-    return _ingest(files, schema, (), keep)
+    return _split(unpack_chunks(_decode(files, schema.names), schema), files, keep)
 
 
 def rds_statuses(files: DataFrame, schema: StructType) -> DataFrame:
     """The statuses that ``rds_ingest`` would give: each file's size and columns, or its problem."""
-    return _decode(files, schema.names, (), parts_per_file=1).drop(*CHUNK.names)
+    return _decode(files, schema.names, parts_per_file=1).drop(*CHUNK.names)
+
+
+def rds_ingest_whole(files: DataFrame, schema: StructType, keep: Keep = stage) -> DecodedFiles:
+    """Like ``rds_ingest``, and in the same single pass, but no column is ignored.
+
+    Each record gets the map ``further`` from a name to the texts in all further columns of that
+    name. Each status lists these ``further_columns`` with their types, for ``spread_further``.
+    """
+    chunks = _decode(files, schema.names, whole=True)
+    return _split(unpack_chunks(chunks, schema, [FURTHER]), files, keep)
 
 
-def rds_ingest_whole(
-    files: DataFrame, schema: StructType, reserved: Collection[str] = ()
-) -> tuple[DecodedFiles, dict[str, str]]:
-    """Like ``rds_ingest``, but every further column of plain values is kept too, with its type.
+def spread_further(
+    decoded: DecodedFiles, reserved: Collection[str] = ()
+) -> tuple[DataFrame, dict[str, str]]:
+    """The records of ``rds_ingest_whole`` with a typed column for each further one of any file.
 
-    A first pass finds these columns. Where files disagree on a type, whole numbers give way to
-    doubles and all else to text. Also returned is each one's name in the records by its name in
-    the files; they differ where Spark would confuse it with another or a ``reserved`` column.
+    Where files disagree on a type, whole numbers give way to doubles and all else to text. Also
+    returned is each new column's name in the files. Its own differs from that where Spark would
+    confuse it with another or a ``reserved`` column.
     """
-    columns = F.inline(F.arrays_zip("column_names", "column_types"))
-    pairs = rds_statuses(files, schema).select(columns)
-    unknown = pairs.dropna().where(~F.col("column_names").isin(schema.names)).distinct()
-    typed = sorted(map(tuple, unknown.collect()))
-    records, statuses = _ingest(files, schema, typed, stage)
-
-    known = records.columns[: len(records.columns) - len(typed)]
-    variants = defaultdict(dict)
-    for (name, kind), decoded in zip(typed, records.columns[len(known) :], strict=True):
-        variants[name][kind] = F.col(decoded)
-    names = _distinct_names(variants, [*known, *reserved])
-    further = [
-        F.coalesce(*(kinds[kind].cast(_common_type(kinds)) for kind in kinds)).alias(names[name])
-        for name, kinds in variants.items()
+    found = decoded.statuses.select(F.inline("further_columns")).dropna()
+    columns = sorted(found.groupBy("name", "occurrence").agg(F.collect_set("type")).collect())
+    known = decoded.records.drop(FURTHER).columns
+    names = _distinct_names((column.name for column in columns), [*known, *reserved])
+    spread = [
+        F.get(F.col(FURTHER)[name], occurrence).try_cast(_common_type(kinds)).alias(own_name)
+        for own_name, (name, occurrence, kinds) in zip(names, columns, strict=True)
     ]
-    return DecodedFiles(records.select(*known, *further), statuses), names
+    return decoded.records.select(*known, *spread), names
+
+
+def unreadable_columns(statuses: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``column_name`` of each further column that has no value per row."""
+    columns = statuses.select("file_name", F.inline("further_columns"))
+    return columns.where(F.isnull("type")).select("file_name", F.col("name").alias("column_name"))
 
 
 def _common_type(kinds: Collection[str]) -> str:
@@ -75,53 +86,59 @@ def _common_type(kinds: Collection[str]) -> str:
     return "double" if set(kinds) == {"int", "double"} else "string"
 
 
-def _distinct_names(names: Collection[str], reserved: Collection[str]) -> dict[str, str]:
+def _distinct_names(names: Iterable[str], reserved: Collection[str]) -> dict[str, str]:
     """Spark ignores case, and the library's working columns start with an underscore."""
-    taken, chosen = {"", *map(str.lower, reserved)}, {}
+    taken, spellings = {"", *map(str.lower, reserved)}, {}
     for name in names:
-        chosen[name] = name
-        while chosen[name].lower() in taken or chosen[name].startswith("_"):
-            chosen[name] = f"further_{chosen[name]}"
-        taken.add(chosen[name].lower())
-    return chosen
+        chosen = name
+        while chosen.lower() in taken or chosen.startswith("_"):
+            chosen = f"further_{chosen}"
+        taken.add(chosen.lower())
+        spellings[chosen] = name
+    return spellings
 
 
-def _ingest(files: DataFrame, schema: StructType, typed: _TypedColumns, keep: Keep) -> DecodedFiles:
-    kinds = (DataType.fromDDL(kind) for _, kind in typed)
-    extra = [StructField(f"_typed_{number}", kind) for number, kind in enumerate(kinds)]
-    decoded = unpack_chunks(_decode(files, schema.names, typed), StructType([*schema, *extra]))
+def _split(decoded: DataFrame, files: DataFrame, keep: Keep) -> DecodedFiles:
     records, statuses = DecodedFiles.split(decoded, F.isnotnull("row_position"), keep)
     labels = files.drop("content").columns
     return DecodedFiles(records.drop(*_STATUS.names), statuses.select(*labels, *_STATUS.names))
 
 
 def _decode(
-    files: DataFrame, wanted: list[str], typed: _TypedColumns, parts_per_file: int | None = None
+    files: DataFrame, wanted: list[str], whole: bool = False, parts_per_file: int | None = None
 ) -> DataFrame:
     layout = pa.schema([*to_arrow_schema(files.drop("content").schema), *_STATUS, *CHUNK])
+    carried = pa.field(FURTHER, pa.list_(FURTHER_CELLS))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.drop_columns("content").to_pylist()
             for label, content in zip(labels, batch["content"], strict=True):
-                for part in islice(_file_parts(content.as_py(), wanted, typed), parts_per_file):
-                    yield pa.RecordBatch.from_pylist([label | part], layout)
+                parts = _file_parts(content.as_py(), wanted, whole)
+                for part, further in islice(parts, parts_per_file):
+                    row = pa.RecordBatch.from_pylist([label | part], layout)
+                    cells = pa.ListArray.from_arrays([0, len(further)], further)
+                    yield row.append_column(carried, cells) if whole else row
 
-    return files.mapInArrow(decode, from_arrow_schema(layout))
+    return files.mapInArrow(decode, from_arrow_schema(layout.append(carried) if whole else layout))
 
 
-def _file_parts(content: bytes, wanted: list[str], typed: _TypedColumns) -> Iterator[dict]:
-    """A file's status, followed by its rows in chunks."""
+def _file_parts(content: bytes, wanted: list[str], whole: bool) -> Iterator[tuple[dict, pa.Array]]:
+    """A file's status, followed by its rows in chunks, each with the further cells of its rows."""
+    no_cells = pa.array([], FURTHER_CELLS)
     try:
-        frame = read_frame(content, wanted, typed)
+        frame = read_frame(content, wanted)
     except RdsError as error:
-        yield {"problem": str(error)}
+        yield {"problem": str(error)}, no_cells
         return
-    yield {name: getattr(frame, name) for name in ("row_count", "column_names", "column_types")}
+    further = further_columns(frame, wanted) if whole else []
+    status = {"row_count": frame.row_count, "column_names": frame.column_names}
+    yield status | {"further_columns": [column[:3] for column in further]}, no_cells
     for start in range(0, frame.row_count, CHUNK_ROWS):
-        end = min(start + CHUNK_ROWS, frame.row_count)
-        yield {
-            "row_position": np.arange(start, end) + 1,
-            "texts": [column[start:end] for column in frame.texts],
-            "numbers": [column[start:end] for column in frame.numbers],
+        rows = slice(start, min(start + CHUNK_ROWS, frame.row_count))
+        chunk = {
+            "row_position": np.arange(rows.start, rows.stop) + 1,
+            "texts": [column[rows] for column in frame.texts],
+            "numbers": [column[rows] for column in frame.numbers],
         }
+        yield chunk, cells_by_row(further, rows)

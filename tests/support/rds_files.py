@@ -90,16 +90,27 @@ def wrapped(form: str, item: Item) -> Item:
     return _compact(form, lambda seen: _ints(2) + item(seen) + integers(0, 0)(seen))
 
 
+def null(_: list[str]) -> bytes:
+    return _ints(254)
+
+
+def listed(*items: Item, attributes: dict | None = None) -> Item:
+    return _vector(19, len(items), lambda seen: b"".join(item(seen) for item in items), attributes)
+
+
 def frame(row_count: int, row_names: Item | None = None, **columns: Item) -> Item:
+    return frame_of(row_count, [*columns.items()], row_names)
+
+
+def frame_of(row_count: int, columns: list[tuple], row_names: Item | None = None) -> Item:
+    """A data frame from pairs of a name and a column, in which a name may repeat."""
     numbered = integers(None, -row_count) if row_count else integers()
     attributes = {
-        "names": strings(*columns),
+        "names": strings(*(name for name, _ in columns)),
         "class": strings("tbl_df", "tbl", "data.frame"),
         "row.names": row_names or numbered,
     }
-    return _vector(
-        19, len(columns), lambda seen: b"".join(item(seen) for item in columns.values()), attributes
-    )
+    return listed(*(item for _, item in columns), attributes=attributes)
 
 
 def rds(item: Item, version: int = 3, compress: bool = True) -> bytes:
