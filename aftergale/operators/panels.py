@@ -1,6 +1,6 @@
 """The panels in which deaths meet exposure."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import strict
 from aftergale.functions.columns import flag
+from aftergale.functions.missing import nan_to_null
 from aftergale.operators.exposure import (
     KNOTS,
     Basis,
@@ -18,13 +19,22 @@ from aftergale.operators.exposure import (
     window_flag,
     window_label,
 )
-from aftergale.operators.joins import Loads, join_on_keys
+from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, lookup_join
 from aftergale.operators.lookups import panel_join
-from aftergale.operators.naming import Gazetteer, name_summary, named_totals, totals_by_unit
+from aftergale.operators.naming import (
+    Gazetteer,
+    clean_outcome,
+    code_totals,
+    name_summary,
+    named_totals,
+    totals_by_unit,
+)
 from aftergale.operators.tables import fill_missing, union_by_name
 from aftergale.operators.validation import usable_deaths
+from aftergale.storage.scratch import stage
 from aftergale.study import LAGS, STORM_KNOTS, STUDY_YEARS, UNIT, UNIT_MONTH, WINDOW_SPANS
 
+CODE_MONTH = ("adm2", "year", "month")
 SEX_CELL = (*UNIT_MONTH, "sex")
 RECENT = window_flag(1)
 PANEL_LAGS = (0, *LAGS)
@@ -42,6 +52,32 @@ def exposure_outcome_panel(
     return panel_join(outcome, windows, fill=0, loads=loads)
 
 
+def name_and_measure(
+    deaths: DataFrame,
+    gazetteer: Gazetteer,
+    measurements: DataFrame,
+    code_months: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
+    """Raw death rows with their names and their unit-month's ``measurements``, or zeros.
+
+    This is ``clean_outcome`` followed by ``panel_join``, but the rows are shuffled once at most. If
+    the names can't be broadcast, they meet the measurements first, in one lookup by code and month.
+    ``code_months`` gives the stored monthly ``code_totals`` of these rows, where a caller has them.
+    """
+    totals = code_months or (lambda: stage(code_totals(deaths, ("year", "month"))))
+    if fits_broadcast(gazetteer.names):
+        named = clean_outcome(deaths, gazetteer)
+        return panel_join(
+            named, measurements, fill=0, loads=lambda: name_summary(totals(), gazetteer)
+        )
+    counts = totals()
+    units = name_summary(counts.select(*CODE_MONTH), gazetteer)
+    lookup = stage(join_on_keys(units, measurements, UNIT_MONTH))
+    rows = deaths.withColumn("population", nan_to_null("population"))
+    joined = lookup_join(rows, lookup, CODE_MONTH, lambda: counts)
+    return fill_missing(joined, measurements.drop(*UNIT_MONTH).columns)
+
+
 def stratified_collapse(
     panel: DataFrame,
     keys: Sequence[str] = (*SEX_CELL, RECENT),

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from aftergale.operators.exposure import classify_winds, clean_exposure
 from aftergale.operators.naming import clean_outcome, code_totals, name_summary, named_totals
-from aftergale.operators.panels import unit_month_panel
+from aftergale.operators.panels import name_and_measure, unit_month_panel
 from aftergale.operators.temperature import monthly_covariate, unit_temperatures
 from aftergale.sources.csv_tables import csv_sink, read_stored_csv
 from aftergale.sources.tables import Tables
@@ -44,6 +44,12 @@ class Study(Tables):
         """Every death row with its unit's name, for jobs that need the rows one by one."""
         return clean_outcome(self.deaths, self.gazetteer, lambda: self.monthly_code_totals)
 
+    def measured_outcome(self, measurements: DataFrame) -> DataFrame:
+        """``outcome`` with each row's unit-month ``measurements``, for one shuffle at most."""
+        return name_and_measure(
+            self.deaths, self.gazetteer, measurements, lambda: self.monthly_code_totals
+        )
+
     @cached_property
     def monthly_code_totals(self) -> DataFrame:
         """Deaths and rows per code and month: one pass that finds the hot keys of every join."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aftergale.operators.exposure import Basis
+from aftergale.operators.exposure import Basis, exposure_windows, monthly_exposure
 from aftergale.operators.joins import Loads
 from aftergale.operators.lookups import panel_join
 from aftergale.operators.panels import (
@@ -32,7 +32,7 @@ def merge_cleaned(results: Results, loads: Loads | None = None) -> DataFrame:
 
 def merge_raw(study: Study, results: Results, basis: Basis = "rows") -> DataFrame:
     """Store the main panel on either lag basis, cleaning the input tables on the way."""
-    panel = exposure_outcome_panel(study.exposure(), study.outcome(), basis, study.outcome_loads)
+    panel = study.measured_outcome(exposure_windows(monthly_exposure(study.exposure()), basis))
     return results.store_csv(PANEL if basis == "rows" else CALENDAR_PANEL, panel)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftergale.operators import panels
 from aftergale.operators.exposure import monthly_exposure
-from aftergale.operators.lookups import panel_join
 from aftergale.operators.naming import named_totals
 from aftergale.plans import cleaning, merging
 from aftergale.plans.context import Results, Study, side_by_side
@@ -133,8 +132,9 @@ def same_month_exposure(
 ) -> DataFrame:
     """Give each death count the exposure, peak wind and storms of its own month, or zeros."""
     study = Study(spark, data_dir, years)
-    counts = study.outcome().select(*UNIT_MONTH, "deaths")
-    return panel_join(counts, monthly_exposure(study.exposure()), fill=0, loads=study.outcome_loads)
+    monthly = monthly_exposure(study.exposure())
+    measures = monthly.drop(*UNIT_MONTH).columns
+    return study.measured_outcome(monthly).select(*UNIT_MONTH, "deaths", *measures)
 
 
 SAME_MONTH_EXPOSURE_SQL = f"""{DERIVED_TABLES_SQL}

@@ -65,6 +65,13 @@ def test_records_are_read_once_for_hot_keys_and_once_to_join(count_passes, odd_d
     assert {name: passes[name] for name in expected} == expected
 
 
+@pytest.mark.parametrize("job", [panels.same_month_exposure, panels.calendar_exposure_panel])
+def test_death_rows_get_names_and_exposure_in_one_shuffle(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(Results, "store_csv", lambda results, name, panel: panel)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plan_of(job(spark, odd_dir)))
+    assert sum("deaths#" in columns for columns in shuffled) == 1
+
+
 def test_unnamed_rows_are_added_up_before_any_shuffle(spark, odd_dir):
     plan = plan_of(quality.unnamed_row_count(spark, odd_dir))
     assert re.search(r"death_counts.parquet\]\n.*\n\n\(\d+\) HashAggregate", plan)
