@@ -106,7 +106,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's largest broadcast in bytes; not positive if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A session setting such as ``10m``, in bytes."""
+    setting = spark.conf.get(key)
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 

@@ -21,7 +21,7 @@ from aftergale.sources.cells import TimeReader
 from aftergale.sources.csv_files import csv_ingest, csv_statuses
 from aftergale.sources.csv_tables import csv_scan
 from aftergale.sources.files import Keep, read_files, rejected_files, require_readable
-from aftergale.sources.geojson import geojson_ingest
+from aftergale.sources.geojson import geojson_ingest, geojson_read
 from aftergale.sources.rds import rds_ingest, rds_statuses
 from aftergale.sources.workbook import workbook_ingest
 from aftergale.sources.yearly import audit_years, refused_years, without_folders, yearly_files
@@ -121,7 +121,8 @@ def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STU
     if raw.register:
         tables["area_codes"] = stage(ingest_register(_files(spark, raw.register)))
     if raw.boundaries:
-        tables["boundaries"], statuses = geojson_ingest(_files(spark, raw.boundaries))
+        _require_files(spark, raw.boundaries)
+        tables["boundaries"], statuses = geojson_read(spark, raw.boundaries)
         vet_files(statuses, "boundary", results)
     if raw.temperature:
         readings = ingest_temperatures(yearly_files(spark, raw.temperature, years), results, years)
@@ -142,10 +143,13 @@ def import_sources(raw: RawSources, results: Results, years: Sequence[int] = STU
 
 
 def _files(spark: SparkSession, paths: str) -> DataFrame:
-    files = read_files(spark, paths)
-    if files.select("file_name").isEmpty():
+    _require_files(spark, paths)
+    return read_files(spark, paths)
+
+
+def _require_files(spark: SparkSession, paths: str) -> None:
+    if read_files(spark, paths).select("file_name").isEmpty():
         raise InputError(f"no files at {paths}, or only empty ones")
-    return files
 
 
 def _as_declared(name: str, df: DataFrame) -> DataFrame:

@@ -15,15 +15,18 @@ from aftergale.errors import InputError
 from aftergale.functions.columns import exact_column
 from aftergale.functions.dates import parse_timestamp
 from aftergale.functions.missing import nan_to_null
+from aftergale.sources.blocks import is_large_file
 from aftergale.sources.cells import from_text
 from aftergale.sources.csv_files import MISSING, guessed_type, unless_missing
+from aftergale.sources.csv_splits import split_records
 from aftergale.sources.files import Paths
 from aftergale.storage.publishing import publishing
 
-# Quoted fields may hold line breaks, so a file can't be split; this keeps each one task-sized.
+# Quoted fields may hold line breaks, which makes a file costly to split; this keeps it task-sized.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"'}
+_QUOTING = {"escape": '"'}
+_DIALECT = {"header": True, **_QUOTING}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 _INFINITE = r"\A[+-]?Inf(?:inity)?\z"
 _GUESSED_TYPES = {"double": DoubleType(), "timestamp": TimestampNTZType()}
@@ -60,11 +63,12 @@ def csv_scan(
     """Read CSV files from any tool: fields are trimmed, and empty or ``NA`` ones are null.
 
     The columns of ``schema`` are found by name, and values that don't fit their type are null.
-    Without a schema, types are guessed from all values; codes with leading zeros stay text. If no
-    field holds ``line_breaks``, saying so lets Spark split a large file over many tasks.
+    Without a schema, types are guessed from all values; codes with leading zeros stay text.
+
+    A file larger than ``spark.sql.files.maxPartitionBytes`` is read by many tasks. If no field
+    holds ``line_breaks``, saying so spares such a file the search for its record borders.
     """
-    reader = spark.read.options(**_READING).option("multiLine", line_breaks)
-    raw = reader.csv(paths if isinstance(paths, str) else list(paths))
+    raw = _raw_fields(spark, paths if isinstance(paths, str) else list(paths), line_breaks)
     texts = {
         name.strip("\ufeff \t"): unless_missing(F.btrim(exact_column(name), F.lit(" \t")))
         for name in raw.columns
@@ -78,6 +82,14 @@ def csv_scan(
     return raw.select(*(_typed(texts[field.name], field).alias(field.name) for field in schema))
 
 
+def _raw_fields(spark: SparkSession, paths: Paths, line_breaks: bool) -> DataFrame:
+    raw = spark.read.options(**_READING).option("multiLine", line_breaks).csv(paths)
+    large = spark.read.text(paths, lineSep="\n").where(is_large_file(spark))
+    if not line_breaks or large.isEmpty():
+        return raw
+    return raw.where(~is_large_file(spark)).union(split_records(large, raw.columns, _QUOTING))
+
+
 def _typed(text: Column, field: StructField) -> Column:
     value = from_text(text, field.dataType)
     if isinstance(field.dataType, DoubleType | FloatType):

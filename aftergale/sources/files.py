@@ -51,12 +51,14 @@ def _listing(spark: SparkSession, paths: Paths) -> DataFrame:
         raise InputError(f"no files at {paths}") from error
 
 
-def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_name`` and ``content`` of every file under some folders or patterns.
+def read_files(spark: SparkSession, paths: Paths, where: Column | None = None) -> DataFrame:
+    """``file_name`` and ``content`` of all files in some folders or patterns that pass ``where``.
 
     Files are spread over tasks but never split, so each must be under 2 GB.
     """
-    return _listing(spark, paths).select(F.col("path").alias("file_name"), "content")
+    listing = _listing(spark, paths)
+    chosen = listing if where is None else listing.where(where)
+    return chosen.select(F.col("path").alias("file_name"), "content")
 
 
 def newest_files(spark: SparkSession, paths: Paths, count: int) -> list[str]:

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftergale.functions.geometry import geometry_type, point_count
-from aftergale.sources.files import DecodedFiles, Keep
+from aftergale.operators.joins import lookup_join
+from aftergale.sources.blocks import BLOCK, earlier_blocks, is_large_file, total_before
+from aftergale.sources.files import DecodedFiles, Keep, Paths, read_files
+from aftergale.sources.json_splits import RESUMED, SEPARATOR, UNFINISHED, split_documents
 from aftergale.sources.schemas import BOUNDARY_PROPERTIES
 from aftergale.storage.scratch import stage
 
@@ -28,13 +31,69 @@ def geojson_ingest(
     files: DataFrame, properties: Mapping[str, str] = BOUNDARY_PROPERTIES, keep: Keep = stage
 ) -> DecodedFiles:
     """``geojson_scan`` and a status for each file, from parsing each file once."""
-    # A file's status takes the place of a feature before its first.
-    parts = _parse(files, properties).select(
-        "file_name", F.posexplode_outer(F.array_insert("features", 1, F.lit(None)))
+    return _with_statuses(_parse_whole(files, properties), properties, keep)
+
+
+def geojson_read(
+    spark: SparkSession,
+    paths: Paths,
+    properties: Mapping[str, str] = BOUNDARY_PROPERTIES,
+    keep: Keep = stage,
+) -> DecodedFiles:
+    """``geojson_ingest`` of the files under some folders or patterns, which may be of any size.
+
+    One larger than ``spark.sql.files.maxPartitionBytes`` is cut between its features and parsed by
+    many tasks, with the same result.
+    """
+    parts = _parse_whole(read_files(spark, paths, ~is_large_file(spark)), properties)
+    listed = paths if isinstance(paths, str) else list(paths)
+    pieces = spark.read.text(listed, lineSep=SEPARATOR, recursiveFileLookup=True)
+    large = pieces.where(is_large_file(spark))
+    if not large.isEmpty():
+        parts = parts.unionByName(_parse_in_parts(large, properties))
+    return _with_statuses(parts, properties, keep)
+
+
+def _parse_whole(files: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+    """Each file as a single part, which ``is_first`` and has no features ``before`` it."""
+    parsed = _parse(files, properties).select("file_name", "features")
+    return parsed.withColumns({"is_first": F.lit(True), "before": F.lit(0)})
+
+
+def _parse_in_parts(pieces: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+    """The ``features`` of each part of each file; of a damaged file, only a first part without."""
+    parts = stage(_parse(split_documents(pieces), properties))
+
+    def unfinished(member: str) -> Column:
+        return F.isnotnull(F.try_element_at(member, F.lit(-1))[UNFINISHED])
+
+    # Other top-level lists are cut too, so a part must learn which one it resumes.
+    ends_in_features = F.when(~unfinished(RESUMED), unfinished("features"))
+    resumes = F.last(ends_in_features, ignorenulls=True).over(earlier_blocks())
+    size, resumed_size = (
+        F.array_size(member) - unfinished(member).cast("int") for member in ("features", RESUMED)
+    )
+    whole_file = Window.partitionBy("file_name")
+    lists = F.count_if(F.isnotnull("features")).over(whole_file)
+    sized = parts.select(
+        *BLOCK,
+        F.coalesce(size, F.when(resumes, resumed_size), F.lit(0)).alias("size"),
+        (F.bool_and("complete").over(whole_file) & (lists == 1)).alias("readable"),
     )
+    places = stage(sized.withColumn("before", total_before(F.col("size"))))
+    features = F.slice(F.coalesce("features", RESUMED, F.array()), 1, F.col("size"))
+    return lookup_join(parts, places, BLOCK).select(
+        "file_name", F.when(F.col("readable"), features).alias("features"), "is_first", "before"
+    )
+
+
+def _with_statuses(parts: DataFrame, properties: Mapping[str, str], keep: Keep) -> DecodedFiles:
+    # A file's status takes the place of a feature before its first.
+    slots = parts.select("*", F.posexplode_outer(F.array_insert("features", 1, F.lit(None))))
+    filled = slots.where(F.col("is_first") | (F.col("pos") > 0))
     position = F.col("feature_position")
     problem = F.when(F.isnull(position), "it is not one JSON document with a list of features")
-    decoded = _described(parts.withColumn("pos", F.col("pos") - 1), properties)
+    decoded = _described(filled.withColumn("pos", F.col("before") + F.col("pos") - 1), properties)
     records, statuses = DecodedFiles.split(
         decoded.withColumn("problem", problem), position > 0, keep
     )
@@ -55,7 +114,7 @@ def _described(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:
 
 
 def _parse(files: DataFrame, properties: Mapping[str, str]) -> DataFrame:
-    """Each file's ``features`` with their geometry and the given properties, or null.
+    """Whether each ``content`` is ``complete``, and if so its ``features`` and resumed list.
 
     The parser accepts the beginning of a damaged document, so the content is wrapped in an object
     whose last member is only reached if all that comes before it is well formed.
@@ -63,10 +122,13 @@ def _parse(files: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     content = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
     wrapped = F.concat(F.lit('{"documents":['), content, F.lit('],"complete":true}'))
     wanted = ", ".join(f"`{name}`: string" for name in properties.values())
-    collection = f"struct<features: array<struct<properties: struct<{wanted}>, geometry: string>>>"
+    feature = f"struct<properties: struct<{wanted}>, geometry: string, {UNFINISHED}: boolean>"
+    collection = f"struct<features: array<{feature}>, {RESUMED}: array<{feature}>>"
     wrapper = F.from_json(wrapped, f"documents array<{collection}>, complete boolean", _STRICT_JSON)
+    labels = files.drop("content").columns
     # Unpacking through a generator keeps the optimiser from parsing once for each use below.
-    parsed = files.select("file_name", F.inline(F.array(wrapper)))
-    single = F.col("complete") & (F.size("documents") == 1)
-    features = F.when(single, F.col("documents")[0]["features"])
-    return parsed.select("file_name", features.alias("features"))
+    parsed = files.select(*labels, F.inline(F.array(wrapper)))
+    single = F.coalesce(F.col("complete") & (F.size("documents") == 1), F.lit(False))
+    document = F.when(single, F.col("documents")[0])
+    lists = (document[name].alias(name) for name in ("features", RESUMED))
+    return parsed.select(*labels, single.alias("complete"), *lists)
