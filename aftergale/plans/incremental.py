@@ -1,8 +1,8 @@
 """Stored tables that take in further deliveries without being rebuilt.
 
 Each delivery rewrites only the years and unit buckets that it can affect. It becomes visible in one
-step, together with the note that it has been applied. Offering all deliveries again therefore
-resumes with the first unfinished one.
+step, together with a receipt for its rows. Offering all deliveries again therefore resumes with the
+first unfinished one, merges the rows that have arrived since, and refuses any other change.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +19,7 @@ from aftergale.operators.temperature import SERIES, monthly_mean, of_files
 from aftergale.operators.validation import latest_reports
 from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.sources.tables import Tables
+from aftergale.storage.deliveries import new_records
 from aftergale.storage.scratch import stage
 from aftergale.storage.versioned import Change, VersionedTable
 from aftergale.study import UNIT, UNIT_MONTH
@@ -50,10 +51,10 @@ def upsert_death_reports(results: Results, deliveries: Mapping[str, DataFrame])
     path = results.path("current_death_counts")
     table = VersionedTable(results.spark, path, _CURRENT_DEATHS, unit="adm2")
     for name, reports in deliveries.items():
-        if not table.has_applied(Change(name)):
-            touched = table.partitions_touched_by(reports)
-            winners = latest_reports(union_by_name(table.read(touched), reports))
-            table.replace(winners, touched, Change(name))
+        if new := new_records(table, name, reports):
+            touched = table.partitions_touched_by(*new.tables)
+            winners = latest_reports(union_by_name(table.read(touched), *new.tables))
+            table.replace(winners, touched, new.change)
     return table.read()
 
 
@@ -87,7 +88,7 @@ class RefreshedSexPanel:
         )
 
     def merge_input(self) -> None:
-        """Merge the study's own records, in the order of their arrival, unless that is done."""
+        """Merge those of the study's own records that are not merged yet, in order of arrival."""
         winds = deliveries_around(self._study.winds, self._cut_off)
         for name, deaths in deliveries_around(self._study.deaths, self._cut_off).items():
             self.merge(name, deaths, winds[name])
@@ -97,19 +98,21 @@ class RefreshedSexPanel:
         return sex_panel_from_sums(self._cells.read())
 
     def merge(self, name: str, deaths: DataFrame, winds: DataFrame) -> None:
-        """Add a delivery of raw death reports and wind records, unless it has been added before.
+        """Add what the panel still lacks of a delivery of raw death reports and wind records.
 
         The exposure history is updated first. That step can safely be repeated, and readers of the
         panel see nothing of it until the cells are published too.
         """
-        if self._cells.has_applied(Change(name)):
+        new = new_records(self._cells, name, deaths, winds)
+        if not new:
             return
+        deaths, winds = new.tables
         months, sums = side_by_side(
             deaths.sparkSession,
             lambda: self._record_months(winds),
             lambda: stage(sex_sums(deaths, self._study.gazetteer)),
         )
-        self._merge_cells(months, sums, Change(name))
+        self._merge_cells(months, sums, new.change)
 
     def _record_months(self, winds: DataFrame) -> DataFrame:
         """Add the unit-months of new wind records to the history, and return them."""

@@ -42,6 +42,8 @@ class Change(NamedTuple):
 
     source: str
     number: int = 0
+    # What the source has given so far, in its own terms. It is published along with the change.
+    receipts: Sequence[dict] = ()
 
 
 @dataclass
@@ -51,6 +53,7 @@ class _Manifest:
     applied: dict[str, int] = field(default_factory=dict)
     buckets: int = 1
     definition: dict[str, str] = field(default_factory=dict)
+    receipts: dict[str, Sequence[dict]] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -119,6 +122,13 @@ class VersionedTable:
         """Whether the published version already contains a change."""
         return self._manifest().applied.get(change.source, -1) >= change.number
 
+    def last_change(self, source: str) -> Change | None:
+        """The latest change from a source that the published version contains."""
+        stored = self._manifest()
+        if source not in stored.applied:
+            return None
+        return Change(source, stored.applied[source], stored.receipts.get(source, ()))
+
     def replace(
         self, rows: DataFrame, partitions: Collection[int] = (), change: Change | None = None
     ) -> None:
@@ -163,8 +173,9 @@ class VersionedTable:
             if name.startswith(f"{_PARTITION}=")
         }
         applied = previous.applied | ({change.source: change.number} if change else {})
+        receipts = previous.receipts | ({change.source: change.receipts} if change else {})
         current = _Manifest(
-            previous.version + 1, kept | written, applied, self._buckets, self._definition
+            previous.version + 1, kept | written, applied, self._buckets, self._definition, receipts
         )
         filesystem.publish_text(
             self.spark, self._manifest_path(current.version), json.dumps(asdict(current))

@@ -17,7 +17,7 @@ from aftergale.queries import updates
 from aftergale.sources.schemas import DEATH_COUNTS, STORM_WINDS, TABLES
 from aftergale.sources.tables import Tables
 from aftergale.storage import filesystem, versioned
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, sql_form
 from tests.support.faults import crashing
 from tests.support.inputs import deliver, listing, report, wind, write_tables
 
@@ -40,8 +40,24 @@ def test_death_deliveries_resume_with_the_first_unfinished_one(table, results):
     with crashing(filesystem, "publish_text", when=lambda *call: "correction" in call[-1]):
         current({"first": first, "correction": correction})
     assert_rows(current({}), [(5, datetime(2010, 3, 1))])
-    resumed = current({"first": delivery(99, "2030-01-01"), "correction": correction})
+    with pytest.raises(InputError, match="'first' has changed"):
+        current({"first": delivery(99, "2030-01-01"), "correction": correction})
+    resumed = current({"first": first, "correction": correction})
     assert_rows(resumed, [(None, datetime(2011, 1, 1))])
+    assert len([*Path(results.folder).rglob("_versions/*.json")]) == 2
+
+
+@pytest.mark.parametrize("job", [updates.death_reports_upsert, updates.panel_late_refresh])
+def test_a_rerun_takes_in_later_rows_and_refuses_backdated_ones(spark, tmp_path, results, job):
+    reports = [report("PH1", 2012, 7, 4, received="2023-05-01")]
+    folder = write_tables(tmp_path / "input", death_counts=reports)
+    job(spark, folder, results.folder)
+    later = [report("PH1", 2012, month, 9, received="2025-01-01") for month in (7, 8)]
+    deliver(folder, "death_counts", later)
+    assert_matches_sql(job(spark, folder, results.folder), sql_form(job), folder)
+    deliver(folder, "death_counts", [report("PH1", 2012, 9, 1, received="2024-01-01")])
+    with pytest.raises(InputError, match="'after 2022' has changed"):
+        job(spark, folder, results.folder)
 
 
 @pytest.fixture
@@ -77,11 +93,12 @@ def test_late_deliveries_change_sums_and_later_flags(merge):
 
 
 def test_a_half_merged_delivery_is_hidden_and_then_finished(merge):
-    merge("first", [report("PH1", 2012, 7, 4)])
+    first = [report("PH1", 2012, 7, 4)]
+    merge("first", first)
     late = [report("PH1", 2012, 7, 1)], [wind("T", "A", "2012-07-01", 40.0)]
     with crashing(filesystem, "publish_text", when=lambda _, path, text: "cells" in path):
         merge("late", *late)
-    assert_rows(merge("first"), [("Alder", 2012, 7, 0, 4, 1000.0)])
+    assert_rows(merge("first", first), [("Alder", 2012, 7, 0, 4, 1000.0)])
     assert_rows(merge("late", *late), [("Alder", 2012, 7, 1, 5, 1000.0)])
 
 
