@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,8 +17,8 @@ from aftergale.storage.scratch import stage
 
 # Gaps that differ by no more than this many degrees tie.
 TIE_DEGREES = 1e-9
-# A shape that finds no other within its reach tries again with this many times the reach.
-REACH_GROWTH = 8
+# An island looks for some other shape in grids whose cells grow by this factor.
+CELL_GROWTH = 4
 
 # A shape's box, one of its points and its outline.
 _SHAPE = pa.schema(
@@ -37,27 +37,53 @@ def boundary_neighbours(boundaries: DataFrame) -> DataFrame:
 
     These are all shapes that it touches or overlaps, or for an island the nearest, however far.
     Coordinates count as plane ones, and a geometry that is no valid polygon takes no part. Every
-    shape first looks at the boxes that meet its own; only islands go on with a longer reach.
+    shape first looks at the boxes that meet its own. Only islands go on, each as far as some shape
+    close to it, so that the work follows the local density and not the extent of the map.
     """
     polygons = boundaries.select("shape_id", "geometry").dropna()
     shapes = stage(polygons.mapInArrow(_read_shapes, from_arrow_schema(_SHAPE)))
-    extent = F.greatest(*(F.max(high) - F.min(low) for low, high in _AXES))
-    count, width = shapes.agg(F.count_distinct("shape_id"), extent).first()
+    if shapes.select("shape_id").distinct().limit(2).count() < 2:
+        return literal_table(boundaries.sparkSession, [], _LINKS)
+    boxes = shapes.drop("outline").withColumn("reach", F.lit(0.0))
 
-    links = literal_table(boundaries.sparkSession, [], _LINKS)
-    boxes = searching = shapes.drop("outline").withColumn("reach", F.lit(0.0))
-    while count > 1 and not searching.isEmpty():
+    def nearest_within_reach(searching: DataFrame) -> DataFrame:
         gaps = stage(_measure(_within_reach(searching, boxes), shapes))
         smallest = gaps.groupBy("shape_id").agg(F.min("gap_degrees").alias("smallest"))
-        searched = stage(searching.join(smallest, "shape_id", "left"))
-        certain = F.coalesce(F.col("smallest") <= F.col("reach") + TIE_DEGREES, F.lit(False))
-        nearest = gaps.join(searched.where(certain), "shape_id")
         tied = F.col("gap_degrees") <= F.col("smallest") + TIE_DEGREES
-        links = links.union(nearest.where(tied).select(links.columns))
-        wider = F.greatest(F.col("reach") * REACH_GROWTH, F.lit(width / math.sqrt(count)))
-        searching = searched.where(~certain).withColumn("reach", F.coalesce("smallest", wider))
-        searching = searching.drop("smallest")
-    return links
+        return gaps.join(smallest, "shape_id").where(tied)
+
+    links = nearest_within_reach(boxes).where(F.col("smallest") <= TIE_DEGREES)
+    islands = stage(boxes.join(links, "shape_id", "left_anti"))
+    if not islands.isEmpty():
+        links = links.union(nearest_within_reach(stage(_with_local_reach(islands, boxes))))
+    return links.drop("smallest")
+
+
+def _with_local_reach(islands: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Set each island's ``reach`` to its distance from a point of some other shape close by.
+
+    In grids of every size, an aggregate leaves two shapes to stand for each cell, and an island
+    asks the four cells around its nearest corner. The coarsest four hold the whole map.
+    """
+    size = F.greatest(*(F.col(high) - F.col(low) for low, high in _AXES))
+    extent = F.greatest(*(F.max(high) - F.min(low) for low, high in _AXES))
+    lengths = (max(length, TIE_DEGREES) for length in boxes.agg(F.min(size), extent * 2).first())
+    finest, coarsest = (math.ceil(math.log(length, CELL_GROWTH)) for length in lengths)
+    cell, keys = F.pow(CELL_GROWTH, F.col("level")), ["level", "cell_x", "cell_y"]
+
+    def in_cells(df: DataFrame, shifts: list[float]) -> DataFrame:
+        df = df.withColumn("level", each_from(finest, coarsest + 1))
+        for axis in "xy":
+            cells = (F.floor(F.col(axis) / cell + shift) for shift in shifts)
+            df = df.withColumn(f"cell_{axis}", F.explode(F.array(*cells)))
+        return df
+
+    point = F.struct("shape_id", "x", "y")
+    two = F.array(F.min(point), F.max(point)).alias("points")
+    asked = in_cells(islands, [-0.5, 0.5]).join(in_cells(boxes, [0]).groupBy(*keys).agg(two), keys)
+    others = asked.withColumn("other", F.explode("points")).where("other.shape_id != shape_id")
+    apart = F.hypot(F.col("x") - F.col("other.x"), F.col("y") - F.col("other.y"))
+    return others.groupBy(*islands.drop("reach").columns).agg(F.min(apart).alias("reach"))
 
 
 def _read_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,16 +106,21 @@ def _within_reach(searching: DataFrame, boxes: DataFrame) -> DataFrame:
             for low, high in _AXES
         )
     )
-    # No shape can be nearest if its box lies further off than a point of some other shape.
-    some_point = F.min(F.hypot(own["x"] - other["x"], own["y"] - other["y"]))
-    return (
+    reached = (own["shape_id"] != other["shape_id"]) & (apart <= own["reach"] + 2 * TIE_DEGREES)
+    pairs = stage(
         _sharing_a_cell(searching, boxes)
-        .where((own["shape_id"] != other["shape_id"]) & (apart <= own["reach"] + 2 * TIE_DEGREES))
-        .withColumn("at_most", some_point.over(Window.partitionBy(own["shape_id"])))
-        .where(apart <= F.col("at_most") + 2 * TIE_DEGREES)
-        .select(own["shape_id"].alias("shape_id"), other["shape_id"].alias("neighbour_id"))
-        .distinct()
+        .where(reached)
+        .select(
+            own["shape_id"].alias("shape_id"),
+            other["shape_id"].alias("neighbour_id"),
+            apart.alias("at_least"),
+            F.hypot(own["x"] - other["x"], own["y"] - other["y"]).alias("at_most"),
+        )
     )
+    # No shape can be nearest if its box lies further off than a point of some other shape.
+    bounds = pairs.groupBy("shape_id").agg(F.min("at_most").alias("bound"))
+    hopeful = F.col("at_least") <= F.col("bound") + 2 * TIE_DEGREES
+    return pairs.join(bounds, "shape_id").where(hopeful).select(pairs.columns[:2]).distinct()
 
 
 def _sharing_a_cell(searching: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import json
 from itertools import permutations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from aftergale.functions.outlines import gap_between, outline_of
+from aftergale.operators import adjacency
 from aftergale.operators.adjacency import boundary_neighbours
 from aftergale.queries import maps
 from tests.support.compare import assert_rows, rows_of
@@ -71,6 +73,21 @@ def test_islands_ties_twins_and_invalid_shapes(spark, table):
     assert boundary_neighbours(table(SHAPES)).isEmpty()
 
 
+def test_one_far_shape_does_not_pair_up_the_islands(table):
+    draw = np.random.default_rng(0)
+    corners = np.argwhere(np.ones((30, 30))) / 10 + draw.uniform(0, 0.05, (900, 2)) + [120, 10]
+    corners = np.vstack([corners, [0, 0]])
+    shapes = [(str(n), polygon(box(x, y, x + 0.01, y + 0.01))) for n, (x, y) in enumerate(corners)]
+    with patch.object(adjacency, "_sharing_a_cell", wraps=adjacency._sharing_a_cell) as pairing:
+        links = boundary_neighbours(table(SHAPES, *shapes))
+    pairs = sum(adjacency._sharing_a_cell(*call.args).count() for call in pairing.call_args_list)
+    assert pairs < 50 * len(shapes)
+    gaps = np.linalg.norm((abs(corners[:, None] - corners) - 0.01).clip(min=0), axis=2)
+    np.fill_diagonal(gaps, np.inf)
+    nearest = [(str(n), str(row.argmin()), float(row.min())) for n, row in enumerate(gaps)]
+    assert_rows(links, nearest)
+
+
 def test_the_grid_loses_no_neighbour(spark, medium_dir):
     shapes = rows_of(pq.read_table(f"{medium_dir}/boundaries.parquet").drop_columns("shape_name"))
     outlines = {name: outline for name, text in shapes if (outline := outline_of(text)) is not None}
