@@ -21,6 +21,11 @@ def is_missing(field: StructField) -> Column:
     return F.isnull(column)
 
 
+def is_finite(number: ColumnOrName) -> Column:
+    """Whether a number is neither infinite nor NaN."""
+    return F.abs(number) < float("inf")
+
+
 def is_finite_positive(number: ColumnOrName) -> Column:
     """Whether a number can serve as a population: above 0, and neither infinite nor NaN."""
     number = as_column(number)

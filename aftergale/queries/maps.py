@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftergale.operators import adjacency, maps
+from aftergale.operators import adjacency, maps, spatial
 from aftergale.operators.lookups import boundary_join
 from aftergale.operators.naming import named_totals
+from aftergale.operators.temperature import monthly_covariate
 from aftergale.plans import figures
 from aftergale.plans.context import Results, Study
 from aftergale.queries.shared_sql import DERIVED_TABLES_SQL, YEARLY_SUMS_SQL
@@ -128,3 +129,69 @@ FROM boundaries LEFT JOIN (SELECT DISTINCT adm2_merge_key, adm2 FROM outcome)
 def boundary_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every boundary to those that it touches, and every island to the nearest."""
     return adjacency.boundary_neighbours(Study(spark, data_dir).boundaries)
+
+
+def death_rate_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each year's clusters of neighbouring units with unusually high or low death rates."""
+    study = Study(spark, data_dir)
+    totals = named_totals(study.deaths, study.gazetteer, maps.rate_periods())
+    rates = maps.rate_map_table(study.boundaries, totals).drop("fill_value", "geometry")
+    scored = spatial.hotspots(rates, adjacency.boundary_neighbours(study.boundaries), "cdr_1000")
+    return scored.withColumnRenamed("neighbourhood_mean", "neighbourhood_rate")
+
+
+# SQL can't measure polygons, so this and the next form read the neighbours from a table ``links``.
+HOTSPOTS_FROM_LINKS_SQL = f"""
+WITH rates AS (
+    SELECT shape_id, shape_name, year, cdr_1000, count(*) OVER yearly AS n,
+        avg(cdr_1000) OVER yearly AS m, stddev_pop(cdr_1000) OVER yearly AS s
+    FROM ({CRUDE_RATE_MAP_SQL}) WHERE year IS NOT NULL AND isfinite(cdr_1000)
+    WINDOW yearly AS (PARTITION BY year)
+), members AS (
+    SELECT shape_id, neighbour_id FROM links UNION SELECT shape_id, shape_id FROM rates
+), neighbourhoods AS (
+    SELECT members.shape_id, year, count(*) AS k, avg(cdr_1000) AS neighbourhood_rate
+    FROM members JOIN rates ON rates.shape_id = neighbour_id GROUP BY ALL
+)
+SELECT shape_id, shape_name, year, cdr_1000, k AS neighbourhood_size, neighbourhood_rate,
+    CASE WHEN k NOT IN (1, n) AND s >= 1e-6
+        THEN (neighbourhood_rate - m) / s * sqrt(k * (n - 1) / (n - k)) END AS hotspot_score,
+    CASE WHEN hotspot_score >= 1.96 THEN 'hot' WHEN hotspot_score <= -1.96 THEN 'cold'
+         WHEN hotspot_score IS NOT NULL THEN 'neither' END AS status
+FROM rates JOIN neighbourhoods USING (shape_id, year)
+"""
+
+
+def temperature_gap_fill(
+    spark: SparkSession, data_dir: str, years: range = STUDY_YEARS
+) -> DataFrame:
+    """Give each boundary a temperature for every month, from its nearest neighbours if need be."""
+    study = Study(spark, data_dir, years)
+    monthly = monthly_covariate(study.daily_temperature, years)
+    links = adjacency.boundary_neighbours(study.boundaries)
+    return spatial.fill_temperature_gaps(study.boundaries, monthly, links, years)
+
+
+GAP_FILL_FROM_LINKS_SQL = f"""
+WITH RECURSIVE steps AS (
+    SELECT shape_id AS here, neighbour_id AS there FROM links
+    UNION SELECT neighbour_id, shape_id FROM links
+), walks AS (
+    SELECT shape_id, shape_id AS donor, 0 AS hops FROM boundaries
+    UNION SELECT shape_id, there, hops + 1 FROM walks JOIN steps ON here = donor
+    WHERE hops < (SELECT count(*) FROM boundaries)
+), own AS (
+    SELECT shape_id AS donor, year, month, avg(mean_temp_c) AS own_temp_c
+    FROM ({DERIVED_TABLES_SQL} FROM named_file_months)
+    JOIN boundaries ON shape_name = adm2_merge_key WHERE isfinite(mean_temp_c) GROUP BY ALL
+), nearest AS (
+    FROM (SELECT shape_id, donor, min(hops) AS hops FROM walks GROUP BY ALL) JOIN own USING (donor)
+    QUALIFY hops = min(hops) OVER (PARTITION BY shape_id, year, month)
+), grid AS (
+    SELECT shape_id, shape_name, (n // 12)::INT AS year, (n % 12 + 1)::INT AS month
+    FROM (SELECT shape_id, shape_name, unnest(range(2006 * 12, 2023 * 12)) AS n FROM boundaries)
+)
+SELECT shape_id, shape_name, year, month,
+    avg(own_temp_c) AS mean_temp_c, min(hops) AS hops, count(donor) AS donor_count
+FROM grid LEFT JOIN nearest USING (shape_id, year, month) GROUP BY ALL
+"""

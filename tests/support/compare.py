@@ -48,9 +48,11 @@ def sql_form(query) -> str | None:
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over a folder of input tables."""
+def run_sql(sql: str, folder: str, **further: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over a folder of input tables and any ``further`` ones."""
     with duckdb.connect() as connection:
+        for name, table in further.items():
+            connection.register(name, table)
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
@@ -59,9 +61,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool = False) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, folder: str, ordered: bool = False, **further: pa.Table
+) -> None:
     """A result has the column names, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual, expected = result.toArrow(), run_sql(sql, folder, **further)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(actual, expected, ordered)
 
