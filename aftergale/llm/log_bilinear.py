@@ -10,8 +10,10 @@ Scores are offsets to the symbols' unigram log-probabilities, which are also the
 network is thus a unigram model, and the noise probabilities cancel out of the training objective.
 """
 
+import operator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 from typing import Self
 
@@ -21,12 +23,15 @@ from aftergale.llm import arrays
 
 # This many tokens of one class share their noise symbols.
 GROUP_TOKENS = 32
-SCORED_AT_ONCE = 1 << 15
+# Tokens sorted into their classes at a time, and tokens whose class factors fit the CPU's cache.
+SCORED_AT_ONCE, NORMALISED_AT_ONCE = 1 << 16, 1 << 10
 
 _REAL = np.float32
 _FIRST_SCALE = 0.1
 # AdaGrad starts from this sum of squared gradients, which damps a rare symbol's first steps.
 _FIRST_SQUARES = 0.1
+# A smaller sum of products may have lost terms to underflow.
+_FAINTEST = 1e-30
 
 
 @dataclass(frozen=True)
@@ -73,13 +78,13 @@ class Network:
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The normalised natural log-probability of every token of consecutive texts."""
         padded, places = self._padded(symbols, lengths)
-        results = np.empty(len(symbols))
+        results = -self._class_normalisers(padded, places)
         for start in range(0, len(symbols), SCORED_AT_ONCE):
             classes = self._class_of[symbols[start : start + SCORED_AT_ONCE]]
             order = np.argsort(classes, kind="stable")
             for first, end in pairwise(arrays.run_bounds(classes[order])):
                 tokens = start + order[first:end]
-                results[tokens] = self._score_class(padded, places[tokens], classes[order[first]])
+                results[tokens] += self._score_class(padded, places[tokens], classes[order[first]])
         return results
 
     def trained(self, symbols: np.ndarray, lengths: np.ndarray, draw: np.random.Generator) -> Self:
@@ -87,9 +92,10 @@ class Network:
         network = replace(self, weights=self.weights.copy(), squares=self.squares.copy())
         padded, places = self._padded(symbols, lengths)
         groups, classes = _groups_by_class(places, self._class_of[symbols], draw)
+        shared_rows = self._class_and_noise(classes, draw)
         sizes = np.full(len(groups), GROUP_TOKENS)
         for batch in arrays.portions(sizes, self.architecture.batch_tokens):
-            network._learn(padded, groups[batch], classes[batch], draw)
+            network._learn(padded, groups[batch], shared_rows[batch])
         return network
 
     @cached_property
@@ -120,6 +126,27 @@ class Network:
     def _positions(self) -> slice:
         return slice(-self.architecture.context * self.architecture.dimensions, None)
 
+    @property
+    def _class_vectors(self) -> np.ndarray:
+        return self.weights[len(self.unigram) :][: len(self._class_unigram)]
+
+    @cached_property
+    def _terms(self) -> np.ndarray:
+        """What each symbol adds to a prediction from each position before it."""
+        inputs = self.weights[len(self.unigram) + self.architecture.classes : self._positions.start]
+        width = self.architecture.dimensions
+        terms = inputs @ self.weights[self._positions].reshape(-1, width, width)
+        terms[0, :, -1] += _FIRST_SCALE
+        return terms
+
+    @cached_property
+    def _class_factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's factor on the odds of every class, over its largest, and the log of that."""
+        scores = self._terms @ self._class_vectors.T
+        scores[0] += np.log(self._class_unigram)
+        peaks = scores.max(axis=2)
+        return np.exp(scores - peaks[..., None]), peaks
+
     def _padded(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols with a context's worth of start marks before each text, and their places."""
         context = self.architecture.context
@@ -136,33 +163,49 @@ class Network:
         """
         before = padded.take(places[:, None] - np.arange(1, self.architecture.context + 1))
         rows = before + (len(self.unigram) + self.architecture.classes)
-        inputs = self.weights.take(rows, axis=0).reshape(len(places), -1)
+        inputs = _rows_of(self.weights, rows).reshape(len(places), -1)
         predictions = inputs @ self.weights[self._positions]
         predictions[:, -1] += _FIRST_SCALE
         return rows, inputs, predictions
 
+    def _class_normalisers(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The log of the summed odds of all classes at each place.
+
+        Scores add up over positions, so odds are products of tabulated factors, and no token needs
+        exponentials of its own unless its product is too faint.
+        """
+        factors, peaks = self._class_factors
+        totals = np.empty(len(places))
+        ones = np.ones(factors.shape[2], _REAL)
+        for start in range(0, len(places), NORMALISED_AT_ONCE):
+            some = slice(start, start + NORMALISED_AT_ONCE)
+            totals[some] = reduce(operator.imul, _by_context(factors, padded, places[some])) @ ones
+        logs = np.log(totals.clip(_FAINTEST)) + sum(_by_context(peaks, padded, places))
+        faint = totals < _FAINTEST
+        predictions = sum(_by_context(self._terms, padded, places[faint]))
+        scores = predictions @ self._class_vectors.T + np.log(self._class_unigram)
+        logs[faint] = np.logaddexp.reduce(scores, axis=1)
+        return logs
+
     def _score_class(self, padded: np.ndarray, places: np.ndarray, number: int) -> np.ndarray:
-        predictions = self._predict(padded, places)[2]
+        """The log-odds of a class plus each of its tokens' log-probability within it."""
+        predictions = reduce(operator.iadd, _by_context(self._terms, padded, places))
         first, end = self._class_bounds[number : number + 2]
-        class_vectors = self.weights[len(self.unigram) :][: len(self._class_unigram)]
         members = self.weights[first:end], self.unigram[first:end], padded[places] - first
-        of_class = _log_softmax(predictions, class_vectors, self._class_unigram, number)
-        return of_class + _log_softmax(predictions, *members)
+        of_class = predictions @ self._class_vectors[number] + np.log(self._class_unigram[number])
+        return of_class + _log_softmax(predictions, *members) if end - first > 1 else of_class
 
-    def _learn(
-        self, padded: np.ndarray, groups: np.ndarray, classes: np.ndarray, draw: np.random.Generator
-    ) -> None:
+    def _learn(self, padded: np.ndarray, groups: np.ndarray, shared_rows: np.ndarray) -> None:
         """One step: tell each true class from drawn ones, and each true symbol from its class's."""
         rows, inputs, flat = self._predict(padded, groups.ravel())
         predictions, counts = flat.reshape(*groups.shape, -1), (groups > 0).astype(_REAL)
         odds = _REAL(np.log(self.architecture.noise_draws))
 
         symbols = np.minimum(padded[groups], len(self.unigram) - 1)
-        own = self.weights.take(symbols, axis=0)
+        own = _rows_of(self.weights, symbols)
         own_error = (1 - _sigmoid(np.einsum("gtd,gtd->gt", predictions, own) - odds)) * counts
 
-        shared_rows = self._class_and_noise(classes, draw)
-        shared = self.weights.take(shared_rows, axis=0)
+        shared = _rows_of(self.weights, shared_rows)
         errors = -_sigmoid(shared @ predictions.mT - odds)
         errors[:, 0] += 1
         errors *= counts[:, None]
@@ -191,7 +234,18 @@ class Network:
         gradients *= (self.architecture.learning_rate / np.sqrt(self.squares.take(rows)))[:, None]
         # Scattering takes most of the time, and two weights go as fast as one complex number.
         weights, moves = (part.view(np.complex64).ravel() for part in (self.weights, gradients))
-        np.add.at(weights, self._weight_pairs.take(rows, axis=0).ravel(), moves)
+        np.add.at(weights, _rows_of(self._weight_pairs, rows).ravel(), moves)
+
+
+def _rows_of(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows that are known to exist, so that checking their bounds can be spared."""
+    return table.take(rows, axis=0, mode="clip")
+
+
+def _by_context(tables: np.ndarray, padded: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
+    """From each position's table, the entries of the symbols that far before the places."""
+    for distance, table in enumerate(tables, start=1):
+        yield _rows_of(table, padded.take(places - distance))
 
 
 def _groups_by_class(
@@ -215,14 +269,13 @@ def _groups_by_class(
 
 
 def _log_softmax(
-    predictions: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray | int
+    predictions: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
     """The log-probability of the chosen one of all ``vectors``, for each prediction."""
     scores = vectors @ predictions.T
-    scores += np.log(priors).astype(_REAL)[:, None]
     scores -= scores.max(axis=0)
     own = scores[chosen, np.arange(len(predictions))]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+    return own + np.log(priors[chosen] / (priors.astype(_REAL) @ np.exp(scores, out=scores)))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

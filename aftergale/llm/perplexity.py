@@ -126,7 +126,7 @@ def _texts_of(documents: DataFrame) -> DataFrame:
 
 def _in_shards(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
     """The ``symbols`` of each text, with its ``shard`` and a ``key`` that orders it there."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.modelled_only())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

@@ -1,7 +1,7 @@
 """The exact count of every word of a corpus, and the bounded part of it that tasks are given."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
@@ -22,7 +22,7 @@ SIGNATURES, SIGNATURE_BYTES = 2048, 2
 # A longer word is never listed, which bounds the size of the list.
 LONGEST_LISTED_BYTES = 64
 # A task adds up the counts of this many chunks of text before it hands them to Spark.
-CHUNKS_PER_TALLY = 4
+CHUNKS_PER_TALLY = 12
 
 
 def lowered_words(texts: pa.Array) -> Words:
@@ -121,12 +121,17 @@ class Vocabulary:
     def tokens(self, texts: pa.Array) -> Tokens:
         """Turn texts into symbols."""
         words = lowered_words(texts)
-        listed_at = pc.index_in(words.vocabulary, self.listed).fill_null(-1).to_numpy()
+        listed_at = _places_in(self.listed, words.vocabulary)
         signatures = signatures_of(words.vocabulary)
         kinds = np.where(self.has_own_symbol(listed_at), SIGNATURES + listed_at, signatures)
         symbols = np.insert(self._symbols[kinds][words.codes], words.bounds[1:], self._symbols[-1])
         return Tokens(words, listed_at, signatures, symbols, words.counts + 1)
 
+    def modelled_only(self) -> "Vocabulary":
+        """The part of the list that decides the symbols."""
+        own = np.arange(self.modelled)
+        return replace(self, listed=self.listed.take(own), listed_counts=self.listed_counts[own])
+
     def has_own_symbol(self, listed_at: np.ndarray) -> np.ndarray:
         """Whether the words at these places of the list are told apart by the network."""
         return (listed_at >= 0) & (listed_at < self.modelled)
@@ -151,6 +156,16 @@ class Vocabulary:
         return np.argsort(np.argsort(-self._masses, kind="stable")).astype(self.symbol_type)
 
 
+def _places_in(listed: pa.Array, words: pa.Array) -> np.ndarray:
+    """Each distinct word's place in a list, or -1. Hashing is costly, so the shorter side is."""
+    if len(listed) <= len(words):
+        return pc.index_in(words, listed).fill_null(-1).to_numpy()
+    found = pc.index_in(listed, words)
+    places = np.full(len(words), -1)
+    places[found.drop_null()] = np.flatnonzero(found.is_valid())
+    return places
+
+
 def _commonest(counts: DataFrame, size: int) -> pa.Table:
     """The first ``size`` words by falling count, and then by spelling.
 

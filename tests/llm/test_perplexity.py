@@ -61,6 +61,23 @@ def test_the_probabilities_of_all_next_symbols_add_up_to_one(network, context):
     assert np.exp(logs.reshape(texts.shape)[:, -1]).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("scale", [1, 8], ids=["mild", "factors underflow"])
+def test_tabulated_factors_give_the_softmax_of_the_trained_prediction(network, scale):
+    scaled = replace(network, weights=network.weights * scale)
+    symbols = np.random.default_rng(1).integers(50, size=300)
+    predictions = scaled._predict(*scaled._padded(symbols, np.array([300])))[2].astype(float)
+    classes, tokens = scaled._class_of, np.arange(300)
+    of_classes = predictions @ scaled._class_vectors.T + np.log(np.bincount(classes, scaled.unigram))
+    of_symbols = predictions @ scaled.weights[:50].T + np.log(scaled.unigram)
+    of_symbols[classes[symbols, None] != classes] = -np.inf
+    expected = sum(
+        scores[tokens, chosen] - np.logaddexp.reduce(scores, axis=1)
+        for scores, chosen in [(of_classes, classes[symbols]), (of_symbols, symbols)]
+    )
+    found = scaled.log_probabilities(symbols, np.array([300]))
+    assert found == pytest.approx(expected, abs=2e-5 * scale**3)
+
+
 def test_no_context_reaches_across_texts(network):
     first, second = np.array([1, 2, 3]), np.array([40, 7])
     together = network.log_probabilities(np.concatenate([first, second]), np.array([3, 2]))
