@@ -1,69 +1,57 @@
 """Finding benchmark items in a corpus, even with other names, numbers or units.
 
-Documents and items are reduced to templates, and their windows meet in a hash join. The windows
-that line an item up with the same place in a document form an alignment. Its slots are consistent
-if names and units are replaced one-to-one throughout, as they are when a question is asked again
-with new parameters. Numbers are free, since two of them may be equal by chance.
+Documents and items are reduced to templates, and their windows meet in a hash join, as do those of
+their plain words. The windows that line an item up with the same place in a document form an
+alignment. Its slots are consistent if names and units are replaced one-to-one throughout, as they
+are when a question is asked again with new parameters. Numbers are free, since two of them may be
+equal by chance.
 
 Only built-in Spark functions are used.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.llm import templates
-from aftergale.llm.rows import document_key
+from aftergale.llm.benchmark_index import (
+    FORM,
+    TEMPLATE,
+    BenchmarkIndex,
+    MatchRules,
+    covered_by,
+    fingerprint,
+    is_verbatim,
+)
+from aftergale.llm.rows import document_key, narrow
+from aftergale.operators.joins import lookup_join
 from aftergale.operators.numbering import unfold_row, whole_row
-from aftergale.operators.tables import union_by_name
-from aftergale.storage.scratch import stage
-
-
-@dataclass(frozen=True)
-class MatchRules:
-    """What counts as a leak, and how it is looked for."""
-
-    # Tokens per joined window. A shorter item is one window.
-    window: int = 8
-    # An alignment must cover this many tokens of its item, or all of a shorter one.
-    min_tokens: int = 13
-    # A window with this many ordinary words is telling. An alignment without one says too little
-    # as a template, so only its verbatim windows count.
-    min_words: int = 3
-    # An item with fewer tokens could stand in any text and is not looked for.
-    shortest_item: int = 5
-    # Up to this many window hashes (8 bytes each) are broadcast; more are joined by a shuffle.
-    broadcast_windows: int = 10_000_000
+from aftergale.storage.scratch import stage, staged
 
 
 def find_alignments(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """One row for each place at which a document shares template windows with an item.
+    """One row for each place at which a document matches enough of an item's words or template.
 
-    Returns the ``document`` key, ``item_id``, the span from ``first_token`` to ``end_token``, the
-    item's ``matched_tokens``, its ``changed_slots``, whether these are ``consistent``, and
-    ``leaked``: enough tokens match, either with consistent slots or verbatim and in a row.
+    Returns the ``document`` key, ``item_id``, the span of words from ``first_token`` to
+    ``end_token``, the item's ``matched_tokens``, its ``changed_slots``, whether these are
+    ``consistent``, whether the item is ``leaked`` by ``rules``, and whether the match is
+    ``verbatim``. Of the items that share a template, one stands for all: that with the smallest id
+    in the class that fits best. The work per match grows with the classes of its template.
     """
-    items = stage(_item_windows(benchmark, rules))
-    widths, size = items.agg(F.collect_set(F.size("tokens")), F.count("*")).first()
+    index = BenchmarkIndex(benchmark, rules)
     texts = documents.select(document_key().alias("document"), F.col("text").cast("string"))
-    windows = _document_windows(_with_template(texts), widths or [rules.window])
-    hashes = items.select("hash").distinct()
-    if size <= rules.broadcast_windows:
-        hashes = F.broadcast(hashes)
-    # Only the windows whose hash is known are cut out and shuffled to meet their items.
-    known = windows.join(hashes, "hash", "left_semi").select(
-        "document",
-        "hash",
-        F.col("position").alias("found_at"),
-        F.slice("tokens", F.col("position") + 1, F.col("width")).alias("found"),
-    )
-    found = known.withColumn("found", F.transform("found", templates.slot_value))
-    matches = found.join(items, "hash").withColumn("verbatim", F.col("found") == F.col("tokens"))
-    return _judge(_aligned_tokens(matches), rules)
+    with staged(index.screen(_windows(texts, index.widths))) as windows:
+        places = stage(narrow(_places(windows, index, rules)))
+    passages = stage(_passages(texts, places))
+    compared = lookup_join(passages, index.classes, FORM).where(F.isnotnull("tokens"))
+    judged = _judge(_matching(compared, rules), rules)
+
+    misfit = F.struct(~F.col("match.leaked"), "match.changed_slots", "match")
+    best = judged.groupBy("document", *FORM, "shift").agg(F.min(misfit)["match"].alias("match"))
+    return best.where(F.isnotnull("match")).select("document", "match.*").distinct()
 
 
 def flag_contamination(
@@ -71,24 +59,33 @@ def flag_contamination(
 ) -> DataFrame:
     """One row per row of ``documents``, telling whether it holds an item of ``benchmark``.
 
-    Returns ``doc_id``, ``contaminated``, and for the longest leak (the smallest id on a tie) its
-    ``item_id``, its ``matched_tokens`` and whether it was ``reparameterised``; for a clean
-    document these are null, 0 and false.
+    Returns ``doc_id``, ``contaminated``, and for the leaked item with the longest match its
+    ``item_id``, its ``matched_tokens`` and whether it was ``reparameterised``; for a clean document
+    these are null, 0 and false. On a tie a verbatim match counts, and then the smallest id.
+    ``weak_matches`` counts the items that match without leaking: very short ones, and templates
+    with inconsistent slots or hardly any words.
 
-    Texts of any length are searched whole. A null or empty text is clean, and so is everything if
-    the benchmark is empty; items without text are skipped. Rows with a null or repeated id are
-    each judged by their own text, in both tables. Other columns are left out.
+    Every item is looked for, and texts of any length are searched whole. A null or empty text is
+    clean and an item without words matches nothing. Rows with a null or repeated id are each judged
+    by their own text, in both tables. Other columns are left out. Without items all is clean.
     """
-    leaks = find_alignments(documents, benchmark, rules).where("leaked")
-    rank = F.struct((-F.col("matched_tokens")).alias("shortness"), "item_id", "changed_slots")
-    longest = leaks.groupBy("document").agg(F.min(rank).alias("leak"))
-    judged = documents.select(document_key().alias("document")).join(longest, "document", "left")
+    length = F.struct(
+        (-F.col("matched_tokens")).alias("shortness"), (~F.col("verbatim")).alias("changed")
+    )
+    by_item = find_alignments(documents, benchmark, rules).groupBy("document", "item_id")
+    items = by_item.agg(F.bool_or("leaked").alias("leaked"), F.min(length).alias("longest"))
+    verdicts = items.groupBy("document").agg(
+        F.min(F.when(F.col("leaked"), F.struct("longest", "item_id"))).alias("leak"),
+        F.count_if(~F.col("leaked")).alias("weak_matches"),
+    )
+    judged = documents.select(document_key().alias("document")).join(verdicts, "document", "left")
     return judged.select(
         "document.doc_id",
         F.isnotnull("leak").alias("contaminated"),
         "leak.item_id",
-        F.coalesce(-F.col("leak.shortness"), F.lit(0)).alias("matched_tokens"),
-        F.coalesce(F.col("leak.changed_slots") > 0, F.lit(False)).alias("reparameterised"),
+        F.coalesce(-F.col("leak.longest.shortness"), F.lit(0)).alias("matched_tokens"),
+        F.coalesce("leak.longest.changed", F.lit(False)).alias("reparameterised"),
+        F.coalesce("weak_matches", F.lit(0)).alias("weak_matches"),
     )
 
 
@@ -98,122 +95,119 @@ def drop_contaminated(
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
     leaks = find_alignments(documents, benchmark, rules).where("leaked").select("document")
     keyed = documents.select(whole_row(documents), document_key().alias("document"))
-    return unfold_row(keyed.join(stage(leaks.distinct()), "document", "left_anti"), {})
+    return unfold_row(keyed.join(stage(narrow(leaks.distinct())), "document", "left_anti"), {})
 
 
-def _with_template(texts: DataFrame) -> DataFrame:
-    tokens = texts.withColumn("tokens", templates.tokens_of(F.coalesce("text", F.lit(""))))
-    return tokens.withColumn("template", templates.template_of("tokens")).drop("text")
-
-
-def _window_starts(width: Column | int) -> Column:
-    last = F.size("template") - width
-    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-
-
-def _document_windows(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row per window, which refers to its document's tokens without copying them."""
-    starts = documents.withColumn("position", _window_starts(min(widths)))
-    windows = starts.withColumn("width", F.explode(F.lit(list(widths))))
-    # The hash skips nulls, and that of an array equals that of its elements.
+def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``hash`` of every window of a text's words and of its template, and where it starts."""
+    views = F.stack(F.lit(2), F.lit(True), "words", F.lit(False), templates.template())
+    viewed = templates.with_shapes(texts).select("document", views.alias("verbatim", "shapes"))
+    last = F.size("shapes") - min(widths)
+    starts = viewed.withColumn("found_at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     shapes = (
-        F.when(F.col("width") > step, F.get("template", F.col("position") + step))
+        F.when(F.col("width") > step, F.get("shapes", F.col("found_at") + step))
         for step in range(max(widths))
     )
-    return windows.withColumn("hash", F.xxhash64(*shapes))
+    return starts.withColumn("width", F.explode(F.lit(list(widths)))).select(
+        "document", "found_at", fingerprint(F.col("verbatim"), *shapes).alias("hash")
+    )
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of each item, as written and as it would read in a text without capitals."""
-    text = F.col("text").cast("string")
-    spellings = union_by_name(
-        *(benchmark.select("item_id", form.alias("text")) for form in (text, F.lower(text)))
-    )
-    items = _with_template(spellings.withColumn("wording", F.xxhash64(F.lower("text"))))
-    width = F.least(F.size("template"), F.lit(rules.window))
-    long_enough = F.when(F.size("template") >= rules.shortest_item, width)
-    starts = items.withColumn("position", _window_starts(long_enough))
-    first = F.col("position") + 1
-    tokens, shapes = F.slice("tokens", first, width), F.slice("template", first, width)
-    words = F.size(F.filter(shapes, lambda shape: ~shape.isin(*templates.PLACEHOLDERS)))
-    return starts.select(
-        F.struct("item_id", "wording", F.size("template").alias("n_tokens")).alias("item"),
-        "position",
-        F.xxhash64(shapes).alias("hash"),
-        shapes.alias("shapes"),
-        F.transform(tokens, templates.slot_value).alias("tokens"),
-        (words >= rules.min_words).alias("telling"),
-    ).distinct()
-
-
-def _aligned_tokens(matches: DataFrame) -> DataFrame:
-    """Per alignment, the item's tokens that some window covers, with what stands in their place.
-
-    One telling window makes all windows of its alignment count; otherwise only verbatim ones do.
-    An alignment has at most two entries per window of its item, one for each spelling.
-    """
-    window = F.struct("position", "shapes", "tokens", "found", "verbatim")
-    shift = (F.col("found_at") - F.col("position")).alias("shift")
-    gathered = matches.groupBy("document", "item", shift).agg(
-        F.collect_set(window).alias("windows"), F.bool_or("telling").alias("telling")
-    )
-    verbatim = F.filter("windows", lambda window: window["verbatim"])
-    counted = F.when(F.col("telling"), F.col("windows")).otherwise(verbatim)
-    alignments = gathered.withColumn("windows", counted).where(F.size("windows") > 0)
-
-    def pairs(window: Column) -> Column:
-        return F.transform(
-            window["shapes"],
-            lambda shape, step: F.struct(
-                (window["position"] + step).alias("position"),
-                shape.alias("shape"),
-                window["tokens"][step].alias("original"),
-                window["found"][step].alias("found"),
-            ),
-        )
-
-    def covered_by(windows: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.transform(windows, _positions))))
-
-    slots = F.filter(
-        F.flatten(F.transform("windows", pairs)),
-        lambda pair: pair["shape"].isin(*templates.PLACEHOLDERS),
-    )
-    return alignments.select(
+def _places(windows: DataFrame, index: BenchmarkIndex, rules: MatchRules) -> DataFrame:
+    """Per document and view of it, the ``places`` where enough key windows of a form line up."""
+    hits = lookup_join(windows, index.keys, ["hash"]).where(F.isnotnull("reading"))
+    place = F.struct(*FORM, "length", (F.col("found_at") - F.col("position")).alias("shift"))
+    reach = F.max("position") - F.min("position") + rules.window
+    lined_up = hits.groupBy("document", is_verbatim().alias("verbatim"), place.alias("place"))
+    enough = lined_up.agg((reach >= F.max("needed")).alias("enough")).where("enough")
+    return enough.groupBy("document", "verbatim").agg(F.collect_list("place").alias("places"))
+
+
+def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The tokens ``found`` at each place, null before a text's start. They may name its form."""
+    viewed = templates.with_tokens(texts.join(places, "document"), F.col("verbatim"))
+    before = F.greatest(-F.col("shift"), F.lit(0))
+    inside = F.slice("tokens", F.col("shift") + before + 1, F.col("length") - before)
+    found = F.concat(F.array_repeat(F.lit(None), before), inside)
+    return viewed.select("document", "tokens", F.inline("places")).select(
         "document",
-        "item",
+        "reading",
+        F.coalesce("form", fingerprint(is_verbatim(), found["shape"])).alias("form"),
         "shift",
-        covered_by(F.col("windows")).alias("covered"),
-        covered_by(verbatim).alias("unchanged"),
-        F.array_distinct(slots).alias("slots"),
+        found.alias("found"),
+        F.size("tokens").alias("text_tokens"),
     )
 
 
-def _positions(window: Column) -> Column:
-    return F.sequence(window["position"], window["position"] + F.size(window["shapes"]) - 1)
+def _matching(passages: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add the places in the item that matching windows have ``covered``, and their ``slots``.
+
+    Where names aren't slots, a gap could hide an inconsistent one, so only long runs count there.
+    """
+    longest = F.when(F.col("reading") == TEMPLATE, rules.window).otherwise(rules.min_tokens)
+    width = F.least(F.size("tokens"), longest)
+
+    def shapes(side: str, start: Column) -> Column:
+        return F.slice(side, start + 1, width)["shape"]
+
+    def replacement(place: Column) -> Column:
+        token, found = F.get("tokens", place), F.get("found", place)
+        fields = {"shape": token["shape"], "original": token["value"], "found": found["value"]}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def is_telling(start: Column) -> Column:
+        return templates.ordinary_words(shapes("tokens", start)) >= rules.min_words
+
+    starts = F.sequence(F.lit(0), F.size("tokens") - width)
+    matching = F.filter(starts, lambda start: shapes("tokens", start) == shapes("found", start))
+    slots = F.filter(F.transform("covered", replacement), lambda slot: slot["original"].isNotNull())
+    return (
+        passages.withColumn("starts", matching)
+        .withColumn("telling", is_verbatim() | F.exists("starts", is_telling))
+        .withColumn("covered", covered_by(F.col("starts"), width))
+        .withColumn("slots", slots)
+        .withColumn("replacements", F.array_distinct("slots"))
+    )
 
 
 def _judge(alignments: DataFrame, rules: MatchRules) -> DataFrame:
-    bound = F.filter("slots", lambda slot: slot["shape"] != templates.NUMBER)
-
-    def distinct(*sides: str) -> Column:
-        values = F.transform(bound, lambda slot: F.concat_ws(" ", *(slot[side] for side in sides)))
-        return F.size(F.array_distinct(values))
-
-    replacements = distinct("original", "found")
-    consistent = (replacements == distinct("original")) & (replacements == distinct("found"))
-    needed = F.least("item.n_tokens", F.lit(rules.min_tokens))
-    reaches = F.transform("unchanged", lambda first, n: F.get("unchanged", n + needed - 1) - first)
-    quoted = F.coalesce(F.array_contains(reaches, needed - 1), F.lit(False))
-    leaked = consistent & (F.size("covered") >= needed) | quoted
-    changed = F.filter("slots", lambda slot: slot["original"] != slot["found"])
-    return alignments.select(
-        "document",
-        "item.item_id",
-        (F.col("shift") + F.array_min("covered")).alias("first_token"),
-        (F.col("shift") + F.array_max("covered") + 1).alias("end_token"),
-        F.size("covered").alias("matched_tokens"),
-        F.size(changed).alias("changed_slots"),
+    """Add the ``match``, null unless enough of the item and of its own wording is there."""
+
+    def enough(some: Column, of: str) -> Column:
+        return F.size(some) >= F.least(F.size(of), F.lit(rules.min_tokens))
+
+    def changed(slots: str) -> Column:
+        return F.filter(slots, lambda slot: slot["original"] != slot["found"])
+
+    def agrees_with_all(one: Column) -> Column:
+        return F.forall("replacements", lambda other: _agree(one, other))
+
+    covered, length = F.col("covered"), F.size("tokens")
+    consistent = F.forall(changed("replacements"), agrees_with_all)
+    decisive = (length >= rules.decisive_tokens) | is_verbatim() & (length == F.col("text_tokens"))
+    match = F.struct(
+        "item_id",
+        F.get("found", F.array_min(covered))["first"].alias("first_token"),
+        F.get("found", F.array_max(covered))["end"].alias("end_token"),
+        F.size(covered).alias("matched_tokens"),
+        F.size(changed("slots")).alias("changed_slots"),
         consistent.alias("consistent"),
-        leaked.alias("leaked"),
+        (consistent & F.col("telling") & decisive).alias("leaked"),
+        is_verbatim().alias("verbatim"),
     )
+    is_match = enough(covered, "tokens") & enough(F.array_intersect(covered, "own"), "own")
+    return alignments.withColumn("match", F.when(is_match, match))
+
+
+def _agree(one: Column, other: Column) -> Column:
+    """Two names or units that are equal on one side share a word on the other.
+
+    Sharing is enough, since "John Smith" may return as "John", and a capitalised word beside a
+    quotation joins its first or last name.
+    """
+
+    def follows(side: str, opposite: str) -> Column:
+        return (one[side] != other[side]) | F.arrays_overlap(one[opposite], other[opposite])
+
+    unbound = (one["shape"] != other["shape"]) | (one["shape"] == templates.NUMBER)
+    return unbound | follows("original", "found") & follows("found", "original")

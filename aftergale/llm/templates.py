@@ -1,12 +1,13 @@
 """Reducing a text to its template, in which numbers, units and names are typed placeholders.
 
-A token's type depends on nothing around it, so a passage has the same template wherever it stands.
+A word's type depends on nothing around it, so a passage has the same template wherever it stands.
+A run of names or of numbers, such as "Mary Ann" or "twenty-five", is one slot.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from functools import reduce
 
-from aftergale.functions.columns import ColumnOrName
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 PLACEHOLDERS = (NUMBER, UNIT, NAME)
@@ -64,34 +65,69 @@ SENTENCE_OPENERS = """
 GENDERED_PRONOUNS = "he she him her his hers himself herself".split()
 
 
-def tokens_of(text: ColumnOrName) -> Column:
-    """A text's words, numbers and unit signs as written. Spacing and punctuation don't count.
+def with_shapes(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words`` in lower case and ``shapes``: each or its placeholder.
 
-    In a script without spaces, such as Chinese, Japanese or Thai, each letter is a token.
+    Numbers and unit signs count as words, spacing and punctuation don't. In a script without
+    spaces, such as Chinese, Japanese or Thai, each letter is a word.
     """
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
-
-
-def template_of(tokens: ColumnOrName) -> Column:
-    """Each token's placeholder, or else the token in lower case."""
-
-    def shape(token: Column, word: Column) -> Column:
-        is_name = (token != word) & ~word.isin(SENTENCE_OPENERS) & token.rlike(r"^\p{Lu}.*\p{Ll}")
-        return (
-            F.when(F.ascii(token).between(ord("0"), ord("9")), NUMBER)
-            .when(
-                ~word.isin(*NUMBER_WORDS, *UNITS, *GENDERED_PRONOUNS),
-                F.when(is_name, NAME).otherwise(word),
-            )
-            .when(word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(*UNITS), UNIT)
-            .otherwise(GENDERED_PRONOUNS[0])
+    written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN_PATTERN), 0)
+    return (
+        texts.withColumn("written", written)
+        .withColumn("words", F.transform("written", lambda word: F.lower(word)))
+        .withColumn("shapes", F.zip_with("written", "words", _shape))
+        .drop("text", "written")
+    )
+
+
+def template() -> Column:
+    """The ``shapes`` with each run of names or of numbers as a single slot."""
+    return F.filter("shapes", _opens_token)
+
+
+def with_tokens(texts: DataFrame, verbatim: Column) -> DataFrame:
+    """Replace ``text`` by the ``tokens`` of its template, or where ``verbatim`` by its words.
+
+    A token has a ``shape``, reaches from word ``first`` up to ``end``, and if it is a slot has the
+    words that it stands for as its ``value``.
+    """
+    places = F.sequence(F.lit(0), F.size("shapes"))
+    borders = F.filter(places, lambda at: verbatim | _opens_token(F.get("shapes", at), at))
+    units = F.str_to_map(F.lit(",".join(map(":".join, UNITS.items()))))
+
+    def token(first: Column, end: Column) -> Column:
+        word = F.get("words", first)
+        shape = F.when(verbatim, word).otherwise(F.get("shapes", first))
+        value = F.when(shape == UNIT, F.array(units[word])).when(
+            shape.isin(NUMBER, NAME), F.slice("words", first + 1, end - first)
         )
+        fields = {"shape": shape, "value": value, "first": first, "end": end}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    count = F.greatest(F.size("borders") - 1, F.lit(0))
+    tokens = F.zip_with(F.slice("borders", 1, count), F.slice("borders", 2, count), token)
+    bordered = with_shapes(texts).withColumn("borders", borders)
+    return bordered.withColumn("tokens", tokens).drop("words", "shapes", "borders")
+
 
-    return F.zip_with(tokens, F.transform(tokens, lambda token: F.lower(token)), shape)
+def ordinary_words(shapes: Column) -> Column:
+    """How many of some shapes are not placeholders."""
+    return F.size(reduce(F.array_remove, PLACEHOLDERS, shapes))
+
+
+def _shape(written: Column, word: Column) -> Column:
+    is_name = (written != word) & ~word.isin(SENTENCE_OPENERS) & written.rlike(r"^\p{Lu}.*\p{Ll}")
+    return (
+        F.when(F.ascii(written).between(ord("0"), ord("9")), NUMBER)
+        .when(
+            ~word.isin(*NUMBER_WORDS, *UNITS, *GENDERED_PRONOUNS),
+            F.when(is_name, NAME).otherwise(word),
+        )
+        .when(word.isin(NUMBER_WORDS), NUMBER)
+        .when(word.isin(*UNITS), UNIT)
+        .otherwise(GENDERED_PRONOUNS[0])
+    )
 
 
-def slot_value(token: Column) -> Column:
-    """What a token stands for: itself in lower case, and one spelling for each unit."""
-    units = F.create_map(*(F.lit(word) for pair in UNITS.items() for word in pair))
-    return F.coalesce(F.try_element_at(units, F.lower(token)), F.lower(token))
+def _opens_token(shape: Column, place: Column) -> Column:
+    return ~(((shape == NAME) | (shape == NUMBER)) & shape.eqNullSafe(F.get("shapes", place - 1)))

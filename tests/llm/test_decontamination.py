@@ -1,5 +1,6 @@
 """Leaks are found verbatim and with new parameters. The questions are made up for these tests."""
 
+import random
 import re
 
 import pytest
@@ -10,15 +11,17 @@ from aftergale.llm.decontamination import (
     find_alignments,
     flag_contamination,
 )
+from tests.llm import plain_matcher
 from tests.llm.corpora import (
     DOCUMENTS,
     assert_clashing_columns_intact,
     odd_documents,
     prose,
+    vocabulary,
     with_clashing_columns,
 )
 from tests.support.compare import assert_rows, rows_of
-from tests.support.sessions import plan_of
+from tests.support.sessions import LARGE_DATA, plan_of, settings
 
 ITEMS = "item_id bigint, text string"
 
@@ -30,7 +33,15 @@ def question(asker="Mira", friend="Olek", far="12 miles", near="3 miles", again=
     )
 
 
+def apples(buyer="Mira", friend="Olek", bought="4", given="2", again=None):
+    return (
+        f"{buyer} buys {bought} apples and gives {given} apples to {friend}. "
+        f"How many apples does {again or buyer} have left?"
+    )
+
+
 SHORT = "Name the deepest lake on earth"
+INSTRUCTION = "Read the following question with care and then give your answer in a single line."
 BENCHMARK = [
     (1, question()),
     (2, SHORT),
@@ -41,7 +52,16 @@ BENCHMARK = [
     (7, question()),
     (7, question()),
     (None, prose(5, 20)),
+    (8, apples()),
+    (9, "list the longest rivers on mars"),
+    (10, "Who wrote Don Quixote?"),
+    (11, f"{INSTRUCTION} Why do leaves change their colour in autumn?"),
+    (12, f"{INSTRUCTION} What keeps a glider in the air?"),
+    (13, prose(13, 40)),
+    (14, prose(13, 20)),
+    (15, prose(15, 5000)),
 ]
+VERDICT = ["doc_id", "contaminated", "item_id", "reparameterised"]
 CLEAN = (False, None, False)
 # Each text, and whether it is contaminated, by which item, and whether with new parameters.
 CASES = {
@@ -61,27 +81,91 @@ CASES = {
     SHORT.replace("earth", "paper"): CLEAN,
     "1 2 3 4 5 6 7 8 9 10 11 12 13 14": (True, 3, False),
     "9 8 7 6 5 4 3 2 1 10 20 30 40 50 60": CLEAN,
-    "Too short": CLEAN,
+    "Too short": (True, 4, False),
+    "Too short to be a leak": CLEAN,
     prose(5, 20): (True, None, False),
+    apples().title(): (True, 8, False),
+    apples("Mary Ann", "John Smith"): (True, 8, True),
+    f"Exercise 3. Problem: {apples('John Smith', 'Bea', again='John')}": (True, 8, True),
+    apples(bought="twenty-five", given="twenty-one"): (True, 8, True),
+    apples(bought="9", given="7").lower(): (True, 8, True),
+    "List the longest rivers on Mars": (True, 9, False),
+    f"{prose(6, 30)} Who wrote Don Quixote? {prose(7, 30)}": (True, 10, False),
+    "Who wrote Moby Dick?": CLEAN,
+    f"{INSTRUCTION} Why do cats purr when they are stroked?": CLEAN,
+    f"{INSTRUCTION} What keeps a glider in the air?": (True, 12, False),
+    f"{prose(8, 3)} {prose(13, 22)}": (True, 14, False),
+    prose(13, 19): CLEAN,
+    prose(13, 33): (True, 13, False),
+    prose(15, 4000): (True, 15, False),
 }
 
 
-@pytest.mark.parametrize("broadcast_windows", [0, 1000], ids=["shuffled", "broadcast"])
-def test_verdicts(table, broadcast_windows):
+@pytest.mark.parametrize(
+    ("session", "filter_cells"), [(LARGE_DATA, 0), ({}, 1 << 22)], ids=["shuffled", "broadcast"]
+)
+def test_verdicts(spark, table, session, filter_cells):
     rows = [*enumerate(CASES), *odd_documents(), (None, SHORT), (0, "the same id, another text")]
     documents = with_clashing_columns(table(DOCUMENTS, *rows), "item_id", "tokens")
     benchmark = with_clashing_columns(table(ITEMS, *BENCHMARK), "doc_id")
-    rules = MatchRules(broadcast_windows=broadcast_windows)
-    flagged = flag_contamination(documents, benchmark, rules)
     verdicts = [(doc_id, *CASES.get(text, CLEAN)) for doc_id, text in rows if text != SHORT]
-    assert_rows(flagged.drop("matched_tokens"), [*verdicts, (None, True, 2, False)])
+    with settings(spark, session):
+        flagged = flag_contamination(documents, benchmark, MatchRules(filter_cells=filter_cells))
+        assert_rows(flagged.select(VERDICT), [*verdicts, (None, True, 2, False)])
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(flagged))
 
 
+def test_weak_evidence_is_reported_without_a_verdict(table):
+    texts = ["Too short to be a leak", question("Anton", "Anton"), question(), prose(1, 50)]
+    flagged = flag_contamination(table(DOCUMENTS, *enumerate(texts)), table(ITEMS, *BENCHMARK[:7]))
+    expected = [(0, False, 1), (1, False, 1), (2, True, 0), (3, False, 0)]
+    assert_rows(flagged.select("doc_id", "contaminated", "weak_matches"), expected)
+
+
+def random_question(draw: random.Random) -> str:
+    first, second, third = draw.choices(["Mira", "Olek", "Mary Ann", "John Smith", "John"], k=3)
+    many, few = draw.choices(["3", "12", "7.5", "twenty-five", "one hundred"], k=2)
+    far, near = draw.choices(["miles", "km", "kilometres"], k=2)
+    again = draw.choice([first, first, third])
+    asked = [
+        question(first, second, f"{many} {far}", f"{few} {near}", again),
+        apples(first, second, many, few, again).replace("apples", draw.choice(["apples", "figs"])),
+        prose(draw.randrange(3), draw.choice([2, 3, 4, 8, 9, 15, 30])),
+    ]
+    return f"{draw.choice(['', INSTRUCTION])} {draw.choice(asked)}"
+
+
+def test_verdicts_on_generated_variants_equal_those_of_a_plain_matcher(table):
+    draw = random.Random(0)
+    items, texts = [random_question(draw) for _ in range(14)], []
+    for seed in range(300):
+        words = random_question(draw).split()
+        words = words[draw.choice([0, 0, 2, 9]) : draw.choice([None, None, -1, -4])]
+        around = draw.choices(["", "", "Note", "5", prose(seed + 9, 4)], k=2)
+        spell = draw.choice([str, str, str, str.lower, str.upper, str.title])
+        texts.append(spell(" ".join([around[0], *words, around[1]])))
+    expected = plain_matcher.leaking(texts, items)
+    assert 50 < sum(expected) < 250
+    tables = table(DOCUMENTS, *enumerate(texts)), table(ITEMS, *enumerate(items))
+    verdicts = flag_contamination(*tables).select("doc_id", "contaminated")
+    assert_rows(verdicts, [*enumerate(expected)])
+
+
+def test_items_of_one_template_do_not_multiply_the_alignments(table):
+    draw, names = random.Random(0), [f"Q{word}" for word in vocabulary(2, 60)]
+    asked = [apples(*draw.sample(names, 2), *divmod(n, 55)) for n in range(3000)]
+    items, texts = [*enumerate(asked)][:2000], [*enumerate(asked)][1000:]
+    alignments = find_alignments(table(DOCUMENTS, *texts), table(ITEMS, *items))
+    found = rows_of(alignments.select("document.doc_id", "item_id", "verbatim", "leaked"))
+    assert len(found) < 2 * len(texts)
+    assert {(doc_id, 0, False, True) for doc_id, _ in texts} <= set(found)
+    assert {(doc_id, doc_id, True, True) for doc_id in range(1000, 2000)} <= set(found)
+
+
 def test_an_alignment_tells_where_and_what_changed(table):
     documents = table(DOCUMENTS, (1, f"{prose(1, 10)} {question(friend='Bea', far='8 miles')}"))
     alignments = find_alignments(documents, table(ITEMS, BENCHMARK[0])).drop("document")
-    assert rows_of(alignments) == [(1, 10, 33, 23, 3, True, True)]
+    assert rows_of(alignments) == [(1, 10, 33, 23, 3, True, True, False)]
 
 
 def test_one_telling_window_makes_those_dense_in_slots_count(table):
@@ -95,7 +179,7 @@ def test_one_telling_window_makes_those_dense_in_slots_count(table):
         (4, "Ida got 7 kg, Max got 9 kg, Joe got 4 kg, Liv got 6 kg."),
     )
     flagged = flag_contamination(documents, table(ITEMS, (1, item), (2, longer)))
-    leak, clean = (True, 1, 16, True), (False, None, 0, False)
+    leak, clean = (True, 1, 16, True, 0), (False, None, 0, False, 1)
     assert_rows(flagged, [(1, *leak), (2, *leak), (3, *clean), (4, *clean)])
 
 
@@ -112,7 +196,7 @@ def test_items_in_scripts_without_spaces_are_found(table):
     rows += [(8, f"Quiz{items[3].replace('12', '30')}"), (9, "世界上最深的湖泊非常寒冷")]
     flagged = flag_contamination(table(DOCUMENTS, *rows), table(ITEMS, *benchmark))
     leaks = [*((n, True, n, False) for n in range(4)), (8, True, 3, True)]
-    assert_rows(flagged.drop("matched_tokens"), [*leaks, *((n, *CLEAN) for n in (4, 5, 6, 7, 9))])
+    assert_rows(flagged.select(VERDICT), [*leaks, *((n, *CLEAN) for n in (4, 5, 6, 7, 9))])
 
 
 def test_only_leaking_rows_are_dropped(table):
@@ -126,4 +210,4 @@ def test_only_leaking_rows_are_dropped(table):
 def test_empty_tables(table):
     assert flag_contamination(table(DOCUMENTS), table(ITEMS, *BENCHMARK)).isEmpty()
     flagged = flag_contamination(table(DOCUMENTS, (1, question())), table(ITEMS))
-    assert_rows(flagged, [(1, False, None, 0, False)])
+    assert_rows(flagged, [(1, False, None, 0, False, 0)])
