@@ -3,8 +3,9 @@
 Members meet in tiles of bounded size. A task floods the members of one or two tiles, testing only
 those not yet connected, and returns a spanning forest. A group that fills many tiles takes two
 steps. First every tile meets the first, which connects any mass of near copies at linear cost.
-Then the members outside the group's largest component meet all others. No link is lost, and two
-members of that component are never compared.
+Then the members outside the group's largest component meet the others: all of them if they are few,
+and else only where a screen leaves a link possible. No link is lost, and two members of that
+component are never compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,35 +28,66 @@ from aftergale.storage.scratch import stage
 # Given one member's place in a meeting and those of some others, tells which it is linked to.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 MeetingTest = Callable[[pa.RecordBatch], LinkTest]
+# Given tiled members, lists each ``group`` and ``node`` with every ``partner`` tile it has to meet.
+Screen = Callable[[DataFrame], DataFrame]
 
+# One task holds a group of up to this many tiles. A larger one is a crowd.
+TILES_PER_MEETING = 2
 _MEETING = ("group", "host", "guest")
 _LINKS_PER_BATCH = 10_000
 
 
-def linked_components(members: DataFrame, nodes: DataFrame, test_among: MeetingTest) -> DataFrame:
+def linked_components(
+    members: DataFrame, nodes: DataFrame, test_among: MeetingTest, screen: Screen | None = None
+) -> DataFrame:
     """The ``leader`` of the component of each ``node`` that has a link.
 
     ``members`` lists each ``group`` of a ``node`` and the ``share`` of a tile that the node takes
     up. ``nodes`` holds the columns that ``test_among`` needs to compare the rows of a meeting.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), _tiles().alias("tiles"))
-    # Staged, so that the join has a shuffle on each side and Spark can split a hot group.
-    groups = stage(narrow(sizes.where(F.col("size") > 1).drop("size")))
-    tiled = members.join(groups, "group").withColumn("tile", _draw_tile(F.col("tiles"), seed=0))
-    first_hosts = tiled.withColumns({"hosts": F.lit(1), "leader": F.col("node")})
-    leaders = connected_components(_meet(first_hosts, nodes, test_among))
-
-    is_large = F.col("tiles") > 2
-    if groups.where(is_large).isEmpty():
+    groups = _shared_groups(members)
+    tiled = _first_tiling(members, groups)
+    leaders = connected_components(_meet(_with_all_partners(tiled.join(nodes, "node")), test_among))
+    if groups.where(_is_crowd()).isEmpty():
         return leaders
-    unmet = tiled.where(is_large & (F.col("tile") > 0)).drop("tile", "tiles")
+
+    unmet = tiled.where(_is_crowd() & (F.col("tile") > 0)).select(members.columns)
     led = unmet.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-    further = _meet(_strays_as_hosts(stage(narrow(led))), nodes, test_among)
-    return connected_components(further.union(leaders.select("node", "leader")))
+    retiled = stage(narrow(_strays_as_hosts(stage(narrow(led)))))
+    to_screen = (F.col("hosts") > TILES_PER_MEETING) & F.lit(screen is not None)
+    seats = _with_all_partners(retiled.where(~to_screen).join(nodes, "node"))
+    if not retiled.where(to_screen).isEmpty():
+        screened = retiled.join(screen(retiled.where(to_screen)), ["group", "node"])
+        seats = seats.unionByName(screened.join(nodes, "node"))
+    return connected_components(_meet(seats, test_among).union(leaders.select("node", "leader")))
+
+
+def candidate_clusters(members: DataFrame, nodes: DataFrame, test_among: MeetingTest) -> DataFrame:
+    """Like ``linked_components``, but a crowd stays together untested, to be divided later."""
+    groups = _shared_groups(members)
+    tiled = _first_tiling(members, groups.where(~_is_crowd()))
+    links = _meet(_with_all_partners(tiled.join(nodes, "node")), test_among)
+    crowds = groups.where(_is_crowd())
+    if not crowds.isEmpty():
+        links = links.union(members.join(crowds, "group").select("node", "first").distinct())
+    return connected_components(links)
+
+
+def _shared_groups(members: DataFrame) -> DataFrame:
+    """Staged, so that a join has a shuffle on each side and Spark can split a hot group."""
+    tiles, first = F.ceil(F.sum("share")).alias("tiles"), F.min("node").alias("first")
+    groups = members.groupBy("group").agg(tiles, first, F.count("*").alias("size"))
+    return stage(narrow(groups.where(F.col("size") > 1).drop("size")))
 
 
-def _tiles() -> Column:
-    return F.ceil(F.sum("share"))
+def _is_crowd() -> Column:
+    return F.col("tiles") > TILES_PER_MEETING
+
+
+def _first_tiling(members: DataFrame, groups: DataFrame) -> DataFrame:
+    tile = _draw_tile(F.col("tiles"), seed=0)
+    placed = {"tile": tile, "hosts": F.lit(1), "leader": F.col("node")}
+    return members.join(groups.select("group", "tiles"), "group").withColumns(placed)
 
 
 def _draw_tile(tiles: Column, seed: int) -> Column:
@@ -76,17 +108,22 @@ def _strays_as_hosts(members: DataFrame) -> DataFrame:
     hosts, guests = F.col("hosts"), F.col("guests")
     in_core = F.col("leader") == F.col("core")
     tile = F.when(in_core, hosts + _draw_tile(guests, seed=1)).otherwise(_draw_tile(hosts, seed=1))
-    return members.join(divided, "group").withColumns({"tile": tile, "tiles": hosts + guests})
+    placed = {"tile": tile, "tiles": hosts + guests, "in_core": in_core}
+    return members.join(divided, "group").withColumns(placed)
 
 
-def _meet(members: DataFrame, nodes: DataFrame, test_among: MeetingTest) -> DataFrame:
-    """Links between leaders, from letting each of a group's first ``hosts`` tiles meet them all."""
+def _with_all_partners(members: DataFrame) -> DataFrame:
+    """Let each of a group's first ``hosts`` tiles meet them all."""
     partners = F.when(F.col("tile") < F.col("hosts"), F.col("tiles")).otherwise(F.col("hosts"))
-    described = members.join(nodes, "node")
-    seats = described.withColumn("partner", each_from(0, partners - 1)).withColumns(
+    return members.withColumn("partner", each_from(0, partners - 1))
+
+
+def _meet(seats: DataFrame, test_among: MeetingTest) -> DataFrame:
+    """Links between leaders, from seating each member where its ``tile`` meets a ``partner``."""
+    paired = seats.withColumns(
         {"host": F.least("tile", "partner"), "guest": F.greatest("tile", "partner")}
     )
-    meetings = before_fan_out(seats, *_MEETING).sortWithinPartitions(*_MEETING, "node")
+    meetings = before_fan_out(paired, *_MEETING).sortWithinPartitions(*_MEETING, "node")
     links = meetings.mapInArrow(partial(_link_meetings, test_among), "src bigint, dst bigint")
     return narrow(links.distinct())
 

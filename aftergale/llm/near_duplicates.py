@@ -2,12 +2,14 @@
 
 1. Documents with the same set of shingles are merged into one node.
 2. Nodes that share a MinHash band are compared by their odd sketches. Those that may be similar
-   enough form clusters, without any text having been moved.
-3. Within a cluster, the pairs that the sketches let through are confirmed on their full sets.
+   enough form clusters, without any text having been moved. So does a very crowded band.
+3. Within a cluster, an exact prefix filter sets apart the pages that only share a template. The
+   pairs that it and the sketches let through are confirmed on their full sets.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
-from aftergale.llm.group_links import LinkTest, linked_components
+from aftergale.llm.group_links import LinkTest, candidate_clusters, linked_components
 from aftergale.llm.odd_sketch import MinHasher
+from aftergale.llm.prefix_filter import partner_tiles, possible_partners
 from aftergale.llm.rows import document_key, narrow
 from aftergale.llm.words import WORD_PATTERN, Words, per_text
 from aftergale.operators.numbering import unfold_row, whole_row
 from aftergale.storage.scratch import stage, staged
 
+# Among so few members, comparing sets costs less than ordering their shingles to filter them.
+_FEW_MEMBERS = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -37,6 +43,11 @@ class Likeness:
     tile_documents: int = 2048
     tile_bytes: int = 3 << 20
 
+    @property
+    def threshold(self) -> Fraction:
+        """The least similarity, for comparisons in whole numbers."""
+        return Fraction(self.min_similarity).limit_denominator()
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct shingle fingerprints of each text, and their number."""
         words = Words.split(pc.ascii_lower(texts))
@@ -47,6 +58,11 @@ class Likeness:
         distinct = arrays.run_bounds(owners, shingles)[:-1]
         return shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The same sets as an Arrow column."""
+        shingles, sizes = self.shingle_sets(texts)
+        return arrays.list_column(shingles.view(np.int64), arrays.bounds_of(sizes))
+
     def sign(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a 128-bit name for its set, its band keys and its odd sketch."""
         shingles, sizes = self.shingle_sets(texts)
@@ -75,10 +91,12 @@ class Likeness:
         distinct, codes = np.unique(shingles, return_inverse=True)
         bounds = arrays.bounds_of(sizes)
         holder = np.full(len(distinct), -1, np.int32)
-        least = Fraction(self.min_similarity).limit_denominator()
+        least = self.threshold
+        partners = possible_partners(codes, sizes, least) if len(sizes) > _FEW_MEMBERS else None
 
         def is_linked(one: int, others: np.ndarray) -> np.ndarray:
-            linked = is_candidate(one, others)
+            linked = np.isin(others, partners(one)) if partners else np.ones(len(others), bool)
+            linked[linked] = is_candidate(one, others[linked])
             candidates = others[linked]
             holder[codes[bounds[one] : bounds[one + 1]]] = one
             in_both = holder[codes[arrays.ranges(bounds[candidates], sizes[candidates])]] == one
@@ -157,11 +175,18 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 def _link_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     least_share = F.lit(1 / likeness.tile_documents)
     banded = sets.select("node", F.explode("bands").alias("group"), least_share.alias("share"))
-    clusters = linked_components(banded, sets.select("node", "sketch"), likeness.test_sketches)
+    clusters = candidate_clusters(banded, sets.select("node", "sketch"), likeness.test_sketches)
 
     clustered = clusters.join(sets.select("node", "document", "sketch"), "node")
     with staged(clustered.join(texts, "document").dropDuplicates(["node"])) as candidates:
         share = F.greatest(F.octet_length("text") / likeness.tile_bytes, least_share)
         members = candidates.select("node", F.col("leader").alias("group"), share.alias("share"))
         nodes = candidates.select("node", "sketch", "text")
-        return linked_components(members, nodes, likeness.test_sets)
+        screen = partial(_screen, candidates.select("node", "text"), likeness)
+        return linked_components(members, nodes, likeness.test_sets, screen)
+
+
+def _screen(texts: DataFrame, likeness: Likeness, tiled: DataFrame) -> DataFrame:
+    shingles = per_text(texts, likeness.shingle_lists, "array<bigint>").alias("shingles")
+    sets = tiled.join(texts, "node").select("group", "node", "tile", "leader", "in_core", shingles)
+    return partner_tiles(sets, likeness.threshold)

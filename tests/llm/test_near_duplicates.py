@@ -1,6 +1,7 @@
 """Groups of near copies equal those of comparing all pairs."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +10,21 @@ import pytest
 from aftergale.llm.group_links import linked_components, spanning_links
 from aftergale.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
 from aftergale.llm.odd_sketch import MinHasher
+from aftergale.llm.prefix_filter import partner_tiles, possible_partners
 from tests.llm import brute_force
 from tests.llm.corpora import (
     DOCUMENTS,
     assert_clashing_columns_intact,
     odd_documents,
     prose,
+    vocabulary,
     with_clashing_columns,
 )
 from tests.support.compare import assert_rows, rows_of
 from tests.support.sessions import LARGE_DATA, settings
 
+TILED_SETS = "group long, node long, tile long, leader long, in_core boolean, shingles array<long>"
+
 
 def edited(text: str, edits: int, draw: random.Random) -> str:
     words = text.split()
@@ -40,6 +45,12 @@ def families() -> list[tuple]:
     return list(zip(draw.sample(range(len(texts)), len(texts)), texts))
 
 
+def templated_pages(count: int) -> list[str]:
+    """Pages that share 400 of their 490 words, and so have a similarity of 0.69."""
+    template, words = prose(0, 400), vocabulary(0)
+    return [f"{template} {prose(seed + 1, 90, words)}" for seed in range(count)]
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.75, 0.9, 0.99])
 def test_odd_sketches_estimate_high_similarities_closely(similarity):
     hasher, trials, union = MinHasher(), 400, 200
@@ -97,6 +108,47 @@ def test_groups_equal_brute_force(spark, table, tile_documents):
     assert_rows(found, brute_force.near_duplicate_groups(rows))
 
 
+@pytest.mark.parametrize("least", [Fraction(1, 2), Fraction(3, 4), Fraction(1)])
+def test_the_prefix_filter_loses_no_similar_pair(table, least):
+    draw = np.random.default_rng(0)
+    held = draw.random((300, 14)) < np.linspace(0.1, 1, 14)
+    sizes, shared = held.sum(axis=1), held.astype(int) @ held.T
+    similar = shared * least.denominator >= (sizes + sizes[:, None] - shared) * least.numerator
+    pairs = np.argwhere(similar & ~np.eye(300, dtype=bool)).tolist()
+    partners = possible_partners(np.nonzero(held)[1], sizes, least)
+    listed = [set(partners(one).tolist()) for one in range(300)]
+    assert pairs and all(other in listed[one] for one, other in pairs)
+
+    rows = [(7, n, n // 2, n, False, np.flatnonzero(own).tolist()) for n, own in enumerate(held)]
+    seats = set(rows_of(partner_tiles(table(TILED_SETS, *rows), least)))
+    assert all((7, one, other // 2) in seats for one, other in pairs)
+
+
+def test_of_templated_pages_only_the_near_copies_are_compared(table):
+    pages = templated_pages(2000)
+    pages += [edited(page, 3, random.Random(n)) for n, page in enumerate(pages[:20])]
+    likeness, copies = Likeness(), {*((n, n + 2000) for n in range(20))}
+    copies |= {pair[::-1] for pair in copies}
+    shingles, sizes = likeness.shingle_sets(pa.array(pages))
+    partners = possible_partners(np.unique(shingles, return_inverse=True)[1], sizes, Fraction(3, 4))
+    compared = {(one, other) for one in range(len(pages)) for other in partners(one).tolist()}
+    assert {(one, other) for one, other in compared if one != other} == copies
+
+    sets = likeness.shingle_lists(pa.array(pages)).to_pylist()
+    tiled = table(TILED_SETS, *((7, n, n // 100, n, False, own) for n, own in enumerate(sets)))
+    seats = [(7, one, other // 100) for one, other in copies]
+    assert_rows(partner_tiles(tiled, likeness.threshold), seats)
+
+
+def test_near_copies_among_templated_pages_are_grouped_as_by_brute_force(table):
+    draw, pages = random.Random(0), templated_pages(200)
+    pages += [edited(draw.choice(pages), draw.randint(1, 20), draw) for _ in range(60)]
+    pages += [f"{prose(0, 400)} {prose(size + 500, size)}" for size in (43, 60, 72, 73, 89)]
+    rows = list(zip(draw.sample(range(len(pages)), len(pages)), pages))
+    found = group_near_duplicates(table(DOCUMENTS, *rows), Likeness(tile_documents=25))
+    assert_rows(found, brute_force.near_duplicate_groups(rows))
+
+
 def test_exactly_one_row_of_each_group_stays(table):
     text, other = prose(1, 100), prose(2, 100)
     kept = [(2, text), (None, other), (7, None), (7, None), (8, " "), (2, prose(3, 100))]
