@@ -3,47 +3,56 @@
 On vectors of length 1, the largest cosine is the smallest distance. Every vector goes to its bucket
 in each table, and every query to the buckets that it probes. Buckets are gathered into cells of
 bounded size, in which a task ranks the candidates exactly; the best of all cells are merged.
+
+The tables are shaped for a radius. A query whose last neighbour lies beyond it is asked again, of
+tables for a larger radius, so one in a sparse region has the same recall as one in a cluster.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aftergale.functions.columns import each_from
 from aftergale.llm import arrays
 from aftergale.llm.cosine import MATCHES, Vectors, best_matches
-from aftergale.llm.stable_hashing import StableHashes
+from aftergale.llm.index_shape import FARTHEST, IndexSettings, IndexShape, cheapest_shape
 from aftergale.operators.joins import lookup_join
 from aftergale.operators.tables import before_fan_out, literal_table, stack_labelled
 from aftergale.storage.scratch import stage
 
-# Between these bucket widths lies everything from exact copies only to one bucket for all.
-_NARROWEST, _WIDEST = 1e-3, 1e3
-_WIDTH_PRECISION = 1.03
-_WIDENING = 8
-_QUERIES_PER_PASS = 256
+# The radius within which exact copies are looked for.
+_NEAREST = 1e-3
+# One search serves the queries that need up to this multiple of the median radius.
+_RADIUS_SPREAD = 1.5
+# Beyond all that the sample needed, the radius grows by this factor.
+_WIDENING = 4
+_QUERIES_PER_PASS = 128
 _MATCH_SCHEMA = from_arrow_schema(MATCHES)
 
 
-@dataclass(frozen=True)
-class IndexSettings:
-    """The size of the index, and the recall to which its bucket width is tuned."""
+class _Distances(NamedTuple):
+    """From each vector of a sample to its last true neighbour, and between those vectors."""
+
+    to_last: np.ndarray
+    between: np.ndarray
 
-    tables: int = 4
-    probes: int = 256
-    target_recall: float = 0.98
-    # The width is tuned on the exact neighbours, among all vectors, of this many of them.
-    tuning_sample: int = 256
-    # A task holds about this many indexed vectors, and as many queries.
-    cell_rows: int = 8192
-    seed: int = 0
+    def radius_after(self, searched: float) -> float:
+        """A radius that serves most of the queries for which ``searched`` was too small."""
+        needed = np.maximum(self.to_last, _NEAREST)
+        unserved = needed[needed > searched]
+        if not len(unserved):
+            return _WIDENING * searched or FARTHEST
+        return float(unserved[unserved <= _RADIUS_SPREAD * np.median(unserved)].max())
 
 
 def nearest_neighbours(
@@ -52,36 +61,30 @@ def nearest_neighbours(
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. The score is the
-    exact cosine, ties go to the smaller id, and a query never finds its own id. A query whose
-    buckets hold fewer than ``k`` vectors looks again with wider ones, so it gets ``k`` results, or
-    all other vectors if there are fewer.
+    exact cosine, ties go to the smaller id, and a query never finds its own id. A query is searched
+    among the vectors of its own length, and gets ``k`` of them, or all if there are fewer.
 
-    A row takes no part if its id is null, or if its vector is null, empty or zero, holds a null or
-    non-finite component, or differs in length from most of ``vectors``. Of rows that share an id,
-    the smallest vector stands for all. If either table is empty, so is the result.
+    A row takes no part if its id is null, or if its vector is null, empty or zero or holds a null
+    or non-finite component. Of rows that share an id, the smallest vector stands for all. If either
+    table is empty, so is the result.
     """
-    usable = stage(_usable(vectors))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    answers = _ranked(literal_table(vectors.sparkSession, [], _MATCH_SCHEMA), k)
+    indexed = stage(_usable(vectors))
+    found = _ranked(literal_table(vectors.sparkSession, [], _MATCH_SCHEMA), k)
+    size = indexed.count()
     if not size:
-        return answers
-    indexed = usable.where(F.size("vector") == dimensions)
-    asking = stage(_usable(queries).where(F.size("vector") == dimensions))
-    # One more projection for each doubling keeps the size of buckets about the same.
-    projections = max(2, size.bit_length() - 4)
-    hashes = StableHashes.draw(dimensions, settings.tables, projections, settings.seed)
-    hashes = _tune_width(hashes, indexed, k, settings)
-
-    while not asking.isEmpty():
-        found = stage(_ranked(_search(indexed, asking, size, hashes, k, settings), k))
-        if hashes.width >= _WIDEST:
-            return answers.union(found)
-        served = found.where(F.col("rank") == k).select("query_id")
-        answers = answers.union(found.join(served, "query_id", "left_semi"))
-        asking = stage(asking.join(served.toDF("id"), "id", "left_anti"))
-        hashes = replace(hashes, width=_WIDEST if size <= k else _WIDENING * hashes.width)
-    return answers
+        return found
+    distances = _sample_distances(indexed, k, settings.tuning_sample)
+    asking, radius, needed = stage(_usable(queries)), 0.0, FARTHEST
+    while needed is not None:
+        radius = min(distances.radius_after(radius), needed)
+        shape = cheapest_shape(radius, distances.between, size, settings)
+        matches = _search(indexed, asking, size, shape, k, settings)
+        found = stage(_ranked(matches.unionByName(found.drop("rank")), k))
+        reached = asking.join(_last_distances(found, k), "id", "left").fillna(FARTHEST, "distance")
+        unserved = stage(reached.where(F.col("distance") > radius))
+        asking, needed = unserved.drop("distance"), unserved.agg(F.max("distance")).first()[0]
+        settings = replace(settings, seed=settings.seed + 1)
+    return found
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     sound = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0))
     by_id = sound.groupBy(F.col("vec_id").cast("bigint").alias("id"))
-    return by_id.agg(F.min(vector).alias("vector"))
+    return by_id.agg(F.min(vector).alias("vector")).withColumn("length", F.size("vector"))
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -100,73 +103,71 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _tune_width(
-    hashes: StableHashes, indexed: DataFrame, k: int, settings: IndexSettings
-) -> StableHashes:
-    """The narrowest buckets with which a sample finds the target share of its true neighbours."""
-    sample = Vectors.of(indexed.orderBy(F.xxhash64("id")).limit(settings.tuning_sample).toArrow())
-    exact = _ranked(indexed.mapInArrow(partial(_scan, sample, k), _MATCH_SCHEMA), k)
-    wanted = F.broadcast(exact.select("query_id", F.col("vec_id").alias("id")))
-    pairs = indexed.join(wanted, "id").toArrow()
-    if not len(pairs):
-        return replace(hashes, width=_WIDEST)
-    neighbours = Vectors.of(pairs)
-    by_id = np.argsort(sample.ids)
-    askers = by_id[np.searchsorted(sample.ids, pairs["query_id"], sorter=by_id)]
-
-    narrow, wide = _NARROWEST, _WIDEST
-    while wide > narrow * _WIDTH_PRECISION:
-        trial = replace(hashes, width=math.sqrt(narrow * wide))
-        probed = trial.probes(sample.units, settings.probes)[askers]
-        recall = (probed == trial.buckets(neighbours.units)[..., None]).any(axis=(1, 2)).mean()
-        if recall >= settings.target_recall:
-            wide = trial.width
-        else:
-            narrow = trial.width
-    return replace(hashes, width=wide)
-
-
-def _scan(sample: Vectors, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        everything = [(np.arange(len(sample.ids)), np.arange(len(batch)))]
-        yield from best_matches(sample, Vectors.of(batch), everything, k).to_batches()
+def _last_distances(ranked: DataFrame, k: int) -> DataFrame:
+    """The ``distance`` from each query that has ``k`` matches to the last of them."""
+    distance = F.least(F.sqrt(F.abs(2 - 2 * F.col("score"))), F.lit(FARTHEST))
+    last = ranked.where(F.col("rank") == k)
+    return last.select(F.col("query_id").alias("id"), distance.alias("distance"))
+
+
+def _sample_distances(indexed: DataFrame, k: int, sample_size: int) -> _Distances:
+    drawn = indexed.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()
+    samples = {length: Vectors.of(rows) for length, rows in _by_length(drawn)}
+    exact = _ranked(indexed.mapInArrow(partial(_scan, samples, k), _MATCH_SCHEMA), k)
+    cosines = [(units @ units.T)[np.triu_indices(len(units), 1)] for _, units in samples.values()]
+    between = np.sqrt(2 - 2 * np.concatenate(cosines).clip(-1, 1))
+    return _Distances(_last_distances(exact, k).toArrow()["distance"].to_numpy(), between)
+
+
+def _by_length[Rows: (pa.Table, pa.RecordBatch)](rows: Rows) -> Iterator[tuple[int, Rows]]:
+    for length in pc.unique(rows["length"]).to_pylist():
+        yield length, rows.filter(pc.equal(rows["length"], length))
+
+
+def _scan(
+    samples: dict[int, Vectors], k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for length, rows in chain.from_iterable(map(_by_length, batches)):
+        if length in samples:
+            everything = [(np.arange(len(samples[length].ids)), np.arange(len(rows)))]
+            yield from best_matches(samples[length], Vectors.of(rows), everything, k).to_batches()
 
 
 def _search(
     indexed: DataFrame,
     asking: DataFrame,
     size: int,
-    hashes: StableHashes,
+    shape: IndexShape,
     k: int,
     settings: IndexSettings,
 ) -> DataFrame:
     """The best matches in each cell. A cell with too many rows is cut into a grid of tasks."""
-    cells = math.ceil(size * settings.tables / settings.cell_rows)
+    cells = math.ceil(size * shape.tables / settings.cell_rows)
+
+    def buckets(units: np.ndarray) -> np.ndarray:
+        return shape.hashes(units.shape[1], settings.seed).buckets(units)
+
+    def probes(units: np.ndarray) -> np.ndarray:
+        return shape.hashes(units.shape[1], settings.seed).probes(units, shape.probes)
 
     def routed(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         schema = f"{rows.schema.toDDL()}, cell bigint, keys array<bigint>"
         return rows.mapInArrow(partial(_route, keys_of, cells), schema)
 
-    entries = routed(indexed, hashes.buckets)
-    visits = routed(asking, partial(hashes.probes, count=settings.probes))
-
     def parts(side: str) -> Column:
         return F.ceil(F.count_if(F.col("side") == side) / (2 * settings.cell_rows)).alias(side)
 
+    entries, visits = routed(indexed, buckets), routed(asking, probes)
     sides = {"slices": entries.select("cell"), "turns": visits.select("cell")}
     grids = stage(stack_labelled("side", sides).groupBy("cell").agg(*map(parts, sides)))
 
-    def seat(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def seat(rows: DataFrame, own: str, other: str) -> GroupedData:
         sized = lookup_join(rows, grids, ["cell"]).where(F.col(other) > 0)
         drawn = sized.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
         copied = drawn.withColumn(other, each_from(F.lit(0).cast("bigint"), F.col(other) - 1))
-        return before_fan_out(copied, "cell", *sides)
+        return before_fan_out(copied, "length", "cell", *sides).groupBy("length", "cell", *sides)
 
-    tasks = (
-        seat(entries, "slices", "turns")
-        .groupBy("cell", *sides)
-        .cogroup(seat(visits, "turns", "slices").groupBy("cell", *sides))
-    )
+    tasks = seat(entries, "slices", "turns").cogroup(seat(visits, "turns", "slices"))
     return tasks.applyInArrow(lambda left, right: _search_cell(left, right, k), _MATCH_SCHEMA)
 
 
@@ -174,7 +175,7 @@ def _route(
     keys_of: Callable[[np.ndarray], np.ndarray], cells: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each row once for every cell that some of its keys fall into, with those keys."""
-    for batch in batches:
+    for _, batch in chain.from_iterable(map(_by_length, batches)):
         for start in range(0, len(batch), _QUERIES_PER_PASS):
             rows = batch[start : start + _QUERIES_PER_PASS]
             keys = keys_of(Vectors.of(rows).units).reshape(len(rows), -1)

@@ -2,9 +2,11 @@
 
 A vector's bucket is the cell of a grid that its Gaussian (2-stable) projections fall into (Datar et
 al., 2004). A neighbour that misses this cell most likely lies just across its nearest walls, so a
-query also probes those cells (Lv et al., "Multi-probe LSH", 2007).
+query also probes those cells (Lv et al., "Multi-probe LSH", 2007). The grid is not shifted: with a
+wall through the origin, every projection divides unit vectors however wide the cells are.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,19 +17,18 @@ class StableHashes:
     """Several tables of projections. A key is a random linear form of a cell's coordinates."""
 
     directions: np.ndarray
-    shifts: np.ndarray
     coefficients: np.ndarray
     origins: np.ndarray
-    width: float = 1.0
 
     @classmethod
-    def draw(cls, dimensions: int, tables: int, projections: int, seed: int) -> "StableHashes":
-        """Random tables for vectors of the given length."""
+    def draw(
+        cls, dimensions: int, tables: int, projections: int, seed: int, width: float = 1.0
+    ) -> "StableHashes":
+        """Random tables for vectors of the given length, with cells of the given ``width``."""
         random = np.random.default_rng(seed)
         shape = (tables, projections)
         return cls(
-            directions=random.normal(size=(dimensions, *shape)),
-            shifts=random.random(shape),
+            directions=random.normal(size=(dimensions, *shape)) / width,
             coefficients=random.integers(1 << 63, size=shape),
             origins=random.integers(1 << 63, size=tables),
         )
@@ -37,25 +38,30 @@ class StableHashes:
         return self._keys(self._positions(vectors))
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector and table, the ``count`` keys likeliest to hold a neighbour, in order.
-
-        Moving a coordinate by one costs the squared distance to that wall, and the chance of
-        success falls exponentially with the total cost. Keeping the cheapest choices after each
-        coordinate finds the cheapest overall, since leaving a coordinate alone is free.
-        """
+        """For each vector and table, the ``count`` keys likeliest to hold a neighbour, in order."""
         positions = self._positions(vectors)
         keys = self._keys(positions)[..., None]
-        costs = np.zeros(keys.shape)
-        for below, step in zip(np.moveaxis(positions % 1, 2, 0), self.coefficients.T):
-            below, step = below[..., None], step[:, None]
-            costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=2)
-            keys = np.concatenate([keys, keys - step, keys + step], axis=2)
-            cheapest = np.argsort(costs, axis=2, kind="stable")[..., :count]
-            costs, keys = (np.take_along_axis(part, cheapest, axis=2) for part in (costs, keys))
+        for kept, step in zip(cheapest_moves(positions, count), self.coefficients.T[..., None]):
+            keys = np.take_along_axis(np.dstack([keys, keys - step, keys + step]), kept, axis=2)
         return keys
 
     def _positions(self, vectors: np.ndarray) -> np.ndarray:
-        return np.tensordot(vectors, self.directions, axes=1) / self.width + self.shifts
+        return np.tensordot(vectors, self.directions, axes=1)
 
     def _keys(self, positions: np.ndarray) -> np.ndarray:
         return self.origins + (np.floor(positions).astype(np.int64) * self.coefficients).sum(axis=2)
+
+
+def cheapest_moves(positions: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """For each coordinate in turn, the places of the ``count`` cheapest choices so far, in order.
+
+    The choices are the earlier ones with this coordinate left alone, then lowered, then raised.
+    A move costs the squared distance to that wall, and the chance of success falls exponentially
+    with the total cost. No dropped choice can return, since leaving a coordinate alone is free.
+    """
+    costs = np.zeros((*positions.shape[:-1], 1))
+    for below in np.moveaxis(positions % 1, -1, 0)[..., None]:
+        costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=-1)
+        kept = np.argsort(costs, axis=-1, kind="stable")[..., :count]
+        costs = np.take_along_axis(costs, kept, axis=-1)
+        yield kept

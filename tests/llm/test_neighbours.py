@@ -5,7 +5,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from aftergale.llm.neighbours import IndexSettings, nearest_neighbours
+from aftergale.llm.index_shape import IndexSettings, cheapest_shape
+from aftergale.llm.neighbours import nearest_neighbours
 from aftergale.llm.stable_hashing import StableHashes
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
@@ -14,16 +15,62 @@ VECTORS = "vec_id bigint, embedding array<double>"
 NAN, INF = float("nan"), float("inf")
 
 
+def unit_vectors(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def test_probes_are_the_cheapest_perturbations_in_order():
     hashes = StableHashes.draw(dimensions=6, tables=1, projections=5, seed=0)
     vector = np.random.default_rng(1).normal(size=(1, 6))
-    below = ((vector @ hashes.directions[:, 0] + hashes.shifts) % 1)[0]
+    below = (vector @ hashes.directions[:, 0] % 1)[0]
     moves = np.array(list(product((-1, 0, 1), repeat=5)))
     costs = (moves == -1) @ below**2 + (moves == 1) @ (1 - below) ** 2
     expected = hashes.buckets(vector)[0] + moves[np.argsort(costs)] @ hashes.coefficients[0]
     assert hashes.probes(vector, 40)[0, 0].tolist() == expected[:40].tolist()
 
 
+@pytest.mark.parametrize("radius", [0.01, 0.4, 1.1])
+def test_a_shape_finds_vectors_at_its_radius_as_often_as_promised(radius):
+    random, settings = np.random.default_rng(0), IndexSettings(probes=32)
+    queries, sideways = map(unit_vectors, random.normal(size=(2, 1000, 200)))
+    sideways = unit_vectors(sideways - np.vecdot(sideways, queries)[:, None] * queries)
+    cosine = 1 - radius**2 / 2
+    neighbours = cosine * queries + (1 - cosine**2) ** 0.5 * sideways
+    shape = cheapest_shape(radius, np.full(100, 2**0.5), 10**6, settings)
+    hashes = shape.hashes(200, seed=0)
+    met = hashes.probes(queries, shape.probes) == hashes.buckets(neighbours)[..., None]
+    assert settings.target_recall - 0.03 < met.any(axis=(1, 2)).mean() < 0.99
+
+
+def test_even_without_structure_fewer_pairs_are_scored_than_by_a_scan():
+    units = unit_vectors(np.random.default_rng(0).normal(size=(2000, 64)))
+    distances = np.linalg.norm(units[:100, None] - units[100:], axis=2)
+    nearest = np.argsort(distances, axis=1)[:, :5]
+    radius = np.take_along_axis(distances, nearest, axis=1).max()
+    shape = cheapest_shape(radius, distances.ravel(), len(units), IndexSettings())
+    hashes = shape.hashes(64, seed=0)
+    buckets, probes = hashes.buckets(units[100:]), hashes.probes(units[:100], shape.probes)
+    meetings = np.stack([np.isin(buckets, probed).sum(axis=1) for probed in probes])
+    assert meetings.mean() < 0.9
+    assert (np.take_along_axis(meetings, nearest, axis=1) > 0).mean() >= 0.9
+
+
+def test_queries_outside_the_clusters_and_of_a_rarer_length_reach_the_recall(table):
+    random = np.random.default_rng(0)
+    common = np.repeat(random.normal(size=(50, 32)), 40, axis=0)
+    common += 0.05 * random.normal(size=common.shape)
+    common[::20] = random.normal(size=(100, 32))
+    kinds = {0: unit_vectors(common), 2000: unit_vectors(random.normal(size=(400, 7)))}
+    rows = [row for first, units in kinds.items() for row in enumerate(units.tolist(), first)]
+    vectors = table(VECTORS, *rows, (3000, [1.0]), (3001, [-2.0]))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 5)
+    pairs = set(rows_of(found.select("query_id", "vec_id")))
+    for first, units in kinds.items():
+        exact = first + np.argsort(-units[::20] @ units.T, axis=1)[:, :6]
+        assert np.mean([(own, other) in pairs for own, *others in exact for other in others]) >= 0.9
+    assert (3000, 3001) in pairs and len(pairs) == 5 * 240 + 1
+
+
 @pytest.mark.parametrize("cell_rows", [8192, 100], ids=["whole cells", "cut cells"])
 def test_recall_scores_and_ties_with_a_third_of_all_vectors_equal(table, cell_rows):
     random = np.random.default_rng(0)
@@ -35,7 +82,7 @@ def test_recall_scores_and_ties_with_a_third_of_all_vectors_equal(table, cell_ro
     queries = vectors.where("vec_id % 2 = 0")
     found = sorted(rows_of(nearest_neighbours(vectors, queries, 5, settings)))
 
-    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    units = unit_vectors(matrix)
     cosines = units @ units.T - 9 * np.eye(len(units))
     exact = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :5]
     assert [row[:2] for row in found] == list(product(range(0, 1500, 2), range(1, 6)))
