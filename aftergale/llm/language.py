@@ -4,7 +4,8 @@ Spark counts the byte n-grams of every labelled text. From these counts each wor
 per language, and ``mixture`` finds the languages and proportions that explain a document best.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,12 @@ from pyspark.sql import functions as F
 from aftergale.errors import InputError
 from aftergale.llm import arrays
 from aftergale.llm.mixture import infer_proportions
-from aftergale.llm.words import Words, map_texts, per_text, text_chunks
+from aftergale.llm.words import Words, map_texts, per_text, text_chunks, text_sizes
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-# N-grams are hashed into this many bits, which bounds the model at 1 MB per language.
+# N-grams are hashed into this many bits. A language takes 8 bytes for each one that it has.
 HASH_BITS = 18
-MOST_LANGUAGES = 256
 # A language's n-gram frequencies are blended with this share of those of all languages.
 SMOOTHING = 0.01
 # Names, loans and typing errors: no single word rules a language out by more than this factor.
@@ -30,40 +30,48 @@ LEAST_LIKELIHOOD = 1e-3
 
 # Likelihoods held at a time: distinct words of the documents in hand, times languages.
 _CELLS_PER_PASS = 1 << 18
+# Text whose words get their likelihoods together: its bytes, times languages.
+_BYTES_PER_PASS = 1 << 27
 _FIELDS = {"lang_pred": "string", "score": "double", "proportions": "map<string, double>"}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each hashed n-gram in each language."""
+    """The hashed ``ngrams`` seen in each language, with their log-probabilities there."""
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    ngrams: Sequence[np.ndarray]
+    log_probabilities: Sequence[np.ndarray]
+    # The log-probability of each n-gram in a language in which it was not seen.
+    unseen: np.ndarray
     # What a further language must add to a document's log-likelihood: about two telling words.
     penalty: float = 6.0
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "LanguageModel":
+    def fit(cls, labelled: DataFrame, max_languages: int = 4096) -> "LanguageModel":
         """Count the n-grams of every whole ``text`` that has a ``lang``.
 
         Repeated rows count again. A language whose texts hold no letter is not learned, and an
-        empty table gives a model without languages. More than ``MOST_LANGUAGES`` different labels
-        raise ``InputError``.
+        empty table gives a model without languages. More than ``max_languages`` different labels
+        raise ``InputError``, since every task has to hold the model.
         """
         texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-        if texts.agg(F.count_distinct("lang")).first()[0] > MOST_LANGUAGES:
-            raise InputError(f"lang has over {MOST_LANGUAGES} values; is it the right column?")
+        if texts.agg(F.count_distinct("lang")).first()[0] > max_languages:
+            raise InputError(f"lang has over {max_languages} values; is it the right column?")
         by_task = map_texts(texts.dropna(), _count_ngrams, "lang string, ngram int, n double")
-        counts = by_task.groupBy("lang", "ngram").agg(F.sum("n").alias("n")).toArrow()
-
-        languages = pc.unique(counts["lang"]).sort()
-        table = np.zeros((len(languages), 1 << HASH_BITS), np.float32)
-        table[pc.index_in(counts["lang"], languages), counts["ngram"]] = counts["n"]
-        unseen = 1 / max(table.sum(), 1)
-        table /= table.sum(axis=1, keepdims=True)
-        background = table.sum(axis=0) / max(len(table), 1) + unseen
-        blended = (1 - SMOOTHING) * table + SMOOTHING * background
-        return cls(tuple(languages.to_pylist()), np.log(blended))
+        counts = by_task.groupBy("lang", "ngram").agg(F.sum("n").cast("float").alias("n"))
+        seen = F.sort_array(F.collect_list(F.struct("ngram", "n"))).alias("seen")
+        learned = counts.groupBy("lang").agg(seen).toArrow().sort_by("lang")
+        ngrams = [own.values.field("ngram").to_numpy() for own in learned["seen"]]
+        uses = [own.values.field("n").to_numpy() for own in learned["seen"]]
+
+        shares = [own / own.sum() for own in uses]
+        background = np.full(1 << HASH_BITS, 1 / max(sum(map(np.sum, uses)), 1), np.float32)
+        for own, share in zip(ngrams, shares):
+            background[own] += share / len(shares)
+        unseen = SMOOTHING * background
+        logs = [np.log((1 - SMOOTHING) * share + unseen[own]) for own, share in zip(ngrams, shares)]
+        return cls(tuple(learned["lang"].to_pylist()), ngrams, logs, np.log(unseen))
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add each whole text's ``proportions`` of words by language, ``lang_pred`` and ``score``.
@@ -99,10 +107,11 @@ class LanguageModel:
         names = pa.array([UNDETERMINED, *self.languages])
         proportions = np.zeros((len(texts), len(names)))
         best, scores = np.zeros(len(texts), dtype=int), np.zeros(len(texts))
-        if self.languages:
-            for rows, shares, alone in self._mixtures(Words.letter_runs(texts)):
-                proportions[rows] = shares
-                best[rows], scores[rows] = _leading_languages(shares, alone)
+        parts = arrays.portions(text_sizes(texts), _BYTES_PER_PASS // len(names))
+        for part in parts if self.languages else ():
+            for rows, shares, alone in self._mixtures(Words.letter_runs(texts[part])):
+                proportions[part][rows] = shares
+                best[part][rows], scores[part][rows] = _leading_languages(shares, alone)
         rows, present = np.nonzero(proportions)
         bounds = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
         by_name = pa.MapArray.from_arrays(bounds, names.take(present), proportions[rows, present])
@@ -127,7 +136,9 @@ class LanguageModel:
             logs[0] -= counts * np.log(1 << HASH_BITS)
             words = np.flatnonzero(counts)
             starts = arrays.bounds_of(counts)[words]
-            for sums, table in zip(logs[1:], self.log_probabilities):
+            for sums, seen, own in zip(logs[1:], self.ngrams, self.log_probabilities):
+                table = self.unseen.copy()
+                table[seen] = own
                 sums[words] += np.add.reduceat(table[ngrams], starts)
         # The orders overlap, so their evidence is averaged rather than added up.
         return np.maximum(np.exp((logs - logs.max(axis=0)) / LONGEST_NGRAM), LEAST_LIKELIHOOD)
@@ -154,16 +165,16 @@ def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
+    totals = defaultdict(lambda: (np.zeros(0, np.int32), np.zeros(0)))
     for chunk in text_chunks(batches):
         for language in pc.unique(chunk["lang"]).to_pylist():
             words = Words.letter_runs(chunk["text"].filter(pc.equal(chunk["lang"], language)))
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            if language not in totals:
-                totals[language] = np.zeros(1 << HASH_BITS)
+            table = np.zeros(1 << HASH_BITS)
+            table.put(*totals[language])
             for ngrams, counts in _ngrams(words.vocabulary):
-                totals[language] += np.bincount(ngrams, np.repeat(uses, counts), 1 << HASH_BITS)
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts).astype(np.int32)
-        columns = [pa.repeat(language, len(seen)), seen, counts[seen]]
-        yield pa.record_batch(columns, names=["lang", "ngram", "n"])
+                table += np.bincount(ngrams, np.repeat(uses, counts), 1 << HASH_BITS)
+            seen = np.flatnonzero(table).astype(np.int32)
+            totals[language] = seen, table[seen]
+    for language, (seen, counts) in totals.items():
+        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "ngram": seen, "n": counts})

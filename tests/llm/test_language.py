@@ -1,5 +1,8 @@
 """Language mixtures, on made-up languages with overlapping alphabets."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from aftergale.errors import InputError
 from aftergale.llm.language import LanguageModel
 from aftergale.llm.mixture import infer_proportions
+from tests.llm.brute_force import windows
 from tests.llm.corpora import (
     DOCUMENTS,
     assert_clashing_columns_intact,
@@ -27,14 +31,45 @@ def unseen(language: str, n_words: int) -> str:
     return prose(n_words, n_words, vocabulary(1, letters=ALPHABETS[language]))
 
 
+TRAINING = [
+    (language, prose(seed, 200, vocabulary(0, letters=letters)))
+    for language, letters in ALPHABETS.items()
+    for seed in range(10)
+]
+
+
+def ngrams_of(text: str) -> list[tuple]:
+    words = [f" {word} ".encode() for word in text.split()]
+    return [ngram for word in words for order in (1, 2, 3, 4) for ngram in windows(word, order)]
+
+
+def plain_proportions(text: str) -> dict[str, float]:
+    """The mixture of the best of all sets of languages, from n-grams that are not hashed."""
+    corpora = (" ".join(own for lang, own in TRAINING if lang == name) for name in ALPHABETS)
+    counts = [Counter(ngrams_of(corpus)) for corpus in corpora]
+    totals = np.array([own.total() for own in counts])
+
+    def likelihoods(word: str) -> np.ndarray:
+        shares = np.array([[own[ngram] for own in counts] for ngram in ngrams_of(word)]) / totals
+        background = shares.mean(axis=1, keepdims=True) + 1 / totals.sum()
+        blended = 0.99 * shares + 0.01 * background
+        logs = [-len(shares) * np.log(2**18), *np.log(blended).sum(axis=0)]
+        return np.maximum(np.exp((logs - max(logs)) / 4), 1e-3)
+
+    words, fits = np.array([likelihoods(word) for word in text.split()]), {}
+    for chosen in (some for size in (1, 2, 3, 4) for some in combinations(range(4), size)):
+        own, shares = words[:, chosen], np.full(len(chosen), 1 / len(chosen))
+        for _ in range(200):
+            shares = (own * shares / (own @ shares)[:, None]).mean(axis=0)
+        price = len(chosen) * (6 + np.log(len(words)) / 2)
+        names = np.array(["und", *ALPHABETS])[list(chosen)].tolist()
+        fits[np.log(own @ shares).sum() - price] = dict(zip(names, shares))
+    return fits[max(fits)]
+
+
 @pytest.fixture(scope="module")
 def model(table):
-    rows = [
-        (language, prose(seed, 200, vocabulary(0, letters=letters)))
-        for language, letters in ALPHABETS.items()
-        for seed in range(10)
-    ]
-    rows += [(None, "never learned"), ("dd", "1 2 3"), ("aa", None), ("aa", "")]
+    rows = [*TRAINING, (None, "never learned"), ("dd", "1 2 3"), ("aa", None), ("aa", "")]
     return LanguageModel.fit(with_clashing_columns(table(LABELLED, *rows)))
 
 
@@ -70,6 +105,14 @@ def test_mixtures_get_their_languages_and_no_others(table, model):
     assert plan_of(identified).count("in_chunks(") == 1
 
 
+def test_mixtures_equal_those_of_trying_every_set_of_languages(table, model):
+    sizes = np.random.default_rng(0).choice([0, 0, 1, 3, 10, 40], (30, 3)) + [2, 0, 0]
+    texts = [" ".join(map(unseen, ALPHABETS, own)) for own in sizes.tolist()]
+    identified = model.identify(table(DOCUMENTS, *enumerate(texts)))
+    for text, proportions in rows_of(identified.select("text", "proportions")):
+        assert dict(proportions) == pytest.approx(plain_proportions(text), abs=0.01)
+
+
 def test_odd_rows_get_a_verdict_and_keep_their_columns(table, model):
     assert model.languages == tuple(ALPHABETS)
     documents = with_clashing_columns(table(DOCUMENTS, *odd_documents()), "score")
@@ -94,5 +137,15 @@ def test_nothing_to_learn_from(spark, table):
     model, documents = LanguageModel.fit(table(LABELLED)), table(DOCUMENTS, (1, "words"), (2, "3"))
     assert_rows(model.identify(documents).select("lang_pred", "score"), [("und", 0.0)] * 2)
     assert_rows(model.keep_identified(documents), [(1, "words")])
+    numbered = spark.range(300).toDF("lang").withColumn("text", F.lit("a"))
     with pytest.raises(InputError, match="right column"):
-        LanguageModel.fit(spark.range(300).toDF("lang").withColumn("text", F.lit("a")))
+        LanguageModel.fit(numbered, max_languages=256)
+
+
+def test_hundreds_of_languages_are_learned_and_a_tie_goes_to_the_first_name(table):
+    scripts = ["".join(chr(0x4E00 + 7 * n + step) for step in range(7)) for n in range(300)]
+    rows = [(f"l{n}", prose(n, 60, vocabulary(n, 30, script))) for n, script in enumerate(scripts)]
+    model = LanguageModel.fit(table(LABELLED, *rows, ("twin", rows[0][1])))
+    assert len(model.languages) == 301
+    identified = model.identify(table(LABELLED, *rows))
+    assert_rows(identified.select("lang_pred", "text"), rows)

@@ -67,7 +67,8 @@ def test_tabulated_factors_give_the_softmax_of_the_trained_prediction(network, s
     symbols = np.random.default_rng(1).integers(50, size=300)
     predictions = scaled._predict(*scaled._padded(symbols, np.array([300])))[2].astype(float)
     classes, tokens = scaled._class_of, np.arange(300)
-    of_classes = predictions @ scaled._class_vectors.T + np.log(np.bincount(classes, scaled.unigram))
+    priors = np.bincount(classes, scaled.unigram)
+    of_classes = predictions @ scaled._class_vectors.T + np.log(priors)
     of_symbols = predictions @ scaled.weights[:50].T + np.log(scaled.unigram)
     of_symbols[classes[symbols, None] != classes] = -np.inf
     expected = sum(
