@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from aftergale.storage.parquet import create_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The property that names the folder of the step of ``stage_in_turn`` that a thread is running.
+_STEP_FOLDER = "aftergale.step.folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,17 +38,49 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it until the application ends.
+    """Compute ``df`` once and keep it until the application or a step of ``stage_in_turn`` ends.
 
     Unlike a checkpoint, the written table also tells the planner its true size, and later steps
     read only the columns they need.
     """
-    folder = OwnFolder(df.sparkSession, shared_folder(df.sparkSession), "stage")
+    spark = df.sparkSession
+    parent = spark.sparkContext.getLocalProperty(_STEP_FOLDER) or shared_folder(spark)
+    folder = OwnFolder(spark, parent, "stage")
     stored = create_parquet(df, folder.path)
     folder.remove_at_exit()
     return stored
 
 
+def stage_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, holding two results at most.
+
+    Once a result is written, the one before it goes, and so does all that the step staged or
+    shuffled. The last result stays until the application ends.
+    """
+    spark, earlier = df.sparkSession, None
+    for step in steps:
+        folder = OwnFolder(spark, shared_folder(spark), "stage")
+        with _step_folder(spark), releasing_shuffles(spark):
+            df = create_parquet(step(df), folder.path)
+        folder.remove_at_exit()
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return df
+
+
+@contextmanager
+def _step_folder(spark: SparkSession) -> Iterator[None]:
+    folder, context = OwnFolder(spark, shared_folder(spark), "step"), spark.sparkContext
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    context.setLocalProperty(_STEP_FOLDER, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STEP_FOLDER, outer)
+        folder.remove()
+
+
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, for a table that nothing reads after the ``with`` block."""

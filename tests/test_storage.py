@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from aftergale.storage import filesystem
-from aftergale.storage.scratch import shared_folder, stage, staged
+from aftergale.storage.scratch import shared_folder, stage, stage_in_turn, staged
 from aftergale.storage.versioned import Change, VersionedTable
 from tests.support.compare import assert_rows
 from tests.support.faults import crashing
@@ -37,6 +37,20 @@ def test_stages_lie_in_the_shared_folder_and_blocks_clean_up(spark):
     assert not any(filesystem.exists(spark, file) for file in passing.inputFiles())
 
 
+def test_steps_in_turn_release_their_input_and_all_they_staged(spark):
+    files = []
+
+    def double(df):
+        assert not any(filesystem.exists(spark, file) for file in files)
+        doubled = stage(df.selectExpr("2 * id AS id"))
+        files.extend([*df.inputFiles(), *doubled.inputFiles()])
+        return doubled
+
+    assert_rows(stage_in_turn(spark.range(3), [double] * 3), [(0,), (8,), (16,)])
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert not any("/step-" in file for file in stage(spark.range(1)).inputFiles())
+
+
 @pytest.fixture
 def stored(spark, table, tmp_path):
     versioned = VersionedTable(spark, str(tmp_path), SCHEMA)
