@@ -49,13 +49,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in a shuffle into shards with equally many rows."""
-    sharded = assign_shards(read_table(spark, folder, "documents"), SHARDS)
+    """Each document's place in a shuffle into shards with equally many rows. No text is moved."""
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    return sharded.select(
+    digests = read_table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(content).cast("bigint") + 8).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return assign_shards(stage(digests), SHARDS, text_hash="text_hash").select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -142,6 +147,16 @@ def training_triples(embeddings: DataFrame) -> DataFrame:
     return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
 
 
+def formatted_conversations(
+    spark: SparkSession, folder: str, further_turns: DataFrame | None = None
+) -> DataFrame:
+    """Each conversation and its trained text, as read back from its formatted examples."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    if further_turns is not None:
+        turns = turns.unionByName(further_turns)
+    return conversation_digests(chat.expand_prefix_targets(turns, keep_tail=True))
+
+
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Read each conversation and all that is trained on back from its examples, tail included."""
     turns = F.when(F.col("is_last"), chat.parse_turns("text")).alias("turns")

@@ -75,7 +75,9 @@ class FeistelPermutation:
         return F.pmod(F.xxhash64(F.lit(self.seed).cast("bigint"), key, half), self._grid[0])
 
 
-def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(
+    documents: DataFrame, shards: int, seed: int = 0, text_hash: str | None = None
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
     Shards differ by one row at most, and the result does not depend on how the input is split or
@@ -83,10 +85,14 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     row gets a slot of its own, whether its text is null, empty or long or the row is repeated;
     rows equal in both columns are interchangeable. Other columns pass through, except that the two
     new ones replace their namesakes. An empty table stays empty.
+
+    To place rows without moving their texts, name a ``text_hash`` column that holds ``xxhash64``
+    of each instead.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    numbered = number_rows(documents, F.col("doc_id"), F.xxhash64("text"))
+    content = F.col(text_hash) if text_hash else F.xxhash64("text")
+    numbered = number_rows(documents, F.col("doc_id"), content)
     permutation = FeistelPermutation(numbered.count(), seed)
     shuffled = numbered.select("row", permutation.forward(F.col("number")).alias("position"))
     position = F.col("position")

@@ -1,8 +1,11 @@
-"""Deduplication the slow and obvious way."""
+"""Deduplication and shuffling the slow and obvious way."""
 
+import math
+import struct
 from itertools import combinations
 
 import numpy as np
+import xxhash
 
 
 def words(text: str | None) -> list[bytes]:
@@ -47,3 +50,19 @@ def near_duplicate_groups(rows: list[tuple]) -> list[tuple]:
         smallest = min((other for other in ids if other is not None), default=None)
         results.append((doc_id, len(own), smallest, smallest == doc_id))
     return results
+
+
+def shuffled_position(number: int, size: int, seed: int = 0) -> int:
+    """Eight Feistel rounds on a near-square grid, repeated until the number is in range."""
+    height = math.isqrt(size)
+    width = -(-size // height)
+    while True:
+        for key in range(8):
+            left, right = divmod(number, width)
+            # Spark starts from 42, and seeds the hash of each value with that of the one before.
+            noise = 42
+            for value in struct.pack("<q", seed), struct.pack("<i", key), struct.pack("<q", right):
+                noise = xxhash.xxh64_intdigest(value, noise)
+            number = right * height + (left + noise - (noise >> 63 << 64)) % height
+        if number < size:
+            return number
