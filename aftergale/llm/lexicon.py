@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from aftergale.llm import arrays
 from aftergale.llm.near_duplicates import group_near_duplicates
 from aftergale.llm.rows import narrow
-from aftergale.llm.words import Words, map_texts, per_text, text_chunks
-from aftergale.storage.scratch import staged
+from aftergale.llm.words import Words, map_texts, text_chunks
+from aftergale.operators.tables import union_by_name
+from aftergale.storage.scratch import stage, staged
 
 STEM_LETTERS = (4, 6)
 # A candidate stands in at least two positive texts, and these make up this share of all with it.
@@ -70,42 +71,49 @@ def grouped_copies(labelled: DataFrame) -> Iterator[DataFrame]:
             yield grouped.select("text", "label", "copies", group)
 
 
-def candidate_terms(grouped: DataFrame) -> list[str]:
-    """All terms that mostly go with ``label`` 1 in the texts of ``grouped_copies``."""
-    held = map_texts(grouped.where("label = 1"), _list_terms, "term string, group bigint")
-    positives = held.distinct().groupBy("term").agg(F.count("*").alias("positive"))
-    counts = map_texts(grouped.where("label = 0"), _count_terms, "term string, texts bigint")
-    negatives = counts.groupBy("term").agg(F.sum("texts").alias("negative"))
-    totals = positives.join(negatives, "term", "left").fillna(0)
-    positive, total = F.col("positive"), F.col("positive") + F.col("negative")
-    likely = totals.where((positive >= 2) & (positive >= LEAST_PRECISION * total))
-    return likely.select("term").toArrow()["term"].to_pylist()
-
-
-def marker_cues(grouped: DataFrame, cues: Cues) -> list[int]:
-    """All cues that explain the positive texts of ``grouped_copies``, best first.
+def term_credits(grouped: DataFrame) -> DataFrame:
+    """The ``credit`` of every ``term`` that mostly goes with ``label`` 1 in ``grouped_copies``.
 
     Every rare word of a positive text looks telling. So each positive text has one unit of credit
-    to share among its cues, in proportion to their precision and to the credit that they earn
-    elsewhere. Bystanders end up with almost none. Texts with the same cues have one unit together.
+    to share among its terms, in proportion to their precision and to the credit that they earn
+    elsewhere. Bystanders end up with almost none. Texts with the same terms have one unit together.
+    """
+    listed = map_texts(grouped.where("label = 1"), _list_terms, "term string, group bigint")
+    likely = stage(narrow(_likely_terms(listed.distinct(), grouped.where("label = 0"))))
+    held = stage(narrow(listed.join(likely, "term", "left_semi").distinct()))
+    term_sets = held.groupBy("group").agg(F.bit_xor(F.xxhash64("term")).alias("terms"))
+    claimants = held.join(term_sets.groupBy("terms").agg(F.min("group").alias("group")), "group")
+
+    credits = likely.withColumn("credit", F.lit(1.0))
+    claim = F.col("credit") * F.col("precision")
+    rivals = F.sum(_exact(claim)).over(Window.partitionBy("group")).cast("double")
+    earned = F.sum(_exact(F.col("share"))).cast("double").alias("credit")
+    for _ in range(_CREDIT_STEPS):
+        shares = claimants.join(credits, "term").withColumn("share", claim / rivals)
+        credits = shares.groupBy("term", "precision").agg(earned)
+    return credits.select("term", "credit")
+
+
+def marker_terms(grouped: DataFrame) -> list[str]:
+    """All terms that explain the positive texts of ``grouped_copies``, best first.
+
+    Credits add up to the number of these texts at most, which bounds the list at any vocabulary.
     """
-    found = grouped.withColumn("cues", per_text(grouped, cues.find, "array<int>"))
-    pairs = found.select("group", "label", F.explode("cues").alias("cue")).distinct()
-    with staged(narrow(pairs)) as held:
-        own_cues = F.sort_array(F.collect_list("cue")).alias("cues")
-        positives = held.where("label = 1").groupBy("group").agg(own_cues)
-        distinct = positives.groupBy("cues").agg(F.min("group").alias("group"))
-        claimants = distinct.select("group", F.explode("cues").alias("cue"))
-        precision = (F.sum("label") / (F.count("*") + 1)).alias("precision")
-        credits = held.groupBy("cue").agg(precision, F.lit(1.0).alias("credit"))
-        claim = F.col("credit") * F.col("precision")
-        rivals = F.sum(_exact(claim)).over(Window.partitionBy("group")).cast("double")
-        earned = F.sum(_exact(F.col("share"))).cast("double").alias("credit")
-        for _ in range(_CREDIT_STEPS):
-            shares = claimants.join(F.broadcast(credits), "cue").withColumn("share", claim / rivals)
-            credits = shares.groupBy("cue", "precision").agg(earned)
-        markers = credits.where(F.round("credit", 12) >= LEAST_CREDIT).collect()
-    return [row.cue for row in sorted(markers, key=lambda row: (-row.credit, row.cue))]
+    markers = term_credits(grouped).where(F.round("credit", 12) >= LEAST_CREDIT).collect()
+    return [row.term for row in sorted(markers, key=lambda row: (-row.credit, row.term))]
+
+
+def _likely_terms(held: DataFrame, negative_texts: DataFrame) -> DataFrame:
+    in_positives = held.select("term", F.lit(1).alias("positive"))
+    in_negatives = map_texts(negative_texts, _count_terms, "term string, texts bigint")
+    positive = F.count("positive")
+    total = positive + F.coalesce(F.sum("texts"), F.lit(0))
+    terms = union_by_name(in_positives, in_negatives).groupBy("term")
+    judged = terms.agg(
+        (positive / (total + 1)).alias("precision"),
+        ((positive >= 2) & (positive >= LEAST_PRECISION * total)).alias("likely"),
+    )
+    return judged.where("likely").drop("likely")
 
 
 def _exact(number: Column) -> Column:

@@ -1,12 +1,17 @@
 """Logistic regression on sparse 0/1 features with probabilities as targets."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 from aftergale.llm import arrays
 
 # The penalties on the absolute and on the squared weights. The first sets chance features to 0.
 L1_PENALTY, L2_PENALTY = 0.1, 0.05
-TRAINING_STEPS = 600
+# Training ends when no coefficient is pulled by more than this share of one row's largest error.
+TOLERANCE = 1e-4
+
+_ROUNDING = 1e-12
 
 
 def probabilities(
@@ -20,22 +25,58 @@ def probabilities(
 def fit_logistic(
     features: np.ndarray, sizes: np.ndarray, targets: np.ndarray, counts: np.ndarray, width: int
 ) -> tuple[np.ndarray, float]:
-    """The ``width`` weights and the bias for rows that each occur ``counts`` times.
+    """The optimal ``width`` weights and the bias for rows that each occur ``counts`` times.
+
+    Each step roughly minimises a quadratic model of the loss, and is halved until the loss falls
+    (Lee, Sun and Saunders, "Proximal Newton-type methods", 2014).
+    """
+    owners, penalised = arrays.owners_of(sizes), np.arange(width + 1) < width
+
+    def per_row(point: np.ndarray) -> np.ndarray:
+        return point[-1] + np.bincount(owners, point[features], len(sizes))
+
+    def per_coefficient(amounts: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(features, amounts[owners], width), amounts.sum())
+
+    def loss(point: np.ndarray) -> float:
+        margins, penalties = per_row(point), L1_PENALTY * np.abs(point) + L2_PENALTY / 2 * point**2
+        return counts @ (np.logaddexp(0, margins) - targets * margins) + penalised @ penalties
+
+    def modelled_slope(point: np.ndarray) -> np.ndarray:
+        errors = counts * (chances - targets) + spreads * per_row(point - current)
+        return per_coefficient(errors) + L2_PENALTY * penalised * point
+
+    current = np.zeros(width + 1)
+    while True:
+        chances = probabilities(current[:-1], current[-1], features, sizes)
+        spreads = counts * chances * (1 - chances)
+        curvature = per_coefficient(spreads * (sizes + 1)) + L2_PENALTY
+        descent = _descend(current, modelled_slope, curvature, L1_PENALTY * penalised)
+        _, pull = next(descent)
+        if not pull > TOLERANCE:
+            return current[:-1], float(current[-1])
+        goal = next(point for point, rest in descent if rest <= pull / 10)
+        while loss(goal) > loss(current) * (1 + _ROUNDING):
+            goal = (goal + current) / 2
+        current = goal
+
+
+def _descend(
+    start: np.ndarray,
+    slope: Callable[[np.ndarray], np.ndarray],
+    curvature: np.ndarray,
+    l1_penalty: np.ndarray,
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Accelerated proximal gradient steps (Beck and Teboulle, 2009), each with the strongest pull.
 
-    Runs a fixed number of accelerated proximal gradient steps (Beck and Teboulle, 2009), each
-    coordinate scaled by a bound on its curvature, so there is no learning rate to choose.
+    Coordinates are scaled by bounds on their curvature, so there is no learning rate to choose.
+    The momentum is dropped whenever it points uphill.
     """
-    owners = arrays.owners_of(sizes)
-
-    def per_coefficient(per_row: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(features, per_row[owners], width), per_row.sum())
-
-    penalised = np.arange(width + 1) < width
-    curvature = per_coefficient(counts * (sizes + 1) / 4) + L2_PENALTY
-    current = ahead = np.zeros(width + 1)
-    for step in range(TRAINING_STEPS):
-        errors = counts * (probabilities(ahead[:-1], ahead[-1], features, sizes) - targets)
-        moved = ahead - (per_coefficient(errors) + L2_PENALTY * penalised * ahead) / curvature
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - L1_PENALTY * penalised / curvature, 0)
-        current, ahead = shrunk, shrunk + step / (step + 3) * (shrunk - current)
-    return current[:-1], float(current[-1])
+    point, ahead, run = start, start, 0
+    while True:
+        moved = ahead - slope(ahead) / curvature
+        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - l1_penalty / curvature, 0)
+        pulls = (ahead - shrunk) * curvature
+        yield shrunk, np.abs(pulls).max()
+        run = run + 1 if pulls @ (shrunk - point) < 0 else 0
+        point, ahead = shrunk, shrunk + run / (run + 3) * (shrunk - point)

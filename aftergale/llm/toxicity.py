@@ -1,6 +1,7 @@
 """A toxicity classifier trained by weak supervision.
 
-1. Lexicon voters are induced from the labelled documents, if any, and join the given voters.
+1. Lexicon voters are induced from the labelled documents, if any, and join the given voters. Spark
+   weighs all their terms, and only those that explain a toxic text leave it.
 2. Every document is searched for their cues, and Spark counts each combination of votes.
 3. ``LabelModel`` learns from these counts how accurate and how correlated the voters are.
 4. Its posterior labels train a linear classifier, which weighs each cue on its own.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
 from aftergale.llm.label_model import LabelModel
-from aftergale.llm.lexicon import Cues, candidate_terms, grouped_copies, marker_cues
+from aftergale.llm.lexicon import Cues, grouped_copies, marker_terms
 from aftergale.llm.logistic import fit_logistic, probabilities
 from aftergale.llm.voters import ENGLISH_VOTERS, Voter
 from aftergale.llm.words import per_text
@@ -76,13 +77,12 @@ class ToxicityModel:
         texts = documents.select("doc_id", F.col("text").cast("string"))
         given_terms = {term for voter in given for term in voter.terms}
         with grouped_copies(texts.join(known, "doc_id")) as labelled:
-            cues = Cues(
-                terms=sorted(given_terms.union(candidate_terms(labelled))),
-                patterns=sorted({voter.pattern for voter in given if voter.pattern}),
-            )
-            ranked = [cue for cue in marker_cues(labelled, cues) if cue < len(cues.terms)]
+            markers = [term for term in marker_terms(labelled) if term not in given_terms]
             shares = F.broadcast(stage(_copy_shares(labelled)))
-        markers = [cues.terms[cue] for cue in ranked if cues.terms[cue] not in given_terms]
+        cues = Cues(
+            terms=sorted(given_terms.union(markers)),
+            patterns=sorted({voter.pattern for voter in given if voter.pattern}),
+        )
         voters = given + _deal_out(markers, supervision.induced_voters)
         triggers = _triggers(cues, voters)
         own_cues = per_text(texts, cues.find, "array<int>").alias("cues")

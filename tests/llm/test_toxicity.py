@@ -1,12 +1,15 @@
 """Weak supervision. The abusive words and sentences here are made up for these tests."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from aftergale.llm.label_model import LabelModel
-from aftergale.llm.logistic import fit_logistic, probabilities
+from aftergale.llm.lexicon import grouped_copies, term_credits
+from aftergale.llm.logistic import L1_PENALTY, L2_PENALTY, fit_logistic, probabilities
 from aftergale.llm.toxicity import Supervision, ToxicityModel
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -22,6 +25,32 @@ LABELS = "doc_id bigint, toxic int"
 SLURS = vocabulary(7, size=12, letters="åøþðæ")
 
 
+def terms_of(text: str) -> set[str]:
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    return {*words, *(f"{word[:n]}*" for word in words for n in (4, 6) if len(word) >= n)}
+
+
+def plain_credits(texts: list[str], labels: list[int]) -> Counter:
+    held = [terms_of(text) for text in texts]
+    toxic = [terms for terms, label in zip(held, labels) if label]
+    total, positive = (Counter(term for terms in some for term in terms) for some in (held, toxic))
+    likely = {term for term, count in positive.items() if count >= max(2, 0.7 * total[term])}
+    credits = Counter(likely)
+    for _ in range(2):
+        claims = {term: credits[term] * positive[term] / (total[term] + 1) for term in likely}
+        credits = Counter()
+        for terms in {frozenset(terms & likely) for terms in toxic}:
+            credits.update({term: claims[term] / sum(map(claims.get, terms)) for term in terms})
+    return credits
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    held = terms_of(text) | {cue for cue in model.cues.patterns if re.search(cue, text)}
+    votes = [not held.isdisjoint([*voter.terms, voter.pattern]) for voter in model.voters]
+    cues = [cue in held for cue in (*model.cues.terms, *model.cues.patterns)]
+    return 1 / (1 + np.exp(-model.bias - model.weights @ [*cues, *votes]))
+
+
 def test_the_label_model_finds_accuracies_and_copied_voters_without_labels():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
@@ -49,6 +78,36 @@ def test_the_classifier_reproduces_soft_targets():
     np.testing.assert_allclose([*weights, bias], [3, -1, 0, -2], atol=0.01)
 
 
+def test_the_classifier_stops_at_the_optimum_of_an_ill_conditioned_problem():
+    draw = np.random.default_rng(0)
+    held = draw.random((400, 30)) < np.geomspace(0.005, 0.9, 30)
+    held[:, 28] = held[:, 29]
+    targets, counts = held[:, :6].any(axis=1) * 0.999, draw.integers(1, 5000, 400)
+    weights, bias = fit_logistic(np.nonzero(held)[1], held.sum(axis=1), targets, counts, width=30)
+    errors = counts * (1 / (1 + np.exp(-bias - held @ weights)) - targets)
+    slopes = errors @ held + L2_PENALTY * weights + L1_PENALTY * np.sign(weights)
+    assert abs(errors.sum()) < 1e-3
+    assert (np.abs(slopes) < 1e-3 + L1_PENALTY * (weights == 0)).all()
+
+
+def test_markers_and_scores_equal_brute_force_and_a_conflict_of_labels_is_toxic(table):
+    draw = random.Random(2)
+    truth = [int(draw.random() < 0.3) for _ in range(150)]
+    abuse = [*SLURS, "You fool", "shut up", "Scumbag!"]
+    texts = [" ".join([prose(n, 12), *draw.sample(abuse, 2 * bad)]) for n, bad in enumerate(truth)]
+    credits = plain_credits(texts, truth)
+    with grouped_copies(table("text string, label int", *zip(texts, truth))) as grouped:
+        assert_rows(term_credits(grouped), list(credits.items()))
+
+    documents = table(DOCUMENTS, *enumerate(texts))
+    labels = table(LABELS, *enumerate(truth), *((doc_id, 0) for doc_id in range(len(texts))))
+    model = ToxicityModel.fit(documents, labels)
+    given = {term for voter in Supervision().voters for term in voter.terms}
+    assert set(model.cues.terms) == given | {term for term in credits if credits[term] >= 0.5}
+    expected = [(n, plain_score(model, text), truth[n]) for n, text in enumerate(texts)]
+    assert_rows(model.score(documents).drop("text"), expected)
+
+
 def test_held_out_documents_of_a_language_without_given_voters(table):
     draw, rows, truth = random.Random(0), [], {}
     for doc_id in range(1200):
@@ -93,11 +152,13 @@ def test_copies_of_a_long_toxic_text_hide_no_markers(table):
     assert markers.issuperset(SLURS) and markers.isdisjoint(harmless)
 
 
-def test_every_term_that_goes_with_toxic_texts_is_weighed(table):
+def test_every_term_that_goes_with_toxic_texts_is_weighed_without_leaving_spark(table):
     words = vocabulary(9, size=6000)
     documents = table(DOCUMENTS, (1, " ".join(words)), (2, " ".join(reversed(words))))
-    model = ToxicityModel.fit(documents, table(LABELS, (1, 1), (2, 1)))
-    assert not set(words).difference(model.cues.terms)
+    with grouped_copies(documents.selectExpr("text", "1 AS label")) as grouped:
+        credits = dict(rows_of(term_credits(grouped)))
+    assert all(credits[word] > 0 for word in words)
+    assert sum(credits.values()) == pytest.approx(1)
 
 
 def test_given_voters_alone_supervise(table):
