@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``. What becomes of nulls, empty texts
-and repeated rows is stated by the operator that a stage calls; an empty table passes through all.
+tables. All but the last return the columns of ``documents``, whatever these are named. Every stage
+takes texts of any length whole, and turns an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +18,33 @@ from aftergale.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, held_out, r
 from aftergale.llm.substrings import remove_repeated_passages
 from aftergale.llm.tokens import read_tokenizer
 from aftergale.operators.numbering import unfold_row, whole_row
-from aftergale.storage.scratch import stage
+from aftergale.storage.scratch import stage_in_turn
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no learned language stands out."""
+    """Drop the documents that have no letter, or in which no learned language stands out.
+
+    Null and empty texts go. A row with a null ``doc_id`` or ``lang`` teaches nothing but is judged
+    like any other, and repeated rows stay or go together. A tie between two languages is kept.
+    """
     return LanguageModel.fit(docs.where(~held_out())).keep_identified(docs)
 
 
 def merge_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies, that with the smallest id."""
+    """Keep one document of each group of copies and near copies, that with the smallest id.
+
+    A null id counts as the largest. Of rows that tie in id, or are repeated, exactly one stays.
+    Null, empty and blank texts are copies of nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that earlier documents hold, and drop what has no word left by that.
 
-    ``n_chars``, if there is such a column, follows a shortened text.
+    ``n_chars``, if there is such a column, follows a shortened text. Null, empty and blank texts
+    stay. Rows with one id, repeated ones included, cut nothing from each other, and a row with a
+    null id neither cuts nor is cut.
     """
     others = whole_row(docs).withField("text", F.lit("")).alias("row")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others))
@@ -46,12 +58,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay. Rows with a null or repeated id are each judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a training sequence."""
+    """Every piece of every document with its token ids and its place in a training sequence.
+
+    A null or empty text is one end token. Every row is packed, even with a null or repeated id, and
+    pieces that tie in length are placed in the order of their ids. Other columns are left out.
+    """
     return pack_documents(docs, read_tokenizer(PACKING_TOKENIZER), PACKING_END_ID)
 
 
@@ -65,8 +84,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``, storing each result until the next is."""
+    steps = (partial(apply_stage, spark, sf_dir=sf_dir) for _, apply_stage in STAGES)
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
