@@ -126,11 +126,12 @@ def test_a_delivery_for_one_unit_opens_only_its_bucket(merge, results, monkeypat
     for file in of_birch:
         file.write_bytes(b"spoilt for this test, so that reading it would fail")
     merge("alder", [report("PH1", 2012, 7, 4)])
-    merge("storm", winds=[wind("T", "A", "2012-07-01", 40.0)])
+    storm = [wind("T", "A", "2012-07-01", 40.0)]
+    merge("storm", winds=storm)
     for file, content in of_birch.items():
         file.write_bytes(content)
     expected = [("Alder", 2012, 7, 1, 4, 1000.0), ("Birch", 2012, 7, 0, 3, 1000.0)]
-    assert_rows(merge("storm"), expected)
+    assert_rows(merge("storm", winds=storm), expected)
 
 
 def test_loading_a_year_replaces_that_year_alone_or_nothing(table, results):

@@ -69,7 +69,10 @@ def test_accepted_and_quarantined_rows_make_up_the_input(spark, odd_dir, results
 def test_each_figure_is_a_table_that_a_rerun_replaces(spark, odd_dir, results):
     exposure.storm_report(spark, odd_dir, results.folder)
     exposure.storm_report(spark, odd_dir, results.folder, range(2007, 2008))
-    assert len(list(Path(results.path("storm_report")).iterdir())) == 4
+    report = Path(results.path("storm_report"))
+    replaced = {path.name for path in (report / "_replaced").iterdir()}
+    assert len(replaced) == 4
+    assert {path.name for path in report.iterdir()} == {*replaced, "_replaced"}
     figure = spark.read.parquet(results.path("storm_report/by_year_category"))
     assert {row.period for row in figure.collect()} == {2007}
     assert len(stored_csv_rows(results.path("checks/storm_report_distinct_values"))) == 2
