@@ -50,18 +50,9 @@ def mortality_report(study: Study, results: Results) -> DataFrame:
     sums["counted_rows"] = F.count("deaths")
     cell, row_rate = ("region", "year", "month", "sex"), rate_per("deaths", "population")
     with staged(tally(study.deaths, cell, row_rate, sums)) as cells:
-        annual = annual_summary(cells)
-        by_sex = reference_month_rate(cells, ("year", "sex"))
-        seasons = cells.groupBy("month").agg(_mean_per_row("deaths", "counted_rows"))
-        figures = {
-            "deaths_by_year": _points(annual, "total_deaths", period="year"),
-            "crude_rate_by_year": _points(annual, "crude_death_rate", period="year"),
-            "mean_deaths_by_month": _points(seasons, "mean", period="month"),
-            "july_rate_by_sex": _points(by_sex, "death_rate", period="year", label="sex"),
-        }
         stored = side_by_side(
             study.spark,
-            lambda: _store_figures(results, MORTALITY_REPORT, figures),
+            lambda: _store_time_charts(results, cells),
             lambda: _store_top_regions(results, cells),
         )
         return union_by_name(*stored)
@@ -93,9 +84,24 @@ def _storm_figures(study: Study, results: Results) -> DataFrame:
         return _store_figures(results, STORM_REPORT, renamed)
 
 
+def _store_time_charts(results: Results, cells: DataFrame) -> DataFrame:
+    annual = annual_summary(cells)
+    by_sex = reference_month_rate(cells, ("year", "sex"))
+    seasons = cells.groupBy("month").agg(_mean_per_row("deaths", "counted_rows"))
+    figures = {
+        "deaths_by_year": _points(annual, "total_deaths", period="year"),
+        "crude_rate_by_year": _points(annual, "crude_death_rate", period="year"),
+        "mean_deaths_by_month": _points(seasons, "mean", period="month"),
+        "july_rate_by_sex": _points(by_sex, "death_rate", period="year", label="sex"),
+    }
+    return _store_figures(results, MORTALITY_REPORT, figures)
+
+
 def _store_top_regions(results: Results, cells: DataFrame) -> DataFrame:
     """The exact means take longest to plan, for which no other chart has to wait."""
-    leaders = rank_summary(mean_of_tallies(cells, ["region"], "mean"), "mean")
+    # A region has only a few cells per month, so one shuffle can serve both steps of its mean.
+    means = mean_of_tallies(cells.repartition("region"), ["region"], "mean")
+    leaders = rank_summary(means, "mean")
     points = _points(leaders, "mean", label="region")
     return _store_figures(results, MORTALITY_REPORT, {"top_regions": points})
 
