@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
+from aftergale.llm.broadcasts import broadcast_model
 from aftergale.llm.log_bilinear import Architecture, Network
 from aftergale.llm.word_counts import SMOOTHING, Vocabulary, count_words
 from aftergale.llm.words import map_texts, text_chunks
@@ -90,7 +91,7 @@ class WordModel:
         Rows with a null or repeated id are each scored by their own text. Other columns are left
         out, and an empty table gives an empty result.
         """
-        shared = documents.sparkSession.sparkContext.broadcast((self.vocabulary, self.network))
+        shared = broadcast_model(documents.sparkSession, (self.vocabulary, self.network))
 
         def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_listed_scores(chunk, *shared.value) for chunk in text_chunks(batches))
@@ -126,7 +127,7 @@ def _texts_of(documents: DataFrame) -> DataFrame:
 
 def _in_shards(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
     """The ``symbols`` of each text, with its ``shard`` and a ``key`` that orders it there."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.modelled_only())
+    shared = broadcast_model(texts.sparkSession, vocabulary.modelled_only())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -151,7 +152,7 @@ def _train_wave(
 ) -> Network:
     """Move each row of weights by its mean change over the shards that changed it."""
     spark = encoded.sparkSession
-    shared = spark.sparkContext.broadcast(network)
+    shared = broadcast_model(spark, network)
     columns = [f"change_{number}" for number in range(network.architecture.dimensions + 1)]
 
     def train(key: tuple, shard: pa.Table) -> pa.Table:

@@ -2,12 +2,15 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from aftergale.llm.broadcasts import broadcast_model
 from aftergale.llm.log_bilinear import Architecture, Network
 from aftergale.llm.perplexity import ModelSettings, WordModel
 from aftergale.llm.word_counts import SIGNATURES
@@ -79,6 +82,15 @@ def test_tabulated_factors_give_the_softmax_of_the_trained_prediction(network, s
     assert found == pytest.approx(expected, abs=2e-5 * scale**3)
 
 
+def test_a_broadcast_network_loads_where_the_library_is_absent(spark, network):
+    program = (
+        "import pickle, sys; sys.modules['aftergale'] = None;"
+        "print(len(pickle.load(open(sys.argv[1], 'rb')).unigram))"
+    )
+    shared = broadcast_model(spark, network)
+    assert int(subprocess.check_output([sys.executable, "-c", program, shared._path])) == 50
+
+
 def test_no_context_reaches_across_texts(network):
     first, second = np.array([1, 2, 3]), np.array([40, 7])
     together = network.log_probabilities(np.concatenate([first, second]), np.array([3, 2]))
