@@ -46,7 +46,11 @@ def join_on_keys(
 
 
 def lookup_join(
-    records: DataFrame, lookup: DataFrame, keys: Sequence[str], loads: Loads | None = None
+    records: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    loads: Loads | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Left-join a lookup to a far larger, possibly skewed table or stream.
 
@@ -56,22 +60,29 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return join_on_keys(records, F.broadcast(lookup), keys)
-    return salted_join(records, lookup, keys, loads)
+    return salted_join(records, lookup, keys, loads, unique)
 
 
 def salted_join(
-    records: DataFrame, lookup: DataFrame, keys: Sequence[str], loads: Loads | None = None
+    records: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    loads: Loads | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Left join that spreads each hot key over several tasks, copying its lookup rows to each.
 
     Without ``loads``, a table's keys are counted in one more pass, and no key of a stream counts as
     hot. A record's piece follows from its input partition. That needs none of its columns, splits
     even a mass of equal rows, and is the same when a lost task is run again.
+
+    A lookup whose keys are said to be ``unique`` multiplies no rows, so the search for hot keys
+    need not read it. Saying so wrongly costs balance, never a row.
     """
     if loads is None and records.isStreaming:
         return join_on_keys(records, lookup, keys)
     counts = loads() if loads else records.select(*keys, F.lit(1).alias("row_count"))
-    hot = F.broadcast(stage(hot_keys(counts, lookup, keys)))
+    hot = F.broadcast(stage(hot_keys(counts, lookup.limit(0) if unique else lookup, keys)))
     records, lookup = (join_on_keys(df, hot, keys) for df in (records, lookup))
     pieces = F.coalesce(_PIECES, F.lit(1)).cast("int")
     salted = records.withColumn(_SALT, F.spark_partition_id() % pieces).drop(_PIECES)

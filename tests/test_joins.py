@@ -1,5 +1,7 @@
 """Joins give the same rows by every strategy, and no strategy piles a hot key on one task."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ def counted(records):
     return records.withColumn("row_count", F.lit(1))
 
 
-@pytest.mark.parametrize("join", [join_on_keys, lookup_join, salted_join])
+@pytest.mark.parametrize(
+    "join", [join_on_keys, lookup_join, salted_join, partial(salted_join, unique=True)]
+)
 def test_nulls_match_and_repeated_keys_multiply(table, join):
     records = table("id int, key string", (1, "a"), (2, None), (3, "z"), (4, ""), (1, "a"))
     lookup = table("key string, value int", ("a", 10), ("a", 11), (None, 12), ("unused", 13))
@@ -71,6 +75,14 @@ def test_a_key_is_hot_by_the_rows_that_it_makes(spark):
     assert_rows(hot_keys(counted(keys(5000, 10)), keys(500, 500), ["key"]), [(0, 10)])
 
 
+def test_a_unique_lookup_is_not_read_to_find_hot_keys(spark):
+    records = spark.range(10).toDF("key")
+    unreadable = spark.range(1).select(F.raise_error("was read").cast("bigint").alias("key"))
+    salted_join(records, unreadable, ["key"], unique=True)
+    with pytest.raises(Exception, match="was read"):
+        salted_join(records, unreadable, ["key"])
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     records = spark.range(100_000).withColumnRenamed("id", "key")
     lookup = spark.range(100).select(F.col("id").alias("key"), F.repeat("id", 500).alias("text"))
