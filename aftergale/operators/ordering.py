@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, TimestampType
 
 from aftergale.functions.columns import exact_column
 from aftergale.functions.missing import is_missing
@@ -12,6 +12,9 @@ from aftergale.operators.exact_sums import exact_mean
 from aftergale.operators.joins import join_on_keys
 from aftergale.operators.numbering import number_rows, unfold_row
 
+# Up to this rank, Spark itself has each task cut its rows of a group before they are shuffled.
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def sort_rows(df: DataFrame, *keys: str, descending: Collection[str] = ()) -> DataFrame:
     """Sort by several keys, of which those in ``descending`` run from high to low."""
@@ -34,8 +37,7 @@ def top_k_with_ties(
     if within:
         return _top_k_of_groups(df, field, k, within, rank)
     highest = df.select(_known(field).alias("value")).orderBy(F.desc_nulls_last("value")).limit(k)
-    # As text, a value of any type comes back from Python exactly as it was.
-    texts = [text for (text,) in highest.select(F.col("value").cast("string")).collect()]
+    texts = [text for (text,) in highest.select(_spelt(F.col("value"), field.dataType)).collect()]
     leading = [text for text in texts if text is not None]
     place = F.array_position(F.lit(leading).cast(ArrayType(field.dataType)), _known(field))
     contenders = _at_least(df, field, leading[-1] if len(leading) == k else None)
@@ -79,17 +81,36 @@ def _top_k_of_groups(
     keys, value = [*within, "_measure"], F.col("_measure")
 
     def leading_values(rows: DataFrame) -> DataFrame:
+        if k > int(df.sparkSession.conf.get(_EARLY_CUT_SETTING)):
+            rows = _leaders_of_each_task(rows, field, k, within)
         place = F.row_number().over(_highest_first(field, within)).alias(rank)
         return rows.select(*within, _known(field).alias("_measure"), place).where(F.col(rank) <= k)
 
-    lowest = F.when(F.bool_and(F.isnotnull(value)), F.min(value).cast("string"))
+    lowest = F.when(F.bool_and(F.isnotnull(value)), _spelt(F.min(value), field.dataType))
     contenders = _at_least(df, field, leading_values(df).agg(lowest).first()[0])
     ranks = leading_values(contenders).groupBy(*keys).agg(F.min(rank).alias("_rank"))
     ranked = join_on_keys(contenders.withColumn("_measure", _known(field)), ranks, keys, "inner")
     return ranked.withColumn(rank, F.col("_rank")).drop("_measure", "_rank")
 
 
-def _at_least(df: DataFrame, field: StructField, lowest: str | None) -> DataFrame:
+def _leaders_of_each_task(
+    df: DataFrame, field: StructField, k: int, within: Sequence[str]
+) -> DataFrame:
+    """``k`` rows per group and input partition, so that a large group never meets in one task."""
+    place = F.row_number().over(_highest_first(field, [*within, "_task"]))
+    placed = df.withColumn("_task", F.spark_partition_id()).withColumn("_place", place)
+    return placed.where(F.col("_place") <= k)
+
+
+def _spelt(value: Column, kind: DataType) -> Column:
+    """A value in a form that passes through Python and is cast back exactly as it was."""
+    if isinstance(kind, TimestampType):
+        # Without its offset, a local time is ambiguous in the hour when clocks go back.
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+    return value if isinstance(kind, BinaryType) else value.cast("string")
+
+
+def _at_least(df: DataFrame, field: StructField, lowest: str | bytes | None) -> DataFrame:
     """The rows that reach a value, by a plain comparison with a constant; all without one."""
     if lowest is None:
         return df

@@ -20,7 +20,7 @@ from aftergale.operators.sets import common_keys, exclusive_keys
 from aftergale.operators.tables import fill_missing, filter_missing, filter_years, union_by_name
 from tests.support.compare import assert_rows
 from tests.support.inputs import INF, NAN
-from tests.support.sessions import LARGE_DATA, settings
+from tests.support.sessions import LARGE_DATA, plan_of, settings
 
 INSIDE = ["2006-01-01 00:00:00", "2022-12-31 23:59:59"]
 OUTSIDE = ["2005-12-31 23:59:59", "2023-01-01 00:00:00"]
@@ -86,6 +86,7 @@ def test_both_ways_of_ranking_agree_with_counting(table, within, k):
         ("decimal(38, 20)", Decimal("1e-20"), Decimal("2e-20")),
         ("timestamp_ntz", datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 8, 2, 30, 0, 1)),
         ("string", "10", "9"),
+        ("binary", b"\xfe", b"\xff"),
     ],
 )
 def test_the_threshold_keeps_its_type(table, kind, low, high):
@@ -94,6 +95,24 @@ def test_the_threshold_keeps_its_type(table, kind, low, high):
     assert top_k_with_ties(values.limit(0), "x").isEmpty()
 
 
+@pytest.mark.parametrize("within", [[], ["team"]])
+def test_times_of_a_repeated_hour_keep_their_order(spark, within):
+    # From 01:00 summer time to 01:40 winter time in New York, twenty minutes apart.
+    time = "timestamp_seconds(1604206800 + 1200 * id) AS x"
+    times = spark.range(6).selectExpr("id", "0 AS team", time)
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_rows(top_k_with_ties(times, "x", 2, within).select("id", "rank"), [(5, 1), (4, 2)])
+
+
+def test_a_long_ranking_cuts_a_large_group_before_gathering_it(spark):
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id % 3 = 0 AS team", "id DIV 3 AS x")
+    ranked = top_k_with_ties(rows, "x", 1501, ["team"])
+    alone = [(True, 19_999 - n, n + 1) for n in range(1501)]
+    in_pairs = [(False, 19_999 - n, 2 * n + 1) for n in range(751)] * 2
+    assert "_task" in plan_of(ranked)
+    assert_rows(ranked, alone + in_pairs)
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_categories_with_the_same_values_tie_in_any_order(table, partitions):
     orders = [*permutations([0.1, 0.2, 0.3, 0.7, 1e-8]), [0.1, 0.2, 0.3, 0.7, 1e-8] * 3]
