@@ -59,7 +59,7 @@ def spread_further(
 ) -> tuple[DataFrame, dict[str, str]]:
     """The records of ``rds_ingest_whole`` with a typed column for each further one of any file.
 
-    Where files disagree on a type, whole numbers give way to doubles and all else to text. Also
+    Where files disagree on a type, integers give way to a wider number and all else to text. Also
     returned is each new column's name in the files. Its own differs from that where Spark would
     confuse it with another or a ``reserved`` column.
     """
@@ -83,7 +83,8 @@ def unreadable_columns(statuses: DataFrame) -> DataFrame:
 def _common_type(kinds: Collection[str]) -> str:
     if len(kinds) == 1:
         return next(iter(kinds))
-    return "double" if set(kinds) == {"int", "double"} else "string"
+    wider = set(kinds) - {"int"}
+    return wider.pop() if wider in ({"bigint"}, {"double"}) else "string"
 
 
 def _distinct_names(names: Iterable[str], reserved: Collection[str]) -> dict[str, str]:

@@ -19,7 +19,7 @@ def _ints(*values: int) -> bytes:
 def _chars(text: str | None, encoding: str = "utf-8") -> bytes:
     if text is None:
         return _ints(9, -1)
-    mark = {"utf-8": 1 << 15, "latin-1": 1 << 14}[encoding]
+    mark = {"utf-8": 1 << 15, "latin-1": 1 << 14}.get(encoding, 0)
     return _ints(9 | mark, len(text.encode(encoding))) + text.encode(encoding)
 
 
@@ -60,6 +60,11 @@ def doubles(*values: float | None, classes: tuple[str, ...] = ()) -> Item:
     return _vector(14, len(values), lambda _: body, classes and {"class": strings(*classes)})
 
 
+def long_integers(*values: int | None) -> Item:
+    body = b"".join(struct.pack(">q", -(2**63) if value is None else value) for value in values)
+    return _vector(14, len(values), lambda _: body, {"class": strings("integer64")})
+
+
 def dates(*values: date | None) -> Item:
     days = [value and (value - date(1970, 1, 1)).days for value in values]
     return doubles(*days, classes=("Date",))
@@ -94,6 +99,41 @@ def null(_: list[str]) -> bytes:
     return _ints(254)
 
 
+def environment(**variables: Item) -> Item:
+    """One enclosed by the namespace of a package. Both take a place among the references."""
+
+    def write(seen: list[str]) -> bytes:
+        seen += ["<environment>", "<namespace>"]
+        namespace = _ints(249, 0, 2) + _chars("stats") + _chars("4.3.0")
+        return _ints(4, 0) + namespace + _attributes(variables, seen) + _ints(254, 254)
+
+    return write
+
+
+def formula(left: str, right: str, scope: Item) -> Item:
+    """``left ~ right``."""
+
+    def write(seen: list[str]) -> bytes:
+        attributes = _attributes({"class": strings("formula"), ".Environment": scope}, seen)
+        parts = (_symbol(name, seen) for name in ("~", left, right))
+        return _ints(0x306) + attributes + _ints(2).join(parts) + _ints(254)
+
+    return write
+
+
+def identity_function(seen: list[str]) -> bytes:
+    """``function(x) x``, defined at the top level."""
+    return _ints(0x403, 253) + _attributes({"x": lambda _: _ints(251)}, seen) + _symbol("x", seen)
+
+
+def primitive_function(_: list[str]) -> bytes:
+    return _ints(8, 3) + b"sum"
+
+
+def s4_object(**slots: Item) -> Item:
+    return lambda seen: _ints(0x10319) + _attributes(slots, seen)
+
+
 def listed(*items: Item, attributes: dict | None = None) -> Item:
     return _vector(19, len(items), lambda seen: b"".join(item(seen) for item in items), attributes)
 
@@ -113,8 +153,8 @@ def frame_of(row_count: int, columns: list[tuple], row_names: Item | None = None
     return listed(*(item for _, item in columns), attributes=attributes)
 
 
-def rds(item: Item, version: int = 3, compress: bool = True) -> bytes:
+def rds(item: Item, version: int = 3, compress: bool = True, native: bytes = b"UTF-8") -> bytes:
     """A whole file."""
-    encoding = _ints(5) + b"UTF-8" if version == 3 else b""
+    encoding = _ints(len(native)) + native if version == 3 else b""
     content = b"X\n" + _ints(version, 0x40300, 0x30500) + encoding + item([])
     return gzip.compress(content) if compress else content

@@ -85,3 +85,18 @@ def test_each_file_is_decoded_once_and_no_column_goes_unnoticed(spark, table):
     assert_rows(records.drop("file_name", "row_position"), expected)
     assert_rows(unreadable_columns(decoded.statuses), [("a", "ragged")])
     assert reads.value == 4
+
+
+def test_a_column_of_functions_is_reported_and_the_rest_is_kept(table):
+    items = r.identity_function, r.primitive_function, r.s4_object(x=r.doubles(1)), r.environment()
+    content = r.frame(4, hooks=r.listed(*items), id=r.sequence(1, 4), note=r.factor(*"abcd"))
+    decoded = rds_ingest_whole(table(FILES, ("a", r.rds(content))), KNOWN)
+    assert_rows(spread_further(decoded)[0].select("id", "note"), enumerate("abcd", 1))
+    assert_rows(unreadable_columns(decoded.statuses), [("a", "hooks")])
+
+
+def test_integers_of_both_widths_meet_as_long_ones(table):
+    columns = {"a": r.integers(7), "b": r.long_integers(2**62 + 1)}
+    files = table(FILES, *((name, r.rds(r.frame(1, office=x))) for name, x in columns.items()))
+    records, _ = spread_further(rds_ingest_whole(files, KNOWN))
+    assert sorted(row.office for row in records.collect()) == [7, 2**62 + 1]

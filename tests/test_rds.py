@@ -1,5 +1,7 @@
 """R data frames, alone and in yearly sets. Damaged files here are made up for the tests."""
 
+import bz2
+import lzma
 from datetime import date, datetime
 
 import pytest
@@ -82,6 +84,42 @@ def test_compact_vectors_and_named_rows(decode):
     )
 
 
+def test_long_integers_keep_every_digit(decode):
+    numbers = [0, 7, -1, 2**62 + 1, None]
+    column = r.long_integers(*numbers)
+    content = r.rds(r.frame(5, deaths=column, code=column, people=column))
+    expected = [(n + 1, x, str(x), float(x)) for n, x in enumerate(numbers[:-1])]
+    records = decode("deaths bigint, code string, people double", content)
+    assert_rows(records, [*expected, (5, None, None, None)], tolerance=0)
+
+
+@pytest.mark.parametrize(
+    ("native", "encoding"), [(b"CP1252", "cp1252"), (b"ANSI_X3.4-1968", "utf8"), (b"?", "utf8")]
+)
+def test_unmarked_text_is_in_the_writers_encoding(native, encoding):
+    names = r.strings("Parañaque – €", encoding=encoding), r.strings("Parañaque – €")
+    content = r.rds(r.frame(1, unmarked=names[0], marked=names[1]), native=native)
+    assert read_frame(content, ["unmarked", "marked"]).texts == [["Parañaque – €"]] * 2
+
+
+@pytest.mark.parametrize("compress", [bz2.compress, lzma.compress], ids=["bzip2", "xz"])
+def test_other_compressions_are_read_only_when_whole(compress):
+    content = compress(r.rds(r.frame(2, a=r.factor("x", "y")), compress=False))
+    assert read_frame(content, ["a"]).texts == [["x", "y"]]
+    for length in range(len(content)):
+        with pytest.raises(RdsError):
+            read_frame(content[:length], ["a"])
+
+
+def test_a_formula_in_an_attribute_hides_no_data(decode):
+    model = r.formula("deaths", "sex", r.environment(weights=r.doubles(1.5)))
+    deaths = r.integers(4, 5, attributes={"terms": model})
+    # The second factor refers to a symbol by a number that counts the environments too.
+    content = r.rds(r.frame(2, deaths=deaths, sex=r.factor("F", "M"), age=r.factor("0", "65")))
+    expected = [(1, 4, "F", "0"), (2, 5, "M", "65")]
+    assert_rows(decode("deaths int, sex string, age string", content), expected)
+
+
 def test_a_large_frame_keeps_its_order_across_chunks(decode):
     size = 2 * CHUNK_ROWS + 1
     records = decode("n bigint", r.rds(r.frame(size, n=r.sequence(1, size))))
