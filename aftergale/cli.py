@@ -87,6 +87,11 @@ def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
     roll_back(spark, Results(spark, arguments.output).path(arguments.result))
 
 
+def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for path in Results(spark, arguments.output).recover():
+        print(f"published {path}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aftergale")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -119,11 +124,14 @@ def _parser() -> argparse.ArgumentParser:
     undo.add_argument("result", help="its folder inside the output folder")
     undo.set_defaults(action=_roll_back)
 
+    recover = commands.add_parser("recover", help="finish what a killed job had begun to publish")
+    recover.set_defaults(action=_recover)
+
     for command in (run, panel, deliver, load):
         command.add_argument("--input", required=True, help="folder of input tables")
     for command in (run, raw, panel, deliver):
         command.add_argument("--years", type=year_span, default=STUDY_YEARS, help="as 2006-2022")
-    for command in (run, raw, panel, deliver, load, undo):
+    for command in (run, raw, panel, deliver, load, undo, recover):
         command.add_argument("--output", required=True, help="folder for the results")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser

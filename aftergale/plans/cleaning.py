@@ -14,7 +14,7 @@ from aftergale.operators.sets import BOTH
 from aftergale.operators.storms import frequency
 from aftergale.operators.tables import filter_years, union_by_name
 from aftergale.operators.validation import mark_faults
-from aftergale.plans.context import Results, Study, side_by_side
+from aftergale.plans.context import CHECKS, Results, Study, side_by_side
 from aftergale.sources import schemas
 from aftergale.sources.tables import GAZETTEER_TABLES
 from aftergale.storage.scratch import stage
@@ -22,6 +22,8 @@ from aftergale.study import NAME, STUDY_YEARS
 
 EXPOSURE = "clean_exposure"
 OUTCOME = "clean_outcome"
+SUMMARY = "cleaning_summary"
+QUARANTINE = "quarantined_deaths"
 INPUTS = ("storm_winds", "boundaries", "death_counts", *GAZETTEER_TABLES)
 
 
@@ -70,8 +72,17 @@ def clean_outcome(study: Study, results: Results) -> DataFrame:
 
 
 def cleaning_run(study: Study, results: Results) -> DataFrame:
-    """Clean both sources and return the stage's report, one ``measure`` and ``value`` per row."""
+    """Clean both sources and return the stage's report, one ``measure`` and ``value`` per row.
+
+    Both tables and their checks are replaced together, so no merge meets tables of different runs.
+    """
     study.require(*INPUTS)
+    with results.together() as drafts:
+        summary = _clean_and_summarise(study, drafts)
+    return results.read_csv(f"{CHECKS}/{SUMMARY}", summary.schema)
+
+
+def _clean_and_summarise(study: Study, results: Results) -> DataFrame:
     exposure_names, outcome_names, unnamed_codes = side_by_side(
         study.spark,
         lambda: stage(frequency(clean_exposure(study, results), NAME)),
@@ -99,7 +110,7 @@ def cleaning_run(study: Study, results: Results) -> DataFrame:
     )
     summary, _ = side_by_side(
         study.spark,
-        lambda: results.report("cleaning_summary", measures.hint("rebalance")),
+        lambda: results.report(SUMMARY, measures.hint("rebalance")),
         lambda: results.report("one_sided_names", overlap.where(side != BOTH)),
     )
     return summary
@@ -127,19 +138,24 @@ def date_winds(
 
 
 def validate_deaths(study: Study, results: Results) -> DataFrame:
-    """Store sound and faulty death rows apart, count the faults, and return the quarantine."""
+    """Store sound and faulty death rows apart, count the faults, and return the quarantine.
+
+    The two tables are replaced together, so they always make up one input between them.
+    """
     marked = mark_faults(study.deaths, study.years)
 
-    def write_quarantine() -> DataFrame:
-        quarantine = results.store("quarantined_deaths", marked.where(F.isnotnull("reason")))
-        results.report("quarantine_reasons", frequency(quarantine, "reason"))
-        return quarantine
+    def write_quarantine(drafts: Results) -> None:
+        quarantine = drafts.store(QUARANTINE, marked.where(F.isnotnull("reason")))
+        drafts.report("quarantine_reasons", frequency(quarantine, "reason"))
 
     accepted = marked.where(F.isnull("reason")).drop("reason")
-    quarantine, _ = side_by_side(
-        study.spark, write_quarantine, lambda: results.store("accepted_deaths", accepted)
-    )
-    return quarantine
+    with results.together() as drafts:
+        side_by_side(
+            study.spark,
+            lambda: write_quarantine(drafts),
+            lambda: drafts.store("accepted_deaths", accepted),
+        )
+    return results.read(QUARANTINE, marked.schema)
 
 
 def _report_unnamed_codes(totals: DataFrame, study: Study, results: Results) -> DataFrame:

@@ -1,8 +1,9 @@
 """What a job works with: the input tables, the study years and a folder for its results."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import cached_property
 from typing import TypeVar
 
@@ -14,9 +15,9 @@ from aftergale.operators.exposure import classify_winds, clean_exposure
 from aftergale.operators.naming import clean_outcome, code_totals, name_summary, named_totals
 from aftergale.operators.panels import name_and_measure, unit_month_panel
 from aftergale.operators.temperature import monthly_covariate, unit_temperatures
-from aftergale.sources.csv_tables import csv_sink, read_stored_csv
+from aftergale.sources.csv_tables import create_csv, read_stored_csv
 from aftergale.sources.tables import Tables
-from aftergale.storage.parquet import store_parquet
+from aftergale.storage.publishing import Release, finish_interrupted, publishing, releasing
 from aftergale.storage.scratch import output_folder, stage
 from aftergale.study import STUDY_YEARS
 
@@ -24,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+CHECKS = "checks"
+
 
 class Study(Tables):
     """The input tables, and the tables that many jobs derive from them without storing them."""
@@ -86,21 +89,63 @@ class Results:
     def store(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
         """Replace a Parquet result, with a folder per value of ``by``, and return it as stored."""
         logger.info("writing %s", self.path(name))
-        return store_parquet(df, self.path(name), by)
+        with self._draft(name) as draft:
+            df.write.parquet(draft, partitionBy=by)
+        return self.read(name, df.schema)
 
     def store_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a CSV result and return it as stored."""
         logger.info("writing %s", self.path(name))
-        csv_sink(df, self.path(name))
+        with self._draft(name) as draft:
+            create_csv(df, draft)
         return self.read_csv(name, df.schema)
 
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """A Parquet result of an earlier job."""
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """A CSV result of an earlier job."""
         return read_stored_csv(self.spark, self.path(name), schema)
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store the findings of a check for people to read. They never stop a job."""
-        return self.store_csv(f"checks/{name}", findings)
+        return self.store_csv(f"{CHECKS}/{name}", findings)
+
+    @contextmanager
+    def together(self) -> Iterator["Results"]:
+        """Hold back all that the block stores, and publish it only if the whole block succeeds.
+
+        The block itself reads what it has stored. Those tables move when it ends, so one that is
+        needed afterwards has to be read again.
+        """
+        with releasing(self.spark, self.folder) as release:
+            yield _HeldBack(self, release)
+
+    def recover(self) -> list[str]:
+        """Finish what killed jobs had begun to publish here, and return the paths filled."""
+        folders = self.folder, self.path(CHECKS)
+        return [path for folder in folders for path in finish_interrupted(self.spark, folder)]
+
+    def _draft(self, name: str) -> AbstractContextManager[str]:
+        return publishing(self.spark, self.path(name))
+
+
+class _HeldBack(Results):
+    """A folder of results as it will be once a release is published."""
+
+    def __init__(self, results: Results, release: Release):
+        super().__init__(results.spark, results.folder)
+        self._release = release
+
+    def path(self, name: str) -> str:
+        return self._release.drafts.get(super().path(name), super().path(name))
+
+    def together(self) -> AbstractContextManager[Results]:
+        return nullcontext(self)
+
+    def _draft(self, name: str) -> AbstractContextManager[str]:
+        return nullcontext(self._release.draft(super().path(name)))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

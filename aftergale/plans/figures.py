@@ -1,6 +1,5 @@
 """The tables behind the study's maps and charts. Drawing them is left to a plotting tool."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from aftergale.operators.mortality import annual_summary, reference_month_rate
 from aftergale.operators.ordering import rank_summary
 from aftergale.operators.profiling import missing_profile, string_cardinality
 from aftergale.operators.storms import frequency, yearly_category_counts
-from aftergale.operators.tables import filter_years, stack_labelled, union_by_name
+from aftergale.operators.tables import filter_years, stack_labelled
 from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.storage.scratch import staged
 from aftergale.study import CATEGORIES
@@ -27,6 +26,8 @@ RATE_MAP = "crude_rate_map"
 MORTALITY_REPORT = "mortality_report"
 STORM_REPORT = "storm_report"
 
+Figures = dict[str, DataFrame]
+
 
 def total_deaths_map(boundaries: DataFrame, outcome: DataFrame, results: Results) -> DataFrame:
     """Store every boundary with its total deaths."""
@@ -45,17 +46,17 @@ def crude_rate_map(boundaries: DataFrame, outcome: DataFrame, results: Results)
 
 
 def mortality_report(study: Study, results: Results) -> DataFrame:
-    """Store the points of the five mortality charts, from a single pass over the deaths."""
+    """Replace the points of the five mortality charts together, from one pass over the deaths."""
     sums = {name: total(name) for name in ("deaths", "population")}
     sums["counted_rows"] = F.count("deaths")
     cell, row_rate = ("region", "year", "month", "sex"), rate_per("deaths", "population")
-    with staged(tally(study.deaths, cell, row_rate, sums)) as cells:
-        stored = side_by_side(
+    with staged(tally(study.deaths, cell, row_rate, sums)) as cells, results.together() as drafts:
+        over_time, by_region = side_by_side(
             study.spark,
-            lambda: _store_time_charts(results, cells),
-            lambda: _store_top_regions(results, cells),
+            lambda: _store_time_charts(drafts, cells),
+            lambda: _store_top_regions(drafts, cells),
         )
-        return union_by_name(*stored)
+    return _read_figures(results, MORTALITY_REPORT, over_time | by_region)
 
 
 def storm_report(study: Study, results: Results) -> DataFrame:
@@ -81,10 +82,12 @@ def _storm_figures(study: Study, results: Results) -> DataFrame:
         }
         as_period = {"year": "period", "month": "period"}
         renamed = {name: df.withColumnsRenamed(as_period) for name, df in figures.items()}
-        return _store_figures(results, STORM_REPORT, renamed)
+        with results.together() as drafts:
+            _store_figures(drafts, STORM_REPORT, renamed)
+    return _read_figures(results, STORM_REPORT, renamed)
 
 
-def _store_time_charts(results: Results, cells: DataFrame) -> DataFrame:
+def _store_time_charts(results: Results, cells: DataFrame) -> Figures:
     annual = annual_summary(cells)
     by_sex = reference_month_rate(cells, ("year", "sex"))
     seasons = cells.groupBy("month").agg(_mean_per_row("deaths", "counted_rows"))
@@ -97,7 +100,7 @@ def _store_time_charts(results: Results, cells: DataFrame) -> DataFrame:
     return _store_figures(results, MORTALITY_REPORT, figures)
 
 
-def _store_top_regions(results: Results, cells: DataFrame) -> DataFrame:
+def _store_top_regions(results: Results, cells: DataFrame) -> Figures:
     """The exact means take longest to plan, for which no other chart has to wait."""
     # A region has only a few cells per month, so one shuffle can serve both steps of its mean.
     means = mean_of_tallies(cells.repartition("region"), ["region"], "mean")
@@ -120,7 +123,11 @@ def _points(
     )
 
 
-def _store_figures(results: Results, report: str, figures: Mapping[str, DataFrame]) -> DataFrame:
+def _store_figures(results: Results, report: str, figures: Figures) -> Figures:
     writes = [partial(results.store, f"{report}/{name}", df) for name, df in figures.items()]
-    stored = side_by_side(results.spark, *writes)
-    return stack_labelled("figure", dict(zip(figures, stored, strict=True)))
+    return dict(zip(figures, side_by_side(results.spark, *writes), strict=True))
+
+
+def _read_figures(results: Results, report: str, figures: Figures) -> DataFrame:
+    stored = {name: results.read(f"{report}/{name}", df.schema) for name, df in figures.items()}
+    return stack_labelled("figure", stored)

@@ -20,7 +20,7 @@ from aftergale.study import CODE, NAME
 def panel_from_files(
     death_files: DataFrame, wind_files: DataFrame, study: Study, results: Results
 ) -> DataFrame:
-    """Store the cleaned deaths, the cleaned winds and their panel; ``study`` gives the lookups.
+    """Replace the cleaned deaths and winds and their panel together; ``study`` gives the lookups.
 
     Every further column of the death files stays with its row in what is stored, a list as JSON;
     one that has no value per row is reported. The result has fixed columns instead:
@@ -34,15 +34,17 @@ def panel_from_files(
     vet_files(csv_statuses(wind_files, schemas.WIND_FILE), "wind", results)
     winds = clean_exposure(ingest_winds(wind_files, results), study.boundaries, study.years)
 
-    cleaned = side_by_side(
-        study.spark,
-        lambda: results.store_csv(cleaning.EXPOSURE, winds),
-        lambda: results.store_csv(cleaning.OUTCOME, clean_outcome(deaths, study.gazetteer)),
-    )
-    panel = exposure_outcome_panel(
-        *cleaned, loads=lambda: named_totals(deaths, study.gazetteer, ("year", "month"))
-    )
-    return _with_fixed_columns(results.store_csv(merging.PANEL, panel), further)
+    with results.together() as drafts:
+        cleaned = side_by_side(
+            study.spark,
+            lambda: drafts.store_csv(cleaning.EXPOSURE, winds),
+            lambda: drafts.store_csv(cleaning.OUTCOME, clean_outcome(deaths, study.gazetteer)),
+        )
+        panel = exposure_outcome_panel(
+            *cleaned, loads=lambda: named_totals(deaths, study.gazetteer, ("year", "month"))
+        )
+        drafts.store_csv(merging.PANEL, panel)
+    return _with_fixed_columns(results.read_csv(merging.PANEL, panel.schema), further)
 
 
 def _with_fixed_columns(panel: DataFrame, further: dict[str, str]) -> DataFrame:

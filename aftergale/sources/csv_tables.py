@@ -39,6 +39,12 @@ def csv_sink(df: DataFrame, path: str) -> None:
     written with one more trailing space, which ``read_stored_csv`` takes off again. The files are
     written aside and then published, so a write that fails leaves the earlier ones readable.
     """
+    with publishing(df.sparkSession, path) as draft:
+        create_csv(df, draft)
+
+
+def create_csv(df: DataFrame, path: str) -> None:
+    """Write the files of ``csv_sink`` to a new folder that nobody reads yet."""
     written = df.select(*(_as_written(field).alias(field.name) for field in df.schema))
     writer = written.write.options(
         **_DIALECT,
@@ -47,8 +53,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
     )
-    with publishing(df.sparkSession, path) as draft:
-        writer.csv(draft, lineSep="\n")
+    writer.csv(path, lineSep="\n")
 
 
 def read_stored_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

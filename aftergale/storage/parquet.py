@@ -1,11 +1,10 @@
 """Parquet results."""
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
-from aftergale.storage.publishing import publishing
+from aftergale.storage.publishing import parent_of, releasing
 
 
 def create_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -14,18 +13,11 @@ def create_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def store_parquet(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
-    """Replace the table at ``path``, with a folder per value of ``by``, and return it as stored.
-
-    If the write fails, the earlier table stays.
-    """
-    with publishing(df.sparkSession, path) as draft:
-        df.write.parquet(draft, partitionBy=by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def store_together(tables: Mapping[str, DataFrame]) -> None:
-    """Replace the tables at several paths, but none before all are written."""
-    with ExitStack() as drafts:
+    """Replace the tables at several paths of one file system: all of them, or none."""
+    if not tables:
+        return
+    first_path, first = next(iter(tables.items()))
+    with releasing(first.sparkSession, parent_of(first.sparkSession, first_path)) as release:
         for path, df in tables.items():
-            df.write.parquet(drafts.enter_context(publishing(df.sparkSession, path)))
+            df.write.parquet(release.draft(path))

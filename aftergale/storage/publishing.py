@@ -1,8 +1,9 @@
-"""Replacing a result folder without ever losing the earlier result.
+"""Replacing result folders without ever losing the earlier results.
 
 Spark's own overwrite empties the folder before it computes the first row. Here a result is written
 beside its place and moved in only when it is complete, so a job that fails leaves the earlier one
-as it was, and a job may read the very folder that it replaces.
+as it was, and a job may read the very folder that it replaces. Results that belong together, such
+as the figures of a report, form one release: all of them are replaced, or none.
 
 Nothing that was published is deleted: it moves to ``_replaced/<name>/<number>`` beside the result,
 where Spark's readers don't look, until its owner expires it. A folder has one writer at a time. On
@@ -10,9 +11,11 @@ HDFS and local disks a move is instant; an object store copies, and shows the fo
 meanwhile.
 """
 
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -22,18 +25,72 @@ from aftergale.storage.filesystem import OwnFolder
 
 REPLACED = "_replaced"
 
+_DRAFT = "_draft"
+# The file in which a release lists its swaps, once all drafts are complete and before any moves.
+_SWAPS = "swaps.json"
+
+
+class Release:
+    """The ``drafts`` of results that are published together, by the path that each will take."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+        self.drafts: dict[str, str] = {}
+
+    def draft(self, path: str) -> str:
+        """A new path to write to, which will take the place of ``path``."""
+        self.drafts[path] = f"{self._folder}/{uuid.uuid4().hex}"
+        return self.drafts[path]
+
+
+class _Swap(NamedTuple):
+    """What moves to a path, and where the folder that lies there goes, if there is one."""
+
+    incoming: str
+    path: str
+    outgoing: str | None
+
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a new path to write to, which takes the place of ``path`` if the block succeeds."""
-    parent, _ = _parent_and_name(spark, path)
-    draft = OwnFolder(spark, parent, "_draft")
+def releasing(spark: SparkSession, folder: str) -> Iterator[Release]:
+    """Keep drafts in ``folder``, and publish them all if the block succeeds.
+
+    If a move fails, those before it are undone. If the application is killed between two moves,
+    ``finish_interrupted`` makes the rest.
+    """
+    own = OwnFolder(spark, folder, _DRAFT)
+    release = Release(filesystem.qualified(spark, own.path))
     try:
-        yield draft.path
-        number = max(_kept_numbers(spark, path), default=0) + 1
-        _swap(spark, draft.path, path, f"{_archive(spark, path)}/{number}")
+        yield release
+        swaps = [_replacement(spark, draft, path) for path, draft in release.drafts.items()]
+        filesystem.publish_text(spark, f"{own.path}/{_SWAPS}", json.dumps(swaps))
+        _swap_all(spark, swaps)
     finally:
-        draft.remove()
+        own.remove()
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new path to write to, which takes the place of ``path`` if the block succeeds."""
+    with releasing(spark, parent_of(spark, path)) as release:
+        yield release.draft(path)
+
+
+def finish_interrupted(spark: SparkSession, folder: str) -> list[str]:
+    """Complete the releases of ``folder`` that were killed while moving; return the paths filled.
+
+    Call it while no job writes there. Drafts of a release that was still being written are never
+    published, and a result that a later job has replaced stays as it is.
+    """
+    filled = []
+    for name in filesystem.list_names(spark, folder):
+        listing = f"{folder}/{name}/{_SWAPS}"
+        if name.startswith(_DRAFT) and filesystem.exists(spark, listing):
+            swaps = map(_Swap._make, json.loads(filesystem.read_text(spark, listing)))
+            pending = [swap for swap in swaps if _is_pending(spark, swap)]
+            _swap_all(spark, pending)
+            filled += [swap.path for swap in pending]
+    return filled
 
 
 def earlier_results(spark: SparkSession, path: str) -> list[str]:
@@ -42,27 +99,44 @@ def earlier_results(spark: SparkSession, path: str) -> list[str]:
 
 
 def roll_back(spark: SparkSession, path: str) -> None:
-    """Put the last replaced result back at ``path``. What lies there now is kept as withdrawn.
-
-    This also mends a folder whose job was killed between moving the old result out and the new in.
-    """
+    """Put the last replaced result back at ``path``. What lies there now is kept as withdrawn."""
     earlier = earlier_results(spark, path)
     if not earlier:
         raise InputError(f"no earlier result of {path} is kept")
-    _swap(spark, earlier[-1], path, f"{_archive(spark, path)}/withdrawn-{uuid.uuid4().hex}")
+    withdrawn = f"{_archive(spark, path)}/withdrawn-{uuid.uuid4().hex}"
+    _swap_all(spark, [_Swap(earlier[-1], path, withdrawn)])
 
 
-def _swap(spark: SparkSession, incoming: str, path: str, outgoing: str) -> None:
-    occupied = filesystem.exists(spark, path)
-    if occupied:
-        filesystem.move(spark, path, outgoing)
-    try:
-        filesystem.move(spark, incoming, path)
-    except BaseException:
-        if occupied:
-            filesystem.move(spark, outgoing, path)
-        raise
-    spark.catalog.refreshByPath(path)
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The folder in which ``path`` lies."""
+    return _parent_and_name(spark, path)[0]
+
+
+def _replacement(spark: SparkSession, draft: str, path: str) -> _Swap:
+    path = filesystem.qualified(spark, path)
+    if not filesystem.exists(spark, path):
+        return _Swap(draft, path, None)
+    number = max(_kept_numbers(spark, path), default=0) + 1
+    return _Swap(draft, path, f"{_archive(spark, path)}/{number}")
+
+
+def _is_pending(spark: SparkSession, swap: _Swap) -> bool:
+    """A later job would have moved the old result to the same numbered folder."""
+    displaced = swap.outgoing is None or filesystem.exists(spark, swap.outgoing)
+    superseded = displaced and filesystem.exists(spark, swap.path)
+    return filesystem.exists(spark, swap.incoming) and not superseded
+
+
+def _swap_all(spark: SparkSession, swaps: Sequence[_Swap]) -> None:
+    with ExitStack() as undo:
+        for incoming, path, outgoing in swaps:
+            clearing = [(path, outgoing)] if outgoing and filesystem.exists(spark, path) else []
+            for source, target in (*clearing, (incoming, path)):
+                filesystem.move(spark, source, target)
+                undo.callback(filesystem.move, spark, target, source)
+        undo.pop_all()
+    for swap in swaps:
+        spark.catalog.refreshByPath(swap.path)
 
 
 def _kept_numbers(spark: SparkSession, path: str) -> list[int]:

@@ -1,11 +1,17 @@
 """No failed or repeated write loses a result."""
 
+from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from aftergale.cli import main
 from aftergale.errors import InputError
 from aftergale.plans.context import Results
+from aftergale.queries import cleaning, exposure, mortality
 from aftergale.sources.csv_tables import read_stored_csv
 from aftergale.storage import filesystem
 from aftergale.storage.parquet import store_together
@@ -82,3 +88,96 @@ def test_tables_stored_together_stay_as_they_were_if_one_fails(spark, tmp_path):
     with pytest.raises(Exception, match="a bad row"):
         store_together({first: spark.range(5), second: failing(spark)})
     assert [spark.read.parquet(path).count() for path in (first, second)] == [1, 2]
+
+
+def store_three(results, size, names=("first", "report/second", "new")):
+    with results.together() as drafts:
+        for name in names:
+            drafts.store(name, results.spark.range(size, numPartitions=1))
+
+
+def sizes(results):
+    paths = map(results.path, ("first", "report/second", "new"))
+    return [Path(path).exists() and results.spark.read.parquet(path).count() for path in paths]
+
+
+@pytest.fixture
+def two_stored(results):
+    store_three(results, 1, ("first", "report/second"))
+    return results
+
+
+@contextmanager
+def killed_after(moves):
+    """As if the application died: no further move is made, and nothing is cleared up."""
+    calls = count()
+    with patch.object(filesystem.OwnFolder, "remove"):
+        with crashing(filesystem, "move", lambda *_: next(calls) >= moves):
+            yield
+
+
+def test_a_release_is_seen_only_by_its_own_job_until_it_ends(spark, two_stored):
+    schema = spark.range(0).schema
+    with two_stored.together() as drafts:
+        store_three(drafts, 2, ["first"])
+        assert [drafts.read(name, schema).count() for name in ("first", "report/second")] == [2, 1]
+        assert sizes(two_stored) == [1, 1, False]
+    assert sizes(two_stored) == [2, 1, False]
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_failed_move_undoes_the_whole_release(spark, two_stored, moves):
+    calls = count()
+    with crashing(filesystem, "move", lambda *_: next(calls) == moves):
+        store_three(two_stored, 2)
+    assert sizes(two_stored) == [1, 1, False]
+    assert earlier_results(spark, two_stored.path("first")) == two_stored.recover() == []
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_release_killed_between_any_two_moves_can_be_finished(spark, two_stored, moves):
+    with killed_after(moves):
+        store_three(two_stored, 2)
+    assert main(["recover", "--output", two_stored.folder], spark) == 0
+    assert sizes(two_stored) == [2, 2, 2]
+    roll_back(spark, two_stored.path("first"))
+    assert two_stored.recover() == []
+    assert sizes(two_stored) == [1, 2, 2]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 4])
+def test_recovery_leaves_later_results_alone(two_stored, moves):
+    with killed_after(moves):
+        store_three(two_stored, 2)
+    store_three(two_stored, 3)
+    assert two_stored.recover() == []
+    assert sizes(two_stored) == [3, 3, 3]
+
+
+def test_drafts_of_a_job_killed_while_writing_are_never_published(two_stored):
+    with patch.object(filesystem.OwnFolder, "remove"):
+        with crashing(Results, "store", lambda _, name, df: name == "new"):
+            store_three(two_stored, 2)
+    assert two_stored.recover() == []
+    assert sizes(two_stored) == [1, 1, False]
+
+
+@pytest.mark.parametrize(
+    ("job", "failing_result"),
+    [
+        (mortality.mortality_report, "top_regions"),
+        (exposure.storm_report, "by_month"),
+        (cleaning.death_counts_validation, "quarantined_deaths"),
+        (cleaning.cleaning_run, "clean_outcome"),
+    ],
+)
+def test_a_failed_rerun_replaces_none_of_its_tables(spark, odd_dir, results, job, failing_result):
+    def table_files():
+        return {path for path in Path(results.folder).rglob("part-*") if "checks" not in path.parts}
+
+    job(spark, odd_dir, results.folder)
+    before = table_files()
+    method = "store_csv" if job is cleaning.cleaning_run else "store"
+    with crashing(Results, method, lambda _, name, df: name.endswith(failing_result)):
+        job(spark, odd_dir, results.folder)
+    assert table_files() == before
