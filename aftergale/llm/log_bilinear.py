@@ -24,7 +24,7 @@ from aftergale.llm import arrays
 # This many tokens of one class share their noise symbols.
 GROUP_TOKENS = 32
 # Tokens sorted into their classes at a time, and tokens whose class factors fit the CPU's cache.
-SCORED_AT_ONCE, NORMALISED_AT_ONCE = 1 << 16, 1 << 10
+SCORED_AT_ONCE, NORMALISED_AT_ONCE = 1 << 18, 1 << 10
 
 _REAL = np.float32
 _FIRST_SCALE = 0.1
@@ -118,10 +118,6 @@ class Network:
     def _class_unigram(self) -> np.ndarray:
         return np.add.reduceat(self.unigram, self._class_bounds[:-1])
 
-    @cached_property
-    def _weight_pairs(self) -> np.ndarray:
-        return np.arange(self.weights.size // 2).reshape(len(self.weights), -1)
-
     @property
     def _positions(self) -> slice:
         return slice(-self.architecture.context * self.architecture.dimensions, None)
@@ -152,7 +148,7 @@ class Network:
         context = self.architecture.context
         starts = arrays.bounds_of(lengths + context)
         places = arrays.ranges(starts[:-1] + context, lengths)
-        padded = np.full(starts[-1], len(self.unigram), dtype=np.int32)
+        padded = np.full(starts[-1], len(self.unigram), np.min_scalar_type(len(self.unigram)))
         padded[places] = symbols
         return padded, places
 
@@ -161,8 +157,8 @@ class Network:
 
         A constant in the last component lets that of every output vector serve as its bias.
         """
-        before = padded.take(places[:, None] - np.arange(1, self.architecture.context + 1))
-        rows = before + (len(self.unigram) + self.architecture.classes)
+        before = padded.take(places - np.arange(1, self.architecture.context + 1)[:, None])
+        rows = before.T.astype(np.intp, order="C") + (len(self.unigram) + self.architecture.classes)
         inputs = _rows_of(self.weights, rows).reshape(len(places), -1)
         predictions = inputs @ self.weights[self._positions]
         predictions[:, -1] += _FIRST_SCALE
@@ -201,7 +197,7 @@ class Network:
         predictions, counts = flat.reshape(*groups.shape, -1), (groups > 0).astype(_REAL)
         odds = _REAL(np.log(self.architecture.noise_draws))
 
-        symbols = np.minimum(padded[groups], len(self.unigram) - 1)
+        symbols = np.minimum(padded.take(groups), len(self.unigram) - 1).astype(np.intp)
         own = _rows_of(self.weights, symbols)
         own_error = (1 - _sigmoid(np.einsum("gtd,gtd->gt", predictions, own) - odds)) * counts
 
@@ -234,7 +230,8 @@ class Network:
         gradients *= (self.architecture.learning_rate / np.sqrt(self.squares.take(rows)))[:, None]
         # Scattering takes most of the time, and two weights go as fast as one complex number.
         weights, moves = (part.view(np.complex64).ravel() for part in (self.weights, gradients))
-        np.add.at(weights, _rows_of(self._weight_pairs, rows).ravel(), moves)
+        pairs = width // 2
+        np.add.at(weights, np.add.outer(rows * pairs, np.arange(pairs)).ravel(), moves)
 
 
 def _rows_of(table: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -8,6 +8,9 @@ vectors' components mean, so that the many copies of later waves agree.
 The network tells the commonest words apart, and predicts any other as its spelling's signature.
 A signature's probability is shared out among its words by their exact counts. These grow with the
 corpus and stay in a table, to which only the words outside a bounded, broadcast list are joined.
+
+Once the words are counted, texts are turned into symbols and stored, and both training and scoring
+read those.
 """
 
 import math
@@ -16,14 +19,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
 from aftergale.llm.broadcasts import broadcast_model
 from aftergale.llm.log_bilinear import Architecture, Network
 from aftergale.llm.word_counts import SMOOTHING, Vocabulary, count_words
-from aftergale.llm.words import map_texts, text_chunks
+from aftergale.llm.words import BATCH_BYTES, map_texts, text_chunks
 from aftergale.operators.joins import lookup_join
 from aftergale.operators.tables import shuffle_partitions
 from aftergale.storage.scratch import releasing_shuffles, stage, staged
@@ -32,8 +35,10 @@ from aftergale.storage.scratch import releasing_shuffles, stage, staged
 _CHANGE_UNIT = 2.0**-20
 # Hot words are recognised in this share of the rows, which only steers where they are joined.
 _LOAD_SAMPLE = 0.02
-_LISTED_SCORES = """doc_id bigint, n_tokens bigint, n_known bigint,
-    base_score double, score double, unlisted array<string>"""
+# The network is given about this many tokens at a time, or one longer text.
+_TOKENS_AT_ONCE = 1 << 19
+_ENCODED = """doc_id bigint, trains boolean, n_tokens bigint, n_known bigint,
+    base_score double, score double, unlisted array<string>, symbols binary"""
 
 
 @dataclass(frozen=True)
@@ -68,17 +73,15 @@ class WordModel:
         trains the network once. Words that tie in count are ordered by spelling. Without any row,
         all symbols are equally likely.
         """
-        texts = _texts_of(documents)
-        with releasing_shuffles(documents.sparkSession):
-            counts = stage(count_words(texts))
-        sizes = settings.listed_words, settings.modelled_words
-        vocabulary = Vocabulary.of(counts, texts.count(), *sizes)
-        network = Network.untrained(vocabulary.symbol_masses, settings.architecture)
-        shards = max(math.ceil(vocabulary.token_count / settings.shard_tokens), 1)
-        with staged(_in_shards(texts, vocabulary, shards)) as encoded:
-            for wave in _waves(shards, settings.wave_growth):
-                network = _train_wave(network, encoded, wave, vocabulary.symbol_type)
-        return cls(counts, vocabulary, network)
+        return cls._fit(_texts_of(documents, F.lit(True)), settings)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, documents: DataFrame, trains: Column, settings: ModelSettings = ModelSettings()
+    ) -> tuple["WordModel", DataFrame]:
+        """``fit`` on the rows where ``trains`` is true and ``score`` all, encoding each once."""
+        model, encoded = cls._fit(_texts_of(documents, trains), settings)
+        return model, model._scores(encoded)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per row of ``documents`` with the log10 probability of its whole text.
@@ -91,14 +94,27 @@ class WordModel:
         Rows with a null or repeated id are each scored by their own text. Other columns are left
         out, and an empty table gives an empty result.
         """
-        shared = broadcast_model(documents.sparkSession, (self.vocabulary, self.network))
+        return self._scores(_encoded(_texts_of(documents, F.lit(False)), self.vocabulary))
 
-        def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_listed_scores(chunk, *shared.value) for chunk in text_chunks(batches))
+    @classmethod
+    def _fit(cls, texts: DataFrame, settings: ModelSettings) -> tuple["WordModel", DataFrame]:
+        training = texts.where("trains")
+        with releasing_shuffles(texts.sparkSession):
+            counts = stage(count_words(training))
+        sizes = settings.listed_words, settings.modelled_words
+        vocabulary = Vocabulary.of(counts, training.count(), *sizes)
+        encoded = _encoded(texts, vocabulary)
+        network = Network.untrained(vocabulary.symbol_masses, settings.architecture)
+        shards = max(math.ceil(vocabulary.token_count / settings.shard_tokens), 1)
+        with staged(_in_shards(encoded.where("trains"), shards)) as dealt:
+            for wave in _waves(shards, settings.wave_growth):
+                network = _train_wave(network, dealt, wave, vocabulary.symbol_type)
+        return cls(counts, vocabulary, network), encoded
 
-        scored = map_texts(_texts_of(documents), score_chunks, _LISTED_SCORES)
-        rows = stage(scored.withColumn("row", F.monotonically_increasing_id()))
-        completed = rows.join(self._unlisted_terms(rows), "row", "left").fillna(0, ["seen", "term"])
+    def _scores(self, encoded: DataFrame) -> DataFrame:
+        rows = _with_network_scores(encoded.drop("unlisted"), self.network, self.vocabulary)
+        terms = self._unlisted_terms(encoded)
+        completed = rows.join(terms, "row", "left").fillna(0, ["seen", "term"])
         return completed.select(
             "doc_id",
             "n_tokens",
@@ -116,28 +132,40 @@ class WordModel:
         def loads() -> DataFrame:
             return words_of(rows.sample(_LOAD_SAMPLE, 0)).withColumn("row_count", F.lit(1))
 
-        counted = lookup_join(words_of(rows), self.counts.select("word", "count"), ["word"], loads)
+        counts = self.counts.select("word", "count")
+        counted = lookup_join(words_of(rows), counts, ["word"], loads, unique=True)
         term = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
         return counted.groupBy("row").agg(F.count("count").alias("seen"), F.sum(term).alias("term"))
 
 
-def _texts_of(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+def _texts_of(documents: DataFrame, trains: Column) -> DataFrame:
+    return documents.select(
+        F.col("doc_id").cast("bigint"), F.col("text").cast("string"), trains.alias("trains")
+    )
 
 
-def _in_shards(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
-    """The ``symbols`` of each text, with its ``shard`` and a ``key`` that orders it there."""
-    shared = broadcast_model(texts.sparkSession, vocabulary.modelled_only())
+def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store what ``_encode_chunk`` makes of each text, under a ``row`` number of its own."""
+    shared = broadcast_model(texts.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            tokens = shared.value.tokens(chunk["text"])
-            symbols = arrays.binary_column(tokens.symbols, arrays.bounds_of(tokens.lengths))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "symbols": symbols})
+        # Every chunk is matched with the whole list of words, so chunks are as large as they come.
+        return (_encode_chunk(chunk, shared.value) for chunk in text_chunks(batches, BATCH_BYTES))
+
+    rows = map_texts(texts, encode, _ENCODED)
+    return stage(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _in_shards(encoded: DataFrame, shards: int) -> DataFrame:
+    """The ``symbols`` of each text, with its ``shard`` and a ``key`` that orders it there."""
+    distinct, key = encoded.select("doc_id", "symbols").distinct(), F.xxhash64("doc_id", "symbols")
+    return distinct.select(F.pmod(key, shards).alias("shard"), key.alias("key"), "symbols")
 
-    encoded = map_texts(texts, encode, "doc_id bigint, symbols binary").distinct()
-    key = F.xxhash64("doc_id", "symbols")
-    return encoded.select(F.pmod(key, shards).alias("shard"), key.alias("key"), "symbols")
+
+def _unpacked(symbols: pa.Array, symbol_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The stored symbols of consecutive texts, and how many each has."""
+    content, bounds = arrays.bytes_of(symbols)
+    return content.view(symbol_type), np.diff(bounds) // symbol_type.itemsize
 
 
 def _waves(shards: int, growth: int) -> Iterator[range]:
@@ -157,10 +185,9 @@ def _train_wave(
 
     def train(key: tuple, shard: pa.Table) -> pa.Table:
         before = shared.value
-        content, bounds = arrays.bytes_of(shard.sort_by("key")["symbols"].combine_chunks())
-        lengths = np.diff(bounds) // symbol_type.itemsize
+        texts = _unpacked(shard.sort_by("key")["symbols"].combine_chunks(), symbol_type)
         draw = np.random.default_rng([before.architecture.seed, key[0].as_py()])
-        after = before.trained(content.view(symbol_type), lengths, draw)
+        after = before.trained(*texts, draw)
         changes = np.column_stack([after.weights - before.weights, after.squares - before.squares])
         rows = np.flatnonzero(changes.any(axis=1))
         units = np.rint(changes[rows].T / _CHANGE_UNIT).astype(np.int64, order="C")
@@ -180,10 +207,27 @@ def _train_wave(
     return replace(network, weights=moved[:, :-1].copy(), squares=moved[:, -1].copy())
 
 
-def _listed_scores(
-    chunk: pa.RecordBatch, vocabulary: Vocabulary, network: Network
-) -> pa.RecordBatch:
-    """Both scores of each text, but for the log-counts of its ``unlisted`` words."""
+def _with_network_scores(encoded: DataFrame, network: Network, vocabulary: Vocabulary) -> DataFrame:
+    """Store the rows without their ``symbols``, whose log10 probability is added to ``score``."""
+    shared, symbol_type = broadcast_model(encoded.sparkSession, network), vocabulary.symbol_type
+
+    def scored(rows: pa.RecordBatch) -> pa.RecordBatch:
+        symbols, lengths = _unpacked(rows["symbols"], symbol_type)
+        of_tokens = shared.value.log_probabilities(symbols, lengths)
+        of_texts = np.add.reduceat(of_tokens, arrays.bounds_of(lengths)[:-1]) / math.log(10)
+        kept = {name: rows[name] for name in rows.column_names if name != "symbols"}
+        return pa.record_batch(kept | {"score": rows["score"].to_numpy() + of_texts})
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.portions(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE):
+                yield scored(batch[rows])
+
+    return stage(map_texts(encoded, task, encoded.drop("symbols").schema))
+
+
+def _encode_chunk(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """Both scores of each text, but for what its ``symbols`` and its ``unlisted`` words add."""
     words, listed_at, signatures, symbols, lengths = vocabulary.tokens(chunk["text"])
     is_listed = listed_at >= 0
     log_counts = np.zeros(len(listed_at))
@@ -193,22 +237,22 @@ def _listed_scores(
     owners = arrays.owners_of(words.counts)
 
     def over_words(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values[words.codes], len(lengths))
+        return np.bincount(owners, values[words.codes], len(lengths)).astype(float)
 
     mass = vocabulary.token_count + SMOOTHING * (vocabulary.distinct_count + 1)
     end = math.log10(vocabulary.text_count + SMOOTHING)
-    of_tokens = network.log_probabilities(symbols, lengths)
-    of_symbols = np.add.reduceat(of_tokens, arrays.bounds_of(lengths)[:-1]) / math.log(10)
     unlisted = ~is_listed[words.codes]
     unlisted_bounds = arrays.bounds_of(unlisted)[words.bounds]
     spellings = words.vocabulary.take(words.codes[unlisted])
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
+            "trains": chunk["trains"],
             "n_tokens": lengths,
             "n_known": words.counts - np.diff(unlisted_bounds) + (vocabulary.text_count > 0),
             "base_score": over_words(log_counts) + end - lengths * math.log10(mass),
-            "score": of_symbols + over_words(shares),
+            "score": over_words(shares),
             "unlisted": arrays.list_column(spellings, unlisted_bounds),
+            "symbols": arrays.binary_column(symbols, arrays.bounds_of(lengths)),
         }
     )

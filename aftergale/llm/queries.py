@@ -135,9 +135,9 @@ def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a neural and a unigram model of nine tenths."""
     documents, unseen = read_table(spark, folder, "documents"), held_out(WORD_MODEL_FOLDS)
-    model = WordModel.fit(documents.where(~unseen))
+    model, scores = WordModel.fit_and_score(documents, ~unseen)
     train_tokens = F.lit(model.vocabulary.token_count).cast("bigint").alias("train_tokens")
-    return model.score(documents).select(
+    return scores.select(
         "doc_id", unseen, "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

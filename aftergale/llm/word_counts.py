@@ -9,11 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.llm import arrays
-from aftergale.llm.words import Words, map_texts, text_chunks
+from aftergale.llm.words import Words, map_texts, text_bytes, text_chunks
 
 # Every count is raised by this much, so that an unseen word has a probability too.
 SMOOTHING = 0.1
@@ -23,6 +24,8 @@ SIGNATURES, SIGNATURE_BYTES = 2048, 2
 LONGEST_LISTED_BYTES = 64
 # A task adds up the counts of this many chunks of text before it hands them to Spark.
 CHUNKS_PER_TALLY = 12
+# There is one bucket of words per this much text, so a bucket's distinct words take less than that.
+TEXT_BYTES_PER_BUCKET = 16 << 20
 
 
 def lowered_words(texts: pa.Array) -> Words:
@@ -38,23 +41,65 @@ def signatures_of(words: pa.Array) -> np.ndarray:
     return (arrays.scramble(opening) % SIGNATURES).astype(np.int16)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Every distinct ``word`` of ``text`` with its ``count`` and ``signature``."""
+def count_words(texts: DataFrame, bucket_bytes: int = TEXT_BYTES_PER_BUCKET) -> DataFrame:
+    """Every distinct ``word`` of ``text`` with its ``count`` and ``signature``.
+
+    Tasks tally their own texts, so the commonest word weighs no more than any other. A hash deals
+    each tally's words into buckets, and Spark moves one row per tally and bucket, not one per word.
+    """
+    buckets = text_bytes(texts) // bucket_bytes + 1
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = (lowered_words(chunk["text"]) for chunk in text_chunks(batches))
-        counted = ((words.vocabulary, np.bincount(words.codes)) for words in split)
+        counted = (_Tally(words.vocabulary, np.bincount(words.codes)) for words in split)
         for some in batched(counted, CHUNKS_PER_TALLY):
-            vocabularies, counts = zip(*some)
-            merged = pa.concat_arrays(vocabularies).dictionary_encode()
-            totals = np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
-            columns = merged.dictionary, totals, signatures_of(merged.dictionary)
-            yield pa.record_batch(list(columns), ["word", "count", "signature"])
+            yield _Tally.merged(*some).dealt(buckets)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _Tally(pa.array([], pa.string()), np.empty(0, np.int64))
+        for some in batched(batches, CHUNKS_PER_TALLY):
+            total = _Tally.merged(total, *map(_Tally.gathered, some))
+        yield pa.record_batch([*total, signatures_of(total.words)], ["word", "count", "signature"])
+
+    dealt = map_texts(texts.select("text"), tally, _Tally.ROWS)
+    return dealt.groupBy("bucket").applyInArrow(add_up, "word string, count long, signature short")
+
+
+class _Tally(NamedTuple):
+    """Some words and how often each was seen."""
 
-    tallies = map_texts(texts.select("text"), tally, "word string, count bigint, signature short")
-    return tallies.groupBy("word").agg(
-        F.sum("count").alias("count"), F.max("signature").alias("signature")
-    )
+    words: pa.Array
+    counts: np.ndarray
+
+    ROWS = "bucket bigint, words array<string>, counts array<bigint>"
+
+    @classmethod
+    def merged(cls, *tallies: "_Tally") -> "_Tally":
+        """One entry per distinct word of all tallies."""
+        words, counts = zip(*tallies)
+        coded = pa.concat_arrays(words).dictionary_encode()
+        totals = np.bincount(coded.indices, np.concatenate(counts))
+        return cls(coded.dictionary, totals.astype(np.int64))
+
+    @classmethod
+    def gathered(cls, rows: pa.RecordBatch) -> "_Tally":
+        """All entries of some rows that ``dealt`` made."""
+        return cls(rows["words"].flatten().cast(pa.string()), rows["counts"].flatten().to_numpy())
+
+    def dealt(self, buckets: int) -> pa.RecordBatch:
+        """A row for each bucket that gets any of the words."""
+        spellings = self.words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        chosen = (hashes % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(chosen, kind="stable")
+        bounds = arrays.run_bounds(chosen[order])
+        return pa.record_batch(
+            {
+                "bucket": chosen[order[bounds[:-1]]].astype(np.int64),
+                "words": arrays.list_column(self.words.take(order), bounds),
+                "counts": arrays.list_column(self.counts[order], bounds),
+            }
+        )
 
 
 class Tokens(NamedTuple):
@@ -127,11 +172,6 @@ class Vocabulary:
         symbols = np.insert(self._symbols[kinds][words.codes], words.bounds[1:], self._symbols[-1])
         return Tokens(words, listed_at, signatures, symbols, words.counts + 1)
 
-    def modelled_only(self) -> "Vocabulary":
-        """The part of the list that decides the symbols."""
-        own = np.arange(self.modelled)
-        return replace(self, listed=self.listed.take(own), listed_counts=self.listed_counts[own])
-
     def has_own_symbol(self, listed_at: np.ndarray) -> np.ndarray:
         """Whether the words at these places of the list are told apart by the network."""
         return (listed_at >= 0) & (listed_at < self.modelled)

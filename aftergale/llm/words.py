@@ -42,10 +42,12 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a ``text`` column into chunks of about ``CHUNK_BYTES``."""
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column into chunks of about ``size`` bytes."""
     for batch in batches:
-        for rows in arrays.portions(text_sizes(batch["text"]), CHUNK_BYTES):
+        for rows in arrays.portions(text_sizes(batch["text"]), size):
             yield batch[rows]
 
 

@@ -9,11 +9,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aftergale.llm.broadcasts import broadcast_model
 from aftergale.llm.log_bilinear import Architecture, Network
 from aftergale.llm.perplexity import ModelSettings, WordModel
-from aftergale.llm.word_counts import SIGNATURES
+from aftergale.llm.word_counts import SIGNATURES, count_words
 from tests.llm.brute_force import words
 from tests.llm.corpora import DOCUMENTS, odd_documents, vocabulary, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
@@ -159,6 +160,23 @@ def test_the_model_does_not_depend_on_the_partitioning(table, training, model):
     assert np.array_equal(other.network.weights, model.network.weights)
 
 
+def test_one_encoding_gives_the_model_and_scores_of_two(table, training, model):
+    others = [(-1, f"{chain(-1)} unseen"), (-2, None), (-3, "neither true nor false")]
+    documents = with_clashing_columns(table(DOCUMENTS, *training, *others), "trains", "symbols")
+    doc_id = F.col("doc_id")
+    trains = F.when(doc_id == -3, None).when(doc_id.isin(-1, -2), False).otherwise(True)
+    other, scores = WordModel.fit_and_score(documents, trains, SMALL)
+    assert np.array_equal(other.network.weights, model.network.weights)
+    assert_rows(scores, model.score(documents))
+
+
+def test_counts_are_exact_over_many_buckets_and_batches(spark, table, training):
+    expected = Counter(token.decode() for _, text in training for token in tokens_of(text)[:-1])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        counts = count_words(table(DOCUMENTS, *training).repartition(3), bucket_bytes=20_000)
+        assert_rows(counts.select("word", "count"), expected.items())
+
+
 def test_empty_tables(table, model):
     assert model.score(table(DOCUMENTS)).collect() == []
     for rows in ([], [(1, None), (2, " ")]):
