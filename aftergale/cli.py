@@ -84,7 +84,7 @@ def _load_temperature(spark: SparkSession, arguments: argparse.Namespace) -> Non
 
 
 def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    roll_back(spark, Results(spark, arguments.output).path(arguments.result))
+    roll_back(spark, *map(Results(spark, arguments.output).path, arguments.results))
 
 
 def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -120,8 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file_years", type=int, nargs="+", metavar="year")
     load.set_defaults(action=_load_temperature)
 
-    undo = commands.add_parser("roll-back", help="put back the result that the last run replaced")
-    undo.add_argument("result", help="its folder inside the output folder")
+    undo = commands.add_parser("roll-back", help="put back results that the last run replaced")
+    undo.add_argument("results", nargs="+", help="their folders inside the output folder")
     undo.set_defaults(action=_roll_back)
 
     recover = commands.add_parser("recover", help="finish what a killed job had begun to publish")

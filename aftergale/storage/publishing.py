@@ -63,7 +63,9 @@ def releasing(spark: SparkSession, folder: str) -> Iterator[Release]:
     try:
         yield release
         swaps = [_replacement(spark, draft, path) for path, draft in release.drafts.items()]
-        filesystem.publish_text(spark, f"{own.path}/{_SWAPS}", json.dumps(swaps))
+        several_moves = len(swaps) > 1 or any(swap.outgoing for swap in swaps)
+        if several_moves:
+            filesystem.publish_text(spark, f"{own.path}/{_SWAPS}", json.dumps(swaps))
         _swap_all(spark, swaps)
     finally:
         own.remove()
@@ -98,13 +100,12 @@ def earlier_results(spark: SparkSession, path: str) -> list[str]:
     return [f"{_archive(spark, path)}/{number}" for number in sorted(_kept_numbers(spark, path))]
 
 
-def roll_back(spark: SparkSession, path: str) -> None:
-    """Put the last replaced result back at ``path``. What lies there now is kept as withdrawn."""
-    earlier = earlier_results(spark, path)
-    if not earlier:
-        raise InputError(f"no earlier result of {path} is kept")
-    withdrawn = f"{_archive(spark, path)}/withdrawn-{uuid.uuid4().hex}"
-    _swap_all(spark, [_Swap(earlier[-1], path, withdrawn)])
+def roll_back(spark: SparkSession, *paths: str) -> None:
+    """Put the last replaced result back at each of ``paths``, or at none of them.
+
+    What lies there now is kept as withdrawn.
+    """
+    _swap_all(spark, [_restoration(spark, path) for path in paths])
 
 
 def parent_of(spark: SparkSession, path: str) -> str:
@@ -120,6 +121,13 @@ def _replacement(spark: SparkSession, draft: str, path: str) -> _Swap:
     return _Swap(draft, path, f"{_archive(spark, path)}/{number}")
 
 
+def _restoration(spark: SparkSession, path: str) -> _Swap:
+    earlier = earlier_results(spark, path)
+    if not earlier:
+        raise InputError(f"no earlier result of {path} is kept")
+    return _Swap(earlier[-1], path, f"{_archive(spark, path)}/withdrawn-{uuid.uuid4().hex}")
+
+
 def _is_pending(spark: SparkSession, swap: _Swap) -> bool:
     """A later job would have moved the old result to the same numbered folder."""
     displaced = swap.outgoing is None or filesystem.exists(spark, swap.outgoing)

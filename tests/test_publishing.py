@@ -154,6 +154,15 @@ def test_recovery_leaves_later_results_alone(two_stored, moves):
     assert sizes(two_stored) == [3, 3, 3]
 
 
+def test_several_results_are_rolled_back_all_or_not_at_all(spark, two_stored):
+    store_three(two_stored, 2)
+    command = ["roll-back", "--output", two_stored.folder, "first", "report/second"]
+    assert main([*command, "new"], spark) == 1
+    assert sizes(two_stored) == [2, 2, 2]
+    assert main(command, spark) == 0
+    assert sizes(two_stored) == [1, 1, 2]
+
+
 def test_drafts_of_a_job_killed_while_writing_are_never_published(two_stored):
     with patch.object(filesystem.OwnFolder, "remove"):
         with crashing(Results, "store", lambda _, name, df: name == "new"):
