@@ -1,14 +1,12 @@
 """Statistics over neighbouring units. ``links`` has a ``shape_id`` and a ``neighbour_id`` a row."""
 
-from collections.abc import Iterator
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.columns import each_from, each_of
 from aftergale.functions.dates import in_years, is_month
 from aftergale.functions.missing import is_finite
+from aftergale.operators.donors import nearest_donors
 from aftergale.operators.joins import lookup_join
 from aftergale.operators.tables import before_fan_out, fill_missing, union_by_name
 from aftergale.operators.temperature import TEMPERATURE, unit_temperatures
@@ -66,48 +64,27 @@ def fill_temperature_gaps(
     named = unit_temperatures(monthly.where(is_finite(TEMPERATURE) & in_years("year", years)))
     own = shapes.join(named.withColumnRenamed(UNIT, "shape_name"), "shape_name")
     grid = before_fan_out(shapes, "shape_id").withColumn("year", each_of(years))
-    filled = grid.withColumn("month", each_from(1, 12)).join(
-        borrow_from_nearest(own, links, TEMPERATURE), ["shape_id", "year", "month"], "left"
-    )
+    borrowed = borrow_from_nearest(own, links, TEMPERATURE, boundaries)
+    months = grid.withColumn("month", each_from(1, 12))
+    filled = months.join(borrowed, ["shape_id", "year", "month"], "left")
     columns = *shapes.columns, "year", "month", TEMPERATURE, "hops", "donor_count"
     return fill_missing(filled, ["donor_count"]).select(*columns)
 
 
-def borrow_from_nearest(own: DataFrame, links: DataFrame, value: str) -> DataFrame:
+def borrow_from_nearest(
+    own: DataFrame, links: DataFrame, value: str, boundaries: DataFrame | None = None
+) -> DataFrame:
     """Per shape and month, the mean ``value`` of the ``donor_count`` shapes fewest ``hops`` away.
 
     Donors are the rows of ``own``, one per ``shape_id``, ``year`` and ``month``; each is its own
     nearest. Links count in both directions. A month in which a shape reaches no donor has no row.
+    The ``boundaries`` only help to search a large map in few passes.
     """
     donors = stage(own.where(is_month()).select("shape_id", "year", "month", value))
-    reached = union_by_name(*_fronts(donors, links)).withColumn("month", each_from(1, 12))
+    reached = nearest_donors(donors, links, boundaries).withColumn("month", each_from(1, 12))
     lent = reached.where(F.getbit("months", "month") == 1).join(
         donors.withColumnRenamed("shape_id", "donor"), ["donor", "year", "month"]
     )
     return lent.groupBy("shape_id", "year", "month").agg(
         F.avg(value).alias(value), F.min("hops").alias("hops"), F.count("*").alias("donor_count")
     )
-
-
-def _fronts(donors: DataFrame, links: DataFrame) -> Iterator[DataFrame]:
-    """A search outwards from all donors at once: per hop, who first reaches whom in which months.
-
-    A year's months travel together as the bits of one number. A step from a front can only lead to
-    the front before it, to itself or to the next, so no pass reads more than two of them.
-    """
-    pairs = links.select("shape_id", "neighbour_id")
-    steps = stage(pairs.union(pairs.select("neighbour_id", "shape_id")).distinct())
-    place, months = ["shape_id", "year"], F.bit_or("months").alias("months")
-    bits = donors.withColumn("months", F.call_function("shiftleft", F.lit(1), F.col("month")))
-    front = stage(bits.groupBy(*place, F.col("shape_id").alias("donor")).agg(months))
-    behind = front.limit(0)
-    for hops in count():
-        yield front.withColumn("hops", F.lit(hops))
-        offers = front.join(steps, "shape_id").withColumn("shape_id", F.col("neighbour_id"))
-        served = front.union(behind).groupBy(*place).agg(F.bit_or("months").alias("served"))
-        unserved = F.col("months").bitwiseAND(F.bitwise_not(F.coalesce("served", F.lit(0))))
-        taken = offers.join(served, place, "left").withColumn("months", unserved)
-        ahead = taken.where(F.col("months") != 0).groupBy(*place, "donor").agg(months)
-        behind, front = front, stage(ahead)
-        if front.isEmpty():
-            return
