@@ -12,6 +12,9 @@ from aftergale.operators.exact_sums import exact_mean
 from aftergale.operators.joins import join_on_keys
 from aftergale.operators.numbering import number_rows, unfold_row
 
+# Up to this k, the leading values stand in the plan, and each kept row looks through them.
+LISTED_RANKS = 256
+
 # Up to this rank, Spark itself has each task cut its rows of a group before they are shuffled.
 _EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -29,13 +32,14 @@ def top_k_with_ties(
 
     A first scan finds the ``k`` highest values, of which each task sends no more than ``k``. The
     last of them becomes a filter of the second scan, which can thus skip most of a stored table.
-    Without groups no row is shuffled, so any number of ties stay in their tasks.
+    Without groups no row is shuffled, so any number of ties stay in their tasks. With groups, or
+    beyond ``LISTED_RANKS``, only that last value is collected and a join gives the ranks.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     field = df.schema[measure]
-    if within:
-        return _top_k_of_groups(df, field, k, within, rank)
+    if within or k > LISTED_RANKS:
+        return _top_k_by_join(df, field, k, within, rank)
     highest = df.select(_known(field).alias("value")).orderBy(F.desc_nulls_last("value")).limit(k)
     texts = [text for (text,) in highest.select(_spelt(F.col("value"), field.dataType)).collect()]
     leading = [text for text in texts if text is not None]
@@ -74,7 +78,7 @@ def order_categories(df: DataFrame, category: str, measure: str) -> DataFrame:
     return number_for_chart(exact_mean(df, [category], measure, measure), category, measure)
 
 
-def _top_k_of_groups(
+def _top_k_by_join(
     df: DataFrame, field: StructField, k: int, within: Sequence[str], rank: str
 ) -> DataFrame:
     """The lowest of all groups' k-th values filters the rows, and these look their ranks up."""

@@ -66,7 +66,7 @@ def test_the_last_digits_decide_a_rank(table):
 
 
 @pytest.mark.parametrize("within", [[], ["team"]])
-@pytest.mark.parametrize("k", [1, 4, 500])
+@pytest.mark.parametrize("k", [1, 4, 100, 500])
 def test_both_ways_of_ranking_agree_with_counting(table, within, k):
     draw = random.Random(k)
     values = [*map(float, range(12)), None, NAN, -0.0, INF]
@@ -113,6 +113,14 @@ def test_a_long_ranking_cuts_a_large_group_before_gathering_it(spark):
     assert_rows(ranked, alone + in_pairs)
 
 
+def test_a_long_ranking_puts_only_its_threshold_into_the_plan(spark):
+    pairs = spark.range(300_000, numPartitions=6).selectExpr("id DIV 2 AS x")
+    ranked = top_k_with_ties(pairs, "x", 99_999)
+    plan = plan_of(ranked)
+    assert ">= 100000" in plan and "149999" not in plan
+    assert_rows(ranked.groupBy(F.expr("rank = 2 * (149999 - x) + 1")).count(), [(True, 100_000)])
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_categories_with_the_same_values_tie_in_any_order(table, partitions):
     orders = [*permutations([0.1, 0.2, 0.3, 0.7, 1e-8]), [0.1, 0.2, 0.3, 0.7, 1e-8] * 3]
