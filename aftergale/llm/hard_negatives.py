@@ -7,7 +7,8 @@ below each positive's score.
 Vectors are rounded to whole numbers, which makes every score and tie exact, and stored with their
 segment summaries. Each block of anchors then meets each block of rows in a task of its own, where
 the summaries rule pairs out before any is scored. Blocks are dealt by id, so neither a common
-label nor a mass of equal vectors makes a large one, and nothing is broadcast.
+label nor a mass of equal vectors makes a large one, and no vector is broadcast. Positives are
+sought in pools of labels, so that search meets hardly any row of another label.
 """
 
 import math
@@ -26,6 +27,7 @@ from aftergale.functions.columns import each_from
 from aftergale.llm import arrays
 from aftergale.llm.band_search import Block, Hits, best_in_bands
 from aftergale.llm.segment_summaries import levels_of, summarise
+from aftergale.operators.joins import lookup_join
 from aftergale.operators.tables import before_fan_out
 from aftergale.storage.scratch import stage
 
@@ -35,7 +37,8 @@ SCORE_LIMIT = 1 << 62
 _INDEX = """vec_id bigint, label string, is_anchor boolean, length int,
     squared_norm double, vector binary, summary binary"""
 _HITS = pa.schema(dict.fromkeys(Hits._fields, pa.int64()))
-_TILE = ("length", "anchor_block", "row_block")
+_POOL = ("length", "pool")
+_TILE = (*_POOL, "anchor_block", "row_block")
 
 
 @dataclass(frozen=True)
@@ -109,31 +112,46 @@ class _Index:
         usable = _usable_rows(embeddings, is_anchor)
         self.rows = stage(usable.mapInArrow(partial(_summarised, rules=rules), _INDEX))
         self.anchors = self.rows.where("is_anchor")
-        self._widths = rules.segment_widths
-        size = F.col("length") + 1
-        largest, *components = self.rows.agg(
-            F.max("squared_norm"), F.sum(size), F.sum(F.when(F.col("is_anchor"), size))
-        ).first()
+        self._rules = rules
+        largest, components = self.rows.agg(F.max("squared_norm"), F.sum(_size())).first()
         if (largest or 0) >= SCORE_LIMIT:
             raise InputError(f"scores at scale {rules.scale} don't fit 64 bits; choose a lower one")
-        self._row_blocks, self._anchor_blocks = (
-            math.ceil((total or 1) / rules.block_components) for total in components
+        self._label_pools = math.ceil((components or 1) / rules.block_components)
+
+    def tiled(self, anchors: DataFrame, same_label: bool) -> tuple[DataFrame, DataFrame]:
+        """The anchors and the rows, each once for every tile that needs it."""
+        pool = F.pmod(F.xxhash64("label"), self._label_pools if same_label else 1)
+
+        def blocks(size: Column) -> Column:
+            return F.ceil(F.sum(size) / self._rules.block_components)
+
+        pools = self.rows.groupBy("length", pool.alias("pool")).agg(
+            F.count("*").alias("row_count"),
+            blocks(_size()).alias("row_blocks"),
+            blocks(F.when(F.col("is_anchor"), _size())).alias("anchor_blocks"),
         )
+        pools = stage(pools)
+
+        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+            # A pool without anchors has null for their blocks, so its rows go nowhere.
+            return (
+                lookup_join(side.withColumn("pool", pool), pools, _POOL, lambda: pools, unique=True)
+                .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
+                .withColumn(other, each_from(0, F.col(f"{other}s") - 1))
+                .select(*side.columns, "pool", own, other)
+            )
+
+        asking = dealt(anchors, "anchor_block", "row_block")
+        return asking, dealt(self.rows, "row_block", "anchor_block")
 
     def search(self, anchors: DataFrame, same_label: bool, k: int) -> DataFrame:
         """The ``k`` best rows, with their ``rank``, between each floor and ceiling of an anchor."""
-        dealt = F.xxhash64("vec_id")
-        asking = anchors.withColumn("anchor_block", F.pmod(dealt, self._anchor_blocks).cast("int"))
-        offered = self.rows.withColumn("row_block", F.pmod(dealt, self._row_blocks).cast("int"))
         # Both sides come from one table, so each needs columns of its own.
         left, right = (
             before_fan_out(side.toDF(*side.columns), *_TILE).groupBy(*_TILE)
-            for side in (
-                asking.withColumn("row_block", each_from(0, self._row_blocks - 1)),
-                offered.withColumn("anchor_block", each_from(0, self._anchor_blocks - 1)),
-            )
+            for side in self.tiled(anchors, same_label)
         )
-        widths = self._widths
+        widths = self._rules.segment_widths
 
         def search_tile(anchors: pa.Table, rows: pa.Table) -> pa.Table:
             return _search_tile(anchors, rows, widths, same_label, k)
@@ -144,6 +162,11 @@ class _Index:
         return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
+def _size() -> Column:
+    """What a row weighs in a block, which is something even for a vector without components."""
+    return F.col("length") + 1
+
+
 def _usable_rows(embeddings: DataFrame, is_anchor: Column) -> DataFrame:
     rows = embeddings.select(
         F.col("vec_id").cast("bigint"),

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from aftergale.errors import InputError
 from aftergale.llm import band_search
-from aftergale.llm.hard_negatives import Mining, mine_hard_negatives
+from aftergale.llm.hard_negatives import Mining, _Index, mine_hard_negatives
 from aftergale.llm.segment_summaries import levels_of, pairs_within_reach, summarise
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.sessions import LARGE_DATA
+from tests.support.sessions import settings as session_settings
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 EVERY_TENTH = "vec_id % 10 = 0"
@@ -102,6 +104,21 @@ def test_triples_equal_those_of_all_pairs(table, rules):
     assert_rows(mine_hard_negatives(embeddings, F.expr(EVERY_TENTH), rules), expected)
 
 
+def test_positives_are_sought_among_few_rows_of_other_labels(spark):
+    # A third of the rows have one label, and the others share 200.
+    embeddings = spark.range(6000).selectExpr(
+        "id AS vec_id", "array(id / 6000) AS embedding", "if(id % 3 = 0, -1, id DIV 30) AS label"
+    )
+    with session_settings(spark, LARGE_DATA):
+        index = _Index(embeddings, F.expr(EVERY_TENTH), Mining(block_components=100))
+        _, rows = index.tiled(index.anchors, same_label=True)
+        tiles = rows.groupBy("pool", "anchor_block", "row_block").count().collect()
+    loads = [tile["count"] for tile in tiles]
+    every_row_for_every_block_of_anchors = 6000 * 12
+    assert sum(loads) < every_row_for_every_block_of_anchors / 4
+    assert max(loads) < 100
+
+
 def test_both_ends_of_the_band_count(table):
     scores = {1: 100, 2: 101, 3: 100, 4: 80, 5: 79}
     rows = [(0, [1.0], 0), *((n, [float(score)], int(n > 1)) for n, score in scores.items())]
