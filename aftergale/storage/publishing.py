@@ -55,11 +55,11 @@ class _Swap(NamedTuple):
 def releasing(spark: SparkSession, folder: str) -> Iterator[Release]:
     """Keep drafts in ``folder``, and publish them all if the block succeeds.
 
-    If a move fails, those before it are undone. If the application is killed between two moves,
-    ``finish_interrupted`` makes the rest.
+    If a move fails, those before it are undone. If that fails too, as in an outage of the storage,
+    or if the application is killed between two moves, ``finish_interrupted`` makes the rest.
     """
     own = OwnFolder(spark, folder, _DRAFT)
-    release = Release(filesystem.qualified(spark, own.path))
+    release, swaps = Release(filesystem.qualified(spark, own.path)), []
     try:
         yield release
         swaps = [_replacement(spark, draft, path) for path, draft in release.drafts.items()]
@@ -67,8 +67,11 @@ def releasing(spark: SparkSession, folder: str) -> Iterator[Release]:
         if several_moves:
             filesystem.publish_text(spark, f"{own.path}/{_SWAPS}", json.dumps(swaps))
         _swap_all(spark, swaps)
-    finally:
-        own.remove()
+    except BaseException:
+        if not any(_has_begun(spark, swap) for swap in swaps):
+            own.remove()
+        raise
+    own.remove()
 
 
 @contextmanager
@@ -128,6 +131,12 @@ def _restoration(spark: SparkSession, path: str) -> _Swap:
     return _Swap(earlier[-1], path, f"{_archive(spark, path)}/withdrawn-{uuid.uuid4().hex}")
 
 
+def _has_begun(spark: SparkSession, swap: _Swap) -> bool:
+    if swap.outgoing:
+        return filesystem.exists(spark, swap.outgoing)
+    return filesystem.exists(spark, swap.path) and not filesystem.exists(spark, swap.incoming)
+
+
 def _is_pending(spark: SparkSession, swap: _Swap) -> bool:
     """A later job would have moved the old result to the same numbered folder."""
     displaced = swap.outgoing is None or filesystem.exists(spark, swap.outgoing)

@@ -145,6 +145,15 @@ def test_a_release_killed_between_any_two_moves_can_be_finished(spark, two_store
     assert sizes(two_stored) == [1, 2, 2]
 
 
+@pytest.mark.parametrize("moves", [1, 2, 4])
+def test_a_release_that_an_outage_keeps_from_being_undone_can_be_finished(two_stored, moves):
+    calls = count()
+    with crashing(filesystem, "move", lambda *_: next(calls) >= moves):
+        store_three(two_stored, 2)
+    assert two_stored.recover()
+    assert sizes(two_stored) == [2, 2, 2]
+
+
 @pytest.mark.parametrize("moves", [0, 1, 4])
 def test_recovery_leaves_later_results_alone(two_stored, moves):
     with killed_after(moves):
