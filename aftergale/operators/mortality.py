@@ -56,15 +56,20 @@ def crude_rate(
     return inhabited.withColumn(f"cdr_{per}", _positive_base_rate(per))
 
 
+def rankable_crude_rate(deaths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``crude_rate`` on a population that is added up exactly, so that equal groups always tie."""
+    mid_year = F.when(F.col("month") == MID_YEAR_MONTH, F.col("population"))
+    counts = {"total_deaths": total("deaths")}
+    sums = exact_total(deaths, keys, mid_year, "mid_year_population", counts)
+    inhabited = sums.where(F.col("mid_year_population") > 0)
+    return inhabited.withColumn(f"cdr_{RATE_BASE}", _positive_base_rate())
+
+
 def top_units_by_year(deaths: DataFrame, years: range = STUDY_YEARS, k: int = 10) -> DataFrame:
     """For each of ``years``, the codes with the ``k`` highest crude rates, ties kept and ranked."""
     dated = deaths.where(F.isnotnull("adm2") & in_years("year", years))
-    mid_year = F.when(F.col("month") == MID_YEAR_MONTH, F.col("population"))
-    counts = {"total_deaths": total("deaths")}
-    sums = exact_total(dated, ("year", "adm2"), mid_year, "mid_year_population", counts)
-    rate = f"cdr_{RATE_BASE}"
-    rates = sums.where(F.col("mid_year_population") > 0).withColumn(rate, _positive_base_rate())
-    return rank_summary(rates, rate, k, within=["year"], rank="rate_rank")
+    rates = rankable_crude_rate(dated, ("year", "adm2"))
+    return rank_summary(rates, f"cdr_{RATE_BASE}", k, within=["year"], rank="rate_rank")
 
 
 def regional_crude_rates(deaths: DataFrame) -> DataFrame:

@@ -243,7 +243,7 @@ SELECT adm2, coalesce(sum(deaths), 0)::BIGINT AS total_deaths FROM death_counts
 
 def yearly_region_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every year's regions, ordered from the highest crude death rate to the lowest."""
-    rates = mortality.crude_rate(Tables(spark, data_dir).deaths, ("year", "region"))
+    rates = mortality.rankable_crude_rate(Tables(spark, data_dir).deaths, ("year", "region"))
     return sort_rows(rates, "year", "cdr_1000", "region", descending=["cdr_1000"])
 
 

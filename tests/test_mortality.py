@@ -1,13 +1,16 @@
 """Rates and seasonal statistics, on one hand-worked year."""
 
+from itertools import permutations
+
 import pytest
 
 from aftergale.operators import mortality
 from aftergale.operators.maps import rate_map_table
 from aftergale.operators.panels import stratified_collapse
+from aftergale.queries.mortality import yearly_region_standings
 from aftergale.sources.schemas import TABLES
 from tests.support.compare import assert_rows
-from tests.support.inputs import INF, report
+from tests.support.inputs import INF, report, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +44,17 @@ def test_a_year_without_its_reference_month(deaths):
         assert_rows(summary, [(2010, 60, 15.0, 0.0, rate)])
 
 
+def test_regions_with_the_same_reports_stand_in_the_order_of_their_names(spark, tmp_path):
+    orders = {f"R{n:03}": order for n, order in enumerate(permutations([0.1, 0.2, 0.3, 0.7, 1e-8]))}
+    rows = [
+        ("A", region, *report("A", 2010, 7, 1, population)[2:])
+        for region, populations in orders.items()
+        for population in populations
+    ]
+    standings = yearly_region_standings(spark, write_tables(tmp_path, death_counts=rows))
+    assert [row.region for row in standings.collect()] == [*orders]
+
+
 def test_the_july_rate_counts_july_deaths_only(deaths):
     assert_rows(
         mortality.reference_month_rate(deaths, ["sex"]),
