@@ -3,7 +3,7 @@
 import gzip
 import struct
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 # An item is written given the symbols so far, because a repeated symbol becomes a reference.
 Item = Callable[[list[str]], bytes]
@@ -138,6 +138,22 @@ def listed(*items: Item, attributes: dict | None = None) -> Item:
     return _vector(19, len(items), lambda seen: b"".join(item(seen) for item in items), attributes)
 
 
+def calendar_times(*times: datetime | None, zone: str = "", **more: Item) -> Item:
+    """Local times as a list of their fields."""
+    parts = [
+        (t.second, t.minute, t.hour, t.day, t.month - 1, t.year - 1900) if t else [None] * 6
+        for t in times
+    ]
+    seconds, *others = zip(*parts)
+    fields = doubles(*seconds), *(integers(*values) for values in others), *more.values()
+    attributes = {
+        "names": strings("sec", "min", "hour", "mday", "mon", "year", *more),
+        "class": strings("POSIXlt", "POSIXt"),
+        "tzone": strings(zone),
+    }
+    return listed(*fields, attributes=attributes)
+
+
 def frame(row_count: int, row_names: Item | None = None, **columns: Item) -> Item:
     return frame_of(row_count, [*columns.items()], row_names)
 

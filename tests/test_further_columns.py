@@ -56,6 +56,26 @@ def test_plain_values_come_back_unchanged(table):
     assert_rows(records.drop("file_name", "row_position"), expected, tolerance=0)
 
 
+def test_times_kept_as_calendar_fields_become_utc_times(table):
+    # In New York this time came twice, first in summer time.
+    twice = datetime(2020, 11, 1, 1, 30)
+    content = r.frame(
+        2,
+        day=r.calendar_times(datetime(2012, 2, 29), None),
+        at_offset=r.calendar_times(twice, twice, gmtoff=r.integers(3600, None)),
+        in_zone=r.calendar_times(twice, twice, zone="America/New_York", isdst=r.integers(1, 0)),
+        nowhere=r.calendar_times(twice, twice, zone="No/Such_Place"),
+    )
+    files = table(FILES, ("a", r.rds(content)))
+    records, _ = spread_further(rds_ingest_whole(files, StructType().add("day", "date")))
+    expected = [
+        (date(2012, 2, 29), twice.replace(hour=0), twice.replace(hour=5)),
+        (None, twice, twice.replace(hour=6)),
+    ]
+    assert_rows(records.select("day", "at_offset", "in_zone"), expected)
+    assert json.loads(records.first().nowhere)["min"] == 30
+
+
 def test_each_file_is_decoded_once_and_no_column_goes_unnoticed(spark, table):
     columns = [
         ("id", r.integers(1, 2)),
