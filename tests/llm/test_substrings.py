@@ -1,6 +1,7 @@
 """The Lempel-Ziv parse removes exactly the windows that earlier documents hold."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +53,8 @@ def test_a_match_across_a_factor_boundary_is_found():
 def test_spans_equal_brute_force_and_restore_the_input(
     spark, table, monkeypatch, width, chunk_bytes
 ):
-    for module in (words, substrings):
-        monkeypatch.setattr(module, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(block_index, "text_chunks", partial(words.text_chunks, size=chunk_bytes))
     rows = patchwork(120)
     with settings(spark, LARGE_DATA):
         found = rows_of(remove_repeated_passages(table(DOCUMENTS, *rows).coalesce(2), width))
