@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from aftergale.operators.exposure import classify_winds, clean_exposure
 from aftergale.operators.naming import clean_outcome, code_totals, name_summary, named_totals
 from aftergale.operators.panels import name_and_measure, unit_month_panel
+from aftergale.operators.sizing import source_bytes
 from aftergale.operators.temperature import monthly_covariate, unit_temperatures
 from aftergale.sources.csv_tables import create_csv, read_stored_csv
 from aftergale.sources.tables import Tables
@@ -26,6 +27,8 @@ logger = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 CHECKS = "checks"
+# Compressed sources of this size make some 200 MB of CSV text.
+GZIP_FROM_BYTES = 10 * 1024**2
 
 
 class Study(Tables):
@@ -94,10 +97,15 @@ class Results:
         return self.read(name, df.schema)
 
     def store_csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a CSV result and return it as stored."""
+        """Replace a CSV result and return it as stored. A table with large sources is gzipped."""
+        is_table = not name.startswith(f"{CHECKS}/")
+        return self.export_csv(name, df, gzip=is_table and source_bytes(df) >= GZIP_FROM_BYTES)
+
+    def export_csv(self, name: str, df: DataFrame, gzip: bool = False) -> DataFrame:
+        """``store_csv`` for tools that expect the same kind of file at any size."""
         logger.info("writing %s", self.path(name))
         with self._draft(name) as draft:
-            create_csv(df, draft)
+            create_csv(df, draft, gzip)
         return self.read_csv(name, df.schema)
 
     def read(self, name: str, schema: StructType) -> DataFrame:

@@ -88,7 +88,7 @@ SELECT * EXCLUDE (status), status FROM (
 
 def wind_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw wind records as CSV, and return them as stored."""
-    return Results(spark, output_dir).store_csv("storm_winds", Tables(spark, data_dir).winds)
+    return Results(spark, output_dir).export_csv("storm_winds", Tables(spark, data_dir).winds)
 
 
 WIND_CSV_EXPORT_SQL = """

@@ -28,6 +28,8 @@ ROWS_PER_FILE = 1_000_000
 _QUOTING = {"escape": '"'}
 _DIALECT = {"header": True, **_QUOTING}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+# A higher level takes much longer and saves little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 _INFINITE = r"\A[+-]?Inf(?:inity)?\z"
 _GUESSED_TYPES = {"double": DoubleType(), "timestamp": TimestampNTZType()}
 
@@ -43,11 +45,12 @@ def csv_sink(df: DataFrame, path: str) -> None:
         create_csv(df, draft)
 
 
-def create_csv(df: DataFrame, path: str) -> None:
-    """Write the files of ``csv_sink`` to a new folder that nobody reads yet."""
+def create_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
+    """Write the files of ``csv_sink``, plain or gzipped, to a folder that nobody reads yet."""
     written = df.select(*(_as_written(field).alias(field.name) for field in df.schema))
     writer = written.write.options(
         **_DIALECT,
+        **(_GZIP if gzip else {}),
         nullValue=MISSING,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
