@@ -17,6 +17,7 @@ from aftergale.plans.context import Results, Study, side_by_side
 from aftergale.sources.files import fingerprint
 from aftergale.sources.yearly import require_years
 from aftergale.storage import filesystem
+from aftergale.storage.scratch import releasing_shuffles
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +35,8 @@ def run_study(study: Study, results: Results) -> DataFrame:
     rows = []
     for jobs in _stages(study, results):
         steps = [partial(_finish, results, name, job, source) for name, job in jobs.items()]
-        counts = side_by_side(study.spark, *steps)
+        with releasing_shuffles(study.spark):
+            counts = side_by_side(study.spark, *steps)
         rows += [(name, n, results.path(name)) for name, n in zip(jobs, counts, strict=True)]
     return literal_table(study.spark, rows, "job string, row_count bigint, location string")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftergale.operators import sizing
-from aftergale.plans import context
+from aftergale.plans import context, full_study
 from aftergale.queries import cleaning, panels
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, sql_form
 from tests.support.sessions import LARGE_DATA, plan_of, settings
@@ -45,3 +45,20 @@ def test_sources_are_sized_under_any_folder_name(spark, tmp_path):
     size = sum(part.stat().st_size for part in folder.glob("part-*"))
     assert sizing.source_bytes(spark.read.parquet(str(folder))) == size
     assert sizing.source_bytes(spark.range(100)) == 0
+
+
+def test_a_large_study_keeps_no_plain_table_but_its_checks(spark, odd_dir, results):
+    jobs = {row.job: row for row in cleaning.study_run(spark, odd_dir, results.folder).collect()}
+    cleaned = cleaning.clean_exposure, cleaning.clean_outcome
+    for query in (*cleaned, panels.exposure_outcome_panel, panels.sex_stratified_panel):
+        assert suffixes(jobs[query.__name__].location) == {".gz"}
+        assert jobs[query.__name__].row_count == len(run_sql(sql_form(query), odd_dir))
+    assert suffixes(results.path("checks/unnamed_codes")) == {".csv"}
+
+
+def test_the_study_frees_the_shuffle_files_of_each_job(spark, odd_dir, results, monkeypatch):
+    key, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    monkeypatch.setattr(full_study, "_finish", lambda *job: seen.append(spark.conf.get(key)))
+    with settings(spark, {key: "false"}):
+        cleaning.study_run(spark, odd_dir, results.folder)
+        assert (seen, spark.conf.get(key)) == (["true"] * 9, "false")
