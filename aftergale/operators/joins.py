@@ -9,16 +9,19 @@ import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from aftergale.functions.columns import each_from, exact_column
+from aftergale.operators.sizing import task_count
 from aftergale.operators.tables import shuffle_partitions, union_by_name
 from aftergale.storage.scratch import stage
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# A hash table can't spill, so a task builds one only from a share of a lookup within this size.
+HASHED_SHARE_BYTES = 48 * 1024**2
 
 # Gives a table of join keys with the ``row_count`` of records that each has. It is called only if
 # the records must be shuffled, and it steers where rows are joined, never what the join returns.
@@ -81,13 +84,70 @@ def salted_join(
     """
     if loads is None and records.isStreaming:
         return join_on_keys(records, lookup, keys)
+    sides = _split_hot_keys(records, lookup, keys, loads, unique)
+    return join_on_keys(*sides, [*keys, _SALT]).drop(_SALT)
+
+
+def record_join(
+    records: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    loads: Loads | None = None,
+    split_by: Sequence[str] = (),
+) -> DataFrame:
+    """``lookup_join`` for many records to a key, which are shuffled at most and not sorted.
+
+    Without ``loads`` the keys are counted, and the lookup is reduced to those in use, after which
+    it may fit a broadcast. The columns ``split_by`` also part a hot key within an input partition.
+    """
+    if records.isStreaming:
+        return lookup_join(records, lookup, keys, loads)
+    if fits_broadcast(lookup):
+        return join_on_keys(records, F.broadcast(lookup), keys)
+    if loads is None:
+        counts = stage(records.groupBy(*keys).agg(F.count("*").alias("row_count")))
+        in_use = stage(join_on_keys(lookup, counts.select(*keys), keys, "left_semi"))
+        return record_join(records, in_use, keys, lambda: counts, split_by)
+    sides = _split_hot_keys(records, lookup, keys, loads, split_by=split_by)
+    return hash_join(*sides, [*keys, _SALT]).drop(_SALT)
+
+
+def hash_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffled left join, for rows without hot keys, in which a task holds only its lookup rows.
+
+    The lookup is measured first, so stage it if it is costly. If a task's share of it could be too
+    large to hold, both sides are sorted instead.
+    """
+    partitions = max(shuffle_partitions(rows.sparkSession), task_count(rows))
+    twins = {key: f"_right_{key}" for key in keys}
+    # Equal structs match null with null, and as one value they can be partitioned by beforehand.
+    left, right = F.struct(*keys), F.struct(*(F.col(twins[key]).alias(key) for key in keys))
+    shares = lookup.groupBy(F.pmod(F.hash(left), partitions).alias("partition"))
+    (largest,) = shares.agg(F.sum(_row_bytes(lookup)).alias("size")).agg(F.max("size")).first()
+    strategy = "shuffle_hash" if (largest or 0) <= HASHED_SHARE_BYTES else "merge"
+    held = lookup.withColumnsRenamed(twins).repartition(partitions, right).hint(strategy)
+    joined = rows.repartition(partitions, left).join(held, left == right, "left")
+    return joined.drop(*twins.values())
+
+
+def _split_hot_keys(
+    records: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    loads: Loads | None,
+    unique: bool = False,
+    split_by: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The records with the salt of their piece, and the lookup once for each piece of its key."""
     counts = loads() if loads else records.select(*keys, F.lit(1).alias("row_count"))
     hot = F.broadcast(stage(hot_keys(counts, lookup.limit(0) if unique else lookup, keys)))
     records, lookup = (join_on_keys(df, hot, keys) for df in (records, lookup))
     pieces = F.coalesce(_PIECES, F.lit(1)).cast("int")
-    salted = records.withColumn(_SALT, F.spark_partition_id() % pieces).drop(_PIECES)
+    origin = F.spark_partition_id()
+    piece = F.pmod(F.hash(origin, *split_by), pieces) if split_by else origin % pieces
+    salted = records.withColumn(_SALT, piece).drop(_PIECES)
     copies = lookup.withColumn(_SALT, each_from(0, pieces - 1)).drop(_PIECES)
-    return join_on_keys(salted, copies, [*keys, _SALT]).drop(_SALT)
+    return salted, copies
 
 
 def hot_keys(counts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,9 +189,13 @@ def size_setting(spark: SparkSession, key: str) -> int:
 
 def measured_bytes(df: DataFrame) -> int:
     """The uncompressed size of a table's rows, counted by a Spark job."""
+    return df.agg(F.sum(_row_bytes(df))).first()[0] or 0
+
+
+def _row_bytes(df: DataFrame) -> Column:
     size = F.lit(_WORD_BYTES * (len(df.columns) + 1)).cast("bigint")
     for field in df.schema:
         kind = field.dataType
         if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType):
             size += F.coalesce(F.octet_length(exact_column(field.name).cast("string")), F.lit(0))
-    return df.agg(F.sum(size)).first()[0] or 0
+    return size

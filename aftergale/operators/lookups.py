@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.text import strip_prefix
-from aftergale.operators.joins import Loads, join_on_keys, lookup_join
+from aftergale.operators.histories import history_join, unit_histories
+from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, lookup_join, record_join
 from aftergale.operators.tables import fill_missing
 from aftergale.storage.scratch import stage
 from aftergale.study import CODE, CODE_PREFIX, NAME, UNIT_MONTH
@@ -67,8 +68,19 @@ def panel_join(
     fill: float | None = None,
     loads: Loads | None = None,
 ) -> DataFrame:
-    """Give every record its unit-month's measurements, with ``fill`` for the missing ones."""
-    joined = lookup_join(records, stage(measurements), keys, loads)
+    """Give every record its unit-month's measurements, with ``fill`` for the missing ones.
+
+    With the usual ``keys``, it is enough for ``loads`` to be by unit.
+    """
+    measurements = stage(measurements)
+    if fits_broadcast(measurements):
+        joined = join_on_keys(records, F.broadcast(measurements), keys)
+    elif tuple(keys) != UNIT_MONTH:
+        joined = record_join(records, measurements, keys, loads)
+    elif (histories := unit_histories(measurements, records)) is None:
+        joined = record_join(records, measurements, keys)
+    else:
+        joined = history_join(records, histories, loads=loads)
     if fill is None:
         return joined
     return fill_missing(joined, [name for name in measurements.columns if name not in keys], fill)

@@ -46,7 +46,7 @@ def exposure_outcome_panel(
     """Give each cleaned death row its unit-month's two flags, peak wind and storm count.
 
     A month without wind records gets zeros. Rows are neither added nor lost. ``loads`` by
-    unit-month spare a second pass over ``outcome``.
+    unit spare a second pass over ``outcome``.
     """
     windows = exposure_windows(monthly_exposure(exposure), basis)
     return panel_join(outcome, windows, fill=0, loads=loads)

@@ -5,8 +5,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from aftergale.operators.tables import shuffle_partitions
 from aftergale.storage import filesystem
 
+# This much compressed input is around a million records, or 150 MB in a sort or an aggregation.
+SOURCE_BYTES_PER_TASK = 4 * 1024**2
+
+# For more partitions than this, Spark by default buffers and spills the rows that it sends.
+_UNBUFFERED_PARTITIONS = 200
 # Of more files than this, evenly spaced ones stand for the rest in an estimate of their size.
 _SIZED_FILES = 64
 # Records take about this many times more room as plain CSV than in a compressed file.
@@ -24,3 +30,21 @@ def source_bytes(df: DataFrame) -> int:
         for file in files[:: ceil(len(files) / _SIZED_FILES)]
     ]
     return ceil(sum(sizes) * len(files) / len(sizes))
+
+
+def task_count(df: DataFrame) -> int:
+    """Partitions in proportion to a table's sources; beyond 200 only if the session has more."""
+    spark, size = df.sparkSession, source_bytes(df)
+    usual = shuffle_partitions(spark)
+    fewest = min(usual, spark.sparkContext.defaultParallelism) if size else usual
+    most = max(usual, _UNBUFFERED_PARTITIONS)
+    return max(fewest, min(ceil(size / SOURCE_BYTES_PER_TASK), most))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into ``task_count`` partitions, for a step that keeps most of its rows.
+
+    Grouping such rows inside the scanning tasks would fill their memory and save nothing. Adaptive
+    execution, which goes by compressed bytes, would then merge millions of them into one task.
+    """
+    return df.repartition(task_count(df), *keys)

@@ -48,7 +48,7 @@ class Study(Tables):
 
     def outcome(self) -> DataFrame:
         """Every death row with its unit's name, for jobs that need the rows one by one."""
-        return clean_outcome(self.deaths, self.gazetteer, lambda: self.monthly_code_totals)
+        return clean_outcome(self.deaths, self.gazetteer, lambda: self.death_codes)
 
     def measured_outcome(self, measurements: DataFrame) -> DataFrame:
         """``outcome`` with each row's unit-month ``measurements``, for one shuffle at most."""
@@ -61,9 +61,14 @@ class Study(Tables):
         """Deaths and rows per code and month: one pass that finds the hot keys of every join."""
         return stage(code_totals(self.deaths, ("year", "month")))
 
+    @cached_property
+    def death_codes(self) -> DataFrame:
+        """Deaths and rows per code: one pass that finds the codes in use and the hot ones."""
+        return stage(code_totals(self.deaths))
+
     def outcome_loads(self) -> DataFrame:
-        """How many rows of ``outcome`` each unit-month has."""
-        return name_summary(self.monthly_code_totals, self.gazetteer)
+        """How many rows of ``outcome`` each unit has."""
+        return name_summary(self.death_codes, self.gazetteer)
 
     def code_totals(self) -> DataFrame:
         """Deaths per code with the unit's name, for jobs that need only totals or names."""

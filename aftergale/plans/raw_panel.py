@@ -41,7 +41,7 @@ def panel_from_files(
             lambda: drafts.store_csv(cleaning.OUTCOME, clean_outcome(deaths, study.gazetteer)),
         )
         panel = exposure_outcome_panel(
-            *cleaned, loads=lambda: named_totals(deaths, study.gazetteer, ("year", "month"))
+            *cleaned, loads=lambda: named_totals(deaths, study.gazetteer)
         )
         drafts.store_csv(merging.PANEL, panel)
     return _with_fixed_columns(results.read_csv(merging.PANEL, panel.schema), further)

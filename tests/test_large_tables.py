@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from aftergale.operators import sizing
+from aftergale.operators import joins, sizing
+from aftergale.operators.lookups import panel_join
 from aftergale.plans import context, full_study
 from aftergale.queries import cleaning, panels
+from aftergale.study import UNIT_MONTH
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, sql_form
 from tests.support.sessions import LARGE_DATA, plan_of, settings
 
@@ -26,6 +28,12 @@ def suffixes(folder) -> set[str]:
     return {part.suffix for part in Path(folder).glob("part-*")}
 
 
+def inputs_of(step: str, df, column: str) -> int:
+    """How many steps of one kind in a table's plan take in a column."""
+    inputs = re.findall(rf"\(\d+\) {step}\nInput.*", plan_of(df))
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
 def test_a_large_panel_and_its_sources_are_gzipped_standard_csv(spark, odd_dir, results):
     panel = panels.exposure_outcome_panel(spark, odd_dir, results.folder)
     assert_matches_sql(panel, panels.EXPOSURE_OUTCOME_PANEL_SQL, odd_dir)
@@ -62,3 +70,29 @@ def test_the_study_frees_the_shuffle_files_of_each_job(spark, odd_dir, results,
     with settings(spark, {key: "false"}):
         cleaning.study_run(spark, odd_dir, results.folder)
         assert (seen, spark.conf.get(key)) == (["true"] * 9, "false")
+
+
+@pytest.mark.parametrize(
+    "further",
+    [[], [("a", 2010, 1, 5.0)], [("a", None, 1, 6.0)]],
+    ids=["regular", "repeated month", "null year"],
+)
+def test_records_meet_their_month_without_being_sorted(table, further):
+    month = "adm2_merge_key string, year int, month int"
+    keys = [("a", 2010, 1), ("a", 2009, 13), ("a", None, 1), ("a", 2010, -1), (None, 2010, 1)]
+    keys += [("a", 2010, 1), ("a", 2011, -1), ("a", 2010, None), ("b", 2010, 1), ("a", 2010, 2)]
+    records = table(f"{month}, deaths int", *((*key, 1) for key in keys))
+    rows = [("a", 2010, 1, 1.0), ("a", 2010, 2, None), ("a", 2010, -1, 2.0), (None, 2010, 1, 3.0)]
+    measurements = table(f"{month}, degrees double", *rows, *further)
+    joined = panel_join(records, measurements)
+    assert joined.columns == [*records.columns, "degrees"]
+    assert inputs_of("Sort", joined, "deaths") == 0
+    assert_rows(joined, joins.join_on_keys(records, measurements, UNIT_MONTH))
+
+
+def test_a_lookup_too_large_to_hold_is_sorted_instead(table, monkeypatch):
+    monkeypatch.setattr(joins, "HASHED_SHARE_BYTES", 10)
+    rows = table("key int", (1,), (None,), (3,))
+    joined = joins.hash_join(rows, table("key bigint, x int", (1, 5), (None, 6)), ["key"])
+    assert "SortMergeJoin" in plan_of(joined)
+    assert_rows(joined, [(1, 5), (None, 6), (3, None)])
