@@ -1,6 +1,6 @@
 """Turning the area codes of death counts into unit names."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,11 +24,15 @@ class Gazetteer:
 
     ``register`` has ``correspondence_code`` and ``name``; ``overrides`` gives a ``manual_name`` to
     codes that it leaves unnamed; ``aliases`` maps a ``from_name`` to the boundaries' ``to_name``.
+
+    Most of a register is never referred to. If ``codes`` gives every ``adm2`` that will be looked
+    up, names that are too many to broadcast are reduced to theirs.
     """
 
     register: DataFrame
     overrides: DataFrame
     aliases: DataFrame
+    codes: Callable[[], DataFrame] | None = None
 
     @cached_property
     def names(self) -> DataFrame:
@@ -39,7 +43,11 @@ class Gazetteer:
         listed = self.register.select(CODE, F.col("name").alias(NAME))
         unlisted = join_on_keys(self.overrides.select(CODE), listed, [CODE], "left_anti")
         named = patch_missing(union_by_name(listed, unlisted), self.overrides)
-        return stage(recode_from_table(named, self.aliases, NAME, UNIT))
+        names = stage(recode_from_table(named, self.aliases, NAME, UNIT))
+        if self.codes is None or fits_broadcast(names):
+            return names
+        in_use = _with_bare_code(self.codes()).select(CODE)
+        return stage(join_on_keys(names, in_use, [CODE], "left_semi"))
 
 
 def with_names(rows: DataFrame, gazetteer: Gazetteer, loads: Loads | None = None) -> DataFrame:

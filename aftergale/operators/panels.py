@@ -19,7 +19,8 @@ from aftergale.operators.exposure import (
     window_flag,
     window_label,
 )
-from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, lookup_join
+from aftergale.operators.histories import history_join, unit_histories
+from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys
 from aftergale.operators.lookups import panel_join
 from aftergale.operators.naming import (
     Gazetteer,
@@ -34,7 +35,6 @@ from aftergale.operators.validation import usable_deaths
 from aftergale.storage.scratch import stage
 from aftergale.study import LAGS, STORM_KNOTS, STUDY_YEARS, UNIT, UNIT_MONTH, WINDOW_SPANS
 
-CODE_MONTH = ("adm2", "year", "month")
 SEX_CELL = (*UNIT_MONTH, "sex")
 RECENT = window_flag(1)
 PANEL_LAGS = (0, *LAGS)
@@ -56,25 +56,26 @@ def name_and_measure(
     deaths: DataFrame,
     gazetteer: Gazetteer,
     measurements: DataFrame,
-    code_months: Callable[[], DataFrame] | None = None,
+    codes: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Raw death rows with their names and their unit-month's ``measurements``, or zeros.
 
     This is ``clean_outcome`` followed by ``panel_join``, but the rows are shuffled once at most. If
-    the names can't be broadcast, they meet the measurements first, in one lookup by code and month.
-    ``code_months`` gives the stored monthly ``code_totals`` of these rows, where a caller has them.
+    the names can't be broadcast, they meet the measurements first, in one lookup by code.
+    ``codes`` gives the stored ``code_totals`` of these rows, where a caller has them.
     """
-    totals = code_months or (lambda: stage(code_totals(deaths, ("year", "month"))))
-    if fits_broadcast(gazetteer.names):
-        named = clean_outcome(deaths, gazetteer)
+    totals = codes or (lambda: stage(code_totals(deaths)))
+    histories = None if fits_broadcast(gazetteer.names) else unit_histories(measurements, deaths)
+    if histories is None:
+        named = clean_outcome(deaths, gazetteer, totals)
         return panel_join(
             named, measurements, fill=0, loads=lambda: name_summary(totals(), gazetteer)
         )
     counts = totals()
-    units = name_summary(counts.select(*CODE_MONTH), gazetteer)
-    lookup = stage(join_on_keys(units, measurements, UNIT_MONTH))
+    units = name_summary(counts.select("adm2").distinct(), gazetteer)
+    lookup = stage(join_on_keys(units, histories, [UNIT]))
     rows = deaths.withColumn("population", nan_to_null("population"))
-    joined = lookup_join(rows, lookup, CODE_MONTH, lambda: counts)
+    joined = history_join(rows, lookup, "adm2", lambda: counts)
     return fill_missing(joined, measurements.drop(*UNIT_MONTH).columns)
 
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import replace
 from functools import cached_property
 from typing import TypeVar
 
@@ -12,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aftergale.operators.exposure import classify_winds, clean_exposure
-from aftergale.operators.naming import clean_outcome, code_totals, name_summary, named_totals
+from aftergale.operators.naming import (
+    Gazetteer,
+    clean_outcome,
+    code_totals,
+    name_summary,
+    named_totals,
+)
 from aftergale.operators.panels import name_and_measure, unit_month_panel
 from aftergale.operators.sizing import source_bytes
 from aftergale.operators.temperature import monthly_covariate, unit_temperatures
@@ -53,13 +60,13 @@ class Study(Tables):
     def measured_outcome(self, measurements: DataFrame) -> DataFrame:
         """``outcome`` with each row's unit-month ``measurements``, for one shuffle at most."""
         return name_and_measure(
-            self.deaths, self.gazetteer, measurements, lambda: self.monthly_code_totals
+            self.deaths, self.death_gazetteer, measurements, lambda: self.death_codes
         )
 
     @cached_property
-    def monthly_code_totals(self) -> DataFrame:
-        """Deaths and rows per code and month: one pass that finds the hot keys of every join."""
-        return stage(code_totals(self.deaths, ("year", "month")))
+    def death_gazetteer(self) -> Gazetteer:
+        """The gazetteer for this study's own ``deaths``. Later records need the whole one."""
+        return replace(self.gazetteer, codes=lambda: self.death_codes)
 
     @cached_property
     def death_codes(self) -> DataFrame:
@@ -68,7 +75,7 @@ class Study(Tables):
 
     def outcome_loads(self) -> DataFrame:
         """How many rows of ``outcome`` each unit has."""
-        return name_summary(self.death_codes, self.gazetteer)
+        return name_summary(self.death_codes, self.death_gazetteer)
 
     def code_totals(self) -> DataFrame:
         """Deaths per code with the unit's name, for jobs that need only totals or names."""

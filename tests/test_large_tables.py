@@ -24,6 +24,12 @@ def large_data(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def unstored(monkeypatch):
+    """Have jobs return the tables that they would store as CSV, so that their plans show."""
+    monkeypatch.setattr(context.Results, "store_csv", lambda results, name, df: df)
+
+
 def suffixes(folder) -> set[str]:
     return {part.suffix for part in Path(folder).glob("part-*")}
 
@@ -96,3 +102,9 @@ def test_a_lookup_too_large_to_hold_is_sorted_instead(table, monkeypatch):
     joined = joins.hash_join(rows, table("key bigint, x int", (1, 5), (None, 6)), ["key"])
     assert "SortMergeJoin" in plan_of(joined)
     assert_rows(joined, [(1, 5), (None, 6), (3, None)])
+
+
+def test_the_calendar_panel_shuffles_its_rows_once_and_sorts_none(spark, odd_dir, unstored):
+    panel = panels.calendar_exposure_panel(spark, odd_dir)
+    assert [inputs_of(step, panel, "deaths") for step in ("Exchange", "Sort")] == [1, 0]
+    assert_matches_sql(panel, panels.CALENDAR_EXPOSURE_PANEL_SQL, odd_dir)
