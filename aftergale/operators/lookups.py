@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aftergale.functions.text import strip_prefix
 from aftergale.operators.histories import history_join, unit_histories
-from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, lookup_join, record_join
+from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, record_join
 from aftergale.operators.tables import fill_missing
 from aftergale.storage.scratch import stage
 from aftergale.study import CODE, CODE_PREFIX, NAME, UNIT_MONTH
@@ -26,7 +26,7 @@ def attach_attributes(
     to the dimension column that fills it.
     """
     wanted = [F.col(source).alias(name) for name, source in {**on, **columns}.items()]
-    return lookup_join(records, dimension.select(*wanted), list(on), loads)
+    return record_join(records, dimension.select(*wanted), list(on), loads)
 
 
 def code_lookup(

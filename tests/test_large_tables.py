@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftergale.operators import joins, sizing
-from aftergale.operators.lookups import panel_join
+from aftergale.operators.lookups import code_lookup, panel_join
 from aftergale.plans import context, full_study
 from aftergale.queries import cleaning, panels
 from aftergale.study import UNIT_MONTH
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, sql_form
 from tests.support.sessions import LARGE_DATA, plan_of, settings
 
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+
 
 @pytest.fixture(autouse=True)
 def large_data(spark, monkeypatch):
@@ -108,3 +110,16 @@ def test_the_calendar_panel_shuffles_its_rows_once_and_sorts_none(spark, odd_dir
     panel = panels.calendar_exposure_panel(spark, odd_dir)
     assert [inputs_of(step, panel, "deaths") for step in ("Exchange", "Sort")] == [1, 0]
     assert_matches_sql(panel, panels.CALENDAR_EXPOSURE_PANEL_SQL, odd_dir)
+
+
+def test_a_register_is_reduced_to_the_codes_in_use(spark, table):
+    listings = [(str(code), f"Area {code}") for code in range(500)] + [("7", "Old"), (None, "None")]
+    register = table("correspondence_code string, name string", *listings)
+    records = table("adm2 string, deaths int", ("PH7", 1), (None, 2), ("PHx", 3))
+    expected = [("PH7", 1, "Area 7"), ("PH7", 1, "Old"), (None, 2, "None"), ("PHx", 3, None)]
+    for limit, shuffles in [(SMALL_BROADCASTS, 0), (LARGE_DATA, 1)]:
+        with settings(spark, limit):
+            named = code_lookup(records, register)
+            assert inputs_of("Exchange", named, "deaths") == shuffles
+            assert inputs_of("Sort", named, "deaths") == 0
+            assert_rows(named, expected)
