@@ -11,7 +11,7 @@ from aftergale.functions.aggregates import distinct_count, total
 from aftergale.functions.columns import ColumnOrName
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.text import strip_prefix
-from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, lookup_join
+from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, record_join
 from aftergale.operators.lookups import patch_missing, recode_from_table
 from aftergale.operators.tables import union_by_name
 from aftergale.storage.scratch import stage
@@ -57,7 +57,7 @@ def with_names(rows: DataFrame, gazetteer: Gazetteer, loads: Loads | None = None
     ``loads`` are by ``adm2``.
     """
     bare_loads = loads and (lambda: _with_bare_code(loads()))
-    return lookup_join(_with_bare_code(rows), gazetteer.names, [CODE], bare_loads).drop(CODE)
+    return record_join(_with_bare_code(rows), gazetteer.names, [CODE], bare_loads).drop(CODE)
 
 
 def clean_outcome(deaths: DataFrame, gazetteer: Gazetteer, loads: Loads | None = None) -> DataFrame:

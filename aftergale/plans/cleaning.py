@@ -83,11 +83,12 @@ def cleaning_run(study: Study, results: Results) -> DataFrame:
 
 
 def _clean_and_summarise(study: Study, results: Results) -> DataFrame:
+    totals = study.death_codes
     exposure_names, outcome_names, unnamed_codes = side_by_side(
         study.spark,
         lambda: stage(frequency(clean_exposure(study, results), NAME)),
         lambda: stage(frequency(write_outcome(study, results), NAME)),
-        lambda: _report_unnamed_codes(naming.code_totals(study.deaths), study, results),
+        lambda: _report_unnamed_codes(totals, study, results),
     )
     overlap = name_overlap(outcome_names, exposure_names)
     side = F.col("side")

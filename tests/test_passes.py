@@ -65,6 +65,10 @@ def test_records_are_read_once_for_hot_keys_and_once_to_join(count_passes, odd_d
     assert {name: passes[name] for name in expected} == expected
 
 
+def test_the_cleaning_stage_counts_its_codes_once(count_passes, odd_dir):
+    assert count_passes(cleaning.cleaning_run, odd_dir)["death_counts"] == 3
+
+
 @pytest.mark.parametrize("job", [panels.same_month_exposure, panels.calendar_exposure_panel])
 def test_death_rows_get_names_and_exposure_in_one_shuffle(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(Results, "store_csv", lambda results, name, panel: panel)
