@@ -110,9 +110,10 @@ def _rounded(groups: DataFrame, divisor: Column, name: str) -> DataFrame:
     finite = sign * _nearest_double(F.col("_quotient"), F.col("_lowest"))
     result = F.when(F.col("_values") > MOST_VALUES, F.raise_error("too many values in one sum"))
     kept = groups.drop("_infinite", "_bands", "_lowest", "_highest").columns
-    return worked.select(
-        *kept, result.otherwise(F.coalesce("_infinite", finite, F.lit(0.0))).alias(name)
-    )
+    rounded = result.otherwise(F.coalesce("_infinite", finite, F.lit(0.0)))
+    # A filter on a plain column would get its own copy of the long division for every use of a
+    # digit. It can't be moved below a generator, so each group is worked out once.
+    return worked.select(*kept, F.explode(F.array(rounded)).alias(name))
 
 
 def _sum_at(place: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aftergale.operators import joins, sizing
 from aftergale.operators.lookups import code_lookup, panel_join
 from aftergale.plans import context, full_study
-from aftergale.queries import cleaning, panels
+from aftergale.queries import cleaning, mortality, panels
 from aftergale.study import UNIT_MONTH
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, sql_form
 from tests.support.sessions import LARGE_DATA, plan_of, settings
@@ -123,3 +123,7 @@ def test_a_register_is_reduced_to_the_codes_in_use(spark, table):
             assert inputs_of("Exchange", named, "deaths") == shuffles
             assert inputs_of("Sort", named, "deaths") == 0
             assert_rows(named, expected)
+
+
+def test_a_filter_does_not_repeat_the_rounding_of_exact_sums(spark, odd_dir):
+    assert plan_of(mortality.top_units_by_year(spark, odd_dir)).count("sequence(") == 1
