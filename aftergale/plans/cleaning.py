@@ -59,9 +59,8 @@ def clean_exposure(study: Study, results: Results) -> DataFrame:
 
 def clean_outcome(study: Study, results: Results) -> DataFrame:
     """Store the cleaned death rows and report the codes and rows that lack a name."""
-    totals = stage(naming.code_totals(study.deaths))
-    named = naming.clean_outcome(study.deaths, study.gazetteer, lambda: totals)
-    unnamed_rows = missing_count(naming.name_summary(totals, study.gazetteer), NAME, "row_count")
+    totals, named = study.death_codes, study.outcome()
+    unnamed_rows = missing_count(study.outcome_loads(), NAME, "row_count")
     outcome, *_ = side_by_side(
         study.spark,
         lambda: results.store_csv(OUTCOME, named),

@@ -55,7 +55,7 @@ class Study(Tables):
 
     def outcome(self) -> DataFrame:
         """Every death row with its unit's name, for jobs that need the rows one by one."""
-        return clean_outcome(self.deaths, self.gazetteer, lambda: self.death_codes)
+        return clean_outcome(self.deaths, self.death_gazetteer, lambda: self.death_codes)
 
     def measured_outcome(self, measurements: DataFrame) -> DataFrame:
         """``outcome`` with each row's unit-month ``measurements``, for one shuffle at most."""

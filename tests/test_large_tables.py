@@ -3,6 +3,7 @@
 import csv
 import gzip
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -127,3 +128,14 @@ def test_a_register_is_reduced_to_the_codes_in_use(spark, table):
 
 def test_a_filter_does_not_repeat_the_rounding_of_exact_sums(spark, odd_dir):
     assert plan_of(mortality.top_units_by_year(spark, odd_dir)).count("sequence(") == 1
+
+
+def test_unused_listings_cost_the_death_rows_no_shuffle(spark, odd_dir, tmp_path, unstored):
+    folder = str(shutil.copytree(odd_dir, tmp_path / "in", ignore=shutil.ignore_patterns("area_*")))
+    register = context.Study(spark, odd_dir).read("area_codes")
+    unused = spark.range(5000).select(F.concat(F.lit("x"), "id").alias("correspondence_code"))
+    register.unionByName(unused, True).write.parquet(f"{folder}/area_codes.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        outcome = cleaning.clean_outcome(spark, folder)
+        assert inputs_of("Exchange", outcome, "deaths") == 0
+        assert_matches_sql(outcome, cleaning.CLEAN_OUTCOME_SQL, folder)
