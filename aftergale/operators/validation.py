@@ -63,10 +63,10 @@ def _winning_report() -> Column:
     return F.max(F.struct("received_at", "deaths", nan_to_null("population").alias("population")))
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
+def latest_reports(reports: DataFrame, cell: Sequence[str] = REPORT_CELL) -> DataFrame:
     """One row per cell, with the figures of the report that supersedes its others."""
-    winners = reports.groupBy(*REPORT_CELL).agg(_winning_report().alias("winner"))
-    return winners.select(*REPORT_CELL, "winner.deaths", "winner.population", "winner.received_at")
+    winners = reports.groupBy(*cell).agg(_winning_report().alias("winner"))
+    return winners.select(*cell, "winner.deaths", "winner.population", "winner.received_at")
 
 
 def repeat_inflation(deaths: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from aftergale.sources.tables import Tables
 from aftergale.storage.deliveries import new_records
 from aftergale.storage.scratch import stage
 from aftergale.storage.versioned import Change, VersionedTable
-from aftergale.study import UNIT, UNIT_MONTH
+from aftergale.study import REPORT_CELL, UNIT, UNIT_MONTH
 
 # The input tables are replayed as what had arrived before this year, in it, and later.
 CUT_OFF_YEAR = 2022
@@ -52,9 +52,7 @@ def upsert_death_reports(results: Results, deliveries: Mapping[str, DataFrame])
     table = VersionedTable(results.spark, path, _CURRENT_DEATHS, unit="adm2")
     for name, reports in deliveries.items():
         if new := new_records(table, name, reports):
-            touched = table.partitions_touched_by(*new.tables)
-            winners = latest_reports(union_by_name(table.read(touched), *new.tables))
-            table.replace(winners, touched, new.change)
+            table.merge(*new.tables, REPORT_CELL, latest_reports, new.change)
     return table.read()
 
 

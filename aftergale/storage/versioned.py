@@ -10,7 +10,7 @@ units and a change to the whole history of one unit both leave most of the table
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import NamedTuple
@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from aftergale.errors import InputError
 from aftergale.operators.joins import join_on_keys
-from aftergale.operators.tables import literal_table, shuffle_partitions
+from aftergale.operators.sizing import task_count
+from aftergale.operators.tables import literal_table, shuffle_partitions, union_by_name
 from aftergale.storage import filesystem
 from aftergale.storage.filesystem import OwnFolder
 
@@ -142,6 +143,23 @@ class VersionedTable:
         kept = join_on_keys(self.read(touched), rows.select(*keys), keys, "left_anti")
         self.replace(kept.unionByName(rows), touched, change)
 
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, Sequence[str]], DataFrame],
+        change: Change,
+    ) -> None:
+        """Reduce ``rows`` and the stored ones to one for each of ``keys``, which fix the partition.
+
+        ``combine`` groups a table by the columns that it is given, and keeps them. The rows reach
+        it in ranges of partition and keys, so that one shuffle serves both it and the write.
+        """
+        touched, order = self.partitions_touched_by(rows), (_PARTITION, *keys)
+        placed = union_by_name(self.read(touched), rows).withColumn(_PARTITION, self._partition)
+        ranges = placed.repartitionByRange(task_count(placed), *order)
+        self._commit(combine(ranges, order), touched, change)
+
     def append(self, rows: DataFrame, change: Change) -> None:
         """Add ``rows`` to a table that only ever grows, whose partitions are merged batches.
 

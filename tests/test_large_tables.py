@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from aftergale.operators import joins, sizing
 from aftergale.operators.lookups import code_lookup, panel_join
 from aftergale.plans import context, full_study
-from aftergale.queries import cleaning, mortality, panels
+from aftergale.queries import cleaning, mortality, panels, updates
+from aftergale.storage.versioned import VersionedTable
 from aftergale.study import UNIT_MONTH
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, sql_form
 from tests.support.sessions import LARGE_DATA, plan_of, settings
@@ -33,6 +34,19 @@ def unstored(monkeypatch):
     monkeypatch.setattr(context.Results, "store_csv", lambda results, name, df: df)
 
 
+@pytest.fixture
+def commit_plans(monkeypatch):
+    """The plans of all that is written to versioned tables, in order."""
+    plans, commit = [], VersionedTable._commit
+
+    def watched(table, rows, *more):
+        plans.append(plan_of(rows))
+        commit(table, rows, *more)
+
+    monkeypatch.setattr(VersionedTable, "_commit", watched)
+    return plans
+
+
 def suffixes(folder) -> set[str]:
     return {part.suffix for part in Path(folder).glob("part-*")}
 
@@ -139,3 +153,10 @@ def test_unused_listings_cost_the_death_rows_no_shuffle(spark, odd_dir, tmp_path
         outcome = cleaning.clean_outcome(spark, folder)
         assert inputs_of("Exchange", outcome, "deaths") == 0
         assert_matches_sql(outcome, cleaning.CLEAN_OUTCOME_SQL, folder)
+
+
+def test_a_delivery_of_reports_takes_one_shuffle_and_one_sort(spark, odd_dir, commit_plans):
+    current = updates.death_reports_upsert(spark, odd_dir)
+    steps = [re.findall(r"\(\d+\) (Exchange|Sort)\n", plan) for plan in commit_plans]
+    assert steps == [["Exchange", "Sort"]] * 3
+    assert_matches_sql(current, updates.DEATH_REPORTS_UPSERT_SQL, odd_dir)
