@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aftergale.functions.dates import month_index, month_indexes
 from aftergale.models.likelihood import Estimate, Statistics, maximise, unit_statistics
-from aftergale.models.unit_rows import UnitRows, blocks, pack
+from aftergale.models.unit_rows import UnitRows, blocks, pack, sent_in_blocks
 from aftergale.storage.scratch import staged
 from aftergale.study import UNIT
 
@@ -203,10 +203,11 @@ def _evaluate(
         _task_statistics, trials=trials, covariate_count=len(design.covariates), size=design.size
     )
     terms = units.mapInArrow(task, "model string, slot bigint, value double")
-    sums = terms.groupBy("model", "slot").agg(F.sum("value").alias("value")).toArrow().to_pandas()
+    with sent_in_blocks(units.sparkSession):
+        sums = terms.groupBy("model", "slot").agg(F.sum("value").alias("value")).toArrow()
     return {
         name: Statistics.gather(entries["slot"], entries["value"], design.size)
-        for name, entries in sums.groupby("model")
+        for name, entries in sums.to_pandas().groupby("model")
     }
 
 

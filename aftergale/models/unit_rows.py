@@ -1,16 +1,19 @@
 """Handing each unit's monthly rows to NumPy, many units at a time."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on this many units at once, which bounds its memory.
 UNITS_PER_BLOCK = 500
 
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def pack(values: Sequence[Column]) -> Column:
     """Aggregate a unit's rows into a matrix of doubles. A unit has at most one row a month."""
@@ -23,6 +26,21 @@ def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, UNITS_PER_BLOCK)
 
 
+@contextmanager
+def sent_in_blocks(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand Python one block of packed units at a time.
+
+    Its usual batches are sized for short rows, and would hold millions of months.
+    """
+    before = spark.conf.get(_BATCH_ROWS_SETTING)
+    if not 0 < int(before) <= UNITS_PER_BLOCK:
+        spark.conf.set(_BATCH_ROWS_SETTING, UNITS_PER_BLOCK)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS_SETTING, before)
+
+
 @dataclass(frozen=True)
 class UnitRows:
     """Several units' rows stacked: their ``values``, each row's ``unit``, each unit's start."""

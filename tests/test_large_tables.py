@@ -9,8 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from aftergale.models import effects, poisson, unit_rows
 from aftergale.operators import joins, sizing
 from aftergale.operators.lookups import code_lookup, panel_join
+from aftergale.operators.panels import PANEL_LAGS, lag_flag, lag_peak
 from aftergale.plans import context, full_study
 from aftergale.queries import cleaning, mortality, panels, updates
 from aftergale.storage.versioned import VersionedTable
@@ -160,3 +162,23 @@ def test_a_delivery_of_reports_takes_one_shuffle_and_one_sort(spark, odd_dir, co
     steps = [re.findall(r"\(\d+\) (Exchange|Sort)\n", plan) for plan in commit_plans]
     assert steps == [["Exchange", "Sort"]] * 3
     assert_matches_sql(current, updates.DEATH_REPORTS_UPSERT_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("model", [effects.wind_dose_response])
+def test_python_holds_one_block_of_units_at_a_time(spark, monkeypatch, model):
+    most, statistics = unit_rows.UNITS_PER_BLOCK, poisson._task_statistics
+
+    def checked(batches, **options):
+        batches = list(batches)
+        if any(batch.num_rows > most for batch in batches):
+            raise MemoryError("more than one block")
+        return statistics(batches, **options)
+
+    monkeypatch.setattr(poisson, "_task_statistics", checked)
+    month = {"year": 2010, "month": 1, "deaths": 2, "population": 100.0}
+    month |= {name(lag): 0 for name in (lag_flag, lag_peak) for lag in PANEL_LAGS}
+    month |= {lag_flag(0): 1, lag_peak(0): 40}
+    units = spark.range(10 * most).toDF("adm2_merge_key")
+    panel = units.withColumns({name: F.lit(value) for name, value in month.items()})
+    assert model(panel).first().exposed_months == 10 * most
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > most
