@@ -83,7 +83,7 @@ class Study(Tables):
 
     def unit_months(self) -> DataFrame:
         """The panel that estimates and models start from."""
-        return unit_month_panel(self.deaths, self.gazetteer, self.exposure(), self.years)
+        return unit_month_panel(self.deaths, self.death_gazetteer, self.exposure(), self.years)
 
     def unit_temperatures(self) -> DataFrame:
         """One mean temperature per named unit-month."""

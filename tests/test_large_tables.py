@@ -164,7 +164,7 @@ def test_a_delivery_of_reports_takes_one_shuffle_and_one_sort(spark, odd_dir, co
     assert_matches_sql(current, updates.DEATH_REPORTS_UPSERT_SQL, odd_dir)
 
 
-@pytest.mark.parametrize("model", [effects.wind_dose_response])
+@pytest.mark.parametrize("model", [effects.wind_dose_response, effects.distributed_lag_model])
 def test_python_holds_one_block_of_units_at_a_time(spark, monkeypatch, model):
     most, statistics = unit_rows.UNITS_PER_BLOCK, poisson._task_statistics
 
