@@ -25,6 +25,7 @@ from aftergale.functions.columns import each_of
 from aftergale.functions.geometry import box_centre
 from aftergale.models.poisson import Z_95, Design, fit_for_prediction, period_factor
 from aftergale.operators.joins import join_on_keys, lookup_join
+from aftergale.operators.lookups import panel_join
 from aftergale.operators.panels import PANEL_LAGS, lag_flag
 from aftergale.operators.tables import union_by_name
 from aftergale.operators.temperature import with_anomaly
@@ -112,15 +113,14 @@ def _cells(outcome: DataFrame, baseline: DataFrame) -> DataFrame:
     Scaling both counts by ``trust`` gives their ratio the variance that it really has, once the
     noise in the quiet rate is counted too.
     """
-    sums = (
-        outcome.where(F.isnotnull(UNIT))
-        .join(baseline, list(UNIT_MONTH), "left")
-        .groupBy(UNIT, *STRATUM, LAG)
-        .agg(
-            F.sum("population").alias("person_months"),
-            F.sum("deaths").alias("deaths"),
-            F.sum(F.col("population") * F.col("relative_rate")).alias("weight"),
-        )
+    named, baseline = outcome.where(F.isnotnull(UNIT)), baseline.dropna(subset=list(UNIT_MONTH))
+    # A unit's totals are in proportion to its months, so they need no pass of their own.
+    months = baseline.select(UNIT, F.lit(1).alias("row_count"))
+    rated = panel_join(named, baseline, loads=lambda: months)
+    sums = rated.groupBy(UNIT, *STRATUM, LAG).agg(
+        F.sum("population").alias("person_months"),
+        F.sum("deaths").alias("deaths"),
+        F.sum(F.col("population") * F.col("relative_rate")).alias("weight"),
     )
     is_control = F.isnull(LAG) & F.isnotnull("sex") & F.isnotnull("age_group")
     quiet_deaths, quiet_weight = (

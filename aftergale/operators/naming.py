@@ -11,7 +11,7 @@ from aftergale.functions.aggregates import distinct_count, total
 from aftergale.functions.columns import ColumnOrName
 from aftergale.functions.missing import nan_to_null
 from aftergale.functions.text import strip_prefix
-from aftergale.operators.joins import Loads, fits_broadcast, join_on_keys, record_join
+from aftergale.operators.joins import Loads, fits_broadcast, hash_join, join_on_keys, record_join
 from aftergale.operators.lookups import patch_missing, recode_from_table
 from aftergale.operators.tables import union_by_name
 from aftergale.storage.scratch import stage
@@ -67,10 +67,10 @@ def clean_outcome(deaths: DataFrame, gazetteer: Gazetteer, loads: Loads | None =
 
 def name_summary(summary: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """``with_names`` for a table already aggregated by ``adm2``, in which no code can be hot."""
-    names = gazetteer.names
+    rows, names = _with_bare_code(summary), gazetteer.names
     if fits_broadcast(names):
-        names = F.broadcast(names)
-    return join_on_keys(_with_bare_code(summary), names, [CODE]).drop(CODE)
+        return join_on_keys(rows, F.broadcast(names), [CODE]).drop(CODE)
+    return hash_join(rows, names, [CODE]).drop(CODE)
 
 
 def code_totals(deaths: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:

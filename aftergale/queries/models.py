@@ -13,6 +13,7 @@ from aftergale.models import (
 )
 from aftergale.operators.naming import named_totals
 from aftergale.operators.panels import sex_stratified_panel, stratum_months
+from aftergale.operators.sizing import spread
 from aftergale.operators.validation import usable_deaths
 from aftergale.plans.context import Study
 from aftergale.study import STUDY_YEARS
@@ -92,7 +93,8 @@ def hierarchical_excess_model(
     """Estimate excess deaths by unit, sex, age and lag, sharing strength among neighbours."""
     study = Study(spark, data_dir, years)
     cell = ("year", "month", *hierarchical.STRATUM)
-    totals = named_totals(usable_deaths(study.deaths, years), study.gazetteer, cell)
+    deaths = spread(usable_deaths(study.deaths, years), "adm2", "year")
+    totals = named_totals(deaths, study.death_gazetteer, cell)
     return hierarchical.hierarchical_excess_model(
         totals, study.unit_months(), study.unit_temperatures(), study.boundaries, years
     )

@@ -9,12 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from aftergale.models import effects, poisson, unit_rows
+from aftergale.models import effects, hierarchical, poisson, unit_rows
 from aftergale.operators import joins, sizing
 from aftergale.operators.lookups import code_lookup, panel_join
 from aftergale.operators.panels import PANEL_LAGS, lag_flag, lag_peak
 from aftergale.plans import context, full_study
-from aftergale.queries import cleaning, mortality, panels, updates
+from aftergale.queries import cleaning, models, mortality, panels, updates
 from aftergale.storage.versioned import VersionedTable
 from aftergale.study import UNIT_MONTH
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, sql_form
@@ -182,3 +182,15 @@ def test_python_holds_one_block_of_units_at_a_time(spark, monkeypatch, model):
     panel = units.withColumns({name: F.lit(value) for name, value in month.items()})
     assert model(panel).first().exposed_months == 10 * most
     assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > most
+
+
+def test_strata_meet_their_names_and_baseline_unsorted(spark, odd_dir, table, monkeypatch):
+    months = "adm2_merge_key string, year int, month int, lag_months int, relative_rate double"
+    baseline = table(months, ("Alder", 2010, 7, 0, 1.0))
+    monkeypatch.setattr(
+        hierarchical,
+        "hierarchical_excess_model",
+        lambda outcome, *more: hierarchical._cells(outcome, baseline),
+    )
+    cells = models.hierarchical_excess_model(spark, odd_dir)
+    assert inputs_of("Sort", cells, "population") == 0
