@@ -30,6 +30,7 @@ from aftergale.operators.naming import (
     named_totals,
     totals_by_unit,
 )
+from aftergale.operators.sizing import spread
 from aftergale.operators.tables import fill_missing, union_by_name
 from aftergale.operators.validation import usable_deaths
 from aftergale.storage.scratch import stage
@@ -104,7 +105,7 @@ def sex_sums(deaths: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The sums behind the sex-stratified panel, in a form that later deliveries can be added to."""
     rows = deaths.withColumns({"population_sum": F.col("population"), "row_count": F.lit(1)})
     by_code = add_sex_sums(rows, ("adm2", "year", "month", "sex"))
-    return add_sex_sums(name_summary(by_code, gazetteer))
+    return add_sex_sums(spread(name_summary(by_code, gazetteer), UNIT, "year"))
 
 
 def add_sex_sums(sums: DataFrame, keys: Sequence[str] = SEX_CELL) -> DataFrame:

@@ -34,7 +34,7 @@ def two_way_baseline(spark: SparkSession, data_dir: str, years: range = STUDY_YE
 def sex_exposure_model(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
     """Fit per sex the change in death rate with recent exposure, given unit, season and trend."""
     study = Study(spark, data_dir, years)
-    panel = sex_stratified_panel(study.deaths, study.gazetteer, study.exposure())
+    panel = sex_stratified_panel(study.deaths, study.death_gazetteer, study.exposure())
     return effects.sex_exposure_model(panel, years)
 
 

@@ -49,6 +49,15 @@ def commit_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def tasks(spark, odd_dir, monkeypatch):
+    """Have the odd deaths fill 20 tasks; tells the most that a shuffle by some key then has."""
+    size = sizing.source_bytes(context.Study(spark, odd_dir).deaths)
+    monkeypatch.setattr(sizing, "SOURCE_BYTES_PER_TASK", size // 20)
+    shuffle = r"hashpartitioning\({}#.*, (\d+)\), REPARTITION_BY_NUM"
+    return lambda df, key: max(map(int, re.findall(shuffle.format(key), plan_of(df))), default=0)
+
+
 def suffixes(folder) -> set[str]:
     return {part.suffix for part in Path(folder).glob("part-*")}
 
@@ -194,3 +203,8 @@ def test_strata_meet_their_names_and_baseline_unsorted(spark, odd_dir, table, mo
     )
     cells = models.hierarchical_excess_model(spark, odd_dir)
     assert inputs_of("Sort", cells, "population") == 0
+
+
+def test_the_sums_of_the_sex_model_get_tasks_by_their_input(spark, odd_dir, tasks, monkeypatch):
+    monkeypatch.setattr(effects, "sex_exposure_model", lambda panel, years: panel)
+    assert tasks(models.sex_exposure_model(spark, odd_dir), "adm2_merge_key") >= 20
