@@ -208,3 +208,9 @@ def test_strata_meet_their_names_and_baseline_unsorted(spark, odd_dir, table, mo
 def test_the_sums_of_the_sex_model_get_tasks_by_their_input(spark, odd_dir, tasks, monkeypatch):
     monkeypatch.setattr(effects, "sex_exposure_model", lambda panel, years: panel)
     assert tasks(models.sex_exposure_model(spark, odd_dir), "adm2_merge_key") >= 20
+
+
+def test_the_sex_panel_is_the_same_from_many_tasks(spark, odd_dir, tasks, unstored):
+    panel = panels.sex_stratified_panel(spark, odd_dir)
+    assert tasks(panel, "adm2_merge_key") >= 20
+    assert_matches_sql(panel, panels.SEX_STRATIFIED_PANEL_SQL, odd_dir)
