@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftergale.functions.aggregates import distinct_count, total
@@ -12,12 +12,15 @@ from aftergale.functions.columns import each_of
 from aftergale.functions.dates import in_years, is_month, month_index, month_indexes, month_start
 from aftergale.functions.missing import is_finite_positive, nan_to_null
 from aftergale.functions.slots import coverage, gaps
+from aftergale.operators.sizing import spread
 from aftergale.study import CODE_PREFIX, REPORT_CELL, STUDY_YEARS
 
 # Months after the month of death by whose end the share of reported deaths is measured.
 REPORTING_HORIZONS = (1, 2, 3, 6, 12, 24)
 
 _WELL_FORMED_CODE = rf"\A{CODE_PREFIX}[0-9]{{9}}\z"
+# Shuffled by this part of a cell, the rows of one report stay together and compress well.
+_OFFICE_MONTH = ("adm2", "office_id", "year", "month")
 
 
 def _value_checks(years: range) -> dict[str, Column]:
@@ -46,13 +49,15 @@ def mark_faults(deaths: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
 
 def repeated_cells(deaths: DataFrame) -> DataFrame:
     """Cells reported more than once. A ``version_count`` of 1 means that the reports agree."""
-    cells = deaths.groupBy(*REPORT_CELL).agg(
+    reports = F.count("*").over(Window.partitionBy(*REPORT_CELL))
+    counted = spread(deaths, *_OFFICE_MONTH).withColumn("_reports", reports)
+    repeats = counted.where(F.col("_reports") > 1)
+    return repeats.groupBy(*REPORT_CELL).agg(
         F.count("*").alias("row_count"),
         distinct_count("deaths", nan_to_null("population")).alias("version_count"),
         F.min("deaths").alias("min_deaths"),
         F.max("deaths").alias("max_deaths"),
     )
-    return cells.where(F.col("row_count") > 1)
 
 
 def _winning_report() -> Column:

@@ -14,7 +14,7 @@ from aftergale.operators import joins, sizing
 from aftergale.operators.lookups import code_lookup, panel_join
 from aftergale.operators.panels import PANEL_LAGS, lag_flag, lag_peak
 from aftergale.plans import context, full_study
-from aftergale.queries import cleaning, models, mortality, panels, updates
+from aftergale.queries import cleaning, models, mortality, panels, quality, updates
 from aftergale.storage.versioned import VersionedTable
 from aftergale.study import UNIT_MONTH
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, sql_form
@@ -214,3 +214,10 @@ def test_the_sex_panel_is_the_same_from_many_tasks(spark, odd_dir, tasks, unstor
     panel = panels.sex_stratified_panel(spark, odd_dir)
     assert tasks(panel, "adm2_merge_key") >= 20
     assert_matches_sql(panel, panels.SEX_STRATIFIED_PANEL_SQL, odd_dir)
+
+
+def test_repeated_cells_are_found_in_one_shuffle(spark, odd_dir, tasks):
+    cells = quality.repeated_death_cells(spark, odd_dir)
+    assert inputs_of("Exchange", cells, "office_id") == 1
+    assert tasks(cells, "adm2") >= 20
+    assert_matches_sql(cells, quality.REPEATED_DEATH_CELLS_SQL, odd_dir)
