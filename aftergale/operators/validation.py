@@ -76,7 +76,8 @@ def latest_reports(reports: DataFrame, cell: Sequence[str] = REPORT_CELL) -> Dat
 
 def repeat_inflation(deaths: DataFrame) -> DataFrame:
     """Per region and year: the deaths of all reports against those of each cell's latest one."""
-    cells = deaths.groupBy("region", *REPORT_CELL).agg(
+    reports = spread(deaths, *_OFFICE_MONTH)
+    cells = reports.groupBy(*REPORT_CELL, "region").agg(
         total("deaths").alias("reported"), _winning_report()["deaths"].alias("current")
     )
     return cells.groupBy("region", "year").agg(

@@ -221,3 +221,10 @@ def test_repeated_cells_are_found_in_one_shuffle(spark, odd_dir, tasks):
     assert inputs_of("Exchange", cells, "office_id") == 1
     assert tasks(cells, "adm2") >= 20
     assert_matches_sql(cells, quality.REPEATED_DEATH_CELLS_SQL, odd_dir)
+
+
+def test_reports_are_sorted_only_in_tasks_sized_for_them(spark, odd_dir, tasks):
+    inflation = quality.repeat_inflation(spark, odd_dir)
+    assert re.findall(r"\(\d+\) (Exchange|Sort)\n", plan_of(inflation))[:2] == ["Exchange", "Sort"]
+    assert tasks(inflation, "adm2") >= 20
+    assert_matches_sql(inflation, quality.REPEAT_INFLATION_SQL, odd_dir)
