@@ -13,6 +13,7 @@ from aftergale.functions.missing import nan_to_null
 from aftergale.functions.text import strip_prefix
 from aftergale.operators.joins import Loads, fits_broadcast, hash_join, join_on_keys, record_join
 from aftergale.operators.lookups import patch_missing, recode_from_table
+from aftergale.operators.sizing import spread
 from aftergale.operators.tables import union_by_name
 from aftergale.storage.scratch import stage
 from aftergale.study import CODE, NAME, UNIT
@@ -96,9 +97,8 @@ def named_totals(
 def totals_by_unit(deaths: DataFrame, gazetteer: Gazetteer, by: Sequence[str]) -> DataFrame:
     """Total ``deaths`` and ``population`` per merge key and ``by``, leaving out unnamed codes."""
     named = named_totals(deaths, gazetteer, by).where(F.isnotnull(UNIT))
-    return named.groupBy(UNIT, *by).agg(
-        F.sum("deaths").alias("deaths"), F.sum("population").alias("population")
-    )
+    units = spread(named, UNIT, *by[:1]).groupBy(UNIT, *by)
+    return units.agg(F.sum("deaths").alias("deaths"), F.sum("population").alias("population"))
 
 
 def unmatched_codes(totals: DataFrame, register: DataFrame, overrides: DataFrame) -> DataFrame:

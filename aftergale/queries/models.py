@@ -61,7 +61,7 @@ def wind_dose_response(spark: SparkSession, data_dir: str, years: range = STUDY_
 def age_exposure_model(spark: SparkSession, data_dir: str, years: range = STUDY_YEARS) -> DataFrame:
     """Fit per age group the change in death rate with recent exposure, to see who is at risk."""
     study = Study(spark, data_dir, years)
-    ages = stratum_months(study.deaths, study.gazetteer, ["age_group"], years)
+    ages = stratum_months(study.deaths, study.death_gazetteer, ["age_group"], years)
     return effects.stratum_exposure_model(ages, study.unit_months(), "age_group", years)
 
 

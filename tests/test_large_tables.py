@@ -228,3 +228,10 @@ def test_reports_are_sorted_only_in_tasks_sized_for_them(spark, odd_dir, tasks):
     assert re.findall(r"\(\d+\) (Exchange|Sort)\n", plan_of(inflation))[:2] == ["Exchange", "Sort"]
     assert tasks(inflation, "adm2") >= 20
     assert_matches_sql(inflation, quality.REPEAT_INFLATION_SQL, odd_dir)
+
+
+def test_age_totals_are_named_unsorted_in_tasks_by_their_input(spark, odd_dir, tasks, monkeypatch):
+    monkeypatch.setattr(effects, "stratum_exposure_model", lambda strata, *more: strata)
+    ages = models.age_exposure_model(spark, odd_dir)
+    assert inputs_of("Sort", ages, "age_group") == 0
+    assert tasks(ages, "adm2_merge_key") >= 20
