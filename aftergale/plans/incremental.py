@@ -6,13 +6,14 @@ first unfinished one, merges the rows that have arrived since, and refuses any o
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftergale.functions.dates import year_start
 from aftergale.operators.exposure import EXPOSED, clean_exposure, monthly_exposure
-from aftergale.operators.joins import join_on_keys
+from aftergale.operators.joins import fits_broadcast, join_on_keys
 from aftergale.operators.panels import add_sex_sums, sex_panel_from_sums, sex_sums, with_windows
 from aftergale.operators.tables import union_by_name
 from aftergale.operators.temperature import SERIES, monthly_mean, of_files
@@ -105,10 +106,13 @@ class RefreshedSexPanel:
         if not new:
             return
         deaths, winds = new.tables
+        gazetteer = self._study.gazetteer
+        if not fits_broadcast(gazetteer.names):
+            gazetteer = replace(gazetteer, codes=deaths.select("adm2").distinct)
         months, sums = side_by_side(
             deaths.sparkSession,
             lambda: self._record_months(winds),
-            lambda: stage(sex_sums(deaths, self._study.gazetteer)),
+            lambda: stage(sex_sums(deaths, gazetteer)),
         )
         self._merge_cells(months, sums, new.change)
 
@@ -126,13 +130,16 @@ class RefreshedSexPanel:
         touched = self._cells.partitions_touched_by(sums)
         touched |= self._cells.histories_of(months, onwards=True)
         delivered = union_by_name(months, sums)
-        units = delivered.select(UNIT).distinct()
+        units = stage(delivered.select(UNIT).distinct())
+        if fits_broadcast(units):
+            units = F.broadcast(units)
         stored = self._cells.read(touched)
         recorded = self._months.read(self._months.histories_of(delivered))
         affected, history = (
             join_on_keys(df, units, [UNIT], "left_semi") for df in (stored, recorded)
         )
-        recomputed = with_windows(add_sex_sums(union_by_name(affected, sums)), history)
+        merged = add_sex_sums(union_by_name(affected, sums)) if touched else sums
+        recomputed = with_windows(merged, history)
         unaffected = join_on_keys(stored, units, [UNIT], "left_anti")
         self._cells.replace(union_by_name(unaffected, recomputed), touched, change)
 

@@ -235,3 +235,10 @@ def test_age_totals_are_named_unsorted_in_tasks_by_their_input(spark, odd_dir, t
     ages = models.age_exposure_model(spark, odd_dir)
     assert inputs_of("Sort", ages, "age_group") == 0
     assert tasks(ages, "adm2_merge_key") >= 20
+
+
+def test_first_sums_of_a_refreshed_panel_are_not_added_up_again(spark, odd_dir, commit_plans):
+    panel = updates.panel_late_refresh(spark, odd_dir)
+    cells = [plan for plan in commit_plans if "population_sum" in plan]
+    assert "sum(row_count" not in cells[0]
+    assert_matches_sql(panel, updates.PANEL_LATE_REFRESH_SQL, odd_dir)
